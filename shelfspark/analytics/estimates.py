@@ -34,7 +34,8 @@ def approx_active_borrowers(catalog: Catalog) -> DataFrame:
 def approx_hold_wait_percentiles(catalog: Catalog) -> DataFrame:
     """The median and tail waits from request to capture per pickup library, in seconds."""
     captured = catalog.hold_requests.where("pickup_lib IS NOT NULL AND capture_time >= request_time")
-    percentiles = f"percentile_approx(bigint(capture_time - request_time), array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
+    seconds = "bigint(capture_time - request_time)"
+    percentiles = f"percentile_approx({seconds}, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
     return summarise(captured, "pickup_lib", hold_count="count(*)", waits=percentiles).selectExpr(
         "pickup_lib", "hold_count", "waits[0] AS p50_seconds", "waits[1] AS p90_seconds", "waits[2] AS p99_seconds"
     )

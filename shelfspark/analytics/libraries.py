@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfspark.operators.copies import all_copies, with_volume
+from shelfspark.operators.copies import all_copies, all_volumes
 from shelfspark.operators.holds import UNFILLED
 from shelfspark.operators.scope import org_closure
 from shelfspark.operators.skew import lookup_join
@@ -20,19 +20,19 @@ def org_subtree_summary(catalog: Catalog) -> DataFrame:
     Facts are counted per unit (and title or borrower) before they are handed up to the unit's ancestors, where a title
     or borrower seen at several units counts once.
     """
-    sources = {
-        "unit": (catalog.org_units, "id", "NULL"),
-        "copy": (with_volume(all_copies(catalog).where("NOT deleted"), catalog), "circ_lib", "bib_id"),
-        "patron": (catalog.patrons.where("active AND NOT deleted"), "home_ou", "NULL"),
-        "loan": (catalog.circulations, "circ_lib", "usr"),
-        "hold": (catalog.hold_requests.where(UNFILLED), "pickup_lib", "NULL"),
-    }
+    stock = summarise(all_copies(catalog).where("NOT deleted"), "volume_id", "circ_lib", copies="count(*)")
     facts = union_all(
-        rows.selectExpr(f"'{kind}' AS kind", f"{unit} AS org_id", f"bigint({member}) AS member")
-        for kind, (rows, unit, member) in sources.items()
+        [
+            _facts("unit", catalog.org_units, "id"),
+            _facts("copy", stock.join(all_volumes(catalog), "volume_id", "left"), "circ_lib", "bib_id", "copies"),
+            _facts("patron", catalog.patrons.where("active AND NOT deleted"), "home_ou"),
+            _facts("loan", catalog.circulations, "circ_lib", "usr"),
+            _facts("hold", catalog.hold_requests.where(UNFILLED), "pickup_lib"),
+        ]
     )
+    counted = summarise(facts, "kind", "org_id", "member", facts="sum(facts)")
     ancestors = broadcast_if_small(materialise(org_closure(catalog), "org-closure"))
-    handed_up = lookup_join(summarise(facts, *facts.columns, facts="count(*)"), ancestors, "org_id", "inner")
+    handed_up = lookup_join(counted, ancestors, "org_id", "inner")
     totals = summarise(
         summarise(handed_up, "ancestor_id", "kind", "member", facts="sum(facts)"),
         "ancestor_id",
@@ -48,6 +48,10 @@ def org_subtree_summary(catalog: Catalog) -> DataFrame:
     return names.join(totals.withColumnRenamed("ancestor_id", "org_id"), "org_id")
 
 
+def _facts(kind: str, rows: DataFrame, unit: str, member: str = "NULL", count: str = "1") -> DataFrame:
+    return rows.selectExpr(f"'{kind}' AS kind", f"{unit} AS org_id", f"bigint({member}) AS member", f"{count} AS facts")
+
+
 def waiting_holds_by_day(catalog: Catalog, first_day: date, last_day: date) -> DataFrame:
     """The holds waiting for a copy at each pickup library at the start of each day, and the patrons waiting.
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfspark.functions.dates import moment_sql
-from shelfspark.operators.copies import all_copies, all_volumes
+from shelfspark.operators.copies import all_copies, per_volume
 from shelfspark.operators.graph import find_roots
 from shelfspark.operators.loans import all_loans
 from shelfspark.operators.skew import lookup_join
@@ -20,10 +20,12 @@ def idle_stock_list(catalog: Catalog, unused_since: date) -> DataFrame:
     """
     cut_off = moment_sql(unused_since)
     loans = all_loans(catalog).selectExpr("copy_id", "xact_start AS used", "1 AS loans")
-    in_house = catalog.action_events.where("kind = 'in_house'").selectExpr("copy_id", "event_time AS used", "0 AS loans")
+    in_house = catalog.action_events.where("kind = 'in_house'").selectExpr(
+        "copy_id", "event_time AS used", "0 AS loans"
+    )
     uses = summarise(loans.unionByName(in_house), "copy_id", used="max(used)", loans="sum(loans)")
     stock = all_copies(catalog).where("NOT deleted")
-    volumes = summarise(stock, "volume_id", copies="count(*)").join(all_volumes(catalog), "volume_id")
+    volumes = per_volume(catalog, stock, copies="count(*)")
     holdings = lookup_join(volumes, summarise(volumes, "bib_id", title_copies="sum(copies)"), "bib_id")
     idle = (
         stock.where(f"circulate AND create_date < {cut_off}")

@@ -14,6 +14,9 @@ from shelfspark.functions.numbers import OK
 from shelfspark.plans import analytics, extracts, feeds, monitoring, reports, streams
 from shelfspark.plans.settings import Settings
 from shelfspark.session import build_session
+from shelfspark.storage.scratch import temporary_scratch
+
+DEFAULT_OUTPUT = "shelfspark-output"
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
 
@@ -41,12 +44,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
-    result = JOBS[options.job](build_session(f"shelfspark {options.job}"), options.source, settings)
-    if options.save:
-        result.write.format(options.format).option("header", "true").save(options.save)
-    else:
-        result.show(options.rows, truncate=60)
-    return _worst_severity(result) if options.exit_with_severity else 0
+    spark = build_session(f"shelfspark {options.job}")
+    with temporary_scratch(spark):
+        result = JOBS[options.job](spark, options.source, settings)
+        if options.save:
+            result.write.format(options.format).option("header", "true").save(options.save)
+        else:
+            result.show(options.rows, truncate=60)
+        return _worst_severity(result) if options.exit_with_severity else 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -73,7 +78,7 @@ def _settings(file: Path | None, overrides: Sequence[str]) -> Settings:
         if not equals:
             raise ValueError(f"expected NAME=VALUE, not {override!r}")
         values[name] = value
-    return Settings.at(datetime.now()).updated(values)
+    return Settings.at(datetime.now()).updated({"output": DEFAULT_OUTPUT} | values)
 
 
 def _worst_severity(result: DataFrame) -> int:

@@ -12,6 +12,7 @@ from shelfspark.operators.copies import (
     item_dimensions,
     item_funds,
     open_order_lines,
+    titled_copies,
     with_volume,
 )
 from shelfspark.operators.holds import resolve_hold_titles, scoped_holds
@@ -107,8 +108,15 @@ def holds_feed(
     run_date: date | None,
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
 ) -> DataFrame:
-    """The number of holds waiting at the run date, per title, hold type and pickup branch."""
-    holds = _resolved_holds(catalog, scope, scoped_holds(catalog, scope, run_date), run_date, excluded_modifiers)
+    """The number of holds waiting at the run date, per title, hold type and pickup branch.
+
+    Equal holds are counted first, which shrinks a best-seller's queue to a row per branch before any join.
+    """
+    requests = scoped_holds(catalog, scope, run_date).selectExpr(
+        "hold_type", "target", "pickup_lib", "if(hold_type = 'M', current_copy, NULL) AS current_copy"
+    )
+    counted = summarise(requests, *requests.columns, holds="count(*)")
+    holds = resolve_hold_titles(catalog, counted, eligible_copies(catalog, scope, excluded_modifiers, run_date))
     named = with_unit_code(holds, catalog, "pickup_lib", "holds_branch")
     return summarise(named, "bib_id", "hold_type", "holds_branch", hold_count="sum(holds)").selectExpr(
         "bib_id AS biblio_id", "hold_type", "hold_count", "holds_branch"
@@ -122,10 +130,12 @@ def metarecords_feed(
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
 ) -> DataFrame:
     """All member titles of the edition groups on which the holds feed counts a hold."""
-    group_holds = scoped_holds(catalog, scope, run_date).where("hold_type = 'M'")
-    held = _resolved_holds(catalog, scope, group_holds, run_date, excluded_modifiers)
+    holds = scoped_holds(catalog, scope, run_date).where("hold_type = 'M'")
+    wanted = holds.selectExpr("target AS metarecord", "current_copy AS copy_id").distinct()
+    copies = titled_copies(catalog, eligible_copies(catalog, scope, excluded_modifiers, run_date)).select("copy_id")
+    held = wanted.where("copy_id IS NULL").unionByName(lookup_join(wanted, copies, "copy_id", "left_semi"))
     members = catalog.bib_records.selectExpr("metarecord", "id AS biblio_id")
-    return lookup_join(members, held.selectExpr("target AS metarecord").distinct(), "metarecord", "left_semi")
+    return lookup_join(members, held.select("metarecord").distinct(), "metarecord", "left_semi")
 
 
 def orders_feed(catalog: Catalog, scope: Scope) -> DataFrame:
@@ -157,14 +167,3 @@ def _as_transactions(catalog: Catalog, copy_events: DataFrame) -> DataFrame:
         "transaction_branch",
         "due_date",
     )
-
-
-def _resolved_holds(
-    catalog: Catalog, scope: Scope, holds: DataFrame, run_date: date | None, excluded_modifiers: Collection[str]
-) -> DataFrame:
-    """Equal holds are counted first, which shrinks a best-seller's queue to a row per branch before any join."""
-    requests = holds.selectExpr(
-        "hold_type", "target", "pickup_lib", "if(hold_type = 'M', current_copy, NULL) AS current_copy"
-    )
-    counted = summarise(requests, *requests.columns, holds="count(*)")
-    return resolve_hold_titles(catalog, counted, eligible_copies(catalog, scope, excluded_modifiers, run_date))

@@ -10,9 +10,9 @@ from shelfspark.feeds.title_cache import read_title_cache, refresh_title_cache
 from shelfspark.functions.dates import parse_run_date
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
 from shelfspark.operators.scope import known_scope
-from shelfspark.operators.tables import summarise
+from shelfspark.operators.tables import summarise, union_all
 from shelfspark.session import run_together
-from shelfspark.sinks.csv_feed import CsvDialect, csv_lines, read_csv_records, write_csv
+from shelfspark.sinks.csv_feed import CsvDialect, write_csv_feed
 from shelfspark.sinks.run_log import RunLog
 from shelfspark.sources.catalog import Catalog
 
@@ -29,16 +29,19 @@ def export_daily(
     feeds: Collection[str] = FEEDS,
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
     snapshot_time: datetime | None = None,
+    single_files: bool = False,
 ) -> DataFrame:
     """Write the feeds of a run date to ``output``, as ``Items_20240615.csv`` and so on, replacing that date's files.
 
-    The title cache and the run log are kept in the same folder. ``snapshot_time`` says when the tables were copied
-    from the live system, so that titles edited since are extracted again next time; it defaults to the start of the
-    run date. Returns the records of the written files, as ``(file_name, is_header, line)``.
+    Each is a folder of pieces unless ``single_files`` is set. The title cache and the run log are kept beside them.
+    ``snapshot_time`` says when the tables were copied from the live system, so that titles edited since are extracted
+    again next time; it defaults to the start of the run date.
+
+    Returns the records of the written files, as ``(file_name, is_header, line)``.
     """
     day = parse_run_date(run_date)
     as_of = snapshot_time or datetime(day.year, day.month, day.day)
-    return _export(catalog, organisation, day, output, feeds, excluded_modifiers, as_of)
+    return _export(catalog, organisation, day, output, feeds, excluded_modifiers, as_of, single_files)
 
 
 def export_all_time(
@@ -49,13 +52,14 @@ def export_all_time(
     *,
     feeds: Collection[str] = FEEDS,
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
+    single_files: bool = False,
 ) -> DataFrame:
     """Write the feeds over all time, which a new receiver is started with, as ``Items_all_time.csv`` and so on.
 
     Returns one row per written file with the number and size of its records, not counting the header.
     """
     return summarise(
-        _export(catalog, organisation, None, output, feeds, excluded_modifiers, snapshot_time),
+        _export(catalog, organisation, None, output, feeds, excluded_modifiers, snapshot_time, single_files),
         "file_name",
         record_count="count_if(NOT is_header)",
         byte_count=f"sum(if(is_header, 0, octet_length(line) + {len(DAILY_CSV.line_end)}))",
@@ -70,6 +74,7 @@ def _export(
     feeds: Collection[str],
     excluded_modifiers: Collection[str],
     snapshot_time: datetime,
+    single_files: bool,
 ) -> DataFrame:
     spark = catalog.spark
     chosen = _chosen_feeds(feeds)
@@ -92,14 +97,14 @@ def _export(
     }
     with RunLog(spark, f"{output}/run_log", f"collection export {organisation} {label}") as log:
 
-        def write(feed: str) -> str:
+        def write(feed: str) -> DataFrame:
             rows, name = builders[feed](), f"{feed}_{label}.csv"
-            write_csv(csv_lines(rows, DAILY_CSV), f"{output}/{name}", ",".join(rows.columns), DAILY_CSV)
+            header = ",".join(rows.columns)
+            written = write_csv_feed(rows, f"{output}/{name}", header, DAILY_CSV, single_file=single_files)
             log.append("wrote", name)
-            return f"{output}/{name}"
+            return written
 
-        written = run_together(spark, write, chosen)
-    return read_csv_records(spark, written, DAILY_CSV)
+        return union_all(run_together(spark, write, chosen))
 
 
 def _chosen_feeds(feeds: Collection[str]) -> list[str]:

@@ -14,11 +14,10 @@ from shelfspark.operators.scope import Scope, holding_branches, known_scope
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.operators.titles import clean_title_isbns
 from shelfspark.session import run_together
-from shelfspark.sinks.csv_feed import CsvDialect, csv_lines, with_header, write_csv
+from shelfspark.sinks.csv_feed import CsvDialect, write_csv_feed
 from shelfspark.sinks.run_log import RunLog
 from shelfspark.sinks.text_files import checked_name
 from shelfspark.sources.catalog import Catalog
-from shelfspark.storage.scratch import materialise
 from shelfspark.storage.sizes import broadcast_if_small
 
 ON_ORDER_STATUS = 9
@@ -121,11 +120,10 @@ def _export_scope(catalog: Catalog, scope: Scope, run_time: datetime, output: st
 
         def write(prefix: str) -> DataFrame:
             (feed, header), name = layouts[prefix], f"{prefix}_{scope.organisation}_{run_time:%m%d%Y}.csv"
-            # Codes are written without quotes, so the file alone cannot tell where a record ends; a table can.
-            lines = materialise(csv_lines(feed(catalog, scope, run_time).drop("branch_id"), WEEKLY_CSV), "weekly")
-            write_csv(lines, f"{output}/{name}", header, WEEKLY_CSV, single_file=single_files)
+            rows = feed(catalog, scope, run_time).drop("branch_id")
+            written = write_csv_feed(rows, f"{output}/{name}", header, WEEKLY_CSV, single_file=single_files)
             log.append("wrote", name)
-            return with_header(lines, header).select(F.lit(name).alias("file_name"), "is_header", "line")
+            return written
 
         return union_all(run_together(spark, write, list(layouts)))
 

@@ -13,7 +13,7 @@ from shelfspark.operators.loans import all_loans
 from shelfspark.operators.patrons import with_patron
 from shelfspark.operators.tables import summarise
 from shelfspark.sources.catalog import Catalog
-from shelfspark.storage.scratch import materialise_measured
+from shelfspark.storage.scratch import materialise, materialise_measured
 
 # A patron's own record is trusted as much as the general rate once they have had this many loans.
 PRIOR_LOANS = 10
@@ -61,7 +61,7 @@ def forecast_late_returns(catalog: Catalog, cut_off: date, due_before: date) ->
         )
         model = GeneralizedLinearRegression(family="binomial", weightCol="loans", regParam=0.01, tol=0.01)
         predicted = fit_and_predict(model, pooled, unseen, ["patron_lateness"], _CATEGORIES)
-    risks = predicted.selectExpr("loan_id", "label = 1 AS late", "prediction AS risk")
+    risks = materialise(predicted.selectExpr("loan_id", "label = 1 AS late", "prediction AS risk"), "late-returns")
     return Forecast("late return risk", risks, {"area_under_roc": area_under_roc(risks)})
 
 

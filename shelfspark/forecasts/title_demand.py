@@ -27,7 +27,7 @@ def forecast_title_demand(catalog: Catalog, cut_off: date) -> Forecast:
     The model is a ridge regression on logarithms. It is scored by the root mean square error of ``ln(1 + checkouts)``,
     beside that of expecting the previous quarter again.
     """
-    history, counts = materialise_measured(_history(catalog, cut_off), "title-history", seasoned="count_if(owned_2 > 0)")
+    history, counts = materialise_measured(_history(catalog, cut_off), "title-use", seasoned="count_if(owned_2 > 0)")
     unseen = _as_seen_before(history, 0)
     if counts["seasoned"] == 0:
         predicted = unseen.selectExpr("*", "last_quarter AS prediction")

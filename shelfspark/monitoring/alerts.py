@@ -25,6 +25,7 @@ from shelfspark.operators.tables import summarise
 DISCONNECT_LIMITS = Limits(warning=12, critical=20)
 NULL_RESPONSE_LIMITS = Limits(warning=10, critical=20)
 NULL_RESPONSE_MINUTES = 15
+SERVICE_COUNTS = ("line_count", "lost_lines", "saturated_lines", "full_lines")
 
 # A worker pool is a warning from three quarters in use, and critical from nine tenths.
 _POOL_BUSY = "used * 4 >= maximum * 3"
@@ -72,7 +73,8 @@ def count_null_responses(lines: DataFrame, minutes: int = NULL_RESPONSE_MINUTES)
 
 def grade_null_responses(counts: DataFrame, limits: Limits = NULL_RESPONSE_LIMITS) -> DataFrame:
     """Grade each minute by the empty responses in its window."""
-    return summarise(counts, "minute_start", matches="sum(matches)").withColumn("severity", limits.reached_by("matches"))
+    minutes = summarise(counts, "minute_start", matches="sum(matches)")
+    return minutes.withColumn("severity", limits.reached_by("matches"))
 
 
 def null_response_bursts(
@@ -132,7 +134,7 @@ def expected_hours(spark: SparkSession, first: datetime, last: datetime) -> Data
     """Zero counts for each hour that should have statistics, so that a silent one is graded too."""
     start = first.replace(minute=0, second=0, microsecond=0)
     hours = spark.range((last - start) // timedelta(hours=1) + 1, numPartitions=1)
-    counts = (f"0L AS {name}" for name in ("line_count", "lost_lines", "saturated_lines", "full_lines"))
+    counts = (f"0L AS {name}" for name in SERVICE_COUNTS)
     return hours.selectExpr(f"timestamp({moment_sql(start)} + id * INTERVAL 1 HOUR) AS hour_start", *counts)
 
 

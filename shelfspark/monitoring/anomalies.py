@@ -59,4 +59,5 @@ def score_hours(hours: DataFrame, unusual_score: float = UNUSUAL_SCORE) -> DataF
 def _deviation(measure: str, least_spread: float) -> str:
     lower, median, upper = (f"{measure}_quartiles[{place}]" for place in range(3))
     spread = f"greatest(({upper} - {lower}) / {_QUARTILE_SPAN}, {least_spread})"
-    return f"struct(greatest(({measure} - {median}) / {spread}, 0) AS score, '{measure}' AS measure, {median} AS normal)"
+    score = f"greatest(({measure} - {median}) / {spread}, 0)"
+    return f"struct({score} AS score, '{measure}' AS measure, {median} AS normal)"

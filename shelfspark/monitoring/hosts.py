@@ -1,7 +1,6 @@
 """Memory, processes and log errors of each host in the fleet."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfspark.functions.numbers import percentage
 from shelfspark.monitoring.logs import (
@@ -20,8 +19,6 @@ GAUGES = {"total_kb": "MemTotal", "free_kb": "MemFree", "buffers_kb": "Buffers",
 _LONGEST_GAUGE = 12
 # How a service's process names itself in a process list; the group is its role and the service.
 _SERVICE_PROCESS = r"AppBus (\w+ \[[^\]]+)\]"
-# The census repeats each sample for every service, so the list of services travels with the plan.
-MOST_SERVICES = 10_000
 
 
 def memory_readings(host_samples: DataFrame) -> DataFrame:
@@ -47,14 +44,11 @@ def service_census(catalog: Catalog, services: Names = None) -> DataFrame:
     """The listeners and workers of each service in every process list, beside the most workers allowed.
 
     ``services`` picks configured services by name; by default, the active ones. One that is not running shows zeros.
+    The services come from the code table, which does not grow, so each sample is counted in place without a join.
     """
     configured = catalog.lookups.where("kind = 'service'")
     chosen = configured.where("active") if services is None else keep(configured, name=services)
-    listed = chosen.selectExpr("to_json(struct(id, name, max_children))").limit(MOST_SERVICES + 1).collect()
-    if len(listed) > MOST_SERVICES:
-        raise ValueError(f"a census covers at most {MOST_SERVICES} services at a time; name the ones wanted")
-    entries = F.lit(f"[{','.join(entry for (entry,) in listed)}]")
-    each_service = F.inline(F.from_json(entries, "array<struct<id: bigint, name: string, max_children: bigint>>"))
+    listed = chosen.selectExpr("collect_list(struct(id, name, max_children))").scalar()
 
     def running(role: str) -> str:
         return f"transform(filter(found, p -> p RLIKE '^(?i){role} '), p -> substr(p, {len(role + ' [') + 1}))"
@@ -67,7 +61,8 @@ def service_census(catalog: Catalog, services: Names = None) -> DataFrame:
         .selectExpr("host", "ts", f"transform(processes, p -> regexp_extract(p, r'{_SERVICE_PROCESS}')) AS found")
         .selectExpr("host", "ts", f"{running('listener')} AS listeners", f"{running('drone')} AS drones")
         .distinct()
-        .select("*", each_service)
+        .withColumn("services", listed)
+        .selectExpr("*", "inline(services)")
         .selectExpr(
             "host",
             "timestamp(ts) AS ts",

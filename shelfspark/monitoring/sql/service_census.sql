@@ -1,6 +1,7 @@
 -- Each active service's listeners and workers per sample.
 WITH samples AS (
-    SELECT DISTINCT host, ts, [regexp_extract(p, 'AppBus (\w+) \[([^\]]+)\]', ['role', 'name']) FOR p IN processes] AS found
+    SELECT DISTINCT host, ts,
+           [regexp_extract(p, 'AppBus (\w+) \[([^\]]+)\]', ['role', 'name']) FOR p IN processes] AS found
     FROM host_samples WHERE processes IS NOT NULL
 ), grid AS (
     SELECT *, unnest((SELECT list(lookups) FROM lookups WHERE kind = 'service' AND active)) AS s FROM samples

@@ -64,8 +64,8 @@ def trace_lines(
         matches.alias("matches"),
     )
     # Nothing before an input's first match can be related.
-    extents = summarise(marked, "input", first="min(if(matches, seq, NULL))", last="max(seq)").where("first IS NOT NULL")
-    extents, sizes = materialise_measured(extents, "trace-extents", longest="coalesce(max(last - first), 0)")
+    inputs = summarise(marked, "input", first="min(if(matches, seq, NULL))", last="max(seq)").where("first IS NOT NULL")
+    extents, sizes = materialise_measured(inputs, "trace-extents", longest="coalesce(max(last - first), 0)")
     placed = (
         lookup_join(marked, broadcast_if_small(extents), "input", "inner")
         .where("seq >= first")
@@ -125,7 +125,7 @@ def _read_stretches(placed: DataFrame) -> DataFrame:
 
     # Defined here so that it is sent whole with the job, and executors need no copy of this package.
     class Terms:
-        """A set of digit or hexadecimal strings to look for, at a cost per line that does not grow with their number."""
+        """Digit or hexadecimal strings to look for, at a cost per line that does not grow with their number."""
 
         def __init__(self) -> None:
             self.known: set[str] = set()

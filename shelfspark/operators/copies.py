@@ -56,6 +56,19 @@ def titled_copies(catalog: Catalog, copies: DataFrame | None = None) -> DataFram
     return with_volume(copies, catalog, "inner").where("bib_id IS NOT NULL")
 
 
+def per_volume(catalog: Catalog, copies: DataFrame, /, **aggregates: str) -> DataFrame:
+    """The known volumes of the copies, each with the named SQL aggregates over its copies.
+
+    Summing up first leaves one row per volume for the join, however many copies a volume has.
+    """
+    return summarise(copies, "volume_id", **aggregates).join(all_volumes(catalog), "volume_id")
+
+
+def titles_of(catalog: Catalog, copies: DataFrame) -> DataFrame:
+    """The distinct title ids of the copies."""
+    return per_volume(catalog, copies).where("bib_id IS NOT NULL").select("bib_id").distinct()
+
+
 def eligible_copies(
     catalog: Catalog,
     scope: Scope,
@@ -76,12 +89,12 @@ def eligible_copies(
 
 
 def holdable_copies(catalog: Catalog) -> DataFrame:
-    """``(copy_id, bib_id)`` of the undeleted copies that can fill a hold: copy, shelf and status all allow it."""
+    """The undeleted copies that can fill a hold: copy, shelf and status all allow it."""
     copies = all_copies(catalog).where("holdable AND NOT deleted")
     for kind in ("location", "status"):
         allowed = catalog.codes(kind).where("holdable").selectExpr(f"id AS {kind}_id")
         copies = copies.join(allowed, f"{kind}_id", "left_semi")
-    return titled_copies(catalog, copies).select("copy_id", "bib_id")
+    return copies
 
 
 def call_number_labels(catalog: Catalog, *, trim_parts: bool = False) -> DataFrame:
@@ -116,7 +129,8 @@ def first_matching_note(keyword: str) -> Column:
 
 def title_item_types(catalog: Catalog, scope: Scope, *, live_only: bool) -> DataFrame:
     """The loan class that stands for each title: that of its lowest-numbered copy in scope."""
-    copies = titled_copies(catalog, scope.restrict(all_copies(catalog), "circ_lib"))
+    copies = scope.restrict(all_copies(catalog), "circ_lib").where("NOT deleted" if live_only else "true")
+    volumes = per_volume(catalog, copies, lowest="min(struct(copy_id, circ_modifier))").where("bib_id IS NOT NULL")
     if live_only:
-        copies = copies.where("NOT deleted AND NOT volume_deleted")
-    return summarise(copies, "bib_id", item_type="min_by(circ_modifier, copy_id)")
+        volumes = volumes.where("NOT volume_deleted")
+    return summarise(volumes, "bib_id", item_type="min(lowest).circ_modifier")

@@ -14,6 +14,8 @@ from shelfspark.storage.scratch import materialise, materialise_measured
 
 # Joins between two written tables. Each pass multiplies the distance covered by this number plus one.
 JUMPS_PER_PASS = 4
+# The first pass moves every node, and most chains are short, so it stops sooner.
+FIRST_PASS_JUMPS = 2
 # The most nodes that a task holds while merging its own links.
 NODES_PER_MERGE = 1_000_000
 
@@ -40,11 +42,11 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     A root is an id without a row of its own. Nodes in or below a cycle reach none, and get a null root.
     """
-    pending = known = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
+    pending = targets = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
     finished = []
     while True:
-        onward = known.selectExpr("node AS root", "root AS next_root", "depth AS further", "settled AS next_settled")
-        for _ in range(JUMPS_PER_PASS):
+        onward = targets.toDF("root", "next_root", "further", "next_settled")
+        for _ in range(JUMPS_PER_PASS if finished else FIRST_PASS_JUMPS):
             pending = lookup_join(pending, onward, "root").selectExpr(
                 "node",
                 "coalesce(next_root, root) AS root",
@@ -58,6 +60,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         # The pending node nearest to a root always arrives, so a pass in which none does leaves only cycles.
         if counts["arrived"] in (0, counts["total"]):
             return known.selectExpr("node", "if(settled, root, NULL) AS root", "depth")
+        targets = known.join(pending.selectExpr("root AS node").distinct(), "node", "left_semi")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfspark.functions.dates import moment_sql
-from shelfspark.operators.copies import all_volumes, holdable_copies, titled_copies
+from shelfspark.operators.copies import all_volumes, holdable_copies, per_volume, titled_copies
 from shelfspark.operators.scope import Scope
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise, union_all
@@ -74,7 +74,8 @@ def hold_copy_ratio(catalog: Catalog) -> DataFrame:
         .selectExpr("if(kind = 'T', target, bib_id) AS bib_id", "holds", "0 AS copies")
         .where("bib_id IS NOT NULL")
     )
-    supply = holdable_copies(catalog).selectExpr("bib_id", "0 AS holds", "1 AS copies")
+    holdable = per_volume(catalog, holdable_copies(catalog), copies="count(*)")
+    supply = holdable.selectExpr("bib_id", "0 AS holds", "copies")
     return (
         summarise(resolved.unionByName(supply), "bib_id", hold_count="sum(holds)", copy_count="sum(copies)")
         .where("hold_count > 0")

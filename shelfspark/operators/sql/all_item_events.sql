@@ -7,7 +7,8 @@ SELECT target_copy AS copy_id, CASE WHEN parent_circ IS NULL THEN 'circ' ELSE 'r
        xact_start AS event_time, circ_lib AS unit, due_date::DATE AS due_date
 FROM circulations WHERE NOT aged
 UNION ALL
-SELECT target_copy, 'checkin', checkin_time, circ_lib, NULL FROM circulations WHERE NOT aged AND checkin_time IS NOT NULL
+SELECT target_copy, 'checkin', checkin_time, circ_lib, NULL
+FROM circulations WHERE NOT aged AND checkin_time IS NOT NULL
 UNION ALL
 SELECT id, 'deleted', edit_date, circ_lib, NULL FROM copies WHERE deleted
 UNION ALL

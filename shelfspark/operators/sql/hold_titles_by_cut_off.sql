@@ -10,11 +10,13 @@ WITH offered AS (
 SELECT daily, id AS hold_id, hold_type, target, pickup_lib,
        CASE
            WHEN hold_type = 'T' THEN (SELECT min(bib_id) FROM offered c WHERE c.daily = h.daily AND bib_id = target)
-           WHEN hold_type = 'V' THEN (SELECT min(bib_id) FROM offered c WHERE c.daily = h.daily AND call_number = target)
+           WHEN hold_type = 'V'
+               THEN (SELECT min(bib_id) FROM offered c WHERE c.daily = h.daily AND call_number = target)
            WHEN hold_type = 'P' THEN (SELECT min(bib_id) FROM offered c WHERE c.daily = h.daily AND piece = target)
            WHEN hold_type IN ('C', 'F', 'R')
                THEN (SELECT min(bib_id) FROM offered c WHERE c.daily = h.daily AND c.id = target)
-           WHEN hold_type = 'M' AND current_copy IS NULL THEN (SELECT min(id) FROM bib_records WHERE metarecord = target)
+           WHEN hold_type = 'M' AND current_copy IS NULL
+               THEN (SELECT min(id) FROM bib_records WHERE metarecord = target)
            WHEN hold_type = 'M' AND target IN (SELECT metarecord FROM bib_records)
                THEN (SELECT min(bib_id) FROM offered c WHERE c.daily = h.daily AND c.id = current_copy)
        END AS title_id

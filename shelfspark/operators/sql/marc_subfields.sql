@@ -12,6 +12,7 @@ WITH records AS (
 SELECT id AS bib_id, field_no, place, tag, regexp_extract(subfield, 'code=.(\w)', 1) AS code,
        coalesce(array_to_string([
            CASE WHEN part LIKE '&#%' THEN chr(part[3:-2]::INT)
-                ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': ''''}[part], part) END
+                ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': ''''}[part], part)
+                END
            FOR part IN regexp_extract_all(regexp_replace(subfield, '^[^>]*>', ''), '&[^;]+;|[^&]+')], ''), '') AS text
 FROM subfields

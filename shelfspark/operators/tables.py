@@ -46,6 +46,8 @@ def with_code_name(rows: DataFrame, catalog: Catalog, kind: str, how: str = "inn
 
 def summarise(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
     """One row per combination of the key columns, with the named SQL aggregates."""
+    if not aggregates:
+        return rows.select(*keys).distinct()
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 

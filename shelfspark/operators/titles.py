@@ -18,7 +18,7 @@ from shelfspark.operators.copies import (
     all_copies,
     all_volumes,
     eligible_copies,
-    titled_copies,
+    titles_of,
     with_volume,
 )
 from shelfspark.operators.scope import Scope
@@ -31,8 +31,7 @@ def circulating_titles(
     catalog: Catalog, scope: Scope, excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS
 ) -> DataFrame:
     """The distinct title ids of the undeleted eligible copies, even if the title is deleted or unknown."""
-    copies = eligible_copies(catalog, scope, excluded_modifiers).where("NOT deleted")
-    return titled_copies(catalog, copies).select("bib_id").distinct()
+    return titles_of(catalog, eligible_copies(catalog, scope, excluded_modifiers).where("NOT deleted"))
 
 
 def owned_titles(catalog: Catalog, scope: Scope) -> DataFrame:
@@ -143,7 +142,7 @@ def list_price_cents() -> Column:
 
 def fallback_prices(catalog: Catalog, copies: DataFrame) -> DataFrame:
     """``title_cents`` for just the titles of those copies that have no price of their own."""
-    unpriced = titled_copies(catalog, copies.where("price IS NULL")).select("bib_id").distinct()
+    unpriced = titles_of(catalog, copies.where("price IS NULL"))
     return parsed_records(catalog, unpriced).select("bib_id", list_price_cents().alias("title_cents"))
 
 

@@ -25,6 +25,7 @@ def daily_export_run(spark: SparkSession, source: str, settings: Settings = EXAM
         feeds=settings.feeds,
         excluded_modifiers=settings.excluded_modifiers,
         snapshot_time=settings.snapshot_time,
+        single_files=settings.single_files,
     )
 
 
@@ -78,6 +79,7 @@ def all_time_export_run(spark: SparkSession, source: str, settings: Settings = E
         settings.folder(spark, "collection"),
         feeds=settings.feeds,
         excluded_modifiers=settings.excluded_modifiers,
+        single_files=settings.single_files,
     )
 
 
@@ -115,9 +117,13 @@ def transactions_backfill(spark: SparkSession, source: str, settings: Settings =
 
 def weekly_export_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Write each organisation's branch and lending files, and return the records written."""
-    organisations = [settings.organisation, *settings.further_organisations]
-    folder = settings.folder(spark, "weekly")
-    return weekly.export_weekly(read_catalog(spark, source), organisations, settings.weekly_run_time, folder)
+    return weekly.export_weekly(
+        read_catalog(spark, source),
+        [settings.organisation, *settings.further_organisations],
+        settings.weekly_run_time,
+        settings.folder(spark, "weekly"),
+        single_files=settings.single_files,
+    )
 
 
 def weekly_branch_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:

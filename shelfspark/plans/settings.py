@@ -37,6 +37,7 @@ class Settings:
     run_date: date
     feeds: tuple[str, ...] = FEEDS
     excluded_modifiers: tuple[str, ...] = DEFAULT_EXCLUDED_MODIFIERS
+    single_files: bool = False
     weekly_run_time: datetime
     library_code: str = ""
     stock_date: date
@@ -132,10 +133,16 @@ def _parsed(value: Any, kind: Any) -> Any:
         if ... not in item_kinds and len(items) != len(item_kinds):
             raise ValueError(f"expected {len(item_kinds)} items")
         return tuple(_parsed(item, item_kinds[0]) for item in items)
-    readers = {Period: Period.parse, date: date.fromisoformat, datetime: datetime.fromisoformat}
+    readers = {Period: Period.parse, date: date.fromisoformat, datetime: datetime.fromisoformat, bool: _flag}
     return readers.get(kind, kind)(str(value))
 
 
+def _flag(text: str) -> bool:
+    if text.lower() not in ("true", "false"):
+        raise ValueError("expected true or false")
+    return text.lower() == "true"
+
+
 # A worked example, and the default of every job: the consortium CONS, with tables copied on 17 June 2024.
 EXAMPLE = Settings(
     snapshot_time=datetime(2024, 6, 17),

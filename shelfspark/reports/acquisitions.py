@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.copies import all_copies, all_volumes, holdable_copies, open_order_lines
+from shelfspark.operators.copies import all_copies, all_volumes, holdable_copies, open_order_lines, titled_copies
 from shelfspark.operators.holds import hold_copy_ratio
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
@@ -58,7 +58,7 @@ def unmet_title_demand(catalog: Catalog, holds_per_copy: int = 2) -> DataFrame:
     if holds_per_copy < 1:
         raise ValueError("the goal must be at least one hold per copy")
     ordered = summarise(open_order_lines(catalog), "bib_id", "copy_id", lines="count(*)")
-    shelved = holdable_copies(catalog).selectExpr("*", "true AS counted")
+    shelved = titled_copies(catalog, holdable_copies(catalog)).selectExpr("bib_id", "copy_id", "true AS counted")
     on_order = summarise(
         ordered.join(shelved, ["bib_id", "copy_id"], "left"), "bib_id", on_order="sum(if(counted, 0, lines))"
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import Period
-from shelfspark.operators.copies import UNCATALOGUED_VOLUME, all_copies, all_volumes, with_volume
+from shelfspark.operators.copies import UNCATALOGUED_VOLUME, all_copies, all_volumes, per_volume, with_volume
 from shelfspark.operators.loans import live_loans
 from shelfspark.operators.skew import lookup_join, top_per_group
 from shelfspark.operators.tables import Ids, Names, at_libraries, keep, sorted_list, summarise, with_code_name
@@ -89,8 +89,9 @@ def item_counts_by_modifier_location(
 ) -> DataFrame:
     """The number of items added in the period, per library, loan class and shelving location."""
     copies = keep(_added(catalog, period).where(_HAS_MODIFIER), circ_modifier=modifiers, location_id=locations)
-    items = _owned(catalog, with_code_name(copies, catalog, "location"), libraries)
-    counts = summarise(items, "library", "circ_modifier", "location", copy_count="count(*)")
+    kinds = summarise(copies, "volume_id", "circ_modifier", "location_id", copies="count(*)")
+    items = _owned(catalog, with_code_name(kinds, catalog, "location"), libraries)
+    counts = summarise(items, "library", "circ_modifier", "location", copy_count="sum(copies)")
     return counts.withColumnRenamed("circ_modifier", "modifier")
 
 
@@ -103,15 +104,19 @@ def item_counts_by_stat_cat(
 
 def item_counts_by_library(catalog: Catalog, period: Period, libraries: Ids = None) -> DataFrame:
     """Each library's items: held now, added in the period, and lost in it by the deletion of their volume."""
-    items = _owned(catalog, all_copies(catalog), libraries).withColumns(
-        {"created": period.covers("create_date"), "volume_edited": period.covers("volume_edit_date")}
+    volumes = per_volume(
+        catalog,
+        all_copies(catalog).withColumn("created", period.covers("create_date")),
+        copies="count(*)",
+        held="count_if(NOT deleted)",
+        added="count_if(created AND NOT deleted)",
     )
     return summarise(
-        items,
+        at_libraries(volumes, catalog, "owning_lib", libraries).withColumn("edited", period.covers("volume_edit_date")),
         "library",
-        copy_count="count_if(NOT deleted)",
-        added_count="count_if(created AND NOT deleted)",
-        deleted_count="count_if(volume_deleted AND volume_edited)",
+        copy_count="sum(held)",
+        added_count="sum(added)",
+        deleted_count="sum(if(volume_deleted AND edited, copies, 0))",
     )
 
 
@@ -160,5 +165,6 @@ def _shelved(catalog: Catalog, labels: tuple[str, str], libraries: Ids, location
 
 def _classified(catalog: Catalog, libraries: Ids, modifiers: Names, item_types: Names) -> DataFrame:
     copies = keep(all_copies(catalog).where(_HAS_MODIFIER), circ_modifier=modifiers)
-    items = with_title(_owned(catalog, copies, libraries), catalog)
+    kinds = copies.select("volume_id", "circ_modifier", "location_id").distinct()
+    items = with_title(_owned(catalog, kinds, libraries), catalog)
     return keep(items, item_type=item_types).withColumnRenamed("circ_modifier", "modifier")

@@ -16,6 +16,10 @@ SESSION_SETTINGS = {
     # Joins on a best-seller or a shared account rely on adaptive execution to split the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 shuffle partitions Spark only keeps average block sizes, which would hide that partition.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # An export has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -4,13 +4,14 @@ Spark's own CSV writer quotes only where it must. These layouts quote any text b
 records are rendered as columns and written as plain text.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.sinks.text_files import write_file, write_pieces
+from shelfspark.storage.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -36,27 +37,33 @@ def csv_lines(rows: DataFrame, dialect: CsvDialect) -> DataFrame:
     return rows.selectExpr(f"array_join(array({', '.join(fields)}), ',', '') AS line")
 
 
-def with_header(lines: DataFrame, header: str) -> DataFrame:
-    """The header followed by the lines, told apart by ``is_header``."""
-    first = lines.sparkSession.range(1, numPartitions=1).select(F.expr("true AS is_header"), F.lit(header).alias("line"))
-    return first.unionByName(lines.selectExpr("false AS is_header", "line"))
+def write_csv_feed(
+    rows: DataFrame, path: str, header: str, dialect: CsvDialect, *, single_file: bool = False
+) -> DataFrame:
+    """Write a header and the rows to ``path``, as one file or as a folder of pieces that starts with the header.
 
-
-def write_csv(lines: DataFrame, path: str, header: str, dialect: CsvDialect, *, single_file: bool = False) -> None:
-    """Write the header and the rendered lines to ``path``: a folder of pieces with the header first, or one file."""
+    Returns what was written, as ``(file_name, is_header, line)``. Where possible that is read back from the pieces.
+    One large file cannot be read back in parallel, and unquoted text hides where a record ends; in those cases the
+    records are staged as a table first, and the file is written from that.
+    """
+    spark = rows.sparkSession
+    readable = not single_file and dialect.protected is None
+    lines = csv_lines(rows, dialect) if readable else materialise(csv_lines(rows, dialect), "csv-records")
+    first = spark.range(1, numPartitions=1).select(F.expr("true AS is_header"), F.lit(header).alias("line"))
+    records = first.unionByName(lines.selectExpr("false AS is_header", "line"))
     write = write_file if single_file else write_pieces
-    write(with_header(lines, header), path, lineSep=dialect.line_end)
+    write(records, path, lineSep=dialect.line_end)
+    written = _read_pieces(spark, path, dialect) if readable else records
+    return written.select(F.lit(path.rpartition("/")[2]).alias("file_name"), "is_header", "line")
 
 
-def read_csv_records(spark: SparkSession, folders: Sequence[str], dialect: CsvDialect) -> DataFrame:
-    """Read folders of pieces back as ``(file_name, is_header, line)``. Quoted line breaks stay in their record."""
+def _read_pieces(spark: SparkSession, folder: str, dialect: CsvDialect) -> DataFrame:
     record = rf'((?:[^"\r\n]++|"[^"]*+")*+){dialect.line_end}'
-    pieces = spark.read.text(list(folders), wholetext=True)
-    return pieces.select(
-        F.expr("url_decode(element_at(split(_metadata.file_path, '/'), -2)) AS file_name"),
+    split = spark.read.text(folder, wholetext=True).select(
         F.expr("_metadata.file_name LIKE 'part-00000-%-c000.%' AS first_piece"),
         F.posexplode(F.regexp_extract_all("value", F.lit(record))),
-    ).selectExpr("file_name", "first_piece AND pos = 0 AS is_header", "col AS line")
+    )
+    return split.selectExpr("first_piece AND pos = 0 AS is_header", "col AS line")
 
 
 def _tidied(text: str) -> str:

@@ -14,5 +14,6 @@ def replace_partitions(rows: DataFrame, table: str, by: str, *then_by: str) -> l
     """
     written = Observation()
     observed = rows.hint("rebalance", by).observe(written, F.expr(f"sort_array(collect_set({by})) AS partitions"))
-    observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by, *then_by).parquet(table)
+    writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(by, *then_by).parquet(table)
     return written.get["partitions"]

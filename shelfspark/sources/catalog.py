@@ -79,4 +79,4 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_bat
 
 def batch_limit(files_per_batch: int | None) -> dict[str, int]:
     """The reader option that bounds a streaming batch: by number of files if given, else by size."""
-    return {"maxBytesPerTrigger": BYTES_PER_BATCH} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}

@@ -5,13 +5,18 @@ true size, so the next join is a broadcast only when that is safe.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.storage import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "shelfspark.scratch.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,7 +33,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. All paths of one application lie under one parent."""
-    return f"{shared_folder(spark)}/shelfspark-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    lasting = f"{shared_folder(spark)}/shelfspark-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(_SCRATCH_SETTING, '') or lasting}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's intermediate tables in a folder of their own, and remove it afterwards.
+
+    A job's result may read those tables, so it has to be saved or shown within the block.
+    """
+    outer = spark.conf.get(_SCRATCH_SETTING, "")
+    with files.working_folder(spark, shared_folder(spark)) as folder:
+        spark.conf.set(_SCRATCH_SETTING, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCRATCH_SETTING, outer)
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:

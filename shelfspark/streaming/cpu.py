@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfspark.monitoring.cpu import cpu_samples, link_cpu_hours, summarise_cpu_hours
 from shelfspark.operators.tables import summarise
 from shelfspark.sinks.partitions import replace_partitions
-from shelfspark.streaming.jobs import RunningTotals
+from shelfspark.streaming.jobs import BY_DAY, RunningTotals
 
 
 class CpuUtilisation(RunningTotals):
@@ -17,15 +17,20 @@ class CpuUtilisation(RunningTotals):
     A late sample splits an interval that was already counted, so the samples themselves are kept. The days that a
     batch touches are summed per hour again, and from the first of those days on the hour summaries are linked afresh.
     That is how intervals span batches, restarts and any silence between two samples.
+
+    A large fleet that is followed by the minute should use the grain ``BY_HOUR``, so that a batch sums up an hour's
+    samples again instead of a day's.
     """
 
-    def __init__(self, host_samples: DataFrame, folder: str):
+    def __init__(self, host_samples: DataFrame, folder: str, grain: str = BY_DAY):
         super().__init__(
             host_samples.select("host", "ts", "proc_stat"),
             folder,
             reduce=lambda batch: cpu_samples(batch).selectExpr("*", "date_trunc('hour', ts) AS hour_start"),
+            counts=(),
             finish=lambda samples: link_cpu_hours(summarise_cpu_hours(samples)),
             time="hour_start",
+            grain=grain,
         )
         self._hours_path = f"{self.position_path}/hours"
 

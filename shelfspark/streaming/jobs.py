@@ -6,21 +6,24 @@ grows in memory.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shelfspark.operators.tables import empty_table
+from shelfspark.operators.tables import empty_table, summarise
 from shelfspark.sinks.partitions import replace_partitions
 from shelfspark.storage import files
 
 Step = Callable[[DataFrame], DataFrame]
 
 # How finely totals are partitioned, as date patterns. A batch costs a rewrite of the partitions that it touches.
+BY_HOUR = "yyyy-MM-dd-HH"
 BY_DAY = "yyyy-MM-dd"
 BY_MONTH = "yyyy-MM"
+BATCHES_PER_SUBTOTAL = 24
 
 
 class StreamJob(ABC):
@@ -88,14 +91,24 @@ class AppendedRows(StreamJob):
 class RunningTotals(StreamJob):
     """Keeps ``finish(reduce(everything so far))`` stored, partitioned by the period of the column ``time``.
 
-    ``reduce`` shrinks a batch to partial results, which are kept. ``finish`` combines any number of them, and is run
-    again for just the periods that a batch touches. The partial results lie with the reading position, so removing
-    that folder starts the job cleanly from the beginning.
+    ``reduce`` shrinks a batch to partial results, in which the columns ``counts`` can be added up. These are kept.
+    ``finish`` turns any number of them into the result, and is run again for just the periods that a batch touches.
+    The partial results lie with the reading position, so without that folder the job starts from the beginning.
     """
 
-    def __init__(self, source: DataFrame, folder: str, reduce: Step, finish: Step, time: str, grain: str = BY_DAY):
+    def __init__(
+        self,
+        source: DataFrame,
+        folder: str,
+        *,
+        reduce: Step,
+        counts: Sequence[str],
+        finish: Step,
+        time: str,
+        grain: str = BY_DAY,
+    ):
         super().__init__(source, folder)
-        self._reduce, self._finish = reduce, finish
+        self._reduce, self._counts, self._finish = reduce, counts, finish
         self._period = f"date_format({time}, '{grain}') AS period"
         self._partials_path = f"{self.position_path}/partials"
 
@@ -104,8 +117,8 @@ class RunningTotals(StreamJob):
         labelled = partials.selectExpr("*", self._period, f"{batch_id}L AS batch")
         periods = replace_partitions(labelled, self._partials_path, "period", "batch")
         if periods:
-            reader = self.spark.read.schema(partials.schema).option("recursiveFileLookup", "true")
-            self._refresh(reader.parquet(*(f"{self._partials_path}/period={period}" for period in periods)), periods)
+            folders = [folder for period in periods for folder in self._gather(period, batch_id, partials.schema)]
+            self._refresh(self.spark.read.schema(partials.schema).parquet(*folders), periods)
 
     def result(self) -> DataFrame:
         return self._read(self.result_path, self._finish(self._reduce(self.source)).schema)
@@ -113,3 +126,25 @@ class RunningTotals(StreamJob):
     def _refresh(self, partials: DataFrame, periods: Sequence[str]) -> None:
         """Replace the results of the periods, given all partial results that they have had so far."""
         replace_partitions(self._finish(partials).selectExpr("*", self._period), self.result_path, "period")
+
+    def _gather(self, period: str, batch_id: int, schema: StructType) -> list[str]:
+        """The folders that hold a period's partial results: its last subtotal, and the batches since.
+
+        Once there are many they are added up to a new subtotal, so a batch costs no more late in a period than early.
+        """
+        home = f"{self._partials_path}/period={period}"
+        numbers = defaultdict(list)
+        for kind, _, number in (name.partition("=") for name in files.children(self.spark, home)):
+            numbers[kind].append(int(number))
+        earlier = sorted((number for number in numbers["through"] if number < batch_id), reverse=True)
+        through = next((n for n in earlier if files.exists(self.spark, f"{home}/through={n}/_SUCCESS")), -1)
+        folders = [f"{home}/batch={number}" for number in numbers["batch"] if number > through]
+        if through >= 0:
+            folders.append(f"{home}/through={through}")
+        if len(folders) <= BATCHES_PER_SUBTOTAL:
+            return folders
+        keys = [name for name in schema.names if name not in self._counts]
+        sums = {name: f"sum({name})" for name in self._counts}
+        subtotal = summarise(self.spark.read.schema(schema).parquet(*folders), *keys, **sums)
+        subtotal.write.mode("overwrite").parquet(f"{home}/through={batch_id}")
+        return [f"{home}/through={batch_id}"]

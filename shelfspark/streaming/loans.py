@@ -31,6 +31,7 @@ def loan_activity(loans: DataFrame, catalog: Catalog, folder: str) -> RunningTot
         loans.where("NOT aged").select("aged", "target_copy", "circ_lib", "parent_circ", "xact_start", "checkin_time"),
         folder,
         reduce=lambda batch: count_loan_activity(batch, catalog),
+        counts=_EVENTS,
         finish=lambda counts: summarise(counts, *_KEYS, **{event: f"sum({event})" for event in _EVENTS}),
         time="day",
         grain=BY_MONTH,

@@ -46,7 +46,14 @@ class ServiceHealth(RunningTotals):
     """Keeps one status per hour of the statistics log, and warns of expected hours that have stayed silent."""
 
     def __init__(self, lines: DataFrame, folder: str, first_hour: datetime, last_hour: datetime):
-        super().__init__(lines.where("family = 'stats'"), folder, self._count, alerts.grade_service_health, "hour_start")
+        super().__init__(
+            lines.where("family = 'stats'"),
+            folder,
+            reduce=self._count,
+            counts=alerts.SERVICE_COUNTS,
+            finish=alerts.grade_service_health,
+            time="hour_start",
+        )
         self._expected = alerts.expected_hours(self.spark, first_hour, last_hour)
 
     def result(self) -> DataFrame:
@@ -65,6 +72,7 @@ def disconnect_alerts(lines: DataFrame, folder: str, limits: Limits = alerts.DIS
         lines.where("family = 'system'"),
         folder,
         reduce=alerts.count_disconnects,
+        counts=["matches"],
         finish=lambda counts: alerts.grade_disconnects(counts, limits),
         time="hour_start",
     )
@@ -81,6 +89,7 @@ def null_response_bursts(
         lines.where("family = 'gateway'"),
         folder,
         reduce=lambda batch: alerts.count_null_responses(batch, minutes),
+        counts=["matches"],
         finish=lambda counts: alerts.grade_null_responses(counts, limits),
         time="minute_start",
     )

@@ -1,7 +1,8 @@
 -- Each server log line's time, host and message, if it is well-formed.
 WITH split AS (
     SELECT seq, family,
-           regexp_extract(line, '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) ([^ ]+) (.*)', ['stamp', 'host', 'message']) AS p,
+           regexp_extract(line, '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d) ([^ ]+) (.*)', ['stamp', 'host', 'message'])
+               AS p,
            try_strptime(p['stamp'], '%Y-%m-%d %H:%M:%S') AS ts
     FROM log_lines WHERE family IN ('gateway', 'system', 'stats')
 )

@@ -26,7 +26,8 @@ def test_both_forms_of_an_isbn_link_titles_but_deleted_titles_do_not(library):
     first, second, third = "9780306406157", "9780804429573", "9781111111111"
     isbns = {5: ["0-306-40615-2"], 4: [first, second], 3: ["080442957X"], 2: [second, third], 1: [third], 6: None}
     records = [title(id, simple_record=dict(isbn=entries), deleted=id == 2) for id, entries in isbns.items()]
-    assert rows(isbn_title_clusters(library(bib_records=records))) == [(1, 1, 1), (3, 3, 3), (4, 3, 3), (5, 3, 3), (6, 6, 1)]
+    clusters = isbn_title_clusters(library(bib_records=records))
+    assert rows(clusters) == [(1, 1, 1), (3, 3, 3), (4, 3, 3), (5, 3, 3), (6, 6, 1)]
 
 
 def test_queue_counts_a_patron_once_and_minds_midnight(library):

@@ -24,7 +24,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_the_command_line_overrides_the_settings_file(run, tmp_path):
     (tmp_path / "site.toml").write_text('months = "2022"\nlibraries = [101]\n')
-    run("checkouts_by_library", "--settings", tmp_path / "site.toml", "--set", "months=2023-03", "--save", tmp_path / "out")
+    options = ("--settings", tmp_path / "site.toml", "--set", "months=2023-03", "--save", tmp_path / "out")
+    run("checkouts_by_library", *options)
     assert pq.read_table(tmp_path / "out")["month"].to_pylist() == ["2023-03"]
 
 
@@ -35,7 +36,8 @@ def test_a_check_can_exit_with_its_severity(run):
 
 def test_the_title_cache_is_kept_between_runs(run, tmp_path):
     for attempt in ("first", "second"):
-        run("title_cache_update", "--set", "organisation=BR1", "--set", f"output={tmp_path}", "--save", tmp_path / attempt)
+        options = ("--set", "organisation=BR1", "--set", f"output={tmp_path}", "--save", tmp_path / attempt)
+        run("title_cache_update", *options)
     assert set(pq.read_table(tmp_path / "first")["outcome"].to_pylist()) == {"added"}
     assert "kept" in pq.read_table(tmp_path / "second")["outcome"].to_pylist()
 
@@ -68,7 +70,9 @@ def test_settings_are_read_by_their_types():
     }
 
 
-@pytest.mark.parametrize("mistake", [{"run_date": "20180230"}, {"labels": "A"}, {"libraries": "North"}, {"libraries": 1}])
+@pytest.mark.parametrize(
+    "mistake", [{"run_date": "20180230"}, {"labels": "A"}, {"libraries": "North"}, {"libraries": 1}]
+)
 def test_bad_settings_are_named(mistake):
     with pytest.raises(ValueError, match=next(iter(mistake))):
         EXAMPLE.updated(mistake)

@@ -108,7 +108,8 @@ def test_a_rerun_replaces_the_date_s_file_and_awkward_text_stays_in_its_record(l
 
     export("old")
     monkeypatch.setattr(text_files, "RECORDS_PER_PIECE", 1)
-    spelled = {"Title /": "Title", "a//": '"a/"', "a/ \v": '"a/"', 'a"\r\nb': '"a""\r\nb"', "é": '"é"', "": "", None: ""}
+    spelled = {"Title /": "Title", "a//": '"a/"', "a/ \v": '"a/"', 'a"\r\nb': '"a""\r\nb"', "é": '"é"'}
+    spelled |= {"": "", None: ""}
     assert values(export(*spelled).where("NOT is_header"), "line") == [
         f"{id},{field},,deleted,2018-02-19,BR1," for id, field in enumerate(spelled.values())
     ]
@@ -161,7 +162,9 @@ def test_stock_bundle_is_one_ordered_file_with_true_counts(sample, stated, tmp_p
 
         return ",".join(map(field, layout.split(",")))
 
-    title_layout = "BIB,bib_id,LIB,isbn,title,author,edition,pub_year,publisher,price_cents,item_type,class_number,20240620"
+    title_layout = (
+        "BIB,bib_id,LIB,isbn,title,author,edition,pub_year,publisher,price_cents,item_type,class_number,20240620"
+    )
     item_layout = (
         "HOLD,bib_id,LIB,branch,last_loan_branch,barcode,last_use,checkouts,renewals,status,date_added,price_cents,,"
         "floating,,,note,20240620,location,,call_number,,,,isbn"
@@ -232,7 +235,8 @@ def test_title_cache_extracts_only_what_changed_and_survives_a_stop(spark, libra
 def test_backfill_resumes_after_a_stop_and_replaces_only_its_own_dates(spark, library, tmp_path, monkeypatch):
     def run(first: str, last: str, lent_on: list[int]):
         loans = [loan(id, 1, f"2018-02-{day}") for id, day in enumerate(lent_on)]
-        backfill.backfill_transactions(library(copies=[copy(1)], circulations=loans), "CONS", first, last, str(tmp_path))
+        catalog = library(copies=[copy(1)], circulations=loans)
+        backfill.backfill_transactions(catalog, "CONS", first, last, str(tmp_path))
 
     def stored_days():
         return [day.day for day in values(backfill.read_transactions(spark, str(tmp_path)), "run_date")]

@@ -67,7 +67,13 @@ def test_every_kind_of_hold_finds_its_title_once(library):
         library(
             bib_records=[title(9, metarecord=1), title(7, metarecord=1)],
             call_numbers=[volume(1, 9), volume(2, 8), volume(3, 6)],
-            copies=[copy(1, piece=1), copy(2), copy(3), copy(4, call_number=2, piece=1), copy(5, call_number=3, location=2)],
+            copies=[
+                copy(1, piece=1),
+                copy(2),
+                copy(3),
+                copy(4, call_number=2, piece=1),
+                copy(5, call_number=3, location=2),
+            ],
             hold_requests=[
                 hold(1, "T", 9),
                 hold(2, "V", 1),
@@ -154,7 +160,10 @@ def test_stock_item_sums_up_a_copy_s_life(library):
     catalog = library(
         bib_records=[title(1, marc=marc(("020", "c$5.")))],
         call_numbers=[volume(1, 1, label=" 823 ", prefix=404)],
-        copies=[copy(1, legacy_circ_count=10, notes=notes, floating=2), copy(2, price=Decimal("-1.50"), call_number=404)],
+        copies=[
+            copy(1, legacy_circ_count=10, notes=notes, floating=2),
+            copy(2, price=Decimal("-1.50"), call_number=404),
+        ],
         circulations=[
             loan(1, 1, "2018-01-01", desk_renewal=True, phone_renewal=None),
             loan(2, 1, "2018-01-01", circ_lib=12),
@@ -162,7 +171,8 @@ def test_stock_item_sums_up_a_copy_s_life(library):
             loan(4, 1, "2018-01-03", circ_lib=404, opac_renewal=None),
         ],
     )
-    columns = ("checkouts", "renewals", "last_use", "last_loan_branch", "price_cents", "floating", "note", "call_number")
+    usage = ("checkouts", "renewals", "last_use", "last_loan_branch")
+    columns = (*usage, "price_cents", "floating", "note", "call_number")
     assert rows(stock.stock_items_feed(*whole(catalog)), *columns) == [
         (0, 0, None, None, 150, None, None, None),
         (12, 1, date(2018, 1, 1), "BR2", 500, "Y", "n" * 100, "823"),

@@ -50,7 +50,8 @@ def test_title_demand_beats_the_previous_quarter_without_seeing_the_future(sampl
 
 
 def test_hold_waits_beat_the_median_without_seeing_the_future(sample, query):
-    waits = "SELECT id, epoch(capture_time - request_time) / 86400 FROM hold_requests WHERE capture_time >= request_time"
+    waits = """SELECT id, epoch(capture_time - request_time) / 86400 FROM hold_requests
+               WHERE capture_time >= request_time"""
     usual = median(wait for _, wait in query(f"{waits} AND capture_time < '2024-01-01'"))
     forecast = forecast_hold_waits(sample, NEW_YEAR)
     found = rows(forecast.predictions)

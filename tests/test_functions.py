@@ -89,7 +89,8 @@ def test_headings_are_normalised_like_python_does(spark):
 
 def test_subfields_keep_their_text_exactly(spark):
     # The broken records are made up for this test.
-    prefixed = "<m:record xmlns:m='u'><m:datafield tag='245'><m:subfield code='a'>x</m:subfield></m:datafield></m:record>"
+    field = "<m:datafield tag='245'><m:subfield code='a'>x</m:subfield></m:datafield>"
+    prefixed = f"<m:record xmlns:m='u'>{field}</m:record>"
     cases = [
         (marc(("245", "a one ", "bno"), ("246", "ano"), ("245",), ("245", "atwo")), [" one ", "two"]),
         (marc(("245", "a ", "a", "a007", "aa|")), [" ", "", "007", "a|"]),

@@ -29,7 +29,8 @@ def test_roots_are_found_through_deep_chains_and_cycles_are_marked(spark):
         return (start, None, None) if node in parents else (start, node, steps)
 
     found = graph.find_roots(links(spark, parents.items(), "node", "parent"))
-    assert rows(found.selectExpr("node", "root", "if(root IS NULL, NULL, depth)")) == [walked(n) for n in sorted(parents)]
+    reached = found.selectExpr("node", "root", "if(root IS NULL, NULL, depth)")
+    assert rows(reached) == [walked(node) for node in sorted(parents)]
 
 
 def test_components_are_found_when_no_task_can_hold_one(spark, monkeypatch):
@@ -37,7 +38,8 @@ def test_components_are_found_when_no_task_can_hold_one(spark, monkeypatch):
     path = random.Random(5).sample(range(100, 1000), 60)
     star = [(2000, leaf) for leaf in range(1950, 2000)]
     pairs = [(max(pair), min(pair)) for pair in [*zip(path, path[1:]), *star, (7, -1), (7, -1)]]
-    expected = [(node, min(group)) for group in (path, range(1950, 2001), (7, -1)) for node in group if node > min(group)]
+    groups = (path, range(1950, 2001), (7, -1))
+    expected = [(node, min(group)) for group in groups for node in group if node > min(group)]
     assert rows(graph.connected_components(links(spark, pairs, "high", "low"))) == sorted(expected)
 
 

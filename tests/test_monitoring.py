@@ -42,8 +42,14 @@ def test_only_lines_with_a_real_time_and_a_host_are_well_formed(spark):
 def test_disconnects_warn_from_twelve_and_are_critical_from_twenty(spark):
     counts = {1: 11, 2: 12, 3: 20}
     lines = [f"2018-02-19 0{hour}:30:00 app{n % 2} {DISCONNECTED}" for hour in counts for n in range(counts[hour])]
-    hours = alerts.disconnect_alerts(table(spark, "log_lines", log("system", [*lines, "2018-02-19 00:00:00 app1 fine"])))
-    assert [row[1:] for row in rows(hours)] == [(0, 0, None, None), (11, 0, None, None), (12, 1, "app1", 6), (20, 2, "app1", 10)]
+    lines.append("2018-02-19 00:00:00 app1 fine")
+    hours = alerts.disconnect_alerts(table(spark, "log_lines", log("system", lines)))
+    assert [row[1:] for row in rows(hours)] == [
+        (0, 0, None, None),
+        (11, 0, None, None),
+        (12, 1, "app1", 6),
+        (20, 2, "app1", 10),
+    ]
 
 
 def test_burst_windows_slide_across_midnight(spark):
@@ -86,7 +92,8 @@ def test_background_jobs_can_be_checked_for_one_day_and_against_own_limits(libra
         lookups=[dict(kind="job_definition", id=id, name="Notice") for id in (1, 2)],
         action_events=[dict(id=id, kind="job", **event) for id, event in enumerate(events)],
     )
-    assert rows(failed_job_definitions(catalog, Period.parse("2018-02-19"))) == [(date(2018, 2, 19), 2, "Notice,Notice", 2)]
+    failures = failed_job_definitions(catalog, Period.parse("2018-02-19"))
+    assert rows(failures) == [(date(2018, 2, 19), 2, "Notice,Notice", 2)]
     assert rows(pending_job_backlog(catalog, Limits(1, 2))) == [(2, 1)]
 
 
@@ -119,7 +126,9 @@ def test_hourly_cpu_sums_the_largest_counters_without_overflow(spark):
 
 def test_memory_gauges_come_from_the_last_line_with_their_exact_name(spark):
     samples = [
-        sample("00:00", meminfo="MemTotal: 800 kB\nMemFree: 5 kB\nMemFree:\t1 kB\nBuffers: 2\nCached: 3\nSwapCached: 9"),
+        sample(
+            "00:00", meminfo="MemTotal: 800 kB\nMemFree: 5 kB\nMemFree:\t1 kB\nBuffers: 2\nCached: 3\nSwapCached: 9"
+        ),
         sample("00:01", meminfo="MemTotal: 0 kB\nMemFree: 1 kB\nBuffers: 1234567890123 kB\nCached:"),
     ]
     assert [row[2:] for row in rows(hosts.memory_utilisation(table(spark, "host_samples", samples * 2)))] == [
@@ -128,9 +137,12 @@ def test_memory_gauges_come_from_the_last_line_with_their_exact_name(spark):
     ]
 
 
-@pytest.mark.parametrize(("services", "census"), [(None, [("a", 1, 2, 5), ("b'", 0, 0, None)]), (["off"], [("off", 0, 1, None)])])
+@pytest.mark.parametrize(
+    ("services", "census"), [(None, [("a", 1, 2, 5), ("b'", 0, 0, None)]), (["off"], [("off", 0, 1, None)])]
+)
 def test_census_counts_the_chosen_services(library, services, census):
-    processes = ["AppBus LISTENER [a]", "AppBus Drone [a]", "AppBus drone [a]", "AppBus Router [a] AppBus Drone [a]", None]
+    processes = ["AppBus LISTENER [a]", "AppBus Drone [a]", "AppBus drone [a]"]
+    processes += ["AppBus Router [a] AppBus Drone [a]", None]
     catalog = library(
         lookups=[
             dict(kind="service", id=1, name="a", active=True, max_children=5),
@@ -154,7 +166,8 @@ def test_anomalies_are_judged_by_each_host_s_own_normal(library):
             memory = f"MemTotal: 100\nMemFree: {free}\nBuffers: 0\nCached: 0"
             samples.append(dict(host=host, ts=time, proc_stat=f"cpu {busy} 0 0 {idle} 0 0 0 0", meminfo=memory))
             lines += [f"{time} {host} {DISCONNECTED}"] * errors
-    scores = rows(host_anomaly_scores(library(host_samples=samples, log_lines=log("system", lines))), "host", "hour_start", "cause", "unusual")
+    catalog = library(host_samples=samples, log_lines=log("system", lines))
+    scores = rows(host_anomaly_scores(catalog), "host", "hour_start", "cause", "unusual")
     assert len(scores) == 48
     assert [(host, hour.hour, cause) for host, hour, cause, unusual in scores if unusual] == [
         ("busy", 20, "memory_used_pct"),

@@ -1,5 +1,6 @@
 """What the comparison with SQL leaves open about the reports: their parameters and their order."""
 
+from collections import defaultdict
 from decimal import Decimal
 
 import pytest
@@ -16,7 +17,7 @@ ALL_LABELS = ("000", "ZZZ")
 @pytest.fixture(scope="module")
 def two_branches(spark):
     """North and South, each with one of everything. North's were made in January 2018 and South's in February."""
-    tables = {name: [] for name in ("bib_records", "call_numbers", "copies", "patrons", "circulations", "hold_requests")}
+    tables = defaultdict(list)
     events, codes = [], [code for code in CODES if code["kind"] != "workstation"]
     for id, unit, modifier in ((1, 11, "BOOK"), (2, 12, "DVD")):
         day, tags = f"2018-0{id}-05", [dict(category=f"Tag {id}", entry="Yes")]
@@ -38,8 +39,9 @@ def two_branches(spark):
             hold(id, "T", id, current_copy=id, requestor=id, **times, **places),
             hold(id + 10, "T", id),
         ]
+        to_the_other = dict(dest=23 - unit, hold_transit=True)
         events += [
-            dict(id=id, kind=kind, event_time=at(day), org_unit=unit, dest=23 - unit, copy_id=id, type_id=id, hold_transit=True)
+            dict(id=id, kind=kind, event_time=at(day), org_unit=unit, copy_id=id, type_id=id, **to_the_other)
             for kind in ("in_house", "noncat", "transit")
         ]
         codes += [

@@ -33,6 +33,15 @@ def test_a_single_machine_sets_its_own_folder_once(tmp_path, monkeypatch):
     assert scratch.shared_folder(session) == scratch.shared_folder(session) == str(next(tmp_path.iterdir()))
 
 
+def test_temporary_scratch_removes_its_own_tables_and_nothing_else(spark):
+    lasting = scratch.materialise(spark.range(3), "lasting")
+    with scratch.temporary_scratch(spark):
+        passing = scratch.materialise(spark.range(3), "passing")
+        assert passing.count() == 3
+    assert not files.exists(spark, passing.inputFiles()[0])
+    assert lasting.count() == 3
+
+
 @pytest.mark.parametrize("store_concatenates", [False, True])
 def test_pieces_are_joined_by_number_not_by_name(spark, tmp_path, monkeypatch, store_concatenates):
     if store_concatenates:
@@ -46,7 +55,9 @@ def test_pieces_are_joined_by_number_not_by_name(spark, tmp_path, monkeypatch, s
     assert (tmp_path / "whole").read_text() == "abc"
 
 
-@pytest.mark.parametrize(("limit", "join"), [(sizes.BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(sizes.BROADCAST_LIMIT_BYTES, "BroadcastHashJoin"), (100, "SortMergeJoin")]
+)
 def test_a_code_table_is_only_broadcast_while_it_is_small(spark, data_root, monkeypatch, capsys, limit, join):
     monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", limit)
     catalog = read_catalog(spark, str(data_root / "sf0.001"))
@@ -59,7 +70,8 @@ def test_run_log_reads_as_a_table(spark, tmp_path):
     with pytest.raises(KeyError), RunLog(spark, str(tmp_path), "export") as log:
         log.append("wrote", "a.csv")
         raise KeyError("b")
-    assert rows(read_run_log(spark, str(tmp_path)).where("logged_at IS NOT NULL"), "step", "job", "event", "detail") == [
+    entries = read_run_log(spark, str(tmp_path)).where("logged_at IS NOT NULL")
+    assert rows(entries, "step", "job", "event", "detail") == [
         (1, "export", "started", ""),
         (2, "export", "wrote", "a.csv"),
         (3, "export", "failed", "KeyError('b')"),

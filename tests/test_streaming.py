@@ -14,6 +14,7 @@ from shelfspark.session import run_together
 from shelfspark.sources.catalog import read_table_stream
 from shelfspark.sources.log_files import read_log_files, stream_log_files
 from shelfspark.statements import statement
+from shelfspark.streaming import jobs as stream_jobs
 from shelfspark.streaming import logs
 from shelfspark.streaming.cpu import CpuUtilisation
 from shelfspark.streaming.loans import loan_activity
@@ -50,15 +51,18 @@ def stop_after_storing(job):
         job.catch_up()
 
 
-def test_shuffled_input_and_a_stop_leave_the_batch_result(spark, sample, tmp_path):
+@pytest.mark.parametrize("batches_per_subtotal", [1, 24])
+def test_shuffled_input_and_a_stop_leave_the_batch_result(spark, sample, tmp_path, monkeypatch, batches_per_subtotal):
+    monkeypatch.setattr(stream_jobs, "BATCHES_PER_SUBTOTAL", batches_per_subtotal)
     catalog = read_catalog(spark, str(sample))
+    logged_hours = at("2024-06-13 00:00"), at("2024-06-14 23:00")
     jobs = {
         "log_ingest": ("log_lines", logs.LogArchive),
         "disconnect_alerts": ("log_lines", logs.disconnect_alerts),
         "null_response_bursts": ("log_lines", logs.null_response_bursts),
         "lost_process_alerts": ("log_lines", logs.lost_process_alerts),
         "worker_saturation": ("log_lines", logs.worker_saturation),
-        "service_health": ("log_lines", lambda *job: logs.ServiceHealth(*job, at("2024-06-13"), at("2024-06-14 23:00"))),
+        "service_health": ("log_lines", lambda lines, folder: logs.ServiceHealth(lines, folder, *logged_hours)),
         "hourly_cpu_utilisation": ("host_samples", CpuUtilisation),
         "loan_activity": ("circulations", lambda loans, folder: loan_activity(loans, catalog, folder)),
     }
@@ -82,11 +86,14 @@ def test_shuffled_input_and_a_stop_leave_the_batch_result(spark, sample, tmp_pat
     run_together(spark, check, list(jobs))
 
 
-def test_a_late_sample_corrects_an_hour_days_later(spark, tmp_path):
+@pytest.mark.parametrize("grain", [stream_jobs.BY_DAY, stream_jobs.BY_HOUR])
+def test_a_late_sample_corrects_an_hour_days_later(spark, tmp_path, grain):
     def arrive(*samples: tuple[str, int, int]):
-        records = [dict(host="app1", ts=at(time), proc_stat=f"cpu {user} 0 0 {idle} 0 0 0 0") for time, user, idle in samples]
+        records = [
+            dict(host="app1", ts=at(time), proc_stat=f"cpu {user} 0 0 {idle} 0 0 0 0") for time, user, idle in samples
+        ]
         add_file(tmp_path, "host_samples", records)
-        job = CpuUtilisation(read_table_stream(spark, str(tmp_path), "host_samples"), str(tmp_path / "job"))
+        job = CpuUtilisation(read_table_stream(spark, str(tmp_path), "host_samples"), str(tmp_path / "job"), grain)
         return [(hour.day, share) for hour, share in rows(job.catch_up(), "hour_start", "user_pct")]
 
     assert arrive(("2018-02-01", 0, 0)) == []
@@ -145,13 +152,17 @@ def test_text_files_are_archived_by_day_with_malformed_lines_aside(spark, sample
     records = pq.read_table(sample / "log_lines.parquet").sort_by("seq").to_pylist()
     for day in ("06/13", "06/14"):
         write_log_files(tmp_path / "logs", [record for record in records if day in record["log_path"]])
-        archive = logs.LogArchive(stream_log_files(spark, str(tmp_path / "logs"), SERVER_FAMILIES), str(tmp_path / "job"))
+        lines = stream_log_files(spark, str(tmp_path / "logs"), SERVER_FAMILIES)
+        archive = logs.LogArchive(lines, str(tmp_path / "job"))
         stored = archive.catch_up()
 
     expected = run_sql(statement("log_ingest"), sample)[1]
     malformed = {seq for seq, *_, well_formed in expected if not well_formed}
     assert stored.select("seq").distinct().count() == len(expected)
-    assert_same_rows(in_order(archive.well_formed(), "family", "ts", "host", "message"), [r[1:5] for r in expected if r[5]])
+    assert_same_rows(
+        in_order(archive.well_formed(), "family", "ts", "host", "message"),
+        [row[1:5] for row in expected if row[0] not in malformed],
+    )
     assert_same_rows(
         in_order(archive.malformed(), "log_path", "line"),
         [(record["log_path"], record["line"]) for record in records if record["seq"] in malformed],

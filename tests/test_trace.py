@@ -11,7 +11,7 @@ from shelfspark.monitoring import trace
 from shelfspark.plans import monitoring
 from tests.support import in_order, log, table
 
-PATTERNS = {"follow_processes": trace.PROCESS_ID, "follow_sessions": trace.SESSION_TOKEN, "follow_traces": trace.TRACE_ID}
+PATTERNS = dict(follow_processes=trace.PROCESS_ID, follow_sessions=trace.SESSION_TOKEN, follow_traces=trace.TRACE_ID)
 
 
 def one_pass(records, search, include_errors=False, per_file=False, **followed):
@@ -57,7 +57,8 @@ def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log
     monkeypatch.setattr(trace, "STRETCH_LINES", stretch_lines)
     expected = one_pass(tangled_log, "needle", **options)
     assert 5 < len(expected) < len(tangled_log)
-    assert in_order(trace.trace_lines(table(spark, "log_lines", tangled_log), "needle", **options), "seq", "line") == expected
+    traced = trace.trace_lines(table(spark, "log_lines", tangled_log), "needle", **options)
+    assert in_order(traced, "seq", "line") == expected
 
 
 def test_a_term_counts_for_later_lines_only_and_inside_longer_numbers(spark, monkeypatch):
@@ -80,4 +81,5 @@ def test_an_empty_search_matches_everything_and_a_vain_one_nothing(spark, tangle
 )
 def test_sample_logs(spark, data_root, job, options):
     records = pq.read_table(data_root / "sf0.1" / "log_lines.parquet", filters=[("family", "=", "trace")]).to_pylist()
-    assert in_order(job(spark, str(data_root / "sf0.1")), "seq", "line") == one_pass(records, "payment declined", **options)
+    traced = job(spark, str(data_root / "sf0.1"))
+    assert in_order(traced, "seq", "line") == one_pass(records, "payment declined", **options)
