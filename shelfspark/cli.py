@@ -5,6 +5,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -14,9 +15,9 @@ from shelfspark.functions.numbers import OK
 from shelfspark.plans import analytics, extracts, feeds, monitoring, reports, streams
 from shelfspark.plans.settings import Settings
 from shelfspark.session import build_session
-from shelfspark.storage.scratch import temporary_scratch
+from shelfspark.storage.scratch import shared_folder, temporary_scratch
 
-DEFAULT_OUTPUT = "shelfspark-output"
+logger = logging.getLogger(__name__)
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
 
@@ -45,10 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
     spark = build_session(f"shelfspark {options.job}")
+    settings = replace(settings, output=settings.output or f"{shared_folder(spark)}/shelfspark-output")
+    logger.info("output folder: %s", settings.output)
     with temporary_scratch(spark):
-        result = JOBS[options.job](spark, options.source, settings)
+        result = JOBS[options.job](spark, options.source, settings).where(options.where)
         if options.save:
-            result.write.format(options.format).option("header", "true").save(options.save)
+            result.write.format(options.format).options(header=True, escape='"').save(options.save)
         else:
             result.show(options.rows, truncate=60)
         return _worst_severity(result) if options.exit_with_severity else 0
@@ -63,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("source", help="folder of the input tables")
     run.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of settings")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override one setting")
+    run.add_argument("--where", default="true", metavar="CONDITION", help="keep only the result rows that meet it")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format for --save")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
@@ -78,7 +82,7 @@ def _settings(file: Path | None, overrides: Sequence[str]) -> Settings:
         if not equals:
             raise ValueError(f"expected NAME=VALUE, not {override!r}")
         values[name] = value
-    return Settings.at(datetime.now()).updated({"output": DEFAULT_OUTPUT} | values)
+    return Settings.at(datetime.now()).updated(values)
 
 
 def _worst_severity(result: DataFrame) -> int:

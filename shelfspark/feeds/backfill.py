@@ -1,12 +1,12 @@
 """Catching up on missed daily runs of the transactions feed."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.feeds.daily import transactions_by_run_date
-from shelfspark.functions.dates import parse_run_date
+from shelfspark.functions.dates import Period, parse_run_date
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
 from shelfspark.operators.scope import known_scope
 from shelfspark.operators.tables import empty_table, summarise
@@ -35,13 +35,12 @@ def backfill_transactions(
     """Store the transactions feed of every run date in a range, replacing those dates and leaving the others.
 
     If the last attempt at the same range stopped, only the dates that it did not finish are built.
+    Each organisation needs an ``output`` of its own.
     """
     spark = catalog.spark
     first, last = parse_run_date(first_run), parse_run_date(last_run)
-    if last < first:
-        raise ValueError(f"the last run date {last} is before the first, {first}")
+    dates = Period.between(first, last).days()
     scope = known_scope(catalog, organisation, ignore_case=True)
-    dates = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
     with (
         RunLog(spark, f"{output}/run_log", f"transactions backfill {organisation} {first}..{last}") as log,
         new_version(spark, f"{output}/progress/unit-{scope.root}-{first}-{last}", resume=True) as progress,

@@ -37,21 +37,22 @@ def forecast_hold_waits(catalog: Catalog, cut_off: date) -> Forecast:
     examples, past = materialise_measured(
         with_track_record(waits, ["hold_type", "target"]),
         "hold-waits",
+        mean="avg(if(training, label, NULL))",
         median="percentile_approx(if(training, label, NULL), 0.5)",
     )
-    examples = examples.withColumn("usual", F.lit(past["median"] or 0.0)).selectExpr(
+    examples = examples.withColumn("usual", F.lit(past["mean"] or 0.0)).selectExpr(
         "*", "log1p(past_count) AS demand", f"(past_sum - past_count * usual) / (past_count + {PRIOR_HOLDS}) AS delay"
     )
     training, unseen = examples.where("training"), examples.where("NOT training")
-    if past["median"] is None:
+    if past["mean"] is None:
         predicted = unseen.selectExpr("*", "usual AS prediction")
     else:
         model = GeneralizedLinearRegression(regParam=0.1)
         predicted = fit_and_predict(model, training, unseen, ["demand", "delay"], ["hold_type", "pickup_lib"])
     predictions, scores = materialise_measured(
-        predicted.selectExpr("hold_id", "actual_days", "expm1(greatest(prediction, 0)) AS predicted_days", "usual"),
+        predicted.selectExpr("hold_id", "actual_days", "expm1(greatest(prediction, 0)) AS predicted_days"),
         "hold-wait-forecast",
         error="avg(abs(log1p(predicted_days) - log1p(actual_days)))",
-        baseline_error="avg(abs(usual - log1p(actual_days)))",
+        baseline_error=f"avg(abs({past['median'] or 0.0} - log1p(actual_days)))",
     )
-    return Forecast("hold wait forecast", predictions.drop("usual"), scores)
+    return Forecast("hold wait forecast", predictions, scores)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 import re
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +58,10 @@ class Period:
             ranges.append((_days_of(first)[0], _days_of(last if dots else first)[1]))
         return cls(tuple(ranges))
 
+    def days(self) -> list[date]:
+        """All the days, each once and in order."""
+        return sorted({first + timedelta(n) for first, last in self.ranges for n in range((last - first).days + 1)})
+
     def covers(self, column: str) -> Column:
         """Whether a time falls on one of the days. The column is compared as stored, so the test reaches the scan."""
         return F.expr(

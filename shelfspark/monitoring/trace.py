@@ -66,10 +66,11 @@ def trace_lines(
     # Nothing before an input's first match can be related.
     inputs = summarise(marked, "input", first="min(if(matches, seq, NULL))", last="max(seq)").where("first IS NOT NULL")
     extents, sizes = materialise_measured(inputs, "trace-extents", longest="coalesce(max(last - first), 0)")
+    # A stretch is known by the seq at which it starts.
     placed = (
         lookup_join(marked, broadcast_if_small(extents), "input", "inner")
         .where("seq >= first")
-        .selectExpr(*marked.columns, f"(seq - first) div {STRETCH_LINES} AS stretch")
+        .selectExpr(*marked.columns, "first", f"seq - (seq - first) % {STRETCH_LINES} AS stretch")
     )
     related = _read_stretches(placed)
     if sizes["longest"] >= STRETCH_LINES:
@@ -81,15 +82,17 @@ def _follow_across_stretches(placed: DataFrame, related: DataFrame) -> DataFrame
     mentions = materialise(_mentions_of_earlier_terms(placed), "trace-mentions")
     found, handed_on = [related], [mentions.limit(0)]
     while True:
-        due, counts = materialise_measured(
+        due, span = materialise_measured(
             _after_first_use(mentions, found[-1]).join(union_all(handed_on), [*_STRETCH, "term"], "left_anti"),
             "trace-terms",
-            terms="count(*)",
+            start="min(stretch)",
+            stop=f"max(stretch) + {STRETCH_LINES}",
         )
-        if counts["terms"] == 0:
+        if span["start"] is None:
             return union_all(found).select(*_RESULT).distinct()
         handed_on.append(due)
-        woken = placed.join(broadcast_if_small(due.select(*_STRETCH).distinct()), _STRETCH, "left_semi")
+        nearby = placed.where(f"seq >= {span['start']} AND seq < {span['stop']}")
+        woken = nearby.join(broadcast_if_small(due.select(*_STRETCH).distinct()), _STRETCH, "left_semi")
         # A handed-on term enters its stretch as a related line without a number, which sorts before the real ones.
         messengers = due.selectExpr(*_STRETCH, "array(term) AS terms", "true AS matches")
         found.append(_read_stretches(woken.unionByName(messengers, allowMissingColumns=True)))
@@ -106,7 +109,7 @@ def _mentions_of_earlier_terms(placed: DataFrame) -> DataFrame:
     )
     patterns, shortest = shapes.selectExpr("collect_set(shape)", "coalesce(min(size), 1)").first()
     pieces = ", ".join(f"regexp_extract_all(run, '(?=({pattern}))')" for pattern in patterns) or "array(run)"
-    runs = placed.where("stretch > 0").selectExpr(
+    runs = placed.where("stretch > first").selectExpr(
         *_STRETCH, f"explode(regexp_extract_all(line, '[0-9a-f]{{{shortest},}}', 0)) AS run"
     )
     candidates = runs.distinct().selectExpr(*_STRETCH, f"explode(concat({pieces})) AS term")

@@ -9,14 +9,15 @@ RANKING_SHARDS = 256
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table of any size that has one row per key, leaving hot keys free to be split.
+    """Join rows to a table of any size that has few rows per key, leaving hot keys free to be split.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle and no later
     step counts on the join's partitioning. That fails silently when the lookup was itself grouped by the key, or when
     the next join uses the same key. A private extra join column gives this join shuffles of its own in every plan.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    route = f"hash({', '.join(keys)}) AS _route"
+    types = dict(rows.dtypes)
+    route = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _route"
     return rows.selectExpr("*", route).join(lookup.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
 
 

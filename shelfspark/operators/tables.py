@@ -61,8 +61,11 @@ def summarise_monthly(rows: DataFrame, time: str, *keys: str, **aggregates: str)
 
 
 def sorted_list(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values of the columns, sorted left to right. Sorting by all of them splits a frequent first one."""
-    return rows.select(*columns).distinct().orderBy(*columns)
+    """The distinct values of the columns, sorted left to right with blanks last.
+
+    Sorting by all of them lets the rows that share a frequent first value be split over several tasks.
+    """
+    return rows.select(*columns).distinct().orderBy(*map(F.asc_nulls_last, columns))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,13 +13,19 @@ from shelfspark.sources.log_files import read_log_files
 
 def trace_related_lines(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """The application log lines with the search text, and all later lines of the same sessions and traces."""
-    lines = _lines(spark, source, settings, "trace")
-    return trace_lines(lines, settings.search, follow_sessions=True, follow_traces=True).drop("log_path")
+    return trace_lines(
+        _lines(spark, source, settings, "trace", numbered=True),
+        settings.search,
+        include_errors=settings.include_errors,
+        follow_processes=settings.follow_processes,
+        follow_sessions=settings.follow_sessions,
+        follow_traces=settings.follow_traces,
+    ).drop("log_path")
 
 
 def trace_error_processes(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """In each application log file, the errors and search hits, and all that their processes logged afterwards."""
-    lines = _lines(spark, source, settings, "trace")
+    lines = _lines(spark, source, settings, "trace", numbered=True)
     return trace_lines(lines, settings.search, include_errors=True, follow_processes=True, per_file=True)
 
 
@@ -41,12 +47,12 @@ def top_error_host(spark: SparkSession, source: str, settings: Settings = EXAMPL
 
 def lost_process_alerts(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every report that a listener, master or controller process is gone."""
-    return alerts.lost_process_alerts(_lines(spark, source, settings, "stats"))
+    return alerts.lost_process_alerts(_lines(spark, source, settings, "stats", numbered=True))
 
 
 def worker_saturation(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every report of a worker pool that is three quarters or more in use."""
-    return alerts.worker_saturation(_lines(spark, source, settings, "stats"))
+    return alerts.worker_saturation(_lines(spark, source, settings, "stats", numbered=True))
 
 
 def service_health(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -95,9 +101,9 @@ def host_anomaly_scores(spark: SparkSession, source: str, settings: Settings = E
     return anomalies.host_anomaly_scores(_fleet(spark, source, settings))
 
 
-def _lines(spark: SparkSession, source: str, settings: Settings, *families: str) -> DataFrame:
+def _lines(spark: SparkSession, source: str, settings: Settings, *families: str, numbered: bool = False) -> DataFrame:
     if settings.log_root:
-        return read_log_files(spark, settings.log_root, families)
+        return read_log_files(spark, settings.log_root, families, settings.log_days, numbered=numbered)
     return keep(read_catalog(spark, source).log_lines, family=families)
 
 

@@ -84,6 +84,11 @@ def newest_titles(spark: SparkSession, source: str, settings: Settings = EXAMPLE
     return collection.newest_titles_by_location(read_catalog(spark, source), settings.locations, settings.newest_count)
 
 
+def newest_titles_overall(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The titles of the newest items on the chosen shelves together, or in the whole stock."""
+    return collection.newest_titles(read_catalog(spark, source), settings.locations, settings.newest_count)
+
+
 def inactive_card_counts(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Inactive cards, and the patrons who hold them, per home library."""
     return patrons.inactive_card_counts(read_catalog(spark, source), settings.libraries)

@@ -71,7 +71,12 @@ class Settings:
 
     # Monitoring. With a log root, log lines are read from the hourly text files there instead of from the table.
     log_root: str | None = None
+    log_days: Period | None = None
     search: str = ""
+    include_errors: bool = False
+    follow_processes: bool = False
+    follow_sessions: bool = True
+    follow_traces: bool = True
     first_expected_hour: datetime
     last_expected_hour: datetime
     job_days: Period | None = None

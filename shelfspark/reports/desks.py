@@ -8,6 +8,10 @@ from shelfspark.operators.patrons import all_patrons
 from shelfspark.operators.tables import Ids, at_libraries, keep, summarise, summarise_monthly, with_unit_name
 from shelfspark.sources.catalog import Catalog
 
+_ADDRESS = ("street1", "street2", "city", "state", "post_code")
+# Rebuilding each address from its parts makes a null entry equal to one whose parts are all null.
+_SPELLED_OUT_ADDRESSES = f"transform(addresses, a -> struct({', '.join(f'a.{part} AS {part}' for part in _ADDRESS)}))"
+
 
 def hourly_checkouts(catalog: Catalog, period: Period, libraries: Ids = None) -> DataFrame:
     """Checkouts per workstation, date and hour, for staffing the desks."""
@@ -67,9 +71,9 @@ def circs_by_patron_address(catalog: Catalog, period: Period, libraries: Ids = N
     homes = (
         summarise(loans, "patron_id", "library", loans="count(*)")
         .join(all_patrons(catalog), "patron_id", "left")
-        .selectExpr("library", "loans", "inline_outer(array_distinct(addresses))")
+        .selectExpr("library", "loans", f"inline_outer(array_distinct({_SPELLED_OUT_ADDRESSES}))")
     )
-    return summarise(homes, "library", "street1", "street2", "city", "state", "post_code", loan_count="sum(loans)")
+    return summarise(homes, "library", *_ADDRESS, loan_count="sum(loans)")
 
 
 def _desk_loans(catalog: Catalog, libraries: Ids) -> DataFrame:

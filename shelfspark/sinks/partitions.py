@@ -5,15 +5,19 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfspark.storage.sizes import SCAN_TASK_BYTES, input_bytes, spread
+
 
 def replace_partitions(rows: DataFrame, table: str, by: str, *then_by: str) -> list[Any]:
     """Replace just the partitions of ``table`` that ``rows`` has rows for, and return their sorted values of ``by``.
 
     Writing the same rows again changes nothing, which is what makes a job safe to rerun. Rebalancing first gives a
-    small partition one file, and a very large one as many tasks as it needs.
+    small partition one file, and a very large one as many tasks as it needs. A small input would all go to one task
+    that way, which then creates the files one after another, so it is spread over the cores instead.
     """
     written = Observation()
-    observed = rows.hint("rebalance", by).observe(written, F.expr(f"sort_array(collect_set({by})) AS partitions"))
+    arranged = spread(rows, by) if input_bytes(rows) < SCAN_TASK_BYTES else rows.hint("rebalance", by)
+    observed = arranged.observe(written, F.expr(f"sort_array(collect_set({by})) AS partitions"))
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(by, *then_by).parquet(table)
     return written.get["partitions"]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.storage.sizes import broadcast_if_small
 
-# A stream works through a backlog in steps of this size, each of which is saved before the next.
-BYTES_PER_BATCH = 256 << 30
+# A stream works through a backlog in steps of this many files, each of which is saved before the next.
+FILES_PER_BATCH = 5000
 
 
 def _table(name: str) -> property:
@@ -70,13 +70,8 @@ def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
-def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One table of ``folder`` as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**batch_limit(files_per_batch))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a plain path for a folder. The braces make it a pattern, which may also match a single file.
     return reader.parquet(table_path(folder, "{" + name + "}"))
-
-
-def batch_limit(files_per_batch: int | None) -> dict[str, int]:
-    """The reader option that bounds a streaming batch: by number of files if given, else by size."""
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}

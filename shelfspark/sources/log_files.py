@@ -1,29 +1,37 @@
 """Hourly text log files, laid out as ``<relay>/yyyy/MM/dd/<family>.HH.log``, read as the ``log_lines`` table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfspark.sources.catalog import batch_limit
+from shelfspark.functions.dates import Period
+from shelfspark.sources.catalog import FILES_PER_BATCH
 
-# Room for the line numbers of one streaming batch, which holds fewer bytes than this.
+# Room for the line numbers of one streaming batch: a million million lines.
 _NUMBERS_PER_BATCH = 1 << 40
 
 
-def read_log_files(spark: SparkSession, root: str, families: Sequence[str]) -> DataFrame:
-    """The lines of the families' files under ``root``, numbered by hour, then file, then place in the file."""
-    return _numbered(_raw_lines(spark.read, root, families), after=0)
+def read_log_files(
+    spark: SparkSession, root: str, families: Sequence[str], days: Period | None = None, *, numbered: bool = True
+) -> DataFrame:
+    """The lines of the families' files under ``root``; with ``days``, only those days' folders are listed and read.
+
+    ``seq`` numbers the lines by hour, then file, then place in the file. That takes a second pass and a shuffle, which
+    jobs that only count lines can save by switching ``numbered`` off.
+    """
+    raw = _raw_lines(spark.read, root, families, days)
+    return _numbered(raw, after=0) if numbered else raw.drop("block")
 
 
 def stream_log_files(
-    spark: SparkSession, root: str, families: Sequence[str], files_per_batch: int | None = None
+    spark: SparkSession, root: str, families: Sequence[str], files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The same lines as a stream. A file is read once, so it must be complete when it appears.
 
     A stream cannot number its rows; :func:`with_line_numbers` does that for each batch.
     """
-    return _raw_lines(spark.readStream.options(**batch_limit(files_per_batch)), root, families)
+    return _raw_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), root, families, None)
 
 
 def with_line_numbers(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -31,10 +39,13 @@ def with_line_numbers(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch if "seq" in batch.columns else _numbered(batch, after=batch_id * _NUMBERS_PER_BATCH)
 
 
-def _raw_lines(reader: DataFrameReader | DataStreamReader, root: str, families: Sequence[str]) -> DataFrame:
+def _raw_lines(
+    reader: DataFrameReader | DataStreamReader, root: str, families: Sequence[str], days: Period | None
+) -> DataFrame:
     if isinstance(families, str) or not families:
         raise ValueError("a list of one or more log families is required")
-    text = reader.option("lineSep", "\n").text(f"{root}/*/*/*/*/{{{','.join(families)}}}.[0-9][0-9].log")
+    folders = "*/*/*" if days is None else _any_of(f"{day:%Y/%m/%d}" for day in days.days())
+    text = reader.option("lineSep", "\n").text(f"{root}/*/{folders}/{_any_of(families)}.[0-9][0-9].log")
     return text.selectExpr(
         "substring_index(_metadata.file_name, '.', 1) AS family",
         "substring_index(url_decode(replace(_metadata.file_path, '+', '%2B')), '/', -5) AS log_path",
@@ -43,6 +54,10 @@ def _raw_lines(reader: DataFrameReader | DataStreamReader, root: str, families:
     )
 
 
+def _any_of(names: Iterable[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
 def _numbered(raw: DataFrame, after: int) -> DataFrame:
     """Number lines within each block that a task reads, and offset them by the lines of all blocks before it.
 

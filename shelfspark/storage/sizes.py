@@ -7,17 +7,18 @@ BROADCAST_LIMIT_BYTES = 8 << 20
 SCAN_TASK_BYTES = 128 << 20
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """The planner's size for a table: the size of its files, or a huge number if it cannot know. Runs no job."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` is read from, or a huge number if the planner cannot know. Runs no job."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its size allows it. A larger one is joined by shuffle as usual."""
-    return F.broadcast(table) if estimated_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+    """Mark a stored table, or a selection from it, for broadcast if its size allows. A larger one is shuffled."""
+    return F.broadcast(table) if input_bytes(table) <= BROADCAST_LIMIT_BYTES else table
 
 
-def spread(table: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a table out to all cores ahead of costly per-row work, unless its scan keeps them busy anyway."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, *unique_key) if estimated_bytes(table) < cores * SCAN_TASK_BYTES else table
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work, unless the input is large enough to keep them busy anyway."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * SCAN_TASK_BYTES else rows

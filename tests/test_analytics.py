@@ -8,6 +8,7 @@ from shelfspark.analytics.catalogue import isbn_title_clusters
 from shelfspark.analytics.estimates import approx_active_borrowers, approx_hold_wait_percentiles
 from shelfspark.analytics.libraries import org_subtree_summary, waiting_holds_by_day
 from shelfspark.analytics.stock import renewal_chains
+from shelfspark.statements import statement
 from tests.support import at, hold, loan, rows, run_sql, title
 
 
@@ -50,20 +51,14 @@ def test_units_in_a_cycle_count_each_other_once(library):
 
 
 def test_borrower_estimates_are_close(spark, data_root):
-    sql = """
-        SELECT circ_lib, strftime(xact_start, '%Y-%m') AS month, count(*), count(DISTINCT usr) FROM circulations
-        WHERE usr IS NOT NULL AND circ_lib IS NOT NULL AND xact_start IS NOT NULL GROUP BY CUBE (circ_lib, month)"""
-    exact = {row[:3]: row[3] for row in run_sql(sql, data_root / "sf0.1")[1]}
+    exact = {row[:3]: row[3] for row in run_sql(statement("exact_active_borrowers"), data_root / "sf0.1")[1]}
     found = {row[:3]: row[3] for row in rows(approx_active_borrowers(read_catalog(spark, str(data_root / "sf0.1"))))}
     assert found.keys() == exact.keys()
     assert all(abs(found[cell] - true) <= max(0.05 * true, 2) for cell, true in exact.items())
 
 
 def test_wait_percentiles_are_real_waits_near_their_place(spark, data_root):
-    sql = """
-        SELECT pickup_lib, list_sort(list(floor(epoch(capture_time - request_time))::BIGINT)) FROM hold_requests
-        WHERE pickup_lib IS NOT NULL AND capture_time >= request_time GROUP BY ALL"""
-    exact = dict(run_sql(sql, data_root / "sf0.1")[1])
+    exact = dict(run_sql(statement("sorted_hold_waits"), data_root / "sf0.1")[1])
     found = rows(approx_hold_wait_percentiles(read_catalog(spark, str(data_root / "sf0.1"))))
     assert {unit: count for unit, count, *_ in found} == {unit: len(waits) for unit, waits in exact.items()}
     for unit, count, *estimates in found:

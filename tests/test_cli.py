@@ -32,6 +32,7 @@ def test_the_command_line_overrides_the_settings_file(run, tmp_path):
 def test_a_check_can_exit_with_its_severity(run):
     assert run("pending_job_backlog", "--exit-with-severity") == 0
     assert run("pending_job_backlog", "--exit-with-severity", "--set", "backlog_limits=0,1") == 2
+    assert run("pending_job_backlog", "--exit-with-severity", "--set", "backlog_limits=0,1", "--where", "false") == 0
 
 
 def test_the_title_cache_is_kept_between_runs(run, tmp_path):

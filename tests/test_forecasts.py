@@ -11,6 +11,7 @@ from shelfspark import read_catalog
 from shelfspark.forecasts.hold_wait import forecast_hold_waits
 from shelfspark.forecasts.late_returns import forecast_late_returns
 from shelfspark.forecasts.title_demand import forecast_title_demand
+from shelfspark.statements import statement
 from tests.support import at, copy, hold, loan, rows, run_sql, volume
 
 NEW_YEAR, SPRING, SNAPSHOT = date(2024, 1, 1), date(2024, 3, 1), date(2024, 6, 17)
@@ -22,20 +23,14 @@ def sample(spark, data_root):
 
 
 @pytest.fixture
-def query(data_root):
-    return lambda sql: sorted(run_sql(sql, data_root / "sf0.01")[1])
+def stated(data_root):
+    return lambda name: sorted(run_sql(statement(name), data_root / "sf0.01")[1])
 
 
-def test_title_demand_beats_the_previous_quarter_without_seeing_the_future(sample, query):
+def test_title_demand_beats_the_previous_quarter_without_seeing_the_future(sample, stated):
     forecast = forecast_title_demand(sample, SPRING)
     found = rows(forecast.predictions)
-    assert [row[:3] for row in found] == query(
-        """SELECT record, count(*) FILTER (xact_start >= DATE '2024-03-01' - 92 AND xact_start < '2024-03-01'),
-                  count(*) FILTER (xact_start >= '2024-03-01' AND xact_start < DATE '2024-03-01' + 92)
-           FROM copies c JOIN call_numbers v ON v.id = c.call_number
-           LEFT JOIN circulations ON target_copy = c.id AND parent_circ IS NULL
-           WHERE record IS NOT NULL GROUP BY record HAVING min(create_date) < '2024-03-01'"""
-    )
+    assert [row[:3] for row in found] == stated("quarterly_checkouts")
     error, baseline = (fmean((math.log1p(r[guess]) - math.log1p(r[2])) ** 2 for r in found) ** 0.5 for guess in (3, 1))
     assert forecast.scores == pytest.approx({"error": error, "baseline_error": baseline})
     assert error < 0.9 * baseline
@@ -49,13 +44,12 @@ def test_title_demand_beats_the_previous_quarter_without_seeing_the_future(sampl
     assert blind == pytest.approx({row[0]: row[3] for row in found})
 
 
-def test_hold_waits_beat_the_median_without_seeing_the_future(sample, query):
-    waits = """SELECT id, epoch(capture_time - request_time) / 86400 FROM hold_requests
-               WHERE capture_time >= request_time"""
-    usual = median(wait for _, wait in query(f"{waits} AND capture_time < '2024-01-01'"))
+def test_hold_waits_beat_the_median_without_seeing_the_future(sample, stated):
+    waits = stated("hold_waits")
+    usual = median(days for _, days, learned, _ in waits if learned)
     forecast = forecast_hold_waits(sample, NEW_YEAR)
     found = rows(forecast.predictions)
-    assert [row[:2] for row in found] == query(f"{waits} AND request_time >= '2024-01-01'")
+    assert [row[:2] for row in found] == [(hold_id, days) for hold_id, days, _, predicted in waits if predicted]
     error = fmean(abs(math.log1p(predicted) - math.log1p(actual)) for _, actual, predicted in found)
     baseline = fmean(abs(math.log1p(usual) - math.log1p(actual)) for _, actual, _ in found)
     assert forecast.scores == pytest.approx({"error": error, "baseline_error": baseline}, rel=0.01)
@@ -68,13 +62,10 @@ def test_hold_waits_beat_the_median_without_seeing_the_future(sample, query):
     assert blind == pytest.approx({row[0]: row[2] for row in found})
 
 
-def test_late_returns_are_ranked_well_without_seeing_the_future(sample, query):
+def test_late_returns_are_ranked_well_without_seeing_the_future(sample, stated):
     forecast = forecast_late_returns(sample, NEW_YEAR, SNAPSHOT)
     found = rows(forecast.predictions)
-    assert [row[:2] for row in found] == query(
-        """SELECT id, coalesce(checkin_time > due_date, true) FROM circulations
-           WHERE xact_start >= '2024-01-01' AND due_date < '2024-06-17'"""
-    )
+    assert [row[:2] for row in found] == stated("loan_outcomes")
     late, punctual = ([risk for _, outcome, risk in found if outcome is wanted] for wanted in (True, False))
     area = fmean((high > low) + (high == low) / 2 for high in late for low in punctual)
     assert forecast.scores["area_under_roc"] == pytest.approx(area, abs=0.001)

@@ -76,6 +76,11 @@ def test_scope_dates_and_columns_reach_the_scans(spark, data_root):
     assert scans["bib_records"].endswith("ReadSchema: struct<id:bigint,simple_record:struct<isbn:array<string>>>")
 
 
+def test_a_lookup_matches_keys_of_different_integer_types(spark):
+    narrow, wide = spark.range(3).selectExpr("int(id) AS key"), spark.range(1, 2**33, 2**32).toDF("key")
+    assert lookup_join(narrow, wide, "key", "inner").count() == lookup_join(wide, narrow, "key", "inner").count() == 1
+
+
 @pytest.mark.parametrize(("join", "split"), [(lookup_join, True), (DataFrame.join, False)])
 def test_a_hot_key_is_split_where_a_plain_join_would_not_split_it(spark, join, split):
     facts = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "sha(string(id)) AS value")

@@ -135,7 +135,7 @@ def test_lists_come_sorted_by_their_columns(spark, data_root):
     def check(report):
         found = in_order(report)
         assert len(found) > 20
-        assert found == sorted(found, key=lambda row: [(value is not None, value) for value in row])
+        assert found == sorted(found, key=lambda row: [(value is None, value) for value in row])
 
     reports = [
         collection.inventory_detailed(catalog, ALL_LABELS),

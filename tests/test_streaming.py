@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfspark import read_catalog
+from shelfspark import Period, read_catalog
 from shelfspark.monitoring.logs import SERVER_FAMILIES
 from shelfspark.session import run_together
 from shelfspark.sources.catalog import read_table_stream
@@ -148,6 +148,13 @@ def test_text_files_read_in_small_blocks_give_the_archive_s_lines_in_order(spark
     assert found == [(seq, "trace", record["log_path"], record["line"]) for seq, record in enumerate(wanted, 1)]
 
 
+def test_only_the_folders_of_the_chosen_days_are_read(spark, tmp_path):
+    for day in ("02/28", "03/01", "03/02"):
+        write_log_files(tmp_path, log("system", [day], log_path=f"a+b c/2018/{day}/system.00.log"))
+    lines = read_log_files(spark, str(tmp_path), ["system"], Period.parse("2018-02-27..2018-03-01"), numbered=False)
+    assert rows(lines) == [("system", f"a+b c/2018/{day}/system.00.log", day) for day in ("02/28", "03/01")]
+
+
 def test_text_files_are_archived_by_day_with_malformed_lines_aside(spark, sample, tmp_path):
     records = pq.read_table(sample / "log_lines.parquet").sort_by("seq").to_pylist()
     for day in ("06/13", "06/14"):
