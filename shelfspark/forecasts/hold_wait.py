@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.forecasts.models import Forecast, fit_and_predict, with_track_record
 from shelfspark.functions.dates import moment_sql
+from shelfspark.operators.holds import UNFILLED
 from shelfspark.sources.catalog import Catalog
 from shelfspark.storage.scratch import materialise_measured
 
@@ -15,22 +16,26 @@ PRIOR_HOLDS = 5
 _MICROSECONDS_PER_DAY = 86_400e6
 
 
-def forecast_hold_waits(catalog: Catalog, cut_off: date) -> Forecast:
+def forecast_hold_waits(catalog: Catalog, cut_off: date, *, include_waiting: bool = False) -> Forecast:
     """Predict the days from request to capture for the holds requested from the cut-off on.
 
     A ridge regression on ``ln(1 + days)`` learns from the holds captured before the cut-off: their type, their pickup
     library, and how many holds their target has had and how long those waited. It is scored by the mean absolute error
     of that logarithm, beside that of always predicting the median wait.
+
+    With ``include_waiting``, holds that have no copy yet get a prediction too. Their ``actual_days`` is null.
     """
     start = moment_sql(cut_off)
     usable = f"capture_time >= request_time AND (capture_time < {start} OR request_time >= {start})"
+    if include_waiting:
+        usable += f" OR request_time >= {start} AND capture_time IS NULL AND {UNFILLED}"
     days = f"timestampdiff(MICROSECOND, request_time, capture_time) / double({_MICROSECONDS_PER_DAY})"
     waits = catalog.hold_requests.where(usable).selectExpr(
         "id AS hold_id",
         "hold_type",
         "target",
         "pickup_lib",
-        f"capture_time < {start} AS training",
+        f"request_time < {start} AS training",
         f"{days} AS actual_days",
         f"log1p({days}) AS label",
     )

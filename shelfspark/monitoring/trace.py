@@ -3,14 +3,20 @@
 A line is related if it contains the search text, or a term of an earlier related line: that line's process id, session
 token or trace id. A term matches anywhere, even inside a longer number, and only counts for the lines after it.
 
-That rule is sequential, so the log is cut into stretches of bounded length which tasks read in order, in parallel. A
-join then hands the terms learned in one stretch to the later stretches that mention them, and only those are read
-again, until no term is left to hand on. Chains of any length are followed, and no list of terms is ever gathered in
-one place.
+That rule is sequential, but a long log cannot go through one task. So it is cut into stretches, which tasks read
+in order, side by side:
+
+1. A join finds the terms that a stretch mentions and that an earlier stretch could teach it.
+2. Each stretch is read as if it had been taught them all. Lines that are unrelated even then are dropped for good.
+3. What is left is cut again, into fewer stretches, until one reading gives the exact answer.
+4. If the log stops shrinking first, the terms really learned are handed on from stretch to stretch until none is new.
+
+Chains of any length are followed, and no list of terms is ever gathered in one place.
 """
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +27,10 @@ from shelfspark.operators.tables import summarise, union_all
 from shelfspark.storage.scratch import materialise, materialise_measured
 from shelfspark.storage.sizes import broadcast_if_small
 
-# The most lines that one task reads in order.
-STRETCH_LINES = 100_000
+# Longer inputs are cut into stretches of about this many lines, or into one per shuffle partition if that is fewer.
+STRETCH_LINES = 50_000
+# Fewer lines than this are not worth starting a Python worker for.
+_LEAST_TASK_LINES = 5_000
 
 ERROR_MARK = "[ERR"
 # Where the terms stand in a line of the form "[time] service [LEVEL:process id:file:line:trace id] text".
@@ -32,6 +40,8 @@ TRACE_ID = r"^\[.+?\] \S+ \[.+?:\d+:.+?:\d+:(\d+)\]"
 
 _RESULT = ("seq", "log_path", "line")
 _STRETCH = ["input", "stretch"]
+# A pattern for all strings with the same length and alphabet as ``term``.
+_SHAPE = "concat(if(term RLIKE '[a-f]', '[0-9a-f]', '[0-9]'), '{', length(term), '}')"
 
 
 def trace_lines(
@@ -63,55 +73,74 @@ def trace_lines(
         F.expr(f"array_remove(array({terms}), '') AS terms"),
         matches.alias("matches"),
     )
-    # Nothing before an input's first match can be related.
-    inputs = summarise(marked, "input", first="min(if(matches, seq, NULL))", last="max(seq)").where("first IS NOT NULL")
-    extents, sizes = materialise_measured(inputs, "trace-extents", longest="coalesce(max(last - first), 0)")
-    # A stretch is known by the seq at which it starts.
-    placed = (
-        lookup_join(marked, broadcast_if_small(extents), "input", "inner")
-        .where("seq >= first")
-        .selectExpr(*marked.columns, "first", f"seq - (seq - first) % {STRETCH_LINES} AS stretch")
+    sizes = summarise(marked, "input", lines="count(*)", wanted="any(matches)").where("wanted")
+    inputs, totals = materialise_measured(
+        sizes.selectExpr("input", "lines", f"lines > {STRETCH_LINES} AS long"),
+        "trace-inputs",
+        short_lines="sum(if(long, 0, lines))",
+        long_lines="sum(if(long, lines, 0))",
     )
-    related = _read_stretches(placed)
-    if sizes["longest"] >= STRETCH_LINES:
-        related = _follow_across_stretches(placed, related)
-    return related.select(*_RESULT).orderBy("seq")
 
+    def lines_of(which: str) -> DataFrame:
+        return lookup_join(marked, broadcast_if_small(inputs.where(which)), "input", "left_semi")
 
-def _follow_across_stretches(placed: DataFrame, related: DataFrame) -> DataFrame:
-    mentions = materialise(_mentions_of_earlier_terms(placed), "trace-mentions")
-    found, handed_on = [related], [mentions.limit(0)]
-    while True:
-        due, span = materialise_measured(
-            _after_first_use(mentions, found[-1]).join(union_all(handed_on), [*_STRETCH, "term"], "left_anti"),
-            "trace-terms",
-            start="min(stretch)",
-            stop=f"max(stretch) + {STRETCH_LINES}",
+    parts = []
+    if totals["long_lines"]:
+        parts.append(_trace_long(lines_of("long"), totals["long_lines"]))
+    if totals["short_lines"] or not parts:
+        parts.append(_trace_short(lines_of("NOT long"), totals["short_lines"] or 0))
+    return union_all(parts).orderBy("seq")
+
+
+def _trace_short(lines: DataFrame, count: int) -> DataFrame:
+    """The related lines of inputs that each fit into one stretch, and have ``count`` lines between them."""
+    return materialise(_read_stretches(lines.selectExpr("*", "0 AS stretch"), count).select(*_RESULT), "trace-lines")
+
+
+def _trace_long(lines: DataFrame, count: int) -> DataFrame:
+    """The related lines of longer inputs, which have ``count`` lines between them."""
+    while count > STRETCH_LINES:
+        ranges = lines.repartitionByRange(_task_count(lines, count / STRETCH_LINES), "input", "seq")
+        # Writing the stretches down fixes their bounds, which come from a sample.
+        placed, seen = materialise_measured(
+            ranges.selectExpr("*", "spark_partition_id() AS stretch"),
+            "trace-stretches",
+            shapes=f"array_distinct(flatten(collect_set(transform(terms, term -> {_SHAPE}))))",
+            shortest="coalesce(min(array_min(transform(terms, term -> length(term)))), 1)",
         )
-        if span["start"] is None:
+        mentions = materialise(_mentions_of_earlier_terms(placed, **seen), "trace-mentions")
+        possible = _read_stretches(placed, count, taught=mentions)
+        candidates, left = materialise_measured(possible, "trace-candidates", lines="count(*)")
+        if left["lines"] > count / 2:
+            return _hand_on_terms(candidates, left["lines"], mentions)
+        lines, count = candidates.drop("stretch"), left["lines"]
+    return _trace_short(lines, count)
+
+
+def _hand_on_terms(placed: DataFrame, count: int, mentions: DataFrame) -> DataFrame:
+    """Read every stretch, and then again each stretch that mentions a newly learned term, until there is none."""
+    found, handed_on = [materialise(_read_stretches(placed, count), "trace-lines")], [mentions.limit(0)]
+    while True:
+        taught = _after_first_use(mentions, found[-1]).join(union_all(handed_on), [*_STRETCH, "term"], "left_anti")
+        due, span = materialise_measured(taught, "trace-terms", first="min(stretch)", last="max(stretch)")
+        if span["first"] is None:
             return union_all(found).select(*_RESULT).distinct()
-        handed_on.append(due)
-        nearby = placed.where(f"seq >= {span['start']} AND seq < {span['stop']}")
+        nearby = placed.where(f"stretch BETWEEN {span['first']} AND {span['last']}")
         woken = nearby.join(broadcast_if_small(due.select(*_STRETCH).distinct()), _STRETCH, "left_semi")
-        # A handed-on term enters its stretch as a related line without a number, which sorts before the real ones.
-        messengers = due.selectExpr(*_STRETCH, "array(term) AS terms", "true AS matches")
-        found.append(_read_stretches(woken.unionByName(messengers, allowMissingColumns=True)))
+        found.append(materialise(_read_stretches(woken, count, taught=due), "trace-lines"))
+        handed_on.append(due)
 
 
-def _mentions_of_earlier_terms(placed: DataFrame) -> DataFrame:
+def _mentions_of_earlier_terms(placed: DataFrame, shapes: Sequence[str], shortest: int) -> DataFrame:
     """``(input, stretch, term)`` for each term that a stretch contains and that some earlier stretch could teach.
 
     Looking for substrings becomes an equi-join: every run of hexadecimal digits is cut into all its pieces that have
     the shape of a term. There are only as many shapes as there are lengths of ids.
     """
-    shapes = placed.selectExpr("explode(terms) AS term").selectExpr(
-        "concat(if(term RLIKE '[a-f]', '[0-9a-f]', '[0-9]'), '{', length(term), '}') AS shape", "length(term) AS size"
-    )
-    patterns, shortest = shapes.selectExpr("collect_set(shape)", "coalesce(min(size), 1)").first()
-    pieces = ", ".join(f"regexp_extract_all(run, '(?=({pattern}))')" for pattern in patterns) or "array(run)"
-    runs = placed.where("stretch > first").selectExpr(
+    runs = placed.where("stretch > 0").selectExpr(
         *_STRETCH, f"explode(regexp_extract_all(line, '[0-9a-f]{{{shortest},}}', 0)) AS run"
     )
+    pieces = ", ".join(f"regexp_extract_all(run, '(?=({shape}))')" for shape in shapes) or "array(run)"
     candidates = runs.distinct().selectExpr(*_STRETCH, f"explode(concat({pieces})) AS term")
     return _after_first_use(candidates, placed).distinct()
 
@@ -123,8 +152,16 @@ def _after_first_use(mentions: DataFrame, lines: DataFrame) -> DataFrame:
     return matched.where("stretch > first_use").select(*_STRETCH, "term")
 
 
-def _read_stretches(placed: DataFrame) -> DataFrame:
-    """Read each stretch in order, and store the lines that match or that hold a term learned earlier in it."""
+def _task_count(rows: DataFrame, wanted: float) -> int:
+    return max(1, min(math.ceil(wanted), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def _read_stretches(placed: DataFrame, count: int, taught: DataFrame | None = None) -> DataFrame:
+    """Read each stretch in order, and keep the lines that match or hold a term it was taught or has learned."""
+    if taught is not None:
+        # A taught term enters its stretch as a matching line without a number, which sorts before the real ones.
+        messengers = taught.selectExpr(*_STRETCH, "array(term) AS terms", "true AS matches")
+        placed = placed.unionByName(messengers, allowMissingColumns=True)
 
     # Defined here so that it is sent whole with the job, and executors need no copy of this package.
     class Terms:
@@ -154,16 +191,18 @@ def _read_stretches(placed: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, learned = None, Terms()
         for batch in batches:
-            keep = []
-            columns = (batch[name].to_pylist() for name in ("input", "stretch", "line", "matches", "terms"))
-            for source, stretch, line, matches, terms in zip(*columns):
+            keep, terms = [], batch["terms"]
+            columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("input", "stretch", "line", "matches"))
+            for row, (source, stretch, line, matches) in enumerate(zip(*columns)):
                 if (source, stretch) != current:
                     current, learned = (source, stretch), Terms()
-                related = matches or learned.occur_in(line)
-                for term in terms if related else ():
+                related = bool(matches) or learned.occur_in(line)
+                for term in terms[row].as_py() if related else ():
                     learned.add(term)
                 keep.append(related and line is not None)
             yield batch.filter(pa.array(keep, pa.bool_()))
 
-    ordered = placed.repartition(*_STRETCH).sortWithinPartitions(*_STRETCH, "seq")
-    return materialise(ordered.mapInArrow(read, placed.schema), "trace-lines")
+    # Consecutive stretches go to consecutive tasks. Hashing them would give some tasks several and others none.
+    tasks = _task_count(placed, count / _LEAST_TASK_LINES)
+    dealt = placed.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(input)) + stretch, {tasks}))"))
+    return dealt.sortWithinPartitions(*_STRETCH, "seq").mapInArrow(read, placed.schema)

@@ -68,6 +68,12 @@ def hold_wait_forecast(spark: SparkSession, source: str, settings: Settings = EX
     return _reported(forecast_hold_waits(read_catalog(spark, source), settings.outcome_cut_off), settings)
 
 
+def waiting_hold_forecast(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The expected wait of each new hold that has no copy yet, to show to its patron."""
+    forecast = forecast_hold_waits(read_catalog(spark, source), settings.outcome_cut_off, include_waiting=True)
+    return _reported(forecast, settings).where("actual_days IS NULL").drop("actual_days")
+
+
 def late_return_risk(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each new loan's risk of coming back late. The area under the ROC curve goes to the run log."""
     catalog = read_catalog(spark, source)

@@ -14,6 +14,7 @@ from shelfspark.reports.categories import category_counts
 from shelfspark.sources.catalog import Catalog
 
 _NAME = ("family_name", "first_given_name")
+_MONEY = "decimal(18,2)"
 
 
 def inactive_card_counts(catalog: Catalog, libraries: Ids = None) -> DataFrame:
@@ -52,9 +53,11 @@ def open_precat_loans(catalog: Catalog, period: Period, lending_libraries: Ids =
 def patron_balances(catalog: Catalog, libraries: Ids = None, groups: Ids = None) -> DataFrame:
     """The total of each patron's open bills, shown in full beside each of their cards. Credits stay in the list."""
     billed = with_code_name(_patrons(catalog, libraries, groups), catalog, "patron_group", "left")
-    bills = billed.selectExpr("patron_group", *_NAME, "cards", "explode(open_balances) AS amount")
+    amounts = "array_compact(open_balances)"
+    total = f"aggregate({amounts}, CAST(0 AS {_MONEY}), (owed, amount) -> CAST(owed + amount AS {_MONEY}))"
+    debtors = billed.where("size(open_balances) > 0").selectExpr("*", f"if(size({amounts}) > 0, {total}, NULL) AS owed")
     keys = ("patron_group", *_NAME, "card_barcode")
-    return summarise(bills.selectExpr("*", EACH_CARD), *keys, balance_owed="CAST(sum(amount) AS decimal(18,2))")
+    return summarise(debtors.selectExpr("*", EACH_CARD), *keys, balance_owed=f"CAST(sum(owed) AS {_MONEY})")
 
 
 def patron_counts_by_group(catalog: Catalog, period: Period, libraries: Ids = None, groups: Ids = None) -> DataFrame:

@@ -77,6 +77,16 @@ def test_late_returns_are_ranked_well_without_seeing_the_future(sample, stated):
     assert blind == pytest.approx({row[0]: row[2] for row in found})
 
 
+def test_a_waiting_hold_gets_the_forecast_that_it_would_get_once_captured(sample):
+    captured = dict(rows(forecast_hold_waits(sample, NEW_YEAR).predictions, "hold_id", "predicted_days"))
+    endings = ("capture_time", "fulfillment_time", "cancel_time")
+    undone = {ending: F.expr(f"if(request_time >= '2024-01-01', NULL, {ending})") for ending in endings}
+    earlier = sample.with_tables(hold_requests=sample.hold_requests.withColumns(undone))
+    forecast = forecast_hold_waits(earlier, NEW_YEAR, include_waiting=True)
+    waiting = dict(rows(forecast.predictions.where("actual_days IS NULL"), "hold_id", "predicted_days"))
+    assert {hold_id: waiting[hold_id] for hold_id in captured} == pytest.approx(captured)
+
+
 def test_a_new_library_without_a_past_still_gets_forecasts(library):
     catalog = library(
         call_numbers=[volume(1, 1)],

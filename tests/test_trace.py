@@ -3,6 +3,7 @@
 import random
 import re
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -47,20 +48,35 @@ def tangled_log():
 @pytest.mark.parametrize(
     ("stretch_lines", "options"),
     [
-        (150, dict(follow_sessions=True, follow_traces=True)),
-        (200, dict(follow_processes=True, include_errors=True, per_file=True)),
+        (70, dict(follow_sessions=True, follow_traces=True)),
+        (140, dict(follow_traces=True)),
+        (40, dict(follow_processes=True, follow_sessions=True, follow_traces=True)),
+        (120, dict(follow_processes=True, include_errors=True, per_file=True)),
         (1000, dict(follow_processes=True, follow_sessions=True, follow_traces=True)),
         (1000, dict(include_errors=True)),
     ],
 )
 def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log, monkeypatch, stretch_lines, options):
     monkeypatch.setattr(trace, "STRETCH_LINES", stretch_lines)
+    monkeypatch.setattr(trace, "_LEAST_TASK_LINES", 100)
     expected = one_pass(tangled_log, "needle", **options)
     assert 5 < len(expected) < len(tangled_log)
     traced = trace.trace_lines(table(spark, "log_lines", tangled_log), "needle", **options)
     assert in_order(traced, "seq", "line") == expected
 
 
+def test_a_long_chain_through_many_stretches_takes_few_passes(spark, monkeypatch):
+    tokens = [f"{number:032x}" for number in random.Random(4).sample(range(16**15), 1001)]
+    chain = [f"needle {tokens[0]}", *(f"{new} replaces {old}" for old, new in zip(tokens, tokens[1:]))]
+    lines = [line for link in chain for line in (link, *["nothing to see"] * 30)]
+    read = Mock(wraps=trace._read_stretches)
+    monkeypatch.setattr(trace, "STRETCH_LINES", 1500)
+    monkeypatch.setattr(trace, "_read_stretches", read)
+    traced = trace.trace_lines(table(spark, "log_lines", log("trace", lines)), "needle", follow_sessions=True)
+    assert in_order(traced, "line") == [(link,) for link in chain]
+    assert read.call_count == 2
+
+
 def test_a_term_counts_for_later_lines_only_and_inside_longer_numbers(spark, monkeypatch):
     monkeypatch.setattr(trace, "STRETCH_LINES", 1)
     lines = table(spark, "log_lines", log("trace", [entry(123, 7, "a"), entry(123, 7, "needle"), "bill 91234", "12 3"]))
