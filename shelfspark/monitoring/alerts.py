@@ -31,7 +31,7 @@ SERVICE_COUNTS = ("line_count", "lost_lines", "saturated_lines", "full_lines")
 _POOL_BUSY = "used * 4 >= maximum * 3"
 _POOL_FULL = "used * 10 >= maximum * 9"
 # The host with the most matches; ties go to the greatest name.
-_WORST_HOST = "max(struct(matches, host))"
+WORST_HOST = "max(struct(matches, host))"
 
 
 def count_disconnects(lines: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def count_disconnects(lines: DataFrame) -> DataFrame:
 def grade_disconnects(counts: DataFrame, limits: Limits = DISCONNECT_LIMITS) -> DataFrame:
     """Grade each hour by its disconnects and, if it is not fine, name the worst host."""
     hosts = summarise(counts, "hour_start", "host", matches="sum(matches)")
-    hours = summarise(hosts, "hour_start", total="sum(matches)", worst=_WORST_HOST)
+    hours = summarise(hosts, "hour_start", total="sum(matches)", worst=WORST_HOST)
     return hours.withColumn("severity", limits.reached_by("total")).selectExpr(
         "hour_start",
         "total AS matches",
@@ -90,7 +90,7 @@ def top_error_host(lines: DataFrame) -> DataFrame:
         "if(family = 'system', 'disconnect', 'null_response') AS problem", "hour_start", "host"
     )
     hosts = summarise(errors, *errors.columns, matches="count(*)")
-    return summarise(hosts, "problem", "hour_start", worst=_WORST_HOST).select(
+    return summarise(hosts, "problem", "hour_start", worst=WORST_HOST).select(
         "problem", "hour_start", "worst.host", "worst.matches"
     )
 

@@ -10,7 +10,7 @@ from shelfspark.functions.dates import moment_sql
 from shelfspark.functions.text import any_case
 from shelfspark.operators.scope import Scope
 from shelfspark.operators.skew import lookup_join
-from shelfspark.operators.tables import summarise, with_code_name, with_unit_code
+from shelfspark.operators.tables import is_one_of, summarise, with_code_name, with_unit_code
 from shelfspark.sources.catalog import Catalog
 
 # The volume of copies that were lent before being catalogued.
@@ -80,7 +80,7 @@ def eligible_copies(
     They circulate from a unit in scope, both they and their shelf allow loans, and they have a loan class that is not
     excluded. A list of exclusions replaces the default, so add ``""`` to it to keep leaving out empty classes.
     """
-    wanted_class = F.isnotnull("circ_modifier") & ~F.col("circ_modifier").isin(list(excluded_modifiers))
+    wanted_class = F.isnotnull("circ_modifier") & ~is_one_of("circ_modifier", excluded_modifiers)
     copies = scope.restrict(all_copies(catalog), "circ_lib").where("circulate").where(wanted_class)
     if created_before is not None:
         copies = copies.where(f"create_date < {moment_sql(created_before)}")

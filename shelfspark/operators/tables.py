@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,13 +14,18 @@ Ids = Collection[int] | None
 Names = Collection[str] | None
 
 
+def is_one_of(column: str, values: Collection[int] | Collection[str]) -> Column:
+    """Whether a column has one of the values. A bare text is refused, as it would be read as a list of letters."""
+    if isinstance(values, str):
+        raise TypeError(f"the values for {column} must be a list, not the text {values!r}")
+    return F.col(column).isin(list(values))
+
+
 def keep(rows: DataFrame, **allowed: Ids | Names) -> DataFrame:
     """Keep the rows in which each named column has one of its allowed values."""
     for column, values in allowed.items():
-        if isinstance(values, str):
-            raise TypeError(f"the values for {column} must be a list, not the text {values!r}")
         if values is not None:
-            rows = rows.where(F.col(column).isin(list(values)))
+            rows = rows.where(is_one_of(column, values))
     return rows
 
 

@@ -8,6 +8,9 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfspark.functions.dates import Period
 from shelfspark.sources.catalog import FILES_PER_BATCH
 
+# The hour that a line's file is named for, from its log_path.
+_HOUR_TEXT = "concat(left(substring_index(log_path, '/', -4), 11), left(substring_index(log_path, '.', -2), 2))"
+FILE_HOUR = f"try_to_timestamp({_HOUR_TEXT}, 'yyyy/MM/dd/HH')"
 # Room for the line numbers of one streaming batch: a million million lines.
 _NUMBERS_PER_BATCH = 1 << 40
 
@@ -64,8 +67,7 @@ def _numbered(raw: DataFrame, after: int) -> DataFrame:
     The offsets are summed per hour and then over the hours, so no window is larger than a block.
     """
     blocks = raw.groupBy("log_path", "block").count()
-    hour = "concat(left(substring_index(log_path, '/', -4), 10), substring_index(log_path, '.', -2)) AS hour"
-    within_hour = blocks.selectExpr("*", hour).selectExpr(
+    within_hour = blocks.selectExpr("*", f"{_HOUR_TEXT} AS hour").selectExpr(
         "*", "sum(count) OVER (PARTITION BY hour ORDER BY log_path, block) - count AS earlier_in_hour"
     )
     hours = within_hour.groupBy("hour").agg({"count": "sum"}).toDF("hour", "lines")

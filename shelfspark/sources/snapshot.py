@@ -7,7 +7,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from shelfspark.operators.tables import union_all
 from shelfspark.session import run_together
@@ -110,9 +119,10 @@ def _checked_columns(table: str, schema: StructType, *, convert: bool) -> list[C
 
 
 def _converted(declared: StructField, found: DataType) -> Column | None:
-    """A database column in its declared type, if that loses nothing."""
+    """A database column in its declared type, if that loses nothing. Zoned times are read in the session's zone."""
     if isinstance(declared.dataType, ArrayType | StructType) and isinstance(found, StringType):
         return F.from_json(declared.name, declared.dataType, {"mode": "FAILFAST"})
-    if isinstance(declared.dataType, IntegralType) and isinstance(found, IntegralType):
-        return F.col(declared.name).cast(declared.dataType)
+    for family in (IntegralType, TimestampType | TimestampNTZType):
+        if isinstance(declared.dataType, family) and isinstance(found, family):
+            return F.col(declared.name).cast(declared.dataType)
     return None

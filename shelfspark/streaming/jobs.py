@@ -1,8 +1,8 @@
-"""The two ways in which a stream is stored: rows that are appended, and totals that are kept current.
+"""The ways in which a stream is stored: as it is, as rows made from each batch, or as totals that are kept current.
 
-Both write plain Parquet, one partition per batch, so a batch that is repeated after a stop replaces its own rows.
-Neither needs a watermark: what a late row changes is looked up in storage, so no row is too late to count and no state
-grows in memory.
+The last two write plain Parquet with a partition per batch, so a batch that is repeated after a stop replaces its own
+rows. They need no watermark: what a late row changes is looked up in storage, so no row is too late to count and no
+state grows in memory.
 """
 
 from abc import ABC, abstractmethod
@@ -26,8 +26,8 @@ BY_MONTH = "yyyy-MM"
 BATCHES_PER_SUBTOTAL = 24
 
 
-class StreamJob(ABC):
-    """A stream with its reading position in ``<folder>/position`` and its result in ``<folder>/result``."""
+class StreamJob:
+    """Appends a stream to the Parquet table ``<folder>/result``, keeping its position in ``<folder>/position``."""
 
     def __init__(self, source: DataFrame, folder: str):
         self.source = source
@@ -37,23 +37,22 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Work through all input that is new since the last run, then stop and return the stored result."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.result()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep looking for new input until the returned query is stopped."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
-    @abstractmethod
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring the stored result up to date with one batch. Storing the same batch again changes nothing."""
-
-    @abstractmethod
     def result(self) -> DataFrame:
         """The stored result as it stands."""
+        return self._read(self.result_path, self.source.schema)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        return self._writer().option("checkpointLocation", self.position_path).trigger(**trigger).start()
 
     def _writer(self) -> DataStreamWriter:
-        return self.source.writeStream.foreachBatch(self.store_batch).option("checkpointLocation", self.position_path)
+        return self.source.writeStream.format("parquet").option("path", self.result_path)
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
         if not files.exists(self.spark, table):
@@ -61,7 +60,18 @@ class StreamJob(ABC):
         return self.spark.read.schema(schema).parquet(table).select(*schema.names)
 
 
-class AppendedRows(StreamJob):
+class BatchwiseJob(StreamJob, ABC):
+    """A stream job that stores each batch itself."""
+
+    @abstractmethod
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored result up to date with one batch. Storing the same batch again changes nothing."""
+
+    def _writer(self) -> DataStreamWriter:
+        return self.source.writeStream.foreachBatch(self.store_batch)
+
+
+class AppendedRows(BatchwiseJob):
     """Appends ``transform(batch, batch_id)`` to the result, which is partitioned by ``partition_by`` and batch."""
 
     def __init__(
@@ -88,7 +98,7 @@ class AppendedRows(StreamJob):
         return super()._writer()
 
 
-class RunningTotals(StreamJob):
+class RunningTotals(BatchwiseJob):
     """Keeps ``finish(reduce(everything so far))`` stored, partitioned by the period of the column ``time``.
 
     ``reduce`` shrinks a batch to partial results, in which the columns ``counts`` can be added up. These are kept.

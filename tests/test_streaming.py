@@ -15,7 +15,7 @@ from shelfspark.sources.catalog import read_table_stream
 from shelfspark.sources.log_files import read_log_files, stream_log_files
 from shelfspark.statements import statement
 from shelfspark.streaming import jobs as stream_jobs
-from shelfspark.streaming import logs
+from shelfspark.streaming import logs, paging
 from shelfspark.streaming.cpu import CpuUtilisation
 from shelfspark.streaming.loans import loan_activity
 from tests.support import add_file, assert_matches_sql, assert_same_rows, at, configured, in_order, log, rows, run_sql
@@ -101,6 +101,18 @@ def test_a_late_sample_corrects_an_hour_days_later(spark, tmp_path, grain):
     assert arrive(("2018-02-05", 40, 60)) == [(5, 40.0), (9, 10.0)]
 
 
+def test_a_page_is_raised_once_when_its_hour_has_closed(spark, tmp_path):
+    def arrive(path: str, *lines: str):
+        write_log_files(tmp_path / "logs", log("system", lines, log_path=path))
+        pages = paging.disconnect_pages(stream_log_files(spark, str(tmp_path / "logs"), ["system"]))
+        return rows(stream_jobs.StreamJob(pages, str(tmp_path / "job")).catch_up())
+
+    page = (at("2018-02-19 10:00"), 12, "app1", 1)
+    assert arrive("a/2018/02/19/system.10.log", *[DISCONNECT_LINE] * 11, "2099-01-01 00:00:00 app2 wrong clock") == []
+    assert arrive("a/2018/02/19/system.11.log", DISCONNECT_LINE, "2018-02-19 11:10:00 app1 fine") == [page]
+    assert arrive("a/2018/02/19/system.12.log", *[DISCONNECT_LINE] * 20, "2018-02-19 12:30:00 app1 fine") == [page]
+
+
 def test_totals_start_from_the_beginning_when_their_position_is_gone(spark, tmp_path):
     def run(files_per_batch):
         lines = read_table_stream(spark, str(tmp_path), "log_lines", files_per_batch)
