@@ -16,6 +16,7 @@ from shelfspark.plans import analytics, extracts, feeds, monitoring, reports, st
 from shelfspark.plans.settings import Settings
 from shelfspark.session import build_session
 from shelfspark.storage.scratch import shared_folder, temporary_scratch
+from shelfspark.storage.versions import latest_version
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = replace(settings, output=settings.output or f"{shared_folder(spark)}/shelfspark-output")
     logger.info("output folder: %s", settings.output)
     with temporary_scratch(spark):
-        result = JOBS[options.job](spark, options.source, settings).where(options.where)
+        result = JOBS[options.job](spark, _tables(spark, options.source), settings).where(options.where)
         if options.save:
             result.write.format(options.format).options(header=True, escape='"').save(options.save)
         else:
@@ -63,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job")
-    run.add_argument("source", help="folder of the input tables")
+    run.add_argument("source", help="folder of the input tables, or of their snapshots")
     run.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of settings")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override one setting")
     run.add_argument("--where", default="true", metavar="CONDITION", help="keep only the result rows that meet it")
@@ -85,6 +86,11 @@ def _settings(file: Path | None, overrides: Sequence[str]) -> Settings:
     return Settings.at(datetime.now()).updated(values)
 
 
+def _tables(spark: SparkSession, source: str) -> str:
+    """The source itself or, if it is a folder of snapshots, the newest complete one."""
+    return source if source.startswith("jdbc:") else latest_version(spark, source) or source
+
+
 def _worst_severity(result: DataFrame) -> int:
     if "severity" not in result.columns:
         return OK

@@ -78,14 +78,15 @@ def transactions_feed(
     ``compat`` is for continuing a series of files made under looser rules: a daily feed then misses events at exactly
     midnight, and an all-time feed lists a check-in for every loan and a deletion for every copy.
     """
+    copies = eligible_copies(catalog, scope, excluded_modifiers, run_date)
     if run_date is None:
+        # Over all time the events far outnumber the copies, so the titles are looked up on the copies' side.
         events = item_events(catalog, unconditional=compat)
-    else:
-        events = item_events(catalog, _days_reported(run_date, run_date))
-        if compat:
-            events = events.where("event_time > date(event_time)")
-    copies = eligible_copies(catalog, scope, excluded_modifiers, run_date)
-    return _as_transactions(catalog, lookup_join(events, copies, "copy_id", "inner"))
+        return _as_transactions(catalog, lookup_join(events, with_volume(copies, catalog), "copy_id", "inner"))
+    events = item_events(catalog, _days_reported(run_date, run_date))
+    if compat:
+        events = events.where("event_time > date(event_time)")
+    return _as_transactions(catalog, with_volume(lookup_join(events, copies, "copy_id", "inner"), catalog))
 
 
 def transactions_by_run_date(
@@ -98,8 +99,8 @@ def transactions_by_run_date(
     """The transactions feeds of a range of run dates in one pass over the loans, each row with its ``run_date``."""
     events = item_events(catalog, _days_reported(first, last))
     matched = lookup_join(events, eligible_copies(catalog, scope, excluded_modifiers, last), "copy_id", "inner")
-    transactions = _as_transactions(catalog, matched.where("date(create_date) <= date(event_time)"))
-    return transactions.selectExpr("*", "date_add(transaction_date, 1) AS run_date")
+    titled = with_volume(matched.where("date(create_date) <= date(event_time)"), catalog)
+    return _as_transactions(catalog, titled).selectExpr("*", "date_add(transaction_date, 1) AS run_date")
 
 
 def holds_feed(
@@ -158,7 +159,7 @@ def _days_reported(first_run: date, last_run: date) -> Period:
 
 
 def _as_transactions(catalog: Catalog, copy_events: DataFrame) -> DataFrame:
-    return with_volume(with_unit_code(copy_events, catalog, "unit", "transaction_branch"), catalog).selectExpr(
+    return with_unit_code(copy_events, catalog, "unit", "transaction_branch").selectExpr(
         "copy_id",
         "barcode",
         "bib_id AS biblio_id",

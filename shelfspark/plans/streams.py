@@ -8,7 +8,6 @@ from shelfspark.sources.catalog import read_catalog, read_table_stream
 from shelfspark.sources.log_files import stream_log_files
 from shelfspark.streaming import logs, paging
 from shelfspark.streaming.cpu import CpuUtilisation
-from shelfspark.streaming.jobs import StreamJob
 from shelfspark.streaming.loans import loan_activity
 
 
@@ -36,14 +35,14 @@ def null_response_bursts_stream(spark: SparkSession, source: str, settings: Sett
 def disconnect_pages_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Raise each hour with too many lost connections once, for a pager, as soon as the hour is over."""
     pages = paging.disconnect_pages(_arriving_lines(spark, source, settings, "system"), settings.disconnect_limits)
-    return StreamJob(pages, settings.folder(spark, "disconnect_pages")).catch_up()
+    return paging.Pager(pages, settings.folder(spark, "disconnect_pages")).catch_up()
 
 
 def null_response_pages_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Raise each minute of a burst of empty responses once, for a pager, as soon as the minute is over."""
     lines = _arriving_lines(spark, source, settings, "gateway")
     pages = paging.null_response_pages(lines, settings.null_response_minutes, settings.null_response_limits)
-    return StreamJob(pages, settings.folder(spark, "null_response_pages")).catch_up()
+    return paging.Pager(pages, settings.folder(spark, "null_response_pages")).catch_up()
 
 
 def lost_process_alerts_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:

@@ -83,7 +83,7 @@ def _read_file_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
         found = spark.read.option("mergeSchema", "true").parquet(table_path(folder, name))
     except (PySparkException, Py4JJavaError) as error:
         raise CatalogError(f"table {name} is missing from {folder} or cannot be read") from error
-    return found.select(_checked_columns(name, found.schema, convert=False))
+    return found.select(_checked_columns(name, found.schema, database=False))
 
 
 def _read_database_table(spark: SparkSession, database: Database, name: str) -> DataFrame:
@@ -92,37 +92,42 @@ def _read_database_table(spark: SparkSession, database: Database, name: str) ->
         schema = spark.read.jdbc(database.url, name, properties=properties).schema
     except (PySparkException, Py4JJavaError) as error:
         raise CatalogError(f"table {name} is missing from the database or cannot be read") from error
-    columns = _checked_columns(name, schema, convert=True)
+    columns = _checked_columns(name, schema, database=True)
     bounds = f"(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {name}) bounds"
     lowest, highest = spark.read.jdbc(database.url, bounds, properties=properties).first()
     table = spark.read.jdbc(database.url, name, "id", lowest or 0, highest or 0, database.connections, None, properties)
     return table.select(columns)
 
 
-def _checked_columns(table: str, schema: StructType, *, convert: bool) -> list[Column]:
+def _checked_columns(table: str, schema: StructType, *, database: bool) -> list[Column]:
     """The declared columns of a table, out of those that the source has. Further columns are left behind."""
     found = {column.name.lower(): column.dataType for column in schema}
     columns, problems = [], []
     for declared in StructType.fromDDL(LIBRARY_TABLES[table]):
-        name, wanted = declared.name, declared.dataType.simpleString()
+        name = declared.name
         if name not in found:
             problems.append(f"column {name} is missing")
-        elif found[name].simpleString() == wanted:
-            columns.append(F.expr(f"{name} AS {name}"))
-        elif convert and (converted := _converted(declared, found[name])) is not None:
-            columns.append(converted.alias(name))
+        elif (column := _as_declared(declared, found[name], database)) is None:
+            problems.append(f"column {name} is {found[name].simpleString()}, not {declared.dataType.simpleString()}")
         else:
-            problems.append(f"column {name} is {found[name].simpleString()}, not {wanted}")
+            columns.append(column.alias(name))
     if problems:
         raise CatalogError(f"table {table}: {'; '.join(problems)}")
     return columns
 
 
-def _converted(declared: StructField, found: DataType) -> Column | None:
-    """A database column in its declared type, if that loses nothing. Zoned times are read in the session's zone."""
-    if isinstance(declared.dataType, ArrayType | StructType) and isinstance(found, StringType):
-        return F.from_json(declared.name, declared.dataType, {"mode": "FAILFAST"})
-    for family in (IntegralType, TimestampType | TimestampNTZType):
-        if isinstance(declared.dataType, family) and isinstance(found, family):
-            return F.col(declared.name).cast(declared.dataType)
+def _as_declared(declared: StructField, found: DataType, database: bool) -> Column | None:
+    """A column in its declared type, or ``None`` if the type found will not do.
+
+    Times with a zone are read in the session's. A database may also have narrower integers, and JSON for nested values.
+    """
+    name, wanted = declared.name, declared.dataType
+    if found.simpleString() == wanted.simpleString():
+        return F.expr(name)
+    if isinstance(wanted, TimestampNTZType) and isinstance(found, TimestampType):
+        return F.col(name).cast(wanted)
+    if database and isinstance(wanted, IntegralType) and isinstance(found, IntegralType):
+        return F.col(name).cast(wanted)
+    if database and isinstance(wanted, ArrayType | StructType) and isinstance(found, StringType):
+        return F.from_json(name, wanted, {"mode": "FAILFAST"})
     return None

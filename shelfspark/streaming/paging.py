@@ -6,17 +6,35 @@ later than that only show in the totals.
 """
 
 from datetime import timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.functions.numbers import OK, Limits
 from shelfspark.monitoring.alerts import DISCONNECT_LIMITS, NULL_RESPONSE_LIMITS, NULL_RESPONSE_MINUTES, WORST_HOST
 from shelfspark.monitoring.logs import DISCONNECT, NULL_RESPONSE, parse_lines
+from shelfspark.session import configured
 from shelfspark.sources.log_files import FILE_HOUR
+from shelfspark.streaming.jobs import StreamJob
 
 # How long a window stays open for stragglers.
 GRACE = timedelta(minutes=10)
+# The state is a row per host and open window. Spread over a cluster's usual shuffle partitions, it would cost thousands
+# of nearly empty files in every batch.
+STATE_PARTITIONS = 4
+
+
+class Pager(StreamJob):
+    """Appends a stream of pages to a table, each exactly once."""
+
+    _starting = Lock()
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        # A query takes its own copy of the settings as it starts.
+        with self._starting, configured(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+            return super()._start(**trigger)
 
 
 def disconnect_pages(lines: DataFrame, limits: Limits = DISCONNECT_LIMITS, grace: timedelta = GRACE) -> DataFrame:

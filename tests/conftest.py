@@ -15,6 +15,8 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.log.level": "ERROR",
+    # The jobs are many and short, so the optimising compiler would cost more than it gains.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
 

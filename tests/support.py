@@ -1,8 +1,7 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -164,16 +163,3 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> int:
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_same_rows(in_order(result), expected)
     return len(expected)
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)

@@ -1,6 +1,7 @@
 """The command line and the settings behind it."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,8 @@ import pytest
 from shelfspark import Period, cli
 from shelfspark.functions.numbers import Limits
 from shelfspark.plans.settings import EXAMPLE, Settings
-from tests.support import at
+from shelfspark.storage.versions import new_version
+from tests.support import add_file, at, patron
 
 
 @pytest.fixture
@@ -35,6 +37,14 @@ def test_a_check_can_exit_with_its_severity(run):
     assert run("pending_job_backlog", "--exit-with-severity", "--set", "backlog_limits=0,1", "--where", "false") == 0
 
 
+def test_jobs_run_on_the_newest_complete_snapshot(spark, tmp_path, capsys):
+    with new_version(spark, str(tmp_path)) as snapshot:
+        add_file(Path(snapshot), "patrons", [patron(1, home_ou=4711)])
+    (tmp_path / "v00000002").mkdir()
+    cli.main(["run", "active_patron_counts", str(tmp_path)])
+    assert "4711" in capsys.readouterr().out
+
+
 def test_the_title_cache_is_kept_between_runs(run, tmp_path):
     for attempt in ("first", "second"):
         options = ("--set", "organisation=BR1", "--set", f"output={tmp_path}", "--save", tmp_path / attempt)

@@ -1,16 +1,20 @@
 """What must hold for every job at any size: sound plans, hot keys that can be split, and tables that may be empty."""
 
 import re
+import subprocess
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from shelfspark.cli import JOBS
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
+from shelfspark.session import configured
 from shelfspark.sources.schemas import SCHEMAS
-from tests.support import UNITS, add_file, configured
+from tests.support import UNITS, add_file
 
 # With only an organisation tree in the tables, these jobs still have something to say.
 ROWS_WITHOUT_DATA = {
@@ -76,6 +80,16 @@ def test_scope_dates_and_columns_reach_the_scans(spark, data_root):
     assert scans["bib_records"].endswith("ReadSchema: struct<id:bigint,simple_record:struct<isbn:array<string>>>")
 
 
+@pytest.mark.parametrize("job", ["isbn_title_clusters", "trace_related_lines"])
+def test_python_steps_load_on_an_executor_without_this_package(spark, data_root, monkeypatch, job):
+    frames, steps = type(spark.range(1)), []
+    run = frames.mapInArrow
+    monkeypatch.setattr(frames, "mapInArrow", lambda rows, step, schema: steps.append(step) or run(rows, step, schema))
+    JOBS[job](spark, str(data_root / "sf0.001"))
+    executor = "import pickle, sys; sys.modules['shelfspark'] = None; assert pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(steps), check=True)
+
+
 def test_a_lookup_matches_keys_of_different_integer_types(spark):
     narrow, wide = spark.range(3).selectExpr("int(id) AS key"), spark.range(1, 2**33, 2**32).toDF("key")
     assert lookup_join(narrow, wide, "key", "inner").count() == lookup_join(wide, narrow, "key", "inner").count() == 1

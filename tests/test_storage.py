@@ -6,9 +6,10 @@ import pytest
 
 from shelfspark import read_catalog
 from shelfspark.operators.tables import with_unit_name
+from shelfspark.session import configured
 from shelfspark.sinks.run_log import RunLog, read_run_log
 from shelfspark.storage import files, scratch, sizes
-from tests.support import configured, rows
+from tests.support import rows
 
 
 def session_without_checkpoint_folder(master: str, settings: dict[str, str]) -> SimpleNamespace:

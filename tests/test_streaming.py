@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from shelfspark import Period, read_catalog
 from shelfspark.monitoring.logs import SERVER_FAMILIES
-from shelfspark.session import run_together
+from shelfspark.session import configured, run_together
 from shelfspark.sources.catalog import read_table_stream
 from shelfspark.sources.log_files import read_log_files, stream_log_files
 from shelfspark.statements import statement
@@ -18,7 +18,7 @@ from shelfspark.streaming import jobs as stream_jobs
 from shelfspark.streaming import logs, paging
 from shelfspark.streaming.cpu import CpuUtilisation
 from shelfspark.streaming.loans import loan_activity
-from tests.support import add_file, assert_matches_sql, assert_same_rows, at, configured, in_order, log, rows, run_sql
+from tests.support import add_file, assert_matches_sql, assert_same_rows, at, in_order, log, rows, run_sql
 
 # A made-up log line.
 DISCONNECT_LINE = "2018-02-19 10:00:00 app1 peer IS NOT CONNECTED TO THE NETWORK"
@@ -105,7 +105,7 @@ def test_a_page_is_raised_once_when_its_hour_has_closed(spark, tmp_path):
     def arrive(path: str, *lines: str):
         write_log_files(tmp_path / "logs", log("system", lines, log_path=path))
         pages = paging.disconnect_pages(stream_log_files(spark, str(tmp_path / "logs"), ["system"]))
-        return rows(stream_jobs.StreamJob(pages, str(tmp_path / "job")).catch_up())
+        return rows(paging.Pager(pages, str(tmp_path / "job")).catch_up())
 
     page = (at("2018-02-19 10:00"), 12, "app1", 1)
     assert arrive("a/2018/02/19/system.10.log", *[DISCONNECT_LINE] * 11, "2099-01-01 00:00:00 app2 wrong clock") == []
