@@ -20,6 +20,9 @@ from shelfspark.storage.versions import latest_version
 
 logger = logging.getLogger(__name__)
 
+# The exit code of a job that could not be run to its end.
+FAILED = 3
+
 Job = Callable[[SparkSession, str, Settings], DataFrame]
 
 JOBS: dict[str, Job] = {
@@ -46,6 +49,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfspark").setLevel(logging.INFO)
+    try:
+        return _run(options, settings)
+    except Exception:
+        # Python's own exit code for a crash is 1, which a monitoring system would take for a mere warning.
+        logger.exception("%s failed", options.job)
+        return FAILED
+
+
+def _run(options: argparse.Namespace, settings: Settings) -> int:
     spark = build_session(f"shelfspark {options.job}")
     settings = replace(settings, output=settings.output or f"{shared_folder(spark)}/shelfspark-output")
     logger.info("output folder: %s", settings.output)

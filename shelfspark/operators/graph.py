@@ -69,7 +69,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     The lowest node of a component has no row. This is the alternating algorithm of Kiveris et al., "Connected
     Components in MapReduce and Beyond" (2014). Between its passes each task merges the links it happens to hold.
     """
-    links = materialise(_merge_within_tasks(links), "components")
+    # Many links may share their low end, so they are dealt out by the high one.
+    links = materialise(_merge_within_tasks(links.hint("rebalance", "high")), "components")
     while not _are_stars(links):
         links = materialise(_merge_within_tasks(_small_star(_large_star(links))), "components")
     return links.selectExpr("high AS node", "low AS component")

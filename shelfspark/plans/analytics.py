@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.analytics import catalogue, estimates, libraries, stock
+from shelfspark.analytics import catalogue, estimates, libraries, reconciliation, stock
 from shelfspark.forecasts.hold_wait import forecast_hold_waits
 from shelfspark.forecasts.late_returns import forecast_late_returns
 from shelfspark.forecasts.models import Forecast
 from shelfspark.forecasts.title_demand import forecast_title_demand
+from shelfspark.operators.scope import org_scope
 from shelfspark.plans.settings import EXAMPLE, Settings
 from shelfspark.sinks.run_log import RunLog
 from shelfspark.sources.catalog import read_catalog
@@ -22,6 +23,18 @@ def isbn_title_clusters(spark: SparkSession, source: str, settings: Settings = E
     return catalogue.isbn_title_clusters(read_catalog(spark, source))
 
 
+def feed_exclusions(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Each branch's copies by whether the daily items feed has them and, if not, why."""
+    catalog = read_catalog(spark, source)
+    scope = org_scope(catalog, settings.organisation, ignore_case=True)
+    return reconciliation.feed_exclusions(catalog, scope, settings.run_date, settings.excluded_modifiers)
+
+
+def double_scans(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The loans that were entered twice, and so inflate every count of loans."""
+    return reconciliation.double_scans(read_catalog(spark, source))
+
+
 def idle_stock_list(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Copies unused for a long time, as candidates for weeding."""
     return stock.idle_stock_list(read_catalog(spark, source), settings.idle_since)

@@ -23,6 +23,7 @@ Step = Callable[[DataFrame], DataFrame]
 BY_HOUR = "yyyy-MM-dd-HH"
 BY_DAY = "yyyy-MM-dd"
 BY_MONTH = "yyyy-MM"
+# A period's partial results are added up whenever more than this many have gathered.
 BATCHES_PER_SUBTOTAL = 24
 
 
@@ -104,6 +105,7 @@ class RunningTotals(BatchwiseJob):
     ``reduce`` shrinks a batch to partial results, in which the columns ``counts`` can be added up. These are kept.
     ``finish`` turns any number of them into the result, and is run again for just the periods that a batch touches.
     The partial results lie with the reading position, so without that folder the job starts from the beginning.
+    That is also how to change a job's parameters, since periods that no batch touches are not computed again.
     """
 
     def __init__(

@@ -37,11 +37,16 @@ def test_a_check_can_exit_with_its_severity(run):
     assert run("pending_job_backlog", "--exit-with-severity", "--set", "backlog_limits=0,1", "--where", "false") == 0
 
 
+def test_a_failed_job_has_an_exit_code_of_its_own(run, caplog):
+    assert run("daily_export_run", "--set", "organisation=NOPE") == cli.FAILED
+    assert "unknown organisation 'NOPE'" in caplog.text
+
+
 def test_jobs_run_on_the_newest_complete_snapshot(spark, tmp_path, capsys):
     with new_version(spark, str(tmp_path)) as snapshot:
         add_file(Path(snapshot), "patrons", [patron(1, home_ou=4711)])
     (tmp_path / "v00000002").mkdir()
-    cli.main(["run", "active_patron_counts", str(tmp_path)])
+    assert cli.main(["run", "active_patron_counts", str(tmp_path)]) == 0
     assert "4711" in capsys.readouterr().out
 
 
