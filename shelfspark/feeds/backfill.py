@@ -9,8 +9,8 @@ from shelfspark.feeds.daily import transactions_by_run_date
 from shelfspark.functions.dates import Period, parse_run_date
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
 from shelfspark.operators.scope import known_scope
-from shelfspark.operators.tables import empty_table, summarise
-from shelfspark.sinks.partitions import replace_partitions
+from shelfspark.operators.tables import summarise
+from shelfspark.sinks.partitions import replace_range
 from shelfspark.sinks.run_log import RunLog
 from shelfspark.sources.catalog import Catalog
 from shelfspark.storage import files
@@ -50,7 +50,7 @@ def backfill_transactions(
             span = f"{step[0]}..{step[-1]}"
             if not files.exists(spark, f"{progress}/{span}"):
                 rows = transactions_by_run_date(catalog, scope, step[0], step[-1], excluded_modifiers)
-                _replace_dates(rows, f"{output}/transactions", step)
+                replace_range(rows, f"{output}/transactions", "run_date", step)
                 files.write_new_text(spark, f"{progress}/{span}", "")
                 log.append("wrote", span)
 
@@ -64,12 +64,3 @@ def transaction_totals(transactions: DataFrame) -> DataFrame:
     """Events and distinct copies per run date, event type and branch, for checking a backfill at a glance."""
     keys = ("run_date", "transaction_type", "transaction_branch")
     return summarise(transactions, *keys, event_count="count(*)", copy_count="count(DISTINCT copy_id)")
-
-
-def _replace_dates(rows: DataFrame, table: str, dates: list[date]) -> None:
-    spark = rows.sparkSession
-    written = replace_partitions(rows, table, "run_date")
-    # A write only replaces the dates it has rows for. A date that has lost all its events must be emptied as well.
-    without_events = {f"run_date={day}" for day in dates if day not in written}
-    for partition in without_events.intersection(files.children(spark, table)):
-        empty_table(spark, STORED_SCHEMA).drop("run_date").write.mode("overwrite").parquet(f"{table}/{partition}")

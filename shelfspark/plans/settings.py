@@ -156,6 +156,7 @@ EXAMPLE = Settings(
     weekly_run_time=datetime(2024, 6, 17, 0, 30),
     library_code="LIBRARYCODE",
     stock_date=date(2024, 6, 20),
+    # The second range builds the last days once more, as a site does to take in loans that were entered late.
     backfill=Period.parse("2024-04-01..2024-06-17,2024-06-10..2024-06-17"),
     days=Period.parse("2022-01-01..2024-06-14"),
     months=Period.parse("2022-01..2024-06"),

@@ -1,10 +1,13 @@
 """Repeatable writes to partitioned Parquet tables."""
 
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from shelfspark.operators.tables import empty_table
+from shelfspark.storage import files
 from shelfspark.storage.sizes import SCAN_TASK_BYTES, input_bytes, spread
 
 
@@ -21,3 +24,15 @@ def replace_partitions(rows: DataFrame, table: str, by: str, *then_by: str) -> l
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(by, *then_by).parquet(table)
     return written.get["partitions"]
+
+
+def replace_range(rows: DataFrame, table: str, by: str, covered: Iterable[Any]) -> None:
+    """Make ``rows`` the whole content of the partitions with the ``covered`` values of ``by``.
+
+    A write leaves a partition alone if it has no rows for it, so those that have lost all their rows are emptied here.
+    """
+    spark = rows.sparkSession
+    without_rows = set(covered).difference(replace_partitions(rows, table, by))
+    nothing = empty_table(spark, rows.drop(by).schema)
+    for partition in {f"{by}={value}" for value in without_rows}.intersection(files.children(spark, table)):
+        nothing.write.mode("overwrite").parquet(f"{table}/{partition}")

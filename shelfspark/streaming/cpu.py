@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.monitoring.cpu import cpu_samples, link_cpu_hours, summarise_cpu_hours
 from shelfspark.operators.tables import summarise
-from shelfspark.sinks.partitions import replace_partitions
+from shelfspark.sinks.partitions import replace_partitions, replace_range
+from shelfspark.storage import files
 from shelfspark.streaming.jobs import BY_DAY, RunningTotals
 
 
@@ -42,4 +43,6 @@ class CpuUtilisation(RunningTotals):
         # Of the earlier days, only each host's last sample matters. Having no sums, its row gives no result itself.
         carried = summarise(hours.where(settled), "host", hour_start="max(hour_start)", closing="max(closing)")
         linked = link_cpu_hours(hours.where(~settled).unionByName(carried, allowMissingColumns=True))
-        replace_partitions(linked.selectExpr("*", self._period), self.result_path, "period")
+        stored = (name.partition("=")[2] for name in files.children(self.spark, self.result_path))
+        relinked = [period for period in stored if period >= periods[0]]
+        replace_range(linked.selectExpr("*", self._period), self.result_path, "period", relinked)

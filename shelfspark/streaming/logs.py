@@ -21,7 +21,7 @@ class LineStream(AppendedRows):
 class LogArchive(LineStream):
     """Splits server log lines into time, host and message and stores them by day, with malformed lines kept aside.
 
-    The two kinds are the top-level partitions of one table, so a single write stores both or neither.
+    The two kinds are the top-level partitions of one table, so each batch is parsed and written once.
     """
 
     def __init__(self, lines: DataFrame, folder: str):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfspark import build_session
+from tests.rough_tables import write_rough_tables
 from tests.support import CatalogMaker, make_catalog
 
 TEST_SETTINGS = {
@@ -33,6 +34,20 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def folders(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    """The ``sample`` tables, and a ``rough`` copy of them."""
+    rough = tmp_path_factory.mktemp("rough")
+    write_rough_tables(data_root / "sf0.01", rough, seed=7)
+    return {"sample": data_root / "sf0.01", "rough": rough}
+
+
+@pytest.fixture(params=["sample", "rough"])
+def folder(request: pytest.FixtureRequest, folders: dict[str, Path]) -> Path:
+    """Runs a test on both sets of tables."""
+    return folders[request.param]
+
+
 @pytest.fixture
 def library(spark: SparkSession) -> CatalogMaker:
     """Builds a small consortium from the rows given per table."""

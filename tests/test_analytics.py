@@ -57,6 +57,14 @@ def test_borrower_estimates_are_close(spark, data_root):
     assert all(abs(found[cell] - true) <= max(0.05 * true, 2) for cell, true in exact.items())
 
 
+def test_a_borrower_counts_once_in_each_total(library):
+    loans = [loan(1, 1, "2018-01-05", usr=1), loan(2, 1, "2018-02-05", usr=1), loan(3, 1, "2018-02-06", usr=2)]
+    incomplete = [loan(4, 1, None, usr=3), loan(5, 1, "2018-01-05"), loan(6, 1, "2018-01-05", usr=3, circ_lib=None)]
+    cells = [(None, 3, 2), ("2018-01", 1, 1), ("2018-02", 2, 2)]
+    estimates = approx_active_borrowers(library(circulations=loans + incomplete))
+    assert rows(estimates) == [(unit, *cell) for unit in (None, 11) for cell in cells]
+
+
 def test_wait_percentiles_are_real_waits_near_their_place(spark, data_root):
     exact = dict(run_sql(statement("sorted_hold_waits"), data_root / "sf0.1")[1])
     found = rows(approx_hold_wait_percentiles(read_catalog(spark, str(data_root / "sf0.1"))))

@@ -19,16 +19,16 @@ from tests.support import assert_same_rows, at, copy, in_order, loan, marc, rows
 
 
 @pytest.fixture
-def sample(spark, data_root):
-    return read_catalog(spark, str(data_root / "sf0.01"))
+def sample(spark, folder):
+    return read_catalog(spark, str(folder))
 
 
 @pytest.fixture
-def stated(data_root):
+def stated(folder):
     """The rows of a feed on the sample tables according to its SQL statement, as dictionaries."""
 
     def run(name: str, without: str = "") -> list[dict]:
-        columns, found = run_sql(statement(name), data_root / "sf0.01")
+        columns, found = run_sql(statement(name), folder)
         return [{column: value for (column, _), value in zip(columns, row) if column != without} for row in found]
 
     return run

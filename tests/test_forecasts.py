@@ -18,13 +18,13 @@ NEW_YEAR, SPRING, SNAPSHOT = date(2024, 1, 1), date(2024, 3, 1), date(2024, 6, 1
 
 
 @pytest.fixture
-def sample(spark, data_root):
-    return read_catalog(spark, str(data_root / "sf0.01"))
+def sample(spark, folders):
+    return read_catalog(spark, str(folders["sample"]))
 
 
 @pytest.fixture
-def stated(data_root):
-    return lambda name: sorted(run_sql(statement(name), data_root / "sf0.01")[1])
+def stated(folders):
+    return lambda name, tables="sample": sorted(run_sql(statement(name), folders[tables])[1])
 
 
 def test_title_demand_beats_the_previous_quarter_without_seeing_the_future(sample, stated):
@@ -87,6 +87,19 @@ def test_a_waiting_hold_gets_the_forecast_that_it_would_get_once_captured(sample
     assert {hold_id: waiting[hold_id] for hold_id in captured} == pytest.approx(captured)
 
 
+def test_every_row_of_damaged_tables_gets_a_finite_forecast(spark, folders, stated):
+    catalog = read_catalog(spark, str(folders["rough"]))
+    waits = [(hold_id, days) for hold_id, days, _, predicted in stated("hold_waits", "rough") if predicted]
+    for forecast, expected in (
+        (forecast_title_demand(catalog, SPRING), stated("quarterly_checkouts", "rough")),
+        (forecast_hold_waits(catalog, NEW_YEAR), waits),
+        (forecast_late_returns(catalog, NEW_YEAR, SNAPSHOT), stated("loan_outcomes", "rough")),
+    ):
+        found = rows(forecast.predictions)
+        assert [row[:-1] for row in found] == expected
+        assert all(0 <= row[-1] < math.inf for row in found)
+
+
 def test_a_new_library_without_a_past_still_gets_forecasts(library):
     catalog = library(
         call_numbers=[volume(1, 1)],

@@ -25,7 +25,8 @@ def source(data_root, tmp_path):
     return folder
 
 
-def test_snapshot_holds_every_value_and_reports_its_nulls(spark, source, tmp_path):
+def test_snapshot_holds_every_value_and_reports_its_nulls(spark, folders, tmp_path):
+    source = folders["rough"]
     profile = catalog_load(spark, str(source), EXAMPLE.updated({"output": tmp_path}))
     originals = {name: pq.read_table(source / f"{name}.parquet") for name in LIBRARY_TABLES}
     assert rows(profile) == sorted(

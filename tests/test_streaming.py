@@ -99,6 +99,7 @@ def test_a_late_sample_corrects_an_hour_days_later(spark, tmp_path, grain):
     assert arrive(("2018-02-01", 0, 0)) == []
     assert arrive(("2018-02-09", 50, 150)) == [(9, 25.0)]
     assert arrive(("2018-02-05", 40, 60)) == [(5, 40.0), (9, 10.0)]
+    assert arrive(("2018-02-07", 99, 0)) == [(5, 40.0)]
 
 
 def test_a_page_is_raised_once_when_its_hour_has_closed(spark, tmp_path):
@@ -144,6 +145,8 @@ def test_a_followed_stream_picks_up_files_as_they_arrive(spark, tmp_path):
     try:
         write_log_files(tmp_path / "new", log("system", [DISCONNECT_LINE] * 12, log_path="r/2018/02/19/system.10.log"))
         (tmp_path / "new").rename(tmp_path / "logs")
+        # The first call may end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
         query.processAllAvailable()
     finally:
         query.stop()
