@@ -2,8 +2,8 @@
 
 from datetime import date
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.forecasts.models import Forecast, fit_and_predict, with_track_record
@@ -13,12 +13,10 @@ from shelfspark.operators.loans import all_loans
 from shelfspark.operators.patrons import with_patron
 from shelfspark.operators.tables import summarise
 from shelfspark.sources.catalog import Catalog
-from shelfspark.storage.scratch import materialise, materialise_measured
+from shelfspark.storage.scratch import materialise_measured
 
 # A patron's own record is trusted as much as the general rate once they have had this many loans.
 PRIOR_LOANS = 10
-# Risks are ranked in this many steps when the model is scored.
-RISK_STEPS = 10_000
 
 _CATEGORIES = ("patron_group_id", "circ_modifier", "loan_weeks", "renewal")
 
@@ -61,16 +59,11 @@ def forecast_late_returns(catalog: Catalog, cut_off: date, due_before: date) ->
         )
         model = GeneralizedLinearRegression(family="binomial", weightCol="loans", regParam=0.01, tol=0.01)
         predicted = fit_and_predict(model, pooled, unseen, ["patron_lateness"], _CATEGORIES)
-    risks = materialise(predicted.selectExpr("loan_id", "label = 1 AS late", "prediction AS risk"), "late-returns")
-    return Forecast("late return risk", risks, {"area_under_roc": area_under_roc(risks)})
-
-
-def area_under_roc(risks: DataFrame) -> float | None:
-    """The chance that a late loan has a higher ``risk`` than a punctual one, ties counting half."""
-    steps = risks.selectExpr("late", f"floor(risk * {RISK_STEPS}) AS step")
-    histogram = summarise(steps, "step", late="count_if(late)", punctual="count_if(NOT late)")
-    concordant = late_total = punctual_total = 0
-    for _, late, punctual in sorted(histogram.collect()):
-        concordant += late * (punctual_total + punctual / 2)
-        late_total, punctual_total = late_total + late, punctual_total + punctual
-    return concordant / (late_total * punctual_total) if late_total and punctual_total else None
+    risks, seen = materialise_measured(
+        predicted.selectExpr("loan_id", "label = 1 AS late", "prediction AS risk"),
+        "late-returns",
+        both_outcomes="any(late) AND any(NOT late)",
+    )
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
+    area = evaluator.evaluate(risks.selectExpr("risk", "double(late) AS label")) if seen["both_outcomes"] else None
+    return Forecast("late return risk", risks, {"area_under_roc": area})

@@ -21,7 +21,7 @@ def is_one_of(column: str, values: Collection[int] | Collection[str]) -> Column:
     return F.col(column).isin(list(values))
 
 
-def keep(rows: DataFrame, **allowed: Ids | Names) -> DataFrame:
+def keep(rows: DataFrame, /, **allowed: Ids | Names) -> DataFrame:
     """Keep the rows in which each named column has one of its allowed values."""
     for column, values in allowed.items():
         if values is not None:
@@ -49,14 +49,14 @@ def with_code_name(rows: DataFrame, catalog: Catalog, kind: str, how: str = "inn
     return rows.join(catalog.codes(kind).selectExpr(f"id AS {kind}_id", f"name AS {kind}"), f"{kind}_id", how)
 
 
-def summarise(rows: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+def summarise(rows: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
     """One row per combination of the key columns, with the named SQL aggregates."""
     if not aggregates:
         return rows.select(*keys).distinct()
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 
 
-def summarise_monthly(rows: DataFrame, time: str, *keys: str, **aggregates: str) -> DataFrame:
+def summarise_monthly(rows: DataFrame, time: str, /, *keys: str, **aggregates: str) -> DataFrame:
     """Like :func:`summarise`, where the key ``month`` is that of the column ``time``, as ``yyyy-MM``.
 
     Months are grouped as dates and only formatted afterwards, once per result row.

@@ -60,7 +60,7 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialise_measured(rows: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialise_measured(rows: DataFrame, purpose: str, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialise`, and also return the named SQL aggregates, gathered during the write itself."""
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
