@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.storage.scratch import materialise, materialise_measured
+from shelfspark.storage.sizes import broadcast_if_small
 
 # Joins between two written tables. Each pass multiplies the distance covered by this number plus one.
 JUMPS_PER_PASS = 4
@@ -42,6 +43,7 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     A root is an id without a row of its own. Nodes in or below a cycle reach none, and get a null root.
     """
+    links = materialise(links, "links")
     pending = targets = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
     finished = []
     while True:
@@ -60,7 +62,9 @@ def find_roots(links: DataFrame) -> DataFrame:
         # The pending node nearest to a root always arrives, so a pass in which none does leaves only cycles.
         if counts["arrived"] in (0, counts["total"]):
             return known.selectExpr("node", "if(settled, root, NULL) AS root", "depth")
-        targets = known.join(pending.selectExpr("root AS node").distinct(), "node", "left_semi")
+        # Only nodes that are pointed at can be jumped over. Once they are few, a pass needs no shuffle.
+        pointed_at = known.join(pending.selectExpr("root AS node").distinct(), "node", "left_semi")
+        targets = broadcast_if_small(materialise(pointed_at, "links"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     # Many links may share their low end, so they are dealt out by the high one.
     links = materialise(_merge_within_tasks(links.hint("rebalance", "high")), "components")
     while not _are_stars(links):
-        links = materialise(_merge_within_tasks(_small_star(_large_star(links))), "components")
+        shortened = materialise(_large_star(links), "components")
+        links = materialise(_merge_within_tasks(_small_star(shortened)), "components")
     return links.selectExpr("high AS node", "low AS component")
 
 

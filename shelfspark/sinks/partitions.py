@@ -11,16 +11,21 @@ from shelfspark.storage import files
 from shelfspark.storage.sizes import SCAN_TASK_BYTES, input_bytes, spread
 
 
+def gathered(rows: DataFrame, by: str) -> DataFrame:
+    """Bring each partition's rows together, so that a small one gets one file and a very large one many tasks.
+
+    A small input would all go to one task that way, to create its files one after another, so it is spread instead.
+    """
+    return spread(rows, by) if input_bytes(rows) < SCAN_TASK_BYTES else rows.hint("rebalance", by)
+
+
 def replace_partitions(rows: DataFrame, table: str, by: str, *then_by: str) -> list[Any]:
     """Replace just the partitions of ``table`` that ``rows`` has rows for, and return their sorted values of ``by``.
 
-    Writing the same rows again changes nothing, which is what makes a job safe to rerun. Rebalancing first gives a
-    small partition one file, and a very large one as many tasks as it needs. A small input would all go to one task
-    that way, which then creates the files one after another, so it is spread over the cores instead.
+    Writing the same rows again changes nothing, which is what makes a job safe to rerun.
     """
     written = Observation()
-    arranged = spread(rows, by) if input_bytes(rows) < SCAN_TASK_BYTES else rows.hint("rebalance", by)
-    observed = arranged.observe(written, F.expr(f"sort_array(collect_set({by})) AS partitions"))
+    observed = rows.observe(written, F.expr(f"sort_array(collect_set({by})) AS partitions"))
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(by, *then_by).parquet(table)
     return written.get["partitions"]
@@ -32,7 +37,7 @@ def replace_range(rows: DataFrame, table: str, by: str, covered: Iterable[Any])
     A write leaves a partition alone if it has no rows for it, so those that have lost all their rows are emptied here.
     """
     spark = rows.sparkSession
-    without_rows = set(covered).difference(replace_partitions(rows, table, by))
+    without_rows = set(covered).difference(replace_partitions(gathered(rows, by), table, by))
     nothing = empty_table(spark, rows.drop(by).schema)
     for partition in {f"{by}={value}" for value in without_rows}.intersection(files.children(spark, table)):
         nothing.write.mode("overwrite").parquet(f"{table}/{partition}")

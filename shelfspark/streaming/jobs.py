@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfspark.operators.tables import empty_table, summarise
-from shelfspark.sinks.partitions import replace_partitions
+from shelfspark.sinks.partitions import gathered, replace_partitions
 from shelfspark.storage import files
 
 Step = Callable[[DataFrame], DataFrame]
@@ -87,8 +87,7 @@ class AppendedRows(BatchwiseJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = self._transform(batch, batch_id).selectExpr("*", f"{batch_id}L AS batch")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._partition_by, "batch").parquet(self.result_path)
+        replace_partitions(rows, self.result_path, *self._partition_by, "batch")
 
     def result(self) -> DataFrame:
         return self._read(self.result_path, self._transform(self.source, 0).schema)
@@ -127,9 +126,11 @@ class RunningTotals(BatchwiseJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         partials = self._reduce(batch)
         labelled = partials.selectExpr("*", self._period, f"{batch_id}L AS batch")
-        periods = replace_partitions(labelled, self._partials_path, "period", "batch")
+        # Counting scatters a period's rows over all tasks. Uncounted rows are still in the order of their arrival.
+        arranged = gathered(labelled, "period") if self._counts else labelled
+        periods = replace_partitions(arranged, self._partials_path, "period", "batch")
         if periods:
-            folders = [folder for period in periods for folder in self._gather(period, batch_id, partials.schema)]
+            folders = [path for period in periods for path in self._partials_of(period, batch_id, partials.schema)]
             self._refresh(self.spark.read.schema(partials.schema).parquet(*folders), periods)
 
     def result(self) -> DataFrame:
@@ -137,9 +138,10 @@ class RunningTotals(BatchwiseJob):
 
     def _refresh(self, partials: DataFrame, periods: Sequence[str]) -> None:
         """Replace the results of the periods, given all partial results that they have had so far."""
-        replace_partitions(self._finish(partials).selectExpr("*", self._period), self.result_path, "period")
+        totals = self._finish(partials).selectExpr("*", self._period)
+        replace_partitions(gathered(totals, "period"), self.result_path, "period")
 
-    def _gather(self, period: str, batch_id: int, schema: StructType) -> list[str]:
+    def _partials_of(self, period: str, batch_id: int, schema: StructType) -> list[str]:
         """The folders that hold a period's partial results: its last subtotal, and the batches since.
 
         Once there are many they are added up to a new subtotal, so a batch costs no more late in a period than early.
