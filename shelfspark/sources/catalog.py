@@ -7,6 +7,7 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.storage.sizes import broadcast_if_small
@@ -70,8 +71,16 @@ def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     return Catalog(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, even one that was copied in with an old modification time.
+
+    By default Spark silently skips files that look a week older than the newest it has seen.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """One table of ``folder`` as a stream that picks up files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # A stream takes a plain path for a folder. The braces make it a pattern, which may also match a single file.
     return reader.parquet(table_path(folder, "{" + name + "}"))

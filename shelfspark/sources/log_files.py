@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark.functions.dates import Period
-from shelfspark.sources.catalog import FILES_PER_BATCH
+from shelfspark.sources.catalog import FILES_PER_BATCH, file_stream_reader
 
 # The hour that a line's file is named for, from its log_path.
 _HOUR_TEXT = "concat(left(substring_index(log_path, '/', -4), 11), left(substring_index(log_path, '.', -2), 2))"
@@ -34,7 +34,7 @@ def stream_log_files(
 
     A stream cannot number its rows; :func:`with_line_numbers` does that for each batch.
     """
-    return _raw_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch), root, families, None)
+    return _raw_lines(file_stream_reader(spark, files_per_batch), root, families, None)
 
 
 def with_line_numbers(batch: DataFrame, batch_id: int) -> DataFrame:

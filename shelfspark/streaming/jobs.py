@@ -144,7 +144,7 @@ class RunningTotals(BatchwiseJob):
     def _partials_of(self, period: str, batch_id: int, schema: StructType) -> list[str]:
         """The folders that hold a period's partial results: its last subtotal, and the batches since.
 
-        Once there are many they are added up to a new subtotal, so a batch costs no more late in a period than early.
+        Once there are many they are added up to a new subtotal, so a batch never has many folders to read.
         """
         home = f"{self._partials_path}/period={period}"
         numbers = defaultdict(list)

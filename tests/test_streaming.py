@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut up, ordered, and interrupted."""
 
+import os
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -126,6 +127,20 @@ def test_totals_start_from_the_beginning_when_their_position_is_gone(spark, tmp_
     assert run(files_per_batch=2) == [(2,)]
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    def run():
+        lines = read_table_stream(spark, str(tmp_path), "log_lines")
+        return rows(logs.disconnect_alerts(lines, str(tmp_path / "job")).catch_up(), "matches")
+
+    add_file(tmp_path, "log_lines", log("system", [DISCONNECT_LINE], 1))
+    assert run() == [(1,)]
+    add_file(tmp_path, "log_lines", log("system", [DISCONNECT_LINE], 2))
+    copied = tmp_path / "log_lines.parquet" / "001.parquet"
+    month_ago = copied.stat().st_mtime - 30 * 86_400
+    os.utime(copied, (month_ago, month_ago))
+    assert run() == [(2,)]
+
+
 def test_appended_rows_refuse_to_start_over_on_top_of_themselves(spark, tmp_path):
     add_file(tmp_path, "log_lines", [])
     (tmp_path / "job" / "result").mkdir(parents=True)
