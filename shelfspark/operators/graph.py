@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.storage.scratch import materialise, materialise_measured
-from shelfspark.storage.sizes import broadcast_if_small
+from shelfspark.storage.sizes import broadcast_if_small, is_small
 
 # Joins between two written tables. Each pass multiplies the distance covered by this number plus one.
 JUMPS_PER_PASS = 4
@@ -43,7 +43,8 @@ def find_roots(links: DataFrame) -> DataFrame:
 
     A root is an id without a row of its own. Nodes in or below a cycle reach none, and get a null root.
     """
-    links = materialise(links, "links")
+    if not is_small(links):
+        links = materialise(links, "links")
     pending = targets = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
     finished = []
     while True:
@@ -62,9 +63,12 @@ def find_roots(links: DataFrame) -> DataFrame:
         # The pending node nearest to a root always arrives, so a pass in which none does leaves only cycles.
         if counts["arrived"] in (0, counts["total"]):
             return known.selectExpr("node", "if(settled, root, NULL) AS root", "depth")
-        # Only nodes that are pointed at can be jumped over. Once they are few, a pass needs no shuffle.
-        pointed_at = known.join(pending.selectExpr("root AS node").distinct(), "node", "left_semi")
-        targets = broadcast_if_small(materialise(pointed_at, "links"))
+        targets = broadcast_if_small(known if is_small(known) else _pointed_at(known, pending))
+
+
+def _pointed_at(known: DataFrame, pending: DataFrame) -> DataFrame:
+    """The only nodes that can still be jumped over. Once they are few, a pass needs no shuffle."""
+    return materialise(known.join(pending.selectExpr("root AS node").distinct(), "node", "left_semi"), "links")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

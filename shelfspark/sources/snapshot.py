@@ -33,7 +33,8 @@ class CatalogError(ValueError):
 class Database:
     """A JDBC source with a table or view for each library table, in which lists and records are JSON text.
 
-    Each table is read over ``connections`` parallel connections, split by id.
+    Each table is read over ``connections`` parallel connections, split by id. These share no transaction, so for a
+    consistent snapshot point the load at a paused replica or a restored backup.
     """
 
     url: str = field(repr=False)

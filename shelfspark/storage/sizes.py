@@ -13,9 +13,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` is read from would fit into a broadcast."""
+    return input_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table, or a selection from it, for broadcast if its size allows. A larger one is shuffled."""
-    return F.broadcast(table) if input_bytes(table) <= BROADCAST_LIMIT_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from shelfspark.operators import graph
 from shelfspark.operators import scope as scopes
 from shelfspark.operators.scope import known_scope, org_closure, org_scope
+from shelfspark.storage import sizes
 from tests.support import UNITS, rows, values
 
 
@@ -15,7 +16,9 @@ def links(spark, pairs, *names):
     return spark.createDataFrame(pa.table(dict(zip(names, map(list, zip(*pairs))))))
 
 
-def test_roots_are_found_through_deep_chains_and_cycles_are_marked(spark):
+@pytest.mark.parametrize("broadcast_limit", [sizes.BROADCAST_LIMIT_BYTES, 0])
+def test_roots_are_found_through_deep_chains_and_cycles_are_marked(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     chance = random.Random(3)
     chain = chance.sample(range(1000, 5000), 700)
     parents = dict(zip(chain[1:], chain))
