@@ -1,5 +1,6 @@
 """The organisation tree, and the part of it that a feed covers."""
 
+import logging
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from shelfspark.sources.catalog import Catalog
 # Up to this many units, a scope is a list of ids that scans can filter on. Beyond it, it is a table to join.
 LISTED_UNITS_LIMIT = 10_000
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -42,15 +45,19 @@ def org_closure(catalog: Catalog) -> DataFrame:
 
 
 def org_scope(catalog: Catalog, organisation: str | int, *, ignore_case: bool = False) -> Scope:
-    """The scope of the units with this short name, or of the unit with this id."""
+    """The scope of the units with this short name, or of the unit with this id; empty if there is none."""
     tree = catalog.org_units.select("id", "parent_ou", _is_unit(organisation, ignore_case).alias("chosen"))
     listed = tree.limit(LISTED_UNITS_LIMIT + 1).collect()
     if len(listed) <= LISTED_UNITS_LIMIT:
         roots = {unit.id for unit in listed if unit.chosen}
-        return Scope(str(organisation), min(roots, default=None), _with_descendants(roots, listed))
-    chosen = tree.where("chosen").selectExpr("id AS ancestor_id")
-    units = org_closure(catalog).join(chosen, "ancestor_id").select("org_id").distinct()
-    return Scope(str(organisation), chosen.selectExpr("min(ancestor_id)").first()[0], units)
+        root, units = min(roots, default=None), _with_descendants(roots, listed)
+    else:
+        chosen = tree.where("chosen").selectExpr("id AS ancestor_id")
+        root = chosen.selectExpr("min(ancestor_id)").first()[0]
+        units = org_closure(catalog).join(chosen, "ancestor_id").select("org_id").distinct()
+    if root is None:
+        logger.warning("no unit is called %r, so its scope is empty", organisation)
+    return Scope(str(organisation), root, units)
 
 
 def known_scope(catalog: Catalog, organisation: str | int | None, *, ignore_case: bool = False) -> Scope:

@@ -44,7 +44,7 @@ class Settings:
     note_keyword: str = NOTE_KEYWORD
     backfill: Period
 
-    # Reports.
+    # Reports. Most cover ``days``; those that are read month by month cover ``months``.
     days: Period
     months: Period
     year_to_date: Period
@@ -63,7 +63,7 @@ class Settings:
     newest_count: int = 10
     most_lent_count: int = 100
 
-    # Analyses and forecasts.
+    # Analyses and forecasts. A forecast learns from what happened before its cut-off and predicts the rest.
     idle_since: date
     queue_since: date
     demand_cut_off: date
@@ -80,6 +80,7 @@ class Settings:
     first_expected_hour: datetime
     last_expected_hour: datetime
     job_days: Period | None = None
+    # The services of the census; by default, the active ones.
     services: tuple[str, ...] | None = None
     disconnect_limits: Limits = DISCONNECT_LIMITS
     null_response_minutes: int = NULL_RESPONSE_MINUTES

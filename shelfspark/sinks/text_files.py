@@ -8,6 +8,8 @@ from shelfspark.storage import files
 
 # Keeps every piece small enough for one task to read back whole.
 RECORDS_PER_PIECE = 250_000
+# What Spark leaves in a folder that it writes, or was stopped while writing.
+_OWN_NAMES = ("part-", "_", ".spark-staging-")
 
 
 def checked_name(part: str, meaning: str) -> str:
@@ -18,7 +20,13 @@ def checked_name(part: str, meaning: str) -> str:
 
 
 def write_pieces(lines: DataFrame, folder: str, **options: str) -> None:
-    """Write the column ``line`` as pieces that, joined in order, make the file. They replace an earlier run's."""
+    """Write the column ``line`` as pieces that, joined in order, make the file.
+
+    They replace the pieces of an earlier run. A path that holds anything else is refused rather than overwritten.
+    """
+    foreign = [name for name in files.children(lines.sparkSession, folder) if not name.startswith(_OWN_NAMES)]
+    if foreign:
+        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no piece of an earlier run")
     lines.select("line").write.mode("overwrite").options(maxRecordsPerFile=RECORDS_PER_PIECE, **options).text(folder)
 
 

@@ -101,6 +101,15 @@ def test_a_feed_without_records_still_gets_its_file(library, tmp_path):
     assert content(tmp_path / "Orders_all_time.csv") == "biblio_id,hold_count,holds_branch\n"
 
 
+def test_a_rerun_leaves_other_people_s_files_alone(library, tmp_path):
+    note = tmp_path / "Orders_20180220.csv" / "notes.txt"
+    note.parent.mkdir()
+    note.write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_daily(library(), "CONS", "20180220", str(tmp_path), feeds=["Orders"])
+    assert note.read_text() == "keep me"
+
+
 def test_a_rerun_replaces_the_date_s_file_and_awkward_text_stays_in_its_record(library, tmp_path, monkeypatch):
     def export(*barcodes):
         deleted = [copy(id, barcode=text, deleted=True, edit_date=at("2018-02-19")) for id, text in enumerate(barcodes)]
