@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     # Joins on a best-seller or a shared account rely on adaptive execution to split the hot partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and a hot key's rows compress well: ten times the rows can be twice the bytes.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 shuffle partitions Spark only keeps average block sizes, which would hide that partition.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # An export has more stages than the default cache of generated code holds.
