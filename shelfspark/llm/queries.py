@@ -1,20 +1,35 @@
 """Each operator applied to a whole table in a folder, with its usual parameters and reduced to a compact report."""
 
 import os
+from dataclasses import replace
+from itertools import cycle
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.bpe import encode_texts, load_vocabulary
 from shelfspark.llm.bpe_streams import Vocabulary
+from shelfspark.llm.html_text import extract_main_text
 from shelfspark.llm.language_id import identify_languages, learn_languages
+from shelfspark.llm.licenses import scan_licenses
+from shelfspark.llm.mixing import Recipe, mix_sources, word_count
+from shelfspark.llm.near_dedup import Likeness, near_duplicate_groups
 from shelfspark.llm.repetition import judge_quality
 from shelfspark.llm.substring_dedup import remove_repeated_passages
+from shelfspark.llm.top_k import quantise, top_inner_products
 from shelfspark.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
+from shelfspark.storage.scratch import materialise
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+USUAL_MIX = Recipe(weights=lambda sources: dict(zip(sources, cycle([3, 1, 2]))), volume=1.5, max_epochs=2)
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +57,12 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score", "bits_per_byte")
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each vector whose id is a multiple of 100, the ten others with the highest inner product."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantise("embedding").alias("vector"))
+    return top_inner_products(vectors.where("vec_id % 100 = 0"), vectors, k=10)
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     return encode_texts(read_table(spark, folder, "documents"), usual_vocabulary(), round_trip=True).select(
@@ -52,6 +73,24 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has one of three common license phrases, all its license labels, and the best confidence."""
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_table(spark, folder, "documents"), phrases=LICENSE_PHRASES).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.start").alias("first_word"),
+        F.array_max("phrases.start").alias("last_word"),
+        joined(F.col("phrases.label")).alias("base_labels"),
+        joined(F.concat("phrases.label", "licenses.label")).alias("labels"),
+        F.coalesce(F.array_max("licenses.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's repetition counts, whether it fails the two basic rules, and whether it passes all rules."""
     judged = judge_quality(read_table(spark, folder, "documents"))
@@ -60,6 +99,35 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed, "kept", F.concat_ws(",", "failed_rules").alias("failed_rules"))
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies at a similarity of 0.85, and whether it is the one that stays."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), Likeness(similarity=0.85))
+
+
+def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that the usual mix takes from each document, beside its source's size and target."""
+    # Only sizes are reported, so a hash stands in for each text. The row number tells repeated rows apart.
+    sized = read_table(spark, folder, "documents").select(
+        "doc_id",
+        "source",
+        F.xxhash64(*USUAL_MIX.identity).alias("identity"),
+        word_count("text").alias("size"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    sized = materialise(sized, "sizes")
+    mix = mix_sources(sized, replace(USUAL_MIX, identity=["identity"]), F.col("size"))
+    taken = sized.join(mix.rows.groupBy("row").agg(F.sum("size").alias("taken")), "row", "left")
+    # The plan has been checked to have a bounded number of sources.
+    targeted = taken.join(F.broadcast(mix.targets.withColumnRenamed("source", "of")), F.expr("source <=> of"))
+    return targeted.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the rule that fits it best, and whether it is allowed."""
     judged = judge_urls(read_table(spark, folder, "pages"), url_rules(spark, URL_RULES))
