@@ -59,10 +59,9 @@ class ContextTree:
             rows = np.flatnonzero(pending & (grams >> 8 * length > 0))
             wanted = _last_bytes(grams[rows], length)
             nodes, known = _find(self._contexts, wanted >> 8)
-            # A context that was never seen, or whose bytes are all excluded, is passed at no cost.
-            useful = known & (self._distinct[nodes] > excluded_distinct[rows])
-            rows, wanted, nodes = rows[useful], wanted[useful], nodes[useful]
-            escapes = self._distinct[nodes] - excluded_distinct[rows]
+            rows, wanted, nodes = rows[known], wanted[known], nodes[known]
+            # Where every byte of the context is excluded, the escape is certain and costs nothing.
+            escapes = np.maximum(self._distinct[nodes] - excluded_distinct[rows], 1)
             total = self._totals[nodes] - excluded_total[rows] + escapes
             places, seen = _find(self._grams, wanted)
             bits[rows] += np.log2(total / np.where(seen, self._counts[places], escapes))
