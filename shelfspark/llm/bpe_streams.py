@@ -7,7 +7,6 @@ list alone (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). T
 import codecs
 from array import array
 from collections.abc import Mapping, Sequence
-from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 import numpy as np
@@ -15,12 +14,15 @@ import pyarrow as pa
 import regex
 
 # The pieces that byte-level tokenizers cut text into. No token crosses from one piece into the next.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # How many characters beyond a piece the pattern may look. As many of a longer run show what kind of run it is.
 _PATTERN_REACH = 3
 # An encoder remembers the tokens of so many pieces, each of at most so many characters.
-_REMEMBERED_PIECES = 1 << 18
+_REMEMBERED_PIECES = 600_000
 _REMEMBERED_LENGTH = 32
+# The bytes that are added to the lookahead window before it is merged again.
+_WINDOW_STEP = 128
+_EDGE = -1
 
 
 class Vocabulary:
@@ -32,30 +34,45 @@ class Vocabulary:
         by_id = {id: token for token, id in tokens.items()} | {id: text.encode() for text, id in specials.items()}
         self.spellings = [by_id.get(id, b"") for id in range(max(by_id) + 1)]
         self.specials = dict(specials)
+        self.lookahead = sufficient_lookahead(merges)
         self._byte_ids = [tokens[bytes([byte])] for byte in range(256)]
-        self._ranks = {(tokens[left], tokens[right]): rank for rank, (left, right) in enumerate(merges)}
         self._merged = [tokens[left + right] for left, right in merges]
-        self.lookahead = sufficient_lookahead(merges)
+        # By the left id and then the right one. The extra last entry stands for the edge of the data.
+        self._ranks: list[dict[int, int]] = [{} for _ in range(len(self.spellings) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[tokens[left]][tokens[right]] = rank
 
     def merge(self, data: bytes) -> list[int]:
-        """The tokens of ``data`` taken alone: the earliest merge first, and the leftmost among equals."""
-        ids: list[int | None] = [*map(self._byte_ids.__getitem__, data), None]
-        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids)))
-        rank_of = self._ranks.get
-        queue = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(ids))) if rank is not None]
-        heapify(queue)
-        while queue:
-            rank, place = heappop(queue)
-            right = after[place]
-            if rank_of((ids[place], ids[right])) != rank:
-                continue
-            ids[place], ids[right] = self._merged[rank], None
-            after[place] = after[right]
-            before[after[right]] = place
-            for left, right in ((before[place], place), (place, after[place])):
-                if (rank := rank_of((ids[left], ids[right]))) is not None:
-                    heappush(queue, (rank, left))
-        return [id for id in ids if id is not None]
+        """The tokens of a few bytes taken alone: the earliest merge first, and the leftmost among equals."""
+        ranks_after, merged, never = self._ranks, self._merged, len(self._merged)
+        ids = [_EDGE, *map(self._byte_ids.__getitem__, data), _EDGE]
+        ranks = [ranks_after[left].get(right, never) for left, right in pairwise(ids)]
+        while (rank := min(ranks)) < never:
+            place = ranks.index(rank)
+            del ids[place], ranks[place]
+            ids[place] = token = merged[rank]
+            ranks[place - 1] = ranks_after[ids[place - 1]].get(token, never)
+            ranks[place] = ranks_after[token].get(ids[place + 1], never)
+        return ids[1:-1]
+
+    def advance(self, data: bytes) -> tuple[list[int], bytes]:
+        """Slide a window over the start of a piece. Gives the tokens that are stable, and the bytes after them."""
+        stable, window = [], b""
+        for start in range(0, len(data), _WINDOW_STEP):
+            window += data[start : start + _WINDOW_STEP]
+            for id in self.merge(window):
+                if len(window) - len(self.spellings[id]) < self.lookahead:
+                    break
+                stable.append(id)
+                window = window[len(self.spellings[id]) :]
+        return stable, window
+
+    def finish(self, data: bytes) -> list[int]:
+        """The tokens of a piece, or of the rest of one, of any length."""
+        if len(data) <= _WINDOW_STEP:
+            return self.merge(data)
+        stable, window = self.advance(data)
+        return stable + self.merge(window)
 
 
 def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
@@ -73,14 +90,19 @@ def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
     return max(reach.values())
 
 
+def _pieces(text: str) -> list[str]:
+    # Letting other threads run between pieces would cost a third of the time.
+    return _PIECE.findall(text, concurrent=False)
+
+
 class _PieceTokens(dict):
     """The packed token ids of whole pieces, of which a bounded number is remembered."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._merge = vocabulary.merge
+        self._finish = vocabulary.finish
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._merge(piece.encode())).tobytes()
+        packed = array("i", self._finish(piece.encode())).tobytes()
         if len(piece) <= _REMEMBERED_LENGTH:
             if len(self) >= _REMEMBERED_PIECES:
                 self.clear()
@@ -108,15 +130,16 @@ class Encoder:
         *closed, rest = self._specials.split(self.tail + chunk)
         packed = []
         for text, special in zip(closed[0::2], closed[1::2]):
-            packed += [self._finish(PIECES.findall(text)), array("i", [self._vocabulary.specials[special]])]
-        pieces, start = PIECES.findall(rest), len(rest)
+            packed += [self._finish(_pieces(text)), array("i", [self._vocabulary.specials[special]])]
+        pieces, start = _pieces(rest), len(rest)
         certain = len(rest) if final else len(rest) - self._margin
         while pieces and start > certain:
             start -= len(pieces.pop())
         packed.append(self._finish(pieces))
         if certain - start > 2 * _PATTERN_REACH:
-            packed.append(self._extend(rest[start : certain - _PATTERN_REACH]))
-            start = certain - _PATTERN_REACH
+            unfinished, start = rest[start : certain - _PATTERN_REACH], certain - _PATTERN_REACH
+            stable, self.window = self._vocabulary.advance(self.window + unfinished.encode())
+            packed.append(array("i", stable))
         self.tail = rest[start:]
         return np.frombuffer(b"".join(packed), np.int32)
 
@@ -124,22 +147,10 @@ class Encoder:
         """The tokens of complete pieces, the first of which ends the one in the window, if there is one."""
         first = b""
         if pieces and self.window:
-            first = array("i", self._vocabulary.merge(self.window + pieces[0].encode())).tobytes()
+            first = array("i", self._vocabulary.finish(self.window + pieces[0].encode())).tobytes()
             pieces, self.window = pieces[1:], b""
         return first + b"".join(map(self._tokens_of.__getitem__, pieces))
 
-    def _extend(self, text: str) -> array:
-        """Add to the unfinished piece, and take out its tokens that have a full lookahead behind them."""
-        data, stable, done = self.window + text.encode(), array("i"), 0
-        for id in self._vocabulary.merge(data):
-            end = done + len(self._vocabulary.spellings[id])
-            if end + self._vocabulary.lookahead > len(data):
-                break
-            stable.append(id)
-            done = end
-        self.window = data[done:]
-        return stable
-
 
 class Decoder:
     """Takes token ids in chunks of any size, and gives out each character as soon as its last byte has come.
