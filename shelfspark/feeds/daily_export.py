@@ -10,10 +10,11 @@ from shelfspark.feeds.title_cache import read_title_cache, refresh_title_cache
 from shelfspark.functions.dates import parse_run_date
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
 from shelfspark.operators.scope import known_scope
-from shelfspark.operators.tables import summarise, union_all
+from shelfspark.operators.tables import union_all
 from shelfspark.session import run_together
-from shelfspark.sinks.csv_feed import CsvDialect, write_csv_feed
+from shelfspark.sinks.csv_feed import CsvDialect, write_csv_feed, write_listed_csv_feed
 from shelfspark.sinks.run_log import RunLog
+from shelfspark.sinks.text_files import check_target
 from shelfspark.sources.catalog import Catalog
 
 FEEDS = ("Items", "Circs", "Holds", "Metarecords", "Orders", "Bibs")
@@ -58,12 +59,7 @@ def export_all_time(
 
     Returns one row per written file with the number and size of its records, not counting the header.
     """
-    return summarise(
-        _export(catalog, organisation, None, output, feeds, excluded_modifiers, snapshot_time, single_files),
-        "file_name",
-        record_count="count_if(NOT is_header)",
-        byte_count=f"sum(if(is_header, 0, octet_length(line) + {len(DAILY_CSV.line_end)}))",
-    )
+    return _export(catalog, organisation, None, output, feeds, excluded_modifiers, snapshot_time, single_files)
 
 
 def _export(
@@ -80,7 +76,9 @@ def _export(
     chosen = _chosen_feeds(feeds)
     scope = known_scope(catalog, organisation, ignore_case=True)
     selection = (catalog, scope, run_date, excluded_modifiers)
-    label = "all_time" if run_date is None else f"{run_date:%Y%m%d}"
+    label, deliver = ("all_time", write_csv_feed) if run_date is None else (f"{run_date:%Y%m%d}", write_listed_csv_feed)
+    for feed in chosen:
+        check_target(spark, f"{output}/{feed}_{label}.csv", single_file=single_files)
 
     def cached_titles() -> DataFrame:
         refresh_title_cache(catalog, scope, f"{output}/title_cache", snapshot_time, excluded_modifiers)
@@ -100,7 +98,7 @@ def _export(
         def write(feed: str) -> DataFrame:
             rows, name = builders[feed](), f"{feed}_{label}.csv"
             header = ",".join(rows.columns)
-            written = write_csv_feed(rows, f"{output}/{name}", header, DAILY_CSV, single_file=single_files)
+            written = deliver(rows, f"{output}/{name}", header, DAILY_CSV, single_file=single_files)
             log.append("wrote", name)
             return written
 

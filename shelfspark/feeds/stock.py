@@ -10,7 +10,7 @@ from shelfspark.operators.loans import with_lifetime_usage
 from shelfspark.operators.scope import Scope
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import with_code_name, with_unit_code
-from shelfspark.operators.titles import fallback_prices, list_price_cents, owned_titles, parsed_records, with_headings
+from shelfspark.operators.titles import list_price_cents, owned_titles, parsed_records, priced_titles, with_headings
 from shelfspark.sources.catalog import Catalog
 
 # Staff pass a note on to the receiver by putting this word in the note's title.
@@ -20,12 +20,26 @@ NOTE_WIDTH = 100
 AUTHOR_WIDTH = 50
 
 
-def stock_items_feed(catalog: Catalog, scope: Scope, note_keyword: str = NOTE_KEYWORD) -> DataFrame:
-    """Every undeleted copy in scope, circulating or not, with its price, last use, lifetime use and shelf mark."""
+def stock_records(catalog: Catalog) -> DataFrame:
+    """All that the item and title feeds take from each catalogue record. An export of both stores this once."""
+    return with_headings(parsed_records(catalog)).select(
+        *("bib_id", "deleted", "title", "edition", "pub_year", "publisher", "class_number"),
+        F.expr("get(simple_record.isbn, 0) AS isbn"),
+        F.expr(f"left(simple_record.author, {AUTHOR_WIDTH}) AS author"),
+        list_price_cents().alias("title_cents"),
+    )
+
+
+def stock_items_feed(
+    catalog: Catalog, scope: Scope, note_keyword: str = NOTE_KEYWORD, records: DataFrame | None = None
+) -> DataFrame:
+    """Every undeleted copy in scope, circulating or not, with its price, last use, lifetime use and shelf mark.
+
+    ``records`` may be the stored result of :func:`stock_records`, which saves parsing the catalogue.
+    """
+    titles = priced_titles(catalog) if records is None else records.select("bib_id", "isbn", "title_cents")
     copies = scope.restrict(all_copies(catalog), "circ_lib").where("NOT deleted")
-    titles = catalog.bib_records.selectExpr("id AS bib_id", "get(simple_record.isbn, 0) AS isbn")
-    priced_titles = titles.join(fallback_prices(catalog, copies), "bib_id", "left")
-    volumes = lookup_join(call_number_labels(catalog, trim_parts=True), priced_titles, "bib_id")
+    volumes = lookup_join(call_number_labels(catalog, trim_parts=True), titles, "bib_id")
     noted = copies.withColumn("note", F.substring(first_matching_note(note_keyword), 1, NOTE_WIDTH))
     named = with_code_name(with_unit_code(noted, catalog, "circ_lib", "branch"), catalog, "location", "left")
     return with_lifetime_usage(lookup_join(named, volumes, "volume_id"), catalog).select(
@@ -48,23 +62,24 @@ def stock_items_feed(catalog: Catalog, scope: Scope, note_keyword: str = NOTE_KE
     )
 
 
-def stock_titles_feed(catalog: Catalog, scope: Scope) -> DataFrame:
-    """Every undeleted title owned in scope, with its first ISBN, headings, year, list price and item type."""
-    undeleted = catalog.with_tables(bib_records=catalog.bib_records.where("NOT deleted"))
-    records = with_headings(parsed_records(undeleted, owned_titles(catalog, scope)))
+def stock_titles_feed(catalog: Catalog, scope: Scope, records: DataFrame | None = None) -> DataFrame:
+    """Every undeleted title owned in scope, with its first ISBN, headings, year, list price and item type.
+
+    ``records`` may be the stored result of :func:`stock_records`, which saves parsing the catalogue.
+    """
+    undeleted = (stock_records(catalog) if records is None else records).where("NOT deleted")
     return (
-        records.withColumn("price_cents", list_price_cents())
-        .drop("item_type")
+        undeleted.join(owned_titles(catalog, scope), "bib_id")
         .join(title_item_types(catalog, scope, live_only=True), "bib_id", "left")
         .selectExpr(
             "bib_id",
-            "get(simple_record.isbn, 0) AS isbn",
+            "isbn",
             "title",
-            f"left(simple_record.author, {AUTHOR_WIDTH}) AS author",
+            "author",
             "edition",
             "pub_year",
             "publisher",
-            "price_cents",
+            "title_cents AS price_cents",
             "item_type",
             "class_number",
         )

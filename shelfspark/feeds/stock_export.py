@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.feeds.stock import NOTE_KEYWORD, stock_holds_feed, stock_items_feed, stock_titles_feed
+from shelfspark.feeds.stock import NOTE_KEYWORD, stock_holds_feed, stock_items_feed, stock_records, stock_titles_feed
 from shelfspark.functions.dates import parse_run_date
 from shelfspark.operators.scope import known_scope
 from shelfspark.operators.tables import union_all
@@ -14,7 +14,7 @@ from shelfspark.sinks.run_log import RunLog
 from shelfspark.sinks.tagged_feed import BLANK, day, number, tagged_line, text
 from shelfspark.sinks.text_files import checked_name, write_file
 from shelfspark.sources.catalog import Catalog
-from shelfspark.storage.scratch import materialise_measured
+from shelfspark.storage.scratch import materialise, materialise_measured
 
 HEADER, TITLES, ITEMS, TRAILER = 1, 2, 3, 4
 
@@ -102,8 +102,9 @@ def export_stock_bundle(
         return stamped.select(F.expr(f"{section} AS section"), F.expr(f"{record_id} AS record_id"), tagged_line(layout))
 
     with RunLog(spark, f"{output}/run_log", f"stock export {organisation} {extracted}") as log:
-        titles = records(stock_titles_feed(catalog, scope), TITLES, "bib_id", TITLE_RECORD)
-        items = records(stock_items_feed(catalog, scope, note_keyword), ITEMS, "copy_id", ITEM_RECORD)
+        parsed = materialise(stock_records(catalog), "stock-titles")
+        titles = records(stock_titles_feed(catalog, scope, parsed), TITLES, "bib_id", TITLE_RECORD)
+        items = records(stock_items_feed(catalog, scope, note_keyword, parsed), ITEMS, "copy_id", ITEM_RECORD)
         body, counts = materialise_measured(
             titles.unionByName(items),
             "stock-records",

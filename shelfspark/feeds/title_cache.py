@@ -1,7 +1,13 @@
-"""An organisation's titles feed, stored between runs so that only new and edited records are parsed again."""
+"""An organisation's titles feed, stored between runs so that only new and edited records are parsed again.
 
+A version of the cache is a *base* table, which many versions share, and the rows that have changed since that was
+written. A refresh writes only those changes, until they are so many that a new base is the cheaper thing to read.
+"""
+
+import json
 from collections.abc import Collection
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,18 +17,30 @@ from shelfspark.operators.scope import Scope
 from shelfspark.operators.tables import empty_table
 from shelfspark.operators.titles import circulating_titles, title_metadata
 from shelfspark.sources.catalog import Catalog
-from shelfspark.storage.scratch import materialise
+from shelfspark.storage import files
+from shelfspark.storage.scratch import materialise_measured, write_measured
+from shelfspark.storage.sizes import broadcast_if_small
 from shelfspark.storage.versions import latest_version, new_version
 
 CACHE_SCHEMA = """
     biblio_id bigint, eans string, material_type string, title string, author string, series string, pub_date string,
     publisher_supplier string, price string, last_update timestamp_ntz"""
+# A new base is written once the changes since the last one amount to more than this share of its titles.
+CHANGES_PER_BASE = 0.2
+
+
+class _Manifest(NamedTuple):
+    """The version that holds a version's base, the titles in that, and the changes made since."""
+
+    base: str = ""
+    titles: int = 0
+    changes: int = 0
 
 
 def read_title_cache(spark: SparkSession, scope: Scope, folder: str) -> DataFrame:
     """The organisation's cached titles as of the last complete refresh; empty before the first."""
-    version = latest_version(spark, _cache_of(scope, folder))
-    return empty_table(spark, CACHE_SCHEMA) if version is None else spark.read.schema(CACHE_SCHEMA).parquet(version)
+    _, base, changes = _stored(spark, _cache_of(scope, folder))
+    return _titles(base, changes)
 
 
 def refresh_title_cache(
@@ -37,28 +55,72 @@ def refresh_title_cache(
     Deleted titles leave the cache. Titles in circulation that are then missing are ``added``, titles edited since
     their ``last_update`` are ``refreshed``, and both are stamped ``now``. All others are ``kept`` without a look at
     their record, even if they have lost their copies. The result is a new version, so a refresh that stops halfway
-    leaves the previous one in use.
+    leaves the previous one in use. A refresh that changes nothing writes nothing.
     """
-    spark = catalog.spark
-    changes = catalog.bib_records.selectExpr("id AS biblio_id", "deleted", "edit_date")
-    surviving = (
-        read_title_cache(spark, scope, folder)
-        .join(changes, "biblio_id", "left")
-        .where("deleted IS NOT TRUE")
-        .selectExpr("* EXCEPT (deleted, edit_date)", "if(last_update < edit_date, 'refreshed', 'kept') AS outcome")
-    )
-    outcomes = surviving.selectExpr("biblio_id AS bib_id", "outcome")
-    missing = circulating_titles(catalog, scope, excluded_modifiers).join(outcomes, "bib_id", "left_anti")
-    stale = outcomes.where("outcome = 'refreshed'").select("bib_id")
+    spark, home = catalog.spark, _cache_of(scope, folder)
+    manifest, base, changes = _stored(spark, home)
+    cached = _titles(base, changes)
     # Once written, the ids have a known size: a day's changes are broadcast, and the large records are not shuffled.
-    due = materialise(missing.unionByName(stale), "titles-due")
-    extracted = title_metadata(catalog, due).selectExpr(
+    due, counts = materialise_measured(
+        _due_titles(catalog, cached, circulating_titles(catalog, scope, excluded_modifiers)),
+        "titles-due",
+        titles="count(*)",
+        certain=f"count_if(outcome = 'removed' OR last_update IS DISTINCT FROM {moment_sql(now)})",
+    )
+    rewrite = manifest.changes + counts["titles"] > CHANGES_PER_BASE * manifest.titles
+    wanted = due.where("outcome <> 'removed'").selectExpr("biblio_id AS bib_id")
+    extracted = title_metadata(catalog, wanted, few=2 * counts["titles"] < manifest.titles).selectExpr(
         "bib_id AS biblio_id", "* EXCEPT (bib_id)", f"{moment_sql(now)} AS last_update"
     )
-    with new_version(spark, _cache_of(scope, folder)) as version:
-        surviving.where("outcome = 'kept'").drop("outcome").unionByName(extracted).write.mode("append").parquet(version)
-    stored = read_title_cache(spark, scope, folder)
-    return stored.join(surviving.select("biblio_id", "outcome"), "biblio_id", "left").fillna({"outcome": "added"})
+    # Only a repeated run finds titles due that already have its stamp. Most likely their values are the same as well.
+    if counts["certain"] or (counts["titles"] and not extracted.exceptAll(_among(cached, due, "left_semi")).isEmpty()):
+        updates = extracted.unionByName(due.where("outcome = 'removed'").select("biblio_id"), allowMissingColumns=True)
+        changes = updates if changes is None else _among(changes, due, "left_anti").unionByName(updates)
+        with new_version(spark, home) as version:
+            if rewrite:
+                titles = _among(cached, due, "left_anti").unionByName(extracted)
+                count = write_measured(titles, f"{version}/titles", titles="count(*)")["titles"]
+                manifest = _Manifest(version.rpartition("/")[2], count)
+            else:
+                changes.write.parquet(f"{version}/changes")
+                manifest = manifest._replace(changes=manifest.changes + counts["titles"])
+            files.write_new_text(spark, f"{version}/manifest.json", json.dumps(manifest._asdict()))
+        cached = read_title_cache(spark, scope, folder)
+    outcomes = broadcast_if_small(due.select("biblio_id", "outcome"))
+    return cached.join(outcomes, "biblio_id", "left").fillna({"outcome": "kept"})
+
+
+def _due_titles(catalog: Catalog, cached: DataFrame, circulating: DataFrame) -> DataFrame:
+    """The ``biblio_id``, ``outcome`` and present ``last_update`` of each title that is not simply kept."""
+    wanted = circulating.selectExpr("bib_id AS biblio_id", "true AS wanted")
+    records = catalog.bib_records.selectExpr("id AS biblio_id", "deleted", "edit_date")
+    outcome = """CASE WHEN last_update IS NULL OR deleted THEN if(wanted, 'added', 'removed')
+        WHEN last_update < edit_date THEN 'refreshed' END AS outcome"""
+    known = cached.select("biblio_id", "last_update").join(records, "biblio_id", "left")
+    outcomes = known.join(wanted, "biblio_id", "full").selectExpr("biblio_id", outcome, "last_update")
+    return outcomes.where("outcome IS NOT NULL")
+
+
+def _stored(spark: SparkSession, home: str) -> tuple[_Manifest, DataFrame, DataFrame | None]:
+    """The manifest, base and changes of the newest complete version. One without a manifest is a base by itself."""
+    version, read = latest_version(spark, home), spark.read.schema(CACHE_SCHEMA).parquet
+    if version is None:
+        return _Manifest(), empty_table(spark, CACHE_SCHEMA), None
+    if not files.exists(spark, f"{version}/manifest.json"):
+        return _Manifest(), read(version), None
+    manifest = _Manifest(**json.loads(files.read_text(spark, f"{version}/manifest.json")))
+    return manifest, read(f"{home}/{manifest.base}/titles"), read(f"{version}/changes") if manifest.changes else None
+
+
+def _titles(base: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """The base with the changes laid over it. A change without a stamp says that its title was removed."""
+    if changes is None:
+        return base
+    return _among(base, changes, "left_anti").unionByName(changes.where("last_update IS NOT NULL"))
+
+
+def _among(titles: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    return titles.join(broadcast_if_small(others.select("biblio_id")), "biblio_id", how)
 
 
 def _cache_of(scope: Scope, folder: str) -> str:

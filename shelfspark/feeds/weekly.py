@@ -14,9 +14,9 @@ from shelfspark.operators.scope import Scope, holding_branches, known_scope
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.operators.titles import clean_title_isbns
 from shelfspark.session import run_together
-from shelfspark.sinks.csv_feed import CsvDialect, write_csv_feed
+from shelfspark.sinks.csv_feed import CsvDialect, write_listed_csv_feed
 from shelfspark.sinks.run_log import RunLog
-from shelfspark.sinks.text_files import checked_name
+from shelfspark.sinks.text_files import check_target, checked_name
 from shelfspark.sources.catalog import Catalog
 from shelfspark.storage.sizes import broadcast_if_small
 
@@ -116,12 +116,15 @@ def export_weekly(
 def _export_scope(catalog: Catalog, scope: Scope, run_time: datetime, output: str, single_files: bool) -> DataFrame:
     spark = catalog.spark
     layouts = {"BRANCHDATA": (branch_feed, BRANCH_HEADER), "LENDINGDATA": (lending_feed, LENDING_HEADER)}
+    names = {prefix: f"{prefix}_{scope.organisation}_{run_time:%m%d%Y}.csv" for prefix in layouts}
+    for name in names.values():
+        check_target(spark, f"{output}/{name}", single_file=single_files)
     with RunLog(spark, f"{output}/{scope.organisation}_export_log", f"weekly export {run_time:%Y-%m-%d}") as log:
 
         def write(prefix: str) -> DataFrame:
-            (feed, header), name = layouts[prefix], f"{prefix}_{scope.organisation}_{run_time:%m%d%Y}.csv"
+            (feed, header), name = layouts[prefix], names[prefix]
             rows = feed(catalog, scope, run_time).drop("branch_id")
-            written = write_csv_feed(rows, f"{output}/{name}", header, WEEKLY_CSV, single_file=single_files)
+            written = write_listed_csv_feed(rows, f"{output}/{name}", header, WEEKLY_CSV, single_file=single_files)
             log.append("wrote", name)
             return written
 

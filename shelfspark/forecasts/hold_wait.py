@@ -1,8 +1,11 @@
-"""How long a new hold will wait for a copy."""
+"""How long a new hold will wait for a copy, and how much longer one that is waiting."""
 
-from datetime import date
+import math
+from datetime import date, datetime
+from typing import Any
 
 from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.forecasts.models import Forecast, fit_and_predict, with_track_record
@@ -13,37 +16,64 @@ from shelfspark.storage.scratch import materialise_measured
 
 # A target's record of waits is trusted as much as the general level once it has this many holds.
 PRIOR_HOLDS = 5
+# The least spread of ``ln(1 + days)`` that is assumed, however alike the known waits are.
+LEAST_SPREAD = 0.1
 _MICROSECONDS_PER_DAY = 86_400e6
 
 
-def forecast_hold_waits(catalog: Catalog, cut_off: date, *, include_waiting: bool = False) -> Forecast:
+def forecast_hold_waits(catalog: Catalog, cut_off: date) -> Forecast:
     """Predict the days from request to capture for the holds requested from the cut-off on.
 
     A ridge regression on ``ln(1 + days)`` learns from the holds captured before the cut-off: their type, their pickup
     library, and how many holds their target has had and how long those waited. It is scored by the mean absolute error
     of that logarithm, beside that of always predicting the median wait.
+    """
+    later = f"request_time >= {moment_sql(cut_off)} AND capture_time >= request_time"
+    predicted, past = _predict(catalog, cut_off, later, waited_until="capture_time")
+    predictions, scores = materialise_measured(
+        predicted.selectExpr("hold_id", "days AS actual_days", "expm1(greatest(prediction, 0)) AS predicted_days"),
+        "hold-wait-forecast",
+        error="avg(abs(log1p(predicted_days) - log1p(actual_days)))",
+        baseline_error=f"avg(abs({past['median'] or 0.0} - log1p(actual_days)))",
+    )
+    return Forecast("hold wait forecast", predictions, scores)
+
+
+def forecast_remaining_waits(catalog: Catalog, now: datetime) -> DataFrame:
+    """Each hold that has no copy yet, with its ``waited_days`` at ``now`` and its expected ``remaining_days``.
 
-    With ``include_waiting``, holds that have no copy yet get a prediction too. Their ``actual_days`` is null.
+    The regression of :func:`forecast_hold_waits` learns from all holds captured by now. Waits are taken to scatter
+    about its prediction by a log-logistic law, and the answer is the median of those that exceed the time already
+    waited. It therefore always lies in the future.
     """
-    start = moment_sql(cut_off)
-    usable = f"capture_time >= request_time AND (capture_time < {start} OR request_time >= {start})"
-    if include_waiting:
-        usable += f" OR request_time >= {start} AND capture_time IS NULL AND {UNFILLED}"
-    days = f"timestampdiff(MICROSECOND, request_time, capture_time) / double({_MICROSECONDS_PER_DAY})"
-    waits = catalog.hold_requests.where(usable).selectExpr(
+    waiting = f"request_time <= {moment_sql(now)} AND capture_time IS NULL AND {UNFILLED}"
+    predicted, past = _predict(catalog, now, waiting, waited_until=f"coalesce(capture_time, {moment_sql(now)})")
+    scale = max(past["spread"] or 0.0, LEAST_SPREAD) * math.sqrt(3) / math.pi
+    # Half of the waits beyond z are over at ln(1 + 2 exp(z)). The larger term is factored out against overflow.
+    larger = "greatest(prediction, label)"
+    median = f"{larger} + {scale} * ln(exp((prediction - {larger}) / {scale}) + 2 * exp((label - {larger}) / {scale}))"
+    return predicted.selectExpr("hold_id", "days AS waited_days", f"expm1({median}) - days AS remaining_days")
+
+
+def _predict(catalog: Catalog, cut_off: date, wanted: str, waited_until: str) -> tuple[DataFrame, dict[str, Any]]:
+    """The holds that meet ``wanted``, with a ``prediction`` of their ``label``, and figures on the training labels."""
+    training = f"capture_time >= request_time AND capture_time < {moment_sql(cut_off)}"
+    days = f"timestampdiff(MICROSECOND, request_time, {waited_until}) / double({_MICROSECONDS_PER_DAY})"
+    waits = catalog.hold_requests.where(f"{training} OR {wanted}").selectExpr(
         "id AS hold_id",
         "hold_type",
         "target",
         "pickup_lib",
-        f"request_time < {start} AS training",
-        f"{days} AS actual_days",
+        f"({training}) IS TRUE AS training",
+        f"{days} AS days",
         f"log1p({days}) AS label",
     )
     examples, past = materialise_measured(
-        with_track_record(waits, ["hold_type", "target"]),
+        with_track_record(waits, ["hold_type", "target"], "hold_id"),
         "hold-waits",
         mean="avg(if(training, label, NULL))",
         median="percentile_approx(if(training, label, NULL), 0.5)",
+        spread="stddev_pop(if(training, label, NULL))",
     )
     examples = examples.withColumn("usual", F.lit(past["mean"] or 0.0)).selectExpr(
         "*", "log1p(past_count) AS demand", f"(past_sum - past_count * usual) / (past_count + {PRIOR_HOLDS}) AS delay"
@@ -54,10 +84,4 @@ def forecast_hold_waits(catalog: Catalog, cut_off: date, *, include_waiting: boo
     else:
         model = GeneralizedLinearRegression(regParam=0.1)
         predicted = fit_and_predict(model, training, unseen, ["demand", "delay"], ["hold_type", "pickup_lib"])
-    predictions, scores = materialise_measured(
-        predicted.selectExpr("hold_id", "actual_days", "expm1(greatest(prediction, 0)) AS predicted_days"),
-        "hold-wait-forecast",
-        error="avg(abs(log1p(predicted_days) - log1p(actual_days)))",
-        baseline_error=f"avg(abs({past['median'] or 0.0} - log1p(actual_days)))",
-    )
-    return Forecast("hold wait forecast", predictions, scores)
+    return predicted, past

@@ -10,7 +10,8 @@ from shelfspark.forecasts.models import Forecast, fit_and_predict, with_track_re
 from shelfspark.functions.dates import moment_sql
 from shelfspark.operators.copies import with_copy
 from shelfspark.operators.loans import all_loans
-from shelfspark.operators.patrons import with_patron
+from shelfspark.operators.patrons import all_patrons
+from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
 from shelfspark.sources.catalog import Catalog
 from shelfspark.storage.scratch import materialise_measured
@@ -40,7 +41,10 @@ def forecast_late_returns(catalog: Catalog, cut_off: date, due_before: date) ->
         f"{training} AS training",
         "double(checkin_time IS NULL OR checkin_time > due_date) AS label",
     )
-    borrowed = with_patron(with_track_record(outcomes, ["patron_id"]), catalog, "patron_group_id")
+    # Archived loans have no patron, and may be most of all loans.
+    recorded = with_track_record(outcomes, ["patron_id"], "loan_id")
+    groups = all_patrons(catalog).select("patron_id", "patron_group_id")
+    borrowed = lookup_join(recorded, groups, "patron_id", spread_nulls_by="loan_id")
     examples, past = materialise_measured(
         with_copy(borrowed, catalog, "circ_modifier").drop("patron_id", "copy_id"),
         "loan-outcomes",

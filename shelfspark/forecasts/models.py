@@ -29,13 +29,14 @@ class Forecast:
         logger.info("%s: %s", self.name, self.scores)
 
 
-def with_track_record(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_track_record(examples: DataFrame, keys: Sequence[str], unique_key: str) -> DataFrame:
     """Add the ``past_count`` and ``past_sum`` of ``label`` over the training examples with the same keys.
 
     A training example is left out of its own record, or the model would learn to read the answer from it.
+    Examples with a null key have no record, and are dealt out by their ``unique_key``.
     """
     records = summarise(examples.where("training"), *keys, record_count="count(*)", record_sum="sum(label)")
-    return lookup_join(examples, records, keys).selectExpr(
+    return lookup_join(examples, records, keys, spread_nulls_by=unique_key).selectExpr(
         "* EXCEPT (record_count, record_sum)",
         "coalesce(record_count - int(training), 0) AS past_count",
         "coalesce(record_sum - if(training, label, 0), 0) AS past_sum",

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 _RECORD = "datafield array<struct<_tag: string, subfield: array<struct<_code: string, _VALUE: string>>>>"
 _XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
-_CDATA_OR_COMMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->"
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+# A comment or a processing instruction, unless it only stands within a CDATA section, which is the group.
+_ASIDE = rf"(?s)({_CDATA})|<!--.*?-->|<\?(?!(?i:xml)\s).*?\?>"
+# Declarations, then one element, and after that element's end tag nothing but white space.
+_ONE_ROOT = rf"(?s)\A(?:[^<]++|<[?!])*+<([^\s/>]++)(?:[^<]++|<(?!!|/\1\s*>)|{_CDATA})*+</\1\s*>[ \t\r\n]*\z"
 _SUBFIELD_END = r"</(?:[\w.-]+:)?subfield\s*>"
 
 
@@ -18,13 +22,13 @@ def marc_fields(xml: str) -> Column:
     """The data fields of the record in column ``xml``; null if it is absent or malformed.
 
     Spark's XML reader loses text that is only white space or that stands before a comment, and stops reading at the
-    end of the record. So comments go first, every subfield gets a closing mark that the pickers cut off again, and
-    text after the record is checked for here.
+    end of the record. So comments and processing instructions go first, every subfield gets a closing mark that the
+    pickers cut off again, and anything after the record is checked for here.
     """
     raw = F.col(xml)
-    uncommented = F.when(raw.contains("<!--"), F.regexp_replace(raw, _CDATA_OR_COMMENT, "$1")).otherwise(raw)
-    record = F.from_xml(F.regexp_replace(uncommented, _SUBFIELD_END, "|$0"), _RECORD, _XML_OPTIONS)
-    return F.when(F.expr(rf"endswith(trim(TRAILING ' \t\r\n' FROM {xml}), '>')"), record["datafield"])
+    plain = F.when(raw.contains("<!--") | raw.contains("<?"), F.regexp_replace(raw, _ASIDE, "$1")).otherwise(raw)
+    single = F.regexp_extract(plain, _ONE_ROOT, 0)
+    return F.from_xml(F.regexp_replace(single, _SUBFIELD_END, "|$0"), _RECORD, _XML_OPTIONS)["datafield"]
 
 
 def all_subfields(fields: str, tags: Sequence[str], code: str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Severities, numbered like the exit codes of monitoring plug-ins.
 OK, WARNING, CRITICAL = 0, 1, 2
+SEVERITY_NAMES = ("OK", "WARN", "CRIT")
 
 
 class Limits(NamedTuple):

@@ -17,7 +17,8 @@ def any_case(text: str) -> str:
 def without_accents(text: Column) -> Column:
     """The text decomposed canonically, less its combining marks."""
     decomposed = F.java_method(F.lit(_UNICODE_NORMALIZER), F.lit("decompose"), text, F.lit(False))
-    return F.when(F.isnotnull(text), F.regexp_replace(decomposed, r"\p{M}", ""))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{M}", "")).otherwise(text)
 
 
 def normalise_heading(text: Column, *, keep_first_comma: bool = False) -> Column:

@@ -88,13 +88,19 @@ def eligible_copies(
     return copies.join(shelves, "location_id")
 
 
-def holdable_copies(catalog: Catalog) -> DataFrame:
-    """The undeleted copies that can fill a hold: copy, shelf and status all allow it."""
-    copies = all_copies(catalog).where("holdable AND NOT deleted")
+def with_holdability(catalog: Catalog) -> DataFrame:
+    """All copies, as ``holdable`` only if they are undeleted, and copy, shelf and status all allow holds."""
+    copies = all_copies(catalog)
     for kind in ("location", "status"):
-        allowed = catalog.codes(kind).where("holdable").selectExpr(f"id AS {kind}_id")
-        copies = copies.join(allowed, f"{kind}_id", "left_semi")
-    return copies
+        codes = catalog.codes(kind).selectExpr(f"id AS {kind}_id", f"holdable AS {kind}_allows")
+        copies = copies.join(codes, f"{kind}_id", "left")
+    return copies.withColumn("holdable", F.expr("holdable AND NOT deleted AND location_allows AND status_allows"))
+
+
+def stocked_volumes(catalog: Catalog) -> DataFrame:
+    """Every volume with its number of holdable ``copies``, and the highest ``price`` among all its copies."""
+    stock = summarise(with_holdability(catalog), "volume_id", copies="count_if(holdable)", price="max(price)")
+    return all_volumes(catalog).join(stock, "volume_id", "left").fillna(0, ["copies"])
 
 
 def call_number_labels(catalog: Catalog, *, trim_parts: bool = False) -> DataFrame:

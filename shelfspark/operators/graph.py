@@ -87,16 +87,20 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest among the node and its neighbours."""
-    lowest = summarise(links, "high", lowest="min(low)").withColumnRenamed("high", "low")
+    lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
     return lookup_join(links, lowest, "low").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    joined = lookup_join(links, summarise(links, "high", lowest="min(low)"), "high", "inner")
+    joined = lookup_join(links, _lowest_neighbours(links), "high", "inner")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
+def _lowest_neighbours(links: DataFrame) -> DataFrame:
+    return broadcast_if_small(summarise(links, "high", lowest="min(low)"))
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node with a link downwards has no other link."""
     ends = links.selectExpr("stack(2, high, true, low, false) AS (node, downwards)")
@@ -105,9 +109,7 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _merge_within_tasks(links: DataFrame) -> DataFrame:
     """Replace the links in each task by direct links to the lowest id reachable within that task."""
-    capacity = NODES_PER_MERGE
 
-    # Defined here so that it is sent whole with the job, and executors need no copy of this package.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lower: dict[int, int] = {}
 
@@ -128,7 +130,7 @@ def _merge_within_tasks(links: DataFrame) -> DataFrame:
                 low, high = sorted(map(lowest, ends))
                 if low != high:
                     lower[high] = low
-                if len(lower) >= capacity:
+                if len(lower) >= NODES_PER_MERGE:
                     yield drain()
         yield drain()
 

@@ -9,16 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfspark.functions.dates import moment_sql
-from shelfspark.operators.copies import all_volumes, holdable_copies, per_volume, titled_copies
+from shelfspark.operators.copies import all_copies, all_volumes, stocked_volumes, titled_copies
 from shelfspark.operators.scope import Scope
 from shelfspark.operators.skew import lookup_join
-from shelfspark.operators.tables import summarise, union_all
+from shelfspark.operators.tables import summarise
 from shelfspark.operators.titles import owned_titles
 from shelfspark.sources.catalog import Catalog
 
 TARGET_KIND = "if(hold_type IN ('C', 'F', 'R'), 'C', hold_type)"
 # A hold that is still wanted, even if a copy has already been set aside for it.
 UNFILLED = "cancel_time IS NULL AND fulfillment_time IS NULL"
+# A title without a holdable copy counts as having a tenth of one, which lifts it to the top of the buying lists.
+RATIO = "if(copy_count = 0, hold_count * 10D, hold_count / copy_count) AS ratio"
 
 
 def scoped_holds(catalog: Catalog, scope: Scope, waiting_at: date | None = None) -> DataFrame:
@@ -59,28 +61,35 @@ def title_hold_demand(catalog: Catalog, scope: Scope) -> DataFrame:
     return demand.join(owned_titles(catalog, scope), "bib_id")
 
 
-def hold_copy_ratio(catalog: Catalog) -> DataFrame:
-    """Unfilled holds against holdable copies, for every title in demand.
+def unfilled_holds(catalog: Catalog) -> DataFrame:
+    """Unfilled ``holds`` by the title that they are for, with a row for each of a title's targets.
 
-    A title without a holdable copy counts as having a tenth of one, which lifts it to the top of the buying lists.
+    Holds are counted per target first. All targets that lead to a volume then meet the volumes in one join.
     """
     holds = catalog.hold_requests.where(UNFILLED).selectExpr(f"{TARGET_KIND} AS kind", "target")
-    volumes = all_volumes(catalog).selectExpr("'V' AS kind", "volume_id AS target", "bib_id")
-    copies = titled_copies(catalog).selectExpr("stack(2, 'C', copy_id, 'P', piece) AS (kind, target)", "bib_id")
-    titles = _lowest_titles(union_all([volumes, copies, _group_members(catalog)]))
-    resolved = (
-        summarise(holds, "kind", "target", holds="count(*)")
-        .join(titles, ["kind", "target"], "left")
-        .selectExpr("if(kind = 'T', target, bib_id) AS bib_id", "holds", "0 AS copies")
-        .where("bib_id IS NOT NULL")
-    )
-    holdable = per_volume(catalog, holdable_copies(catalog), copies="count(*)")
-    supply = holdable.selectExpr("bib_id", "0 AS holds", "copies")
-    return (
-        summarise(resolved.unionByName(supply), "bib_id", hold_count="sum(holds)", copy_count="sum(copies)")
-        .where("hold_count > 0")
-        .selectExpr("*", "if(copy_count = 0, hold_count * 10D, hold_count / copy_count) AS ratio")
+    copies = all_copies(catalog).selectExpr("stack(2, 'C', copy_id, 'P', piece) AS (kind, target)", "volume_id")
+    leads = copies.unionByName(_group_members(catalog).withColumnRenamed("bib_id", "member"), allowMissingColumns=True)
+    wanted = summarise(holds.where("target IS NOT NULL"), "kind", "target", holds="count(*)")
+    direct = wanted.where("kind IN ('T', 'V')").selectExpr(
+        "*", "if(kind = 'V', target, NULL) AS volume_id", "if(kind = 'T', target, NULL) AS member"
     )
+    led = lookup_join(leads, wanted, ["kind", "target"], "inner").unionByName(direct)
+    titled = lookup_join(led, all_volumes(catalog), "volume_id", spread_nulls_by="target")
+    titles = summarise(titled, "kind", "target", "holds", bib_id="min(coalesce(member, bib_id))")
+    return titles.where("bib_id IS NOT NULL").select("bib_id", "holds")
+
+
+def title_demand(catalog: Catalog) -> DataFrame:
+    """Every title in demand with its ``hold_count``, its holdable ``copy_count``, and the highest ``price`` paid."""
+    supply = stocked_volumes(catalog).select("bib_id", "copies", "price")
+    both = unfilled_holds(catalog).unionByName(supply, allowMissingColumns=True)
+    totals = summarise(both, "bib_id", hold_count="sum(holds)", copy_count="sum(copies)", price="max(price)")
+    return totals.where("hold_count > 0").fillna(0, ["copy_count"])
+
+
+def hold_copy_ratio(catalog: Catalog) -> DataFrame:
+    """Unfilled holds against holdable copies, for every title in demand. No copy counts as a tenth of one."""
+    return title_demand(catalog).selectExpr("* EXCEPT (price)", RATIO)
 
 
 def _group_members(catalog: Catalog) -> DataFrame:

@@ -42,6 +42,11 @@ def live_loans(catalog: Catalog) -> DataFrame:
     return all_loans(catalog).where("NOT aged")
 
 
+def live_loans_in(catalog: Catalog, period: Period | None, *times: str) -> DataFrame:
+    """The live loans that have one of the ``times`` in the period; all of them without a period."""
+    return live_loans(catalog.with_tables(circulations=catalog.loans_in(period, *times)) if period else catalog)
+
+
 def copy_usage(catalog: Catalog, run_date: date | None) -> DataFrame:
     """How much each copy was lent before the run date or, without one, ever. Copies without such a loan have no row.
 
@@ -99,9 +104,8 @@ def item_events(catalog: Catalog, period: Period | None = None, *, unconditional
     edit gives ``deleted`` if it is deleted, and an event for its status if that is in ``STATUS_EVENTS``.
     With ``unconditional``, every loan gives a check-in and every copy a deletion, whether or not they happened.
     """
-    loans, copies = live_loans(catalog), all_copies(catalog)
+    loans, copies = live_loans_in(catalog, period, "xact_start", "checkin_time"), all_copies(catalog)
     if period is not None:
-        loans = loans.where(period.covers("xact_start") | period.covers("checkin_time"))
         copies = copies.where(period.covers("edit_date"))
     returned, deleted = ("true", "true") if unconditional else ("checkin_time IS NOT NULL", "deleted")
     status_event = " ".join(f"WHEN {status} THEN '{event}'" for status, event in STATUS_EVENTS.items())

@@ -8,17 +8,29 @@ from pyspark.sql import functions as F
 RANKING_SHARDS = 256
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    *,
+    spread_nulls_by: str | None = None,
+) -> DataFrame:
     """Join rows to a table of any size that has few rows per key, leaving hot keys free to be split.
 
     Adaptive execution splits an oversized join partition only if both inputs come straight from a shuffle and no later
     step counts on the join's partitioning. That fails silently when the lookup was itself grouped by the key, or when
     the next join uses the same key. A private extra join column gives this join shuffles of its own in every plan.
+
+    Rows with a null key match nothing. Where they are many, ``spread_nulls_by`` names a column to deal them out by.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     types = dict(rows.dtypes)
-    route = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)}) AS _route"
-    return rows.selectExpr("*", route).join(lookup.selectExpr("*", route), [*keys, "_route"], how).drop("_route")
+    own = route = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    if spread_nulls_by:
+        own = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, hash({spread_nulls_by}), {route})"
+    routed = rows.selectExpr("*", f"{own} AS _route")
+    return routed.join(lookup.selectExpr("*", f"{route} AS _route"), [*keys, "_route"], how).drop("_route")
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int, *, unique_key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Titles: which ones an organisation has, and what their catalogue records say.
 
-Parsing a record costs far more than shuffling it, so the jobs narrow the catalogue to the titles they need first and
-then parse each record once.
+Each record is parsed once. A job that wants few titles narrows the catalogue to them first. One that wants most of them
+parses at the scan, so that only the extracted columns are shuffled and not the records, which are far larger.
 """
 
 from collections.abc import Collection, Sequence
@@ -24,7 +24,7 @@ from shelfspark.operators.copies import (
 from shelfspark.operators.scope import Scope
 from shelfspark.operators.skew import lookup_join
 from shelfspark.sources.catalog import Catalog
-from shelfspark.storage.sizes import spread
+from shelfspark.storage.sizes import broadcast_if_small, spread
 
 
 def circulating_titles(
@@ -74,16 +74,17 @@ def search_formats() -> Column:
     return F.expr(f"if(size({formats}) > 0, array_join(sort_array({formats}), ','), NULL)")
 
 
-def title_metadata(catalog: Catalog, titles: DataFrame) -> DataFrame:
+def title_metadata(catalog: Catalog, titles: DataFrame, *, few: bool = False) -> DataFrame:
     """Describe each of the titles from all occurrences of the fields in its record.
 
     A title whose record is missing or malformed keeps its row, with empty text for what the record would have given.
+    ``few`` says that the titles are a stored table, and a small part of the catalogue.
     """
 
     def text(tags: Sequence[str], code: str) -> Column:
         return F.concat_ws(" ", all_subfields("fields", tags, code))
 
-    described = parsed_records(catalog, titles).select(
+    described = parsed_records(catalog, broadcast_if_small(titles) if few else None).select(
         "bib_id",
         F.expr("array_join(simple_record.isbn, ',') AS eans"),
         search_formats().alias("material_type"),
@@ -140,16 +141,15 @@ def list_price_cents() -> Column:
     return cents(parse_price(first_subfield("fields", ["020"], "c")))
 
 
-def fallback_prices(catalog: Catalog, copies: DataFrame) -> DataFrame:
-    """``title_cents`` for just the titles of those copies that have no price of their own."""
-    unpriced = titles_of(catalog, copies.where("price IS NULL"))
-    return parsed_records(catalog, unpriced).select("bib_id", list_price_cents().alias("title_cents"))
+def priced_titles(catalog: Catalog) -> DataFrame:
+    """Each title's first ``isbn``, and the ``title_cents`` that its copies fall back on, from one scan."""
+    isbn = F.expr("get(simple_record.isbn, 0) AS isbn")
+    return parsed_records(catalog).select("bib_id", isbn, list_price_cents().alias("title_cents"))
 
 
 def item_prices(catalog: Catalog) -> DataFrame:
     """Every copy's price in cents: its own or, failing that, the one in its title's record."""
-    copies = all_copies(catalog)
-    return lookup_join(with_volume(copies, catalog), fallback_prices(catalog, copies), "bib_id").select(
+    return lookup_join(with_volume(all_copies(catalog), catalog), priced_titles(catalog), "bib_id").select(
         "copy_id",
         F.coalesce(cents("price"), "title_cents").alias("price_cents"),
         F.expr("CASE WHEN price IS NOT NULL THEN 'copy' WHEN title_cents IS NOT NULL THEN 'title' END AS price_source"),

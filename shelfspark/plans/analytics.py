@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.analytics import catalogue, estimates, libraries, reconciliation, stock
-from shelfspark.forecasts.hold_wait import forecast_hold_waits
+from shelfspark.forecasts.hold_wait import forecast_hold_waits, forecast_remaining_waits
 from shelfspark.forecasts.late_returns import forecast_late_returns
 from shelfspark.forecasts.models import Forecast
 from shelfspark.forecasts.title_demand import forecast_title_demand
@@ -82,9 +82,8 @@ def hold_wait_forecast(spark: SparkSession, source: str, settings: Settings = EX
 
 
 def waiting_hold_forecast(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
-    """The expected wait of each new hold that has no copy yet, to show to its patron."""
-    forecast = forecast_hold_waits(read_catalog(spark, source), settings.outcome_cut_off, include_waiting=True)
-    return _reported(forecast, settings).where("actual_days IS NULL").drop("actual_days")
+    """How long each hold without a copy has waited, and how many more days to expect, to show to its patron."""
+    return forecast_remaining_waits(read_catalog(spark, source), settings.snapshot_time)
 
 
 def late_return_risk(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.copies import all_copies, all_volumes, holdable_copies, open_order_lines, titled_copies
-from shelfspark.operators.holds import hold_copy_ratio
+from shelfspark.operators.copies import all_volumes, open_order_lines, stocked_volumes, titled_copies, with_holdability
+from shelfspark.operators.holds import RATIO, hold_copy_ratio, title_demand, unfilled_holds
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
 from shelfspark.operators.titles import display_records
 from shelfspark.sources.catalog import Catalog
+from shelfspark.storage.scratch import materialise
 
 
 def purchase_alerts(catalog: Catalog, least_ratio: float, labels: tuple[str, str]) -> DataFrame:
@@ -16,13 +17,15 @@ def purchase_alerts(catalog: Catalog, least_ratio: float, labels: tuple[str, str
 
     ``label_price`` is the highest price paid for a copy under that call number, ``title_price`` under any.
     """
-    label_prices = summarise(_priced_volumes(catalog), "bib_id", "label", label_price="max(price)")
-    titles = (
-        _in_demand(catalog, least_ratio)
-        .join(display_records(catalog), "bib_id")
-        .join(summarise(label_prices, "bib_id", title_price="max(label_price)"), "bib_id")
-    )
-    return lookup_join(label_prices.where(F.col("label").between(*labels)), titles, "bib_id", "inner").select(
+    demand = summarise(unfilled_holds(catalog), "bib_id", hold_count="sum(holds)")
+    wanted = lookup_join(stocked_volumes(catalog), demand, "bib_id", "inner")
+    # Only titles with holds are left. Both prices come from this table, so the stock is summed up just once.
+    stock = summarise(wanted, "bib_id", "hold_count", "label", copies="sum(copies)", label_price="max(price)")
+    shelf_marks = materialise(stock, "shelf-marks")
+    totals = summarise(shelf_marks, "bib_id", "hold_count", copy_count="sum(copies)", title_price="max(label_price)")
+    titles = totals.selectExpr("*", RATIO).where(F.col("ratio") >= least_ratio).join(display_records(catalog), "bib_id")
+    in_range = shelf_marks.where(F.col("label").between(*labels)).drop("hold_count")
+    return lookup_join(in_range, titles, "bib_id", "inner").select(
         "language",
         "label",
         "bib_id",
@@ -43,7 +46,7 @@ def popular_titles(catalog: Catalog, least_ratio: float) -> DataFrame:
     """Titles and authors with at least so many holds per copy. Duplicate records with the same ratio share a row."""
     volumes = summarise(all_volumes(catalog), "bib_id", volumes="count(*)")
     known_titles = display_records(catalog).join(volumes, "bib_id", "left")
-    titles = _in_demand(catalog, least_ratio).join(known_titles, "bib_id", "left")
+    titles = hold_copy_ratio(catalog).where(F.col("ratio") >= least_ratio).join(known_titles, "bib_id", "left")
     return summarise(
         titles, "title", "author", "ratio", record_count="count(*)", volume_count="coalesce(sum(volumes), 0)"
     ).select("title", "author", "record_count", "volume_count", "ratio")
@@ -58,28 +61,18 @@ def unmet_title_demand(catalog: Catalog, holds_per_copy: int = 2) -> DataFrame:
     if holds_per_copy < 1:
         raise ValueError("the goal must be at least one hold per copy")
     ordered = summarise(open_order_lines(catalog), "bib_id", "copy_id", lines="count(*)")
-    shelved = titled_copies(catalog, holdable_copies(catalog)).selectExpr("bib_id", "copy_id", "true AS counted")
+    holdable = titled_copies(catalog, with_holdability(catalog).where("holdable"))
+    shelved = holdable.selectExpr("bib_id", "copy_id", "true AS counted")
     on_order = summarise(
         ordered.join(shelved, ["bib_id", "copy_id"], "left"), "bib_id", on_order="sum(if(counted, 0, lines))"
     )
     needed = f"(hold_count + {holds_per_copy - 1:d}) div {holds_per_copy:d}"
     return (
-        hold_copy_ratio(catalog)
+        title_demand(catalog)
         .join(catalog.bib_records.selectExpr("id AS bib_id"), "bib_id")
         .join(on_order, "bib_id", "left")
         .fillna(0, ["on_order"])
-        .selectExpr("* EXCEPT (ratio)", f"{needed} - copy_count - on_order AS copies_to_buy")
+        .selectExpr("*", f"{needed} - copy_count - on_order AS copies_to_buy")
         .where("copies_to_buy > 0")
-        .join(summarise(_priced_volumes(catalog), "bib_id", price="max(price)"), "bib_id", "left")
         .selectExpr("* EXCEPT (price)", "CAST(copies_to_buy * price AS decimal(18,2)) AS cost")
     )
-
-
-def _in_demand(catalog: Catalog, least_ratio: float) -> DataFrame:
-    return hold_copy_ratio(catalog).where(F.col("ratio") >= least_ratio)
-
-
-def _priced_volumes(catalog: Catalog) -> DataFrame:
-    """Every volume with the highest ``price`` among its copies."""
-    prices = summarise(all_copies(catalog), "volume_id", price="max(price)")
-    return all_volumes(catalog).join(prices, "volume_id", "left")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfspark.functions.dates import Period
 from shelfspark.operators.copies import all_copies, with_volume
-from shelfspark.operators.loans import live_loans
+from shelfspark.operators.loans import live_loans_in
 from shelfspark.operators.patrons import all_patrons
 from shelfspark.operators.tables import (
     Ids,
@@ -80,7 +80,7 @@ def collection_circs(catalog: Catalog, period: Period, owning_libraries: Ids = N
 
 
 def _started(catalog: Catalog, period: Period) -> DataFrame:
-    return live_loans(catalog).where(period.covers("xact_start"))
+    return live_loans_in(catalog, period, "xact_start")
 
 
 def _monthly_by(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shelfspark.functions.dates import Period
-from shelfspark.operators.loans import FLAGGED_RENEWAL, live_loans
+from shelfspark.operators.loans import FLAGGED_RENEWAL, live_loans_in
 from shelfspark.operators.patrons import all_patrons
 from shelfspark.operators.tables import Ids, at_libraries, keep, summarise, summarise_monthly, with_unit_name
 from shelfspark.sources.catalog import Catalog
@@ -15,7 +15,7 @@ _SPELLED_OUT_ADDRESSES = f"transform(addresses, a -> struct({', '.join(f'a.{part
 
 def hourly_checkouts(catalog: Catalog, period: Period, libraries: Ids = None) -> DataFrame:
     """Checkouts per workstation, date and hour, for staffing the desks."""
-    loans = _desk_loans(catalog, libraries).where(period.covers("xact_start"))
+    loans = _desk_loans(catalog, libraries, period, "xact_start")
     slots = loans.selectExpr("library", "workstation", "date(xact_start) AS start_date", "hour(xact_start) AS hour")
     return summarise(slots, *slots.columns, loan_count="count(*)")
 
@@ -26,7 +26,7 @@ def hourly_checkins(catalog: Catalog, period: Period, receiving_libraries: Ids =
     A loan does not record the desk it came back to, so the library's count is shown for each of its workstations.
     The check-ins are counted first, and only the counts are repeated.
     """
-    returns = keep(live_loans(catalog), checkin_lib=receiving_libraries).where(period.covers("checkin_time"))
+    returns = keep(live_loans_in(catalog, period, "checkin_time"), checkin_lib=receiving_libraries)
     slots = returns.selectExpr("checkin_lib", "date(xact_start) AS start_date", "hour(checkin_time) AS hour")
     counted = with_unit_name(summarise(slots, *slots.columns, checkins="count(*)"), catalog, "checkin_lib", "library")
     desks = catalog.codes("workstation").selectExpr("owning_lib AS checkin_lib", "name AS workstation")
@@ -39,7 +39,7 @@ def desk_statistics(catalog: Catalog, period: Period | None = None, libraries: I
 
     A check-in is credited to the desk that made the loan. Without a period, the report covers all time.
     """
-    events = _desk_loans(catalog, libraries).selectExpr(
+    events = _desk_loans(catalog, libraries, period, "xact_start", "checkin_time").selectExpr(
         "library", "workstation", "stack(2, xact_start, true, checkin_time, false) AS (time, outgoing)"
     )
     monthly = summarise_monthly(
@@ -57,7 +57,7 @@ def desk_statistics(catalog: Catalog, period: Period | None = None, libraries: I
 
 def checkouts_by_type(catalog: Catalog, period: Period, libraries: Ids = None) -> DataFrame:
     """Each workstation's monthly loans, split into checkouts and renewals by the renewal flags."""
-    loans = _desk_loans(catalog, libraries).where(period.covers("xact_start"))
+    loans = _desk_loans(catalog, libraries, period, "xact_start")
     typed = loans.selectExpr("*", f"if({FLAGGED_RENEWAL}, 'RENEWAL', 'CHECKOUT') AS circ_type")
     return summarise_monthly(typed, "xact_start", "month", "library", "workstation", "circ_type", loan_count="count(*)")
 
@@ -67,7 +67,7 @@ def circs_by_patron_address(catalog: Catalog, period: Period, libraries: Ids = N
 
     A loan counts once at each distinct address of its patron, or at a blank address if none is known.
     """
-    loans = _desk_loans(catalog, libraries).where(period.covers("xact_start"))
+    loans = _desk_loans(catalog, libraries, period, "xact_start")
     homes = (
         summarise(loans, "patron_id", "library", loans="count(*)")
         .join(all_patrons(catalog), "patron_id", "left")
@@ -76,6 +76,7 @@ def circs_by_patron_address(catalog: Catalog, period: Period, libraries: Ids = N
     return summarise(homes, "library", *_ADDRESS, loan_count="sum(loans)")
 
 
-def _desk_loans(catalog: Catalog, libraries: Ids) -> DataFrame:
+def _desk_loans(catalog: Catalog, libraries: Ids, period: Period | None, *times: str) -> DataFrame:
     desks = catalog.codes("workstation").selectExpr("id AS workstation_id", "name AS workstation", "owning_lib")
-    return at_libraries(live_loans(catalog).join(desks, "workstation_id"), catalog, "owning_lib", libraries)
+    loans = live_loans_in(catalog, period, *times)
+    return at_libraries(loans.join(desks, "workstation_id"), catalog, "owning_lib", libraries)

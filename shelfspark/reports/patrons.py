@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import Period
 from shelfspark.operators.copies import UNCATALOGUED_VOLUME, with_copy, with_volume
-from shelfspark.operators.loans import live_loans
+from shelfspark.operators.loans import live_loans, live_loans_in
 from shelfspark.operators.patrons import EACH_CARD, all_patrons, with_patron
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import Ids, Names, at_libraries, keep, summarise, with_code_name
@@ -42,7 +42,7 @@ def open_loans(catalog: Catalog, due: Period, libraries: Ids = None, groups: Ids
 
 def open_precat_loans(catalog: Catalog, period: Period, lending_libraries: Ids = None) -> DataFrame:
     """The unreturned loans of uncatalogued items that started in the period, with their borrowers."""
-    loans = live_loans(catalog).where("checkin_time IS NULL").where(period.covers("xact_start"))
+    loans = live_loans_in(catalog, period, "xact_start").where("checkin_time IS NULL")
     lent = at_libraries(loans, catalog, "circ_lib", lending_libraries)
     items = with_copy(lent, catalog, "volume_id", "dummy_title", "dummy_author", how="inner")
     borrowed = with_patron(items.where(f"volume_id = {UNCATALOGUED_VOLUME}"), catalog, *_NAME, "cards")

@@ -7,11 +7,11 @@ records are rendered as columns and written as plain text.
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.sinks.text_files import write_file, write_pieces
-from shelfspark.storage.scratch import materialise
+from shelfspark.storage.scratch import materialise, measured
 
 
 @dataclass(frozen=True)
@@ -42,28 +42,38 @@ def write_csv_feed(
 ) -> DataFrame:
     """Write a header and the rows to ``path``, as one file or as a folder of pieces that starts with the header.
 
-    Returns what was written, as ``(file_name, is_header, line)``. Where possible that is read back from the pieces.
-    One large file cannot be read back in parallel, and unquoted text hides where a record ends; in those cases the
-    records are staged as a table first, and the file is written from that.
+    Returns one row with the ``file_name``, and the ``record_count`` and ``byte_count`` that were counted on the way.
     """
-    spark = rows.sparkSession
-    readable = not single_file and dialect.protected is None
-    lines = csv_lines(rows, dialect) if readable else materialise(csv_lines(rows, dialect), "csv-records")
-    first = spark.range(1, numPartitions=1).select(F.expr("true AS is_header"), F.lit(header).alias("line"))
-    records = first.unionByName(lines.selectExpr("false AS is_header", "line"))
-    write = write_file if single_file else write_pieces
-    write(records, path, lineSep=dialect.line_end)
-    written = _read_pieces(spark, path, dialect) if readable else records
-    return written.select(F.lit(path.rpartition("/")[2]).alias("file_name"), "is_header", "line")
-
-
-def _read_pieces(spark: SparkSession, folder: str, dialect: CsvDialect) -> DataFrame:
-    record = rf'((?:[^"\r\n]++|"[^"]*+")*+){dialect.line_end}'
-    split = spark.read.text(folder, wholetext=True).select(
-        F.expr("_metadata.file_name LIKE 'part-00000-%-c000.%' AS first_piece"),
-        F.posexplode(F.regexp_extract_all("value", F.lit(record))),
+    lines, written = measured(
+        csv_lines(rows, dialect),
+        record_count="count(*)",
+        byte_count=f"coalesce(sum(octet_length(line) + {len(dialect.line_end)}), 0)",
     )
-    return split.selectExpr("first_piece AND pos = 0 AS is_header", "col AS line")
+    _write(lines, path, header, dialect, single_file)
+    counts = (F.expr(f"{count}L AS {name}") for name, count in written.get.items())
+    return rows.sparkSession.range(1, numPartitions=1).select(_file_name(path), *counts)
+
+
+def write_listed_csv_feed(
+    rows: DataFrame, path: str, header: str, dialect: CsvDialect, *, single_file: bool = False
+) -> DataFrame:
+    """Like :func:`write_csv_feed`, but return all that was written, as ``(file_name, is_header, line)``.
+
+    A line break inside a text hides where a record ends, so the records are staged as a table and not read back.
+    """
+    records = _write(materialise(csv_lines(rows, dialect), "csv-records"), path, header, dialect, single_file)
+    return records.select(_file_name(path), "is_header", "line")
+
+
+def _write(lines: DataFrame, path: str, header: str, dialect: CsvDialect, single_file: bool) -> DataFrame:
+    first = lines.sparkSession.range(1, numPartitions=1).select(F.lit(True), F.lit(header))
+    records = first.toDF("is_header", "line").unionByName(lines.selectExpr("false AS is_header", "line"))
+    (write_file if single_file else write_pieces)(records, path, lineSep=dialect.line_end)
+    return records
+
+
+def _file_name(path: str) -> Column:
+    return F.lit(path.rpartition("/")[2]).alias("file_name")
 
 
 def _tidied(text: str) -> str:

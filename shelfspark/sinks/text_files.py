@@ -2,11 +2,12 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.sinks.joining import join_pieces
 from shelfspark.storage import files
 
-# Keeps every piece small enough for one task to read back whole.
+# Keeps every piece small enough for a receiver to load, or to fetch again, by itself.
 RECORDS_PER_PIECE = 250_000
 # What Spark leaves in a folder that it writes, or was stopped while writing.
 _OWN_NAMES = ("part-", "_", ".spark-staging-")
@@ -19,14 +20,24 @@ def checked_name(part: str, meaning: str) -> str:
     return part
 
 
+def check_target(spark: SparkSession, path: str, *, single_file: bool) -> None:
+    """Refuse a path that holds anything but an earlier delivery of the same form, which a new one may replace."""
+    if not files.exists(spark, path):
+        return
+    if files.is_folder(spark, path) == single_file:
+        found, wanted = ("a folder", "a single file") if single_file else ("a single file", "a folder of pieces")
+        raise FileExistsError(f"{path} is {found}, but {wanted} is asked for; move it away or keep to its form")
+    foreign = [] if single_file else [name for name in files.children(spark, path) if not name.startswith(_OWN_NAMES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is no piece of an earlier run")
+
+
 def write_pieces(lines: DataFrame, folder: str, **options: str) -> None:
     """Write the column ``line`` as pieces that, joined in order, make the file.
 
     They replace the pieces of an earlier run. A path that holds anything else is refused rather than overwritten.
     """
-    foreign = [name for name in files.children(lines.sparkSession, folder) if not name.startswith(_OWN_NAMES)]
-    if foreign:
-        raise FileExistsError(f"{folder} holds {foreign[0]}, which is no piece of an earlier run")
+    check_target(lines.sparkSession, folder, single_file=False)
     lines.select("line").write.mode("overwrite").options(maxRecordsPerFile=RECORDS_PER_PIECE, **options).text(folder)
 
 
@@ -37,6 +48,7 @@ def write_file(lines: DataFrame, path: str, **options: str) -> None:
     The file only gets its name once it is whole.
     """
     spark = lines.sparkSession
+    check_target(spark, path, single_file=True)
     with files.working_folder(spark, path.rpartition("/")[0]) as working:
         write_pieces(lines, f"{working}/pieces", **options)
-        files.publish(spark, files.join_pieces(spark, f"{working}/pieces"), path)
+        files.publish(spark, join_pieces(spark, f"{working}/pieces"), path)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, cached_property
+from functools import cache, cached_property, reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfspark.functions.dates import Period
+from shelfspark.sources.layout import LAYOUT_MARK, LOAN_DATE_COLUMNS, may_fall_in
 from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.storage import files
 from shelfspark.storage.sizes import broadcast_if_small
 
 # A stream works through a backlog in steps of this many files, each of which is saved before the next.
@@ -41,11 +45,29 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
-        self.table = cache(open_table)
+        self._stored = cache(open_table)
+
+    def table(self, name: str) -> DataFrame:
+        """One table, in its declared layout."""
+        return self._stored(name).drop(*LOAN_DATE_COLUMNS) if name == "circulations" else self._stored(name)
+
+    def loans_in(self, period: Period, *times: str) -> DataFrame:
+        """The loans that have one of the ``times`` (``xact_start`` or ``checkin_time``) in the period.
+
+        A snapshot skips different data for each time, so there each gets a scan of its own.
+        """
+        loans, tests = self._stored("circulations"), [period.covers(time) for time in times]
+        if not set(LOAN_DATE_COLUMNS).issubset(loans.columns):
+            return loans.where(reduce(or_, tests))
+        parts = []
+        for time, test in zip(times, tests):
+            parts.append(loans.where(may_fall_in(period, time) & test))
+            loans = loans.where(~test.eqNullSafe(True))
+        return reduce(DataFrame.union, parts).drop(*LOAN_DATE_COLUMNS)
 
     def with_tables(self, **tables: DataFrame) -> Catalog:
         """A catalog in which the given DataFrames take the place of the tables with their names."""
-        return Catalog(self.spark, lambda name: tables[name] if name in tables else self.table(name))
+        return Catalog(self.spark, lambda name: tables[name] if name in tables else self._stored(name))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -68,7 +90,13 @@ def table_path(folder: str, name: str) -> str:
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
     """The Parquet tables in ``folder``."""
-    return Catalog(spark, lambda name: spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
+
+    def open_table(name: str) -> DataFrame:
+        dated = name == "circulations" and files.exists(spark, f"{folder}/{LAYOUT_MARK}")
+        derived = [f"{column} date" for column in LOAN_DATE_COLUMNS if dated]
+        return spark.read.schema(", ".join([SCHEMAS[name], *derived])).parquet(table_path(folder, name))
+
+    return Catalog(spark, open_table)
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -83,4 +111,4 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, files_per_bat
     """One table of ``folder`` as a stream that picks up files as they are added to it."""
     reader = file_stream_reader(spark, files_per_batch).schema(SCHEMAS[name])
     # A stream takes a plain path for a folder. The braces make it a pattern, which may also match a single file.
-    return reader.parquet(table_path(folder, "{" + name + "}"))
+    return reader.parquet(table_path(folder, "{" + name + "}"), recursiveFileLookup=True)

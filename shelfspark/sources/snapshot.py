@@ -21,7 +21,9 @@ from pyspark.sql.types import (
 from shelfspark.operators.tables import union_all
 from shelfspark.session import run_together
 from shelfspark.sources.catalog import Catalog, read_catalog, table_path
+from shelfspark.sources.layout import LAYOUT_MARK, write_arranged
 from shelfspark.sources.schemas import LIBRARY_TABLES
+from shelfspark.storage import files
 from shelfspark.storage.versions import latest_version, new_version
 
 
@@ -52,7 +54,8 @@ def load_snapshot(spark: SparkSession, source: str | Database, target: str) -> s
     read = _read_database_table if isinstance(source, Database) else _read_file_table
     tables = dict(zip(names, run_together(spark, lambda name: read(spark, source, name), names)))
     with new_version(spark, target) as snapshot:
-        run_together(spark, lambda name: tables[name].write.parquet(table_path(snapshot, name)), names)
+        run_together(spark, lambda name: write_arranged(name, tables[name], table_path(snapshot, name)), names)
+        files.write_new_text(spark, f"{snapshot}/{LAYOUT_MARK}", "")
     return snapshot
 
 

@@ -1,16 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
-import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-_PIECE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
-_COPY_BUFFER_BYTES = 1 << 20
 
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
@@ -33,6 +30,26 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_path(spark, path))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    return bool(_file_system(spark, pattern).globStatus(_path(spark, pattern)))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    return _file_system(spark, path).isDirectory(_path(spark, path))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path with its scheme, as listings spell it."""
+    return _file_system(spark, path).makeQualified(_path(spark, path)).toString()
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI, by which a task can open it without the session."""
+    return _file_system(spark, path).makeQualified(_path(spark, path)).toUri().toASCIIString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     if not exists(spark, folder):
@@ -40,6 +57,18 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _file_system(spark, folder).listStatus(_path(spark, folder)))
 
 
+def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file in a folder, by name."""
+    entries = _file_system(spark, folder).listStatus(_path(spark, folder))
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    with closing(_file_system(spark, path).open(_path(spark, path))) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. Fails if the file is already there."""
     with closing(_file_system(spark, path).create(_path(spark, path), False)) as stream:
@@ -58,30 +87,33 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         store.delete(_path(spark, folder), True)
 
 
-def join_pieces(spark: SparkSession, folder: str) -> str:
-    """Concatenate the pieces that Spark wrote to ``folder``, in partition order, and return the joined file's path.
+def can_concatenate(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder's store can join files by itself, as HDFS can."""
+    return _file_system(spark, folder).hasPathCapability(_path(spark, folder), _CONCAT_CAPABILITY)
 
-    HDFS relinks the blocks without moving data. Other stores have the finished bytes streamed through one buffer.
-    """
-    numbered = [(match, name) for name in children(spark, folder) if (match := _PIECE_NAME.match(name))]
-    numbered.sort(key=lambda piece: [int(number) for number in piece[0].groups()])
-    pieces = [_path(spark, f"{folder}/{name}") for _, name in numbered]
-    joined = f"{folder}/joined"
-    store, hadoop = _file_system(spark, folder), spark._jvm.org.apache.hadoop
-    if pieces and store.hasPathCapability(_path(spark, folder), _CONCAT_CAPABILITY):
-        write_new_text(spark, joined, "")
-        store.concat(_path(spark, joined), _java_array(spark, hadoop.fs.Path, pieces))
-        return joined
-    with closing(store.create(_path(spark, joined), False)) as target:
-        for piece in pieces:
-            with closing(store.open(piece)) as source:
-                hadoop.io.IOUtils.copyBytes(source, target, _COPY_BUFFER_BYTES)
-    return joined
+
+def concatenate(spark: SparkSession, pieces: Sequence[str], target: str) -> None:
+    """Have the store join the pieces, if there are any, into the new file ``target``."""
+    write_new_text(spark, target, "")
+    if pieces:
+        paths = _java_array(spark, spark._jvm.org.apache.hadoop.fs.Path, [_path(spark, piece) for piece in pieces])
+        _file_system(spark, target).concat(_path(spark, target), paths)
 
 
 def publish(spark: SparkSession, finished: str, target: str) -> None:
-    """Give a finished file its final name in one step, so that readers see the old file or the new, never a part."""
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    context = hadoop.FileContext.getFileContext(_file_system(spark, target).getUri(), spark._jsc.hadoopConfiguration())
+    """Give a finished file or folder its final name in one step, so that readers never see a part of it.
+
+    A file replaces an older file of that name. A folder that has anything in it is never replaced.
+    """
+    hadoop, store = spark._jvm.org.apache.hadoop.fs, _file_system(spark, target)
+    store.mkdirs(_path(spark, target).getParent())
+    if store.getUri().getScheme() == "file" and not is_folder(spark, finished) and not is_folder(spark, target):
+        # Only this class renames a local file atomically, and does not leave the old file's checksum behind.
+        local = hadoop.LocalFileSystem()
+        local.initialize(store.getUri(), spark._jsc.hadoopConfiguration())
+        if not local.rename(_path(spark, finished), _path(spark, target)):
+            raise OSError(f"{finished} could not be renamed to {target}")
+        return
+    context = hadoop.FileContext.getFileContext(store.getUri(), spark._jsc.hadoopConfiguration())
     overwrite = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
     context.rename(_path(spark, finished), _path(spark, target), overwrite)

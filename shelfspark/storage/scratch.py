@@ -62,6 +62,18 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
 
 def materialise_measured(rows: DataFrame, purpose: str, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialise`, and also return the named SQL aggregates, gathered during the write itself."""
-    observation = Observation()
-    observed = rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    observed, observation = measured(rows, **measures)
     return materialise(observed, purpose), observation.get
+
+
+def write_measured(rows: DataFrame, path: str, /, **measures: str) -> dict[str, Any]:
+    """Write ``rows`` as a new Parquet table, and return the named SQL aggregates, gathered during the write itself."""
+    observed, observation = measured(rows, **measures)
+    observed.write.parquet(path)
+    return observation.get
+
+
+def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """The rows, and an observation that has the named SQL aggregates once they have been written."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark import read_catalog
-from shelfspark.forecasts.hold_wait import forecast_hold_waits
+from shelfspark.forecasts.hold_wait import forecast_hold_waits, forecast_remaining_waits
 from shelfspark.forecasts.late_returns import forecast_late_returns
 from shelfspark.forecasts.title_demand import forecast_title_demand
 from shelfspark.statements import statement
@@ -77,14 +77,23 @@ def test_late_returns_are_ranked_well_without_seeing_the_future(sample, stated):
     assert blind == pytest.approx({row[0]: row[2] for row in found})
 
 
-def test_a_waiting_hold_gets_the_forecast_that_it_would_get_once_captured(sample):
-    captured = dict(rows(forecast_hold_waits(sample, NEW_YEAR).predictions, "hold_id", "predicted_days"))
+def test_no_waiting_hold_is_promised_a_time_that_has_passed(spark, folder):
+    catalog = read_catalog(spark, str(folder))
+    waiting = catalog.hold_requests.where("coalesce(capture_time, fulfillment_time, cancel_time) IS NULL")
+    found = rows(forecast_remaining_waits(catalog, at("2024-06-17")))
+    assert [row[:1] for row in found] == rows(waiting.where("request_time <= '2024-06-17'"), "id")
+    assert all(waited >= 0 and 0 < remaining < math.inf for _, waited, remaining in found)
+
+
+def test_about_half_of_the_waiting_holds_are_captured_within_their_forecast(spark, data_root):
+    catalog, then = read_catalog(spark, str(data_root / "sf0.1")), at("2024-01-01")
     endings = ("capture_time", "fulfillment_time", "cancel_time")
-    undone = {ending: F.expr(f"if(request_time >= '2024-01-01', NULL, {ending})") for ending in endings}
-    earlier = sample.with_tables(hold_requests=sample.hold_requests.withColumns(undone))
-    forecast = forecast_hold_waits(earlier, NEW_YEAR, include_waiting=True)
-    waiting = dict(rows(forecast.predictions.where("actual_days IS NULL"), "hold_id", "predicted_days"))
-    assert {hold_id: waiting[hold_id] for hold_id in captured} == pytest.approx(captured)
+    undone = {ending: F.expr(f"if({ending} >= '{then}', NULL, {ending})") for ending in endings}
+    earlier = catalog.with_tables(hold_requests=catalog.hold_requests.withColumns(undone))
+    promised = dict(rows(forecast_remaining_waits(earlier, then), "hold_id", "remaining_days"))
+    captures = rows(catalog.hold_requests.where(f"capture_time >= '{then}'"), "id", "capture_time")
+    in_time = [(time - then).total_seconds() / 86_400 <= promised[id] for id, time in captures if id in promised]
+    assert len(in_time) > 100 and 0.35 < fmean(in_time) < 0.65
 
 
 def test_every_row_of_damaged_tables_gets_a_finite_forecast(spark, folders, stated):

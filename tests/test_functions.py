@@ -100,6 +100,15 @@ def test_subfields_keep_their_text_exactly(spark):
         (marc(("100", "ax")), []),
         (marc(("245", "ax"))[:-4], None),
         (marc(("245", "ax")) + "junk", None),
+        (marc(("245", "ax")) * 2, None),
+        (marc(("245", "ax")) + "</record>", None),
+        (marc(("245", "ax")) + "<x>", None),
+        (marc(("245", "ax")) + "junk>", None),
+        (marc(("245", "ax")) + "<?xml version='1.0'?>", None),
+        (marc(("245", "aa<?p i?>b")), ["ab"]),
+        (f"<?xml version='1.0'?><!-- <a> -->{marc(('245', 'ax'))} <!-- </record> --><?p i?>\n", ["x"]),
+        (marc(("245", "a<![CDATA[</record><?p?>]]>")), ["</record><?p?>"]),
+        (marc(*[("500", "anote")] * 20_000, ("245", "ax")), ["x"]),
         (marc(("245", "aR & D")), None),
         ("", None),
         (None, None),

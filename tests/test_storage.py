@@ -7,6 +7,7 @@ import pytest
 from shelfspark import read_catalog
 from shelfspark.operators.tables import with_unit_name
 from shelfspark.session import configured
+from shelfspark.sinks import joining
 from shelfspark.sinks.run_log import RunLog, read_run_log
 from shelfspark.storage import files, scratch, sizes
 from tests.support import rows
@@ -43,17 +44,20 @@ def test_temporary_scratch_removes_its_own_tables_and_nothing_else(spark):
     assert lasting.count() == 3
 
 
-@pytest.mark.parametrize("store_concatenates", [False, True])
-def test_pieces_are_joined_by_number_not_by_name(spark, tmp_path, monkeypatch, store_concatenates):
-    if store_concatenates:
+@pytest.mark.parametrize("store", ["mounted", "concatenating", "with one writer"])
+def test_pieces_are_joined_by_number_not_by_name(spark, tmp_path, monkeypatch, store):
+    if store == "with one writer":
+        monkeypatch.setattr(joining, "_MOUNTED", ())
+    if store == "concatenating":
         raw = files._file_system(spark, str(tmp_path)).getRawFileSystem()
         monkeypatch.setattr(files, "_file_system", lambda *_: raw)
     pieces = {"99999-x-c999": "a", "99999-x-c1000": "b", "100000-x-c000": "c"}
     for name, text in pieces.items():
         (tmp_path / f"part-{name}.txt").write_text(text)
     (tmp_path / "_SUCCESS").write_text("not a piece")
-    files.publish(spark, files.join_pieces(spark, str(tmp_path)), str(tmp_path / "whole"))
-    assert (tmp_path / "whole").read_text() == "abc"
+    files.write_new_text(spark, str(tmp_path / "whole"), "an earlier delivery")
+    files.publish(spark, joining.join_pieces(spark, str(tmp_path)), str(tmp_path / "whole"))
+    assert (tmp_path / "whole").read_text() == files.read_text(spark, str(tmp_path / "whole")) == "abc"
 
 
 @pytest.mark.parametrize(
