@@ -1,4 +1,4 @@
-"""The command line: ``shelfspark list`` and ``shelfspark run JOB SOURCE``."""
+"""The command line: ``shelfspark list``, ``shelfspark run JOB SOURCE`` and ``shelfspark check SOURCE``."""
 
 import argparse
 import inspect
@@ -8,20 +8,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.functions.numbers import OK
+from shelfspark.functions.numbers import OK, SEVERITY_NAMES
+from shelfspark.monitoring.status import current_rows
 from shelfspark.plans import analytics, extracts, feeds, monitoring, reports, streams
 from shelfspark.plans.settings import Settings
 from shelfspark.session import build_session
-from shelfspark.storage.scratch import shared_folder, temporary_scratch
+from shelfspark.storage.scratch import CHECKPOINT_SETTING, materialise, shared_folder, temporary_scratch
 from shelfspark.storage.versions import latest_version
 
 logger = logging.getLogger(__name__)
 
-# The exit code of a job that could not be run to its end.
+# The exit code of a mistaken command, and of a job that could not be run to its end. Python's and argparse's own
+# codes are 1 and 2, which a monitoring system would take for a warning and for a critical alert.
 FAILED = 3
+OUTPUT_NAME = "shelfspark-output"
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
 
@@ -33,6 +37,11 @@ JOBS: dict[str, Job] = {
 }
 
 
+class _Parser(argparse.ArgumentParser):
+    def error(self, message: str) -> NoReturn:
+        self.exit(FAILED, f"{self.format_usage()}{self.prog}: error: {message}\n")
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run a command and return its exit code."""
     parser = _parser()
@@ -52,50 +61,57 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         return _run(options, settings)
     except Exception:
-        # Python's own exit code for a crash is 1, which a monitoring system would take for a mere warning.
         logger.exception("%s failed", options.job)
         return FAILED
 
 
 def _run(options: argparse.Namespace, settings: Settings) -> int:
     spark = build_session(f"shelfspark {options.job}")
-    settings = replace(settings, output=settings.output or f"{shared_folder(spark)}/shelfspark-output")
+    settings = replace(settings, output=settings.output or _default_output(spark))
     logger.info("output folder: %s", settings.output)
     with temporary_scratch(spark):
-        result = JOBS[options.job](spark, _tables(spark, options.source), settings).where(options.where)
+        result = JOBS[options.job](spark, _tables(spark, options.source), settings)
+        if options.command == "check":
+            return _print_checks(result)
+        result = result.where(options.where)
+        if options.save and options.exit_with_severity:
+            result = materialise(result, "result")
         if options.save:
             result.write.format(options.format).options(header=True, escape='"').save(options.save)
-        else:
+        elif not options.exit_with_severity:
             result.show(options.rows, truncate=60)
-        return _worst_severity(result) if options.exit_with_severity else 0
+        return _print_status(options.job, current_rows(result, settings.now)) if options.exit_with_severity else 0
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfspark", description="Feeds, reports and monitoring for libraries.")
+    parser = _Parser(prog="shelfspark", description="Feeds, reports and monitoring for libraries.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job")
-    run.add_argument("source", help="folder of the input tables, or of their snapshots")
-    run.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of settings")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override one setting")
+    check = commands.add_parser("check", help="print a status line per check, and exit with the worst severity")
+    check.set_defaults(job=monitoring.monitoring_status_run.__name__)
+    for command in (run, check):
+        command.add_argument("source", help="folder of the input tables, or of their snapshots")
+        command.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of settings")
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override one setting")
     run.add_argument("--where", default="true", metavar="CONDITION", help="keep only the result rows that meet it")
     run.add_argument("--save", metavar="PATH", help="write the result to this new folder instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="format for --save")
     run.add_argument("--rows", type=int, default=20, help="rows to show")
-    run.add_argument("--exit-with-severity", action="store_true", help="exit with the result's worst severity")
+    run.add_argument("--exit-with-severity", action="store_true", help="print and exit with the current severity")
     return parser
 
 
 def _settings(file: Path | None, overrides: Sequence[str]) -> Settings:
-    """Today's settings, overridden by the file's and then by the command line's."""
+    """The settings of a run at the time ``now``, overridden by the file's and then by the command line's."""
     values = tomllib.loads(file.read_text(encoding="utf-8")) if file else {}
     for override in overrides:
         name, equals, value = override.partition("=")
         if not equals:
             raise ValueError(f"expected NAME=VALUE, not {override!r}")
         values[name] = value
-    return Settings.at(datetime.now()).updated(values)
+    return Settings.at(Settings.at(datetime.now()).updated(values).now).updated(values)
 
 
 def _tables(spark: SparkSession, source: str) -> str:
@@ -103,7 +119,21 @@ def _tables(spark: SparkSession, source: str) -> str:
     return source if source.startswith("jdbc:") else latest_version(spark, source) or source
 
 
-def _worst_severity(result: DataFrame) -> int:
-    if "severity" not in result.columns:
-        return OK
-    return result.selectExpr(f"coalesce(max(severity), {OK})").first()[0]
+def _default_output(spark: SparkSession) -> str:
+    """A folder that the next run will find again: in the shared one or, on a single machine without one, right here."""
+    if spark.sparkContext.master.startswith("local") and not spark.conf.get(CHECKPOINT_SETTING, None):
+        return str(Path(OUTPUT_NAME).resolve())
+    return f"{shared_folder(spark)}/{OUTPUT_NAME}"
+
+
+def _print_checks(checks: DataFrame) -> int:
+    findings = sorted(checks.collect(), key=lambda check: (check.checked_at, -check.severity, check.check_name))
+    print(*(check.status_line for check in findings), sep="\n")
+    return max(check.severity for check in findings)
+
+
+def _print_status(job: str, current: DataFrame) -> int:
+    severity = "severity" if "severity" in current.columns else OK
+    worst, alerts = current.selectExpr(f"coalesce(max({severity}), {OK})", f"count_if({severity} > {OK})").first()
+    print(f"{SEVERITY_NAMES[worst]} {job}: {alerts} current alerts")
+    return worst

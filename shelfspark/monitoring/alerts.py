@@ -118,11 +118,22 @@ def worker_saturation(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_line_severity(lines: DataFrame) -> DataFrame:
+    """Add the highest ``severity`` that the alerts on lost processes and worker pools give each line."""
+    grade = f"CASE WHEN {LOST_PROCESS} OR {_POOL_FULL} THEN {CRITICAL} WHEN {_POOL_BUSY} THEN {WARNING} ELSE {OK} END"
+    return with_worker_load(lines).selectExpr("* EXCEPT (used, maximum)", f"{grade} AS severity")
+
+
 def count_service_lines(lines: DataFrame) -> DataFrame:
-    """Statistics lines per hour: all of them, and those that report a lost process or a busy or full pool."""
+    """:func:`count_service_reports` for each hour of the statistics log."""
+    return count_service_reports(hourly_lines(lines.where("family = 'stats'")), "hour_start")
+
+
+def count_service_reports(statistics: DataFrame, per: str) -> DataFrame:
+    """Count statistics lines: all of them, and those that report a lost process or a busy or full pool."""
     return summarise(
-        with_worker_load(hourly_lines(lines.where("family = 'stats'"))),
-        "hour_start",
+        with_worker_load(statistics),
+        per,
         line_count="count(*)",
         lost_lines=f"count_if({LOST_PROCESS})",
         saturated_lines=f"count_if({_POOL_BUSY})",
@@ -138,11 +149,11 @@ def expected_hours(spark: SparkSession, first: datetime, last: datetime) -> Data
     return hours.selectExpr(f"timestamp({moment_sql(start)} + id * INTERVAL 1 HOUR) AS hour_start", *counts)
 
 
-def grade_service_health(counts: DataFrame) -> DataFrame:
+def grade_service_health(counts: DataFrame, per: str = "hour_start") -> DataFrame:
     """Give each hour the severity of its worst line. An hour without lines is a warning: the collector may be down."""
     return summarise(
         counts,
-        "hour_start",
+        per,
         line_count="sum(line_count)",
         lost_lines="sum(lost_lines)",
         saturated_lines="sum(saturated_lines)",

@@ -8,6 +8,7 @@ from shelfspark.operators.tables import summarise
 from shelfspark.sources.catalog import Catalog
 
 BACKLOG_LIMITS = Limits(warning=900_000, critical=1_000_000)
+FAILED_JOB = "state = 'error' OR error_output IS NOT NULL"
 
 
 def failed_job_definitions(catalog: Catalog, period: Period | None = None) -> DataFrame:
@@ -16,7 +17,7 @@ def failed_job_definitions(catalog: Catalog, period: Period | None = None) -> Da
     if period is not None:
         events = events.where(period.covers("event_time"))
     failures = events.selectExpr(
-        "date(event_time) AS day", "if(state = 'error' OR error_output IS NOT NULL, type_id, NULL) AS failed"
+        "date(event_time) AS day", f"if({FAILED_JOB}, type_id, NULL) AS failed"
     ).distinct()
     definitions = catalog.codes("job_definition").selectExpr("id AS failed", "id", "name")
     return summarise(

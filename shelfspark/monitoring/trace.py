@@ -3,19 +3,18 @@
 A line is related if it contains the search text, or a term of an earlier related line: that line's process id, session
 token or trace id. A term matches anywhere, even inside a longer number, and only counts for the lines after it.
 
-That rule is sequential, but a long log cannot go through one task. So it is cut into stretches, which tasks read
-in order, side by side:
+That rule is sequential, but all it needs is the point at which each term is *learned*:
 
-1. A join finds the terms that a stretch mentions and that an earlier stretch could teach it.
-2. Each stretch is read as if it had been taught them all. Lines that are unrelated even then are dropped for good.
-3. What is left is cut again, into fewer stretches, until one reading gives the exact answer.
-4. If the log stops shrinking first, the terms really learned are handed on from stretch to stretch until none is new.
+1. A join finds the terms that each line mentions, from the first hit on. The text is then left behind.
+2. A line that mentions one term and has another is a *lesson*: it teaches the second if the first is known by then.
+3. The open lessons are cut into stretches, which tasks read in order, side by side. Each becomes certain, is dropped as
+   needless or impossible, or stays open. This is repeated on what is still open until nothing new is learned.
+4. The lines that mention a term after it was learned are fetched from the log.
 
 Chains of any length are followed, and no list of terms is ever gathered in one place.
 """
 
 import math
-import re
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -23,14 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.operators.skew import lookup_join
-from shelfspark.operators.tables import summarise, union_all
+from shelfspark.operators.tables import summarise
 from shelfspark.storage.scratch import materialise, materialise_measured
 from shelfspark.storage.sizes import broadcast_if_small
 
-# Longer inputs are cut into stretches of about this many lines, or into one per shuffle partition if that is fewer.
-STRETCH_LINES = 50_000
-# Fewer lines than this are not worth starting a Python worker for.
-_LEAST_TASK_LINES = 5_000
+# The lessons that one task reads in order, which also bounds the terms that it holds.
+LESSONS_PER_STRETCH = 1_000_000
 
 ERROR_MARK = "[ERR"
 # Where the terms stand in a line of the form "[time] service [LEVEL:process id:file:line:trace id] text".
@@ -39,11 +36,17 @@ SESSION_TOKEN = r"([0-9a-f]{32})"
 TRACE_ID = r"^\[.+?\] \S+ \[.+?:\d+:.+?:\d+:(\d+)\]"
 
 _RESULT = ("seq", "log_path", "line")
-_STRETCH = ["input", "stretch"]
+_LESSON = ("input", "seq", "term", "taught", "certain")
+_TERM = ["input", "term"]
 # A pattern for all strings with the same length and alphabet as ``term``.
 _SHAPE = "concat(if(term RLIKE '[a-f]', '[0-9a-f]', '[0-9]'), '{', length(term), '}')"
 
 
+def term_of_line(pattern: str) -> str:
+    """SQL for the term that one of the patterns above finds in ``line``; null if there is none."""
+    return f"nullif(regexp_extract(line, r'(?d){pattern}'), '')"
+
+
 def trace_lines(
     lines: DataFrame,
     search: str,
@@ -59,150 +62,99 @@ def trace_lines(
     ``include_errors`` also starts from every error line. With ``per_file`` a term stays within its ``log_path``,
     which suits process ids, since other hosts and later hours use the same ones again.
     """
-    matches = F.col("line").contains(search)
+    hit = F.col("line").contains(search)
     if include_errors:
-        matches |= F.col("line").contains(ERROR_MARK)
+        hit |= F.col("line").contains(ERROR_MARK)
     followed = {PROCESS_ID: follow_processes, SESSION_TOKEN: follow_sessions, TRACE_ID: follow_traces}
     if not search or not any(followed.values()):
-        return lines.where(matches).select(*_RESULT).orderBy("seq")
+        return lines.where(hit).select(*_RESULT).orderBy("seq")
 
-    terms = ", ".join(f"regexp_extract(line, r'(?d){pattern}')" for pattern, wanted in followed.items() if wanted)
+    own_terms = ", ".join(term_of_line(pattern) for pattern, wanted in followed.items() if wanted)
     marked = lines.select(
         *_RESULT,
         F.expr("log_path AS input" if per_file else "'' AS input"),
-        F.expr(f"array_remove(array({terms}), '') AS terms"),
-        matches.alias("matches"),
+        F.expr(f"array_compact(array({own_terms})) AS terms"),
+        hit.alias("hit"),
     )
-    sizes = summarise(marked, "input", lines="count(*)", wanted="any(matches)").where("wanted")
-    inputs, totals = materialise_measured(
-        sizes.selectExpr("input", "lines", f"lines > {STRETCH_LINES} AS long"),
-        "trace-inputs",
-        short_lines="sum(if(long, 0, lines))",
-        long_lines="sum(if(long, lines, 0))",
+    uses = marked.selectExpr("input", "seq", "hit", "explode(terms) AS term")
+    terms, seen = materialise_measured(
+        summarise(uses, *_TERM, first_use="min(seq)", first_hit="min(if(hit, seq, NULL))"),
+        "trace-terms",
+        shapes=f"collect_set({_SHAPE})",
+        start="min(first_hit)",
     )
+    undecided = marked.where("NOT hit").where(F.col("seq") > seen["start"])
+    if per_file:
+        starts = broadcast_if_small(summarise(terms, "input", start="min(first_hit)"))
+        undecided = lookup_join(undecided, starts, "input", "inner").where("seq > start")
+    mentions, counts = materialise_measured(
+        _mentions(undecided, terms, seen["shapes"]), "trace-mentions", lessons="coalesce(sum(size(others)), 0)"
+    )
+    learned = _learned_terms(terms, mentions, counts["lessons"])
+    later = lookup_join(mentions, broadcast_if_small(learned), _TERM, "inner").where("seq > learned")
+    related = materialise(later.selectExpr("seq", "true AS related").distinct(), "trace-lines")
+    flagged = lines.join(broadcast_if_small(related), "seq", "left")
+    return flagged.where(hit | F.col("related")).select(*_RESULT).orderBy("seq")
 
-    def lines_of(which: str) -> DataFrame:
-        return lookup_join(marked, broadcast_if_small(inputs.where(which)), "input", "left_semi")
-
-    parts = []
-    if totals["long_lines"]:
-        parts.append(_trace_long(lines_of("long"), totals["long_lines"]))
-    if totals["short_lines"] or not parts:
-        parts.append(_trace_short(lines_of("NOT long"), totals["short_lines"] or 0))
-    return union_all(parts).orderBy("seq")
-
-
-def _trace_short(lines: DataFrame, count: int) -> DataFrame:
-    """The related lines of inputs that each fit into one stretch, and have ``count`` lines between them."""
-    return materialise(_read_stretches(lines.selectExpr("*", "0 AS stretch"), count).select(*_RESULT), "trace-lines")
 
+def _mentions(lines: DataFrame, terms: DataFrame, shapes: Sequence[str]) -> DataFrame:
+    """``(input, seq, term, others)`` for each earlier term that a line contains, with the line's other own terms.
 
-def _trace_long(lines: DataFrame, count: int) -> DataFrame:
-    """The related lines of longer inputs, which have ``count`` lines between them."""
-    while count > STRETCH_LINES:
-        ranges = lines.repartitionByRange(_task_count(lines, count / STRETCH_LINES), "input", "seq")
-        # Writing the stretches down fixes their bounds, which come from a sample.
-        placed, seen = materialise_measured(
-            ranges.selectExpr("*", "spark_partition_id() AS stretch"),
-            "trace-stretches",
-            shapes=f"array_distinct(flatten(collect_set(transform(terms, term -> {_SHAPE}))))",
-            shortest="coalesce(min(array_min(transform(terms, term -> length(term)))), 1)",
-        )
-        mentions = materialise(_mentions_of_earlier_terms(placed, **seen), "trace-mentions")
-        possible = _read_stretches(placed, count, taught=mentions)
-        candidates, left = materialise_measured(possible, "trace-candidates", lines="count(*)")
-        if left["lines"] > count / 2:
-            return _hand_on_terms(candidates, left["lines"], mentions)
-        lines, count = candidates.drop("stretch"), left["lines"]
-    return _trace_short(lines, count)
-
-
-def _hand_on_terms(placed: DataFrame, count: int, mentions: DataFrame) -> DataFrame:
-    """Read every stretch, and then again each stretch that mentions a newly learned term, until there is none."""
-    found, handed_on = [materialise(_read_stretches(placed, count), "trace-lines")], [mentions.limit(0)]
-    while True:
-        taught = _after_first_use(mentions, found[-1]).join(union_all(handed_on), [*_STRETCH, "term"], "left_anti")
-        due, span = materialise_measured(taught, "trace-terms", first="min(stretch)", last="max(stretch)")
-        if span["first"] is None:
-            return union_all(found).select(*_RESULT).distinct()
-        nearby = placed.where(f"stretch BETWEEN {span['first']} AND {span['last']}")
-        woken = nearby.join(broadcast_if_small(due.select(*_STRETCH).distinct()), _STRETCH, "left_semi")
-        found.append(materialise(_read_stretches(woken, count, taught=due), "trace-lines"))
-        handed_on.append(due)
-
-
-def _mentions_of_earlier_terms(placed: DataFrame, shapes: Sequence[str], shortest: int) -> DataFrame:
-    """``(input, stretch, term)`` for each term that a stretch contains and that some earlier stretch could teach.
-
-    Looking for substrings becomes an equi-join: every run of hexadecimal digits is cut into all its pieces that have
-    the shape of a term. There are only as many shapes as there are lengths of ids.
+    Looking for substrings becomes an equi-join: a line is cut into all its pieces that have the shape of a term. There
+    are only as many shapes as there are lengths of ids.
     """
-    runs = placed.where("stretch > 0").selectExpr(
-        *_STRETCH, f"explode(regexp_extract_all(line, '[0-9a-f]{{{shortest},}}', 0)) AS run"
-    )
-    pieces = ", ".join(f"regexp_extract_all(run, '(?=({shape}))')" for shape in shapes) or "array(run)"
-    candidates = runs.distinct().selectExpr(*_STRETCH, f"explode(concat({pieces})) AS term")
-    return _after_first_use(candidates, placed).distinct()
-
-
-def _after_first_use(mentions: DataFrame, lines: DataFrame) -> DataFrame:
-    """The mentions in stretches after the first in which one of the lines has the term."""
-    first_uses = summarise(lines.selectExpr("*", "explode(terms) AS term"), "input", "term", first_use="min(stretch)")
-    matched = lookup_join(mentions, first_uses, ["input", "term"], "inner")
-    return matched.where("stretch > first_use").select(*_STRETCH, "term")
-
-
-def _task_count(rows: DataFrame, wanted: float) -> int:
-    return max(1, min(math.ceil(wanted), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-
-
-def _read_stretches(placed: DataFrame, count: int, taught: DataFrame | None = None) -> DataFrame:
-    """Read each stretch in order, and keep the lines that match or hold a term it was taught or has learned."""
-    if taught is not None:
-        # A taught term enters its stretch as a matching line without a number, which sorts before the real ones.
-        messengers = taught.selectExpr(*_STRETCH, "array(term) AS terms", "true AS matches")
-        placed = placed.unionByName(messengers, allowMissingColumns=True)
-
-    # Defined here so that it is sent whole with the job, and executors need no copy of this package.
-    class Terms:
-        """Digit or hexadecimal strings to look for, at a cost per line that does not grow with their number."""
-
-        def __init__(self) -> None:
-            self.known: set[str] = set()
-            self.shapes: dict[str, tuple[re.Pattern[str], set[int]]] = {}
-
-        def add(self, term: str) -> None:
-            self.known.add(term)
-            alphabet = "[0-9]" if term.isdigit() else "[0-9a-f]"
-            sizes = self.shapes[alphabet][1] if alphabet in self.shapes else set()
-            if len(term) not in sizes:
-                sizes.add(len(term))
-                self.shapes[alphabet] = re.compile(f"{alphabet}{{{min(sizes)},}}"), sizes
-
-        def occur_in(self, line: str) -> bool:
-            return not self.known.isdisjoint(
-                run[start : start + size]
-                for runs, sizes in self.shapes.values()
-                for run in runs.findall(line)
-                for size in sizes
-                for start in range(len(run) - size + 1)
-            )
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, learned = None, Terms()
-        for batch in batches:
-            keep, terms = [], batch["terms"]
-            columns = (batch[name].to_numpy(zero_copy_only=False) for name in ("input", "stretch", "line", "matches"))
-            for row, (source, stretch, line, matches) in enumerate(zip(*columns)):
-                if (source, stretch) != current:
-                    current, learned = (source, stretch), Terms()
-                related = bool(matches) or learned.occur_in(line)
-                for term in terms[row].as_py() if related else ():
-                    learned.add(term)
-                keep.append(related and line is not None)
-            yield batch.filter(pa.array(keep, pa.bool_()))
-
-    # Consecutive stretches go to consecutive tasks. Hashing them would give some tasks several and others none.
-    tasks = _task_count(placed, count / _LEAST_TASK_LINES)
-    dealt = placed.repartitionById(tasks, F.expr(f"int(pmod(bigint(hash(input)) + stretch, {tasks}))"))
-    return dealt.sortWithinPartitions(*_STRETCH, "seq").mapInArrow(read, placed.schema)
+    pieces = ", ".join(f"regexp_extract_all(line, '(?=({shape}))')" for shape in shapes) or "terms"
+    candidates = lines.selectExpr("input", "seq", "terms", f"explode(array_distinct(concat({pieces}))) AS term")
+    found = lookup_join(candidates, broadcast_if_small(terms), _TERM, "inner").where("seq > first_use")
+    return found.selectExpr("input", "seq", "term", "array_remove(terms, term) AS others")
+
+
+def _learned_terms(terms: DataFrame, mentions: DataFrame, count: int) -> DataFrame:
+    """``(input, term, learned)``, with the ``seq`` at which each term becomes known. There are ``count`` lessons."""
+    learned = terms.where("first_hit IS NOT NULL").selectExpr(*_TERM, "first_hit AS learned")
+    lessons = mentions.selectExpr("input", "seq", "term", "explode(others) AS taught")
+    while count:
+        outcomes, counts = materialise_measured(
+            _read_stretches(lessons, learned, count), "trace-lessons", new="count_if(certain)", total="count(*)"
+        )
+        taught = outcomes.where("certain").select("input", "taught", "seq")
+        learned = summarise(learned.union(taught), *_TERM, learned="min(learned)")
+        lessons = outcomes.where("NOT certain").drop("certain")
+        count = counts["total"] - counts["new"] if counts["new"] else 0
+        if count:
+            learned = materialise(learned, "trace-learned")
+    return learned
+
+
+def _read_stretches(lessons: DataFrame, learned: DataFrame, count: int) -> DataFrame:
+    """One pass: the lessons that now teach something for ``certain``, and those that still might."""
+    offers = lessons.selectExpr("input", "taught AS term", "seq AS offered").unionByName(learned, True)
+    sources = summarise(offers, *_TERM, learned="min(learned)", offered="min(offered)")
+    known = broadcast_if_small(learned.toDF("input", "taught", "known"))
+    useful = lookup_join(lessons, known, ["input", "taught"]).where("known IS NULL OR known > seq")
+    possible = lookup_join(useful, broadcast_if_small(sources), _TERM, "inner").where("least(learned, offered) < seq")
+    flagged = possible.withColumn("certain", F.expr("(learned < seq) IS TRUE")).select(*_LESSON, "offered")
+    stretches = flagged.repartitionByRange(math.ceil(count / LESSONS_PER_STRETCH), "input", "seq")
+    return stretches.sortWithinPartitions("input", "seq").mapInArrow(_read_stretch, flagged.drop("offered").schema)
+
+
+def _read_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow the chains within one stretch. A term that an earlier stretch offers may yet turn out to be known."""
+    current, start, known, perhaps = None, None, set(), set()
+    for batch in batches:
+        outcomes = []
+        for source, seq, term, taught, certain, offered in zip(*(column.to_pylist() for column in batch.columns)):
+            if start is None or source != current:
+                current, start, known, perhaps = source, seq, set(), set()
+            if taught in known:
+                outcomes.append(None)
+            elif certain or term in known:
+                known.add(taught)
+                outcomes.append(True)
+            elif offered < start or term in perhaps:
+                perhaps.add(taught)
+                outcomes.append(False)
+            else:
+                outcomes.append(None)
+        certain = pa.array(outcomes, pa.bool_())
+        yield batch.select(_LESSON[:-1]).append_column("certain", certain).filter(certain.is_valid())

@@ -11,7 +11,7 @@ from shelfspark.sources.snapshot import Database, load_snapshot, profile_tables
 
 def catalog_load(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Check the tables in a folder or at a JDBC URL, store a snapshot of them, and count its rows and nulls."""
-    origin = Database(source) if str(source).startswith("jdbc:") else source
+    origin = _database(source, settings) if str(source).startswith("jdbc:") else source
     return profile_tables(read_catalog(spark, load_snapshot(spark, origin, settings.folder(spark, "snapshots"))))
 
 
@@ -142,7 +142,7 @@ def stock_bundle_export(spark: SparkSession, source: str, settings: Settings = E
     """Deliver all titles and items as one compressed file, and return its records."""
     catalog, folder = read_catalog(spark, source), settings.folder(spark, "stock")
     return stock_export.export_stock_bundle(
-        catalog, settings.library_code, settings.organisation, settings.stock_date, folder, settings.note_keyword
+        catalog, settings.library_code, _stock_owner(settings), settings.stock_date, folder, settings.note_keyword
     )
 
 
@@ -150,20 +150,30 @@ def stock_holds_export(spark: SparkSession, source: str, settings: Settings = EX
     """Deliver the title holds per pickup branch as a compressed file, and return its records."""
     catalog, folder = read_catalog(spark, source), settings.folder(spark, "stock")
     return stock_export.export_stock_holds(
-        catalog, settings.library_code, settings.organisation, settings.stock_date, folder
+        catalog, settings.library_code, _stock_owner(settings), settings.stock_date, folder
     )
 
 
 def stock_items_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every undeleted copy with its price, last use, lifetime use, note and shelf mark."""
     catalog = read_catalog(spark, source)
-    return stock.stock_items_feed(catalog, org_scope(catalog, settings.organisation), settings.note_keyword)
+    return stock.stock_items_feed(catalog, org_scope(catalog, _stock_owner(settings)), settings.note_keyword)
 
 
 def stock_titles_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every title that the organisation owns, with its ISBN, headings, year, price and item type."""
     catalog = read_catalog(spark, source)
-    return stock.stock_titles_feed(catalog, org_scope(catalog, settings.organisation))
+    return stock.stock_titles_feed(catalog, org_scope(catalog, _stock_owner(settings)))
+
+
+def _database(url: str, settings: Settings) -> Database:
+    login = {"user": settings.database_user, "password": settings.database_password}
+    given = {name: value for name, value in login.items() if value is not None}
+    return Database(url, given, settings.database_connections)
+
+
+def _stock_owner(settings: Settings) -> str | int:
+    return settings.organisation if settings.organisation_id is None else settings.organisation_id
 
 
 def _daily_scope(spark: SparkSession, source: str, settings: Settings) -> tuple[Catalog, Scope]:

@@ -1,14 +1,18 @@
 """Jobs that examine the servers' logs, readings and background work."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfspark.monitoring import alerts, anomalies, background_jobs, cpu, hosts
+from shelfspark.functions.dates import Period
+from shelfspark.monitoring import alerts, anomalies, background_jobs, collector, cpu, hosts, sessions, status
 from shelfspark.monitoring.logs import SERVER_FAMILIES
 from shelfspark.monitoring.trace import trace_lines
 from shelfspark.operators.tables import keep
 from shelfspark.plans.settings import EXAMPLE, Settings
 from shelfspark.sources.catalog import Catalog, read_catalog
-from shelfspark.sources.log_files import read_log_files
+from shelfspark.sources.log_files import in_files_of, read_log_files
+from shelfspark.storage.versions import new_version
 
 
 def trace_related_lines(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -29,6 +33,35 @@ def trace_error_processes(spark: SparkSession, source: str, settings: Settings =
     return trace_lines(lines, settings.search, include_errors=True, follow_processes=True, per_file=True)
 
 
+def log_sessions(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """The application log's user sessions, with their lines, requests and errors."""
+    return sessions.log_sessions(_lines(spark, source, settings, "trace", numbered=True))
+
+
+def monitoring_status_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """One status line per check, for only the current hour, window or day."""
+    catalog, times = read_catalog(spark, source), settings.check_times or [settings.now]
+    limits = status.CheckLimits(
+        settings.disconnect_limits,
+        settings.null_response_limits,
+        settings.null_response_minutes,
+        settings.backlog_limits,
+    )
+    if settings.log_root:
+        # A late line lies in a later file than its time suggests, so the next day's files are read as well.
+        days = Period(tuple((limits.earliest_line(time).date(), time.date() + timedelta(days=1)) for time in times))
+        lines = read_log_files(spark, settings.log_root, SERVER_FAMILIES, days, numbered=False)
+        catalog = catalog.with_tables(log_lines=lines)
+    return status.check_status(catalog, times, settings.checks, limits)
+
+
+def stats_collector_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Write the fleet's readings as hourly statistics logs, in a new log root, and return the lines."""
+    with new_version(spark, settings.folder(spark, "stats_logs")) as root:
+        catalog = read_catalog(spark, source)
+        return collector.write_stats_logs(catalog, f"{root}/collector", settings.stats_kinds, settings.services)
+
+
 def disconnect_alerts(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each hour's lost network connections, graded, with the worst host."""
     return alerts.disconnect_alerts(_lines(spark, source, settings, "system"), settings.disconnect_limits)
@@ -104,7 +137,7 @@ def host_anomaly_scores(spark: SparkSession, source: str, settings: Settings = E
 def _lines(spark: SparkSession, source: str, settings: Settings, *families: str, numbered: bool = False) -> DataFrame:
     if settings.log_root:
         return read_log_files(spark, settings.log_root, families, settings.log_days, numbered=numbered)
-    return keep(read_catalog(spark, source).log_lines, family=families)
+    return in_files_of(keep(read_catalog(spark, source).log_lines, family=families), settings.log_days)
 
 
 def _fleet(spark: SparkSession, source: str, settings: Settings) -> Catalog:

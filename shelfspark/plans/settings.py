@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from types import NoneType, UnionType
 from typing import Any, get_args, get_origin, get_type_hints
@@ -16,6 +16,8 @@ from shelfspark.functions.dates import Period
 from shelfspark.functions.numbers import Limits
 from shelfspark.monitoring.alerts import DISCONNECT_LIMITS, NULL_RESPONSE_LIMITS, NULL_RESPONSE_MINUTES
 from shelfspark.monitoring.background_jobs import BACKLOG_LIMITS
+from shelfspark.monitoring.collector import MESSAGES
+from shelfspark.monitoring.status import CHECKS
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
 from shelfspark.storage.scratch import scratch_path
 
@@ -30,6 +32,13 @@ class Settings:
     output: str | None = None
     # When the tables were copied from the live system.
     snapshot_time: datetime
+    # The time of the run, which decides the windows that are current and those that are over.
+    now: datetime
+
+    # The login to a JDBC source, and the parallel connections per table.
+    database_user: str | None = None
+    database_password: str | None = field(default=None, repr=False)
+    database_connections: int = 8
 
     # Feeds and exports. The weekly export also covers the further organisations, each in files of its own.
     organisation: str = ""
@@ -40,6 +49,8 @@ class Settings:
     single_files: bool = False
     weekly_run_time: datetime
     library_code: str = ""
+    # The stock feeds cover the unit with this id, if it is given, instead of ``organisation``.
+    organisation_id: int | None = None
     stock_date: date
     note_keyword: str = NOTE_KEYWORD
     backfill: Period
@@ -71,6 +82,7 @@ class Settings:
 
     # Monitoring. With a log root, log lines are read from the hourly text files there instead of from the table.
     log_root: str | None = None
+    # The days whose files the batch jobs read; by default, all.
     log_days: Period | None = None
     search: str = ""
     include_errors: bool = False
@@ -80,8 +92,12 @@ class Settings:
     first_expected_hour: datetime
     last_expected_hour: datetime
     job_days: Period | None = None
-    # The services of the census; by default, the active ones.
+    # The checks of the present state, and the times to make them at; by default, ``now``.
+    checks: tuple[str, ...] = tuple(CHECKS)
+    check_times: tuple[datetime, ...] | None = None
+    # The services of the census and the statistics logs; by default, the active ones.
     services: tuple[str, ...] | None = None
+    stats_kinds: tuple[str, ...] = tuple(MESSAGES)
     disconnect_limits: Limits = DISCONNECT_LIMITS
     null_response_minutes: int = NULL_RESPONSE_MINUTES
     null_response_limits: Limits = NULL_RESPONSE_LIMITS
@@ -89,12 +105,13 @@ class Settings:
 
     @classmethod
     def at(cls, now: datetime) -> Settings:
-        """The settings of a scheduled run: feeds for today, reports for the year so far, the last day's logs."""
+        """The settings of a scheduled run: feeds for today, reports for the year so far, logs since yesterday."""
         today = now.date()
         yesterday, year_ago = today - timedelta(days=1), today - timedelta(days=365)
         this_year = Period.between(date(yesterday.year, 1, 1), yesterday)
         return cls(
             snapshot_time=datetime(today.year, today.month, today.day),
+            now=now,
             run_date=today,
             weekly_run_time=now,
             stock_date=today,
@@ -106,8 +123,10 @@ class Settings:
             queue_since=year_ago,
             demand_cut_off=today,
             outcome_cut_off=today - timedelta(days=90),
+            log_days=Period.between(yesterday, today),
+            job_days=Period.between(yesterday, today),
             first_expected_hour=now - timedelta(hours=24),
-            last_expected_hour=now - timedelta(hours=1),
+            last_expected_hour=now,
         )
 
     def updated(self, values: Mapping[str, Any]) -> Settings:
@@ -152,6 +171,7 @@ def _flag(text: str) -> bool:
 # A worked example, and the default of every job: the consortium CONS, with tables copied on 17 June 2024.
 EXAMPLE = Settings(
     snapshot_time=datetime(2024, 6, 17),
+    now=datetime(2024, 6, 17),
     organisation="CONS",
     run_date=date(2024, 6, 15),
     weekly_run_time=datetime(2024, 6, 17, 0, 30),
@@ -169,4 +189,11 @@ EXAMPLE = Settings(
     search="payment declined",
     first_expected_hour=datetime(2024, 6, 13, 0),
     last_expected_hour=datetime(2024, 6, 14, 23),
+    check_times=(
+        datetime(2024, 6, 13, 4, 30),
+        datetime(2024, 6, 14, 0, 5),
+        datetime(2024, 6, 14, 10, 20),
+        datetime(2024, 6, 14, 14, 22, 30),
+        datetime(2024, 9, 1, 12),
+    ),
 )

@@ -1,73 +1,79 @@
 """Jobs that work through the input that is new since their last run, and return their stored result."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.functions.numbers import OK
 from shelfspark.monitoring.logs import SERVER_FAMILIES
 from shelfspark.plans.settings import EXAMPLE, Settings
 from shelfspark.sources.catalog import read_catalog, read_table_stream
-from shelfspark.sources.log_files import stream_log_files
-from shelfspark.streaming import logs, paging
+from shelfspark.streaming import logs
 from shelfspark.streaming.cpu import CpuUtilisation
+from shelfspark.streaming.jobs import RunningTotals
 from shelfspark.streaming.loans import loan_activity
+from shelfspark.streaming.paging import Pager
+from shelfspark.streaming.tail import LogTail
+
+
+def new_log_alerts(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Store what has been added to a folder of growing log files since the last run, and return the alerts in it."""
+    tail = LogTail(spark, settings.log_root or source, settings.folder(spark, "log_tail"))
+    return tail.run().where(f"severity > {OK}")
 
 
 def log_ingest(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Split server log lines into time, host and message, and store them by day."""
-    lines = _arriving_lines(spark, source, settings, *SERVER_FAMILIES)
-    stored = logs.LogArchive(lines, settings.folder(spark, "log_archive")).catch_up()
+    folder = settings.folder(spark, "log_archive")
+    stored = logs.LogArchive(_arriving_lines(spark, source, settings, folder, *SERVER_FAMILIES), folder).catch_up()
     return stored.select("seq", "family", "ts", "host", "message", "well_formed")
 
 
 def disconnect_alerts_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep each hour's lost network connections counted and graded."""
-    lines = _arriving_lines(spark, source, settings, "system")
-    return logs.disconnect_alerts(lines, settings.folder(spark, "disconnects"), settings.disconnect_limits).catch_up()
+    return _disconnects(spark, source, settings, settings.folder(spark, "disconnects")).catch_up()
 
 
 def null_response_bursts_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep the gateway's bursts of empty responses counted and graded, minute by minute."""
-    lines = _arriving_lines(spark, source, settings, "gateway")
-    folder = settings.folder(spark, "null_responses")
-    job = logs.null_response_bursts(lines, folder, settings.null_response_minutes, settings.null_response_limits)
-    return job.catch_up()
+    return _null_responses(spark, source, settings, settings.folder(spark, "null_responses")).catch_up()
 
 
 def disconnect_pages_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Raise each hour with too many lost connections once, for a pager, as soon as the hour is over."""
-    pages = paging.disconnect_pages(_arriving_lines(spark, source, settings, "system"), settings.disconnect_limits)
-    return paging.Pager(pages, settings.folder(spark, "disconnect_pages")).catch_up()
+    folder = settings.folder(spark, "disconnect_pager")
+    return Pager(_disconnects(spark, source, settings, folder), folder, timedelta(hours=1)).catch_up(settings.now)
 
 
 def null_response_pages_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Raise each minute of a burst of empty responses once, for a pager, as soon as the minute is over."""
-    lines = _arriving_lines(spark, source, settings, "gateway")
-    pages = paging.null_response_pages(lines, settings.null_response_minutes, settings.null_response_limits)
-    return paging.Pager(pages, settings.folder(spark, "null_response_pages")).catch_up()
+    folder = settings.folder(spark, "null_response_pager")
+    return Pager(_null_responses(spark, source, settings, folder), folder, timedelta(minutes=1)).catch_up(settings.now)
 
 
 def lost_process_alerts_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Store a critical alert whenever a host reports a vital process gone."""
-    lines = _arriving_lines(spark, source, settings, "stats")
-    return logs.lost_process_alerts(lines, settings.folder(spark, "lost_processes")).catch_up()
+    folder = settings.folder(spark, "lost_processes")
+    return logs.lost_process_alerts(_arriving_lines(spark, source, settings, folder, "stats"), folder).catch_up()
 
 
 def worker_saturation_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Store an alert whenever a worker pool is three quarters or more in use."""
-    lines = _arriving_lines(spark, source, settings, "stats")
-    return logs.worker_saturation(lines, settings.folder(spark, "worker_saturation")).catch_up()
+    folder = settings.folder(spark, "worker_saturation")
+    return logs.worker_saturation(_arriving_lines(spark, source, settings, folder, "stats"), folder).catch_up()
 
 
 def service_health_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep one service status per hour, warning of silent hours."""
-    lines = _arriving_lines(spark, source, settings, "stats")
     folder = settings.folder(spark, "service_health")
+    lines = _arriving_lines(spark, source, settings, folder, "stats")
     return logs.ServiceHealth(lines, folder, settings.first_expected_hour, settings.last_expected_hour).catch_up()
 
 
 def cpu_utilisation_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep each host's hourly CPU utilisation, whatever order its samples arrive in."""
     samples = read_table_stream(spark, source, "host_samples")
-    return CpuUtilisation(samples, settings.folder(spark, "cpu_utilisation")).catch_up()
+    return CpuUtilisation(samples, settings.folder(spark, "cpu_hours")).catch_up()
 
 
 def loan_activity_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -76,7 +82,19 @@ def loan_activity_stream(spark: SparkSession, source: str, settings: Settings =
     return loan_activity(loans, read_catalog(spark, source), settings.folder(spark, "loan_activity")).catch_up()
 
 
-def _arriving_lines(spark: SparkSession, source: str, settings: Settings, *families: str) -> DataFrame:
-    if settings.log_root:
-        return stream_log_files(spark, settings.log_root, families)
-    return read_table_stream(spark, source, "log_lines")
+def _disconnects(spark: SparkSession, source: str, settings: Settings, folder: str) -> RunningTotals:
+    lines = _arriving_lines(spark, source, settings, folder, "system")
+    return logs.disconnect_alerts(lines, folder, settings.disconnect_limits)
+
+
+def _null_responses(spark: SparkSession, source: str, settings: Settings, folder: str) -> RunningTotals:
+    lines = _arriving_lines(spark, source, settings, folder, "gateway")
+    return logs.null_response_bursts(lines, folder, settings.null_response_minutes, settings.null_response_limits)
+
+
+def _arriving_lines(spark: SparkSession, source: str, settings: Settings, folder: str, *families: str) -> DataFrame:
+    if not settings.log_root:
+        return read_table_stream(spark, source, "log_lines")
+    tail = LogTail(spark, settings.log_root, f"{folder}/tail", families)
+    tail.run()
+    return tail.stream()

@@ -1,18 +1,28 @@
-"""Hourly text log files, laid out as ``<relay>/yyyy/MM/dd/<family>.HH.log``, read as the ``log_lines`` table."""
+"""Hourly text log files, laid out as ``<relay>/yyyy/MM/dd/<family>.HH.log``, read as the ``log_lines`` table.
+
+An hourly file may also be a folder of pieces.
+"""
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.functions.dates import Period
-from shelfspark.sources.catalog import FILES_PER_BATCH, file_stream_reader
+from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.storage import files
+
+_BELOW_ROOT = r"((?:[^/]+/){4}[^/]+\.\d\d\.log(?:/[^/]+)?)$"
+_LOG_PATH = r"regexp_replace(file, r'(?<=\.\d\d\.log)/[^/]+$', '')"
+# The family of the hourly file in the column ``file``.
+FAMILY = f"substring_index(substring_index({_LOG_PATH}, '/', -1), '.', 1)"
 
-# The hour that a line's file is named for, from its log_path.
-_HOUR_TEXT = "concat(left(substring_index(log_path, '/', -4), 11), left(substring_index(log_path, '.', -2), 2))"
-FILE_HOUR = f"try_to_timestamp({_HOUR_TEXT}, 'yyyy/MM/dd/HH')"
-# Room for the line numbers of one streaming batch: a million million lines.
-_NUMBERS_PER_BATCH = 1 << 40
+# A line's number depends only on its file's name and its place there, so every reader at any time gives it the same.
+# Each hour has a range of numbers, in which each of its files starts at a point picked by a hash.
+_NUMBERS_PER_HOUR = 1 << 43
+_HOUR_TEXT = r"regexp_replace(file, r'.*(\d{4}/\d\d/\d\d)/[^/]+\.(\d\d)\.log.*', '$1 $2Z')"
+_HOUR = f"coalesce(unix_seconds(try_to_timestamp({_HOUR_TEXT}, 'yyyy/MM/dd HHX')), 0) div 3600"
+_HOUR_START = f"pmod({_HOUR}, {2**63 // _NUMBERS_PER_HOUR - 1}) * {_NUMBERS_PER_HOUR}"
+FILE_START = f"{_HOUR_START} + pmod(xxhash64(file), {_NUMBERS_PER_HOUR})"
 
 
 def read_log_files(
@@ -20,61 +30,54 @@ def read_log_files(
 ) -> DataFrame:
     """The lines of the families' files under ``root``; with ``days``, only those days' folders are listed and read.
 
-    ``seq`` numbers the lines by hour, then file, then place in the file. That takes a second pass and a shuffle, which
-    jobs that only count lines can save by switching ``numbered`` off.
+    ``seq`` ascends by hour, then file, then place in the file. Finding the places takes a second pass and a shuffle,
+    which jobs that only count lines can save by switching ``numbered`` off. Without files there are no lines.
     """
-    raw = _raw_lines(spark.read, root, families, days)
-    return _numbered(raw, after=0) if numbered else raw.drop("block")
-
+    folders = "*/*/*" if days is None else _any_of(f"{day:%Y/%m/%d}" for day in days.days())
+    pattern = f"{root}/*/{folders}/{_any_of(checked_families(families))}.[0-9][0-9].log"
+    if not files.any_match(spark, pattern):
+        if not files.exists(spark, root):
+            raise FileNotFoundError(f"there is no log folder {root}")
+        nothing = spark.createDataFrame([], SCHEMAS["log_lines"]).limit(0)
+        return nothing if numbered else nothing.drop("seq")
+    raw = spark.read.text(pattern, lineSep="\n").selectExpr(
+        f"regexp_extract(url_decode(replace(_metadata.file_path, '+', '%2B')), r'{_BELOW_ROOT}') AS file",
+        "_metadata.file_block_start AS block",
+        "value AS line",
+    )
+    return as_log_lines(_numbered(raw) if numbered else raw)
 
-def stream_log_files(
-    spark: SparkSession, root: str, families: Sequence[str], files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The same lines as a stream. A file is read once, so it must be complete when it appears.
 
-    A stream cannot number its rows; :func:`with_line_numbers` does that for each batch.
-    """
-    return _raw_lines(file_stream_reader(spark, files_per_batch), root, families, None)
+def in_files_of(lines: DataFrame, days: Period | None) -> DataFrame:
+    """Those rows of ``log_lines`` that come from the given days' folders; all of them without days."""
+    if days is None:
+        return lines
+    return lines.where(days.covers(r"try_to_date(regexp_extract(log_path, r'(\d{4}/\d\d/\d\d)/[^/]+$'), 'yyyy/MM/dd')"))
 
 
-def with_line_numbers(batch: DataFrame, batch_id: int) -> DataFrame:
-    """Give a batch of streamed lines a ``seq`` above that of all earlier batches, unless it already has one."""
-    return batch if "seq" in batch.columns else _numbered(batch, after=batch_id * _NUMBERS_PER_BATCH)
+def as_log_lines(lines: DataFrame) -> DataFrame:
+    """Rows of ``file``, ``line`` and perhaps ``seq``, in the layout of the ``log_lines`` table."""
+    numbers = ["seq"] if "seq" in lines.columns else []
+    return lines.selectExpr(*numbers, f"{FAMILY} AS family", f"{_LOG_PATH} AS log_path", "line")
 
 
-def _raw_lines(
-    reader: DataFrameReader | DataStreamReader, root: str, families: Sequence[str], days: Period | None
-) -> DataFrame:
+def checked_families(families: Sequence[str]) -> Sequence[str]:
+    """Refuse an empty list of families, and a bare text, which would be read as a list of letters."""
     if isinstance(families, str) or not families:
         raise ValueError("a list of one or more log families is required")
-    folders = "*/*/*" if days is None else _any_of(f"{day:%Y/%m/%d}" for day in days.days())
-    text = reader.option("lineSep", "\n").text(f"{root}/*/{folders}/{_any_of(families)}.[0-9][0-9].log")
-    return text.selectExpr(
-        "substring_index(_metadata.file_name, '.', 1) AS family",
-        "substring_index(url_decode(replace(_metadata.file_path, '+', '%2B')), '/', -5) AS log_path",
-        "_metadata.file_block_start AS block",
-        "value AS line",
-    )
+    return families
 
 
 def _any_of(names: Iterable[str]) -> str:
     return "{" + ",".join(names) + "}"
 
 
-def _numbered(raw: DataFrame, after: int) -> DataFrame:
-    """Number lines within each block that a task reads, and offset them by the lines of all blocks before it.
-
-    The offsets are summed per hour and then over the hours, so no window is larger than a block.
-    """
-    blocks = raw.groupBy("log_path", "block").count()
-    within_hour = blocks.selectExpr("*", f"{_HOUR_TEXT} AS hour").selectExpr(
-        "*", "sum(count) OVER (PARTITION BY hour ORDER BY log_path, block) - count AS earlier_in_hour"
-    )
-    hours = within_hour.groupBy("hour").agg({"count": "sum"}).toDF("hour", "lines")
-    offsets = within_hour.join(hours.selectExpr("hour", "sum(lines) OVER (ORDER BY hour) - lines AS earlier"), "hour")
+def _numbered(raw: DataFrame) -> DataFrame:
+    """Number lines within each block that a task reads, and offset them by the lines of the file's earlier blocks."""
+    earlier = f"{FILE_START} + sum(count) OVER (PARTITION BY file ORDER BY block) - count AS earlier"
     return (
         raw.selectExpr("*", "monotonically_increasing_id() AS read_order")
-        .selectExpr("*", "row_number() OVER (PARTITION BY log_path, block ORDER BY read_order) AS place")
-        .join(offsets, ["log_path", "block"])
-        .selectExpr(f"{after}L + earlier + earlier_in_hour + place AS seq", "family", "log_path", "line")
+        .selectExpr("*", "row_number() OVER (PARTITION BY file, block ORDER BY read_order) AS place")
+        .join(raw.groupBy("file", "block").count().selectExpr("file", "block", earlier), ["file", "block"])
+        .selectExpr("earlier + place AS seq", "file", "line")
     )

@@ -1,29 +1,30 @@
 """Hourly CPU utilisation of a fleet, kept current as samples arrive in any order."""
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.monitoring.cpu import cpu_samples, link_cpu_hours, summarise_cpu_hours
 from shelfspark.operators.tables import summarise
-from shelfspark.sinks.partitions import replace_partitions, replace_range
+from shelfspark.sinks.partitions import gathered, replace_partitions, replace_range
 from shelfspark.storage import files
-from shelfspark.streaming.jobs import BY_DAY, RunningTotals
+from shelfspark.streaming.jobs import BY_HOUR, RunningTotals
+
+# By how much the search for a host's neighbouring hours is widened when it has not found them.
+_WIDENING = 4
 
 
 class CpuUtilisation(RunningTotals):
     """Keeps the utilisation per host and hour.
 
-    A late sample splits an interval that was already counted, so the samples themselves are kept. The days that a
-    batch touches are summed per hour again, and from the first of those days on the hour summaries are linked afresh.
-    That is how intervals span batches, restarts and any silence between two samples.
-
-    A large fleet that is followed by the minute should use the grain ``BY_HOUR``, so that a batch sums up an hour's
-    samples again instead of a day's.
+    A late sample splits an interval that was already counted, so the samples themselves are kept. Only the hours that a
+    batch touches are summed again. They, and the hour in which each of their hosts was next heard from, are then linked
+    to the hours before them. That is how intervals span batches, restarts and any silence between two samples.
     """
 
-    def __init__(self, host_samples: DataFrame, folder: str, grain: str = BY_DAY):
+    def __init__(self, host_samples: DataFrame, folder: str):
         super().__init__(
             host_samples.select("host", "ts", "proc_stat"),
             folder,
@@ -31,18 +32,61 @@ class CpuUtilisation(RunningTotals):
             counts=(),
             finish=lambda samples: link_cpu_hours(summarise_cpu_hours(samples)),
             time="hour_start",
-            grain=grain,
+            grain=BY_HOUR,
         )
-        self._hours_path = f"{self.position_path}/hours"
-
-    def _refresh(self, partials: DataFrame, periods: Sequence[str]) -> None:
-        changed = summarise_cpu_hours(partials).selectExpr("*", self._period)
-        replace_partitions(changed, self._hours_path, "period")
-        hours = self._read(self._hours_path, changed.schema)
-        settled = F.col("period") < periods[0]
-        # Of the earlier days, only each host's last sample matters. Having no sums, its row gives no result itself.
-        carried = summarise(hours.where(settled), "host", hour_start="max(hour_start)", closing="max(closing)")
-        linked = link_cpu_hours(hours.where(~settled).unionByName(carried, allowMissingColumns=True))
-        stored = (name.partition("=")[2] for name in files.children(self.spark, self.result_path))
-        relinked = [period for period in stored if period >= periods[0]]
-        replace_range(linked.selectExpr("*", self._period), self.result_path, "period", relinked)
+        self._hours_path, self._hosts_path = f"{self.position_path}/hours", f"{self.position_path}/hosts"
+
+    def _refresh(self, partials: DataFrame, periods: Sequence[str], batch_id: int) -> None:
+        changed = summarise_cpu_hours(partials)
+        replace_partitions(gathered(changed.selectExpr("*", self._period), "period"), self._hours_path, "period")
+        stored = [name.partition("=")[2] for name in files.children(self.spark, self._hours_path) if "=" in name]
+
+        def summaries(wanted: Sequence[str]) -> DataFrame:
+            folders = (f"{self._hours_path}/period={period}" for period in wanted)
+            return self.spark.read.schema(changed.schema).parquet(*folders).selectExpr("*", self._period)
+
+        spans = self._host_spans(summaries(periods), batch_id)
+        for reach in (_WIDENING**step for step in count()):
+            stretches = _stretches_around(periods, stored, reach)
+            hours = summaries(list(stretches))
+            due = periods if len(periods) == len(stored) else _periods_to_link(hours, spans, stretches, periods)
+            if due is not None:
+                linked = link_cpu_hours(hours).selectExpr("*", self._period).where(F.col("period").isin(due))
+                return replace_range(linked, self.result_path, "period", due)
+            if len(stretches) == len(stored):
+                raise RuntimeError(f"hour summaries are missing from {self._hours_path}")
+
+    def _host_spans(self, changed: DataFrame, batch_id: int) -> DataFrame:
+        """Each host's first and last hour so far. Outside these, there is no neighbouring hour to look for."""
+        spans = changed.selectExpr("host", "hour_start AS first_hour", "hour_start AS last_hour")
+        earlier = [int(name) for name in files.children(self.spark, self._hosts_path) if int(name) < batch_id]
+        if earlier:
+            spans = spans.union(self.spark.read.schema(spans.schema).parquet(f"{self._hosts_path}/{max(earlier)}"))
+        merged = summarise(spans, "host", first_hour="min(first_hour)", last_hour="max(last_hour)")
+        merged.write.mode("overwrite").parquet(f"{self._hosts_path}/{batch_id}")
+        return self.spark.read.schema(merged.schema).parquet(f"{self._hosts_path}/{batch_id}")
+
+
+def _stretches_around(touched: Sequence[str], stored: Sequence[str], reach: int) -> dict[str, int]:
+    """The stored periods within ``reach`` of a touched one. Those that follow each other get the same number."""
+    centres = {place for place, period in enumerate(stored) if period in touched}
+    near = {centre + step for centre in centres for step in range(-reach, reach + 1)}.intersection(range(len(stored)))
+    return {stored[place]: place - rank for rank, place in enumerate(sorted(near))}
+
+
+def _periods_to_link(
+    hours: DataFrame, spans: DataFrame, stretches: dict[str, int], touched: Sequence[str]
+) -> list[str] | None:
+    """The touched periods and those of their hosts' next hours; ``None`` if a neighbour lies outside the stretches."""
+    numbers = F.map_from_arrays(F.lit(list(stretches)), F.lit(list(stretches.values())))
+    marked = hours.withColumns({"stretch": numbers[F.col("period")], "touched": F.col("period").isin(touched)})
+    along = "OVER (PARTITION BY host, stretch ORDER BY hour_start)"
+    neighbours = marked.join(spans, "host").selectExpr(
+        "period",
+        f"touched OR lag(touched, 1, false) {along} AS due",
+        f"lag(hour_start) {along} IS NULL AND hour_start > first_hour AS lacks_previous",
+        f"touched AND lead(hour_start) {along} IS NULL AND hour_start < last_hour AS lacks_next",
+    )
+    periods = summarise(neighbours, "period", due="any(due)", lacking="any(lacks_previous OR lacks_next)")
+    due = periods.where("due").collect()
+    return None if any(period.lacking for period in due) else [period.period for period in due]

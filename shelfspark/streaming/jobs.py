@@ -1,16 +1,16 @@
-"""The ways in which a stream is stored: as it is, as rows made from each batch, or as totals that are kept current.
+"""The ways in which a stream is stored: as rows made from each batch, or as totals that are kept current.
 
-The last two write plain Parquet with a partition per batch, so a batch that is repeated after a stop replaces its own
-rows. They need no watermark: what a late row changes is looked up in storage, so no row is too late to count and no
-state grows in memory.
+Both write plain Parquet with a partition per batch, so a batch that is repeated after a stop replaces its own rows.
+They need no watermark: what a late row changes is looked up in storage, so no row is too late to count and no state
+grows in memory.
 """
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfspark.operators.tables import empty_table, summarise
@@ -27,8 +27,15 @@ BY_MONTH = "yyyy-MM"
 BATCHES_PER_SUBTOTAL = 24
 
 
-class StreamJob:
-    """Appends a stream to the Parquet table ``<folder>/result``, keeping its position in ``<folder>/position``."""
+def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``; empty if nothing has been stored yet."""
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+class StreamJob(ABC):
+    """Stores what it makes of a stream in ``<folder>/result``, keeping its position in ``<folder>/position``."""
 
     def __init__(self, source: DataFrame, folder: str):
         self.source = source
@@ -45,60 +52,40 @@ class StreamJob:
         """Keep looking for new input until the returned query is stopped."""
         return self._start(processingTime=interval)
 
-    def result(self) -> DataFrame:
-        """The stored result as it stands."""
-        return self._read(self.result_path, self.source.schema)
-
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
-        return self._writer().option("checkpointLocation", self.position_path).trigger(**trigger).start()
-
-    def _writer(self) -> DataStreamWriter:
-        return self.source.writeStream.format("parquet").option("path", self.result_path)
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        if not files.exists(self.spark, table):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(table).select(*schema.names)
-
-
-class BatchwiseJob(StreamJob, ABC):
-    """A stream job that stores each batch itself."""
-
     @abstractmethod
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored result up to date with one batch. Storing the same batch again changes nothing."""
 
-    def _writer(self) -> DataStreamWriter:
-        return self.source.writeStream.foreachBatch(self.store_batch)
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stored result as it stands."""
 
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        writer = self.source.writeStream.foreachBatch(self.store_batch)
+        return writer.option("checkpointLocation", self.position_path).trigger(**trigger).start()
 
-class AppendedRows(BatchwiseJob):
-    """Appends ``transform(batch, batch_id)`` to the result, which is partitioned by ``partition_by`` and batch."""
 
-    def __init__(
-        self,
-        source: DataFrame,
-        folder: str,
-        transform: Callable[[DataFrame, int], DataFrame],
-        partition_by: Sequence[str] = (),
-    ):
+class AppendedRows(StreamJob):
+    """Appends ``transform(batch)`` to the result, which is partitioned by ``partition_by`` and batch."""
+
+    def __init__(self, source: DataFrame, folder: str, transform: Step, partition_by: Sequence[str] = ()):
         super().__init__(source, folder)
         self._transform, self._partition_by = transform, partition_by
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self._transform(batch, batch_id).selectExpr("*", f"{batch_id}L AS batch")
+        rows = self._transform(batch).selectExpr("*", f"{batch_id}L AS batch")
         replace_partitions(rows, self.result_path, *self._partition_by, "batch")
 
     def result(self) -> DataFrame:
-        return self._read(self.result_path, self._transform(self.source, 0).schema)
+        return stored_table(self.spark, self.result_path, self._transform(self.source).schema)
 
-    def _writer(self) -> DataStreamWriter:
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
         if files.exists(self.spark, self.result_path) and not files.exists(self.spark, self.position_path):
             raise RuntimeError(f"{self.result_path} has rows but no reading position; starting over would repeat them")
-        return super()._writer()
+        return super()._start(**trigger)
 
 
-class RunningTotals(BatchwiseJob):
+class RunningTotals(StreamJob):
     """Keeps ``finish(reduce(everything so far))`` stored, partitioned by the period of the column ``time``.
 
     ``reduce`` shrinks a batch to partial results, in which the columns ``counts`` can be added up. These are kept.
@@ -119,6 +106,7 @@ class RunningTotals(BatchwiseJob):
         grain: str = BY_DAY,
     ):
         super().__init__(source, folder)
+        self.time = time
         self._reduce, self._counts, self._finish = reduce, counts, finish
         self._period = f"date_format({time}, '{grain}') AS period"
         self._partials_path = f"{self.position_path}/partials"
@@ -131,12 +119,12 @@ class RunningTotals(BatchwiseJob):
         periods = replace_partitions(arranged, self._partials_path, "period", "batch")
         if periods:
             folders = [path for period in periods for path in self._partials_of(period, batch_id, partials.schema)]
-            self._refresh(self.spark.read.schema(partials.schema).parquet(*folders), periods)
+            self._refresh(self.spark.read.schema(partials.schema).parquet(*folders), periods, batch_id)
 
     def result(self) -> DataFrame:
-        return self._read(self.result_path, self._finish(self._reduce(self.source)).schema)
+        return stored_table(self.spark, self.result_path, self._finish(self._reduce(self.source)).schema)
 
-    def _refresh(self, partials: DataFrame, periods: Sequence[str]) -> None:
+    def _refresh(self, partials: DataFrame, periods: Sequence[str], batch_id: int) -> None:
         """Replace the results of the periods, given all partial results that they have had so far."""
         totals = self._finish(partials).selectExpr("*", self._period)
         replace_partitions(gathered(totals, "period"), self.result_path, "period")

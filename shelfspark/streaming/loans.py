@@ -1,10 +1,13 @@
 """Daily lending figures, kept current as loans arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfspark.operators.copies import with_copy
+from shelfspark.operators.copies import all_copies
+from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
 from shelfspark.sources.catalog import Catalog
+from shelfspark.storage.sizes import is_small
 from shelfspark.streaming.jobs import BY_MONTH, RunningTotals
 
 _KEYS = ("day", "circ_lib", "circ_modifier")
@@ -12,9 +15,16 @@ _EVENTS = ("checkouts", "renewals", "checkins")
 
 
 def count_loan_activity(loans: DataFrame, catalog: Catalog) -> DataFrame:
-    """The checkouts, renewals and check-ins among rows of ``circulations``, per day, lending library and loan class."""
+    """The checkouts, renewals and check-ins among rows of ``circulations``, per day, lending library and loan class.
+
+    The loans are counted per copy first. If they are few, their copies are then picked out in the scan, so that a small
+    batch never shuffles the whole stock.
+    """
     live = loans.where("NOT aged").withColumnRenamed("target_copy", "copy_id")
-    events = with_copy(live, catalog, "circ_modifier").selectExpr(
+    copies = all_copies(catalog).select("copy_id", "circ_modifier")
+    if not live.isStreaming and is_small(live):
+        copies = copies.join(F.broadcast(live.select("copy_id")), "copy_id", "left_semi")
+    events = live.selectExpr(
         "*",
         """stack(2,
             date(xact_start), if(parent_circ IS NULL, 'checkouts', 'renewals'),
@@ -22,7 +32,8 @@ def count_loan_activity(loans: DataFrame, catalog: Catalog) -> DataFrame:
         ) AS (day, event)""",
     )
     counts = {event: f"count_if(event = '{event}')" for event in _EVENTS}
-    return summarise(events.where("day IS NOT NULL"), *_KEYS, **counts)
+    per_copy = summarise(events.where("day IS NOT NULL"), "copy_id", "day", "circ_lib", **counts)
+    return _added_up(lookup_join(per_copy, copies, "copy_id"))
 
 
 def loan_activity(loans: DataFrame, catalog: Catalog, folder: str) -> RunningTotals:
@@ -32,7 +43,11 @@ def loan_activity(loans: DataFrame, catalog: Catalog, folder: str) -> RunningTot
         folder,
         reduce=lambda batch: count_loan_activity(batch, catalog),
         counts=_EVENTS,
-        finish=lambda counts: summarise(counts, *_KEYS, **{event: f"sum({event})" for event in _EVENTS}),
+        finish=_added_up,
         time="day",
         grain=BY_MONTH,
     )
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return summarise(counts, *_KEYS, **{event: f"sum({event})" for event in _EVENTS})

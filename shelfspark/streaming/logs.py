@@ -1,24 +1,19 @@
-"""Streams over server log lines, from the ``log_lines`` table or straight from the hourly text files."""
+"""Streams over server log lines, from the ``log_lines`` table or from a tail of the hourly text files."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfspark.functions.numbers import Limits
 from shelfspark.monitoring import alerts
 from shelfspark.monitoring.logs import parse_lines, server_lines
-from shelfspark.sources.log_files import with_line_numbers
-from shelfspark.streaming.jobs import AppendedRows, RunningTotals, Step
+from shelfspark.storage import files
+from shelfspark.streaming.jobs import AppendedRows, RunningTotals
 
 
-class LineStream(AppendedRows):
-    """Appends the rows that ``transform`` makes of each batch of numbered log lines."""
-
-    def __init__(self, lines: DataFrame, folder: str, transform: Step, partition_by: tuple[str, ...] = ()):
-        super().__init__(lines, folder, lambda *batch: transform(with_line_numbers(*batch)), partition_by)
-
-
-class LogArchive(LineStream):
+class LogArchive(AppendedRows):
     """Splits server log lines into time, host and message and stores them by day, with malformed lines kept aside.
 
     The two kinds are the top-level partitions of one table, so each batch is parsed and written once.
@@ -43,27 +38,40 @@ class LogArchive(LineStream):
 
 
 class ServiceHealth(RunningTotals):
-    """Keeps one status per hour of the statistics log, and warns of expected hours that have stayed silent."""
+    """Keeps one status per hour of the statistics log, and warns of expected hours that have stayed silent.
+
+    Every hour is expected from the first one that any run has named, so silence between two runs is stored too.
+    """
 
     def __init__(self, lines: DataFrame, folder: str, first_hour: datetime, last_hour: datetime):
         super().__init__(
             lines.where("family = 'stats'"),
             folder,
-            reduce=self._count,
+            reduce=alerts.count_service_lines,
             counts=alerts.SERVICE_COUNTS,
             finish=alerts.grade_service_health,
             time="hour_start",
         )
-        self._expected = alerts.expected_hours(self.spark, first_hour, last_hour)
+        self._hours, self._watched_path = (first_hour, last_hour), f"{folder}/watched"
+
+    def catch_up(self) -> DataFrame:
+        # When the collector is down no batch arrives, so the silence is stored apart from the batches.
+        unheard = self._expected().join(super().catch_up(), "hour_start", "left_anti")
+        silent = alerts.grade_service_health(unheard).selectExpr("*", self._period)
+        silent.write.mode("append").partitionBy("period").parquet(self.result_path)
+        return self.result()
 
-    def result(self) -> DataFrame:
-        # When the collector is down no batch arrives to store the silence, so the latest hours are added on reading.
-        stored = super().result()
-        unheard = self._expected.join(stored, "hour_start", "left_anti")
-        return stored.unionByName(alerts.grade_service_health(unheard))
+    def _refresh(self, partials: DataFrame, periods: Sequence[str], batch_id: int) -> None:
+        expected = self._expected().selectExpr("*", self._period).where(F.col("period").isin(periods))
+        super()._refresh(partials.unionByName(expected.drop("period")), periods, batch_id)
 
-    def _count(self, lines: DataFrame) -> DataFrame:
-        return alerts.count_service_lines(lines).unionByName(self._expected)
+    def _expected(self) -> DataFrame:
+        """Zero counts for all watched hours. The ends of that span are remembered as the names of empty files."""
+        marked = files.children(self.spark, self._watched_path)
+        first, *_, last = sorted([*marked, *(f"{hour:%Y%m%dT%H}" for hour in self._hours)])
+        for mark in {first, last}.difference(marked):
+            files.write_new_text(self.spark, f"{self._watched_path}/{mark}", "")
+        return alerts.expected_hours(self.spark, datetime.fromisoformat(first), datetime.fromisoformat(last))
 
 
 def disconnect_alerts(lines: DataFrame, folder: str, limits: Limits = alerts.DISCONNECT_LIMITS) -> RunningTotals:
@@ -95,11 +103,11 @@ def null_response_bursts(
     )
 
 
-def lost_process_alerts(lines: DataFrame, folder: str) -> LineStream:
+def lost_process_alerts(lines: DataFrame, folder: str) -> AppendedRows:
     """Appends a critical alert whenever a host reports a vital process gone."""
-    return LineStream(lines.where("family = 'stats'"), folder, alerts.lost_process_alerts)
+    return AppendedRows(lines.where("family = 'stats'"), folder, alerts.lost_process_alerts)
 
 
-def worker_saturation(lines: DataFrame, folder: str) -> LineStream:
+def worker_saturation(lines: DataFrame, folder: str) -> AppendedRows:
     """Appends an alert whenever a service's worker pool is nearly used up."""
-    return LineStream(lines.where("family = 'stats'"), folder, alerts.worker_saturation)
+    return AppendedRows(lines.where("family = 'stats'"), folder, alerts.worker_saturation)

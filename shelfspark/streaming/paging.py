@@ -1,79 +1,43 @@
-"""Alerts for a pager: each is raised once, as soon as its window has closed, and is never corrected.
+"""Alerts for a pager, raised from the stored totals once their window is over.
 
-The stored totals in :mod:`shelfspark.streaming.logs` count every line however late, so they keep changing and cannot
-tell when to wake someone. Here a watermark decides when a window is over. Spark then forgets it, and lines that come
-later than that only show in the totals.
+The totals count every line however late it comes, and the clock, not the input, says when a window is over. So a page
+depends neither on how lines are batched nor on any line arriving after the trouble.
 """
 
-from datetime import timedelta
-from threading import Lock
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shelfspark.functions.numbers import OK, Limits
-from shelfspark.monitoring.alerts import DISCONNECT_LIMITS, NULL_RESPONSE_LIMITS, NULL_RESPONSE_MINUTES, WORST_HOST
-from shelfspark.monitoring.logs import DISCONNECT, NULL_RESPONSE, parse_lines
-from shelfspark.session import configured
-from shelfspark.sources.log_files import FILE_HOUR
-from shelfspark.streaming.jobs import StreamJob
+from shelfspark.functions.dates import moment_sql
+from shelfspark.functions.numbers import OK
+from shelfspark.operators.tables import summarise
+from shelfspark.streaming.jobs import RunningTotals, stored_table
 
-# How long a window stays open for stragglers.
-GRACE = timedelta(minutes=10)
-# The state is a row per host and open window. Spread over a cluster's usual shuffle partitions, it would cost thousands
-# of nearly empty files in every batch.
-STATE_PARTITIONS = 4
 
+class Pager:
+    """Appends pages to the table ``<folder>/pages`` for those ``totals``, each of one ``window``, that are not fine.
 
-class Pager(StreamJob):
-    """Appends a stream of pages to a table, each exactly once."""
-
-    _starting = Lock()
-
-    def _start(self, **trigger: bool | str) -> StreamingQuery:
-        # A query takes its own copy of the settings as it starts.
-        with self._starting, configured(self.spark, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
-            return super()._start(**trigger)
-
-
-def disconnect_pages(lines: DataFrame, limits: Limits = DISCONNECT_LIMITS, grace: timedelta = GRACE) -> DataFrame:
-    """From a stream of log lines, the closed hours whose disconnects reach a limit, each with its worst host."""
-    hosts = (
-        _timed(lines, "system", grace)
-        .groupBy(F.window("ts", "1 hour"), "host")
-        .agg(F.expr(f"count_if({DISCONNECT}) AS matches"))
-    )
-    hours = hosts.groupBy("window").agg(F.expr("sum(matches) AS matches"), F.expr(f"{WORST_HOST}.host AS top_host"))
-    return _raised(hours.selectExpr("window.start AS hour_start", "matches", "top_host"), limits)
-
-
-def null_response_pages(
-    lines: DataFrame,
-    minutes: int = NULL_RESPONSE_MINUTES,
-    limits: Limits = NULL_RESPONSE_LIMITS,
-    grace: timedelta = GRACE,
-) -> DataFrame:
-    """From a stream of log lines, the closed minutes in which the recent empty responses reach a limit."""
-    per_minute = (
-        _timed(lines, "gateway", grace)
-        .groupBy(F.window("ts", "1 minute"))
-        .agg(F.expr(f"count_if({NULL_RESPONSE}) AS matches"))
-    )
-    sliding = F.window("window", f"{minutes + 1:d} minutes", "1 minute").alias("span")
-    bursts = per_minute.groupBy(sliding).agg(F.expr("sum(matches) AS matches"))
-    return _raised(bursts.selectExpr("span.end - INTERVAL 1 MINUTE AS minute_start", "matches"), limits)
-
-
-def _timed(lines: DataFrame, family: str, grace: timedelta) -> DataFrame:
-    """A family's lines with a watermark. All of them move it on, so that a window closes even after the errors stop.
-
-    A line dated well after the hour of its file is left out, or one wrong clock would close every window at once.
+    A window is paged once. Only if late lines then turn its warning critical does that get a page of its own.
     """
-    believable = f"ts IS NOT NULL AND coalesce(ts < {FILE_HOUR} + INTERVAL 2 HOURS, true)"
-    timed = parse_lines(lines.where(F.col("family") == family)).where(believable)
-    return timed.withWatermark("ts", f"{grace.total_seconds():.0f} seconds")
-
 
-def _raised(windows: DataFrame, limits: Limits) -> DataFrame:
-    return windows.withColumn("severity", limits.reached_by("matches")).where(f"severity > {OK}")
+    def __init__(self, totals: RunningTotals, folder: str, window: timedelta):
+        self._totals, self._window, self._path = totals, window, f"{folder}/pages"
+
+    def catch_up(self, now: datetime) -> DataFrame:
+        """Count the new input, raise the pages that are due at ``now``, and return :meth:`result`."""
+        time = self._totals.time
+        closed = self._totals.catch_up().where(f"{time} <= {moment_sql(now - self._window)}")
+        compared = closed.join(summarise(self.pages(), time, paged="max(severity)"), time, "left")
+        due = compared.where(f"severity > coalesce(paged, {OK})").drop("paged")
+        due.selectExpr("*", f"timestamp({moment_sql(now)}) AS raised_at").write.mode("append").parquet(self._path)
+        return self.result()
+
+    def pages(self) -> DataFrame:
+        """Every page as it was sent, with the time it was ``raised_at``."""
+        schema = self._totals.result().selectExpr("*", "timestamp(NULL) AS raised_at").schema
+        return stored_table(self._totals.spark, self._path, schema)
+
+    def result(self) -> DataFrame:
+        """One row per paged window, with its figures as they now stand and the time of its last page."""
+        time = self._totals.time
+        return self._totals.result().join(summarise(self.pages(), time, raised_at="max(raised_at)"), time)

@@ -1,7 +1,8 @@
 """Building small tables, and comparing results."""
 
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -10,12 +11,15 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfspark import Catalog
 from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.streaming.jobs import StreamJob
 
 Record = dict[str, Any]
 CatalogMaker = Callable[..., Catalog]
@@ -163,3 +167,34 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: Path | str) -> int:
     assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
     assert_same_rows(in_order(result), expected)
     return len(expected)
+
+
+def stop_after_storing(job: StreamJob) -> None:
+    """Run one batch up to the worst moment for a stop: its rows are stored, but its position is not."""
+    store = job.store_batch
+
+    def store_then_stop(batch, batch_id):
+        store(batch, batch_id)
+        raise OSError("the job was stopped")
+
+    job.store_batch = store_then_stop
+    with pytest.raises(StreamingQueryException, match="the job was stopped"):
+        job.catch_up()
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_frames() -> Iterator[list[DataFrame]]:
+    """Collects everything that is written within the block: intermediate tables, stream batches and files."""
+    frames = []
+
+    def recording(write: Callable) -> Callable:
+        return lambda writer, *arguments, **options: frames.append(writer._df) or write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("parquet", "text"):
+            patch.setattr(DataFrameWriter, method, recording(getattr(DataFrameWriter, method)))
+        yield frames

@@ -14,7 +14,8 @@ from tests.support import add_file, at, patron
 
 
 @pytest.fixture
-def run(spark, data_root):
+def run(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
     return lambda job, *options: cli.main(["run", job, str(data_root / "sf0.001"), *map(str, options)])
 
 
@@ -37,6 +38,37 @@ def test_a_check_can_exit_with_its_severity(run):
     assert run("pending_job_backlog", "--exit-with-severity", "--set", "backlog_limits=0,1", "--where", "false") == 0
 
 
+def test_an_old_incident_is_not_graded_again(run, data_root, tmp_path, capsys):
+    # The log lines are made up for this test.
+    incident = tmp_path / "logs/relay/2018/02/19/system.10.log"
+    incident.parent.mkdir(parents=True)
+    incident.write_text("2018-02-19 10:00:00 app1 peer IS NOT CONNECTED TO THE NETWORK\n" * 20)
+
+    def exit_codes(now: str) -> tuple[int, int]:
+        options = [f"--set=log_root={tmp_path}/logs", f"--set=now={now}", "--set=checks=disconnects,failed_jobs"]
+        checked = cli.main(["check", str(data_root / "sf0.001"), *options])
+        return checked, run("disconnect_alerts", "--exit-with-severity", *options)
+
+    assert exit_codes("2018-02-19 10:59") == (2, 2)
+    assert capsys.readouterr().out.splitlines() == [
+        "CRIT disconnects: 20 lost connections this hour; most from app1",
+        "OK failed_jobs: 0 job definitions with failures today",
+        "CRIT disconnect_alerts: 1 current alerts",
+    ]
+    assert exit_codes("2018-02-19 11:00") == exit_codes("2018-09-01") == (0, 0)
+    assert run("failed_job_definitions", "--exit-with-severity", "--set=now=2024-09-01") == 0
+
+
+def test_without_an_output_folder_a_second_run_still_finds_the_first_one_s_positions(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "CHECKPOINT_SETTING", "a setting that no session has")
+    growing = tmp_path / "logs/relay/2018/02/19/stats.10.log"
+    growing.parent.mkdir(parents=True)
+    growing.write_text("master count: 0\n")
+    options = ("--exit-with-severity", f"--set=log_root={tmp_path}/logs")
+    assert [run("new_log_alerts", *options) for _ in range(2)] == [2, 0]
+    assert (tmp_path / cli.OUTPUT_NAME).is_dir()
+
+
 def test_a_failed_job_has_an_exit_code_of_its_own(run, caplog):
     assert run("daily_export_run", "--set", "organisation=NOPE") == cli.FAILED
     assert "unknown organisation 'NOPE'" in caplog.text
@@ -62,9 +94,9 @@ def test_the_title_cache_is_kept_between_runs(run, tmp_path):
     "arguments", [["no_such_job"], ["org_scope", "--set", "colour=red"], ["org_scope", "--set", "run_date"]]
 )
 def test_mistakes_end_with_a_usage_message(run, arguments, capsys):
-    with pytest.raises(SystemExit):
+    with pytest.raises(SystemExit) as ending:
         run(*arguments)
-    assert "usage:" in capsys.readouterr().err
+    assert ending.value.code == cli.FAILED and "usage:" in capsys.readouterr().err
 
 
 def test_settings_are_read_by_their_types():

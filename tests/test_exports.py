@@ -6,15 +6,17 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shelfspark import org_scope, read_catalog
 from shelfspark.feeds import backfill, stock_export, title_cache
 from shelfspark.feeds.daily_export import export_all_time, export_daily
 from shelfspark.feeds.weekly import export_weekly
+from shelfspark.plans import feeds as feed_jobs
+from shelfspark.plans.settings import EXAMPLE
 from shelfspark.sinks import text_files
 from shelfspark.statements import statement
-from shelfspark.storage import files
 from tests.support import assert_same_rows, at, copy, in_order, loan, marc, rows, run_sql, title, values, volume
 
 
@@ -110,6 +112,27 @@ def test_a_rerun_leaves_other_people_s_files_alone(library, tmp_path):
     assert note.read_text() == "keep me"
 
 
+@pytest.mark.parametrize("single_first", [False, True])
+def test_switching_between_file_and_folder_is_refused_before_any_work(library, tmp_path, single_first):
+    def export(single_files: bool):
+        return export_all_time(
+            library(), "CONS", at("2018-02-20"), str(tmp_path), feeds=["Orders"], single_files=single_files
+        )
+
+    assert rows(export(single_first)) == rows(export(single_first)) == [("Orders_all_time.csv", 0, 0)]
+    before = logged(tmp_path / "run_log")
+    with pytest.raises(FileExistsError, match="move it away"):
+        export(not single_first)
+    assert logged(tmp_path / "run_log") == before
+
+
+def test_the_stock_feeds_take_an_organisation_s_id(spark, data_root):
+    folder, by_name = str(data_root / "sf0.001"), EXAMPLE.updated({"organisation": "BR1"})
+    by_id = EXAMPLE.updated({"organisation_id": org_scope(read_catalog(spark, folder), "BR1").root})
+    found = [rows(feed_jobs.stock_holds_export(spark, folder, settings)) for settings in (by_id, by_name, EXAMPLE)]
+    assert [] != found[0] == found[1] != found[2]
+
+
 def test_a_rerun_replaces_the_date_s_file_and_awkward_text_stays_in_its_record(library, tmp_path, monkeypatch):
     def export(*barcodes):
         deleted = [copy(id, barcode=text, deleted=True, edit_date=at("2018-02-19")) for id, text in enumerate(barcodes)]
@@ -193,7 +216,7 @@ def test_a_stopped_delivery_leaves_the_old_file_and_a_rerun_replaces_it(sample,
     delivered = tmp_path / "Holds-LIB20240620.csv.gz"
     delivered.write_bytes(b"last run")
     with monkeypatch.context() as stopped, pytest.raises(OSError):
-        stopped.setattr(files, "join_pieces", fail)
+        stopped.setattr(text_files, "join_pieces", fail)
         stock_export.export_stock_holds(sample, "LIB", "CONS", "20240620", str(tmp_path))
     assert delivered.read_bytes() == b"last run"
     assert logged(tmp_path / "run_log")[-1][0] == "failed"
@@ -205,7 +228,10 @@ def test_a_stopped_delivery_leaves_the_old_file_and_a_rerun_replaces_it(sample,
     assert not list(tmp_path.glob("working-*"))
 
 
-def test_title_cache_extracts_only_what_changed_and_survives_a_stop(spark, library, tmp_path, monkeypatch):
+@pytest.mark.parametrize("changes_per_base", [0, 10])
+def test_title_cache_extracts_only_changes_and_survives_a_stop(spark, library, tmp_path, monkeypatch, changes_per_base):
+    monkeypatch.setattr(title_cache, "CHANGES_PER_BASE", changes_per_base)
+
     def refresh(name: str, now: str, stocked: list[int], **changes: dict):
         records = [title(id, marc=marc(("245", f"a{name}")), edit_date=at("2017-01-01")) for id in range(1, 7)]
         catalog = library(
@@ -223,7 +249,7 @@ def test_title_cache_extracts_only_what_changed_and_survives_a_stop(spark, libra
     before = stored(scope)
     changes = dict(title_2={"edit_date": at("2018-01-15")}, title_3={"deleted": True}, title_6={"deleted": True})
     with monkeypatch.context() as stopped, pytest.raises(Exception, match="stopped"):
-        stopped.setattr(title_cache, "moment_sql", lambda now: "CAST(raise_error('stopped') AS timestamp_ntz)")
+        stopped.setattr(title_cache._Manifest, "_asdict", fail)
         refresh("new", "2018-02-01", [1, 2, 4, 6], **changes)
     assert stored(scope) == before
 
@@ -235,12 +261,33 @@ def test_title_cache_extracts_only_what_changed_and_survives_a_stop(spark, libra
         (5, "old", at("2018-01-01"), "kept"),
         (6, "new", at("2018-02-01"), "added"),
     ]
-    after = stored(scope)
+    after, written = stored(scope), set(tmp_path.rglob("*"))
     refresh("new", "2018-02-01", [1, 2, 4, 6], **changes)
-    assert stored(scope) == after
+    assert stored(scope) == after and set(tmp_path.rglob("*")) == written
     assert stored(org_scope(library(), "BR1")) == []
 
 
+def test_title_cache_writes_only_changed_rows_until_they_are_many(spark, library, tmp_path):
+    def refresh(day: int, edited: range) -> int:
+        """Edit some of twenty titles, and return the number of rows that the refresh writes."""
+        before = set(tmp_path.rglob("*.parquet"))
+        edits.update(dict.fromkeys(edited, day))
+        catalog = library(
+            bib_records=[
+                title(id, marc=marc(("245", f"a{on}")), edit_date=at(f"2018-01-{on}")) for id, on in edits.items()
+            ],
+            call_numbers=[volume(id, id) for id in edits],
+            copies=[copy(id, call_number=id) for id in edits],
+        )
+        cached = title_cache.refresh_title_cache(catalog, org_scope(catalog, 1), str(tmp_path), at(f"2018-01-{day}"))
+        assert rows(cached, "biblio_id", "title") == [(id, str(on)) for id, on in edits.items()]
+        return sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("*.parquet")) - before)
+
+    edits = {}
+    runs = [range(20), range(0), range(2), range(1, 3), range(5, 7)]
+    assert [refresh(day, edited) for day, edited in enumerate(runs, 10)] == [20, 0, 2, 3, 20]
+
+
 def test_backfill_resumes_after_a_stop_and_replaces_only_its_own_dates(spark, library, tmp_path, monkeypatch):
     def run(first: str, last: str, lent_on: list[int]):
         loans = [loan(id, 1, f"2018-02-{day}") for id, day in enumerate(lent_on)]

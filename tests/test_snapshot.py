@@ -2,15 +2,17 @@
 
 import shutil
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfspark.cli import JOBS
 from shelfspark.plans.feeds import catalog_load
 from shelfspark.plans.settings import EXAMPLE
-from shelfspark.session import run_together
+from shelfspark.session import configured, run_together
 from shelfspark.sources.schemas import LIBRARY_TABLES
 from shelfspark.sources.snapshot import CatalogError, Database, load_snapshot, read_snapshot
 from tests.support import at, copy, in_order, loan, patron, rows, title
@@ -35,10 +37,37 @@ def test_snapshot_holds_every_value_and_reports_its_nulls(spark, folders, tmp_pa
         for column in table.column_names
     )
     for name, original in originals.items():
-        stored = pq.read_table(tmp_path / "snapshots" / "v00000001" / f"{name}.parquet")
+        stored = pq.read_table(tmp_path / "snapshots" / "v00000001" / f"{name}.parquet", columns=original.column_names)
         assert sorted(map(repr, stored.to_pylist())) == sorted(map(repr, original.to_pylist()))
 
 
+def test_a_day_s_feed_reads_a_fraction_of_a_snapshot_s_loans_and_all_jobs_agree(spark, data_root, tmp_path):
+    source = str(data_root / "sf0.1")
+    snapshot = load_snapshot(spark, source, str(tmp_path))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        feed = JOBS["daily_transactions_feed"](spark, snapshot)
+        feed.collect()
+    leaves = feed._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scan for scan in map(leaves.apply, range(leaves.size())) if "xact_start" in scan.schema().simpleString()]
+    read = sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+    assert 0 < read < 0.2 * pq.read_metadata(f"{source}/circulations.parquet").num_rows
+
+    def check(job):
+        assert rows(JOBS[job](spark, snapshot)) == rows(JOBS[job](spark, source))
+
+    run_together(spark, check, ["daily_transactions_feed", "circs_by_hour", "loan_activity_stream", "in_house_counts"])
+
+
+def test_the_database_login_comes_from_the_settings(spark, monkeypatch, data_root):
+    # The login is made up for this test.
+    settings = EXAMPLE.updated({"database_user": "reader", "database_password": "sesame", "database_connections": 3})
+    load = Mock(return_value=str(data_root / "sf0.001"))
+    monkeypatch.setattr("shelfspark.plans.feeds.load_snapshot", load)
+    catalog_load(spark, "jdbc:example", settings)
+    assert load.call_args.args[1] == Database("jdbc:example", {"user": "reader", "password": "sesame"}, 3)
+    assert "sesame" not in repr((settings, load.call_args))
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [

@@ -2,24 +2,41 @@
 
 import os
 import random
+import re
 from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from shelfspark import Period, read_catalog
+from shelfspark.monitoring.cpu import hourly_cpu_utilisation
 from shelfspark.monitoring.logs import SERVER_FAMILIES
 from shelfspark.session import configured, run_together
 from shelfspark.sources.catalog import read_table_stream
-from shelfspark.sources.log_files import read_log_files, stream_log_files
+from shelfspark.sources.log_files import read_log_files
 from shelfspark.statements import statement
 from shelfspark.streaming import jobs as stream_jobs
-from shelfspark.streaming import logs, paging
+from shelfspark.streaming import logs
 from shelfspark.streaming.cpu import CpuUtilisation
 from shelfspark.streaming.loans import loan_activity
-from tests.support import add_file, assert_matches_sql, assert_same_rows, at, in_order, log, rows, run_sql
+from shelfspark.streaming.tail import LogTail
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    in_order,
+    loan,
+    log,
+    physical_plan,
+    rows,
+    run_sql,
+    stop_after_storing,
+    table,
+    written_frames,
+)
 
 # A made-up log line.
 DISCONNECT_LINE = "2018-02-19 10:00:00 app1 peer IS NOT CONNECTED TO THE NETWORK"
@@ -39,19 +56,6 @@ def write_log_files(root: Path, records: list[dict]) -> None:
         (root / path).write_bytes(text.encode())
 
 
-def stop_after_storing(job):
-    """Run one batch up to the worst moment for a stop: its rows are stored, but its position is not."""
-    store = job.store_batch
-
-    def store_then_stop(batch, batch_id):
-        store(batch, batch_id)
-        raise OSError("the job was stopped")
-
-    job.store_batch = store_then_stop
-    with pytest.raises(StreamingQueryException, match="the job was stopped"):
-        job.catch_up()
-
-
 @pytest.mark.parametrize("batches_per_subtotal", [1, 24])
 def test_shuffled_input_and_a_stop_leave_the_batch_result(spark, sample, tmp_path, monkeypatch, batches_per_subtotal):
     monkeypatch.setattr(stream_jobs, "BATCHES_PER_SUBTOTAL", batches_per_subtotal)
@@ -87,14 +91,13 @@ def test_shuffled_input_and_a_stop_leave_the_batch_result(spark, sample, tmp_pat
     run_together(spark, check, list(jobs))
 
 
-@pytest.mark.parametrize("grain", [stream_jobs.BY_DAY, stream_jobs.BY_HOUR])
-def test_a_late_sample_corrects_an_hour_days_later(spark, tmp_path, grain):
+def test_a_late_sample_corrects_an_hour_days_later(spark, tmp_path):
     def arrive(*samples: tuple[str, int, int]):
         records = [
             dict(host="app1", ts=at(time), proc_stat=f"cpu {user} 0 0 {idle} 0 0 0 0") for time, user, idle in samples
         ]
         add_file(tmp_path, "host_samples", records)
-        job = CpuUtilisation(read_table_stream(spark, str(tmp_path), "host_samples"), str(tmp_path / "job"), grain)
+        job = CpuUtilisation(read_table_stream(spark, str(tmp_path), "host_samples"), str(tmp_path / "job"))
         return [(hour.day, share) for hour, share in rows(job.catch_up(), "hour_start", "user_pct")]
 
     assert arrive(("2018-02-01", 0, 0)) == []
@@ -103,16 +106,34 @@ def test_a_late_sample_corrects_an_hour_days_later(spark, tmp_path, grain):
     assert arrive(("2018-02-07", 99, 0)) == [(5, 40.0)]
 
 
-def test_a_page_is_raised_once_when_its_hour_has_closed(spark, tmp_path):
-    def arrive(path: str, *lines: str):
-        write_log_files(tmp_path / "logs", log("system", lines, log_path=path))
-        pages = paging.disconnect_pages(stream_log_files(spark, str(tmp_path / "logs"), ["system"]))
-        return rows(paging.Pager(pages, str(tmp_path / "job")).catch_up())
+def test_a_small_batch_of_samples_reads_only_the_hours_around_it(spark, tmp_path):
+    samples, start = [], at("2018-02-01")
 
-    page = (at("2018-02-19 10:00"), 12, "app1", 1)
-    assert arrive("a/2018/02/19/system.10.log", *[DISCONNECT_LINE] * 11, "2099-01-01 00:00:00 app2 wrong clock") == []
-    assert arrive("a/2018/02/19/system.11.log", DISCONNECT_LINE, "2018-02-19 11:10:00 app1 fine") == [page]
-    assert arrive("a/2018/02/19/system.12.log", *[DISCONNECT_LINE] * 20, "2018-02-19 12:30:00 app1 fine") == [page]
+    def arrive(host: str, *hours: float) -> dict[str, set[str]]:
+        counters = (f"cpu {int(hour * hour * 4)} 0 0 {int(hour * 100)} 0 0 0 0" for hour in hours)
+        new = [dict(host=host, ts=start + timedelta(hours=hour), proc_stat=text) for hour, text in zip(hours, counters)]
+        samples.extend(new)
+        add_file(tmp_path, "host_samples", new)
+        job = CpuUtilisation(read_table_stream(spark, str(tmp_path), "host_samples"), str(tmp_path / "job"))
+        with written_frames() as frames:
+            assert rows(job.catch_up()) == rows(hourly_cpu_utilisation(table(spark, "host_samples", samples)))
+        paths = " ".join(path for frame in frames for path in frame.inputFiles())
+        return {kind: set(re.findall(rf"/{kind}/period=2018-02-01-(\d\d)", paths)) for kind in ("partials", "hours")}
+
+    arrive("steady", *range(23))
+    assert arrive("steady", 23) == {"partials": {"23"}, "hours": {"22", "23"}}
+    assert arrive("steady", 5.5, 23.5) == {"partials": {"05", "23"}, "hours": {"04", "05", "06", "22", "23"}}
+    assert arrive("rare", 20)["hours"] == {"19", "20", "21"}
+    assert arrive("rare", 1, 10)["partials"] == {"01", "10"}
+
+
+def test_a_small_batch_of_loans_does_not_shuffle_the_stock(spark, sample, tmp_path):
+    add_file(tmp_path, "circulations", [loan(1, 1, "2018-02-19")])
+    loans = read_table_stream(spark, str(tmp_path), "circulations")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_frames() as frames:
+        assert loan_activity(loans, read_catalog(spark, str(sample)), str(tmp_path / "job")).catch_up().count() == 1
+    below_last_shuffle = physical_plan(frames[0]).partition("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi", below_last_shuffle)
 
 
 def test_totals_start_from_the_beginning_when_their_position_is_gone(spark, tmp_path):
@@ -148,19 +169,29 @@ def test_appended_rows_refuse_to_start_over_on_top_of_themselves(spark, tmp_path
         logs.lost_process_alerts(read_table_stream(spark, str(tmp_path), "log_lines"), str(tmp_path / "job")).catch_up()
 
 
-def test_silence_is_reported_even_when_no_file_ever_arrives(spark, tmp_path):
-    lines = stream_log_files(spark, str(tmp_path), ["stats"])
-    health = logs.ServiceHealth(lines, str(tmp_path / "job"), at("2018-02-19 10:00"), at("2018-02-19 11:00"))
-    assert rows(health.catch_up(), "line_count", "severity") == [(0, 1), (0, 1)]
+def test_a_two_day_silence_is_stored_and_stays_when_logs_resume(spark, tmp_path):
+    def run(day: int, *lines: str) -> list[tuple]:
+        if lines:
+            add_file(tmp_path, "log_lines", log("stats", lines))
+        hours = at(f"2018-02-{day} 00:00"), at(f"2018-02-{day} 23:00")
+        arriving = read_table_stream(spark, str(tmp_path), "log_lines")
+        logs.ServiceHealth(arriving, str(tmp_path / "job"), *hours).catch_up()
+        stored = spark.read.parquet(str(tmp_path / "job" / "result"))
+        return rows(stored.selectExpr("day(hour_start) AS day", "severity").groupBy("day", "severity").count())
+
+    assert run(13) == run(13) == [(13, 1, 24)]
+    resumed = run(15, "2018-02-15 08:00:00 app1 stats: fine", "2018-02-13 08:00:00 app1 stats: master count: 0")
+    assert resumed == [(13, 1, 23), (13, 2, 1), (14, 1, 24), (15, 0, 1), (15, 1, 23)]
 
 
-def test_a_followed_stream_picks_up_files_as_they_arrive(spark, tmp_path):
-    job = logs.disconnect_alerts(stream_log_files(spark, str(tmp_path / "logs"), ["system"]), str(tmp_path / "job"))
+def test_a_followed_stream_picks_up_each_run_of_the_tail(spark, tmp_path):
+    tail = LogTail(spark, str(tmp_path / "logs"), str(tmp_path / "tail"), ["system"])
+    job = logs.disconnect_alerts(tail.stream(), str(tmp_path / "job"))
     query = job.follow("100 milliseconds")
     try:
-        write_log_files(tmp_path / "new", log("system", [DISCONNECT_LINE] * 12, log_path="r/2018/02/19/system.10.log"))
-        (tmp_path / "new").rename(tmp_path / "logs")
-        # The first call may end with a look at the folder that began before the file was there.
+        write_log_files(tmp_path / "logs", log("system", [DISCONNECT_LINE] * 12, log_path="r/2018/02/19/system.10.log"))
+        tail.run()
+        # The first call may end with a look at the folder that began before the lines were there.
         query.processAllAvailable()
         query.processAllAvailable()
     finally:
@@ -175,7 +206,9 @@ def test_text_files_read_in_small_blocks_give_the_archive_s_lines_in_order(spark
     wanted = [record for record in records if record["family"] == "trace"]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}):
         found = rows(read_log_files(spark, str(tmp_path), ["trace"]))
-    assert found == [(seq, "trace", record["log_path"], record["line"]) for seq, record in enumerate(wanted, 1)]
+    assert [row[1:] for row in found] == [("trace", record["log_path"], record["line"]) for record in wanted]
+    assert len({row[0] for row in found}) == len(found)
+    assert found == rows(read_log_files(spark, str(tmp_path), ["trace"]))
 
 
 def test_only_the_folders_of_the_chosen_days_are_read(spark, tmp_path):
@@ -189,8 +222,9 @@ def test_text_files_are_archived_by_day_with_malformed_lines_aside(spark, sample
     records = pq.read_table(sample / "log_lines.parquet").sort_by("seq").to_pylist()
     for day in ("06/13", "06/14"):
         write_log_files(tmp_path / "logs", [record for record in records if day in record["log_path"]])
-        lines = stream_log_files(spark, str(tmp_path / "logs"), SERVER_FAMILIES)
-        archive = logs.LogArchive(lines, str(tmp_path / "job"))
+        tail = LogTail(spark, str(tmp_path / "logs"), str(tmp_path / "tail"), SERVER_FAMILIES)
+        tail.run()
+        archive = logs.LogArchive(tail.stream(), str(tmp_path / "job"))
         stored = archive.catch_up()
 
     expected = run_sql(statement("log_ingest"), sample)[1]

@@ -10,7 +10,7 @@ import pytest
 
 from shelfspark.monitoring import trace
 from shelfspark.plans import monitoring
-from tests.support import in_order, log, table
+from tests.support import in_order, log, physical_plan, table, written_frames
 
 PATTERNS = dict(follow_processes=trace.PROCESS_ID, follow_sessions=trace.SESSION_TOKEN, follow_traces=trace.TRACE_ID)
 
@@ -46,7 +46,7 @@ def tangled_log():
 
 
 @pytest.mark.parametrize(
-    ("stretch_lines", "options"),
+    ("lessons", "options"),
     [
         (70, dict(follow_sessions=True, follow_traces=True)),
         (140, dict(follow_traces=True)),
@@ -56,29 +56,36 @@ def tangled_log():
         (1000, dict(include_errors=True)),
     ],
 )
-def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log, monkeypatch, stretch_lines, options):
-    monkeypatch.setattr(trace, "STRETCH_LINES", stretch_lines)
-    monkeypatch.setattr(trace, "_LEAST_TASK_LINES", 100)
+def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log, monkeypatch, lessons, options):
+    monkeypatch.setattr(trace, "LESSONS_PER_STRETCH", lessons)
     expected = one_pass(tangled_log, "needle", **options)
     assert 5 < len(expected) < len(tangled_log)
     traced = trace.trace_lines(table(spark, "log_lines", tangled_log), "needle", **options)
     assert in_order(traced, "seq", "line") == expected
 
 
-def test_a_long_chain_through_many_stretches_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize(("lessons", "most_passes"), [(1500, 1), (300, 5)])
+def test_a_long_chain_takes_a_pass_per_stretch_of_its_own_links(spark, monkeypatch, lessons, most_passes):
     tokens = [f"{number:032x}" for number in random.Random(4).sample(range(16**15), 1001)]
     chain = [f"needle {tokens[0]}", *(f"{new} replaces {old}" for old, new in zip(tokens, tokens[1:]))]
     lines = [line for link in chain for line in (link, *["nothing to see"] * 30)]
     read = Mock(wraps=trace._read_stretches)
-    monkeypatch.setattr(trace, "STRETCH_LINES", 1500)
+    monkeypatch.setattr(trace, "LESSONS_PER_STRETCH", lessons)
     monkeypatch.setattr(trace, "_read_stretches", read)
     traced = trace.trace_lines(table(spark, "log_lines", log("trace", lines)), "needle", follow_sessions=True)
     assert in_order(traced, "line") == [(link,) for link in chain]
-    assert read.call_count == 2
+    assert read.call_count <= most_passes
+
+
+def test_the_text_is_neither_copied_nor_sent_to_python(spark, data_root):
+    with written_frames() as frames:
+        monitoring.trace_related_lines(spark, str(data_root / "sf0.01"))
+    steps = [step for frame in frames for step in re.findall("MapInArrow.*", physical_plan(frame))]
+    assert steps and "line#" not in str(steps) and not any("line" in frame.columns for frame in frames)
 
 
 def test_a_term_counts_for_later_lines_only_and_inside_longer_numbers(spark, monkeypatch):
-    monkeypatch.setattr(trace, "STRETCH_LINES", 1)
+    monkeypatch.setattr(trace, "LESSONS_PER_STRETCH", 1)
     lines = table(spark, "log_lines", log("trace", [entry(123, 7, "a"), entry(123, 7, "needle"), "bill 91234", "12 3"]))
     assert in_order(trace.trace_lines(lines, "needle", follow_processes=True), "seq") == [(2,), (3,)]
 
