@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame
 from shelfspark.cli import JOBS
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
-from shelfspark.session import configured
+from shelfspark.session import configured, run_together
 from shelfspark.sources.schemas import SCHEMAS
-from tests.support import UNITS, add_file
-
+from shelfspark.storage import sizes
+from tests.support import UNITS, add_file, physical_plan, written_frames
+
+# Plans are made as for tables too large to broadcast, and printed in full.
+LARGE_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.debug.maxToStringFields": "1000",
+    "spark.sql.maxMetadataStringLength": "5000",
+}
 # With only an organisation tree in the tables, these jobs still have something to say.
 ROWS_WITHOUT_DATA = {
     "catalog_load": 118,
@@ -29,47 +36,73 @@ ROWS_WITHOUT_DATA = {
     "holding_branches": 3,
     "org_subtree_summary": 6,
     "pending_job_backlog": 1,
+    "monitoring_status_run": 25,
     "service_health": 48,
     "service_health_stream": 48,
 }
 
 
-def physical_plan(result: DataFrame) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
-def runs_without_data(spark, tmp_path_factory) -> dict[str, tuple[str, int]]:
-    """Each job's plan, made as for tables too large to broadcast, and its number of rows on empty tables."""
+def runs_without_data(spark, tmp_path_factory) -> tuple[dict[str, int], list[str]]:
+    """Each job's number of rows on empty tables, and the plans of all results and of all that is written."""
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         add_file(folder, name, UNITS if name == "org_units" else [])
 
-    def run(job):
-        result = job(spark, str(folder))
-        return physical_plan(result), len(result.collect())
+    with configured(spark, LARGE_TABLES), ThreadPoolExecutor(8) as pool, written_frames() as frames:
+        results = list(pool.map(lambda job: job(spark, str(folder)), JOBS.values()))
+        plans = list(pool.map(physical_plan, results + frames))
+        return dict(zip(JOBS, pool.map(lambda result: len(result.collect()), results))), plans
+
 
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "1000"}
-    with configured(spark, settings), ThreadPoolExecutor(8) as pool:
-        return dict(zip(JOBS, pool.map(run, JOBS.values())))
+@pytest.fixture(scope="module")
+def plans(spark, data_root, runs_without_data) -> list[str]:
+    """Those plans, and the ones of loops and streams that only come about when there are rows."""
+    jobs = [job for name, job in JOBS.items() if re.search("_stream$|^trace_|_chains$|_clusters$|_sessions$", name)]
+    with configured(spark, LARGE_TABLES), written_frames() as frames:
+        run_together(spark, lambda job: job(spark, str(data_root / "sf0.001")), jobs)
+        return runs_without_data[1] + [physical_plan(frame) for frame in frames]
 
 
 def test_every_job_runs_on_empty_tables(runs_without_data):
-    assert {job: count for job, (_, count) in runs_without_data.items() if count} == ROWS_WITHOUT_DATA
+    assert {job: count for job, count in runs_without_data[0].items() if count} == ROWS_WITHOUT_DATA
 
 
 @pytest.mark.parametrize("operator", ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit"])
-def test_no_job_pairs_all_rows_or_caps_them_or_calls_python_per_row(runs_without_data, operator):
-    assert [job for job, (plan, _) in runs_without_data.items() if operator in plan] == []
+def test_no_job_pairs_all_rows_or_caps_them_or_calls_python_per_row(plans, operator):
+    assert [plan for plan in plans if operator in plan] == []
+
+
+def test_only_totals_are_gathered_in_one_task(plans):
+    gathered = re.compile(r"Exchange SinglePartition, ENSURE_REQUIREMENTS.*\n(?!.*Aggregate\(keys=\[\])")
+    assert [plan for plan in plans if gathered.search(plan)] == []
+
+
+def test_no_job_parses_a_record_twice(plans):
+    assert max(plan.count("from_xml(") for plan in plans) == 1
 
 
-def test_only_totals_are_gathered_in_one_task(runs_without_data):
-    gathered = re.compile(r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys=\[\])")
-    assert [job for job, (plan, _) in runs_without_data.items() if gathered.search(plan)] == []
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        ("purchase_alerts", dict(copies=2, call_numbers=2, bib_records=2)),
+        ("unmet_title_demand", dict(copies=3, call_numbers=3, bib_records=2)),
+        ("stock_items_feed", dict(copies=1, call_numbers=1, bib_records=1)),
+        ("titles_feed", dict(copies=1, call_numbers=1, bib_records=1)),
+    ],
+)
+def test_the_large_tables_are_scanned_no_more_often_than_this(spark, data_root, job, scans):
+    with configured(spark, LARGE_TABLES), written_frames() as frames:
+        plan = "".join(map(physical_plan, [JOBS[job](spark, str(data_root / "sf0.001")), *frames]))
+    assert {name: plan.count(f"/{name}.parquet") for name in scans} == scans
 
 
-def test_no_job_parses_a_record_twice(runs_without_data):
-    assert max(plan.count("from_xml(") for plan, _ in runs_without_data.values()) == 1
+@pytest.mark.parametrize("job", ["titles_feed", "stock_items_feed"])
+def test_a_large_catalogue_is_parsed_where_it_is_read(spark, data_root, monkeypatch, job):
+    monkeypatch.setattr(sizes, "SCAN_TASK_BYTES", 1)
+    with configured(spark, LARGE_TABLES):
+        plan = physical_plan(JOBS[job](spark, str(data_root / "sf0.001")))
+    assert "Exchange" not in plan.partition("from_xml(")[2].partition("FileScan")[0]
 
 
 def test_scope_dates_and_columns_reach_the_scans(spark, data_root):
