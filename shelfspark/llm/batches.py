@@ -7,13 +7,29 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Small enough for a block's working arrays to stay near the processor, large enough to hide the cost of each call.
 BLOCK_BYTES = 1 << 20
+# Spark sends rows to Python in batches of up to 64 MB, and holds each several times over, outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send rows to Python in small batches, unless it has been given a size of its own."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
+def map_batches(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], fields: str
+) -> DataFrame:
+    """``mapInArrow`` over batches of bounded size."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(step, fields)
 
 
 def blocks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -35,14 +51,13 @@ def utf8(text: Column | str) -> Column:
     return (F.col(text) if isinstance(text, str) else text).cast("string").cast("binary")
 
 
-def map_texts(
-    compute: Callable[..., Mapping[str, Any]], fields: str, text: Column | str, *others: Column
-) -> Column:
+def map_texts(compute: Callable[..., Mapping[str, Any]], fields: str, text: Column | str, *others: Column) -> Column:
     """A struct column with the given ``fields``, computed block by block.
 
     ``compute`` gets a block's texts as a list of UTF-8 bytes, then an Arrow array for each of ``others``, and returns
     the values of each field by name. Only these columns leave the JVM.
     """
+    bound_batches(SparkSession.active())
     result_type = StructType.fromDDL(fields)
     schema = to_arrow_schema(result_type)
 
@@ -54,7 +69,8 @@ def map_texts(
                 yield pa.RecordBatch.from_pydict(values, schema).to_struct_array()
 
     inputs = [column.alias(f"input_{place}") for place, column in enumerate([utf8(text), *others])]
-    return F.arrow_udf(over_blocks, result_type)(F.struct(*inputs))
+    # Unless told that results may vary, the planner would run the step a second time for any filter on them.
+    return F.arrow_udf(over_blocks, result_type).asNondeterministic()(F.struct(*inputs))
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfspark.llm.batches import map_batches
 from shelfspark.llm.minhash import SYMBOL, Layout, within_radius
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
@@ -93,7 +94,7 @@ def map_cells(rows: DataFrame, compare: Callable[[list[Record], list[Record]], I
         while found := list(islice(pending, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*found)), schema=schema)
 
-    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(in_batches, fields)
+    return map_batches(rows.repartition("cell").sortWithinPartitions("cell"), in_batches, fields)
 
 
 def open_pairs(left: Sequence[Record], right: Sequence[Record], layout: Layout) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import map_texts, text_blocks, utf8, with_fields
+from shelfspark.llm.batches import map_batches, map_texts, text_blocks, unused_name, utf8, with_fields
 from shelfspark.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
 
 UNDETERMINED = "und"
@@ -63,7 +63,7 @@ def learn_languages(
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
     texts = labelled.select(F.col(language_column).cast("string").alias("language"), utf8(text_column).alias("text"))
-    partial = texts.dropna().mapInArrow(lambda rows: _count_grams(rows, order), "language string, gram long, n long")
+    partial = map_batches(texts.dropna(), lambda rows: _count_grams(rows, order), "language string, gram long, n long")
     longest = partial.groupBy("language", "gram").agg(F.sum("n").alias("n"))
     leads = F.lit([1 << 8 * length for length in range(1, order + 2)]).cast("array<bigint>")
     endings = longest.withColumn("lead", F.explode(leads)).where("gram >= lead")
@@ -100,9 +100,10 @@ def keep_identified(
     text_column: str = "text",
 ) -> DataFrame:
     """The documents, unchanged, that are in one of ``languages`` (any learned one by default) with ``min_score``."""
-    prediction = _prediction(model, text_column)
+    name = unused_name(documents, "prediction")
     wanted = sorted(set(model.trees if languages is None else languages) - {UNDETERMINED})
-    return documents.where(prediction["lang_pred"].isin(wanted) & (prediction["score"] >= min_score))
+    accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
+    return documents.withColumn(name, _prediction(model, text_column)).where(accepted).drop(name)
 
 
 def _prediction(model: LanguageModel, text_column: str) -> Column:

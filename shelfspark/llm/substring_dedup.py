@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import map_texts, text_blocks, unused_name, utf8, with_fields
+from shelfspark.llm.batches import map_batches, map_texts, text_blocks, unused_name, utf8, with_fields
 from shelfspark.llm.words import SECOND_BASE, RollingHash, Words, covered, equal_runs, scramble, true_runs, word_bounds
 
 # The amount of text whose windows a task holds at once, before and after a shuffle.
@@ -86,7 +86,7 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         found = windows.take(windows.repeated)
         return pa.table({"id": found.ids, "hash": found.hashes.view(np.int64)})
 
-    parcels = texts.mapInArrow(send, _PARCEL)
+    parcels = map_batches(texts, send, _PARCEL)
     for hops_left in range(hops - 1, 0, -1):
         parcels = _forward(parcels, fan_out, fan_out**hops_left)
     return parcels.groupBy("route").applyInArrow(decide, "id bigint, hash bigint")
