@@ -111,16 +111,17 @@ def _hash_windows(ids: np.ndarray, texts: Sequence[bytes], window: int, bucket_c
 
 
 def _compare(windows: _Windows) -> _Windows:
-    """Count equal hashes, mark the windows that a smaller id has, and keep one unmarked entry per hash."""
+    """Count equal hashes, mark the windows that a smaller id has, and keep one entry per hash and id."""
     order = np.argsort(windows.hashes)
     _, counts = equal_runs(windows.hashes[order])
-    shared, counts = order[np.repeat(counts > 1, counts)], counts[counts > 1]
-    ids = windows.ids[shared]
-    repeated = windows.repeated.copy()
-    repeated[shared] |= ids > np.repeat(np.minimum.reduceat(ids, np.cumsum(counts) - counts), counts)
-    earliest = shared[~repeated[shared]]
-    needed = np.ones(len(order), bool)
-    needed[earliest[1:]] = windows.hashes[earliest[1:]] != windows.hashes[earliest[:-1]]
+    shared = order[np.repeat(counts > 1, counts)]
+    # Of equal entries, a marked one comes first and stays.
+    shared = shared[np.lexsort((~windows.repeated[shared], windows.ids[shared], windows.hashes[shared]))]
+    later, earlier = shared[1:], shared[:-1]
+    same_hash, same_id = windows.hashes[later] == windows.hashes[earlier], windows.ids[later] == windows.ids[earlier]
+    repeated, needed = windows.repeated.copy(), np.ones(len(order), bool)
+    repeated[later[same_hash]] = True
+    needed[later[same_hash & same_id]] = False
     return windows._replace(repeated=repeated).take(needed)
 
 
