@@ -13,8 +13,20 @@ import numpy as np
 import pyarrow as pa
 import regex
 
+# Letters and digits added to Unicode after version 16. Vocabulary files are made for tokenizers that do not know them.
+_TOO_NEW_RANGES = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168
+    1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-3FFFF"""
+_TOO_NEW = regex.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), _TOO_NEW_RANGES)
 # The pieces that byte-level tokenizers cut text into. No token crosses from one piece into the next.
-_PIECE = regex.compile(r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"(?V1)'(?:s|t|re|ve|m|ll|d)"
+    rf"| ?[a-zA-Z[\p{{L}}--[{_TOO_NEW}]]]+"
+    rf"| ?[\p{{N}}--[{_TOO_NEW}]]+"
+    rf"| ?[[^\s\p{{L}}\p{{N}}]{_TOO_NEW}]+"
+    r"|\s+(?!\S)|\s+"
+)
 # How many characters beyond a piece the pattern may look. As many of a longer run show what kind of run it is.
 _PATTERN_REACH = 3
 # An encoder remembers the tokens of so many pieces, each of at most so many characters.
