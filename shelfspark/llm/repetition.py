@@ -32,6 +32,9 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_word_percent: int = 50
+    max_symbols_per_word: float = 0.10
+    # A sentence or two said twice is a large share of a short text, yet no sign of junk.
+    tolerated_dup_chars: int = 200
     max_dup_line_share: float = 0.20
     # By the number of words in the n-gram. Short runs recur by chance in any long text, so they are allowed more.
     max_dup_ngram_shares: Mapping[int, float] = field(
@@ -60,14 +63,19 @@ def judge_quality(documents: DataFrame, rules: QualityRules | None = None, *, te
     Each row is judged alone. A null or empty text fails ``too_short``.
     """
     rules = rules or QualityRules()
-    words, chars = F.col("n_words"), F.col("word_chars")
-    failures: dict[str, Column] = {
+
+    def beyond(duplicated: Column, share: float) -> Column:
+        return duplicated > F.greatest(share * F.col("word_chars"), F.lit(rules.tolerated_dup_chars))
+
+    words = F.col("n_words")
+    failures = {
         "too_short": words < rules.min_words,
         "repeat_words": 100 * F.col("n_repeat_words") > rules.max_repeat_word_percent * words,
-        "dup_lines": F.col("dup_line_chars") > rules.max_dup_line_share * chars,
+        "symbols": F.col("n_symbols") > rules.max_symbols_per_word * words,
+        "dup_lines": beyond(F.col("dup_line_chars"), rules.max_dup_line_share),
     }
     for length, share in rules.max_dup_ngram_shares.items():
-        failures[f"dup_{length}grams"] = F.col("dup_ngram_chars")[length] > share * chars
+        failures[f"dup_{length}grams"] = beyond(F.col("dup_ngram_chars")[length], share)
     failed = F.array_compact(F.array(*(F.when(condition, name) for name, condition in failures.items())))
     measured = measure_repetition(documents, list(rules.max_dup_ngram_shares), text_column=text_column)
     return measured.withColumn("failed_rules", failed).withColumn("kept", F.size("failed_rules") == 0)
