@@ -52,7 +52,8 @@ class Setting(NamedTuple):
     # The number of the outermost element marked as an article, or 0.
     article: int = 0
     main: bool = False
-    furniture: bool = False
+    # The number of the innermost element marked as furniture, or 0.
+    furniture: int = 0
     # In the article's own header, whose headings belong to the article.
     title_area: bool = False
     # In a link, or in a control that stands within a line of text.
@@ -84,7 +85,7 @@ class _Segmenter(HTMLParser):
         self.blocks: list[Block] = []
         self._open, self._open_tags = [Setting()], Counter[str]()
         self._parts: list[str] = []
-        self._link_chars = self._articles = self._shared_depth = 0
+        self._link_chars = self._elements = self._shared_depth = 0
         self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -132,18 +133,18 @@ class _Segmenter(HTMLParser):
         if tag not in _BLOCK_TAGS:
             control = bool(hints) and outer.block != "pre"
             return inner._replace(linked=outer.linked or control or (tag == "a" and "href" in attributes))
+        self._elements += 1
         inner = inner._replace(block=tag, depth=len(self._open))
         if tag == "main" or attributes.get("role") == "main":
-            return inner._replace(main=True, furniture=False)
+            return inner._replace(main=True, furniture=0)
         hints |= _FURNITURE_TAGS & {tag}
         if hints == {"header"} and (outer.article or outer.main):
             return inner._replace(title_area=True)
         # An article within an article is, by the standard, something like a comment on it.
         if hints or (tag == "article" and self._open_tags[tag]):
-            return inner._replace(furniture=True)
+            return inner._replace(furniture=self._elements)
         if not outer.article and (tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)):
-            self._articles += 1
-            return inner._replace(article=self._articles)
+            return inner._replace(article=self._elements)
         return inner
 
     def _end_element(self, tag: str) -> None:

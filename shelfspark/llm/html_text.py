@@ -8,8 +8,9 @@ nearest decided neighbours. Each page is handled alone, so nothing is shuffled.
 import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum, auto
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -18,17 +19,20 @@ from shelfspark.llm.html_blocks import HEADINGS, Block, page_blocks
 
 # The commonest function words of some languages.
 STOP_WORDS = {
-    "de": """aber als am an auch auf aus bei das dass dem den der des die ein eine einem einen einer er es für hat ich im
-        in ist mit nach nicht noch nur oder sich sie sind so um und von vor war werden wie wir wird zu zum zur über""",
-    "en": """a about after all also an and are as at be been but by can for from had has have he her his if in into is it
-        its more not of on one or our she so than that the their there they this to was we were when which who will with
-        would you""",
-    "es": """a al como con cuando de del el en entre es esta este fue ha la las le lo los más no o para pero por que se
-        si sin sobre son su sus también un una y ya""",
-    "fr": """au aux avec ce ces cette dans de des du elle en est et il ils la le les leur mais ne nous on ou par pas plus
-        pour que qui sa se ses son sont sur un une vous à été""",
-    "it": "a al alla anche che come con da dei del della di e gli ha i il in la le ma nel non per più si sono su un una è",
-    "nl": "aan als bij dat de die door een en er heeft het in is maar met naar niet om ook op te uit van voor was zijn",
+    "de": """aber als am an auch auf aus bei das dass dem den der des die ein eine einem einen einer er es für hat ich
+        im in ist mit nach nicht noch nur oder sich sie sind so um und von vor war werden wie wir wird zu zum zur
+        über""",
+    "en": """a about after all also an and are as at be been but by can for from had has have he her his if in into is
+        it its more not of on one or our she so than that the their there they this to was we were when which who will
+        with would you""",
+    "es": """a al como con cuando de del el en entre es esta este fue ha la las le lo los más no o para pero por que
+        se si sin sobre son su sus también un una y ya""",
+    "fr": """au aux avec ce ces cette dans de des du elle en est et il ils la le les leur mais ne nous on ou par pas
+        plus pour que qui sa se ses son sont sur un une vous à été""",
+    "it": """a al alla anche che come con da dei del della di e gli ha i il in la le ma nel non per più si sono su un
+        una è""",
+    "nl": """aan als bij dat de die door een en er heeft het in is maar met naar niet om ook op te uit van voor was
+        zijn""",
     "pt": "a ao as com como da das de do dos e em foi mais mas na no não o os ou para por que se seu sua um uma é",
 }
 
@@ -50,6 +54,8 @@ class BlockRules:
     high_link_density: float = 0.7
     # An element marked as an article is believed if it has the page's title, or this share of its unlinked text.
     article_share: float = 1 / 3
+    # Without such a mark, the article is looked for in the title's element, widened until it has so many paragraphs.
+    section_paragraphs: int = 3
 
 
 class Label(Enum):
@@ -80,12 +86,11 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page."""
-    blocks = page_blocks(html)
+    blocks = _without_false_furniture(page_blocks(html), rules)
     articles = _believed_articles(blocks, rules)
-    has_main = any(block.setting.main for block in blocks)
     labels = [
-        Label.SET_ASIDE if _is_outside(block, articles, has_main) else _judge_alone(block, rules, bool(articles))
-        for block in blocks
+        _judge_alone(block, rules, bool(articles)) if eligible else Label.SET_ASIDE
+        for block, eligible in zip(blocks, _eligible(blocks, articles, rules))
     ]
     if not articles and Label.GOOD not in labels:
         _trust_longest(blocks, labels, rules)
@@ -94,25 +99,69 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
+def _without_false_furniture(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """Disbelieve the mark of an element that holds the title and most of the text, like a form around a whole page."""
+    lengths, titled = _weigh(blocks, "furniture")
+    wrappers = {element for element in titled if lengths[element] > max(lengths.total() / 2, rules.long_length)} - {0}
+    return [
+        replace(block, setting=block.setting._replace(furniture=0)) if block.setting.furniture in wrappers else block
+        for block in blocks
+    ]
+
+
 def _believed_articles(blocks: Sequence[Block], rules: BlockRules) -> set[int]:
     """The marked articles that are the page's own, as against teasers for other pages."""
-    lengths, titled = Counter[int](), set()
-    for block in blocks:
-        if not block.setting.furniture:
-            lengths[block.setting.article] += len(block.text) * (1 - block.link_density)
-            if block.setting.block == "h1" and block.link_density <= rules.high_link_density:
-                titled.add(block.setting.article)
+    lengths, titled = _weigh([block for block in blocks if not block.setting.furniture], "article")
     enough = rules.article_share * lengths.total()
     return (titled | {article for article, length in lengths.items() if length > enough}) - {0}
 
 
-def _is_outside(block: Block, articles: set[int], has_main: bool) -> bool:
-    setting = block.setting
-    if setting.furniture or (setting.title_area and setting.block not in HEADINGS):
-        return True
-    beyond = setting.article not in articles if articles else has_main and not setting.main
-    # The title often stands just before the marked element.
-    return beyond and setting.block != "h1"
+def _weigh(blocks: Sequence[Block], mark: str) -> tuple[Counter[int], set[int]]:
+    """The unlinked text in each element with the given mark, and those of them that hold a title."""
+    lengths = Counter[int]()
+    for block in blocks:
+        lengths[getattr(block.setting, mark)] += len(block.text) * (1 - block.link_density)
+    return lengths, {getattr(block.setting, mark) for block in blocks if _is_title(block)}
+
+
+def _is_title(block: Block) -> bool:
+    return block.setting.block == "h1" and block.link_density < 1
+
+
+def _eligible(blocks: Sequence[Block], articles: set[int], rules: BlockRules) -> list[bool]:
+    """Which blocks the markup leaves open: no furniture, and within the narrowest element that holds the content."""
+    if articles:
+        within = [block.setting.article in articles for block in blocks]
+    else:
+        has_main, section = any(block.setting.main for block in blocks), _section_of_title(blocks, rules)
+        within = [place in section and block.setting.main == has_main for place, block in enumerate(blocks)]
+    return [
+        # The title often stands just before the marked element.
+        (inside or setting.block == "h1")
+        and not setting.furniture
+        and (setting.block in HEADINGS or not setting.title_area)
+        for inside, setting in zip(within, (block.setting for block in blocks))
+    ]
+
+
+def _section_of_title(blocks: Sequence[Block], rules: BlockRules) -> range:
+    """The smallest element around a page's only title that has several paragraphs or much of the text; or all."""
+    titles = [place for place, block in enumerate(blocks) if _is_title(block) and not block.setting.furniture]
+    if len(titles) != 1:
+        return range(len(blocks))
+    plain = [len(b.text) * (b.link_density <= rules.low_link_density and not b.setting.furniture) for b in blocks]
+    paragraphs = list(accumulate((length >= rules.short_length for length in plain), initial=0))
+    lengths = list(accumulate(plain, initial=0))
+    first, end = titles[0], titles[0] + 1
+    for depth in reversed(range(blocks[first].setting.depth)):
+        while first > 0 and blocks[first].shared_depth >= depth:
+            first -= 1
+        while end < len(blocks) and blocks[end].shared_depth >= depth:
+            end += 1
+        count, length = (totals[end] - totals[titles[0] + 1] for totals in (paragraphs, lengths))
+        if count >= rules.section_paragraphs or length > rules.article_share * lengths[-1]:
+            break
+    return range(first, end)
 
 
 def _judge_alone(block: Block, rules: BlockRules, in_article: bool) -> Label:
