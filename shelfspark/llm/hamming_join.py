@@ -20,8 +20,10 @@ from shelfspark.llm.batches import map_batches
 from shelfspark.llm.minhash import SYMBOL, Layout, within_radius
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
+from shelfspark.storage.sizes import broadcast_if_small
 
 Record = dict[str, Any]
+Comparison = Callable[[list[Record], list[Record]], Iterable[tuple]]
 
 # The signatures on each side of a cell, on average at most. A larger bucket is cut into a grid of cells.
 SIGNATURES_PER_SIDE = 4096
@@ -45,11 +47,10 @@ def shared_buckets(nodes: DataFrame, layout: Layout) -> DataFrame:
 def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFrame:
     """The distinct ``(node, partner)`` where the tile ``partner`` has a node within the radius and of another label.
 
-    ``members`` comes from :func:`shared_buckets`, and ``nodes`` has ``node``, ``signature``, ``label`` and ``tile``.
+    ``members`` are those of :func:`shared_buckets` with their ``label``; ``nodes`` has ``signature`` and ``tile``.
     Nodes of one label are not compared, so a bucket costs its size times the nodes outside its commonest label.
     """
-    labelled = members.join(nodes.select("node", "label"), "node")
-    labels = summarise(labelled, "bucket", "label", size="count(*)")
+    labels = summarise(members, "bucket", "label", size="count(*)")
     mixed = summarise(labels, "bucket", total="sum(size)", most="max(size)", usual="max(struct(size, label)).label")
     grids = mixed.where("most < total").selectExpr(
         "bucket",
@@ -57,7 +58,7 @@ def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFra
         f"ceil((total - most) / {SIGNATURES_PER_SIDE}) AS height",
         f"ceil(total / {SIGNATURES_PER_SIDE}) AS width",
     )
-    entries = lookup_join(members, grids, "bucket", "inner").join(nodes, "node")
+    entries = lookup_join(members, broadcast_if_small(grids), "bucket", "inner").join(nodes, "node")
     sides = entries.selectExpr("*", "explode(if(label = usual, array(false), array(false, true))) AS is_left")
     cells = sides.selectExpr("*", "explode(sequence(0, if(is_left, width, height) - 1)) AS across").selectExpr(
         """struct(
@@ -67,7 +68,7 @@ def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFra
         ) AS cell""",
         "is_left",
         "NOT is_left AS is_right",
-        *nodes.columns,
+        *("node", "label", "signature", "tile"),
     )
     found = map_cells(cells, lambda *sides: _partner_tiles(*sides, layout), "node bigint, partners array<bigint>")
     # A node's lists from its different buckets are much the same, so they are merged before they are unpacked.
@@ -75,7 +76,7 @@ def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFra
     return merged.selectExpr("node", "explode(partners) AS partner")
 
 
-def map_cells(rows: DataFrame, compare: Callable[[list[Record], list[Record]], Iterable[tuple]], fields: str) -> DataFrame:
+def map_cells(rows: DataFrame, compare: Comparison, fields: str) -> DataFrame:
     """The rows that ``compare`` makes of the ``is_left`` and the ``is_right`` rows of each ``cell`` that has both.
 
     Most cells are tiny, so they reach Python as one sorted stream instead of a call apiece.

@@ -4,7 +4,7 @@
 2. A multi-index Hamming join finds the nodes whose signatures are close.
 3. Each such node is first checked against its likeliest partner only. That settles most of a group of good copies in
    linear time. All close pairs that are still apart are then checked, between *tiles* of a bounded amount of text.
-4. A check compares the full shingle sets, and gives out only links that join something. Their components are the groups.
+4. A check compares the full shingle sets, and gives out only links that join something. Linked nodes form the groups.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -99,18 +99,27 @@ def _verdicts(documents: DataFrame, likeness: Likeness, id_column: str, text_col
     with working_folder(spark, shared_folder(spark)) as folder:
         store = partial(_stored, folder)
         rows = store(with_fields(texts, sketch).drop("text"), "rows")
-        worded = rows.where("n_shingles > 0")
-        sets = summarise(worded, "digest", first="min(struct(id IS NULL AS nameless, key, id, n_shingles, signature))")
-        nodes = store(sets.selectExpr("monotonically_increasing_id() AS node", "digest", "first.*"), "nodes")
+        first = "min(struct(id IS NULL AS nameless, key, id, n_shingles, signature))"
+        sets = summarise(rows.where("n_shingles > 0"), "digest", first=first, copies="count(*)")
+        nodes = store(sets.selectExpr("monotonically_increasing_id() AS node", "digest", "copies", "first.*"), "nodes")
         components = connected_components(_links(nodes, texts, likeness, layout, store))
-        grouped = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        firsts = summarise(grouped, "component", first="min(struct(nameless, key, id))")
-        first_of_set = lookup_join(grouped.select("digest", "component"), firsts, "component", "inner")
-        linked = lookup_join(worded, first_of_set, "digest", "inner").selectExpr(
-            "id", "key", "n_shingles", "first.id AS component_id", "key = first.key AS leads"
+        firsts = store(_firsts_of_groups(nodes, components, store), "firsts")
+        verdicts = lookup_join(rows, broadcast_if_small(firsts), "digest").selectExpr(
+            "* EXCEPT (digest, signature, first)",
+            "coalesce(first.id, id) AS component_id",
+            "key = coalesce(first.key, key) AS leads",
         )
-        alone = rows.where("n_shingles = 0").selectExpr("id", "key", "n_shingles", "id", "true")
-        return materialise(linked.union(alone), "near-duplicates")
+        return materialise(verdicts, "near-duplicates")
+
+
+def _firsts_of_groups(nodes: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+    """The ``first`` row of the group of each ``digest``, leaving out the many documents that stand alone."""
+    linked = components.union(components.selectExpr("component AS node", "component").distinct())
+    shared = nodes.join(broadcast_if_small(linked), "node", "left").where("copies > 1 OR component IS NOT NULL")
+    columns = "digest", "coalesce(component, node) AS component", "struct(nameless, key, id) AS own"
+    grouped = store(shared.selectExpr(*columns), "groups")
+    firsts = broadcast_if_small(summarise(grouped, "component", first="min(own)"))
+    return lookup_join(grouped, firsts, "component", "inner").select("digest", "first")
 
 
 def _stored(folder: str, rows: DataFrame, name: str) -> DataFrame:
@@ -126,19 +135,21 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout: Layou
         return map_cells(needed, lambda *sides: _confirm(*sides, likeness, layout), "high bigint, low bigint")
 
     members = store(shared_buckets(nodes, layout), "members")
-    tiles = store(_tiles(members, nodes), "tiles")
-    wanted = texts.join(broadcast_if_small(tiles), "key").drop("id", "key").dropDuplicates(["node"])
-    suspects = store(wanted.join(nodes.select("node", "signature"), "node"), "suspects")
+    homes = store(_homes(members).join(nodes.select("node", "key", "n_shingles"), "node"), "homes")
+    wanted = texts.join(broadcast_if_small(homes), "key").drop("id", "key").dropDuplicates(["node"])
+    suspects = store(_with_tiles(wanted.join(nodes.select("node", "signature"), "node"), homes, store), "suspects")
 
     followers = suspects.where("node <> home").selectExpr("*", "tile AS cell", "false AS is_left")
-    homes = suspects.selectExpr("*", "explode(home_of) AS cell", "true AS is_left")
-    likeliest = followers.union(homes).selectExpr("*", "NOT is_left AS is_right", "node AS label")
+    leaders = suspects.where("leads").selectExpr("*", "explode(own_tiles) AS cell", "true AS is_left")
+    likeliest = followers.union(leaders).selectExpr("*", "NOT is_left AS is_right", "node AS label")
     first_links = store(confirmed(likeliest), "first-links")
 
-    labels = first_links.toDF("node", "label")
-    labelled = suspects.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    partners = close_tiles(members, labelled.select("node", "signature", "label", "tile"), layout)
-    remaining = labelled.join(partners, "node").selectExpr(
+    def labelled(rows: DataFrame) -> DataFrame:
+        labels = broadcast_if_small(first_links.toDF("node", "label"))
+        return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+    partners = close_tiles(labelled(members), suspects.select("node", "signature", "tile"), layout)
+    remaining = labelled(suspects.join(partners, "node")).selectExpr(
         "*",
         "struct(least(tile, partner), greatest(tile, partner)) AS cell",
         "tile <= partner AS is_left",
@@ -147,21 +158,26 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout: Layou
     return first_links.union(confirmed(remaining))
 
 
-def _tiles(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each node's ``home``, the lower node that leads most of its buckets, and its ``tile`` among that home's nodes.
+def _homes(members: DataFrame) -> DataFrame:
+    """Each node's ``home``, the other node that leads most of its buckets, and whether it ``leads`` any itself.
 
-    A node that leads all its buckets is its own home. ``home_of`` lists the tiles of which a node is the home.
+    A node that leads all its buckets is its own home.
     """
-    votes = summarise(members, "node", "leader", buckets="count(*)")
-    homes = summarise(votes, "node", home="min(struct(leader = node, -buckets, leader)).leader")
-    homed = homes.join(nodes.select("node", "key", "n_shingles"), "node")
+    votes = summarise(members.repartition("node"), "node", "leader", buckets="count(*)")
+    home = "min(struct(leader = node, -buckets, leader)).leader"
+    return summarise(votes, "node", home=home, leads="any(leader = node)")
+
+
+def _with_tiles(suspects: DataFrame, homes: DataFrame, store: Store) -> DataFrame:
+    """Add each node's ``tile``, and the ``own_tiles`` of those whose home it is. Only a crowded home has several."""
     shards = f"ceil(sum(n_shingles + {SHINGLES_PER_TEXT}) / {SHINGLES_PER_TILE})"
-    loads = summarise(homed, "home", shards=shards)
-    own_tiles = loads.selectExpr("home AS node", "transform(sequence(0L, shards - 1), n -> xxhash64(home, n)) AS home_of")
-    tiled = lookup_join(homed, loads, "home", "inner").selectExpr(
-        "node", "key", "home", "xxhash64(home, pmod(xxhash64(node), shards)) AS tile"
+    crowded = broadcast_if_small(store(summarise(homes, "home", shards=shards).where("shards > 1"), "crowded"))
+    sharded = lookup_join(suspects.join(crowded.toDF("node", "own_shards"), "node", "left"), crowded, "home")
+    return sharded.fillna(1, ["shards", "own_shards"]).selectExpr(
+        "* EXCEPT (shards, own_shards)",
+        "xxhash64(home, pmod(xxhash64(node), shards)) AS tile",
+        "transform(sequence(0L, own_shards - 1), shard -> xxhash64(node, shard)) AS own_tiles",
     )
-    return tiled.join(own_tiles, "node", "left")
 
 
 def _sketch(texts: Sequence[bytes], likeness: Likeness, layout: Layout) -> dict[str, Any]:
@@ -174,7 +190,7 @@ def _sketch(texts: Sequence[bytes], likeness: Likeness, layout: Layout) -> dict[
 
 
 def _confirm(left: list[Record], right: list[Record], likeness: Likeness, layout: Layout) -> Iterator[tuple[int, int]]:
-    """Compare the full sets of a cell's close pairs. Gives fewer links than the cell has rows, and loses no connection."""
+    """Compare the full sets of a cell's close pairs. Fewer links than the cell has rows connect all similar ones."""
     pairs = open_pairs(left, right, layout)
     rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
     if len(rows) == 0:
