@@ -45,8 +45,8 @@ def find_roots(links: DataFrame) -> DataFrame:
     """
     if not is_small(links):
         links = materialise(links, "links")
-    pending = targets = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
-    finished = []
+    pending = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
+    targets, finished = broadcast_if_small(pending), []
     while True:
         onward = targets.toDF("root", "next_root", "further", "next_settled")
         for _ in range(JUMPS_PER_PASS if finished else FIRST_PASS_JUMPS):
