@@ -25,7 +25,7 @@ BUCKET_BYTES = 4 << 20
 # The most parcels made from one such load. More buckets are reached in several hops, so that parcels stay full.
 MAX_FAN_OUT = 16_384
 
-_PARCEL = "route bigint, hashes binary, details binary"
+_PARCEL = "route int, hashes binary, details binary"
 _REMOVAL = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept_text string"
 
 
@@ -89,7 +89,8 @@ def _repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     parcels = map_batches(texts, send, _PARCEL)
     for hops_left in range(hops - 1, 0, -1):
         parcels = _forward(parcels, fan_out, fan_out**hops_left)
-    return parcels.groupBy("route").applyInArrow(decide, "id bigint, hash bigint")
+    # Buckets are equal in size, so they are dealt out in turn. Hashing would give some tasks several times their share.
+    return parcels.repartitionById(partitions, "route").groupBy("route").applyInArrow(decide, "id bigint, hash bigint")
 
 
 def _forward(parcels: DataFrame, fan_out: int, span: int) -> DataFrame:
@@ -143,7 +144,7 @@ def _pack(windows: _Windows, fan_out: int, span: int) -> pa.RecordBatch:
     details = (np.concatenate([np.diff(part.ids, prepend=0), part.buckets, part.repeated]) for part in parcels)
     return pa.record_batch(
         {
-            "route": routes[starts],
+            "route": routes[starts].astype(np.int32),
             "hashes": pa.array([part.hashes.tobytes() for part in parcels], pa.binary()),
             "details": pa.array([pa.compress(values, "zstd", asbytes=True) for values in details], pa.binary()),
         }
