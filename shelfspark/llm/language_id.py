@@ -4,22 +4,27 @@ Spark counts byte grams over all labelled texts. The counts are frozen into one
 whole text is charged its exact code length under each tree.
 """
 
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import map_batches, map_texts, text_blocks, unused_name, utf8, with_fields
 from shelfspark.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
+from shelfspark.storage.scratch import materialise
 
 UNDETERMINED = "und"
 # The most grams of all languages together that are sent to executors, at up to 48 bytes each.
 MAX_MODEL_GRAMS = 10_000_000
+# Grams are ranked in bands by their counts, with so many bands for each doubling.
+BANDS_PER_DOUBLING = 4
 # The most counts that a task combines before it hands them to the shuffle.
 COUNTS_PER_TASK = 1_000_000
 
@@ -56,9 +61,9 @@ def learn_languages(
 ) -> LanguageModel:
     """Count what follows each context of up to ``order`` bytes, over every whole text that has a language.
 
-    Each language's tree holds its ``grams_per_language`` most frequent grams, which bounds the model whatever the size
-    of the corpus; rarer grams are coded through escapes. Rows with a null language or a null or empty text teach
-    nothing, and a repeated row counts each time.
+    Each language's tree holds all its single bytes and at most ``grams_per_language`` longer grams, the most frequent
+    ones. That bounds the model whatever the size of the corpus; rarer grams are coded through escapes. Rows with a null
+    language or a null or empty text teach nothing, and a repeated row counts each time.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
@@ -68,12 +73,7 @@ def learn_languages(
     leads = F.lit([1 << 8 * length for length in range(1, order + 2)]).cast("array<bigint>")
     endings = longest.withColumn("lead", F.explode(leads)).where("gram >= lead")
     counts = endings.groupBy("language", F.expr("gram % lead + lead AS gram")).agg(F.sum("n").alias("n"))
-    # Shorter grams win ties, so a kept gram always has its shorter endings kept too.
-    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("n"), "gram"))
-    frequent = counts.withColumn("place", place).where(F.col("place") <= grams_per_language).drop("place")
-    kept = frequent.limit(MAX_MODEL_GRAMS + 1).toArrow()
-    if len(kept) > MAX_MODEL_GRAMS:
-        raise ValueError(f"the model would hold over {MAX_MODEL_GRAMS} grams; lower grams_per_language")
+    kept = _most_frequent(materialise(counts, "gram-counts"), grams_per_language)
     trees = {}
     for language in sorted(kept["language"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["language"], language))
@@ -106,6 +106,29 @@ def keep_identified(
     return documents.withColumn(name, _prediction(model, text_column)).where(accepted).drop(name)
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Each language's single bytes, and as many whole bands of its longer grams as fit into ``limit``.
+
+    A gram is never more frequent than its ending, so the ending of every kept gram is kept too.
+    """
+    banded = counts.selectExpr("*", f"floor({BANDS_PER_DOUBLING} * log2(n)) AS band", "gram < 512 AS single")
+    bands = _bounded(banded.groupBy("language", "band").agg(F.count_if(~F.col("single")).alias("grams")))
+    taken, lowest = Counter[str](), {}
+    for band in bands.sort_by([("band", "descending")]).to_pylist():
+        taken[band["language"]] += band["grams"]
+        if taken[band["language"]] <= limit:
+            lowest[band["language"]] = band["band"]
+    floors = F.create_map(*map(F.lit, chain(*lowest.items()))).cast("map<string, bigint>")
+    return _bounded(banded.where(F.col("single") | (F.col("band") >= floors[F.col("language")])))
+
+
+def _bounded(rows: DataFrame) -> pa.Table:
+    table = rows.limit(MAX_MODEL_GRAMS + 1).toArrow()
+    if len(table) > MAX_MODEL_GRAMS:
+        raise ValueError(f"the model would hold over {MAX_MODEL_GRAMS} grams; lower grams_per_language")
+    return table
+
+
 def _prediction(model: LanguageModel, text_column: str) -> Column:
     with_letters = F.when(F.col(text_column).rlike(r"\p{L}"), F.col(text_column))
     return map_texts(lambda texts: _predict(model, texts), _PREDICTION, with_letters)
