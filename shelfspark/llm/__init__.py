@@ -3,10 +3,3 @@
 Unless an operator says otherwise, a *word* is a run of characters other than ASCII white space, a null text has no
 words, other columns pass through untouched, and an input column that has the name of a result column is replaced.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# The steps that run inside tasks travel with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

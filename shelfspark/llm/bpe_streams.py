@@ -138,7 +138,7 @@ class Encoder:
         self.tail, self.window = "", b""
 
     def feed(self, chunk: str, final: bool = False) -> np.ndarray:
-        """The ids that ``chunk`` makes stable. With ``final``, the text ends here and the next call starts a new one."""
+        """The ids that ``chunk`` makes stable. With ``final``, the text ends here and the next call starts anew."""
         *closed, rest = self._specials.split(self.tail + chunk)
         packed = []
         for text, special in zip(closed[0::2], closed[1::2]):
@@ -176,7 +176,7 @@ class Decoder:
         self.pending = b""
 
     def feed(self, ids: np.ndarray, final: bool = False) -> str:
-        """The text that ``ids`` complete. With ``final``, the text ends here and the next call starts a new one."""
+        """The text that ``ids`` complete. With ``final``, the text ends here and the next call starts anew."""
         tokens = self._spellings.take(ids[(ids >= 0) & (ids < len(self._spellings))])
         data = self.pending + tokens.buffers()[2][: tokens.total_values_length].to_pybytes()
         text, used = codecs.utf_8_decode(data, "replace", final)

@@ -1,6 +1,6 @@
 """Prediction by partial matching over bytes: escape method C with exclusions, under frozen counts.
 
-See Cleary and Witten (1984) and Moffat (1990). A *gram* is a byte together with the bytes before it, held as an integer:
+See Cleary and Witten (1984) and Moffat (1990). A *gram* is a byte and the bytes before it, held as an integer:
 a one bit, then the bytes in order. Dropping the last byte gives its *context*; the empty context is 1.
 """
 

@@ -1,9 +1,9 @@
 """Mixing sources to target weights, into shuffled shards that each look like the whole mix.
 
 A seeded hash deals each source's documents into *blocks* of about equal size. A source's target becomes an exact quota
-of *draws*, which go round its blocks in order; the last draw may take only part of one. A binary tree splits the quotas
+of *draws*, which cycle through its blocks; the last draw may take only part of one. A binary tree splits the quotas
 among the shards, each split a multivariate hypergeometric sample, as if all draws had been shuffled together. Every
-shard then takes its own stretch of each source's permuted draws and shuffles its rows. Texts are shuffled only for that.
+shard then takes its own stretch of each source's permuted draws and shuffles its rows. Only then do texts move.
 """
 
 import math
@@ -89,7 +89,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe, size: Column | None = None
     appearances differ by at most one. The result does not depend on how the input is partitioned.
 
     A null source is a source like any other. A document of null or zero size travels with its block, unless its whole
-    source is empty. Repeated rows are separate documents. An empty table gives an empty mix.
+    source is empty. Repeated rows count separately, but share a block. An empty table gives an empty mix.
     """
     spark = documents.sparkSession
     source, point = F.col(recipe.source_column).cast("string"), F.xxhash64(F.lit(recipe.seed), *recipe.identity)
@@ -140,7 +140,8 @@ def _quotas(
     for level in reversed(range(math.ceil(math.log(max(blocks.values(), default=1) + 1, BRANCHING)))):
         step = BRANCHING**level
         inside = sized.join(F.broadcast(ends), "number").where(f"block - first BETWEEN 0 AND {step * BRANCHING - 1}")
-        parts = inside.groupBy("number", "rest", F.expr(f"block - block % {step} AS first")).agg(F.sum("size").alias("n"))
+        firsts = F.expr(f"block - block % {step} AS first")
+        parts = inside.groupBy("number", "rest", firsts).agg(F.sum("size").alias("n"))
         rest = "rest - (sum(n) OVER (PARTITION BY number ORDER BY first) - n) AS rest"
         ends = parts.selectExpr("number", "first", "n", rest).where("rest >= 0 AND rest < n").drop("n")
     found = plans.drop("rest").join(F.broadcast(ends), "number")
@@ -169,8 +170,9 @@ def _place_draws(spark: SparkSession, quotas: pa.Table, shards: int, seed: int)
         nodes = _grow(nodes, widest, seed).repartition("shard")
     random = np.random.default_rng(seed)
     permutations = [(number, count, *_permutation(count, random)) for number, count in enumerate(counts)]
-    shares = nodes.selectExpr("shard", "posexplode(arrays_zip(quotas, starts)) AS (number, own)").where("own.quotas > 0")
-    slots = shares.selectExpr("shard", "number", "explode(sequence(own.starts, own.starts + own.quotas - 1)) AS slot")
+    shares = nodes.selectExpr("shard", "posexplode(arrays_zip(quotas, starts)) AS (number, own)")
+    slot = "explode(sequence(own.starts, own.starts + own.quotas - 1)) AS slot"
+    slots = shares.where("own.quotas > 0").selectExpr("shard", "number", slot)
     steps = F.broadcast(_table(spark, permutations, "number int, draws bigint, stride bigint, shift bigint"))
     return slots.join(steps, "number").selectExpr("number", "(stride * slot + shift) % draws AS draw", "shard")
 

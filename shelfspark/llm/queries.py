@@ -119,7 +119,7 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     taken = sized.join(mix.rows.groupBy("row").agg(F.sum("size").alias("taken")), "row", "left")
     # The plan has been checked to have a bounded number of sources.
     targeted = taken.join(F.broadcast(mix.targets.withColumnRenamed("source", "of")), F.expr("source <=> of"))
-    return targeted.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+    return targeted.fillna(0, ["taken"]).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
