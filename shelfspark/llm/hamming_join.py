@@ -31,7 +31,7 @@ _ROWS_PER_BATCH = 4096
 
 
 def shared_buckets(nodes: DataFrame, layout: Layout) -> DataFrame:
-    """From ``(node, signature)``, the ``(bucket, node, leader)`` of every bucket with several nodes.
+    """From ``(node, signature)``, the ``(bucket, node, leader, size)`` of every bucket with several nodes.
 
     The leader is a bucket's lowest node.
     """
@@ -40,19 +40,26 @@ def shared_buckets(nodes: DataFrame, layout: Layout) -> DataFrame:
     after = f"substring(signature, {size} * (blank + 1) + 1, {size} * ({width - 1} - blank % {width}))"
     blanked = nodes.selectExpr("node", "signature", f"explode(sequence(0, {layout.symbols - 1})) AS blank")
     entries = blanked.selectExpr(f"xxhash64(blank, {before}, {after}) AS bucket", "node")
-    buckets = summarise(entries, "bucket", leader="min(node)", size="count(*)").where("size > 1").drop("size")
+    buckets = summarise(entries, "bucket", leader="min(node)", size="count(*)").where("size > 1")
     return lookup_join(entries, buckets, "bucket", "inner")
 
 
 def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFrame:
-    """The distinct ``(node, partner)`` where the tile ``partner`` has a node within the radius and of another label.
+    """The distinct ``(node, partner)`` where another tile, ``partner``, has a close node of another label.
 
-    ``members`` are those of :func:`shared_buckets` with their ``label``; ``nodes`` has ``signature`` and ``tile``.
+    ``members`` are those of :func:`shared_buckets` with their ``label`` and ``tile``; ``nodes`` has the signatures.
     Nodes of one label are not compared, so a bucket costs its size times the nodes outside its commonest label.
     """
-    labels = summarise(members, "bucket", "label", size="count(*)")
-    mixed = summarise(labels, "bucket", total="sum(size)", most="max(size)", usual="max(struct(size, label)).label")
-    grids = mixed.where("most < total").selectExpr(
+    labels = summarise(members, "bucket", "label", size="count(*)", low_tile="min(tile)", high_tile="max(tile)")
+    buckets = summarise(
+        labels,
+        "bucket",
+        total="sum(size)",
+        most="max(size)",
+        usual="max(struct(size, label)).label",
+        spans_tiles="min(low_tile) < max(high_tile)",
+    )
+    grids = buckets.where("most < total AND spans_tiles").selectExpr(
         "bucket",
         "usual",
         f"ceil((total - most) / {SIGNATURES_PER_SIDE}) AS height",
@@ -98,15 +105,16 @@ def map_cells(rows: DataFrame, compare: Comparison, fields: str) -> DataFrame:
     return map_batches(rows.repartition("cell").sortWithinPartitions("cell"), in_batches, fields)
 
 
-def open_pairs(left: Sequence[Record], right: Sequence[Record], layout: Layout) -> np.ndarray:
-    """Which pairs of a cell lie within the radius and have different labels."""
+def open_pairs(left: Sequence[Record], right: Sequence[Record], layout: Layout, *differing: str) -> np.ndarray:
+    """Which pairs of a cell lie within the radius, and differ in each of the named fields."""
     close = within_radius(*([record["signature"] for record in side] for side in (left, right)), layout.radius)
-    close &= np.not_equal.outer(*([record["label"] for record in side] for side in (left, right)))
+    for field in differing:
+        close &= np.not_equal.outer(*([record[field] for record in side] for side in (left, right)))
     return close
 
 
 def _partner_tiles(left: list[Record], right: list[Record], layout: Layout) -> Iterator[tuple[int, np.ndarray]]:
-    pairs = open_pairs(left, right, layout)
+    pairs = open_pairs(left, right, layout, "label", "tile")
     if not pairs.any():
         return
     for own, others, close in ((left, right, pairs), (right, left, pairs.T)):

@@ -1,7 +1,7 @@
 """Sets of word shingles, their b-bit MinHash signatures, and comparisons of both between two groups of texts."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -85,13 +85,18 @@ def within_radius(left: Sequence[bytes], right: Sequence[bytes], radius: int) ->
     return close
 
 
-def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each left set in turn, the sizes of its intersections and unions with all right sets. None may be empty."""
-    sizes = np.fromiter(map(len, right), np.int64, len(right))
-    shingles, codes = np.unique(np.concatenate(right), return_inverse=True)
-    for own in left:
-        places = np.minimum(np.searchsorted(shingles, own), len(shingles) - 1)
-        held = np.zeros(len(shingles), np.int32)
-        held[places[shingles[places] == own]] = 1
-        shared = np.add.reduceat(held[codes], np.cumsum(sizes) - sizes, dtype=np.int32).astype(np.int64)
-        yield shared, len(own) + sizes - shared
+class SetIndex:
+    """Several sets, none of them empty, that another can be compared with all at once."""
+
+    def __init__(self, sets: Sequence[np.ndarray]) -> None:
+        self._sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._shingles, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
+
+    def overlaps(self, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes of each set's intersection and union with ``other``."""
+        places = np.minimum(np.searchsorted(self._shingles, other), len(self._shingles) - 1)
+        held = np.zeros(len(self._shingles), np.int32)
+        held[places[self._shingles[places] == other]] = 1
+        shared = np.add.reduceat(held[self._codes], self._starts, dtype=np.int32).astype(np.int64)
+        return shared, len(other) + self._sizes - shared

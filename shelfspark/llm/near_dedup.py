@@ -2,12 +2,13 @@
 
 1. Each text is reduced to a MinHash signature. Texts with equal shingle sets become one *node*.
 2. A multi-index Hamming join finds the nodes whose signatures are close.
-3. Each such node is first checked against its likeliest partner only. That settles most of a group of good copies in
-   linear time. All close pairs that are still apart are then checked, between *tiles* of a bounded amount of text.
+3. Nodes that have the same *home* are dealt into *tiles* of a bounded amount of text. Each is first checked
+   by itself and against its home, which connects most of a large group in linear time. Only close pairs that are then
+   still apart are checked between tiles.
 4. A check compares the full shingle sets, and gives out only links that join something. Linked nodes form the groups.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -20,8 +21,8 @@ from xxhash import xxh3_128_digest
 
 from shelfspark.llm.batches import map_texts, unused_name, utf8, with_fields
 from shelfspark.llm.hamming_join import Record, close_tiles, map_cells, open_pairs, shared_buckets
-from shelfspark.llm.minhash import Layout, overlaps, shingle_sets, signatures
-from shelfspark.operators.graph import connected_components
+from shelfspark.llm.minhash import Layout, SetIndex, shingle_sets, signatures
+from shelfspark.operators.graph import connected_components, find_roots
 from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
 from shelfspark.storage.files import working_folder
@@ -136,43 +137,49 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout: Layou
 
     members = store(shared_buckets(nodes, layout), "members")
     homes = store(_homes(members).join(nodes.select("node", "key", "n_shingles"), "node"), "homes")
-    wanted = texts.join(broadcast_if_small(homes), "key").drop("id", "key").dropDuplicates(["node"])
-    suspects = store(_with_tiles(wanted.join(nodes.select("node", "signature"), "node"), homes, store), "suspects")
+    tiles = _with_tiles(homes, store)
+    wanted = texts.join(broadcast_if_small(tiles), "key").drop("id", "key").dropDuplicates(["node"])
+    suspects = store(wanted.join(nodes.select("node", "signature"), "node"), "suspects")
 
-    followers = suspects.where("node <> home").selectExpr("*", "tile AS cell", "false AS is_left")
-    leaders = suspects.where("leads").selectExpr("*", "explode(own_tiles) AS cell", "true AS is_left")
-    likeliest = followers.union(leaders).selectExpr("*", "NOT is_left AS is_right", "node AS label")
-    first_links = store(confirmed(likeliest), "first-links")
+    within_tiles = suspects.selectExpr(
+        "*",
+        "explode(array_union(array(tile), if(leads, own_tiles, array()))) AS cell",
+        *("true AS is_left", "true AS is_right", "node AS label"),
+    )
+    # A home is the lowest node of its tiles, so no node is linked downwards twice, and these links form trees.
+    first_links = store(confirmed(within_tiles), "first-links")
+    labels = find_roots(first_links.toDF("node", "parent")).selectExpr("node", "root AS label")
 
     def labelled(rows: DataFrame) -> DataFrame:
-        labels = broadcast_if_small(first_links.toDF("node", "label"))
-        return rows.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        joined = rows.join(broadcast_if_small(labels), "node", "left")
+        return joined.withColumn("label", F.coalesce("label", "node"))
 
-    partners = close_tiles(labelled(members), suspects.select("node", "signature", "tile"), layout)
-    remaining = labelled(suspects.join(partners, "node")).selectExpr(
+    placed = labelled(members.join(broadcast_if_small(tiles.select("node", "tile")), "node"))
+    partners = close_tiles(placed, suspects.select("node", "signature"), layout)
+    between_tiles = labelled(suspects.join(partners, "node")).selectExpr(
         "*",
         "struct(least(tile, partner), greatest(tile, partner)) AS cell",
-        "tile <= partner AS is_left",
-        "tile >= partner AS is_right",
+        *("tile < partner AS is_left", "tile > partner AS is_right"),
     )
-    return first_links.union(confirmed(remaining))
+    return labels.toDF("high", "low").union(confirmed(between_tiles))
 
 
 def _homes(members: DataFrame) -> DataFrame:
-    """Each node's ``home``, the other node that leads most of its buckets, and whether it ``leads`` any itself.
+    """Each node's ``home``, the leader under whom it meets the most nodes, and whether it ``leads`` any bucket itself.
 
-    A node that leads all its buckets is its own home.
+    A node that leads all its buckets is its own home. Since large buckets count for more, the stragglers around a large
+    group end up in that group's full tiles, and not in many small ones that would each be compared with all of it.
     """
-    votes = summarise(members.repartition("node"), "node", "leader", buckets="count(*)")
-    home = "min(struct(leader = node, -buckets, leader)).leader"
+    votes = summarise(members.repartition("node"), "node", "leader", met="sum(size)")
+    home = "min(struct(leader = node, -met, leader)).leader"
     return summarise(votes, "node", home=home, leads="any(leader = node)")
 
 
-def _with_tiles(suspects: DataFrame, homes: DataFrame, store: Store) -> DataFrame:
+def _with_tiles(homes: DataFrame, store: Store) -> DataFrame:
     """Add each node's ``tile``, and the ``own_tiles`` of those whose home it is. Only a crowded home has several."""
     shards = f"ceil(sum(n_shingles + {SHINGLES_PER_TEXT}) / {SHINGLES_PER_TILE})"
     crowded = broadcast_if_small(store(summarise(homes, "home", shards=shards).where("shards > 1"), "crowded"))
-    sharded = lookup_join(suspects.join(crowded.toDF("node", "own_shards"), "node", "left"), crowded, "home")
+    sharded = lookup_join(homes.join(crowded.toDF("node", "own_shards"), "node", "left"), crowded, "home")
     return sharded.fillna(1, ["shards", "own_shards"]).selectExpr(
         "* EXCEPT (shards, own_shards)",
         "xxhash64(home, pmod(xxhash64(node), shards)) AS tile",
@@ -189,21 +196,24 @@ def _sketch(texts: Sequence[bytes], likeness: Likeness, layout: Layout) -> dict[
     }
 
 
-def _confirm(left: list[Record], right: list[Record], likeness: Likeness, layout: Layout) -> Iterator[tuple[int, int]]:
-    """Compare the full sets of a cell's close pairs. Fewer links than the cell has rows connect all similar ones."""
-    pairs = open_pairs(left, right, layout)
+def _confirm(left: list[Record], right: list[Record], likeness: Likeness, layout: Layout) -> Iterable[tuple[int, int]]:
+    """Compare the full sets of a cell's close pairs, and link each node to the lowest that this connects it with."""
+    pairs = open_pairs(left, right, layout, "label")
     rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
     if len(rows) == 0:
-        return
+        return []
     left, right = [left[row] for row in rows], [right[column] for column in columns]
-    sets = (shingle_sets([record["text"] for record in side], likeness.shingle_words) for side in (left, right))
+    texts = {record["node"]: record["text"] for record in (*left, *right)}
+    sets = dict(zip(texts, shingle_sets(list(texts.values()), likeness.shingle_words)))
+    index = SetIndex([sets[record["node"]] for record in right])
     least = Fraction(likeness.similarity).limit_denominator(1_000_000)
-    groups = np.array([record["label"] for record in right])
-    for record, close, (shared, union) in zip(left, pairs[np.ix_(rows, columns)], overlaps(*sets)):
-        similar = np.flatnonzero(close & (shared * least.denominator >= union * least.numerator))
-        joined, firsts = np.unique(groups[similar], return_index=True)
-        for partner in similar[firsts]:
-            ends = record["node"], right[partner]["node"]
-            yield max(ends), min(ends)
-        if len(joined) > 1:
-            groups[np.isin(groups, joined)] = joined[0]
+    nodes = np.array(sorted(sets))
+    lowest, partners = nodes.copy(), np.searchsorted(nodes, [record["node"] for record in right])
+    for record, close in zip(left, pairs[np.ix_(rows, columns)]):
+        own = lowest[np.searchsorted(nodes, record["node"])]
+        if (apart := close & (lowest[partners] != own)).any():
+            shared, union = index.overlaps(sets[record["node"]])
+            similar = apart & (shared * least.denominator >= union * least.numerator)
+            joined = np.append(lowest[partners[similar]], own)
+            lowest[np.isin(lowest, joined)] = joined.min()
+    return zip(nodes[lowest < nodes].tolist(), lowest[lowest < nodes].tolist())
