@@ -5,6 +5,7 @@ chunk in turn, and the result names a *bucket*; close signatures are thus certai
 *cells*: a bounded number of left rows against a bounded number of right rows.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain, groupby, islice
 from operator import itemgetter
@@ -66,16 +67,15 @@ def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFra
         f"ceil(total / {SIGNATURES_PER_SIDE}) AS width",
     )
     entries = lookup_join(members, broadcast_if_small(grids), "bucket", "inner").join(nodes, "node")
-    sides = entries.selectExpr("*", "explode(if(label = usual, array(false), array(false, true))) AS is_left")
-    cells = sides.selectExpr("*", "explode(sequence(0, if(is_left, width, height) - 1)) AS across").selectExpr(
-        """struct(
-            bucket,
-            if(is_left, pmod(xxhash64(node), height), across),
-            if(is_left, across, pmod(xxhash64(node), width))
-        ) AS cell""",
-        "is_left",
-        "NOT is_left AS is_right",
-        *("node", "label", "signature", "tile"),
+    placed = entries.selectExpr("*", "pmod(xxhash64(node), height) AS row", "pmod(xxhash64(node), width) AS column")
+    # Every node stands on the right down its column of the grid, and an unusual one also on the left along its row.
+    down = "transform(sequence(0L, height - 1), n -> struct(bucket, n AS row, column))"
+    along = "transform(sequence(0L, width - 1), n -> struct(bucket, row, n AS column))"
+    cells = placed.selectExpr("*", f"explode(if(label = usual, {down}, array_union({down}, {along}))) AS cell")
+    cells = cells.selectExpr(
+        *("cell", "node", "label", "signature", "tile"),
+        "label <> usual AND cell.row = row AS is_left",
+        "cell.column = column AS is_right",
     )
     found = map_cells(cells, lambda *sides: _partner_tiles(*sides, layout), "node bigint, partners array<bigint>")
     # A node's lists from its different buckets are much the same, so they are merged before they are unpacked.
@@ -113,11 +113,12 @@ def open_pairs(left: Sequence[Record], right: Sequence[Record], layout: Layout,
     return close
 
 
-def _partner_tiles(left: list[Record], right: list[Record], layout: Layout) -> Iterator[tuple[int, np.ndarray]]:
-    pairs = open_pairs(left, right, layout, "label", "tile")
+def _partner_tiles(left: list[Record], right: list[Record], layout: Layout) -> list[tuple[int, list[int]]]:
+    pairs, partners = open_pairs(left, right, layout, "label", "tile"), defaultdict(set)
     if not pairs.any():
-        return
+        return []
     for own, others, close in ((left, right, pairs), (right, left, pairs.T)):
         tiles, codes = np.unique([record["tile"] for record in others], return_inverse=True)
         for row in np.flatnonzero(close.any(axis=1)):
-            yield own[row]["node"], tiles[np.bincount(codes[close[row]], minlength=len(tiles)) > 0]
+            partners[own[row]["node"]].update(tiles[np.bincount(codes[close[row]], minlength=len(tiles)) > 0].tolist())
+    return [(node, sorted(tiles)) for node, tiles in partners.items()]

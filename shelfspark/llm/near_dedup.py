@@ -103,7 +103,7 @@ def _verdicts(documents: DataFrame, likeness: Likeness, id_column: str, text_col
         first = "min(struct(id IS NULL AS nameless, key, id, n_shingles, signature))"
         sets = summarise(rows.where("n_shingles > 0"), "digest", first=first, copies="count(*)")
         nodes = store(sets.selectExpr("monotonically_increasing_id() AS node", "digest", "copies", "first.*"), "nodes")
-        components = connected_components(_links(nodes, texts, likeness, layout, store))
+        components = _components(nodes, texts, likeness, layout, store)
         firsts = store(_firsts_of_groups(nodes, components, store), "firsts")
         verdicts = lookup_join(rows, broadcast_if_small(firsts), "digest").selectExpr(
             "* EXCEPT (digest, signature, first)",
@@ -128,8 +128,8 @@ def _stored(folder: str, rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
-def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout: Layout, store: Store) -> DataFrame:
-    """Enough ``(high, low)`` links between nodes to connect all that are similar."""
+def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout: Layout, store: Store) -> DataFrame:
+    """``(node, component)``: the lowest node that each is connected with, unless that is the node itself."""
 
     def confirmed(cells: DataFrame) -> DataFrame:
         needed = cells.select("cell", "is_left", "is_right", "node", "label", "signature", "text")
@@ -161,7 +161,9 @@ def _links(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout: Layou
         "struct(least(tile, partner), greatest(tile, partner)) AS cell",
         *("tile < partner AS is_left", "tile > partner AS is_right"),
     )
-    return labels.toDF("high", "low").union(confirmed(between_tiles))
+    merged = connected_components(confirmed(between_tiles))
+    relabelled = lookup_join(labels, broadcast_if_small(merged.toDF("label", "component")), "label")
+    return merged.union(relabelled.selectExpr("node", "coalesce(component, label)"))
 
 
 def _homes(members: DataFrame) -> DataFrame:
@@ -197,7 +199,7 @@ def _sketch(texts: Sequence[bytes], likeness: Likeness, layout: Layout) -> dict[
 
 
 def _confirm(left: list[Record], right: list[Record], likeness: Likeness, layout: Layout) -> Iterable[tuple[int, int]]:
-    """Compare the full sets of a cell's close pairs, and link each node to the lowest that this connects it with."""
+    """Compare the full sets of a cell's close pairs, and link each label to the lowest that they connect it with."""
     pairs = open_pairs(left, right, layout, "label")
     rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
     if len(rows) == 0:
@@ -207,13 +209,13 @@ def _confirm(left: list[Record], right: list[Record], likeness: Likeness, layout
     sets = dict(zip(texts, shingle_sets(list(texts.values()), likeness.shingle_words)))
     index = SetIndex([sets[record["node"]] for record in right])
     least = Fraction(likeness.similarity).limit_denominator(1_000_000)
-    nodes = np.array(sorted(sets))
-    lowest, partners = nodes.copy(), np.searchsorted(nodes, [record["node"] for record in right])
+    labels = np.array(sorted({record["label"] for record in (*left, *right)}))
+    lowest, partners = labels.copy(), np.searchsorted(labels, [record["label"] for record in right])
     for record, close in zip(left, pairs[np.ix_(rows, columns)]):
-        own = lowest[np.searchsorted(nodes, record["node"])]
+        own = lowest[np.searchsorted(labels, record["label"])]
         if (apart := close & (lowest[partners] != own)).any():
             shared, union = index.overlaps(sets[record["node"]])
             similar = apart & (shared * least.denominator >= union * least.numerator)
             joined = np.append(lowest[partners[similar]], own)
             lowest[np.isin(lowest, joined)] = joined.min()
-    return zip(nodes[lowest < nodes].tolist(), lowest[lowest < nodes].tolist())
+    return zip(labels[lowest < labels].tolist(), lowest[lowest < labels].tolist())
