@@ -32,17 +32,18 @@ _ROWS_PER_BATCH = 4096
 
 
 def shared_buckets(nodes: DataFrame, layout: Layout) -> DataFrame:
-    """From ``(node, signature)``, the ``(bucket, node, leader, size)`` of every bucket with several nodes.
+    """From ``(node, signature)``, each ``node`` of every ``bucket`` that has several, and how many it ``met`` there.
 
-    The leader is a bucket's lowest node.
+    A bucket is named by its lowest node, its *leader*, and those with the same leader are merged. That loses no pair,
+    and saves comparing a group once more for every chunk on which it agrees.
     """
     size, width = SYMBOL.itemsize, layout.width
     before = f"substring(signature, {size} * (blank - blank % {width}) + 1, {size} * (blank % {width}))"
     after = f"substring(signature, {size} * (blank + 1) + 1, {size} * ({width - 1} - blank % {width}))"
     blanked = nodes.selectExpr("node", "signature", f"explode(sequence(0, {layout.symbols - 1})) AS blank")
-    entries = blanked.selectExpr(f"xxhash64(blank, {before}, {after}) AS bucket", "node")
-    buckets = summarise(entries, "bucket", leader="min(node)", size="count(*)").where("size > 1")
-    return lookup_join(entries, buckets, "bucket", "inner")
+    entries = blanked.selectExpr(f"xxhash64(blank, {before}, {after}) AS key", "node")
+    buckets = summarise(entries, "key", bucket="min(node)", size="count(*)").where("size > 1")
+    return summarise(lookup_join(entries, buckets, "key", "inner"), "bucket", "node", met="sum(size)")
 
 
 def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFrame:

@@ -172,9 +172,8 @@ def _homes(members: DataFrame) -> DataFrame:
     A node that leads all its buckets is its own home. Since large buckets count for more, the stragglers around a large
     group end up in that group's full tiles, and not in many small ones that would each be compared with all of it.
     """
-    votes = summarise(members.repartition("node"), "node", "leader", met="sum(size)")
-    home = "min(struct(leader = node, -met, leader)).leader"
-    return summarise(votes, "node", home=home, leads="any(leader = node)")
+    home = "min(struct(bucket = node, -met, bucket)).bucket"
+    return summarise(members, "node", home=home, leads="any(bucket = node)")
 
 
 def _with_tiles(homes: DataFrame, store: Store) -> DataFrame:
