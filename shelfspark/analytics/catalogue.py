@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.isbn import clean_isbns
 from shelfspark.operators.graph import connected_components
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import lookup_join, salted_join
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.sources.catalog import Catalog
 
@@ -74,10 +74,12 @@ def isbn_title_clusters(catalog: Catalog) -> DataFrame:
     titles = catalog.bib_records.where("NOT deleted").withColumnRenamed("id", "bib_id")
     isbns = titles.select("bib_id", F.explode(clean_isbns("simple_record.isbn")).alias("isbn"))
     shared = summarise(isbns, "isbn", low="min(bib_id)", titles="count(*)").where("titles > 1")
-    links = lookup_join(isbns, shared, "isbn", "inner").where("bib_id > low").selectExpr("bib_id AS high", "low")
+    sharing = salted_join(isbns, shared, "isbn", "inner", by="bib_id")
+    links = sharing.where("bib_id > low").selectExpr("bib_id AS high", "low")
     members = connected_components(links).selectExpr("node AS bib_id", "component AS cluster_id")
     sizes = summarise(members, "cluster_id", cluster_size="count(*) + 1")
-    duplicates = lookup_join(members, sizes, "cluster_id").unionByName(sizes.selectExpr("*", "cluster_id AS bib_id"))
+    firsts = sizes.selectExpr("*", "cluster_id AS bib_id")
+    duplicates = salted_join(members, sizes, "cluster_id", by="bib_id").unionByName(firsts)
     return titles.join(duplicates, "bib_id", "left").selectExpr(
         "bib_id", "coalesce(cluster_id, bib_id) AS cluster_id", "coalesce(cluster_size, 1) AS cluster_size"
     )

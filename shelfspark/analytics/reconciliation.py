@@ -9,7 +9,7 @@ from shelfspark.functions.dates import moment_sql
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS, all_copies
 from shelfspark.operators.loans import all_loans
 from shelfspark.operators.scope import Scope
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import is_one_of, summarise, with_unit_code
 from shelfspark.sources.catalog import Catalog
 
@@ -48,7 +48,7 @@ def double_scans(catalog: Catalog) -> DataFrame:
     scans = loans.selectExpr("*", "struct(copy_id, patron_id, circ_lib, xact_start) AS scan")
     repeated = summarise(scans, "scan", first_loan_id="min(loan_id)", times="count(*)").where("times > 1")
     return (
-        lookup_join(scans, repeated, "scan", "inner")
+        salted_join(scans, repeated, "scan", "inner", by="loan_id")
         .where("loan_id > first_loan_id")
         .selectExpr("loan_id", "first_loan_id", "copy_id", "circ_lib", "workstation_id", "date(xact_start) AS day")
     )

@@ -8,7 +8,7 @@ from shelfspark.functions.dates import moment_sql
 from shelfspark.operators.copies import all_copies, per_volume
 from shelfspark.operators.graph import find_roots
 from shelfspark.operators.loans import all_loans
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import lookup_join, salted_join
 from shelfspark.operators.tables import summarise
 from shelfspark.sources.catalog import Catalog
 
@@ -50,7 +50,7 @@ def renewal_chains(catalog: Catalog) -> DataFrame:
     """
     loans = catalog.circulations
     renewals = loans.where("parent_circ IS NOT NULL")
-    links = lookup_join(renewals, loans.selectExpr("id AS parent_circ"), "parent_circ", "left_semi")
+    links = salted_join(renewals, loans.selectExpr("id AS parent_circ"), "parent_circ", "left_semi", by="id")
     roots = find_roots(links.selectExpr("id AS node", "parent_circ AS parent")).withColumnRenamed("node", "id")
     members = (
         renewals.join(roots, "id", "left")

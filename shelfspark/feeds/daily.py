@@ -18,7 +18,7 @@ from shelfspark.operators.copies import (
 from shelfspark.operators.holds import resolve_hold_titles, scoped_holds
 from shelfspark.operators.loans import copy_usage, item_events
 from shelfspark.operators.scope import Scope
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import lookup_join, salted_join
 from shelfspark.operators.tables import summarise, with_unit_code
 from shelfspark.operators.titles import circulating_titles, title_metadata
 from shelfspark.sources.catalog import Catalog
@@ -82,7 +82,8 @@ def transactions_feed(
     if run_date is None:
         # Over all time the events far outnumber the copies, so the titles are looked up on the copies' side.
         events = item_events(catalog, unconditional=compat)
-        return _as_transactions(catalog, lookup_join(events, with_volume(copies, catalog), "copy_id", "inner"))
+        titled = salted_join(events, with_volume(copies, catalog), "copy_id", "inner", by="event_time")
+        return _as_transactions(catalog, titled)
     events = item_events(catalog, _days_reported(run_date, run_date))
     if compat:
         events = events.where("event_time > date(event_time)")

@@ -8,7 +8,7 @@ from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import summarise
 
 # Categories are hashed into this many features, so the model's size does not depend on the data and unseen values work.
@@ -33,10 +33,10 @@ def with_track_record(examples: DataFrame, keys: Sequence[str], unique_key: str)
     """Add the ``past_count`` and ``past_sum`` of ``label`` over the training examples with the same keys.
 
     A training example is left out of its own record, or the model would learn to read the answer from it.
-    Examples with a null key have no record, and are dealt out by their ``unique_key``.
+    Examples with a null key have no record. They and those of a hot key are dealt out by their ``unique_key``.
     """
     records = summarise(examples.where("training"), *keys, record_count="count(*)", record_sum="sum(label)")
-    return lookup_join(examples, records, keys, spread_nulls_by=unique_key).selectExpr(
+    return salted_join(examples, records, keys, by=unique_key).selectExpr(
         "* EXCEPT (record_count, record_sum)",
         "coalesce(record_count - int(training), 0) AS past_count",
         "coalesce(record_sum - if(training, label, 0), 0) AS past_sum",

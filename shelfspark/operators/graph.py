@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import lookup_join, salted_join
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.storage.scratch import materialise, materialise_measured
 from shelfspark.storage.sizes import broadcast_if_small, is_small
@@ -88,12 +88,12 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest among the node and its neighbours."""
     lowest = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return lookup_join(links, lowest, "low").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
+    return salted_join(links, lowest, "low", by="high").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    joined = lookup_join(links, _lowest_neighbours(links), "high", "inner")
+    joined = salted_join(links, _lowest_neighbours(links), "high", "inner", by="low")
     return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 

@@ -1,11 +1,21 @@
 """Joins and rankings that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators.tables import unused_name
+from shelfspark.storage.sizes import is_small
+
 RANKING_SHARDS = 256
+# A key with more rows than this is hot, and gets one salt for each such number of rows.
+ROWS_PER_SALT = 1_000_000
+# Hot keys are told from a sample that holds about so many of each salt's rows.
+SAMPLED_PER_SALT = 100
+# The most keys that are written into a plan. Any others are still joined in full, and split by adaptive execution.
+MAX_SALTED_KEYS = 1000
 
 
 def lookup_join(
@@ -25,12 +35,53 @@ def lookup_join(
     Rows with a null key match nothing. Where they are many, ``spread_nulls_by`` names a column to deal them out by.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    types = dict(rows.dtypes)
-    own = route = f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+    own = route = _key_hash(rows, keys)
     if spread_nulls_by:
         own = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, hash({spread_nulls_by}), {route})"
-    routed = rows.selectExpr("*", f"{own} AS _route")
-    return routed.join(lookup.selectExpr("*", f"{route} AS _route"), [*keys, "_route"], how).drop("_route")
+    name = unused_name(rows, "_route")
+    routed = rows.selectExpr("*", f"{own} AS {name}")
+    return routed.join(lookup.selectExpr("*", f"{route} AS {name}"), [*keys, name], how).drop(name)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left", *, by: str
+) -> DataFrame:
+    """A :func:`lookup_join` that deals the rows of hot and null keys out by the SQL expression ``by``.
+
+    Adaptive execution judges skew by compressed bytes, and so overlooks hot rows that are much alike. Here rows are
+    counted instead, and the lookup's rows for a hot key are repeated once per salt. ``by`` should vary among a key's
+    rows, and must come out the same if a task is run again.
+
+    Counting reads the keys of ``rows`` once more, so this suits rows that come straight from a stored table. It is
+    skipped if either side is small. The counts only shape the plan: the result is that of a plain join.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would return the lookup's rows once per salt")
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    key_hash = _key_hash(rows, keys)
+    hot = {} if is_small(lookup) or is_small(rows) else _salts_of_hot_keys(rows, key_hash)
+    if not hot:
+        return lookup_join(rows, lookup, keys, how, spread_nulls_by=by)
+    entries = ", ".join(f"{key}, {count}" for key, count in hot.items())
+    salts = f"if({key_hash} IN ({', '.join(map(str, hot))}), map({entries})[{key_hash}], 1)"
+    name = unused_name(rows, "_salt")
+    dealt = rows.selectExpr("*", f"int(pmod(xxhash64({by}), {salts})) AS {name}")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {name}")
+    return lookup_join(dealt, repeated, [*keys, name], how).drop(name)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys that is the same on both sides of a join, even if their integer types differ."""
+    types = dict(rows.dtypes)
+    return f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
+def _salts_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+    """The number of salts for the hash of each hot key, hottest first."""
+    sampled = rows.selectExpr(f"{key_hash} AS key").sample(min(SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0), seed=0)
+    counts = sampled.groupBy("key").count().where(F.col("count") > SAMPLED_PER_SALT)
+    hottest = counts.orderBy(F.desc("count"), "key").take(MAX_SALTED_KEYS)
+    return {key: math.ceil(count / SAMPLED_PER_SALT) for key, count in hottest}
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int, *, unique_key: str) -> DataFrame:

@@ -78,6 +78,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the caller's."""
+    taken = {name.lower() for name in rows.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the planner knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -7,7 +7,7 @@ from shelfspark.functions.dates import Period
 from shelfspark.operators.copies import UNCATALOGUED_VOLUME, with_copy, with_volume
 from shelfspark.operators.loans import live_loans, live_loans_in
 from shelfspark.operators.patrons import EACH_CARD, all_patrons, with_patron
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import Ids, Names, at_libraries, keep, summarise, with_code_name
 from shelfspark.operators.titles import with_title
 from shelfspark.reports.categories import category_counts
@@ -33,7 +33,8 @@ def open_loans(catalog: Catalog, due: Period, libraries: Ids = None, groups: Ids
     """The unreturned loans due in the period, with patron, cards and item, for chasing overdue items."""
     loans = live_loans(catalog).where("checkin_time IS NULL").where(due.covers("due_date"))
     borrowers = with_code_name(_patrons(catalog, libraries, groups), catalog, "patron_group", "left")
-    items = with_copy(lookup_join(loans, borrowers, "patron_id", "inner"), catalog, "barcode", "volume_id")
+    borrowed = salted_join(loans, borrowers, "patron_id", "inner", by="loan_id")
+    items = with_copy(borrowed, catalog, "barcode", "volume_id")
     described = with_title(with_volume(items, catalog), catalog)
     return described.selectExpr(
         "patron_group", *_NAME, EACH_CARD, "title", "label", "barcode AS copy_barcode", "date(due_date) AS due_date"
