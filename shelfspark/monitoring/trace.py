@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import lookup_join, salted_join
 from shelfspark.operators.tables import summarise
 from shelfspark.storage.scratch import materialise, materialise_measured
-from shelfspark.storage.sizes import broadcast_if_small
+from shelfspark.storage.sizes import broadcast_if_small, is_small, spread
 
 # The lessons that one task reads in order, which also bounds the terms that it holds.
 LESSONS_PER_STRETCH = 1_000_000
@@ -70,43 +70,49 @@ def trace_lines(
         return lines.where(hit).select(*_RESULT).orderBy("seq")
 
     own_terms = ", ".join(term_of_line(pattern) for pattern, wanted in followed.items() if wanted)
-    marked = lines.select(
+    marked = spread(lines, "seq").select(
         *_RESULT,
         F.expr("log_path AS input" if per_file else "'' AS input"),
-        F.expr(f"array_compact(array({own_terms})) AS terms"),
+        F.expr(f"array({own_terms}) AS terms"),
         hit.alias("hit"),
     )
-    uses = marked.selectExpr("input", "seq", "hit", "explode(terms) AS term")
+    uses = marked.selectExpr("input", "seq", "hit", "explode(terms) AS term").where("term IS NOT NULL")
     terms, seen = materialise_measured(
         summarise(uses, *_TERM, first_use="min(seq)", first_hit="min(if(hit, seq, NULL))"),
         "trace-terms",
         shapes=f"collect_set({_SHAPE})",
+        shortest="coalesce(min(length(term)), 1)",
         start="min(first_hit)",
     )
     undecided = marked.where("NOT hit").where(F.col("seq") > seen["start"])
     if per_file:
         starts = broadcast_if_small(summarise(terms, "input", start="min(first_hit)"))
         undecided = lookup_join(undecided, starts, "input", "inner").where("seq > start")
-    mentions, counts = materialise_measured(
-        _mentions(undecided, terms, seen["shapes"]), "trace-mentions", lessons="coalesce(sum(size(others)), 0)"
-    )
+    mentions = _mentions(undecided, terms, seen["shapes"], seen["shortest"])
+    mentions, counts = materialise_measured(mentions, "trace-mentions", lessons="coalesce(sum(size(others)), 0)")
     learned = _learned_terms(terms, mentions, counts["lessons"])
-    later = lookup_join(mentions, broadcast_if_small(learned), _TERM, "inner").where("seq > learned")
-    related = materialise(later.selectExpr("seq", "true AS related").distinct(), "trace-lines")
+    later = salted_join(mentions, broadcast_if_small(learned), _TERM, "inner", by="seq").where("seq > learned")
+    related = later.selectExpr("seq", "true AS related").distinct()
+    if not is_small(related):
+        # Far fewer lines are related than mention a term. Once that is known, the log need not be shuffled.
+        related = materialise(related, "trace-lines")
     flagged = lines.join(broadcast_if_small(related), "seq", "left")
     return flagged.where(hit | F.col("related")).select(*_RESULT).orderBy("seq")
 
 
-def _mentions(lines: DataFrame, terms: DataFrame, shapes: Sequence[str]) -> DataFrame:
+def _mentions(lines: DataFrame, terms: DataFrame, shapes: Sequence[str], shortest: int) -> DataFrame:
     """``(input, seq, term, others)`` for each earlier term that a line contains, with the line's other own terms.
 
     Looking for substrings becomes an equi-join: a line is cut into all its pieces that have the shape of a term. There
-    are only as many shapes as there are lengths of ids.
+    are only as many shapes as there are lengths of ids, and they are tried only on the line's runs of hexadecimal
+    digits that could hold the ``shortest`` term.
     """
-    pieces = ", ".join(f"regexp_extract_all(line, '(?=({shape}))')" for shape in shapes) or "terms"
-    candidates = lines.selectExpr("input", "seq", "terms", f"explode(array_distinct(concat({pieces}))) AS term")
+    runs = f"array_join(array_distinct(regexp_extract_all(line, '[0-9a-f]{{{shortest},}}', 0)), ' ')"
+    pieces = ", ".join(f"regexp_extract_all(runs, '(?=({shape}))')" for shape in shapes) or "terms"
+    reduced = lines.selectExpr("input", "seq", "terms", f"{runs} AS runs")
+    candidates = reduced.selectExpr("input", "seq", "terms", f"explode(array_distinct(concat({pieces}))) AS term")
     found = lookup_join(candidates, broadcast_if_small(terms), _TERM, "inner").where("seq > first_use")
-    return found.selectExpr("input", "seq", "term", "array_remove(terms, term) AS others")
+    return found.selectExpr("input", "seq", "term", "array_except(terms, array(term, NULL)) AS others")
 
 
 def _learned_terms(terms: DataFrame, mentions: DataFrame, count: int) -> DataFrame:
@@ -135,7 +141,11 @@ def _read_stretches(lessons: DataFrame, learned: DataFrame, count: int) -> DataF
     possible = lookup_join(useful, broadcast_if_small(sources), _TERM, "inner").where("least(learned, offered) < seq")
     flagged = possible.withColumn("certain", F.expr("(learned < seq) IS TRUE")).select(*_LESSON, "offered")
     stretches = flagged.repartitionByRange(math.ceil(count / LESSONS_PER_STRETCH), "input", "seq")
-    return stretches.sortWithinPartitions("input", "seq").mapInArrow(_read_stretch, flagged.drop("offered").schema)
+    # Nothing comes before the first stretch, so none of its lessons has to wait for another pass.
+    ordered = stretches.sortWithinPartitions("input", "seq").withColumn(
+        "offered", F.expr("if(spark_partition_id() = 0, seq, offered)")
+    )
+    return ordered.mapInArrow(_read_stretch, flagged.drop("offered").schema)
 
 
 def _read_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
