@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.llm.batches import map_batches
 from shelfspark.llm.minhash import SYMBOL, Layout, within_radius
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import lookup_join, salted_join
 from shelfspark.operators.tables import summarise
 from shelfspark.storage.sizes import broadcast_if_small
 
@@ -43,7 +43,7 @@ def shared_buckets(nodes: DataFrame, layout: Layout) -> DataFrame:
     blanked = nodes.selectExpr("node", "signature", f"explode(sequence(0, {layout.symbols - 1})) AS blank")
     entries = blanked.selectExpr(f"xxhash64(blank, {before}, {after}) AS key", "node")
     buckets = summarise(entries, "key", bucket="min(node)", size="count(*)").where("size > 1")
-    return summarise(lookup_join(entries, buckets, "key", "inner"), "bucket", "node", met="sum(size)")
+    return summarise(salted_join(entries, buckets, "key", "inner", by="node"), "bucket", "node", met="sum(size)")
 
 
 def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFrame:

@@ -16,8 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import map_batches, map_texts, text_blocks, unused_name, utf8, with_fields
+from shelfspark.llm.batches import map_batches, map_texts, text_blocks, utf8, with_fields
 from shelfspark.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
+from shelfspark.operators.tables import unused_name
 from shelfspark.storage.scratch import materialise
 
 UNDETERMINED = "und"

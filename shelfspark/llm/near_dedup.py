@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from shelfspark.llm.batches import map_texts, unused_name, utf8, with_fields
+from shelfspark.llm.batches import map_texts, utf8, with_fields
 from shelfspark.llm.hamming_join import Record, close_tiles, map_cells, open_pairs, shared_buckets
 from shelfspark.llm.minhash import Layout, SetIndex, shingle_sets, signatures
 from shelfspark.operators.graph import connected_components, find_roots
-from shelfspark.operators.skew import lookup_join
-from shelfspark.operators.tables import summarise
+from shelfspark.operators.skew import salted_join
+from shelfspark.operators.tables import summarise, unused_name
 from shelfspark.storage.files import working_folder
 from shelfspark.storage.scratch import materialise, materialise_measured, shared_folder
 from shelfspark.storage.sizes import broadcast_if_small
@@ -105,7 +105,7 @@ def _verdicts(documents: DataFrame, likeness: Likeness, id_column: str, text_col
         nodes = store(sets.selectExpr("monotonically_increasing_id() AS node", "digest", "copies", "first.*"), "nodes")
         components = _components(nodes, texts, likeness, layout, store)
         firsts = store(_firsts_of_groups(nodes, components, store), "firsts")
-        verdicts = lookup_join(rows, broadcast_if_small(firsts), "digest").selectExpr(
+        verdicts = salted_join(rows, broadcast_if_small(firsts), "digest", by="key").selectExpr(
             "* EXCEPT (digest, signature, first)",
             "coalesce(first.id, id) AS component_id",
             "key = coalesce(first.key, key) AS leads",
@@ -120,7 +120,7 @@ def _firsts_of_groups(nodes: DataFrame, components: DataFrame, store: Store) ->
     columns = "digest", "coalesce(component, node) AS component", "struct(nameless, key, id) AS own"
     grouped = store(shared.selectExpr(*columns), "groups")
     firsts = broadcast_if_small(summarise(grouped, "component", first="min(own)"))
-    return lookup_join(grouped, firsts, "component", "inner").select("digest", "first")
+    return salted_join(grouped, firsts, "component", "inner", by="digest").select("digest", "first")
 
 
 def _stored(folder: str, rows: DataFrame, name: str) -> DataFrame:
@@ -162,7 +162,7 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout:
         *("tile < partner AS is_left", "tile > partner AS is_right"),
     )
     merged = connected_components(confirmed(between_tiles))
-    relabelled = lookup_join(labels, broadcast_if_small(merged.toDF("label", "component")), "label")
+    relabelled = salted_join(labels, broadcast_if_small(merged.toDF("label", "component")), "label", by="node")
     return merged.union(relabelled.selectExpr("node", "coalesce(component, label)"))
 
 
@@ -180,7 +180,7 @@ def _with_tiles(homes: DataFrame, store: Store) -> DataFrame:
     """Add each node's ``tile``, and the ``own_tiles`` of those whose home it is. Only a crowded home has several."""
     shards = f"ceil(sum(n_shingles + {SHINGLES_PER_TEXT}) / {SHINGLES_PER_TILE})"
     crowded = broadcast_if_small(store(summarise(homes, "home", shards=shards).where("shards > 1"), "crowded"))
-    sharded = lookup_join(homes.join(crowded.toDF("node", "own_shards"), "node", "left"), crowded, "home")
+    sharded = salted_join(homes, crowded, "home", by="node").join(crowded.toDF("node", "own_shards"), "node", "left")
     return sharded.fillna(1, ["shards", "own_shards"]).selectExpr(
         "* EXCEPT (shards, own_shards)",
         "xxhash64(home, pmod(xxhash64(node), shards)) AS tile",

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import map_batches, map_texts, text_blocks, unused_name, utf8, with_fields
+from shelfspark.llm.batches import map_batches, map_texts, text_blocks, utf8, with_fields
 from shelfspark.llm.words import SECOND_BASE, RollingHash, Words, covered, equal_runs, scramble, true_runs, word_bounds
+from shelfspark.operators.tables import unused_name
 
 # The amount of text whose windows a task holds at once, before and after a shuffle.
 BUCKET_BYTES = 4 << 20

@@ -9,8 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.batches import unused_name
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import lookup_join, salted_join
+from shelfspark.operators.tables import unused_name
 from shelfspark.storage.scratch import materialise
 from shelfspark.storage.sizes import broadcast_if_small
 
@@ -57,7 +57,8 @@ def judge_urls(
     expressions = _expressions(located.select(site.alias("site")).distinct(), depths, lengths)
     key, winner = unused_name(located, "site"), unused_name(located, "winner")
     decided = materialise(_winning_rules(expressions, rules, prefix_bytes), "url-rules").toDF(key, winner)
-    judged = located.join(broadcast_if_small(decided), site == F.col(key), "left")
+    # A hot site's rows may all be equal, so they are dealt out by the task that reads them.
+    judged = salted_join(located.withColumn(key, site), broadcast_if_small(decided), key, by="spark_partition_id()")
     verdict = F.coalesce(F.col(winner)["verdict"], F.lit(default))
     return judged.withColumns({"rule": F.col(winner)["rule"], "verdict": verdict}).drop(key, winner)
 

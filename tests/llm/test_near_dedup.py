@@ -10,6 +10,7 @@ from shelfspark.llm import hamming_join, near_dedup, queries
 from shelfspark.llm.hamming_join import close_tiles, shared_buckets
 from shelfspark.llm.minhash import SYMBOL, Layout, shingle_sets, signatures
 from shelfspark.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
+from shelfspark.operators import skew
 from shelfspark.storage import sizes
 from tests.llm.support import ODD_TEXTS, frame, fresh_words, read_rows
 from tests.support import assert_same_rows, in_order, rows
@@ -70,6 +71,8 @@ def test_loose_groups_chains_and_odd_rows(spark, monkeypatch, crowded):
         monkeypatch.setattr(hamming_join, "SIGNATURES_PER_SIDE", 40)
         monkeypatch.setattr(near_dedup, "SHINGLES_PER_TILE", 20_000)
         monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 0)
+        monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+        monkeypatch.setattr(skew, "SAMPLED_PER_SALT", 2)
     chance, chain, edge, long = random.Random(3), fresh_words(500, 1), fresh_words(104, 2), fresh_words(60_000, 3)
     texts = [edited(fresh_words(120, 4), chance.choice([0, 1, 1, 2, 2, 3, 5]), chance) for _ in range(200)]
     texts += [edited(fresh_words(100, 5), 1, chance) for _ in range(25)]

@@ -6,6 +6,7 @@ import pytest
 
 from shelfspark.llm import queries
 from shelfspark.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
+from shelfspark.operators import skew
 from shelfspark.storage import sizes
 from tests.llm.support import assert_matches_statement, frame, write_table
 from tests.support import rows
@@ -27,6 +28,7 @@ def test_the_longest_fitting_rule_wins_even_when_hash_prefixes_collide(
     spark, monkeypatch, prefix_bytes, broadcast_limit
 ):
     monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", skew.SAMPLED_PER_SALT)
     chance = random.Random(prefix_bytes)
 
     def address(longest):
