@@ -35,7 +35,8 @@ def lookup_join(
     Rows with a null key match nothing. Where they are many, ``spread_nulls_by`` names a column to deal them out by.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    own = route = _key_hash(rows, keys)
+    # One bit is enough, and costs next to nothing in a compressed shuffle.
+    own = route = f"{_key_hash(rows, keys)} & 1"
     if spread_nulls_by:
         own = f"if({' OR '.join(f'{key} IS NULL' for key in keys)}, hash({spread_nulls_by}), {route})"
     name = unused_name(rows, "_route")
