@@ -22,6 +22,7 @@ from xxhash import xxh3_128_digest
 from shelfspark.llm.batches import map_texts, utf8, with_fields
 from shelfspark.llm.hamming_join import Record, close_tiles, map_cells, open_pairs, shared_buckets
 from shelfspark.llm.minhash import Layout, SetIndex, shingle_sets, signatures
+from shelfspark.llm.sieve import join_listed
 from shelfspark.operators.graph import connected_components, find_roots
 from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import summarise, unused_name
@@ -70,15 +71,16 @@ def drop_near_duplicates(
     verdicts = _verdicts(documents, likeness, id_column, text_column).where("n_shingles > 0")
     unusual = summarise(verdicts, "key", "leads", copies="count(*)").where("NOT leads OR copies > 1")
     unusual, counts = materialise_measured(unusual, "near-duplicates", repeated="count_if(leads)")
-    key, name = _row_key(id_column, text_column), unused_name(documents, "key")
+    name = unused_name(documents, "key")
+    keyed = documents.withColumn(name, _row_key(id_column, text_column))
 
     def matching(listed: DataFrame, how: str) -> DataFrame:
-        return documents.join(broadcast_if_small(listed.select(F.col("key").alias(name))), key == F.col(name), how)
+        return join_listed(keyed, listed.select(F.col("key").alias(name)), name, how)
 
-    if counts["repeated"] == 0:
-        return matching(unusual, "left_anti")
-    once = matching(unusual.where("leads"), "left_semi").withColumn(name, key).dropDuplicates([name]).drop(name)
-    return matching(unusual, "left_anti").union(once)
+    kept = matching(unusual, "left_anti")
+    if counts["repeated"]:
+        kept = kept.union(matching(unusual.where("leads"), "left_semi").dropDuplicates([name]))
+    return kept.drop(name)
 
 
 def _row_key(id_column: str, text_column: str) -> Column:
@@ -138,7 +140,7 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout:
     members = store(shared_buckets(nodes, layout), "members")
     homes = store(_homes(members).join(nodes.select("node", "key", "n_shingles"), "node"), "homes")
     tiles = _with_tiles(homes, store)
-    wanted = texts.join(broadcast_if_small(tiles), "key").drop("id", "key").dropDuplicates(["node"])
+    wanted = join_listed(texts, tiles, "key").drop("id", "key").dropDuplicates(["node"])
     suspects = store(wanted.join(nodes.select("node", "signature"), "node"), "suspects")
 
     within_tiles = suspects.selectExpr(

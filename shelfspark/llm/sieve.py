@@ -1,0 +1,51 @@
+"""Joining texts to a stored list of keys while shuffling as few of the texts as possible.
+
+A short list is broadcast. A longer one is first summed up in a *sieve*, a blocked Bloom filter of fixed size (Putze et
+al., 2007), and only the rows that pass it are shuffled to the exact join. A list that would fill the sieve is joined
+directly. All three ways give the same rows.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfspark.operators.skew import salted_join
+from shelfspark.operators.tables import unused_name
+from shelfspark.storage.sizes import is_small
+
+# The sieve has so many words of 64 bits, which bounds its broadcast whatever the length of the list.
+SIEVE_WORDS = 1 << 20
+BITS_PER_KEY = 3
+# With more keys than this to a word, about half of the unlisted rows would pass.
+MAX_KEYS_PER_WORD = 32
+
+
+def join_listed(rows: DataFrame, listed: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The ``inner``, ``left_semi`` or ``left_anti`` join on the column ``key``. A null key is never listed.
+
+    The anti join may read ``rows`` twice: once for those that pass the sieve, and once for the others.
+    """
+    if how not in ("inner", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join cannot be sieved")
+
+    def exactly(candidates: DataFrame) -> DataFrame:
+        # Rows with one key may all be equal, so they are dealt out by the task that reads them.
+        return salted_join(candidates, listed, key, how, by="spark_partition_id()")
+
+    if is_small(listed):
+        return rows.join(F.broadcast(listed), key, how)
+    if listed.count() > SIEVE_WORDS * MAX_KEYS_PER_WORD:
+        return exactly(rows)
+    place, mask = _place_and_mask(key)
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    sieve = F.broadcast(listed.groupBy(place.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    passes = (place == F.col(word)) & (F.col(bits).bitwiseAND(mask) == mask)
+    joined = exactly(rows.join(sieve, passes, "left_semi"))
+    return joined.unionByName(rows.join(sieve, passes, "left_anti")) if how == "left_anti" else joined
+
+
+def _place_and_mask(key: str) -> tuple[Column, Column]:
+    """The word of the sieve that a key belongs to, and the bits that it sets there."""
+    bits = (F.expr(f"shiftleft(1L, int(xxhash64({key}, {number}) & 63))") for number in range(BITS_PER_KEY))
+    return F.pmod(F.xxhash64(key), F.lit(SIEVE_WORDS)), reduce(lambda mask, bit: mask.bitwiseOR(bit), bits)

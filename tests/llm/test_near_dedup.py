@@ -105,7 +105,9 @@ def test_a_large_group_with_few_direct_links_is_mostly_connected_within_its_tile
     assert counts[0] < 6 * 6000 / 2
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_limit", [sizes.BROADCAST_LIMIT_BYTES, 0])
+def test_exactly_one_row_of_each_group_stays(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     words = fresh_words(200, 1)
     text, near = " ".join(words), edited(words, 1, random.Random(1))
     documents = [(5, near, "a"), (2, text, "b"), (2, text, "b"), (None, text), (5, "other", "c"), (6, ""), (7, None)]

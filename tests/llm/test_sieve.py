@@ -1,0 +1,36 @@
+"""Joins through a sieve, against plain joins."""
+
+from unittest.mock import Mock
+
+import pytest
+
+from shelfspark.llm import sieve
+from shelfspark.llm.sieve import join_listed
+from shelfspark.storage import sizes
+from tests.support import assert_same_rows, in_order
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize(("broadcast_limit", "words"), [(1 << 20, 8), (-1, 8), (-1, 1)], ids=["short", "long", "full"])
+def test_a_list_of_any_length_gives_the_rows_of_a_plain_join(spark, monkeypatch, broadcast_limit, words, how):
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    texts = spark.range(2000).selectExpr("nullif(id div 2, 5) AS key", "id AS word", "'own' AS bits")
+    listed = spark.range(0, 1100, 5).selectExpr("nullif(id, 10) AS key", "-id AS found")
+    assert_same_rows(in_order(join_listed(texts, listed, "key", how)), in_order(texts.join(listed, "key", how)))
+
+
+@pytest.mark.parametrize("count", [0, 1000])
+def test_few_unlisted_rows_reach_the_shuffle(spark, monkeypatch, count):
+    exact = Mock(wraps=sieve.salted_join)
+    monkeypatch.setattr(sieve, "salted_join", exact)
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 256)
+    unlisted = join_listed(spark.range(50_000).toDF("key"), spark.range(count).toDF("key"), "key", "left_anti")
+    assert unlisted.count() == 50_000 - count
+    assert count <= exact.call_args.args[0].count() < count + 0.02 * 50_000
+
+
+def test_an_outer_join_is_refused(spark):
+    with pytest.raises(ValueError):
+        join_listed(spark.range(1), spark.range(1), "id", "left")
