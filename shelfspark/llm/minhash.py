@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from shelfspark.llm.batches import BLOCK_BYTES, blocks
 from shelfspark.llm.words import RollingHash, Words, equal_runs, scramble
 
 # A signature is a string of *symbols*, each the lowest 16 bits of one MinHash value.
@@ -56,6 +57,12 @@ class Layout:
 
 def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted hashes, with A-Z lower-cased. A shorter text is a single shingle."""
+    # The working arrays are many times the size of the texts, so only a block's are held at once.
+    parts = blocks(np.fromiter(map(len, texts), np.int64, len(texts)), BLOCK_BYTES)
+    return [shingles for part in parts for shingles in _sets_of_block(texts[part], shingle_words)]
+
+
+def _sets_of_block(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]:
     words = Words([text.lower() for text in texts])
     lengths = np.clip(words.counts, 1, shingle_words)
     owners, starts = words.windows(lengths)
