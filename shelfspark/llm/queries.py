@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.bpe import encode_texts, load_vocabulary
 from shelfspark.llm.bpe_streams import Vocabulary
+from shelfspark.llm.clustering import cluster_vectors
 from shelfspark.llm.html_text import extract_main_text
 from shelfspark.llm.language_id import identify_languages, learn_languages
 from shelfspark.llm.licenses import scan_licenses
@@ -17,11 +18,17 @@ from shelfspark.llm.mixing import Recipe, mix_sources, word_count
 from shelfspark.llm.near_dedup import Likeness, near_duplicate_groups
 from shelfspark.llm.repetition import judge_quality
 from shelfspark.llm.substring_dedup import remove_repeated_passages
+from shelfspark.llm.token_alignment import align_tokenizers
+from shelfspark.llm.token_counts import count_tokens
+from shelfspark.llm.tokenizer_files import load_tokenizer
 from shelfspark.llm.top_k import quantise, top_inner_products
 from shelfspark.llm.url_filter import ALLOW, BLOCK, judge_urls, url_rules
 from shelfspark.storage.scratch import materialise
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+WORD_VOCABULARY_FILE = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 USUAL_MIX = Recipe(weights=lambda sources: dict(zip(sources, cycle([3, 1, 2]))), volume=1.5, max_epochs=2)
 URL_RULES = [
@@ -37,9 +44,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_folder: str | None = None) -> Path:
+    """A file in the given folder, or else in the one that ``TOKENIZER_DIR`` names."""
+    return Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def usual_vocabulary(tokenizer_folder: str | None = None) -> Vocabulary:
-    """The 50,000-merge vocabulary from the given folder, or else from the one that ``TOKENIZER_DIR`` names."""
-    return load_vocabulary(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    """The byte-level vocabulary of 50,000 merges."""
+    return load_vocabulary(tokenizer_file(VOCABULARY_FILE, tokenizer_folder))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,3 +144,33 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, the rule that fits it best, and whether it is allowed."""
     judged = judge_urls(read_table(spark, folder, "pages"), url_rules(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's place among 40 clusters, with their inertia and a digest of its centroid."""
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", quantise("embedding", 256).alias("vector"))
+    found = cluster_vectors(vectors, k=40, dimensions=64, rounds=5, seed=2)
+    clusters = found.clusters.select(
+        "cluster",
+        "cluster_inertia",
+        F.lit(found.inertia).cast("bigint").alias("inertia"),
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").select(*found.members.columns, *clusters.columns[1:])
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens, and how usual their links are."""
+    byte_level = load_tokenizer(tokenizer_file(VOCABULARY_FILE), plain_specials=True)
+    pieces = load_tokenizer(tokenizer_file(PIECE_MODEL_FILE))
+    alignment = align_tokenizers(read_table(spark, folder, "documents"), byte_level, pieces)
+    digests = alignment.spelled.selectExpr("* EXCEPT (groups)", "if(n_a = 0, '', sha2(groups, 256)) AS groups_sha256")
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return digests.join(alignment.scores, "row").select("doc_id", *counts, "groups_sha256")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for the usual context."""
+    tokenizer = load_tokenizer(tokenizer_file(WORD_VOCABULARY_FILE))
+    counted = count_tokens(read_table(spark, folder, "documents"), tokenizer)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))

@@ -17,9 +17,11 @@ from shelfspark.llm import (
     queries,
     repetition,
     substring_dedup,
+    token_counts,
     top_k,
     url_filter,
 )
+from shelfspark.llm.tokenizer_files import load_tokenizer
 from shelfspark.session import run_together
 from tests.llm.support import LAYOUTS, frame, write_table
 from tests.support import rows
@@ -35,6 +37,9 @@ REPORTS = [
     queries.mixed_words,
     queries.page_texts,
     queries.url_verdicts,
+    queries.vector_clusters,
+    queries.aligned_tokens,
+    queries.token_counts,
 ]
 OPERATORS = {
     "passages": lambda table: substring_dedup.remove_repeated_passages(table, 2),
@@ -46,6 +51,9 @@ OPERATORS = {
     "mix": lambda table: mixing.mix_sources(table, queries.USUAL_MIX).rows,
     "pages": html_text.extract_main_text,
     "urls": lambda table: url_filter.judge_urls(table, url_filter.url_rules(table.sparkSession, queries.URL_RULES)),
+    "counts": lambda table: token_counts.count_tokens(
+        table, load_tokenizer(queries.tokenizer_file(queries.PIECE_MODEL_FILE))
+    ),
 }
 WORKING_NAMES = "id hash HASHES owner fields fields_ key node label plan draw place size site winner a.b".split()
 
