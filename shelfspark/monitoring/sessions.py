@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfspark.monitoring.trace import ERROR_MARK, SESSION_TOKEN, TRACE_ID, term_of_line
 from shelfspark.operators.graph import connected_components
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import JoinChain, salted_join
 from shelfspark.operators.tables import summarise
 from shelfspark.storage.scratch import materialise
 
@@ -14,8 +14,8 @@ _TIME = r"^\[((?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d)\]"
 def log_sessions(lines: DataFrame) -> DataFrame:
     """One row per session: the lines that are linked, over any number of steps, by equal tokens or trace ids.
 
-    Lines with neither belong to none. Lines are first summed per token and trace id, and each of these terms is named
-    by its first line, so a session that fills a third of the log costs no more links than it has requests.
+    Lines with neither belong to none. Lines are first summed per pair of token and trace id, and each of these terms is
+    named by one of its pairs, so a session that fills a third of the log costs no more links than it has requests.
     """
     parsed = lines.selectExpr(
         "seq",
@@ -26,21 +26,22 @@ def log_sessions(lines: DataFrame) -> DataFrame:
     )
     totals = dict(first_seq="min(seq)", last_seq="max(seq)", lines="count(*)", errors="count_if(failed)")
     pairs = summarise(parsed, "token", "request", **totals, first_ts="min(ts)", last_ts="max(ts)")
-    named = pairs = materialise(pairs, "session-pairs").where("token IS NOT NULL OR request IS NOT NULL")
+    pairs = materialise(pairs.selectExpr("*", "monotonically_increasing_id() AS pair"), "session-pairs")
+    chain = JoinChain(pairs.where("token IS NOT NULL OR request IS NOT NULL"), by="pair")
     for term in ("token", "request"):
-        firsts = summarise(pairs.where(f"{term} IS NOT NULL"), term, **{f"{term}_seq": "min(first_seq)"})
-        named = lookup_join(named, firsts, term, spread_nulls_by="first_seq")
-    ends = "least(token_seq, request_seq) AS node", "greatest(token_seq, request_seq) AS high"
-    named = materialise(named.selectExpr("* EXCEPT (token, request)", *ends), "session-links")
+        chain = chain.join(summarise(pairs.where(f"{term} IS NOT NULL"), term, **{f"{term}_pair": "min(pair)"}), term)
+    ends = "least(token_pair, request_pair) AS node", "greatest(token_pair, request_pair) AS high"
+    named = materialise(chain.rows.selectExpr("* EXCEPT (token, request)", *ends), "session-links")
     components = connected_components(named.where("high > node").selectExpr("high", "node AS low"))
     return summarise(
-        lookup_join(named, components, "node").selectExpr("*", "coalesce(component, node) AS session"),
+        salted_join(named, components, "node", by="pair").selectExpr("*", "coalesce(component, node) AS session"),
         "session",
+        first_seq="min(first_seq)",
         last_seq="max(last_seq)",
         line_count="sum(lines)",
-        request_count="count_if(first_seq = request_seq)",
-        token_count="count_if(first_seq = token_seq)",
+        request_count="count_if(pair = request_pair)",
+        token_count="count_if(pair = token_pair)",
         error_lines="sum(errors)",
         first_ts="min(first_ts)",
         last_ts="max(last_ts)",
-    ).withColumnRenamed("session", "first_seq")
+    ).drop("session")

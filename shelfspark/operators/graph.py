@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfspark.operators.skew import lookup_join, salted_join
+from shelfspark.operators.skew import JoinChain, salted_join
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.storage.scratch import materialise, materialise_measured
 from shelfspark.storage.sizes import broadcast_if_small, is_small
@@ -49,14 +49,11 @@ def find_roots(links: DataFrame) -> DataFrame:
     targets, finished = broadcast_if_small(pending), []
     while True:
         onward = targets.toDF("root", "next_root", "further", "next_settled")
+        # With every jump, more nodes point at the few that many descend from.
+        chain = JoinChain(pending, by="node")
         for _ in range(JUMPS_PER_PASS if finished else FIRST_PASS_JUMPS):
-            pending = lookup_join(pending, onward, "root").selectExpr(
-                "node",
-                "coalesce(next_root, root) AS root",
-                "depth + coalesce(further, 0) AS depth",
-                "coalesce(next_settled, true) AS settled",
-            )
-        moved, counts = materialise_measured(pending, "roots", arrived="count_if(settled)", total="count(*)")
+            chain = chain.join(onward, "root").transform(_jumped)
+        moved, counts = materialise_measured(chain.rows, "roots", arrived="count_if(settled)", total="count(*)")
         finished.append(moved.where("settled"))
         pending = moved.where("NOT settled")
         known = union_all([*finished, pending])
@@ -66,6 +63,15 @@ def find_roots(links: DataFrame) -> DataFrame:
         targets = broadcast_if_small(known if is_small(known) else _pointed_at(known, pending))
 
 
+def _jumped(joined: DataFrame) -> DataFrame:
+    return joined.selectExpr(
+        "node",
+        "coalesce(next_root, root) AS root",
+        "depth + coalesce(further, 0) AS depth",
+        "coalesce(next_settled, true) AS settled",
+    )
+
+
 def _pointed_at(known: DataFrame, pending: DataFrame) -> DataFrame:
     """The only nodes that can still be jumped over. Once they are few, a pass needs no shuffle."""
     return materialise(known.join(pending.selectExpr("root AS node").distinct(), "node", "left_semi"), "links")

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
 from shelfspark.sources.catalog import Catalog
 
@@ -15,11 +14,6 @@ def all_patrons(catalog: Catalog) -> DataFrame:
     return catalog.patrons.withColumnsRenamed({"id": "patron_id", "profile": "patron_group_id"})
 
 
-def with_patron(rows: DataFrame, catalog: Catalog, *columns: str, how: str = "left") -> DataFrame:
-    """Add columns of the patron in ``patron_id``."""
-    return lookup_join(rows, all_patrons(catalog).selectExpr("patron_id", *columns), "patron_id", how)
-
-
 def active_patron_counts(catalog: Catalog) -> DataFrame:
     """The number of active, undeleted patrons per home library."""
     return summarise(catalog.patrons.where("active AND NOT deleted"), "home_ou", user_count="count(*)")

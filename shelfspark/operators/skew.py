@@ -1,13 +1,16 @@
 """Joins and rankings that stay parallel when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from copy import copy
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.tables import unused_name
-from shelfspark.storage.sizes import is_small
+from shelfspark.storage.scratch import materialise
+from shelfspark.storage.sizes import broadcast_if_small, is_small
 
 RANKING_SHARDS = 256
 # A key with more rows than this is hot, and gets one salt for each such number of rows.
@@ -53,17 +56,56 @@ def salted_join(
     counted instead, and the lookup's rows for a hot key are repeated once per salt. ``by`` should vary among a key's
     rows, and must come out the same if a task is run again.
 
-    Counting reads the keys of ``rows`` once more, so this suits rows that come straight from a stored table. It is
-    skipped if either side is small. The counts only shape the plan: the result is that of a plain join.
+    Counting reads the keys of ``rows`` once more, so this suits rows that come straight from a stored table; for
+    several joins in a row, see :class:`JoinChain`. It is skipped if either side is small. The counts only shape the
+    plan: the result is that of a plain join.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the lookup's rows once per salt")
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    key_hash = _key_hash(rows, keys)
-    hot = {} if is_small(lookup) or is_small(rows) else _salts_of_hot_keys(rows, key_hash)
+    return JoinChain(rows, by).join(lookup, keys, how).rows
+
+
+class JoinChain:
+    """Rows on their way through several salted joins, of which the later ones use keys that the earlier ones bring.
+
+    A title can be hot although none of its copies is, and counting the rows before each join would run all the joins
+    before it again. So one sample is drawn at the start and sent ahead through the same steps. The lookups are only
+    scanned for the sample's keys, and the sample shows which keys will be hot at each join.
+    """
+
+    def __init__(self, rows: DataFrame, by: str):
+        self.rows, self._by, share = rows, by, min(SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0)
+        self._sample = None if is_small(rows) else lambda: rows.sample(share, seed=0)
+
+    def join(self, lookup: DataFrame, keys: str | Sequence[str], how: str = "left") -> "JoinChain":
+        """The chain after a :func:`salted_join` to ``lookup``."""
+        if how not in ("inner", "left", "left_semi", "left_anti"):
+            raise ValueError(f"a {how} join would return the lookup's rows once per salt")
+        keys = [keys] if isinstance(keys, str) else list(keys)
+        key_hash = _key_hash(self.rows, keys)
+        hot = _salts_of_hot_keys(self._sample(), key_hash) if self._sample and not is_small(lookup) else {}
+
+        def join_sample(sample: DataFrame) -> DataFrame:
+            stored = materialise(sample, "key-sample")
+            return stored.join(lookup.join(broadcast_if_small(stored.select(keys)), keys, "left_semi"), keys, how)
+
+        return self._next(_join_with_salts(self.rows, lookup, keys, how, self._by, hot), join_sample)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "JoinChain":
+        """The chain after a step that handles each row by itself."""
+        return self._next(step(self.rows), step)
+
+    def _next(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> "JoinChain":
+        """The sample takes a step only when a later join asks for it."""
+        following = copy(self)
+        following.rows, following._sample = rows, self._sample and cache(lambda: step(self._sample()))
+        return following
+
+
+def _join_with_salts(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, by: str, hot: dict[int, int]
+) -> DataFrame:
     if not hot:
         return lookup_join(rows, lookup, keys, how, spread_nulls_by=by)
-    entries = ", ".join(f"{key}, {count}" for key, count in hot.items())
+    key_hash, entries = _key_hash(rows, keys), ", ".join(f"{key}, {count}" for key, count in hot.items())
     salts = f"if({key_hash} IN ({', '.join(map(str, hot))}), map({entries})[{key_hash}], 1)"
     name = unused_name(rows, "_salt")
     dealt = rows.selectExpr("*", f"int(pmod(xxhash64({by}), {salts})) AS {name}")
@@ -77,10 +119,9 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     return f"hash({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
 
 
-def _salts_of_hot_keys(rows: DataFrame, key_hash: str) -> dict[int, int]:
+def _salts_of_hot_keys(sample: DataFrame, key_hash: str) -> dict[int, int]:
     """The number of salts for the hash of each hot key, hottest first."""
-    sampled = rows.selectExpr(f"{key_hash} AS key").sample(min(SAMPLED_PER_SALT / ROWS_PER_SALT, 1.0), seed=0)
-    counts = sampled.groupBy("key").count().where(F.col("count") > SAMPLED_PER_SALT)
+    counts = sample.selectExpr(f"{key_hash} AS key").groupBy("key").count().where(F.col("count") > SAMPLED_PER_SALT)
     hottest = counts.orderBy(F.desc("count"), "key").take(MAX_SALTED_KEYS)
     return {key: math.ceil(count / SAMPLED_PER_SALT) for key, count in hottest}
 

@@ -19,10 +19,9 @@ from shelfspark.operators.copies import (
     all_volumes,
     eligible_copies,
     titles_of,
-    with_volume,
 )
 from shelfspark.operators.scope import Scope
-from shelfspark.operators.skew import lookup_join
+from shelfspark.operators.skew import JoinChain, lookup_join
 from shelfspark.sources.catalog import Catalog
 from shelfspark.storage.sizes import broadcast_if_small, spread
 
@@ -60,6 +59,13 @@ def with_title(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return lookup_join(rows, display_records(catalog), "bib_id")
 
 
+def with_item(chain: JoinChain, catalog: Catalog) -> JoinChain:
+    """Add the ``copy_barcode``, the volume and the display record of the copy in ``copy_id``, where known."""
+    copies = all_copies(catalog).selectExpr("copy_id", "barcode AS copy_barcode", "volume_id")
+    shelved = chain.join(copies, "copy_id").join(all_volumes(catalog), "volume_id")
+    return shelved.join(display_records(catalog), "bib_id")
+
+
 def parsed_records(catalog: Catalog, titles: DataFrame | None = None) -> DataFrame:
     """The rows of the titles with the given ``bib_id`` (by default, all), with their parsed MARC as ``fields``."""
     records = spread(catalog.bib_records, "id").withColumnRenamed("id", "bib_id")
@@ -149,7 +155,8 @@ def priced_titles(catalog: Catalog) -> DataFrame:
 
 def item_prices(catalog: Catalog) -> DataFrame:
     """Every copy's price in cents: its own or, failing that, the one in its title's record."""
-    return lookup_join(with_volume(all_copies(catalog), catalog), priced_titles(catalog), "bib_id").select(
+    copies = JoinChain(all_copies(catalog), by="copy_id").join(all_volumes(catalog), "volume_id")
+    return copies.join(priced_titles(catalog), "bib_id").rows.select(
         "copy_id",
         F.coalesce(cents("price"), "title_cents").alias("price_cents"),
         F.expr("CASE WHEN price IS NOT NULL THEN 'copy' WHEN title_cents IS NOT NULL THEN 'title' END AS price_source"),

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import Period
 from shelfspark.operators.copies import UNCATALOGUED_VOLUME, all_copies, all_volumes, per_volume, with_volume
 from shelfspark.operators.loans import live_loans
-from shelfspark.operators.skew import lookup_join, top_per_group
+from shelfspark.operators.skew import JoinChain, lookup_join, top_per_group
 from shelfspark.operators.tables import Ids, Names, at_libraries, keep, sorted_list, summarise, with_code_name
-from shelfspark.operators.titles import with_title
+from shelfspark.operators.titles import display_records
 from shelfspark.reports.categories import category_counts
 from shelfspark.sources.catalog import Catalog
 
@@ -74,13 +74,13 @@ def titles_deleted(catalog: Catalog, period: Period) -> DataFrame:
 def items_by_status(catalog: Catalog, statuses: Ids, libraries: Ids = None) -> DataFrame:
     """The items in the given statuses, such as missing or damaged, by library."""
     copies = with_code_name(keep(all_copies(catalog), status_id=statuses), catalog, "status")
-    items = with_title(_owned(catalog, copies, libraries), catalog)
+    items = _described(catalog, copies, libraries)
     return items.select("library", "status", "label", "title", "barcode").distinct()
 
 
 def items_added(catalog: Catalog, period: Period, libraries: Ids = None) -> DataFrame:
     """The items added in the period and not deleted since, sorted by library and call number."""
-    items = with_title(_owned(catalog, _added(catalog, period), libraries), catalog)
+    items = _described(catalog, _added(catalog, period), libraries)
     return sorted_list(items, "library", "label", "title", "barcode")
 
 
@@ -153,18 +153,27 @@ def _added(catalog: Catalog, period: Period) -> DataFrame:
     return all_copies(catalog).where("NOT deleted").where(period.covers("create_date"))
 
 
+def _volumes_of(catalog: Catalog, libraries: Ids) -> DataFrame:
+    return at_libraries(all_volumes(catalog), catalog, "owning_lib", libraries)
+
+
 def _owned(catalog: Catalog, copies: DataFrame, libraries: Ids) -> DataFrame:
-    volumes = at_libraries(all_volumes(catalog), catalog, "owning_lib", libraries)
-    return lookup_join(copies, volumes, "volume_id", "inner")
+    return lookup_join(copies, _volumes_of(catalog, libraries), "volume_id", "inner")
+
+
+def _described(catalog: Catalog, copies: DataFrame, libraries: Ids, by: str = "copy_id") -> DataFrame:
+    """The copies that the libraries own, with their volume and display record. ``by`` tells the rows apart."""
+    owned = JoinChain(copies, by).join(_volumes_of(catalog, libraries), "volume_id", "inner")
+    return owned.join(display_records(catalog), "bib_id").rows
 
 
 def _shelved(catalog: Catalog, labels: tuple[str, str], libraries: Ids, locations: Ids) -> DataFrame:
     copies = with_code_name(keep(all_copies(catalog), location_id=locations), catalog, "location")
-    return with_title(_owned(catalog, copies, libraries).where(F.col("label").between(*labels)), catalog)
+    return _described(catalog, copies, libraries).where(F.col("label").between(*labels))
 
 
 def _classified(catalog: Catalog, libraries: Ids, modifiers: Names, item_types: Names) -> DataFrame:
     copies = keep(all_copies(catalog).where(_HAS_MODIFIER), circ_modifier=modifiers)
     kinds = copies.select("volume_id", "circ_modifier", "location_id").distinct()
-    items = with_title(_owned(catalog, kinds, libraries), catalog)
+    items = _described(catalog, kinds, libraries, by="volume_id, circ_modifier, location_id")
     return keep(items, item_type=item_types).withColumnRenamed("circ_modifier", "modifier")

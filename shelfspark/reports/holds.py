@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from shelfspark.functions.dates import Period
-from shelfspark.operators.copies import with_copy, with_volume
-from shelfspark.operators.patrons import EACH_CARD, all_patrons, with_patron
+from shelfspark.operators.patrons import EACH_CARD, all_patrons
+from shelfspark.operators.skew import JoinChain
 from shelfspark.operators.tables import (
     Ids,
     at_libraries,
@@ -15,7 +15,7 @@ from shelfspark.operators.tables import (
     with_code_name,
     with_unit_name,
 )
-from shelfspark.operators.titles import with_title
+from shelfspark.operators.titles import with_item
 from shelfspark.sources.catalog import Catalog
 
 _CONTACT = ("day_phone", "evening_phone", "email")
@@ -56,9 +56,9 @@ def holds_shelf(catalog: Catalog, period: Period, libraries: Ids = None) -> Data
     holds = _captured(catalog, period, libraries).withColumnsRenamed(
         {"current_copy": "copy_id", "requestor": "patron_id"}
     )
-    items = with_title(with_volume(with_copy(holds, catalog, "barcode AS copy_barcode", "volume_id"), catalog), catalog)
     contact = (f"if(size(addresses) > 0, {column}, NULL) AS {column}" for column in _CONTACT)
-    requested = with_patron(items, catalog, "cards", *contact).selectExpr("*", EACH_CARD)
+    patrons = all_patrons(catalog).selectExpr("patron_id", "cards", *contact)
+    requested = with_item(JoinChain(holds, by="id"), catalog).join(patrons, "patron_id").rows.selectExpr("*", EACH_CARD)
     return sorted_list(requested, "label", "title", "copy_barcode", "card_barcode", *_CONTACT, "capture_date")
 
 

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions.dates import Period
-from shelfspark.operators.copies import UNCATALOGUED_VOLUME, with_copy, with_volume
+from shelfspark.operators.copies import UNCATALOGUED_VOLUME, all_copies
 from shelfspark.operators.loans import live_loans, live_loans_in
-from shelfspark.operators.patrons import EACH_CARD, all_patrons, with_patron
-from shelfspark.operators.skew import salted_join
+from shelfspark.operators.patrons import EACH_CARD, all_patrons
+from shelfspark.operators.skew import JoinChain
 from shelfspark.operators.tables import Ids, Names, at_libraries, keep, summarise, with_code_name
-from shelfspark.operators.titles import with_title
+from shelfspark.operators.titles import with_item
 from shelfspark.reports.categories import category_counts
 from shelfspark.sources.catalog import Catalog
 
@@ -33,20 +33,19 @@ def open_loans(catalog: Catalog, due: Period, libraries: Ids = None, groups: Ids
     """The unreturned loans due in the period, with patron, cards and item, for chasing overdue items."""
     loans = live_loans(catalog).where("checkin_time IS NULL").where(due.covers("due_date"))
     borrowers = with_code_name(_patrons(catalog, libraries, groups), catalog, "patron_group", "left")
-    borrowed = salted_join(loans, borrowers, "patron_id", "inner", by="loan_id")
-    items = with_copy(borrowed, catalog, "barcode", "volume_id")
-    described = with_title(with_volume(items, catalog), catalog)
-    return described.selectExpr(
-        "patron_group", *_NAME, EACH_CARD, "title", "label", "barcode AS copy_barcode", "date(due_date) AS due_date"
-    ).distinct()
+    described = with_item(JoinChain(loans, by="loan_id").join(borrowers, "patron_id", "inner"), catalog)
+    columns = ("patron_group", *_NAME, EACH_CARD, "title", "label", "copy_barcode", "date(due_date) AS due_date")
+    return described.rows.selectExpr(*columns).distinct()
 
 
 def open_precat_loans(catalog: Catalog, period: Period, lending_libraries: Ids = None) -> DataFrame:
     """The unreturned loans of uncatalogued items that started in the period, with their borrowers."""
     loans = live_loans_in(catalog, period, "xact_start").where("checkin_time IS NULL")
     lent = at_libraries(loans, catalog, "circ_lib", lending_libraries)
-    items = with_copy(lent, catalog, "volume_id", "dummy_title", "dummy_author", how="inner")
-    borrowed = with_patron(items.where(f"volume_id = {UNCATALOGUED_VOLUME}"), catalog, *_NAME, "cards")
+    uncatalogued = all_copies(catalog).where(f"volume_id = {UNCATALOGUED_VOLUME}")
+    items = uncatalogued.select("copy_id", "dummy_title", "dummy_author")
+    borrowers = all_patrons(catalog).select("patron_id", *_NAME, "cards")
+    borrowed = JoinChain(lent, by="loan_id").join(items, "copy_id", "inner").join(borrowers, "patron_id").rows
     columns = ("date(due_date) AS due_date", *_NAME, EACH_CARD, "dummy_title", "dummy_author")
     return borrowed.selectExpr(*columns).distinct()
 

@@ -3,11 +3,12 @@
 import pytest
 
 from shelfspark.cli import JOBS
+from shelfspark.monitoring.sessions import log_sessions
 from shelfspark.operators import skew
-from shelfspark.operators.skew import lookup_join, salted_join
+from shelfspark.operators.skew import JoinChain, lookup_join, salted_join
 from shelfspark.session import configured
 from shelfspark.storage import sizes
-from tests.support import assert_same_rows, in_order, physical_plan
+from tests.support import assert_same_rows, in_order, physical_plan, rows, written_frames
 
 FIXED_PLANS = {
     "spark.sql.adaptive.enabled": "false",
@@ -29,6 +30,11 @@ def skewed(spark, count: int):
     return spark.range(count, numPartitions=4).selectExpr(key, "id", "'own' AS _salt", "'own' AS _route")
 
 
+def largest_task(joined) -> int:
+    tasks = joined.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"]
+    return max(tasks.value_counts().field("counts").to_pylist())
+
+
 @pytest.mark.parametrize("most_keys", [1, 1000])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_the_rows_are_those_of_a_plain_join(spark, monkeypatch, how, most_keys):
@@ -42,10 +48,6 @@ def test_the_rows_are_those_of_a_plain_join(spark, monkeypatch, how, most_keys):
 
 
 def test_hot_and_null_keys_reach_many_tasks(spark, monkeypatch):
-    def largest_task(joined) -> int:
-        tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-        return max(task["count"] for task in tasks.collect())
-
     salt_from(monkeypatch, 200)
     facts, lookup = skewed(spark, 60_000), spark.range(-5, 60_000).selectExpr("id AS key", "id AS found")
     with configured(spark, FIXED_PLANS):
@@ -53,6 +55,31 @@ def test_hot_and_null_keys_reach_many_tasks(spark, monkeypatch):
         assert largest_task(salted_join(facts, lookup, "key", by="id")) < 2 * 60_000 / 32
 
 
+def test_a_key_that_only_becomes_hot_along_a_chain_is_spread_too(spark, monkeypatch):
+    salt_from(monkeypatch, 200)
+    holds = spark.range(60_000, numPartitions=4).selectExpr("id", "id div 2 AS copy")
+    copies = spark.range(29_000).selectExpr("id AS copy", "if(id % 3 = 0, -1, id) AS volume")
+    volumes = spark.range(-1, 28_000).selectExpr("id AS volume", "if(id % 2 = 0, 0, id) AS title")
+    titles = spark.range(-1, 30_000).selectExpr("id AS title", "string(id) AS name")
+    with configured(spark, FIXED_PLANS):
+        shelved = JoinChain(holds, by="id").join(copies, "copy").join(volumes, "volume")
+        described = shelved.transform(lambda items: items.where("id % 10 > 0")).join(titles, "title", "inner")
+        assert max(largest_task(chain.rows) for chain in (shelved, described)) < 2 * 60_000 / 32
+    plain = holds.join(copies, "copy", "left").join(volumes, "volume", "left").join(titles, "title")
+    assert_same_rows(in_order(described.rows), in_order(plain.where("id % 10 > 0")))
+
+
+def test_a_token_on_a_third_of_the_lines_reaches_many_tasks(spark, monkeypatch):
+    salt_from(monkeypatch, 100)
+    # The tokens are made up for this test.
+    line = "concat('[then] svc [INFO:1:File.pm:0:', id, '] ', md5(string(if(id % 3 = 0, 0, id)))) AS line"
+    with configured(spark, FIXED_PLANS), written_frames() as frames:
+        sessions = log_sessions(spark.range(9000, numPartitions=4).selectExpr("id AS seq", line))
+        (links,) = [frame for frame in frames if {"token_pair", "node"} <= set(frame.columns)]
+        assert "_salt" in physical_plan(links) and largest_task(links) < 900
+    assert rows(sessions.where("line_count > 1"), "line_count", "request_count", "token_count") == [(3000, 3000, 1)]
+
+
 def test_empty_tables_have_no_hot_key(spark, monkeypatch):
     salt_from(monkeypatch, 1)
     assert salted_join(skewed(spark, 0), spark.range(0).toDF("key"), "key", by="id").count() == 0
@@ -63,7 +90,13 @@ def test_a_join_that_keeps_unmatched_lookup_rows_is_refused(spark):
         salted_join(skewed(spark, 1), spark.range(1).toDF("key"), "key", "full", by="id")
 
 
-@pytest.mark.parametrize("job", ["isbn_title_clusters", "double_scans", "open_loans", "all_time_transactions_feed"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        *("isbn_title_clusters", "double_scans", "open_loans", "all_time_transactions_feed"),
+        *("holds_shelf", "inventory_list", "renewal_chains", "trace_related_lines"),
+    ],
+)
 def test_salting_leaves_a_job_s_result_as_it_is(spark, data_root, monkeypatch, job):
     expected = in_order(JOBS[job](spark, str(data_root / "sf0.001")))
     salt_from(monkeypatch, 1)
