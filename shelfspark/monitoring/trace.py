@@ -5,29 +5,34 @@ token or trace id. A term matches anywhere, even inside a longer number, and onl
 
 That rule is sequential, but all it needs is the point at which each term is *learned*:
 
-1. A join finds the terms that each line mentions, from the first hit on. The text is then left behind.
-2. A line that mentions one term and has another is a *lesson*: it teaches the second if the first is known by then.
-3. The open lessons are cut into stretches, which tasks read in order, side by side. Each becomes certain, is dropped as
-   needless or impossible, or stays open. This is repeated on what is still open until nothing new is learned.
-4. The lines that mention a term after it was learned are fetched from the log.
-
-Chains of any length are followed, and no list of terms is ever gathered in one place.
+1. One scan reduces each line to its own terms and its runs of digits. A join finds the terms that those mention.
+2. The lines are cut into stretches, which tasks read in order, side by side. A line is found related, is dropped, or
+   stays open because it hangs on an *origin*: a term that an earlier stretch may yet turn out to teach.
+3. The origins sum up a stretch: given this term at its start, it teaches those. Pointer jumping composes the summaries,
+   so a chain through any number of stretches takes a logarithmic number of steps.
+4. The last two steps are repeated on the open lines until none can be related. A second scan fetches the text.
+
+A summary holds only the first way in which a term can be learned, which keeps it no larger than its stretch. A term
+that is learned in another way costs one more repetition. No list of terms is ever gathered in one place.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfspark.operators.skew import lookup_join, salted_join
-from shelfspark.operators.tables import summarise
+from shelfspark.operators.graph import find_roots
+from shelfspark.operators.sieve import join_listed
+from shelfspark.operators.skew import salted_join
+from shelfspark.operators.tables import summarise, union_all
 from shelfspark.storage.scratch import materialise, materialise_measured
 from shelfspark.storage.sizes import broadcast_if_small, is_small, spread
 
-# The lessons that one task reads in order, which also bounds the terms that it holds.
-LESSONS_PER_STRETCH = 1_000_000
+# The lines that one task reads in order, which also bounds the terms that it holds.
+LINES_PER_STRETCH = 1_000_000
 
 ERROR_MARK = "[ERR"
 # Where the terms stand in a line of the form "[time] service [LEVEL:process id:file:line:trace id] text".
@@ -36,10 +41,12 @@ SESSION_TOKEN = r"([0-9a-f]{32})"
 TRACE_ID = r"^\[.+?\] \S+ \[.+?:\d+:.+?:\d+:(\d+)\]"
 
 _RESULT = ("seq", "log_path", "line")
-_LESSON = ("input", "seq", "term", "taught", "certain")
-_TERM = ["input", "term"]
-# A pattern for all strings with the same length and alphabet as ``term``.
-_SHAPE = "concat(if(term RLIKE '[a-f]', '[0-9a-f]', '[0-9]'), '{', length(term), '}')"
+# All of a line that a term could be found in.
+_RUNS = "array_join(array_distinct(regexp_extract_all(line, '[0-9a-f]{32,}|[0-9]+', 0)), ' ')"
+# A term's length, negated if it has letters. Terms of one shape are looked for with one pattern.
+_SHAPE = "length({0}) * if({0} RLIKE '[a-f]', -1, 1)"
+# What a term points to once it is certain to be learned. No term is empty.
+_LEARNED = "''"
 
 
 def term_of_line(pattern: str) -> str:
@@ -66,105 +73,124 @@ def trace_lines(
     if include_errors:
         hit |= F.col("line").contains(ERROR_MARK)
     followed = {PROCESS_ID: follow_processes, SESSION_TOKEN: follow_sessions, TRACE_ID: follow_traces}
-    if not search or not any(followed.values()):
+    own_terms = [term_of_line(pattern) for pattern, wanted in followed.items() if wanted]
+    if not search or not own_terms:
         return lines.where(hit).select(*_RESULT).orderBy("seq")
 
-    own_terms = ", ".join(term_of_line(pattern) for pattern, wanted in followed.items() if wanted)
-    marked = spread(lines, "seq").select(
-        *_RESULT,
-        F.expr("log_path AS input" if per_file else "'' AS input"),
-        F.expr(f"array({own_terms}) AS terms"),
-        hit.alias("hit"),
-    )
-    uses = marked.selectExpr("input", "seq", "hit", "explode(terms) AS term").where("term IS NOT NULL")
-    terms, seen = materialise_measured(
-        summarise(uses, *_TERM, first_use="min(seq)", first_hit="min(if(hit, seq, NULL))"),
-        "trace-terms",
-        shapes=f"collect_set({_SHAPE})",
-        shortest="coalesce(min(length(term)), 1)",
-        start="min(first_hit)",
+    marks, seen = materialise_measured(
+        spread(lines, "seq").select(
+            "seq",
+            F.expr("log_path || ' ' AS scope" if per_file else "'' AS scope"),
+            F.expr(f"array({', '.join(own_terms)}) AS terms"),
+            F.expr(f"{_RUNS} AS runs"),
+            hit.alias("hit"),
+        ),
+        "trace-marks",
+        shapes=" || ".join(f"collect_set({_SHAPE.format(f'terms[{place}]')})" for place in range(len(own_terms))),
+        start="min(if(hit, seq, NULL))",
+        hits="count_if(hit)",
+        lines="count(*)",
     )
-    undecided = marked.where("NOT hit").where(F.col("seq") > seen["start"])
-    if per_file:
-        starts = broadcast_if_small(summarise(terms, "input", start="min(first_hit)"))
-        undecided = lookup_join(undecided, starts, "input", "inner").where("seq > start")
-    mentions = _mentions(undecided, terms, seen["shapes"], seen["shortest"])
-    mentions, counts = materialise_measured(mentions, "trace-mentions", lessons="coalesce(sum(size(others)), 0)")
-    learned = _learned_terms(terms, mentions, counts["lessons"])
-    later = salted_join(mentions, broadcast_if_small(learned), _TERM, "inner", by="seq").where("seq > learned")
-    related = later.selectExpr("seq", "true AS related").distinct()
-    if not is_small(related):
-        # Far fewer lines are related than mention a term. Once that is known, the log need not be shuffled.
-        related = materialise(related, "trace-lines")
-    flagged = lines.join(broadcast_if_small(related), "seq", "left")
-    return flagged.where(hit | F.col("related")).select(*_RESULT).orderBy("seq")
-
-
-def _mentions(lines: DataFrame, terms: DataFrame, shapes: Sequence[str], shortest: int) -> DataFrame:
-    """``(input, seq, term, others)`` for each earlier term that a line contains, with the line's other own terms.
-
-    Looking for substrings becomes an equi-join: a line is cut into all its pieces that have the shape of a term. There
-    are only as many shapes as there are lengths of ids, and they are tried only on the line's runs of hexadecimal
-    digits that could hold the ``shortest`` term.
+    marks = marks.withColumn("terms", F.expr("transform(array_compact(terms), term -> scope || term)"))
+    related, count = _follow(marks, seen)
+    wanted = union_all([marks.where("hit").select("seq"), *related])
+    if not is_small(wanted):
+        # Far fewer lines are wanted than the tables behind them hold. Once that is known, the log is not shuffled.
+        wanted = materialise(wanted, "trace-result")
+    found = join_listed(lines.select(*_RESULT), wanted, "seq", "left_semi")
+    # Sorting samples its input first. After a shuffle, that does not read the log once more.
+    return found.repartition(_stretch_count(seen["hits"] + count), "seq").orderBy("seq")
+
+
+def _follow(marks: DataFrame, seen: dict[str, Any]) -> tuple[list[DataFrame], int]:
+    """The ``seq`` of the related lines that are no hits, as found by each pass, and their number."""
+    uses = marks.selectExpr("seq", "hit", "explode(terms) AS term")
+    terms = summarise(uses, "term", learned="min(if(hit, seq, NULL))", offered="min(seq)")
+    undecided = marks.where("NOT hit").where(F.col("seq") > seen["start"])
+    undecided, count = undecided.withColumn("mentions", F.expr(_pieces(seen["shapes"]))), seen["lines"]
+    related, total = [], 0
+    while True:
+        measures = dict(new="count_if(related)", open="count_if(NOT related)")
+        outcomes, counts = materialise_measured(_read_stretches(undecided, terms, count), "trace-lines", **measures)
+        related.append(outcomes.where("related").select("seq"))
+        total += counts["new"]
+        if not (counts["new"] and counts["open"] and _leads_further(outcomes)):
+            return related, total
+        undecided, count, terms = outcomes.where("NOT related"), counts["open"], _composed(terms, outcomes)
+
+
+def _pieces(shapes: Sequence[int]) -> str:
+    """SQL for all pieces of a line's ``runs`` that have the shape of a term, which makes the search an equi-join."""
+    patterns = [f"[0-9]{{{shape}}}" if shape > 0 else f"[0-9a-f]{{{-shape}}}" for shape in sorted(set(shapes))]
+    pieces = ", ".join(f"regexp_extract_all(runs, '(?=({pattern}))')" for pattern in patterns) or "terms"
+    return f"transform(array_distinct(concat({pieces})), piece -> scope || piece)"
+
+
+def _stretch_count(lines: int) -> int:
+    return max(math.ceil(lines / LINES_PER_STRETCH), 1)
+
+
+def _read_stretches(undecided: DataFrame, terms: DataFrame, count: int) -> DataFrame:
+    """One pass: the lines that are now found ``related``, and those that still might be, with their ``origin``.
+
+    ``terms`` says by when each term is ``learned`` for certain, and when an undecided line first has it ``offered``.
     """
-    runs = f"array_join(array_distinct(regexp_extract_all(line, '[0-9a-f]{{{shortest},}}', 0)), ' ')"
-    pieces = ", ".join(f"regexp_extract_all(runs, '(?=({shape}))')" for shape in shapes) or "terms"
-    reduced = lines.selectExpr("input", "seq", "terms", f"{runs} AS runs")
-    candidates = reduced.selectExpr("input", "seq", "terms", f"explode(array_distinct(concat({pieces}))) AS term")
-    found = lookup_join(candidates, broadcast_if_small(terms), _TERM, "inner").where("seq > first_use")
-    return found.selectExpr("input", "seq", "term", "array_except(terms, array(term, NULL)) AS others")
-
-
-def _learned_terms(terms: DataFrame, mentions: DataFrame, count: int) -> DataFrame:
-    """``(input, term, learned)``, with the ``seq`` at which each term becomes known. There are ``count`` lessons."""
-    learned = terms.where("first_hit IS NOT NULL").selectExpr(*_TERM, "first_hit AS learned")
-    lessons = mentions.selectExpr("input", "seq", "term", "explode(others) AS taught")
-    while count:
-        outcomes, counts = materialise_measured(
-            _read_stretches(lessons, learned, count), "trace-lessons", new="count_if(certain)", total="count(*)"
-        )
-        taught = outcomes.where("certain").select("input", "taught", "seq")
-        learned = summarise(learned.union(taught), *_TERM, learned="min(learned)")
-        lessons = outcomes.where("NOT certain").drop("certain")
-        count = counts["total"] - counts["new"] if counts["new"] else 0
-        if count:
-            learned = materialise(learned, "trace-learned")
-    return learned
-
-
-def _read_stretches(lessons: DataFrame, learned: DataFrame, count: int) -> DataFrame:
-    """One pass: the lessons that now teach something for ``certain``, and those that still might."""
-    offers = lessons.selectExpr("input", "taught AS term", "seq AS offered").unionByName(learned, True)
-    sources = summarise(offers, *_TERM, learned="min(learned)", offered="min(offered)")
-    known = broadcast_if_small(learned.toDF("input", "taught", "known"))
-    useful = lookup_join(lessons, known, ["input", "taught"]).where("known IS NULL OR known > seq")
-    possible = lookup_join(useful, broadcast_if_small(sources), _TERM, "inner").where("least(learned, offered) < seq")
-    flagged = possible.withColumn("certain", F.expr("(learned < seq) IS TRUE")).select(*_LESSON, "offered")
-    stretches = flagged.repartitionByRange(math.ceil(count / LESSONS_PER_STRETCH), "input", "seq")
-    # Nothing comes before the first stretch, so none of its lessons has to wait for another pass.
-    ordered = stretches.sortWithinPartitions("input", "seq").withColumn(
-        "offered", F.expr("if(spark_partition_id() = 0, seq, offered)")
+    mentions = undecided.selectExpr("seq", "terms", "explode(mentions) AS term")
+    possible = salted_join(mentions, broadcast_if_small(terms), "term", "inner", by="seq")
+    stretches = possible.where("least(learned, offered) < seq").repartitionByRange(_stretch_count(count), "seq")
+    lines = summarise(
+        stretches, "seq", "terms", related="any(learned < seq) IS TRUE", sources="collect_list(struct(offered, term))"
     )
-    return ordered.mapInArrow(_read_stretch, flagged.drop("offered").schema)
+    # Nothing comes before the first stretch, so none of its lines has to wait for another pass.
+    ordered = lines.sortWithinPartitions("seq").selectExpr(
+        *("seq", "terms", "sources.term AS mentions", "related", "array_min(sources).term AS origin"),
+        "if(spark_partition_id() = 0, seq, array_min(sources).offered) AS offered",
+    )
+    return ordered.mapInArrow(_read_stretch, ordered.withColumnRenamed("offered", "needed_by").schema)
 
 
 def _read_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow the chains within one stretch. A term that an earlier stretch offers may yet turn out to be known."""
-    current, start, known, perhaps = None, None, set(), set()
+    """Follow the chains within one stretch. An open line is related if its origin is learned before ``needed_by``."""
+    start, known, origins = None, set(), {}
     for batch in batches:
         outcomes = []
-        for source, seq, term, taught, certain, offered in zip(*(column.to_pylist() for column in batch.columns)):
-            if start is None or source != current:
-                current, start, known, perhaps = source, seq, set(), set()
-            if taught in known:
-                outcomes.append(None)
-            elif certain or term in known:
-                known.add(taught)
-                outcomes.append(True)
-            elif offered < start or term in perhaps:
-                perhaps.add(taught)
-                outcomes.append(False)
-            else:
-                outcomes.append(None)
-        certain = pa.array(outcomes, pa.bool_())
-        yield batch.select(_LESSON[:-1]).append_column("certain", certain).filter(certain.is_valid())
+        for seq, terms, mentions, related, oldest, offered in zip(*batch.to_pydict().values()):
+            start = seq if start is None else start
+            if related or not known.isdisjoint(mentions):
+                known.update(terms)
+                outcomes.append((True, None, None))
+                continue
+            inherited = (origins[term] for term in mentions if term in origins)
+            outcomes.append((False, oldest, seq) if offered < start else next(inherited, (None, None, None)))
+            if outcomes[-1][0] is not None:
+                origins.update({term: outcomes[-1] for term in terms if term not in origins})
+        for place, (name, values) in enumerate(zip(("related", "origin", "needed_by"), zip(*outcomes)), 3):
+            batch = batch.set_column(place, name, pa.array(values, batch[place].type))
+        yield batch.filter(batch["related"].is_valid())
+
+
+def _leads_further(outcomes: DataFrame) -> bool:
+    """Whether an open line mentions a term that this pass has taught before it. If none does, none can be related."""
+    taught = outcomes.where("related").selectExpr("explode(terms) AS term", "seq")
+    learned = broadcast_if_small(summarise(taught, "term", learned="min(seq)"))
+    waiting = outcomes.where("NOT related").selectExpr("explode(mentions) AS term", "seq")
+    return not summarise(waiting, "term", last="max(seq)").join(learned, "term").where("learned < last").isEmpty()
+
+
+def _composed(terms: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The terms after a pass, with all that follows from chaining the summaries of its stretches."""
+    offers = outcomes.selectExpr(
+        "explode(terms) AS term",
+        "if(related, seq, NULL) AS learned",
+        "if(related, NULL, struct(seq AS offered, origin, needed_by)) AS offer",
+    )
+    both = offers.unionByName(terms.where("learned IS NOT NULL").select("term", "learned"), allowMissingColumns=True)
+    firsts = summarise(both, "term", learned="min(learned)", offer="min(offer)").select("term", "learned", "offer.*")
+    firsts = materialise(firsts, "trace-summaries")
+    origins = broadcast_if_small(firsts.selectExpr("term AS origin", "learned", "offered"))
+    waiting = firsts.where("origin IS NOT NULL").select("term", "origin", "needed_by")
+    links = salted_join(waiting, origins, "origin", "inner", by="term").where("least(learned, offered) < needed_by")
+    links = links.selectExpr("term AS node", f"if(learned < needed_by, {_LEARNED}, origin) AS parent")
+    roots = find_roots(links).selectExpr("node AS term", "root")
+    learned = f"least(learned, if(root = {_LEARNED}, offered, NULL)) AS learned"
+    return materialise(firsts.join(roots, "term", "left").selectExpr("term", learned, "offered"), "trace-terms")

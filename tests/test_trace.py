@@ -10,6 +10,7 @@ import pytest
 
 from shelfspark.monitoring import trace
 from shelfspark.plans import monitoring
+from shelfspark.session import configured
 from tests.support import in_order, log, physical_plan, table, written_frames
 
 PATTERNS = dict(follow_processes=trace.PROCESS_ID, follow_sessions=trace.SESSION_TOKEN, follow_traces=trace.TRACE_ID)
@@ -46,7 +47,7 @@ def tangled_log():
 
 
 @pytest.mark.parametrize(
-    ("lessons", "options"),
+    ("stretch", "options"),
     [
         (70, dict(follow_sessions=True, follow_traces=True)),
         (140, dict(follow_traces=True)),
@@ -56,36 +57,44 @@ def tangled_log():
         (1000, dict(include_errors=True)),
     ],
 )
-def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log, monkeypatch, lessons, options):
-    monkeypatch.setattr(trace, "LESSONS_PER_STRETCH", lessons)
+def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log, monkeypatch, stretch, options):
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", stretch)
     expected = one_pass(tangled_log, "needle", **options)
     assert 5 < len(expected) < len(tangled_log)
     traced = trace.trace_lines(table(spark, "log_lines", tangled_log), "needle", **options)
     assert in_order(traced, "seq", "line") == expected
 
 
-@pytest.mark.parametrize(("lessons", "most_passes"), [(1500, 1), (300, 5)])
-def test_a_long_chain_takes_a_pass_per_stretch_of_its_own_links(spark, monkeypatch, lessons, most_passes):
-    tokens = [f"{number:032x}" for number in random.Random(4).sample(range(16**15), 1001)]
-    chain = [f"needle {tokens[0]}", *(f"{new} replaces {old}" for old, new in zip(tokens, tokens[1:]))]
-    lines = [line for link in chain for line in (link, *["nothing to see"] * 30)]
-    read = Mock(wraps=trace._read_stretches)
-    monkeypatch.setattr(trace, "LESSONS_PER_STRETCH", lessons)
-    monkeypatch.setattr(trace, "_read_stretches", read)
-    traced = trace.trace_lines(table(spark, "log_lines", log("trace", lines)), "needle", follow_sessions=True)
-    assert in_order(traced, "line") == [(link,) for link in chain]
-    assert read.call_count <= most_passes
+@pytest.mark.parametrize(("stretches", "passes", "tables"), [(1, 1, 2), (3, 2, 8), (15, 2, 10), (60, 2, 12)])
+def test_the_steps_for_a_long_chain_grow_with_the_logarithm_of_its_stretches(
+    spark, monkeypatch, stretches, passes, tables
+):
+    def chain(seed: int) -> list[str]:
+        tokens = [f"{number:032x}" for number in random.Random(seed).sample(range(16**15), 600)]
+        return [tokens[0], *(f"{new} replaces {old}" for old, new in zip(tokens, tokens[1:]))]
 
-
-def test_the_text_is_neither_copied_nor_sent_to_python(spark, data_root):
+    followed, unrelated = chain(4), chain(5)
+    followed[0] += " needle"
+    lines = table(spark, "log_lines", log("trace", [line for pair in zip(followed, unrelated) for line in pair]))
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 1200 // stretches)
+    monkeypatch.setattr(trace, "_read_stretches", read := Mock(wraps=trace._read_stretches))
     with written_frames() as frames:
-        monitoring.trace_related_lines(spark, str(data_root / "sf0.01"))
-    steps = [step for frame in frames for step in re.findall("MapInArrow.*", physical_plan(frame))]
+        traced = trace.trace_lines(lines, "needle", follow_sessions=True)
+    assert in_order(traced, "line") == [(link,) for link in followed]
+    assert read.call_count <= passes and len(frames) <= tables
+
+
+def test_the_text_is_scanned_twice_and_neither_copied_nor_sent_to_python(spark, data_root):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "5000"}), written_frames() as frames:
+        traced = monitoring.trace_related_lines(spark, str(data_root / "sf0.01"))
+        plans = "".join(map(physical_plan, [*frames, traced]))
+    steps = re.findall("MapInArrow.*", plans)
     assert steps and "line#" not in str(steps) and not any("line" in frame.columns for frame in frames)
+    assert plans.count("/log_lines.parquet") == 2
 
 
 def test_a_term_counts_for_later_lines_only_and_inside_longer_numbers(spark, monkeypatch):
-    monkeypatch.setattr(trace, "LESSONS_PER_STRETCH", 1)
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 1)
     lines = table(spark, "log_lines", log("trace", [entry(123, 7, "a"), entry(123, 7, "needle"), "bill 91234", "12 3"]))
     assert in_order(trace.trace_lines(lines, "needle", follow_processes=True), "seq") == [(2,), (3,)]
 
