@@ -8,21 +8,28 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.functions.dates import Period
-from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.operators.tables import empty_table
 from shelfspark.storage import files
 
 _BELOW_ROOT = r"((?:[^/]+/){4}[^/]+\.\d\d\.log(?:/[^/]+)?)$"
 _LOG_PATH = r"regexp_replace(file, r'(?<=\.\d\d\.log)/[^/]+$', '')"
 # The family of the hourly file in the column ``file``.
 FAMILY = f"substring_index(substring_index({_LOG_PATH}, '/', -1), '.', 1)"
+_HOUR = r"regexp_replace(regexp_extract(file, r'\d{4}/\d\d/\d\d/[^/]+\.\d\d(?=\.log)', 0), r'/[^/]+\.|/', '')"
 
-# A line's number depends only on its file's name and its place there, so every reader at any time gives it the same.
-# Each hour has a range of numbers, in which each of its files starts at a point picked by a hash.
-_NUMBERS_PER_HOUR = 1 << 43
-_HOUR_TEXT = r"regexp_replace(file, r'.*(\d{4}/\d\d/\d\d)/[^/]+\.(\d\d)\.log.*', '$1 $2Z')"
-_HOUR = f"coalesce(unix_seconds(try_to_timestamp({_HOUR_TEXT}, 'yyyy/MM/dd HHX')), 0) div 3600"
-_HOUR_START = f"pmod({_HOUR}, {2**63 // _NUMBERS_PER_HOUR - 1}) * {_NUMBERS_PER_HOUR}"
-FILE_START = f"{_HOUR_START} + pmod(xxhash64(file), {_NUMBERS_PER_HOUR})"
+
+def line_identity(place: str) -> str:
+    """SQL for the ``seq`` of line number ``place`` in ``file``, such as ``2024061310 <file> 000000000007``.
+
+    It spells out the hour, the file and the number. So no two lines share one, every reader at any time gives a line
+    the same one, and sorting by it gives the order of the archive.
+    """
+    return f"concat_ws(' ', {_HOUR}, file, lpad({place}, 12, '0'))"
+
+
+def day_of(path: str) -> str:
+    """SQL for the day in whose folder a log lies; null if it lies elsewhere."""
+    return rf"try_to_date(regexp_extract({path}, r'(\d{{4}}/\d\d/\d\d)(/[^/]+){{1,2}}$'), 'yyyy/MM/dd')"
 
 
 def read_log_files(
@@ -30,16 +37,16 @@ def read_log_files(
 ) -> DataFrame:
     """The lines of the families' files under ``root``; with ``days``, only those days' folders are listed and read.
 
-    ``seq`` ascends by hour, then file, then place in the file. Finding the places takes a second pass and a shuffle,
-    which jobs that only count lines can save by switching ``numbered`` off. Without files there are no lines.
+    ``seq`` is the text of :func:`line_identity`. Finding the lines' places takes a second pass and a shuffle, which
+    jobs that only count lines can save by switching ``numbered`` off. Without files there are no lines.
     """
     folders = "*/*/*" if days is None else _any_of(f"{day:%Y/%m/%d}" for day in days.days())
     pattern = f"{root}/*/{folders}/{_any_of(checked_families(families))}.[0-9][0-9].log"
     if not files.any_match(spark, pattern):
         if not files.exists(spark, root):
             raise FileNotFoundError(f"there is no log folder {root}")
-        nothing = spark.createDataFrame([], SCHEMAS["log_lines"]).limit(0)
-        return nothing if numbered else nothing.drop("seq")
+        nothing = empty_table(spark, "seq string, file string, line string")
+        return as_log_lines(nothing if numbered else nothing.drop("seq"))
     raw = spark.read.text(pattern, lineSep="\n").selectExpr(
         f"regexp_extract(url_decode(replace(_metadata.file_path, '+', '%2B')), r'{_BELOW_ROOT}') AS file",
         "_metadata.file_block_start AS block",
@@ -50,9 +57,7 @@ def read_log_files(
 
 def in_files_of(lines: DataFrame, days: Period | None) -> DataFrame:
     """Those rows of ``log_lines`` that come from the given days' folders; all of them without days."""
-    if days is None:
-        return lines
-    return lines.where(days.covers(r"try_to_date(regexp_extract(log_path, r'(\d{4}/\d\d/\d\d)/[^/]+$'), 'yyyy/MM/dd')"))
+    return lines if days is None else lines.where(days.covers(day_of("log_path")))
 
 
 def as_log_lines(lines: DataFrame) -> DataFrame:
@@ -74,10 +79,10 @@ def _any_of(names: Iterable[str]) -> str:
 
 def _numbered(raw: DataFrame) -> DataFrame:
     """Number lines within each block that a task reads, and offset them by the lines of the file's earlier blocks."""
-    earlier = f"{FILE_START} + sum(count) OVER (PARTITION BY file ORDER BY block) - count AS earlier"
+    earlier = "sum(count) OVER (PARTITION BY file ORDER BY block) - count AS earlier"
     return (
         raw.selectExpr("*", "monotonically_increasing_id() AS read_order")
         .selectExpr("*", "row_number() OVER (PARTITION BY file, block ORDER BY read_order) AS place")
         .join(raw.groupBy("file", "block").count().selectExpr("file", "block", earlier), ["file", "block"])
-        .selectExpr("earlier + place AS seq", "file", "line")
+        .selectExpr(f"{line_identity('earlier + place')} AS seq", "file", "line")
     )

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
@@ -10,8 +11,13 @@ from pyspark.sql import SparkSession
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
+def _hadoop_class(spark: SparkSession, name: str) -> JavaObject:
+    # By its full name a class takes one call to the JVM, instead of one for each package.
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _path(spark: SparkSession, path: str) -> JavaObject:
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+    return _hadoop_class(spark, "Path")(path)
 
 
 def _file_system(spark: SparkSession, path: str) -> JavaObject:
@@ -35,6 +41,16 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(_file_system(spark, pattern).globStatus(_path(spark, pattern)))
 
 
+def from_onward(name: str) -> str:
+    """A glob pattern for ``name`` and all later names that have digits where it has, such as ``2024/06/13``."""
+    later = (
+        f"{name[:place]}[{int(character) + 1}-9]{re.sub('[0-9]', '?', name[place + 1 :])}"
+        for place, character in enumerate(name)
+        if character in "012345678"
+    )
+    return "{" + ",".join([name, *later]) + "}"
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a folder is at ``path``."""
     return _file_system(spark, path).isDirectory(_path(spark, path))
@@ -47,7 +63,9 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def uri(spark: SparkSession, path: str) -> str:
     """The path as a URI, by which a task can open it without the session."""
-    return _file_system(spark, path).makeQualified(_path(spark, path)).toUri().toASCIIString()
+    spelled = _file_system(spark, path).makeQualified(_path(spark, path)).toUri().toASCIIString()
+    # Only Hadoop knows S3 by this name.
+    return re.sub("^s3a:", "s3:", spelled)
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -57,6 +75,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _file_system(spark, folder).listStatus(_path(spark, folder)))
 
 
+def partitions(spark: SparkSession, table: str) -> list[str]:
+    """The values by which a table is partitioned at the top, as its folders spell them."""
+    return [name.partition("=")[2] for name in children(spark, table) if "=" in name]
+
+
 def sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     """The bytes of each file in a folder, by name."""
     entries = _file_system(spark, folder).listStatus(_path(spark, folder))
@@ -96,7 +119,7 @@ def concatenate(spark: SparkSession, pieces: Sequence[str], target: str) -> None
     """Have the store join the pieces, if there are any, into the new file ``target``."""
     write_new_text(spark, target, "")
     if pieces:
-        paths = _java_array(spark, spark._jvm.org.apache.hadoop.fs.Path, [_path(spark, piece) for piece in pieces])
+        paths = _java_array(spark, _hadoop_class(spark, "Path"), [_path(spark, piece) for piece in pieces])
         _file_system(spark, target).concat(_path(spark, target), paths)
 
 
@@ -105,15 +128,15 @@ def publish(spark: SparkSession, finished: str, target: str) -> None:
 
     A file replaces an older file of that name. A folder that has anything in it is never replaced.
     """
-    hadoop, store = spark._jvm.org.apache.hadoop.fs, _file_system(spark, target)
+    store = _file_system(spark, target)
     store.mkdirs(_path(spark, target).getParent())
     if store.getUri().getScheme() == "file" and not is_folder(spark, finished) and not is_folder(spark, target):
         # Only this class renames a local file atomically, and does not leave the old file's checksum behind.
-        local = hadoop.LocalFileSystem()
+        local = _hadoop_class(spark, "LocalFileSystem")()
         local.initialize(store.getUri(), spark._jsc.hadoopConfiguration())
         if not local.rename(_path(spark, finished), _path(spark, target)):
             raise OSError(f"{finished} could not be renamed to {target}")
         return
-    context = hadoop.FileContext.getFileContext(store.getUri(), spark._jsc.hadoopConfiguration())
-    overwrite = _java_array(spark, hadoop.Options.Rename, [hadoop.Options.Rename.OVERWRITE])
-    context.rename(_path(spark, finished), _path(spark, target), overwrite)
+    context = _hadoop_class(spark, "FileContext").getFileContext(store.getUri(), spark._jsc.hadoopConfiguration())
+    option = _hadoop_class(spark, "Options$Rename")
+    context.rename(_path(spark, finished), _path(spark, target), _java_array(spark, option, [option.OVERWRITE]))

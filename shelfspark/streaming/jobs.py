@@ -34,13 +34,18 @@ def stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def position_path(folder: str) -> str:
+    """Where the job in ``folder`` keeps all that says how far it has read."""
+    return f"{folder}/position"
+
+
 class StreamJob(ABC):
     """Stores what it makes of a stream in ``<folder>/result``, keeping its position in ``<folder>/position``."""
 
     def __init__(self, source: DataFrame, folder: str):
         self.source = source
         self.spark = source.sparkSession
-        self.position_path = f"{folder}/position"
+        self.position_path = position_path(folder)
         self.result_path = f"{folder}/result"
 
     def catch_up(self) -> DataFrame:

@@ -1,11 +1,15 @@
 """Following log files that are still being written.
 
 Spark's own file source reads a file once, and would miss whatever is appended later. Here each file has a saved
-position. Executors read only the bytes beyond it, a large addition in many ranges at once, and the finished lines are
-added to a table that the log streams can follow.
+position, and a fingerprint of what came before it. A run opens only the files whose length or time has changed.
+Executors read the bytes beyond the position, a large addition in many ranges at once, and the finished lines are added
+to a table that the log streams can follow.
 """
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import timedelta
 from typing import Any
 
 import numpy as np
@@ -19,17 +23,25 @@ from pyspark.sql.types import StructType
 from shelfspark.monitoring.alerts import with_line_severity
 from shelfspark.operators.tables import empty_table, summarise
 from shelfspark.sources.catalog import FILES_PER_BATCH, file_stream_reader
-from shelfspark.sources.log_files import FAMILY, FILE_START, as_log_lines, checked_families
+from shelfspark.sources.log_files import FAMILY, as_log_lines, checked_families, day_of, line_identity
 from shelfspark.storage import files
+from shelfspark.storage.journal import Journal, first_of_epoch
 
 # A task reads so many bytes of a file at a time, plus the start of a line that began before them.
 RANGE_BYTES = 16 << 20
+# A fingerprint covers so many bytes at the start of a file, and as many before its position.
+FINGERPRINT_BYTES = 64 << 10
 
 _LF = b"\n"
-_POSITION = "file string, position bigint, lines bigint"
-_RANGE = "file string, uri string, position bigint, lines bigint, end bigint, count bigint"
-_LINE = "file string, line_no bigint, end_offset bigint, line string, seq bigint"
-_STORED = "log_path string, line_no bigint, end_offset bigint, run_no int, line string, severity int, seq bigint"
+# A file as it was last listed, and how far it has been read. ``replaced`` counts the lines of its earlier contents.
+_POSITION = """
+    file string, length bigint, modified bigint, position bigint, fingerprint string, lines bigint, replaced bigint"""
+_LISTING = "file string, length bigint, modified bigint"
+# A file with its new position and fingerprint, but the ``lines`` before its ``unread`` bytes.
+_ADDITION = f"{_POSITION}, unread bigint"
+_RANGE = f"{_ADDITION}, end bigint, count bigint"
+_LINE = "file string, line_no bigint, end_offset bigint, line string, place bigint"
+_STORED = "log_path string, line_no bigint, end_offset bigint, run_no int, line string, severity int, place bigint"
 
 Record = dict[str, Any]
 
@@ -39,123 +51,213 @@ class LogTail:
 
     A run's lines and positions appear together, by one rename, so a run that stops neither loses nor repeats a line.
     Like Spark's own stream positions, ``folder`` must therefore be on a store that renames atomically.
+
+    With ``open_days``, a run lists only the folders from so many days before the newest one that it has seen. What
+    reaches an older folder then waits for a run without this setting.
     """
 
-    def __init__(self, spark: SparkSession, root: str, folder: str, families: Sequence[str] | None = None):
-        self.spark, self._root, self._folder = spark, root, folder
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        folder: str,
+        families: Sequence[str] | None = None,
+        open_days: int | None = None,
+    ):
+        if open_days is not None and open_days < 0:
+            raise ValueError("the number of open days cannot be negative")
+        self.spark, self._root, self._folder, self._open_days = spark, root, folder, open_days
         self._families = None if families is None else list(checked_families(families))
 
-    def run(self) -> DataFrame:
+    def run(self, run_no: int | None = None) -> DataFrame:
         """Store the lines whose end has arrived since the last run, and return them as :meth:`lines` does.
 
-        A file is read from its beginning if it has no saved position, or if no line ends there any more.
+        A file is read from its beginning if it is new, or has been emptied or replaced. A run that finds no file
+        changed writes nothing, and so is not counted; a scheduler that does count it can give its own ``run_no``.
         """
-        earlier = files.children(self.spark, f"{self._folder}/runs")
-        number, saved = 1, empty_table(self.spark, _POSITION)
-        if earlier:
-            number, saved = int(earlier[-1]) + 1, self._read(_POSITION, f"runs/{earlier[-1]}/positions")
-        with files.working_folder(self.spark, self._folder) as working:
-            _line_ends(self._files().join(saved, "file", "left").fillna(0)).write.parquet(f"{working}/ranges")
+        journal = self._journal()
+        changed = self._changed_files(journal.state())
+        if changed.isEmpty():
+            return self._no_lines()
+        root = files.uri(self.spark, self._root)
+        with files.working_folder(self.spark, self._folder) as working, journal.new_run() as run:
+            _line_ends(_additions(changed, root), root).write.parquet(f"{working}/ranges")
             ranges = self.spark.read.schema(_RANGE).parquet(f"{working}/ranges")
-            graded = with_line_severity(_new_lines(ranges).selectExpr("*", f"{FAMILY} AS family"))
-            stored = graded.withColumns({"log_path": F.col("file"), "run_no": F.lit(number)})
-            stored.select(StructType.fromDDL(_STORED).names).write.parquet(f"{working}/run/lines")
-            moved = summarise(ranges, "file", position="max(greatest(position, end))", lines="max(lines) + sum(count)")
-            moved.union(saved.join(moved, "file", "left_anti")).write.parquet(f"{working}/run/positions")
-            files.publish(self.spark, f"{working}/run", f"{self._folder}/runs/{number:010d}")
-        return self._read(_STORED, f"runs/{number:010d}/lines").drop("seq")
+            graded = with_line_severity(_new_lines(ranges, root).selectExpr("*", f"{FAMILY} AS family"))
+            stored = graded.withColumns({"log_path": F.col("file"), "run_no": F.lit(run_no or journal.last_run + 1)})
+            stored.select(StructType.fromDDL(_STORED).names).write.parquet(f"{run}/lines")
+            moved = summarise(ranges, *changed.columns, taken="sum(count)")
+            journal.change_state(run, moved.withColumn("lines", F.expr("lines + taken")).drop("taken"))
+        return self.spark.read.schema(_STORED).parquet(f"{journal.path_of(journal.last_run)}/lines").drop("place")
 
     def lines(self) -> DataFrame:
         """Every stored line, with its place in its file, the run that took it, and its severity as an alert."""
-        if not files.children(self.spark, f"{self._folder}/runs"):
-            return empty_table(self.spark, _STORED).drop("seq")
-        return self._read(_STORED, "runs/*/lines").drop("seq")
-
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The lines of past and future runs as a stream of ``log_lines``, numbered as a batch job numbers them."""
-        stored = file_stream_reader(self.spark, files_per_batch).schema(_STORED).parquet(f"{self._folder}/runs/*/lines")
-        return as_log_lines(stored.withColumnRenamed("log_path", "file"))
-
-    def _read(self, schema: str, path: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self._folder}/{path}")
-
-    def _files(self) -> DataFrame:
-        """The ``file`` below the root, ``uri`` and present ``length`` of each log. No content is read."""
-        if not files.exists(self.spark, self._root):
-            return empty_table(self.spark, "file string, uri string, length bigint")
+        return self._stored().drop("place")
+
+    def log_lines(self) -> DataFrame:
+        """Every stored line as a row of ``log_lines``, under the ``seq`` that a batch job gives it.
+
+        The lines of a file that was replaced are numbered on from those that it had before.
+        """
+        return _as_log_lines(self._stored())
+
+    def stream(self, first_run: int = 1, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """:meth:`log_lines` of past and future runs as a stream. Runs long before ``first_run`` are not looked at."""
+        reader = file_stream_reader(self.spark, files_per_batch).schema(_STORED)
+        return _as_log_lines(reader.parquet(f"{self._journal().paths_from(first_run)}/lines"))
+
+    @contextmanager
+    def delivery(self, position_folder: str) -> Iterator[DataFrame]:
+        """Make a run, and give the stream to a job that catches up with it within the block.
+
+        How far the job has got is noted in the folder of its own position, so that its stream never lists all runs.
+        """
+        self.run()
+        notes = f"{position_folder}/delivered"
+        delivered, last_run = max(map(int, files.children(self.spark, notes)), default=1), self._journal().last_run
+        yield self.stream(delivered)
+        if last_run and first_of_epoch(last_run) > delivered:
+            files.write_new_text(self.spark, f"{notes}/{last_run}", "")
+
+    def _journal(self) -> Journal:
+        return Journal(self.spark, self._folder, _POSITION, "file")
+
+    def _no_lines(self) -> DataFrame:
+        return empty_table(self.spark, _STORED).drop("place")
+
+    def _stored(self) -> DataFrame:
+        journal = self._journal()
+        if not journal.last_run:
+            return empty_table(self.spark, _STORED)
+        return self.spark.read.schema(_STORED).parquet(f"{journal.paths_from(1)}/lines")
+
+    def _changed_files(self, saved: DataFrame) -> DataFrame:
+        """The saved or initial position of each file whose listing has changed, with its new length and time."""
+        folders = self._root
+        if self._open_days is not None:
+            # A folder that is dated in the future must not close the present ones.
+            reached = f"if({day_of('file')} IS NULL, NULL, least({day_of('file')}, date(timestamp_micros(modified))))"
+            if newest := saved.selectExpr(f"max({reached}) FILTER (WHERE modified IS NOT NULL)").first()[0]:
+                first_day = newest - timedelta(self._open_days)
+                folders = f"{self._root}/*/{files.from_onward(f'{first_day:%Y/%m/%d}')}"
+                saved = saved.where(F.expr(day_of("file")) >= first_day)
+        before = saved.withColumnsRenamed({"length": "old_length", "modified": "old_modified"})
+        both = self._listing(folders).join(before, "file", "full").fillna(0, ["position", "lines", "replaced"])
+        return both.where("NOT (length <=> old_length AND modified <=> old_modified)").select(saved.columns)
+
+    def _listing(self, folders: str) -> DataFrame:
+        """The logs in the folders, by their ``file`` below the root. None is read, and empty ones are left out."""
+        if not files.any_match(self.spark, folders):
+            return empty_table(self.spark, _LISTING)
         prefix = files.qualified(self.spark, self._root) + "/"
-        listed = self.spark.read.load(self._root, "binaryFile", recursiveFileLookup=True).selectExpr(
-            f"substr(path, {len(prefix) + 1}) AS file", "_metadata.file_path AS uri", "length"
+        listed = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).selectExpr(
+            f"substr(path, {len(prefix) + 1}) AS file", "length", "unix_micros(modificationTime) AS modified"
         )
         hourly = listed.where(r"file RLIKE r'\.log(/[^/]+)?$'")
         return hourly if self._families is None else hourly.where(F.expr(FAMILY).isin(self._families))
 
 
-def _line_ends(logs: DataFrame) -> DataFrame:
-    """Cut each file's unread bytes into ranges, each with its ``count`` of line ends and the last ``end``."""
+def _as_log_lines(stored: DataFrame) -> DataFrame:
+    named = stored.withColumnRenamed("log_path", "file")
+    return as_log_lines(named.selectExpr("file", "line", f"{line_identity('place')} AS seq"))
+
+
+def _additions(changed: DataFrame, root: str) -> DataFrame:
+    """Where each file's ``unread`` bytes begin, and the position and fingerprint that it will have after this run."""
 
-    def resume(log: Record) -> Record:
-        position = log["position"]
-        valid = 0 < position <= log["length"] and _bytes_at(log["uri"], position - 1, position) == _LF
-        return _one_row(log if valid else log | {"position": 0, "lines": 0})
+    def inspect(log: Record) -> Record:
+        try:
+            file = _opened(root, log["file"])
+        except FileNotFoundError:
+            # It keeps its position, in case it has only been moved away for a while.
+            return _one_row(log | {"unread": log["position"]})
+        with file:
+            if log["position"] > file.size() or _fingerprint(file, log["position"]) != log["fingerprint"]:
+                log |= {"position": 0, "lines": 0, "replaced": log["replaced"] + log["lines"]}
+            end = _last_line_end(file, log["position"])
+            return _one_row(log | {"unread": log["position"], "position": end, "fingerprint": _fingerprint(file, end)})
+
+    return _map_records(changed.repartition(_task_count(changed), "file"), inspect, _ADDITION)
+
+
+def _line_ends(additions: DataFrame, root: str) -> DataFrame:
+    """Cut each addition into one or more ranges, each with its ``count`` of line ends and the last ``end``."""
 
     def count(part: Record) -> Record:
-        data = _bytes_at(part["uri"], part["start"], min(part["start"] + RANGE_BYTES, part["length"]))
-        end = part["start"] + data.rindex(_LF) + 1 if _LF in data else None
-        return _one_row(part | {"end": end, "count": data.count(_LF)})
+        data = _checked_bytes(root, part, part["start"], min(part["start"] + RANGE_BYTES, part["position"]))
+        return _one_row(part | {"end": part["start"] + data.rfind(_LF) + 1, "count": data.count(_LF)})
 
-    changed = logs.where("length <> position")
-    resumed = _map_records(changed, resume, changed.schema)
-    parts = resumed.selectExpr("*", f"explode(sequence(position, length - 1, {RANGE_BYTES}L)) AS start")
-    return _map_records(parts.repartition(_task_count(logs), "file", "start"), count, StructType.fromDDL(_RANGE))
+    starts = f"explode(sequence(unread, greatest(position - 1, unread), {RANGE_BYTES}L)) AS start"
+    parts = additions.selectExpr("*", starts).repartition(_task_count(additions), "file", "start")
+    return _map_records(parts, count, _RANGE)
 
 
-def _new_lines(ranges: DataFrame) -> DataFrame:
+def _new_lines(ranges: DataFrame, root: str) -> DataFrame:
     """The lines that end in each range. They start where the last line of the ranges before it ended."""
 
     def split(part: Record) -> Record:
-        data = _bytes_at(part["uri"], part["start"], part["end"])
-        ends = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(_LF)) + 1
-        if len(ends) != part["count"] or part["start"] + ends[-1] != part["end"]:
-            raise OSError(f"{part['file']} was rewritten while it was being read; run again")
-        numbers = part["lines"] + np.arange(1, len(ends) + 1)
+        data = _checked_bytes(root, part, part["start"], part["end"])
+        numbers = part["lines"] + np.arange(1, part["count"] + 1)
         return {
-            "file": pa.repeat(part["file"], len(ends)),
+            "file": pa.repeat(part["file"], len(numbers)),
             "line_no": numbers,
-            "end_offset": part["start"] + ends,
+            "end_offset": part["start"] + np.flatnonzero(np.frombuffer(data, np.uint8) == ord(_LF)) + 1,
             "line": data.decode(errors="replace").split("\n")[:-1],
-            "seq": part["file_start"] + numbers,
+            "place": part["replaced"] + numbers,
         }
 
     in_file = "OVER (PARTITION BY file ORDER BY end)"
     parts = ranges.where("count > 0").selectExpr(
         "* EXCEPT (lines)",
-        f"coalesce(lag(end) {in_file}, position) AS start",
+        f"coalesce(lag(end) {in_file}, unread) AS start",
         f"lines + sum(count) {in_file} - count AS lines",
-        f"{FILE_START} AS file_start",
     )
-    return _map_records(parts.repartition(_task_count(ranges), "file", "end"), split, StructType.fromDDL(_LINE))
+    return _map_records(parts.repartition(_task_count(ranges), "file", "end"), split, _LINE)
 
 
 def _task_count(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
-def _bytes_at(uri: str, start: int, end: int) -> bytes:
-    store, path = FileSystem.from_uri(uri)
-    with store.open_input_file(path) as file:
-        return file.read_at(end - start, start)
+def _opened(root: str, name: str) -> pa.NativeFile:
+    store, folder = FileSystem.from_uri(root)
+    return store.open_input_file(f"{folder}/{name}")
+
+
+def _fingerprint(file: pa.NativeFile, position: int) -> str:
+    size = min(position, FINGERPRINT_BYTES)
+    return hashlib.blake2b(file.read_at(size, 0) + file.read_at(size, position - size), digest_size=16).hexdigest()
+
+
+def _last_line_end(file: pa.NativeFile, position: int) -> int:
+    """Where the file's last finished line ends, looking back no further than ``position``."""
+    for end in range(file.size(), position, -FINGERPRINT_BYTES):
+        start = max(end - FINGERPRINT_BYTES, position)
+        if (found := file.read_at(end - start, start).rfind(_LF)) >= 0:
+            return start + found + 1
+    return position
+
+
+def _checked_bytes(root: str, addition: Record, start: int, end: int) -> bytes:
+    """Some bytes of a file, which must still be the one whose fingerprint this run is going to save."""
+    if start == end:
+        return b""
+    with _opened(root, addition["file"]) as file:
+        data = file.read_at(end - start, start)
+        if _fingerprint(file, addition["position"]) != addition["fingerprint"]:
+            raise OSError(f"{addition['file']} was rewritten while it was being read; run again")
+    return data
 
 
 def _one_row(record: Record) -> Record:
     return {name: [value] for name, value in record.items()}
 
 
-def _map_records(rows: DataFrame, step: Callable[[Record], Record], schema: StructType) -> DataFrame:
+def _map_records(rows: DataFrame, step: Callable[[Record], Record], fields: str) -> DataFrame:
     """The rows, given as columns, that ``step`` makes of each record."""
-    layout = to_arrow_schema(schema)
+    layout = to_arrow_schema(StructType.fromDDL(fields))
 
     def over_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.RecordBatch.from_pydict(step(record), layout) for batch in batches for record in batch.to_pylist())
 
-    return rows.mapInArrow(over_records, schema)
+    return rows.mapInArrow(over_records, fields)

@@ -182,6 +182,11 @@ def stop_after_storing(job: StreamJob) -> None:
         job.catch_up()
 
 
+def files_under(folder: Path) -> dict[str, tuple[int, int]]:
+    """The size and time of everything in a folder, by which any write there shows."""
+    return {str(path): (path.stat().st_size, path.stat().st_mtime_ns) for path in [folder, *folder.rglob("*")]}
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
