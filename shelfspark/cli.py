@@ -1,4 +1,4 @@
-"""The command line: ``shelfspark list``, ``shelfspark run JOB SOURCE`` and ``shelfspark check SOURCE``."""
+"""The command line: ``shelfspark list``, ``run JOB SOURCE``, ``check SOURCE`` and ``failures SOURCE``."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from pathlib import Path
 from typing import NoReturn
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.functions.numbers import OK, SEVERITY_NAMES
 from shelfspark.monitoring.status import current_rows
@@ -68,11 +69,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(options: argparse.Namespace, settings: Settings) -> int:
     spark = build_session(f"shelfspark {options.job}")
     settings = replace(settings, output=settings.output or _default_output(spark))
+    if options.command == "failures":
+        settings = replace(settings, failures_at=settings.failures_at or settings.now)
     logger.info("output folder: %s", settings.output)
     with temporary_scratch(spark):
         result = JOBS[options.job](spark, _tables(spark, options.source), settings)
         if options.command == "check":
             return _print_checks(result)
+        if options.command == "failures":
+            return _print_failures(result)
         result = result.where(options.where)
         if options.save and options.exit_with_severity:
             result = materialise(result, "result")
@@ -91,7 +96,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job")
     check = commands.add_parser("check", help="print a status line per check, and exit with the worst severity")
     check.set_defaults(job=monitoring.monitoring_status_run.__name__)
-    for command in (run, check):
+    failures = commands.add_parser("failures", help="print what has failed by name, and exit with the worst severity")
+    failures.set_defaults(job=monitoring.failure_report_run.__name__)
+    for command in (run, check, failures):
         command.add_argument("source", help="folder of the input tables, or of their snapshots")
         command.add_argument("--settings", type=Path, metavar="FILE", help="TOML file of settings")
         command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="override one setting")
@@ -132,6 +139,17 @@ def _print_checks(checks: DataFrame) -> int:
     return max(check.severity for check in findings)
 
 
+def _print_failures(report: DataFrame) -> int:
+    worst = OK
+    for failure in report.orderBy(F.desc("severity"), "status_line").toLocalIterator():
+        # A monitoring system reads one finding per line, and a name may hold line breaks.
+        print(*failure.status_line.splitlines())
+        worst = max(worst, failure.severity)
+    if worst == OK:
+        print(f"{SEVERITY_NAMES[OK]} nothing has failed")
+    return worst
+
+
 def _print_status(job: str, current: DataFrame) -> int:
     severity = "severity" if "severity" in current.columns else OK
     worst, alerts = current.selectExpr(f"coalesce(max({severity}), {OK})", f"count_if({severity} > {OK})").first()

@@ -30,6 +30,8 @@ SERVICE_COUNTS = ("line_count", "lost_lines", "saturated_lines", "full_lines")
 # A worker pool is a warning from three quarters in use, and critical from nine tenths.
 _POOL_BUSY = "used * 4 >= maximum * 3"
 _POOL_FULL = "used * 10 >= maximum * 9"
+POOL_SEVERITY = f"CASE WHEN {_POOL_FULL} THEN {CRITICAL} WHEN {_POOL_BUSY} THEN {WARNING} END"
+POOL_PERCENT = "(used * 100 + maximum - 1) div maximum"
 # The host with the most matches; ties go to the greatest name.
 WORST_HOST = "max(struct(matches, host))"
 
@@ -112,8 +114,8 @@ def worker_saturation(lines: DataFrame) -> DataFrame:
         "host",
         "used",
         "maximum",
-        "(used * 100 + maximum - 1) div maximum AS percent",
-        f"if({_POOL_FULL}, {CRITICAL}, {WARNING}) AS severity",
+        f"{POOL_PERCENT} AS percent",
+        f"{POOL_SEVERITY} AS severity",
         "line",
     )
 

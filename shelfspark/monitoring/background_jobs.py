@@ -11,6 +11,13 @@ BACKLOG_LIMITS = Limits(warning=900_000, critical=1_000_000)
 FAILED_JOB = "state = 'error' OR error_output IS NOT NULL"
 
 
+def failed_jobs(catalog: Catalog) -> DataFrame:
+    """The ``event_time`` of each failed job that has one, with the ``id`` and ``name`` of its known definition."""
+    failures = catalog.action_events.where(f"kind = 'job' AND event_time IS NOT NULL AND ({FAILED_JOB})")
+    definitions = catalog.codes("job_definition").select("id", "name")
+    return failures.selectExpr("type_id AS id", "event_time").join(definitions, "id")
+
+
 def failed_job_definitions(catalog: Catalog, period: Period | None = None) -> DataFrame:
     """For each day on which jobs were queued, the definitions that had a failure. Any failure is critical."""
     events = catalog.action_events.where("kind = 'job' AND event_time IS NOT NULL")

@@ -23,24 +23,34 @@ MESSAGES = {
 }
 
 
-def stats_lines(catalog: Catalog, kinds: Collection[str] = tuple(MESSAGES), services: Names = None) -> DataFrame:
+def stats_lines(
+    catalog: Catalog,
+    kinds: Collection[str] = tuple(MESSAGES),
+    services: Names = None,
+    earlier: DataFrame | None = None,
+) -> DataFrame:
     """The log lines of the given kinds for every sample, each with its hour's ``log_path`` and its ``severity``.
 
     ``services`` picks configured services by name; by default, the active ones. Incomplete readings give no line.
+    ``earlier`` has the ``host``, ``ts`` and ``proc_stat`` of other samples, which only serve to start CPU intervals.
     """
     if isinstance(kinds, str) or not kinds or not set(kinds) <= set(MESSAGES):
         raise ValueError(f"choose one or more of the kinds {', '.join(MESSAGES)}, not {kinds!r}")
     readings = {
-        "CPU": lambda: cpu_utilisation(catalog.host_samples).dropna(),
+        "CPU": lambda: _cpu_readings(catalog.host_samples, earlier),
         "SERVICE": lambda: service_census(catalog, services),
-        "RAM": lambda: memory_utilisation(catalog.host_samples).dropna(),
+        "RAM": lambda: memory_utilisation(catalog.host_samples),
     }
 
     def lines_of(kind: str) -> DataFrame:
         message = MESSAGES[kind].replace("{", "', string(").replace("}", "), '")
-        line = f"concat_ws('', date_format(ts, 'yyyy-MM-dd HH:mm:ss'), ' ', host, ' stats: {message}') AS line"
+        parts = f"date_format(ts, 'yyyy-MM-dd HH:mm:ss'), ' ', host, ' stats: {message}'"
+        # A service's nulls are left blank, and other lines with one are dropped. A filter would do that as well, but
+        # the planner would push it down to the scan, and parse each reading again for every value in the line.
+        line = f"concat_ws('', {parts})" if kind == "SERVICE" else f"explode(array_compact(array(concat({parts}))))"
         path = """date_format(ts, "yyyy/MM/dd/'stats'.HH.'log'") AS log_path"""
-        return readings[kind]().selectExpr(path, "host", "ts", f"'{kind}' AS kind", line, "'stats' AS family")
+        columns = path, "host", "ts", f"'{kind}' AS kind", f"{line} AS line", "'stats' AS family"
+        return readings[kind]().selectExpr(*columns)
 
     return with_line_severity(union_all(lines_of(kind) for kind in MESSAGES if kind in kinds)).drop("family")
 
@@ -58,8 +68,20 @@ def write_stats_logs(
     if taken := sorted(path for path in seen["paths"] if files.exists(spark, f"{folder}/{path}")):
         raise FileExistsError(f"{folder} already has the log {taken[0]}")
     with files.working_folder(spark, folder) as working:
-        by_hour = gathered(lines.selectExpr("replace(log_path, '/', '-') AS hour", "line"), "hour")
-        by_hour.write.partitionBy("hour").text(f"{working}/_hours")
+        write_hours(lines, f"{working}/_hours")
         for path in seen["paths"]:
             files.publish(spark, f"{working}/_hours/hour={path.replace('/', '-')}", f"{folder}/{path}")
     return lines
+
+
+def write_hours(lines: DataFrame, folder: str) -> None:
+    """Write each hour's lines as pieces of text into ``hour=<log_path>``, with hyphens for the path's slashes."""
+    by_hour = gathered(lines.selectExpr("replace(log_path, '/', '-') AS hour", "line"), "hour")
+    by_hour.write.partitionBy("hour").text(folder)
+
+
+def _cpu_readings(samples: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    if earlier is None:
+        return cpu_utilisation(samples)
+    intervals = cpu_utilisation(samples.select(earlier.columns).union(earlier))
+    return intervals.join(samples.selectExpr("host", "timestamp(ts) AS ts").distinct(), ["host", "ts"])

@@ -13,6 +13,7 @@ REPORTED = ("user", "idle", "iowait", "steal")
 SLICE_SECONDS = 600
 
 _CPU_LINE = rf"^\s*cpu((?:\s+\d{{1,18}}){{{len(COUNTERS)}}})(?!\S)"
+HAS_COUNTERS = f"proc_stat RLIKE r'{_CPU_LINE}'"
 _SUMS = ("intervals", "total", *(f"{name}_ticks" for name in REPORTED))
 
 
@@ -20,9 +21,7 @@ def cpu_samples(host_samples: DataFrame) -> DataFrame:
     """``(host, ts, counters)`` for the readings that hold all eight counters."""
     split = host_samples.selectExpr("host", "ts", rf"split(regexp_extract(proc_stat, r'{_CPU_LINE}'), r'\s+') AS parts")
     counters = ", ".join(f"bigint(parts[{place}]) AS {name}" for place, name in enumerate(COUNTERS, 1))
-    return split.where(f"proc_stat RLIKE r'{_CPU_LINE}'").selectExpr(
-        "host", "timestamp(ts) AS ts", f"struct({counters}) AS counters"
-    )
+    return split.where(HAS_COUNTERS).selectExpr("host", "timestamp(ts) AS ts", f"struct({counters}) AS counters")
 
 
 def cpu_utilisation(host_samples: DataFrame) -> DataFrame:

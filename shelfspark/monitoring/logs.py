@@ -1,5 +1,7 @@
 """What a server log line says: its time, host and message, and the signs of trouble in it."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame
 
 SERVER_FAMILIES = ("gateway", "system", "stats")
@@ -34,6 +36,11 @@ def hourly_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where("ts IS NOT NULL").selectExpr("*", "date_trunc('hour', ts) AS hour_start")
 
 
+def timed_between(first: datetime, last: datetime) -> str:
+    """SQL for whether a line starts with a time in this span. It compares text, which lets a scan skip the rest."""
+    return f"line >= '{first}' AND line < '{last.replace(microsecond=0) + timedelta(seconds=1)}'"
+
+
 def server_lines(lines: DataFrame) -> DataFrame:
     """The lines of the gateway, system and statistics logs."""
     return lines.where(f"family IN {SERVER_FAMILIES}")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfspark.functions.dates import Period, moment_sql
 from shelfspark.functions.numbers import CRITICAL, OK, SEVERITY_NAMES, WARNING, Limits
 from shelfspark.monitoring import alerts
-from shelfspark.monitoring.background_jobs import BACKLOG_LIMITS, FAILED_JOB, pending_job_backlog
-from shelfspark.monitoring.logs import DISCONNECT, NULL_RESPONSE, parse_lines
+from shelfspark.monitoring.background_jobs import BACKLOG_LIMITS, failed_jobs, pending_job_backlog
+from shelfspark.monitoring.failures import PROBLEM_TEXT, service_problems
+from shelfspark.monitoring.logs import DISCONNECT, NULL_RESPONSE, parse_lines, timed_between
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.sources.catalog import Catalog
 
@@ -23,6 +24,8 @@ CHECKS = {
     "failed_jobs": "job definitions with failures today",
     "pending_jobs": "jobs pending",
 }
+# A status line names so many of the services' problems. The failure report has them all.
+NAMED_PROBLEMS = 3
 
 
 @dataclass(frozen=True)
@@ -61,11 +64,11 @@ def check_status(
         "services": lambda: _services(lines),
         "failed_jobs": lambda: _failed_jobs(catalog, times, moments),
         "pending_jobs": lambda: pending_job_backlog(catalog, limits.pending_jobs).selectExpr(
-            f"explode({moments}) AS checked_at", "pending AS observed", "severity", "string(NULL) AS top_host"
+            f"explode({moments}) AS checked_at", "pending AS observed", "severity"
         ),
     }
     chosen = [check for check in CHECKS if check in checks]
-    found = union_all(findings[check]().withColumn("check_name", F.lit(check)) for check in chosen)
+    found = union_all(_as_findings(findings[check](), check) for check in chosen)
     described = ", ".join(f"'{check}', '{CHECKS[check]}'" for check in chosen)
     asked = catalog.spark.sql(f"SELECT explode({moments}) AS checked_at").selectExpr(
         "*", f"stack({len(chosen)}, {described}) AS (check_name, counted)"
@@ -83,7 +86,8 @@ def check_status(
         f"""concat_ws('; ',
             concat_ws(' ', array{SEVERITY_NAMES}[{severity}], check_name || ':', string(observed), counted),
             if(silent, 'no statistics have arrived', NULL),
-            'most from ' || top_host
+            'most from ' || top_host,
+            named
         ) AS status_line""",
     )
 
@@ -100,17 +104,21 @@ def current_rows(history: DataFrame, now: datetime) -> DataFrame:
         "minute_start": f"= date_trunc('minute', {moment})",
         "hour_start": f"= date_trunc('hour', {moment})",
         "day": f"= date({moment})",
+        "period_start": f"= date_trunc(if(problem = 'failed_job', 'day', 'hour'), {moment})",
         "ts": f"BETWEEN {moment} - INTERVAL 1 HOUR AND {moment}",
     }
     fitting = (f"{time} {test}" for time, test in conditions.items() if time in history.columns)
     return history.where(next(fitting, "true"))
 
 
+def _as_findings(found: DataFrame, check: str) -> DataFrame:
+    lacking = {name: F.lit(None).cast("string") for name in ("top_host", "named") if name not in found.columns}
+    return found.withColumns({"check_name": F.lit(check), **lacking})
+
+
 def _current_lines(lines: DataFrame, times: Sequence[datetime], moments: str, limits: CheckLimits) -> DataFrame:
     """The well-formed lines of the times' windows, once for each time ``checked_at`` that is not before them."""
-    # A line starts with its time, so comparing the text lets the scan skip everything else.
-    spans = ((limits.earliest_line(time), time.replace(microsecond=0) + timedelta(seconds=1)) for time in times)
-    current = lines.where(" OR ".join(f"line >= '{start}' AND line < '{end}'" for start, end in spans))
+    current = lines.where(" OR ".join(timed_between(limits.earliest_line(time), time) for time in times))
     checked = parse_lines(current).selectExpr("*", f"explode(filter({moments}, time -> ts <= time)) AS checked_at")
     return checked.selectExpr("*", "ts >= date_trunc('hour', checked_at) AS this_hour")
 
@@ -134,16 +142,22 @@ def _with_worst_host(errors: DataFrame, counted: str, limits: Limits) -> DataFra
 
 
 def _services(lines: DataFrame) -> DataFrame:
-    counts = alerts.count_service_reports(lines.where("family = 'stats' AND this_hour"), "checked_at")
-    return alerts.grade_service_health(counts, "checked_at").selectExpr(
-        "checked_at", "lost_lines + saturated_lines AS observed", "severity", "string(NULL) AS top_host"
+    statistics = lines.where("family = 'stats' AND this_hour")
+    health = alerts.grade_service_health(alerts.count_service_reports(statistics, "checked_at"), "checked_at")
+    reports = service_problems(statistics).selectExpr("*", f"{PROBLEM_TEXT} AS text")
+    ranked = summarise(reports, "checked_at", "text", worst="max(severity)", reports="count(*)").selectExpr(
+        "*", "row_number() OVER (PARTITION BY checked_at ORDER BY worst DESC, reports DESC, text) AS place"
+    )
+    texts = "array_join(sort_array(collect_list(struct(place, text))).text, ', ')"
+    named = summarise(ranked.where(f"place <= {NAMED_PROBLEMS}"), "checked_at", named=f"'worst: ' || {texts}")
+    return health.join(named, "checked_at", "left").selectExpr(
+        "checked_at", "lost_lines + saturated_lines AS observed", "severity", "named"
     )
 
 
 def _failed_jobs(catalog: Catalog, times: Sequence[datetime], moments: str) -> DataFrame:
     days = Period(tuple((time.date(), time.date()) for time in times))
-    failures = catalog.action_events.where(f"kind = 'job' AND ({FAILED_JOB})").where(days.covers("event_time"))
     so_far = f"explode(filter({moments}, time -> timestamp(event_time) BETWEEN date(time) AND time)) AS checked_at"
-    known = failures.selectExpr("type_id AS id", so_far).join(catalog.codes("job_definition"), "id", "left_semi")
-    failed = summarise(known, "checked_at", observed="count(DISTINCT id)")
-    return failed.selectExpr("*", f"{CRITICAL} AS severity", "string(NULL) AS top_host")
+    definitions = failed_jobs(catalog).where(days.covers("event_time")).selectExpr("id", "name", so_far).distinct()
+    names = "array_join(sort_array(collect_list(coalesce(name, 'no. ' || id))), ', ')"
+    return summarise(definitions, "checked_at", observed="count(*)", severity=str(CRITICAL), named=names)

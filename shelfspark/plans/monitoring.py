@@ -1,11 +1,12 @@
 """Jobs that examine the servers' logs, readings and background work."""
 
-from datetime import timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.functions.dates import Period
-from shelfspark.monitoring import alerts, anomalies, background_jobs, collector, cpu, hosts, sessions, status
+from shelfspark.monitoring import alerts, anomalies, background_jobs, collector, cpu, failures, hosts, sessions, status
 from shelfspark.monitoring.logs import SERVER_FAMILIES
 from shelfspark.monitoring.trace import trace_lines
 from shelfspark.operators.tables import keep
@@ -40,21 +41,24 @@ def log_sessions(spark: SparkSession, source: str, settings: Settings = EXAMPLE)
 
 def monitoring_status_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """One status line per check, for only the current hour, window or day."""
-    catalog, times = read_catalog(spark, source), settings.check_times or [settings.now]
+    times = settings.check_times or [settings.now]
     limits = status.CheckLimits(
         settings.disconnect_limits,
         settings.null_response_limits,
         settings.null_response_minutes,
         settings.backlog_limits,
     )
-    if settings.log_root:
-        # A late line lies in a later file than its time suggests, so the next day's files are read as well.
-        days = Period(tuple((limits.earliest_line(time).date(), time.date() + timedelta(days=1)) for time in times))
-        lines = read_log_files(spark, settings.log_root, SERVER_FAMILIES, days, numbered=False)
-        catalog = catalog.with_tables(log_lines=lines)
+    catalog = _recent(spark, source, settings, [(limits.earliest_line(time), time) for time in times])
     return status.check_status(catalog, times, settings.checks, limits)
 
 
+def failure_report_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """A status line for each failed job definition, lost process and full worker pool, with its host and service."""
+    if time := settings.failures_at:
+        return failures.failure_report(_recent(spark, source, settings, [(time, time)]), time)
+    return failures.failure_report(_fleet(spark, source, settings, ["stats"]))
+
+
 def stats_collector_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Write the fleet's readings as hourly statistics logs, in a new log root, and return the lines."""
     with new_version(spark, settings.folder(spark, "stats_logs")) as root:
@@ -140,5 +144,16 @@ def _lines(spark: SparkSession, source: str, settings: Settings, *families: str,
     return in_files_of(keep(read_catalog(spark, source).log_lines, family=families), settings.log_days)
 
 
-def _fleet(spark: SparkSession, source: str, settings: Settings) -> Catalog:
-    return read_catalog(spark, source).with_tables(log_lines=_lines(spark, source, settings, *SERVER_FAMILIES))
+def _fleet(spark: SparkSession, source: str, settings: Settings, families: Sequence[str] = SERVER_FAMILIES) -> Catalog:
+    return read_catalog(spark, source).with_tables(log_lines=_lines(spark, source, settings, *families))
+
+
+def _recent(spark: SparkSession, source: str, settings: Settings, spans: list[tuple[datetime, datetime]]) -> Catalog:
+    """The tables, with the log files that can hold lines from the spans of time if there is a log root."""
+    catalog = read_catalog(spark, source)
+    if not settings.log_root:
+        return catalog
+    # A late line lies in a later file than its time suggests, so the next day's files are read as well.
+    days = Period(tuple((first.date(), last.date() + timedelta(days=1)) for first, last in spans))
+    lines = read_log_files(spark, settings.log_root, SERVER_FAMILIES, days, numbered=False)
+    return catalog.with_tables(log_lines=lines)

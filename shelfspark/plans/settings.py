@@ -19,6 +19,7 @@ from shelfspark.monitoring.background_jobs import BACKLOG_LIMITS
 from shelfspark.monitoring.collector import MESSAGES
 from shelfspark.monitoring.status import CHECKS
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
+from shelfspark.sources.schemas import LIBRARY_TABLES
 from shelfspark.storage.scratch import scratch_path
 
 MISSING_STATUS, DAMAGED_STATUS = 4, 14
@@ -40,6 +41,10 @@ class Settings:
     database_password: str | None = field(default=None, repr=False)
     database_connections: int = 8
 
+    # The snapshot that changes are counted from, by default the one before the source, and the tables to compare.
+    earlier_snapshot: str | None = None
+    compared_tables: tuple[str, ...] = tuple(LIBRARY_TABLES)
+
     # Feeds and exports. The weekly export also covers the further organisations, each in files of its own.
     organisation: str = ""
     further_organisations: tuple[str, ...] = ()
@@ -47,6 +52,8 @@ class Settings:
     feeds: tuple[str, ...] = FEEDS
     excluded_modifiers: tuple[str, ...] = DEFAULT_EXCLUDED_MODIFIERS
     single_files: bool = False
+    # Whether the item feeds keep monthly summaries of use under ``output``, instead of summing all loans each time.
+    stored_usage: bool = False
     weekly_run_time: datetime
     library_code: str = ""
     # The stock feeds cover the unit with this id, if it is given, instead of ``organisation``.
@@ -84,6 +91,8 @@ class Settings:
     log_root: str | None = None
     # The days whose files the batch jobs read; by default, all.
     log_days: Period | None = None
+    # For how many days a day's files may still change. The streams list no older folders; by default, they list all.
+    open_log_days: int | None = None
     search: str = ""
     include_errors: bool = False
     follow_processes: bool = False
@@ -95,6 +104,8 @@ class Settings:
     # The checks of the present state, and the times to make them at; by default, ``now``.
     checks: tuple[str, ...] = tuple(CHECKS)
     check_times: tuple[datetime, ...] | None = None
+    # The failure report covers this time's hour and day so far; by default, all periods.
+    failures_at: datetime | None = None
     # The services of the census and the statistics logs; by default, the active ones.
     services: tuple[str, ...] | None = None
     stats_kinds: tuple[str, ...] = tuple(MESSAGES)
@@ -113,6 +124,7 @@ class Settings:
             snapshot_time=datetime(today.year, today.month, today.day),
             now=now,
             run_date=today,
+            stored_usage=True,
             weekly_run_time=now,
             stock_date=today,
             backfill=Period.between(today - timedelta(days=7), today),
@@ -146,6 +158,10 @@ class Settings:
         """The folder in which a job keeps what it writes."""
         return f"{self.output}/{job}" if self.output else scratch_path(spark, job)
 
+    def usage_folder(self, spark: SparkSession) -> str | None:
+        """Where the monthly summaries of use are kept, if the feeds are to use them."""
+        return self.folder(spark, "usage") if self.stored_usage else None
+
 
 def _parsed(value: Any, kind: Any) -> Any:
     """A value as its setting's type. In text, the items of a list are separated by commas."""

@@ -1,5 +1,7 @@
 """Jobs that work through the input that is new since their last run, and return their stored result."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +11,9 @@ from shelfspark.monitoring.logs import SERVER_FAMILIES
 from shelfspark.plans.settings import EXAMPLE, Settings
 from shelfspark.sources.catalog import read_catalog, read_table_stream
 from shelfspark.streaming import logs
+from shelfspark.streaming.collector import LiveCollector
 from shelfspark.streaming.cpu import CpuUtilisation
-from shelfspark.streaming.jobs import RunningTotals
+from shelfspark.streaming.jobs import RunningTotals, position_path
 from shelfspark.streaming.loans import loan_activity
 from shelfspark.streaming.paging import Pager
 from shelfspark.streaming.tail import LogTail
@@ -18,56 +21,65 @@ from shelfspark.streaming.tail import LogTail
 
 def new_log_alerts(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Store what has been added to a folder of growing log files since the last run, and return the alerts in it."""
-    tail = LogTail(spark, settings.log_root or source, settings.folder(spark, "log_tail"))
-    return tail.run().where(f"severity > {OK}")
+    root, folder = settings.log_root or source, settings.folder(spark, "log_tail")
+    return LogTail(spark, root, folder, open_days=settings.open_log_days).run().where(f"severity > {OK}")
+
+
+def new_sample_alerts(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Add the readings that are new since the last run to the statistics logs, and return the alerts in them."""
+    root, folder = settings.log_root or settings.folder(spark, "live_logs"), settings.folder(spark, "stats_tail")
+    LiveCollector(spark, root).run(read_catalog(spark, source), settings.stats_kinds, settings.services)
+    return LogTail(spark, root, folder, ["stats"], settings.open_log_days).run().where(f"severity > {OK}")
 
 
 def log_ingest(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Split server log lines into time, host and message, and store them by day."""
-    folder = settings.folder(spark, "log_archive")
-    stored = logs.LogArchive(_arriving_lines(spark, source, settings, folder, *SERVER_FAMILIES), folder).catch_up()
+    with _arriving_lines(spark, source, settings, "log_archive", *SERVER_FAMILIES) as (lines, folder):
+        stored = logs.LogArchive(lines, folder).catch_up()
     return stored.select("seq", "family", "ts", "host", "message", "well_formed")
 
 
 def disconnect_alerts_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep each hour's lost network connections counted and graded."""
-    return _disconnects(spark, source, settings, settings.folder(spark, "disconnects")).catch_up()
+    with _arriving_lines(spark, source, settings, "disconnects", "system") as (lines, folder):
+        return logs.disconnect_alerts(lines, folder, settings.disconnect_limits).catch_up()
 
 
 def null_response_bursts_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep the gateway's bursts of empty responses counted and graded, minute by minute."""
-    return _null_responses(spark, source, settings, settings.folder(spark, "null_responses")).catch_up()
+    with _arriving_lines(spark, source, settings, "null_responses", "gateway") as (lines, folder):
+        return _null_responses(lines, folder, settings).catch_up()
 
 
 def disconnect_pages_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Raise each hour with too many lost connections once, for a pager, as soon as the hour is over."""
-    folder = settings.folder(spark, "disconnect_pager")
-    return Pager(_disconnects(spark, source, settings, folder), folder, timedelta(hours=1)).catch_up(settings.now)
+    with _arriving_lines(spark, source, settings, "disconnect_pager", "system") as (lines, folder):
+        totals = logs.disconnect_alerts(lines, folder, settings.disconnect_limits)
+        return Pager(totals, folder, timedelta(hours=1)).catch_up(settings.now)
 
 
 def null_response_pages_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Raise each minute of a burst of empty responses once, for a pager, as soon as the minute is over."""
-    folder = settings.folder(spark, "null_response_pager")
-    return Pager(_null_responses(spark, source, settings, folder), folder, timedelta(minutes=1)).catch_up(settings.now)
+    with _arriving_lines(spark, source, settings, "null_response_pager", "gateway") as (lines, folder):
+        return Pager(_null_responses(lines, folder, settings), folder, timedelta(minutes=1)).catch_up(settings.now)
 
 
 def lost_process_alerts_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Store a critical alert whenever a host reports a vital process gone."""
-    folder = settings.folder(spark, "lost_processes")
-    return logs.lost_process_alerts(_arriving_lines(spark, source, settings, folder, "stats"), folder).catch_up()
+    with _arriving_lines(spark, source, settings, "lost_processes", "stats") as (lines, folder):
+        return logs.lost_process_alerts(lines, folder).catch_up()
 
 
 def worker_saturation_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Store an alert whenever a worker pool is three quarters or more in use."""
-    folder = settings.folder(spark, "worker_saturation")
-    return logs.worker_saturation(_arriving_lines(spark, source, settings, folder, "stats"), folder).catch_up()
+    with _arriving_lines(spark, source, settings, "worker_saturation", "stats") as (lines, folder):
+        return logs.worker_saturation(lines, folder).catch_up()
 
 
 def service_health_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Keep one service status per hour, warning of silent hours."""
-    folder = settings.folder(spark, "service_health")
-    lines = _arriving_lines(spark, source, settings, folder, "stats")
-    return logs.ServiceHealth(lines, folder, settings.first_expected_hour, settings.last_expected_hour).catch_up()
+    with _arriving_lines(spark, source, settings, "service_health", "stats") as (lines, folder):
+        return logs.ServiceHealth(lines, folder, settings.first_expected_hour, settings.last_expected_hour).catch_up()
 
 
 def cpu_utilisation_stream(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -82,19 +94,19 @@ def loan_activity_stream(spark: SparkSession, source: str, settings: Settings =
     return loan_activity(loans, read_catalog(spark, source), settings.folder(spark, "loan_activity")).catch_up()
 
 
-def _disconnects(spark: SparkSession, source: str, settings: Settings, folder: str) -> RunningTotals:
-    lines = _arriving_lines(spark, source, settings, folder, "system")
-    return logs.disconnect_alerts(lines, folder, settings.disconnect_limits)
-
-
-def _null_responses(spark: SparkSession, source: str, settings: Settings, folder: str) -> RunningTotals:
-    lines = _arriving_lines(spark, source, settings, folder, "gateway")
+def _null_responses(lines: DataFrame, folder: str, settings: Settings) -> RunningTotals:
     return logs.null_response_bursts(lines, folder, settings.null_response_minutes, settings.null_response_limits)
 
 
-def _arriving_lines(spark: SparkSession, source: str, settings: Settings, folder: str, *families: str) -> DataFrame:
+@contextmanager
+def _arriving_lines(
+    spark: SparkSession, source: str, settings: Settings, job: str, *families: str
+) -> Iterator[tuple[DataFrame, str]]:
+    """The stream of log lines that a job catches up with, and the job's folder."""
+    folder = settings.folder(spark, job)
     if not settings.log_root:
-        return read_table_stream(spark, source, "log_lines")
-    tail = LogTail(spark, settings.log_root, f"{folder}/tail", families)
-    tail.run()
-    return tail.stream()
+        yield read_table_stream(spark, source, "log_lines"), folder
+        return
+    tail = LogTail(spark, settings.log_root, f"{folder}/tail", families, settings.open_log_days)
+    with tail.delivery(position_path(folder)) as lines:
+        yield lines, folder

@@ -3,15 +3,20 @@
 import random
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
+from shelfspark.monitoring.sessions import log_sessions
+from shelfspark.monitoring.trace import trace_lines
 from shelfspark.plans import monitoring, streams
 from shelfspark.plans.settings import EXAMPLE
-from shelfspark.storage import files
+from shelfspark.sources.log_files import read_log_files
+from shelfspark.storage import files, journal
 from shelfspark.streaming import tail
 from shelfspark.streaming.tail import LogTail
-from tests.support import rows
+from tests.support import files_under, in_order, rows, values
 
 STATS = "relay a+1/2018/02/19/stats.10.log"
 FINE = "2018-02-19 10:00:00 app1 stats: SERVICE (circ) : listener count: 1, drone count: 1/20"
@@ -37,6 +42,7 @@ def follower(spark, root, tmp_path) -> LogTail:
 
 def test_each_run_takes_the_lines_that_have_ended_however_the_bytes_are_cut(follower, root, monkeypatch):
     monkeypatch.setattr(tail, "RANGE_BYTES", 16)
+    monkeypatch.setattr(tail, "FINGERPRINT_BYTES", 7)
     chance = random.Random(1)
     lines = ["".join(chance.choices("aé😀 \r", k=chance.choice([0, 1, 5, 40]))) for _ in range(40)]
     data = "".join(line + "\n" for line in lines).encode()
@@ -58,16 +64,78 @@ def test_only_statistics_lines_are_graded(follower, root):
     assert [severity for *_, severity in rows(follower.run())] == [0, 1, 2, 0, 0, 0]
 
 
-def test_reading_resumes_at_the_position_unless_that_has_become_invalid(follower, root):
-    names = [STATS.replace("10", hour) for hour in ("10", "11", "12")]
-    for name in names:
-        append(root, name, "old line\n")
+def test_a_file_is_read_from_its_start_unless_it_has_only_grown(follower, root, monkeypatch):
+    monkeypatch.setattr(tail, "FINGERPRINT_BYTES", 4)
+    contents = {
+        "grown": "one\ntwo\nsix\nten\n",
+        "of equal length": "ONE\nTWO\nSIX\n",
+        "with a line end at the old position": "ONE\nTWO\nSIX\nTEN\n",
+        "with the same start": "one\ntwo\nSIX\nten\n",
+        "with the same last line": "ONE\ntwo\nsix\nten\n",
+        "shorter": "one\n",
+        "written again": "one\ntwo\nsix\n",
+    }
+    for name in contents:
+        append(root, f"{name}.log", "one\ntwo\nsix\n")
     follower.run()
-    for name, text in zip(names, ("NOT\nREAD\nnew\n", "short\n", "a longer line\n")):
-        (root / name).write_text(text)
-    assert rows(follower.run(), "log_path", "line_no", "line") == list(
-        zip(names, (2, 1, 1), ("new", "short", "a longer line"))
+    for name, text in contents.items():
+        (root / f"{name}.log").write_text(text)
+    assert rows(follower.run(), "log_path", "line_no", "line") == sorted(
+        (f"{name}.log", number, line)
+        for name, text in contents.items()
+        for number, line in enumerate(text.split(), 1)
+        if number > 3 or name not in ("grown", "written again")
     )
+    assert len(set(values(follower.log_lines(), "seq"))) == follower.lines().count()
+
+
+def test_an_emptied_file_starts_anew_even_with_the_same_lines_and_a_moved_one_does_not(follower, root, tmp_path):
+    for name in (STATS, "moved.log"):
+        append(root, name, f"{LOST}\n" * 2)
+    follower.run()
+    (root / STATS).write_text("")
+    (root / "moved.log").rename(tmp_path / "away")
+    assert follower.run().isEmpty()
+    append(root, STATS, f"{LOST}\n" * 3)
+    (tmp_path / "away").rename(root / "moved.log")
+    assert rows(follower.run(), "log_path", "line_no", "severity") == [(STATS, number, 2) for number in (1, 2, 3)]
+
+
+def test_a_file_that_is_replaced_during_a_run_fails_it_and_loses_nothing(follower, root, monkeypatch):
+    append(root, STATS, "one\n")
+    with monkeypatch.context() as racing, pytest.raises(Exception, match="rewritten while it was being read"):
+        read = tail._new_lines
+        racing.setattr(tail, "_new_lines", lambda *arguments: (root / STATS).write_text("two\n") and read(*arguments))
+        follower.run()
+    assert values(follower.run(), "line") == ["two"]
+
+
+def test_a_run_writes_only_changed_positions_and_an_idle_one_nothing(follower, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "RUNS_PER_EPOCH", 2)
+    for number in range(9):
+        append(root, f"{number}.log", "closed\nunfinished")
+    for number in range(4):
+        append(root, STATS, f"{number}\n")
+        follower.run()
+    assert [len(pq.read_table(state)) for state in sorted(tmp_path.glob("job/runs/*/*/state"))] == [10, 1, 10, 1]
+    before = files_under(tmp_path / "job")
+    assert follower.run().isEmpty() and files_under(tmp_path / "job") == before
+    assert values(follower.lines(), "line") == [*"0123", *["closed"] * 9]
+
+
+def test_closed_days_are_not_listed_until_a_run_asks_for_all(spark, root, tmp_path, follower):
+    def grow() -> None:
+        for day in days:
+            append(root, f"relay/{day}/stats.00.log", f"{day}\n")
+
+    days = ["2017/12/30", "2017/12/31", "2018/01/01"]
+    recent = LogTail(spark, str(root), str(tmp_path / "job"), open_days=1)
+    grow()
+    assert values(recent.run(), "line") == days
+    days.append("2020/10/10")
+    grow()
+    assert values(recent.run(), "line") == days[1:]
+    assert values(follower.run(), "line") == days[:1]
 
 
 def test_a_stopped_run_neither_loses_nor_repeats_lines(follower, root, monkeypatch):
@@ -82,13 +150,36 @@ def test_a_stopped_run_neither_loses_nor_repeats_lines(follower, root, monkeypat
     assert rows(follower.lines(), "line_no", "run_no", "line") == [(1, 1, "one"), (2, 2, "two"), (3, 2, "three")]
 
 
-def test_a_stream_over_growing_files_gives_the_batch_job_s_rows_and_numbers(spark, root, tmp_path):
+def test_a_stream_over_growing_files_gives_the_batch_job_s_rows_and_numbers(spark, root, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "RUNS_PER_EPOCH", 1)
     settings = EXAMPLE.updated({"log_root": root, "output": tmp_path / "output"})
     assert streams.lost_process_alerts_stream(spark, "", settings).isEmpty()
     append(root, STATS, f"{FINE}\n{LOST}\n{LOST[:30]}")
     assert streams.lost_process_alerts_stream(spark, "", settings).count() == 1
     append(root, STATS, f"{LOST[30:]}\n{FINE}\n{LOST}\n")
+    assert streams.lost_process_alerts_stream(spark, "", settings).count() == 3
     append(root, STATS.replace("relay a+1", "another"), f"{LOST}\n")
+    monkeypatch.setattr(files, "from_onward", listed := Mock(wraps=files.from_onward))
     streamed = rows(streams.lost_process_alerts_stream(spark, "", settings))
+    assert [int(*call.args) for call in listed.call_args_list] == [2]
     assert streamed == rows(monitoring.lost_process_alerts(spark, "", settings))
     assert len({seq for seq, *_ in streamed}) == 4
+
+
+def test_files_with_the_same_line_numbers_are_traced_in_archive_order_however_they_arrive(spark, follower, root):
+    first, second, third = (digit * 32 for digit in "abc")
+    archive = {
+        "west/2018/02/19/trace.09.log": [f"needle {first}", f"too early for {second}"],
+        "east/2018/02/19/trace.10.log": [*["nothing"] * 9, f"{second} replaces {first}", f"too early for {third}"],
+        "west/2018/02/19/trace.10.log": [f"{third} replaces {second}", *["nothing"] * 9, f"last use of {third}"],
+    }
+    for names in (list(archive)[2:], list(archive)[:2]):
+        for name in names:
+            append(root, name, "".join(f"{line}\n" for line in archive[name]))
+        follower.run()
+    sources = read_log_files(spark, str(root), ["trace"]), follower.log_lines()
+    assert rows(sources[0]) == rows(sources[1])
+    expected = [(line,) for lines in archive.values() for line in lines if not line.startswith(("too", "nothing"))]
+    for lines in sources:
+        assert in_order(trace_lines(lines, "needle", follow_sessions=True), "line") == expected
+    assert values(log_sessions(sources[1]), "first_seq")[0] == "2018021909 west/2018/02/19/trace.09.log 000000000001"

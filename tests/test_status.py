@@ -1,5 +1,7 @@
 """Checks of the present state, the statistics collector, and sessions. All lines and tokens are made up."""
 
+import re
+
 import pytest
 
 from shelfspark import read_catalog
@@ -8,10 +10,11 @@ from shelfspark.monitoring.collector import stats_lines, write_stats_logs
 from shelfspark.monitoring.sessions import log_sessions
 from shelfspark.monitoring.status import check_status
 from shelfspark.plans.monitoring import monitoring_status_run
+from shelfspark.session import configured
 from shelfspark.sources.log_files import read_log_files
 from shelfspark.statements import statement
 from shelfspark.streaming.tail import LogTail
-from tests.support import assert_matches_sql, at, log, rows, table, values
+from tests.support import assert_matches_sql, at, log, physical_plan, rows, table, values
 
 
 def test_the_example_checks_match_their_statement(spark, folder):
@@ -90,6 +93,13 @@ def test_readings_become_these_lines(library):
     ]
 
 
+def test_each_reading_is_parsed_once_in_generated_code(spark, data_root):
+    with configured(spark, {"spark.sql.codegen.fallback": "false", "spark.sql.debug.maxToStringFields": "1000"}):
+        lines = stats_lines(read_catalog(spark, str(data_root / "sf0.001")))
+        assert len(re.findall(r"regexp_extract_all\(meminfo", physical_plan(lines))) == 4
+        assert {kind for _, _, _, kind, *_ in rows(lines)} == {"CPU", "RAM", "SERVICE"}
+
+
 def test_the_log_checks_read_what_the_collector_writes(spark, data_root, tmp_path):
     catalog, root = read_catalog(spark, str(data_root / "sf0.001")), tmp_path / "logs"
     written = write_stats_logs(catalog, str(root / "fleet")).selectExpr(
