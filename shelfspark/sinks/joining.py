@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import Row, SparkSession
 
+from shelfspark.sinks import uploads
 from shelfspark.storage import files
 
 _PIECE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
@@ -16,32 +17,36 @@ _PIECE_NAME = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.")
 _MOUNTED = ("file:",)
 
 
-def join_pieces(spark: SparkSession, folder: str) -> str:
-    """Concatenate the pieces in ``folder``, in partition order, and return the joined file's path.
+def join_pieces(spark: SparkSession, folder: str, target: str) -> None:
+    """Concatenate the pieces in ``folder``, in partition order, into ``target``, which appears only once it is whole.
 
     HDFS relinks the blocks without moving data. On a mounted store, executors copy all pieces into their places at the
-    same time. A store whose files can only have one writer gets the finished bytes streamed by one executor.
+    same time, and on S3 they upload them as parts. Only a store that allows none of this gets the finished bytes
+    streamed by one executor.
     """
     sizes = files.sizes(spark, folder)
     names = sorted(filter(_PIECE_NAME.match, sizes), key=lambda name: [*map(int, _PIECE_NAME.match(name).groups())])
-    joined = f"{folder}/joined"
     if files.can_concatenate(spark, folder) or not names:
-        files.concatenate(spark, [f"{folder}/{name}" for name in names], joined)
-        return joined
-    uri, offsets = files.uri(spark, folder), accumulate((sizes[name] for name in names[:-1]), initial=0)
-    pieces = spark.createDataFrame(pa.table({"name": names, "offset": list(offsets)}))
+        files.concatenate(spark, [f"{folder}/{name}" for name in names], f"{folder}/joined")
+        return files.publish(spark, f"{folder}/joined", target)
+    lengths = [sizes[name] for name in names]
+    *offsets, total = accumulate(lengths, initial=0)
+    pieces = spark.createDataFrame(pa.table({"name": names, "offset": offsets, "size": lengths}))
+    uri = files.uri(spark, folder)
+    if connect := uploads.connector_for(uri):
+        return uploads.upload_in_parts(pieces, total, uri, files.uri(spark, target), connect)
     if uri.startswith(_MOUNTED):
         pieces.foreachPartition(lambda some: _copy_into_place(uri, some))
     else:
         pieces.coalesce(1).foreachPartition(lambda all_pieces: _copy_in_order(uri, all_pieces))
-    return joined
+    return files.publish(spark, f"{folder}/joined", target)
 
 
 def _copy_into_place(uri: str, pieces: Iterable[Row]) -> None:
     _, folder = FileSystem.from_uri(uri)
     # Appending nothing creates the file without disturbing what other tasks have written.
     with open(f"{folder}/joined", "ab"), open(f"{folder}/joined", "r+b") as target:
-        for name, offset in pieces:
+        for name, offset, _ in pieces:
             target.seek(offset)
             with open(f"{folder}/{name}", "rb") as source:
                 shutil.copyfileobj(source, target)
@@ -50,6 +55,6 @@ def _copy_into_place(uri: str, pieces: Iterable[Row]) -> None:
 def _copy_in_order(uri: str, pieces: Iterable[Row]) -> None:
     store, folder = FileSystem.from_uri(uri)
     with store.open_output_stream(f"{folder}/joined") as target:
-        for name, _ in sorted(pieces, key=lambda piece: piece["offset"]):
+        for name, *_ in sorted(pieces, key=lambda piece: piece["offset"]):
             with store.open_input_file(f"{folder}/{name}") as source:
                 shutil.copyfileobj(source, target, 8 << 20)

@@ -51,4 +51,4 @@ def write_file(lines: DataFrame, path: str, **options: str) -> None:
     check_target(spark, path, single_file=True)
     with files.working_folder(spark, path.rpartition("/")[0]) as working:
         write_pieces(lines, f"{working}/pieces", **options)
-        files.publish(spark, join_pieces(spark, f"{working}/pieces"), path)
+        join_pieces(spark, f"{working}/pieces", path)

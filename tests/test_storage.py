@@ -56,7 +56,7 @@ def test_pieces_are_joined_by_number_not_by_name(spark, tmp_path, monkeypatch, s
         (tmp_path / f"part-{name}.txt").write_text(text)
     (tmp_path / "_SUCCESS").write_text("not a piece")
     files.write_new_text(spark, str(tmp_path / "whole"), "an earlier delivery")
-    files.publish(spark, joining.join_pieces(spark, str(tmp_path)), str(tmp_path / "whole"))
+    joining.join_pieces(spark, str(tmp_path), str(tmp_path / "whole"))
     assert (tmp_path / "whole").read_text() == files.read_text(spark, str(tmp_path / "whole")) == "abc"
 
 
