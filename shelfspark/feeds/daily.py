@@ -49,16 +49,17 @@ def items_feed(
     scope: Scope,
     run_date: date | None,
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Every undeleted eligible copy with its title, shelf, fund, and monthly, yearly and total use.
 
     Loans and order lines are reduced to a row per copy before they meet the copies, so both joins are one to one and
-    share a single shuffle of the copies.
+    share a single shuffle of the copies. ``totals`` may take the place of the loans, as in :func:`copy_usage`.
     """
     copies = eligible_copies(catalog, scope, excluded_modifiers, run_date).where("NOT deleted")
     return (
         item_dimensions(catalog, copies.withColumn("create_date", copies["create_date"].cast("date")))
-        .join(copy_usage(catalog, run_date), "copy_id", "left")
+        .join(copy_usage(catalog, run_date, totals), "copy_id", "left")
         .join(item_funds(catalog), "copy_id", "left")
         .withColumnsRenamed({"bib_id": "biblio_id", "location": "copy_location"})
         .select(*ITEM_COLUMNS)

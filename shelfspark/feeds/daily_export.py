@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Collection
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from shelfspark.feeds import daily
 from shelfspark.feeds.title_cache import read_title_cache, refresh_title_cache
+from shelfspark.feeds.usage_summaries import current_totals
 from shelfspark.functions.dates import parse_run_date
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
 from shelfspark.operators.scope import known_scope
@@ -16,11 +18,21 @@ from shelfspark.sinks.csv_feed import CsvDialect, write_csv_feed, write_listed_c
 from shelfspark.sinks.run_log import RunLog
 from shelfspark.sinks.text_files import check_target
 from shelfspark.sources.catalog import Catalog
+from shelfspark.sources.changes import ChangeSet
 
 FEEDS = ("Items", "Circs", "Holds", "Metarecords", "Orders", "Bibs")
 DAILY_CSV = CsvDialect(tidy_ends=True)
 
 
+class Shortcuts(NamedTuple):
+    """What an export may use to save work. The files are the same without them."""
+
+    # Where the monthly summaries of use are kept, so that only the months with changes are summed.
+    usage_folder: str | None = None
+    # The changes that led to this snapshot, so that only the titles touched by them are looked at.
+    changes: ChangeSet | None = None
+
+
 def export_daily(
     catalog: Catalog,
     organisation: str,
@@ -31,6 +43,7 @@ def export_daily(
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
     snapshot_time: datetime | None = None,
     single_files: bool = False,
+    shortcuts: Shortcuts = Shortcuts(),
 ) -> DataFrame:
     """Write the feeds of a run date to ``output``, as ``Items_20240615.csv`` and so on, replacing that date's files.
 
@@ -42,7 +55,7 @@ def export_daily(
     """
     day = parse_run_date(run_date)
     as_of = snapshot_time or datetime(day.year, day.month, day.day)
-    return _export(catalog, organisation, day, output, feeds, excluded_modifiers, as_of, single_files)
+    return _export(catalog, organisation, day, output, feeds, excluded_modifiers, as_of, single_files, shortcuts)
 
 
 def export_all_time(
@@ -54,12 +67,14 @@ def export_all_time(
     feeds: Collection[str] = FEEDS,
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
     single_files: bool = False,
+    shortcuts: Shortcuts = Shortcuts(),
 ) -> DataFrame:
     """Write the feeds over all time, which a new receiver is started with, as ``Items_all_time.csv`` and so on.
 
     Returns one row per written file with the number and size of its records, not counting the header.
     """
-    return _export(catalog, organisation, None, output, feeds, excluded_modifiers, snapshot_time, single_files)
+    options = feeds, excluded_modifiers, snapshot_time, single_files, shortcuts
+    return _export(catalog, organisation, None, output, *options)
 
 
 def _export(
@@ -71,6 +86,7 @@ def _export(
     excluded_modifiers: Collection[str],
     snapshot_time: datetime,
     single_files: bool,
+    shortcuts: Shortcuts,
 ) -> DataFrame:
     spark = catalog.spark
     chosen = _chosen_feeds(feeds)
@@ -81,11 +97,12 @@ def _export(
         check_target(spark, f"{output}/{feed}_{label}.csv", single_file=single_files)
 
     def cached_titles() -> DataFrame:
-        refresh_title_cache(catalog, scope, f"{output}/title_cache", snapshot_time, excluded_modifiers)
-        return read_title_cache(spark, scope, f"{output}/title_cache").drop("last_update")
+        folder = f"{output}/title_cache"
+        refresh_title_cache(catalog, scope, folder, snapshot_time, excluded_modifiers, shortcuts.changes)
+        return read_title_cache(spark, scope, folder).drop("last_update")
 
     builders: dict[str, Callable[[], DataFrame]] = {
-        "Items": lambda: daily.items_feed(*selection),
+        "Items": lambda: daily.items_feed(*selection, current_totals(catalog, shortcuts.usage_folder, run_date)),
         "Circs": lambda: daily.transactions_feed(*selection),
         "Holds": lambda: daily.holds_feed(*selection).drop("hold_type"),
         "Metarecords": lambda: daily.metarecords_feed(*selection),

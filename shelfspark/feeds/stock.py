@@ -31,18 +31,23 @@ def stock_records(catalog: Catalog) -> DataFrame:
 
 
 def stock_items_feed(
-    catalog: Catalog, scope: Scope, note_keyword: str = NOTE_KEYWORD, records: DataFrame | None = None
+    catalog: Catalog,
+    scope: Scope,
+    note_keyword: str = NOTE_KEYWORD,
+    records: DataFrame | None = None,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Every undeleted copy in scope, circulating or not, with its price, last use, lifetime use and shelf mark.
 
-    ``records`` may be the stored result of :func:`stock_records`, which saves parsing the catalogue.
+    ``records`` may be the stored result of :func:`stock_records`, which saves parsing the catalogue, and ``totals``
+    may take the place of the loans, as in :func:`with_lifetime_usage`.
     """
     titles = priced_titles(catalog) if records is None else records.select("bib_id", "isbn", "title_cents")
     copies = scope.restrict(all_copies(catalog), "circ_lib").where("NOT deleted")
     volumes = lookup_join(call_number_labels(catalog, trim_parts=True), titles, "bib_id")
     noted = copies.withColumn("note", F.substring(first_matching_note(note_keyword), 1, NOTE_WIDTH))
     named = with_code_name(with_unit_code(noted, catalog, "circ_lib", "branch"), catalog, "location", "left")
-    return with_lifetime_usage(lookup_join(named, volumes, "volume_id"), catalog).select(
+    return with_lifetime_usage(lookup_join(named, volumes, "volume_id"), catalog, totals).select(
         "copy_id",
         "bib_id",
         "branch",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.feeds.stock import NOTE_KEYWORD, stock_holds_feed, stock_items_feed, stock_records, stock_titles_feed
+from shelfspark.feeds.usage_summaries import current_totals
 from shelfspark.functions.dates import parse_run_date
 from shelfspark.operators.scope import known_scope
 from shelfspark.operators.tables import union_all
@@ -87,11 +88,13 @@ def export_stock_bundle(
     run_date: str | date,
     output: str,
     note_keyword: str = NOTE_KEYWORD,
+    usage_folder: str | None = None,
 ) -> DataFrame:
     """Deliver ``<code><yyyyMMdd>.DAT.gz`` to ``output``: a header, the titles, the items by id, and their counts.
 
     The records are staged as a table and counted on the way, so the trailer describes exactly what the file holds.
     The file replaces that date's only once it is whole. Returns its records as ``(section, record_id, line)``.
+    With ``usage_folder``, each item's use comes from the monthly summaries that are kept there.
     """
     spark, extracted = catalog.spark, parse_run_date(run_date)
     name = f"{checked_name(code, 'library code')}{extracted:%Y%m%d}.DAT.gz"
@@ -104,7 +107,8 @@ def export_stock_bundle(
     with RunLog(spark, f"{output}/run_log", f"stock export {organisation} {extracted}") as log:
         parsed = materialise(stock_records(catalog), "stock-titles")
         titles = records(stock_titles_feed(catalog, scope, parsed), TITLES, "bib_id", TITLE_RECORD)
-        items = records(stock_items_feed(catalog, scope, note_keyword, parsed), ITEMS, "copy_id", ITEM_RECORD)
+        usage = current_totals(catalog, usage_folder)
+        items = records(stock_items_feed(catalog, scope, note_keyword, parsed, usage), ITEMS, "copy_id", ITEM_RECORD)
         body, counts = materialise_measured(
             titles.unionByName(items),
             "stock-records",

@@ -2,8 +2,12 @@
 
 A version of the cache is a *base* table, which many versions share, and the rows that have changed since that was
 written. A refresh writes only those changes, until they are so many that a new base is the cheaper thing to read.
+
+To find the titles that are due, all cached titles are compared with all wanted ones. But if the cache is current for
+the previous snapshot, the change set between the two names the only titles that can be due, and no others are shuffled.
 """
 
+import hashlib
 import json
 from collections.abc import Collection
 from datetime import datetime
@@ -14,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfspark.functions.dates import moment_sql
 from shelfspark.operators.copies import DEFAULT_EXCLUDED_MODIFIERS
 from shelfspark.operators.scope import Scope
-from shelfspark.operators.tables import empty_table
+from shelfspark.operators.sieve import join_listed
+from shelfspark.operators.tables import empty_table, union_all
 from shelfspark.operators.titles import circulating_titles, title_metadata
 from shelfspark.sources.catalog import Catalog
+from shelfspark.sources.changes import ChangeSet
 from shelfspark.storage import files
-from shelfspark.storage.scratch import materialise_measured, write_measured
+from shelfspark.storage.scratch import materialise, materialise_measured, write_measured
 from shelfspark.storage.sizes import broadcast_if_small
-from shelfspark.storage.versions import latest_version, new_version
+from shelfspark.storage.versions import is_complete, latest_version, new_version
 
 CACHE_SCHEMA = """
     biblio_id bigint, eans string, material_type string, title string, author string, series string, pub_date string,
@@ -28,6 +34,8 @@ CACHE_SCHEMA = """
 # A new base is written once the changes since the last one amount to more than this share of its titles.
 CHANGES_PER_BASE = 0.2
 
+_SOURCE_TABLES = {"org_units", "lookups", "bib_records", "call_numbers", "copies"}
+
 
 class _Manifest(NamedTuple):
     """The version that holds a version's base, the titles in that, and the changes made since."""
@@ -49,20 +57,27 @@ def refresh_title_cache(
     folder: str,
     now: datetime,
     excluded_modifiers: Collection[str] = DEFAULT_EXCLUDED_MODIFIERS,
+    change_set: ChangeSet | None = None,
 ) -> DataFrame:
     """Bring the organisation's cache up to date, and return its rows with the ``outcome`` of this refresh.
 
     Deleted titles leave the cache. Titles in circulation that are then missing are ``added``, titles edited since
     their ``last_update`` are ``refreshed``, and both are stamped ``now``. All others are ``kept`` without a look at
     their record, even if they have lost their copies. The result is a new version, so a refresh that stops halfway
-    leaves the previous one in use. A refresh that changes nothing writes nothing.
+    leaves the previous one in use. A refresh that changes nothing writes no version.
+
+    The result is the same with and without ``change_set``, which is ignored unless it leads from a snapshot that the
+    cache is current for to the catalog's.
     """
     spark, home = catalog.spark, _cache_of(scope, folder)
     manifest, base, changes = _stored(spark, home)
     cached = _titles(base, changes)
+    suspects = change_set and _suspects(catalog, home, excluded_modifiers, change_set)
+    relevant = _tables_of(catalog, suspects) if suspects else catalog
+    checked = _among(cached, suspects, "left_semi") if suspects else cached
     # Once written, the ids have a known size: a day's changes are broadcast, and the large records are not shuffled.
     due, counts = materialise_measured(
-        _due_titles(catalog, cached, circulating_titles(catalog, scope, excluded_modifiers)),
+        _due_titles(relevant, checked, circulating_titles(relevant, scope, excluded_modifiers)),
         "titles-due",
         titles="count(*)",
         certain=f"count_if(outcome = 'removed' OR last_update IS DISTINCT FROM {moment_sql(now)})",
@@ -86,6 +101,8 @@ def refresh_title_cache(
                 manifest = manifest._replace(changes=manifest.changes + counts["titles"])
             files.write_new_text(spark, f"{version}/manifest.json", json.dumps(manifest._asdict()))
         cached = read_title_cache(spark, scope, folder)
+    if catalog.location and is_complete(spark, catalog.location):
+        _mark_current(catalog, _mark_of(spark, home, catalog.location, excluded_modifiers), due, now)
     outcomes = broadcast_if_small(due.select("biblio_id", "outcome"))
     return cached.join(outcomes, "biblio_id", "left").fillna({"outcome": "kept"})
 
@@ -101,6 +118,52 @@ def _due_titles(catalog: Catalog, cached: DataFrame, circulating: DataFrame) ->
     return outcomes.where("outcome IS NOT NULL")
 
 
+def _mark_of(spark: SparkSession, home: str, snapshot: str, excluded_modifiers: Collection[str]) -> str:
+    """The path of the table whose presence says that the cache, as it stands, is current for a snapshot."""
+    version = (latest_version(spark, home) or "").rpartition("/")[2]
+    identity = json.dumps([version, files.qualified(spark, snapshot), sorted(excluded_modifiers)])
+    return f"{home}/current/{hashlib.sha256(identity.encode()).hexdigest()}"
+
+
+def _mark_current(catalog: Catalog, mark: str, due: DataFrame, now: datetime) -> None:
+    """The mark lists the titles that stay due even if nothing changes: deleted ones, and those edited later."""
+    if files.exists(catalog.spark, mark):
+        return
+    unsettled = catalog.bib_records.where(f"deleted OR edit_date > {moment_sql(now)}").selectExpr("id AS biblio_id")
+    with files.working_folder(catalog.spark, mark.rpartition("/")[0]) as working:
+        _among(unsettled, due, "left_semi").write.parquet(f"{working}/titles")
+        files.publish(catalog.spark, f"{working}/titles", mark)
+
+
+def _suspects(catalog: Catalog, home: str, excluded_modifiers: Collection[str], changes: ChangeSet) -> DataFrame | None:
+    """The only titles that can be due after the changes, as a stored table; ``None`` if any title can.
+
+    A changed unit or shelf can bring copies into circulation that have not changed themselves.
+    """
+    spark, mark = catalog.spark, _mark_of(catalog.spark, home, changes.old, excluded_modifiers)
+    leads_here = catalog.location and files.qualified(spark, catalog.location) == changes.new
+    if not (leads_here and files.exists(spark, mark) and _SOURCE_TABLES <= changes.counts.keys()):
+        return None
+    if changes.counts["org_units"] or not changes.rows("lookups").where("kind = 'location'").isEmpty():
+        return None
+    restocked = changes.rows("copies").selectExpr("call_number AS id")
+    touched = [
+        spark.read.schema("biblio_id bigint").parquet(mark),
+        changes.rows("bib_records").selectExpr("id AS biblio_id"),
+        changes.rows("call_numbers").selectExpr("record AS biblio_id"),
+        join_listed(catalog.call_numbers, restocked, "id", "left_semi").selectExpr("record AS biblio_id"),
+    ]
+    return materialise(union_all(touched).distinct(), "titles-touched")
+
+
+def _tables_of(catalog: Catalog, titles: DataFrame) -> Catalog:
+    """The catalog with only the records, volumes and copies of some titles."""
+    records = join_listed(catalog.bib_records, titles.toDF("id"), "id", "left_semi")
+    volumes = materialise(join_listed(catalog.call_numbers, titles.toDF("record"), "record", "left_semi"), "volumes")
+    copies = join_listed(catalog.copies, volumes.selectExpr("id AS call_number"), "call_number", "left_semi")
+    return catalog.with_tables(bib_records=records, call_numbers=volumes, copies=copies)
+
+
 def _stored(spark: SparkSession, home: str) -> tuple[_Manifest, DataFrame, DataFrame | None]:
     """The manifest, base and changes of the newest complete version. One without a manifest is a base by itself."""
     version, read = latest_version(spark, home), spark.read.schema(CACHE_SCHEMA).parquet
@@ -120,7 +183,7 @@ def _titles(base: DataFrame, changes: DataFrame | None) -> DataFrame:
 
 
 def _among(titles: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    return titles.join(broadcast_if_small(others.select("biblio_id")), "biblio_id", how)
+    return join_listed(titles, others.select("biblio_id"), "biblio_id", how)
 
 
 def _cache_of(scope: Scope, folder: str) -> str:

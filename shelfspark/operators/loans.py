@@ -12,6 +12,16 @@ from shelfspark.sources.catalog import Catalog
 # True if the loan is flagged as a renewal, false if it is flagged as none, and null if the flags leave it open.
 FLAGGED_RENEWAL = "(phone_renewal OR desk_renewal OR opac_renewal)"
 
+# The columns of a loan that its totals depend on, and how totals are added up.
+TOTALLED_COLUMNS = [
+    *("id", "aged", "target_copy", "circ_lib", "xact_start", "due_date", "checkin_time"),
+    *("phone_renewal", "desk_renewal", "opac_renewal"),
+]
+ADDED_TOTALS = {
+    **{name: f"sum({name})" for name in ("loans", "checkouts", "renewals")},
+    **{name: f"max({name})" for name in ("last_start", "last_checkin", "last_due", "last_live")},
+}
+
 # The run date from which the all-time feeds look back a month and a year, so that every dated loan counts.
 ALL_TIME_RUN_DATE = date(1800, 1, 1)
 
@@ -47,41 +57,67 @@ def live_loans_in(catalog: Catalog, period: Period | None, *times: str) -> DataF
     return live_loans(catalog.with_tables(circulations=catalog.loans_in(period, *times)) if period else catalog)
 
 
-def copy_usage(catalog: Catalog, run_date: date | None) -> DataFrame:
+def loan_totals(loans: DataFrame) -> DataFrame:
+    """Each row of ``circulations`` that has a copy, as the totals of that one loan.
+
+    Totals of the same copy and lending library can be added up by ``ADDED_TOTALS``, and then stand for all their loans.
+    """
+    return loans.where("target_copy IS NOT NULL").selectExpr(
+        "target_copy AS copy_id",
+        "circ_lib",
+        "1L AS loans",
+        f"bigint({FLAGGED_RENEWAL} IS FALSE) AS checkouts",
+        f"bigint({FLAGGED_RENEWAL} IS TRUE) AS renewals",
+        "xact_start AS last_start",
+        "checkin_time AS last_checkin",
+        "due_date AS last_due",
+        "if(NOT aged AND xact_start IS NOT NULL, struct(xact_start, id AS loan_id), NULL) AS last_live",
+    )
+
+
+def months_cut_by(run_date: date | None) -> set[str]:
+    """The months, as ``yyyy-MM``, in which :func:`copy_usage` counts some days and not others."""
+    day = run_date or ALL_TIME_RUN_DATE
+    months = (divmod(12 * day.year + day.month - 1 - back, 12) for back in (0, 1, 12))
+    return {f"{year:04d}-{month + 1:02d}" for year, month in months}
+
+
+def copy_usage(catalog: Catalog, run_date: date | None, totals: DataFrame | None = None) -> DataFrame:
     """How much each copy was lent before the run date or, without one, ever. Copies without such a loan have no row.
 
     The monthly and annual counts reach back from the run date but do not stop at it, and are null instead of 0.
+    ``totals`` may take the place of the loans: :func:`loan_totals`, added up within months that are not cut.
     """
     day = f"DATE '{run_date or ALL_TIME_RUN_DATE}'"
-    loans = all_loans(catalog).where("copy_id IS NOT NULL").selectExpr("*", "date(xact_start) AS started")
+    totals = loan_totals(catalog.circulations) if totals is None else totals
     counted = f"FILTER (WHERE started < {day})" if run_date else ""
     usage = summarise(
-        loans,
+        totals.selectExpr("*", "date(last_start) AS started"),
         "copy_id",
         last_circ=f"max(started) {counted}",
-        last_checkin=f"date(max(checkin_time) {counted})",
-        last_due=f"date(max(due_date) {counted})",
-        monthly_circs=f"sum(if(started > add_months({day}, -1), 1, NULL))",
-        annual_circs=f"sum(if(started > add_months({day}, -12), 1, NULL))",
-        all_circs=f"count(*) {counted}",
+        last_checkin=f"date(max(last_checkin) {counted})",
+        last_due=f"date(max(last_due) {counted})",
+        monthly_circs=f"sum(if(started > add_months({day}, -1), loans, NULL))",
+        annual_circs=f"sum(if(started > add_months({day}, -12), loans, NULL))",
+        all_circs=f"sum(loans) {counted}",
     )
     return usage.where("all_circs > 0")
 
 
-def with_lifetime_usage(copies: DataFrame, catalog: Catalog) -> DataFrame:
+def with_lifetime_usage(copies: DataFrame, catalog: Catalog, totals: DataFrame | None = None) -> DataFrame:
     """Add each copy's ``checkouts`` and ``renewals`` over its life, and the date and branch of its last live loan.
 
     Checkouts include those of an earlier system. A loan whose flags leave its kind open counts as neither.
+    ``totals`` may take the place of the loans: :func:`loan_totals`, added up in any way.
     """
     lenders = catalog.units.selectExpr("id AS circ_lib", "true AS known_lender")
-    loans = all_loans(catalog).join(lenders, "circ_lib", "left")
-    traceable = "NOT aged AND known_lender AND xact_start IS NOT NULL"
+    totals = loan_totals(catalog.circulations) if totals is None else totals
     usage = summarise(
-        loans,
+        totals.join(lenders, "circ_lib", "left"),
         "copy_id",
-        checkouts=f"count_if(NOT {FLAGGED_RENEWAL})",
-        renewals=f"count_if({FLAGGED_RENEWAL})",
-        latest=f"max(struct(xact_start, loan_id, circ_lib)) FILTER (WHERE {traceable})",
+        checkouts="sum(checkouts)",
+        renewals="sum(renewals)",
+        latest="max(struct(last_live.*, circ_lib)) FILTER (WHERE known_lender AND last_live IS NOT NULL)",
     ).selectExpr(
         "copy_id",
         "checkouts AS own_checkouts",

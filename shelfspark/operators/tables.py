@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from shelfspark.sources.catalog import Catalog
 
@@ -78,6 +78,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def row_digest(schema: StructType) -> str:
+    """SQL for a 64-bit hash of the columns.
+
+    Spark's hash skips nulls, so a value could move from one column or field to the next unnoticed. Where the nulls
+    stand is therefore hashed as well.
+    """
+    nulls = (f"isnull({c.name})" if isinstance(c.dataType, AtomicType) else f"to_json({c.name})" for c in schema)
+    return f"xxhash64({', '.join([*schema.names, *nulls])})"
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
     taken = {name.lower() for name in rows.columns}

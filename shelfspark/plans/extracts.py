@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfspark.feeds.usage_summaries import current_totals
 from shelfspark.feeds.weekly import with_address
 from shelfspark.operators import copies, holds, loans, patrons, titles
 from shelfspark.operators import scope as tree
@@ -63,13 +64,15 @@ def first_matching_note(spark: SparkSession, source: str, settings: Settings = E
 
 def copy_usage(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each lent copy's monthly, yearly and total loans at the run date, and its latest dates."""
-    return loans.copy_usage(read_catalog(spark, source), settings.run_date)
+    catalog, day = read_catalog(spark, source), settings.run_date
+    return loans.copy_usage(catalog, day, current_totals(catalog, settings.usage_folder(spark), day))
 
 
 def lifetime_usage(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Each copy's checkouts and renewals over its life, and where and when it was last lent."""
     catalog = read_catalog(spark, source)
-    usage = loans.with_lifetime_usage(copies.all_copies(catalog), catalog)
+    totals = current_totals(catalog, settings.usage_folder(spark))
+    usage = loans.with_lifetime_usage(copies.all_copies(catalog), catalog, totals)
     return usage.select("copy_id", "checkouts", "renewals", "last_use", "last_loan_branch")
 
 

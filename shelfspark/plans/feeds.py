@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.feeds import backfill, daily, daily_export, stock, stock_export, title_cache, weekly
+from shelfspark.feeds.usage_summaries import current_totals, refresh_usage
 from shelfspark.operators.scope import Scope, known_scope, org_scope
 from shelfspark.plans.settings import EXAMPLE, Settings
 from shelfspark.sources.catalog import Catalog, read_catalog
-from shelfspark.sources.snapshot import Database, load_snapshot, profile_tables
+from shelfspark.sources.changes import latest_changes, store_changes
+from shelfspark.sources.snapshot import CatalogError, Database, load_snapshot, profile_tables
+from shelfspark.storage.versions import version_before
 
 
 def catalog_load(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -15,6 +18,19 @@ def catalog_load(spark: SparkSession, source: str, settings: Settings = EXAMPLE)
     return profile_tables(read_catalog(spark, load_snapshot(spark, origin, settings.folder(spark, "snapshots"))))
 
 
+def catalog_changes(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Store the rows that a snapshot has gained, lost and had changed since an earlier one, and list them."""
+    earlier = settings.earlier_snapshot or version_before(spark, source)
+    if earlier is None:
+        raise CatalogError(f"there is no complete snapshot before {source}")
+    return store_changes(spark, earlier, source, settings.folder(spark, "changes"), settings.compared_tables).listing()
+
+
+def usage_summary_update(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
+    """Bring the stored use of each copy per month up to date, and return it with what happened to each row."""
+    return refresh_usage(read_catalog(spark, source), settings.folder(spark, "usage"))
+
+
 def daily_export_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Write the daily collection feeds as CSV files, and return the records written."""
     return daily_export.export_daily(
@@ -26,13 +42,15 @@ def daily_export_run(spark: SparkSession, source: str, settings: Settings = EXAM
         excluded_modifiers=settings.excluded_modifiers,
         snapshot_time=settings.snapshot_time,
         single_files=settings.single_files,
+        shortcuts=_shortcuts(spark, settings),
     )
 
 
 def daily_items_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every circulating copy with its title, shelf, fund, and monthly, yearly and total use."""
     catalog, scope = _daily_scope(spark, source, settings)
-    return daily.items_feed(catalog, scope, settings.run_date, settings.excluded_modifiers)
+    totals = current_totals(catalog, settings.usage_folder(spark), settings.run_date)
+    return daily.items_feed(catalog, scope, settings.run_date, settings.excluded_modifiers, totals)
 
 
 def daily_transactions_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -67,7 +85,9 @@ def title_cache_update(spark: SparkSession, source: str, settings: Settings = EX
     """Bring the export's stored title table up to date, and return it with what happened to each title."""
     catalog, folder = read_catalog(spark, source), f"{settings.folder(spark, 'collection')}/title_cache"
     scope = known_scope(catalog, settings.organisation, ignore_case=True)
-    return title_cache.refresh_title_cache(catalog, scope, folder, settings.snapshot_time, settings.excluded_modifiers)
+    return title_cache.refresh_title_cache(
+        catalog, scope, folder, settings.snapshot_time, settings.excluded_modifiers, _shortcuts(spark, settings).changes
+    )
 
 
 def all_time_export_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -80,13 +100,15 @@ def all_time_export_run(spark: SparkSession, source: str, settings: Settings = E
         feeds=settings.feeds,
         excluded_modifiers=settings.excluded_modifiers,
         single_files=settings.single_files,
+        shortcuts=_shortcuts(spark, settings),
     )
 
 
 def all_time_items_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every circulating copy with its use over all time."""
     catalog, scope = _daily_scope(spark, source, settings)
-    return daily.items_feed(catalog, scope, None, settings.excluded_modifiers)
+    totals = current_totals(catalog, settings.usage_folder(spark))
+    return daily.items_feed(catalog, scope, None, settings.excluded_modifiers, totals)
 
 
 def all_time_transactions_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -141,9 +163,8 @@ def weekly_lending_feed(spark: SparkSession, source: str, settings: Settings = E
 def stock_bundle_export(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Deliver all titles and items as one compressed file, and return its records."""
     catalog, folder = read_catalog(spark, source), settings.folder(spark, "stock")
-    return stock_export.export_stock_bundle(
-        catalog, settings.library_code, _stock_owner(settings), settings.stock_date, folder, settings.note_keyword
-    )
+    delivery = settings.library_code, _stock_owner(settings), settings.stock_date, folder
+    return stock_export.export_stock_bundle(catalog, *delivery, settings.note_keyword, settings.usage_folder(spark))
 
 
 def stock_holds_export(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -157,7 +178,8 @@ def stock_holds_export(spark: SparkSession, source: str, settings: Settings = EX
 def stock_items_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Every undeleted copy with its price, last use, lifetime use, note and shelf mark."""
     catalog = read_catalog(spark, source)
-    return stock.stock_items_feed(catalog, org_scope(catalog, _stock_owner(settings)), settings.note_keyword)
+    scope, totals = org_scope(catalog, _stock_owner(settings)), current_totals(catalog, settings.usage_folder(spark))
+    return stock.stock_items_feed(catalog, scope, settings.note_keyword, totals=totals)
 
 
 def stock_titles_feed(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
@@ -172,6 +194,11 @@ def _database(url: str, settings: Settings) -> Database:
     return Database(url, given, settings.database_connections)
 
 
+def _shortcuts(spark: SparkSession, settings: Settings) -> daily_export.Shortcuts:
+    changes = latest_changes(spark, settings.folder(spark, "changes"))
+    return daily_export.Shortcuts(settings.usage_folder(spark), changes)
+
+
 def _stock_owner(settings: Settings) -> str | int:
     return settings.organisation if settings.organisation_id is None else settings.organisation_id
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfspark.functions.dates import Period
-from shelfspark.sources.layout import LAYOUT_MARK, LOAN_DATE_COLUMNS, may_fall_in
+from shelfspark.sources.layout import LAYOUT_MARK, LOAN_DATE_COLUMNS, may_fall_in, with_loan_dates
 from shelfspark.sources.schemas import SCHEMAS
 from shelfspark.storage import files
 from shelfspark.storage.sizes import broadcast_if_small
@@ -27,7 +27,8 @@ def _table(name: str) -> property:
 class Catalog:
     """The tables of one library consortium, each opened on first use by ``open_table(name)``.
 
-    Any function that returns DataFrames in the declared layouts will do, such as ``spark.table``.
+    Any function that returns DataFrames in the declared layouts will do, such as ``spark.table``. ``location`` is
+    the folder that holds exactly these tables, if there is one.
     """
 
     org_units = _table("org_units")
@@ -43,8 +44,8 @@ class Catalog:
     log_lines = _table("log_lines")
     host_samples = _table("host_samples")
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], location: str | None = None):
+        self.spark, self.location = spark, location
         self._stored = cache(open_table)
 
     def table(self, name: str) -> DataFrame:
@@ -65,6 +66,12 @@ class Catalog:
             loans = loans.where(~test.eqNullSafe(True))
         return reduce(DataFrame.union, parts).drop(*LOAN_DATE_COLUMNS)
 
+    @property
+    def loans_with_month(self) -> DataFrame:
+        """The loans with their ``start_month``, a date. A filter on it lets a snapshot skip the other months' files."""
+        loans = self._stored("circulations")
+        return loans if "start_month" in loans.columns else with_loan_dates(loans)
+
     def with_tables(self, **tables: DataFrame) -> Catalog:
         """A catalog in which the given DataFrames take the place of the tables with their names."""
         return Catalog(self.spark, lambda name: tables[name] if name in tables else self._stored(name))
@@ -96,7 +103,7 @@ def read_catalog(spark: SparkSession, folder: str) -> Catalog:
         derived = [f"{column} date" for column in LOAN_DATE_COLUMNS if dated]
         return spark.read.schema(", ".join([SCHEMAS[name], *derived])).parquet(table_path(folder, name))
 
-    return Catalog(spark, open_table)
+    return Catalog(spark, open_table, str(folder))
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:

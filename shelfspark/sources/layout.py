@@ -16,11 +16,15 @@ LOAN_DATES = {"checkin_time": ("checkin_day", "day"), "xact_start": ("start_mont
 LOAN_DATE_COLUMNS = [column for column, _ in LOAN_DATES.values()]
 
 
+def with_loan_dates(loans: DataFrame) -> DataFrame:
+    """Add the derived columns."""
+    return loans.withColumns({name: F.date_trunc(unit, time).cast("date") for time, (name, unit) in LOAN_DATES.items()})
+
+
 def write_arranged(name: str, table: DataFrame, path: str) -> None:
     """Write a table. Loans go by the month they began, live ones first and then by check-in; events go by kind."""
     if name == "circulations":
-        dates = {column: F.date_trunc(unit, time).cast("date") for time, (column, unit) in LOAN_DATES.items()}
-        months = table.withColumns(dates).hint("rebalance", "start_month", "aged")
+        months = with_loan_dates(table).hint("rebalance", "start_month", "aged")
         months.sortWithinPartitions("start_month", "aged", "checkin_day").write.partitionBy("start_month").parquet(path)
     elif name == "action_events":
         table.hint("rebalance", "kind").sortWithinPartitions("kind").write.parquet(path)

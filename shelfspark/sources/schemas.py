@@ -67,3 +67,8 @@ SERVER_TABLES = {
 }
 
 SCHEMAS = LIBRARY_TABLES | SERVER_TABLES
+
+
+def key_of(table: str) -> tuple[str, ...]:
+    """The columns that tell the rows of a library table apart."""
+    return ("kind", "id") if table in ("lookups", "action_events") else ("id",)

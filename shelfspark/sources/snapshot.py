@@ -5,7 +5,7 @@ from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 from shelfspark.operators.tables import union_all
 from shelfspark.session import run_together
 from shelfspark.sources.catalog import Catalog, read_catalog, table_path
+from shelfspark.sources.id_ranges import even_id_ranges
 from shelfspark.sources.layout import LAYOUT_MARK, write_arranged
 from shelfspark.sources.schemas import LIBRARY_TABLES
 from shelfspark.storage import files
@@ -35,8 +36,8 @@ class CatalogError(ValueError):
 class Database:
     """A JDBC source with a table or view for each library table, in which lists and records are JSON text.
 
-    Each table is read over ``connections`` parallel connections, split by id. These share no transaction, so for a
-    consistent snapshot point the load at a paused replica or a restored backup.
+    Each table is read over ``connections`` parallel connections, each with an equal share of the rows. These share no
+    transaction, so for a consistent snapshot point the load at a paused replica or a restored backup.
     """
 
     url: str = field(repr=False)
@@ -52,9 +53,14 @@ def load_snapshot(spark: SparkSession, source: str | Database, target: str) -> s
     """
     names = list(LIBRARY_TABLES)
     read = _read_database_table if isinstance(source, Database) else _read_file_table
-    tables = dict(zip(names, run_together(spark, lambda name: read(spark, source, name), names)))
+    tables = run_together(spark, lambda name: read(spark, source, name), names)
+    return store_snapshot(spark, dict(zip(names, tables)), target)
+
+
+def store_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], target: str) -> str:
+    """Store tables that are in their declared layouts as a new version, and return its path."""
     with new_version(spark, target) as snapshot:
-        run_together(spark, lambda name: write_arranged(name, tables[name], table_path(snapshot, name)), names)
+        run_together(spark, lambda name: write_arranged(name, tables[name], table_path(snapshot, name)), list(tables))
         files.write_new_text(spark, f"{snapshot}/{LAYOUT_MARK}", "")
     return snapshot
 
@@ -97,10 +103,12 @@ def _read_database_table(spark: SparkSession, database: Database, name: str) ->
     except (PySparkException, Py4JJavaError) as error:
         raise CatalogError(f"table {name} is missing from the database or cannot be read") from error
     columns = _checked_columns(name, schema, database=True)
-    bounds = f"(SELECT MIN(id) AS lowest, MAX(id) AS highest FROM {name}) bounds"
-    lowest, highest = spark.read.jdbc(database.url, bounds, properties=properties).first()
-    table = spark.read.jdbc(database.url, name, "id", lowest or 0, highest or 0, database.connections, None, properties)
-    return table.select(columns)
+
+    def ask(query: str) -> list[Row]:
+        return spark.read.jdbc(database.url, f"({query}) answer", properties=properties).collect()
+
+    ranges = even_id_ranges(ask, name, database.connections)
+    return spark.read.jdbc(database.url, name, predicates=ranges, properties=properties).select(columns)
 
 
 def _checked_columns(table: str, schema: StructType, *, database: bool) -> list[Column]:

@@ -15,8 +15,18 @@ _COMPLETE = "_COMPLETE"
 
 def latest_version(spark: SparkSession, folder: str) -> str | None:
     """The path of the newest complete version in ``folder``, if there is one."""
-    newest_first = (_version_path(folder, number) for number in reversed(_numbers(spark, folder)))
-    return next((path for path in newest_first if _is_complete(spark, path)), None)
+    return next(_newest_first(spark, folder), None)
+
+
+def version_before(spark: SparkSession, version: str) -> str | None:
+    """The path of the last complete version before the given one, if there is one."""
+    version = version.rstrip("/")
+    return next((path for path in _newest_first(spark, version.rpartition("/")[0]) if path < version), None)
+
+
+def is_complete(spark: SparkSession, version: str) -> bool:
+    """Whether the path is that of a version whose run came to its end."""
+    return files.exists(spark, f"{version}/{_COMPLETE}")
 
 
 @contextmanager
@@ -28,7 +38,7 @@ def new_version(spark: SparkSession, folder: str, *, resume: bool = False) -> It
     """
     newest = max(_numbers(spark, folder), default=0)
     path = _version_path(folder, newest)
-    if not resume or newest == 0 or _is_complete(spark, path):
+    if not resume or newest == 0 or is_complete(spark, path):
         path = _version_path(folder, newest + 1)
         files.write_new_text(spark, f"{path}/{_STARTED}", "")
     yield path
@@ -43,5 +53,6 @@ def _version_path(folder: str, number: int) -> str:
     return f"{folder}/v{number:08d}"
 
 
-def _is_complete(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, f"{path}/{_COMPLETE}")
+def _newest_first(spark: SparkSession, folder: str) -> Iterator[str]:
+    paths = (_version_path(folder, number) for number in reversed(_numbers(spark, folder)))
+    return (path for path in paths if is_complete(spark, path))

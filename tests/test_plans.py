@@ -14,6 +14,7 @@ from shelfspark.operators.skew import lookup_join
 from shelfspark.operators.tables import summarise
 from shelfspark.session import configured, run_together
 from shelfspark.sources.schemas import SCHEMAS
+from shelfspark.sources.snapshot import load_snapshot
 from shelfspark.storage import sizes
 from tests.support import UNITS, add_file, physical_plan, written_frames
 
@@ -48,9 +49,11 @@ def runs_without_data(spark, tmp_path_factory) -> tuple[dict[str, int], list[str
     folder = tmp_path_factory.mktemp("empty")
     for name in SCHEMAS:
         add_file(folder, name, UNITS if name == "org_units" else [])
+    snapshots = [load_snapshot(spark, str(folder), str(folder / "snapshots")) for _ in range(2)]
+    sources = dict.fromkeys(JOBS, str(folder)) | {"catalog_changes": snapshots[-1]}
 
     with configured(spark, LARGE_TABLES), ThreadPoolExecutor(8) as pool, written_frames() as frames:
-        results = list(pool.map(lambda job: job(spark, str(folder)), JOBS.values()))
+        results = list(pool.map(lambda name: JOBS[name](spark, sources[name]), JOBS))
         plans = list(pool.map(physical_plan, results + frames))
         return dict(zip(JOBS, pool.map(lambda result: len(result.collect()), results))), plans
 

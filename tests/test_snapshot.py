@@ -4,6 +4,7 @@ import shutil
 from decimal import Decimal
 from unittest.mock import Mock
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from shelfspark.cli import JOBS
 from shelfspark.plans.feeds import catalog_load
 from shelfspark.plans.settings import EXAMPLE
 from shelfspark.session import configured, run_together
+from shelfspark.sources.id_ranges import even_id_ranges
 from shelfspark.sources.schemas import LIBRARY_TABLES
 from shelfspark.sources.snapshot import CatalogError, Database, load_snapshot, read_snapshot
 from tests.support import at, copy, in_order, loan, patron, rows, title
@@ -107,7 +109,7 @@ def test_database_tables_arrive_in_their_declared_types(spark, library, tmp_path
     url = f"jdbc:derby:memory:{tmp_path.name};create=true"
     original = library(
         bib_records=[title(1, simple_record=dict(title='Émile, "or"', isbn=["1", None])), title(2, simple_record=None)],
-        copies=[copy(id, price=Decimal("12.50"), notes=[dict(title="a")]) for id in range(-1, 9)],
+        copies=[copy(id, price=Decimal("12.50"), notes=[dict(title="a")]) for id in [*range(-1, 28), 2**31 - 1]],
         patrons=[patron(1, open_balances=[Decimal("-0.25"), None], cards=[])],
         circulations=[loan(1, 1, "2018-03-25 02:30:00.000001", due_date=at("2018-04-15"))],
     )
@@ -124,3 +126,32 @@ def test_database_tables_arrive_in_their_declared_types(spark, library, tmp_path
         assert sorted(map(repr, in_order(loaded.table(name)))) == sorted(map(repr, in_order(original.table(name))))
 
     run_together(spark, check, list(LIBRARY_TABLES))
+    pieces = tmp_path.glob("snapshots/*/copies.parquet/*.parquet")
+    assert [pq.read_metadata(piece).num_rows for piece in pieces] == [10, 10, 10]
+
+
+@pytest.mark.parametrize(
+    "ids",
+    [
+        range(8000),
+        [-(2**62), *range(7998), 2**62],
+        [*range(-4000, 0), *range(10**12, 10**12 + 4000 * 7, 7)],
+        [number**4 for number in range(8000)],
+    ],
+    ids=["dense", "outliers", "two eras", "thinning"],
+)
+def test_id_ranges_hold_equal_shares_wherever_the_ids_lie(ids):
+    with duckdb.connect() as database:
+        database.register("loans", pa.table({"id": [*ids, None]}))
+        ask = Mock(wraps=lambda query: database.sql(query).fetchall())
+        ranges = even_id_ranges(ask, "loans", 8)
+        assert len(ranges) == 8 and ask.call_count <= 12
+        counts = [ask(f"SELECT count(*) FROM loans WHERE {condition}")[0][0] for condition in ranges]
+    assert sum(counts) == 8001 and 900 <= min(counts) <= max(counts) <= 1101
+
+
+@pytest.mark.parametrize(("ids", "count"), [([], 1), ([5], 1), ([5, 5, 5], 1), ([5, 6], 2)])
+def test_few_ids_give_few_ranges(ids, count):
+    with duckdb.connect() as database:
+        database.register("loans", pa.table({"id": pa.array(ids, pa.int64())}))
+        assert len(even_id_ranges(lambda query: database.sql(query).fetchall(), "loans", 8)) == count
