@@ -3,13 +3,14 @@
 Close signatures have a chunk with at most one error. Every allowed error is enumerated by blanking each symbol of each
 chunk in turn, and the result names a *bucket*; close signatures are thus certain to share one. Comparisons are made in
 *cells*: a bounded number of left rows against a bounded number of right rows.
+
+Texts with a common template share buckets without being close. Two exact steps keep that cheap: nodes with too many
+symbols of their own are left out beforehand, and buckets that mostly hold the same nodes are merged.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
-from operator import itemgetter
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,32 @@ from pyspark.sql.types import StructType
 
 from shelfspark.llm.batches import map_batches
 from shelfspark.llm.minhash import SYMBOL, Layout, within_radius
-from shelfspark.operators.skew import lookup_join, salted_join
+from shelfspark.operators.skew import JoinChain, lookup_join, salted_join
 from shelfspark.operators.tables import summarise
 from shelfspark.storage.sizes import broadcast_if_small
 
-Record = dict[str, Any]
-Comparison = Callable[[list[Record], list[Record]], Iterable[tuple]]
+# The rows on one side of a cell, as an array for each column.
+Side = dict[str, np.ndarray]
+Comparison = Callable[[Side, Side], Iterable[tuple]]
 
 # The signatures on each side of a cell, on average at most. A larger bucket is cut into a grid of cells.
 SIGNATURES_PER_SIDE = 4096
 _ROWS_PER_BATCH = 4096
 
 
+def with_possible_partners(nodes: DataFrame, layout: Layout) -> DataFrame:
+    """Those of the ``(node, signature)`` that could lie within the radius of another.
+
+    A symbol that no other node has in that place is an error against every one of them.
+    """
+    places = nodes.selectExpr("node", "signature", f"explode(sequence(0, {layout.symbols - 1})) AS place")
+    symbol = f"substring(signature, {SYMBOL.itemsize} * place + 1, {SYMBOL.itemsize})"
+    entries = places.selectExpr(f"xxhash64(place, {symbol}) AS key", "node")
+    unique = summarise(entries, "key", node="min(node)", size="count(*)").where("size = 1")
+    lonely = summarise(unique, "node", errors="count(*)").where(f"errors > {layout.radius}")
+    return nodes.select("node", "signature").join(lonely, "node", "left_anti")
+
+
 def shared_buckets(nodes: DataFrame, layout: Layout) -> DataFrame:
     """From ``(node, signature)``, each ``node`` of every ``bucket`` that has several, and how many it ``met`` there.
 
@@ -46,10 +61,25 @@ def shared_buckets(nodes: DataFrame, layout: Layout) -> DataFrame:
     return summarise(salted_join(entries, buckets, "key", "inner", by="node"), "bucket", "node", met="sum(size)")
 
 
+def merged_buckets(members: DataFrame) -> DataFrame:
+    """The stored ``members`` as ``(bucket, node)``, with each family of buckets made one if that leaves fewer pairs.
+
+    A bucket's family is the lowest bucket that its leader is in. A group of like texts fills many buckets of one
+    family, and each of its pairs would otherwise be compared in most of them.
+    """
+    families = broadcast_if_small(summarise(members, "node", family="min(bucket)").withColumnRenamed("node", "bucket"))
+    related = JoinChain(members, by="node").join(families, "bucket", "inner")
+    apart = summarise(summarise(related.rows, "family", "bucket", size="count(*)"), "family", apart="sum(pow(size, 2))")
+    together = summarise(related.rows, "family", together="pow(count(DISTINCT node), 2)")
+    chosen = related.join(apart.join(together, "family").where("together < apart"), "family").rows
+    # The bucket with a family's name may belong to another family, so a merged one gets the name's complement.
+    return chosen.selectExpr("if(together IS NULL, bucket, ~family) AS bucket", "node").distinct()
+
+
 def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFrame:
     """The distinct ``(node, partner)`` where another tile, ``partner``, has a close node of another label.
 
-    ``members`` are those of :func:`shared_buckets` with their ``label`` and ``tile``; ``nodes`` has the signatures.
+    ``members`` are those of the buckets, with their ``label`` and ``tile``; ``nodes`` has the signatures.
     Nodes of one label are not compared, so a bucket costs its size times the nodes outside its commonest label.
     """
     labels = summarise(members, "bucket", "label", size="count(*)", low_tile="min(tile)", high_tile="max(tile)")
@@ -92,11 +122,9 @@ def map_cells(rows: DataFrame, compare: Comparison, fields: str) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(fields))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for _, cell in groupby(chain.from_iterable(batch.to_pylist() for batch in batches), itemgetter("cell")):
-            records = list(cell)
-            left, right = ([record for record in records if record[side]] for side in ("is_left", "is_right"))
-            if left and right:
-                yield from compare(left, right)
+        for cell in _cells(batches):
+            if cell["is_left"].any() and cell["is_right"].any():
+                yield from compare(some_rows(cell, cell["is_left"]), some_rows(cell, cell["is_right"]))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = results(batches)
@@ -106,20 +134,41 @@ def map_cells(rows: DataFrame, compare: Comparison, fields: str) -> DataFrame:
     return map_batches(rows.repartition("cell").sortWithinPartitions("cell"), in_batches, fields)
 
 
-def open_pairs(left: Sequence[Record], right: Sequence[Record], layout: Layout, *differing: str) -> np.ndarray:
-    """Which pairs of a cell lie within the radius, and differ in each of the named fields."""
-    close = within_radius(*([record["signature"] for record in side] for side in (left, right)), layout.radius)
-    for field in differing:
-        close &= np.not_equal.outer(*([record[field] for record in side] for side in (left, right)))
+def some_rows(side: Side, chosen: np.ndarray | slice) -> Side:
+    """The rows that a mask, a slice or a list of numbers picks."""
+    return {name: column[chosen] for name, column in side.items()}
+
+
+def open_pairs(left: Side, right: Side, layout: Layout, *differing: str) -> np.ndarray:
+    """Which pairs of a cell lie within the radius, and differ in each of the named columns."""
+    close = within_radius(left["signature"], right["signature"], layout.radius)
+    for name in differing:
+        close &= np.not_equal.outer(left[name], right[name])
     return close
 
 
-def _partner_tiles(left: list[Record], right: list[Record], layout: Layout) -> list[tuple[int, list[int]]]:
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Side]:
+    """Cut sorted rows where their ``cell`` changes, which is an integer or a struct of integers."""
+
+    def columns(rows: pa.RecordBatch) -> Side:
+        return {name: rows[name].to_numpy(zero_copy_only=False) for name in rows.schema.names if name != "cell"}
+
+    unfinished = []
+    for batch in batches:
+        batch = pa.concat_batches([*unfinished, batch])
+        keys = np.array(batch["cell"].flatten() if pa.types.is_struct(batch["cell"].type) else [batch["cell"]])
+        starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()]
+        finished, unfinished = columns(batch[: starts[-1]]), [batch[starts[-1] :]]
+        yield from (some_rows(finished, slice(start, end)) for start, end in pairwise(starts))
+    yield from map(columns, unfinished)
+
+
+def _partner_tiles(left: Side, right: Side, layout: Layout) -> list[tuple[int, list[int]]]:
     pairs, partners = open_pairs(left, right, layout, "label", "tile"), defaultdict(set)
     if not pairs.any():
         return []
     for own, others, close in ((left, right, pairs), (right, left, pairs.T)):
-        tiles, codes = np.unique([record["tile"] for record in others], return_inverse=True)
+        tiles, codes = np.unique(others["tile"], return_inverse=True)
         for row in np.flatnonzero(close.any(axis=1)):
-            partners[own[row]["node"]].update(tiles[np.bincount(codes[close[row]], minlength=len(tiles)) > 0].tolist())
+            partners[own["node"][row]].update(tiles[np.bincount(codes[close[row]], minlength=len(tiles)) > 0].tolist())
     return [(node, sorted(tiles)) for node, tiles in partners.items()]

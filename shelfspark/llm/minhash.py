@@ -9,8 +9,9 @@ import numpy as np
 from shelfspark.llm.batches import BLOCK_BYTES, blocks
 from shelfspark.llm.words import RollingHash, Words, equal_runs, scramble
 
-# A signature is a string of *symbols*, each the lowest 16 bits of one MinHash value.
-SYMBOL = np.dtype("<u2")
+# A signature is a string of *symbols*, each the lowest 32 bits of one MinHash value. With fewer bits, no symbol of a
+# large corpus would be unique, and unique symbols are what rules out the texts that only share a template.
+SYMBOL = np.dtype("<u4")
 # Distances are counted in single bytes.
 MAX_SYMBOLS = 255
 # Fewer chunks would do for similarities near 1, but would let far too many unlike pairs through.

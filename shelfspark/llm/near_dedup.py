@@ -20,10 +20,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from shelfspark.llm.batches import map_texts, utf8, with_fields
-from shelfspark.llm.hamming_join import Record, close_tiles, map_cells, open_pairs, shared_buckets
+from shelfspark.llm.hamming_join import (
+    Side,
+    close_tiles,
+    map_cells,
+    merged_buckets,
+    open_pairs,
+    shared_buckets,
+    some_rows,
+    with_possible_partners,
+)
 from shelfspark.llm.minhash import Layout, SetIndex, shingle_sets, signatures
-from shelfspark.llm.sieve import join_listed
 from shelfspark.operators.graph import connected_components, find_roots
+from shelfspark.operators.sieve import join_listed
 from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import summarise, unused_name
 from shelfspark.storage.files import working_folder
@@ -57,7 +66,8 @@ def near_duplicate_groups(
     of steps, its own included) and whether that makes it the one ``kept``.
 
     A-Z is lower-cased, and a text with too few words is one shingle. A text that is null or has no word is linked with
-    nothing. Rows that share an id are separate documents. A null id ranks after all others.
+    nothing. Rows that share an id are separate documents. A null id ranks after all others. An empty table gives
+    no rows. A very long text is compared whole, at about twenty times its size in memory.
     """
     verdicts = _verdicts(documents, likeness, id_column, text_column)
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -137,7 +147,7 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout:
         needed = cells.select("cell", "is_left", "is_right", "node", "label", "signature", "text")
         return map_cells(needed, lambda *sides: _confirm(*sides, likeness, layout), "high bigint, low bigint")
 
-    members = store(shared_buckets(nodes, layout), "members")
+    members = store(shared_buckets(store(with_possible_partners(nodes, layout), "candidates"), layout), "members")
     homes = store(_homes(members).join(nodes.select("node", "key", "n_shingles"), "node"), "homes")
     tiles = _with_tiles(homes, store)
     wanted = join_listed(texts, tiles, "key").drop("id", "key").dropDuplicates(["node"])
@@ -156,7 +166,8 @@ def _components(nodes: DataFrame, texts: DataFrame, likeness: Likeness, layout:
         joined = rows.join(broadcast_if_small(labels), "node", "left")
         return joined.withColumn("label", F.coalesce("label", "node"))
 
-    placed = labelled(members.join(broadcast_if_small(tiles.select("node", "tile")), "node"))
+    buckets = store(merged_buckets(members), "buckets")
+    placed = labelled(buckets.join(broadcast_if_small(tiles.select("node", "tile")), "node"))
     partners = close_tiles(placed, suspects.select("node", "signature"), layout)
     between_tiles = labelled(suspects.join(partners, "node")).selectExpr(
         "*",
@@ -199,23 +210,23 @@ def _sketch(texts: Sequence[bytes], likeness: Likeness, layout: Layout) -> dict[
     }
 
 
-def _confirm(left: list[Record], right: list[Record], likeness: Likeness, layout: Layout) -> Iterable[tuple[int, int]]:
+def _confirm(left: Side, right: Side, likeness: Likeness, layout: Layout) -> Iterable[tuple[int, int]]:
     """Compare the full sets of a cell's close pairs, and link each label to the lowest that they connect it with."""
     pairs = open_pairs(left, right, layout, "label")
     rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
     if len(rows) == 0:
         return []
-    left, right = [left[row] for row in rows], [right[column] for column in columns]
-    texts = {record["node"]: record["text"] for record in (*left, *right)}
+    left, right = some_rows(left, rows), some_rows(right, columns)
+    texts = {node: text for side in (left, right) for node, text in zip(side["node"], side["text"])}
     sets = dict(zip(texts, shingle_sets(list(texts.values()), likeness.shingle_words)))
-    index = SetIndex([sets[record["node"]] for record in right])
+    index = SetIndex([sets[node] for node in right["node"]])
     least = Fraction(likeness.similarity).limit_denominator(1_000_000)
-    labels = np.array(sorted({record["label"] for record in (*left, *right)}))
-    lowest, partners = labels.copy(), np.searchsorted(labels, [record["label"] for record in right])
-    for record, close in zip(left, pairs[np.ix_(rows, columns)]):
-        own = lowest[np.searchsorted(labels, record["label"])]
+    labels = np.union1d(left["label"], right["label"])
+    lowest, partners = labels.copy(), np.searchsorted(labels, right["label"])
+    for node, label, close in zip(left["node"], left["label"], pairs[np.ix_(rows, columns)]):
+        own = lowest[np.searchsorted(labels, label)]
         if (apart := close & (lowest[partners] != own)).any():
-            shared, union = index.overlaps(sets[record["node"]])
+            shared, union = index.overlaps(sets[node])
             similar = apart & (shared * least.denominator >= union * least.numerator)
             joined = np.append(lowest[partners[similar]], own)
             lowest[np.isin(lowest, joined)] = joined.min()

@@ -1,5 +1,6 @@
 """Near-duplicate groups, against a comparison of all pairs."""
 
+import math
 import random
 from itertools import combinations
 
@@ -7,11 +8,12 @@ import numpy as np
 import pytest
 
 from shelfspark.llm import hamming_join, near_dedup, queries
-from shelfspark.llm.hamming_join import close_tiles, shared_buckets
+from shelfspark.llm.hamming_join import close_tiles, merged_buckets, shared_buckets, with_possible_partners
 from shelfspark.llm.minhash import SYMBOL, Layout, shingle_sets, signatures
 from shelfspark.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_groups
 from shelfspark.operators import skew
 from shelfspark.storage import sizes
+from shelfspark.storage.scratch import materialise
 from tests.llm.support import ODD_TEXTS, frame, fresh_words, read_rows
 from tests.support import assert_same_rows, in_order, rows
 
@@ -38,6 +40,11 @@ def edited(words: list[str], edits: int, chance: random.Random) -> str:
     return " ".join(changed)
 
 
+def buckets_of(nodes, layout: Layout):
+    members = materialise(shared_buckets(with_possible_partners(nodes, layout), layout), "members")
+    return materialise(merged_buckets(members), "buckets")
+
+
 def test_the_join_finds_every_pair_within_the_radius_and_no_other(spark):
     layout, chance, table = Layout(chunks=4, width=3), np.random.default_rng(1), []
     for _ in range(6):
@@ -46,14 +53,26 @@ def test_the_join_finds_every_pair_within_the_radius_and_no_other(spark):
             table.append(centre ^ (chance.permutation(layout.symbols) < errors))
     # The worst case: two errors in every chunk but one.
     table.append(table[0] ^ np.array([2, 2, 0, 2, 0, 2, 0, 2, 2, 0, 2, 0]))
+    # A pair whose errors are all symbols that no other node has.
+    table += [np.arange(layout.symbols) + 2**20 * (1 + side * (np.arange(12) < layout.radius)) for side in (0, 1)]
     fields = "node bigint, signature binary"
     nodes = frame(spark, fields, [(node, row.astype(SYMBOL).tobytes()) for node, row in enumerate(table)])
     distances = (np.array(table)[:, None] != np.array(table)).sum(axis=2)
     expected = [(one, other) for one, other in np.argwhere(distances <= layout.radius).tolist() if one != other]
-    members = shared_buckets(nodes, layout).selectExpr("*", "node AS label", "node AS tile")
+    members = buckets_of(nodes, layout).selectExpr("*", "node AS label", "node AS tile")
     assert rows(close_tiles(members, nodes, layout)) == expected
 
 
+@pytest.mark.parametrize(("own_words", "most_compared"), [(100, 0.01), (20, 1)], ids=["0.33", "0.71"])
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_texts_with_a_common_template_are_rarely_compared_and_never_twice(spark, threshold, own_words, most_compared):
+    layout, template = Layout.for_similarity(threshold, 1e-6), fresh_words(104, 0)
+    texts = [" ".join(template + fresh_words(own_words, seed)).encode() for seed in range(1, 2001)]
+    table = enumerate(signatures(shingle_sets(texts, 5), layout.symbols))
+    buckets = buckets_of(frame(spark, "node bigint, signature binary", table), layout).groupBy("bucket").count()
+    assert sum(math.comb(size, 2) for _, size in rows(buckets)) <= most_compared * math.comb(len(texts), 2)
+
+
 def test_signature_distances_follow_the_law_that_the_radius_rests_on():
     layout, distances = Layout.for_similarity(0.85, 1e-6), []
     for seed in range(400):
