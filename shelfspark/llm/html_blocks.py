@@ -18,20 +18,29 @@ _IGNORED_TAGS = frozenset(
     track tt u wbr""".split()
 )
 _UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noframes noscript object script select style svg template textarea title video".split()
+    """audio button canvas iframe label legend noframes noscript object script select style svg template textarea title
+    video""".split()
 )
+# Elements that lay a page out. Lists, tables, quotations and sections only arrange the text within one of these.
+_CONTAINER_TAGS = frozenset("article body center div form main".split())
 # The open elements that a start tag ends without being told to.
 _ENDED_BY = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
 _ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Page furniture, by tag and by the words in an element's class, id or role.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav search".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle adsense advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice
-    pager pagination paywall popup promo promotion recommended related replies reply respond search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+# Page furniture, by tag and by the words of a name in an element's class, id or role.
+_FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle adsense advert advertisement advertising adverts promo sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """alert alertdialog aside banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header login masthead menu menubar
+    modal nav navbar navigation newsletter notice pager pagination paywall popup promotion recommended related replies
+    reply respond search share sharing side sidebar signup social sponsor subscribe toolbar topbar widget""".split()
+)
+# Words that only say which part of a thing an element is, or where it stands, as in "ad-slot" or "site-footer".
+_PART_WORDS = frozenset(
+    """area articles author bar block body bottom box button buttons col column container form global icons inline inner
+    item items link links list main meta mobile page panel post posts primary reader secondary section site slot stories
+    text thread top unit user wrap wrapper""".split()
 )
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?")
 # Class names that describe an element's state or topic instead of saying what it is.
@@ -43,18 +52,23 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Setting(NamedTuple):
-    """What holds inside an element, given all the elements around it."""
+    """What holds inside an element, given all the elements around it. Elements are numbered from 1; 0 is none."""
 
     tag: str = ""
     # The innermost block element, and how many elements are open up to it.
     block: str = ""
     depth: int = 0
-    # The number of the outermost element marked as an article, or 0.
+    # The innermost container, and the one around the block element, which is another only if that is a container.
+    container: int = 0
+    parent: int = 0
+    # The outermost element marked as an article, and the innermost form.
     article: int = 0
+    form: int = 0
     main: bool = False
-    # The number of the innermost element marked as furniture, or 0.
-    furniture: int = 0
-    # In the article's own header, whose headings belong to the article.
+    # Furniture by a tag or by a whole name, or only hinted at by a part of a name, such as "related-work".
+    furniture: bool = False
+    hinted: bool = False
+    # In a header that is not the page's own.
     title_area: bool = False
     # In a link, or in a control that stands within a line of text.
     linked: bool = False
@@ -79,6 +93,16 @@ def page_blocks(html: str) -> list[Block]:
     return segmenter.blocks
 
 
+def _furniture_words(names: list[str]) -> tuple[set[str], set[str]]:
+    """The words for furniture in names that say nothing else, prefixes like "js" aside, and those in other names."""
+    marks, hints = set(), set()
+    for name in names:
+        words = {word.lower() for word in _NAME_WORDS.findall(name)}
+        says_more = any(len(word) > 2 for word in words - _FURNITURE_WORDS - _PART_WORDS)
+        (hints if says_more else marks).update(words & _FURNITURE_WORDS)
+    return marks, hints
+
+
 class _Segmenter(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
@@ -127,25 +151,28 @@ class _Segmenter(HTMLParser):
         outer = self._open[-1]
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
         names = [name for name in names if tag not in ("html", "body") and not _DESCRIPTIVE_NAME.search(name)]
-        hints = _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORDS.findall(" ".join(names))))
+        marks, hints = _furniture_words(names)
         hidden = "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
         inner = outer._replace(tag=tag, unseen=outer.unseen or hidden or tag in _UNSEEN_TAGS)
         if tag not in _BLOCK_TAGS:
-            control = bool(hints) and outer.block != "pre"
-            return inner._replace(linked=outer.linked or control or (tag == "a" and "href" in attributes))
+            own_anchor = outer.block in HEADINGS and attributes.get("href", "").startswith("#")
+            link = tag == "a" and "href" in attributes and not own_anchor
+            control = bool(marks) and outer.block != "pre"
+            advert = not marks.isdisjoint(_ADVERT_WORDS)
+            return inner._replace(linked=outer.linked or link or control, unseen=inner.unseen or advert)
         self._elements += 1
-        inner = inner._replace(block=tag, depth=len(self._open))
+        container = self._elements if tag in _CONTAINER_TAGS else outer.container
+        inner = inner._replace(block=tag, depth=len(self._open), container=container, parent=outer.container)
         if tag == "main" or attributes.get("role") == "main":
-            return inner._replace(main=True, furniture=0)
-        hints |= _FURNITURE_TAGS & {tag}
-        if hints == {"header"} and (outer.article or outer.main):
-            return inner._replace(title_area=True)
-        # An article within an article is, by the standard, something like a comment on it.
-        if hints or (tag == "article" and self._open_tags[tag]):
-            return inner._replace(furniture=self._elements)
+            return inner._replace(main=True, furniture=False, hinted=False)
+        if (marks or {tag}) == {"header"}:
+            return inner._replace(furniture=outer.furniture or outer.block in ("", "html", "body"), title_area=True)
+        # A heading's id repeats its words. An article within an article is, by the standard, like a comment on it.
+        if (marks and tag not in HEADINGS) or tag in _FURNITURE_TAGS or (tag == "article" and self._open_tags[tag]):
+            return inner._replace(furniture=True)
         if not outer.article and (tag == "article" or any(_ARTICLE_NAME.fullmatch(name.lower()) for name in names)):
-            return inner._replace(article=self._elements)
-        return inner
+            return inner._replace(article=self._elements, hinted=False)
+        return inner._replace(hinted=outer.hinted or bool(hints), form=self._elements if tag == "form" else outer.form)
 
     def _end_element(self, tag: str) -> None:
         """End the innermost open element with this tag, if there is one, and all that are open inside it."""

@@ -1,21 +1,21 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block alone, by its length, its share of stop words and its share of link text; blocks that
-the markup itself calls furniture are set aside before. The second pass lets each undecided block inherit from its
-nearest decided neighbours. Each page is handled alone, so nothing is shuffled.
+The first pass judges each block alone, by its length, its share of stop words and its share of link text. The second
+lets each undecided block inherit from its nearest decided neighbours. Markup can rule a block out, but never in: inside
+an article, too, a block stays only if one of the passes finds it good. Pages are handled alone, so nothing is shuffled.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import accumulate
+from itertools import accumulate, compress
 
 from pyspark.sql import DataFrame
 
 from shelfspark.llm.batches import map_texts
-from shelfspark.llm.html_blocks import HEADINGS, Block, page_blocks
+from shelfspark.llm.html_blocks import HEADINGS, Block, Setting, page_blocks
 
 # The commonest function words of some languages.
 STOP_WORDS = {
@@ -37,8 +37,18 @@ STOP_WORDS = {
 }
 
 _WORD = re.compile(r"\w+")
-_NOTICE = re.compile(r"©|\ball rights reserved\b|\b(?:we|site|website) uses? cookies\b", re.IGNORECASE)
-_TEXT_TAGS = HEADINGS | {"blockquote", "dd", "dt", "li", "p", "pre", "td", "th"}
+_SENTENCE_END = re.compile(r"[.!?。！？][\"'”’»)]*$")
+_COPYRIGHT = re.compile(r"^(?:copyright )?(?:©|\(c\) \d{4})|^copyright \d{4}|© ?\d{4}", re.IGNORECASE)
+_NOTICE = re.compile(
+    r"\b(?:we|site|website) uses? cookies\b|^\W*(?:ad|advert|advertisement|sponsored(?: \w+)?|anzeige|publicité)\W*$",
+    re.IGNORECASE,
+)
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+|one|no|reader|user) )?(?:comments?|kommentare|commentaires|comentarios)\W*\d*\W*"
+    r"|\d+ (?:responses?|replies)(?: to .*)?|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+_COMMENT_SIGN = re.compile(r"reply|\S+(?: \S+)? (?:says|wrote|commented):", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -65,7 +75,7 @@ class Label(Enum):
     LIKELY = auto()
     # Too short to judge, or neither prose nor navigation.
     DOUBTFUL = auto()
-    # Ruled out by the markup. Such a block, like an advert between paragraphs, says nothing about its neighbours.
+    # Ruled out, but like an advert between paragraphs it says nothing about its neighbours.
     SET_ASIDE = auto()
 
 
@@ -75,7 +85,8 @@ def extract_main_text(
     """Add the article of each whole page, one block per line, without menus, notices, adverts, forms and comments.
 
     Character references are decoded, and white space within a block becomes one space. Broken markup is read as far as
-    it goes. A page that is null, empty or without an article gives an empty text. Every row gives one row.
+    it goes. A page that is null, empty or without an article gives an empty text. Every row gives one row, and an
+    empty table none. A very long page is read whole, and held a few times over.
     """
 
     def extract(block: Sequence[bytes]) -> dict[str, list[str]]:
@@ -86,72 +97,161 @@ def extract_main_text(
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page."""
-    blocks = _without_false_furniture(page_blocks(html), rules)
-    articles = _believed_articles(blocks, rules)
+    blocks = page_blocks(html)
     labels = [
-        _judge_alone(block, rules, bool(articles)) if eligible else Label.SET_ASIDE
-        for block, eligible in zip(blocks, _eligible(blocks, articles, rules))
+        _judge_alone(block, rules) if eligible else Label.SET_ASIDE
+        for block, eligible in zip(blocks, _eligible(blocks, rules))
     ]
-    if not articles and Label.GOOD not in labels:
+    for place in [*_in_comments(blocks, labels), *_in_forms(blocks, labels)]:
+        labels[place] = Label.SET_ASIDE
+    if Label.GOOD not in labels:
         _trust_longest(blocks, labels, rules)
     for undecided in (Label.LIKELY, Label.DOUBTFUL):
-        labels = _inherit(blocks, labels, undecided, articles)
+        labels = _inherit(blocks, labels, undecided)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label is Label.GOOD)
 
 
-def _without_false_furniture(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
-    """Disbelieve the mark of an element that holds the title and most of the text, like a form around a whole page."""
-    lengths, titled = _weigh(blocks, "furniture")
-    wrappers = {element for element in titled if lengths[element] > max(lengths.total() / 2, rules.long_length)} - {0}
-    return [
-        replace(block, setting=block.setting._replace(furniture=0)) if block.setting.furniture in wrappers else block
-        for block in blocks
+def _judge_alone(block: Block, rules: BlockRules) -> Label:
+    """The first pass."""
+    text, setting = block.text, block.setting
+    if len(text) < rules.long_length and _NOTICE.search(text):
+        return Label.SET_ASIDE
+    if len(text) < rules.long_length and _COPYRIGHT.search(text):
+        return Label.SET_ASIDE if setting.block == "figcaption" else Label.BAD
+    if _is_navigation(block, rules):
+        # A menu parts an article from the rest of the page, but links within one only interrupt it.
+        return Label.SET_ASIDE if setting.article else Label.BAD
+    if len(text) < rules.short_length:
+        # Such as a date beside the title, or the caption of a widget.
+        trimming = (setting.title_area and setting.block not in HEADINGS) or (setting.hinted and setting.block == "div")
+        return Label.SET_ASIDE if trimming and not _SENTENCE_END.search(text) else Label.DOUBTFUL
+    words = _WORD.findall(text.lower())
+    stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
+    if block.link_density > rules.low_link_density or stop_density < rules.low_stop_density:
+        return Label.DOUBTFUL
+    return Label.GOOD if stop_density >= rules.high_stop_density and len(text) >= rules.long_length else Label.LIKELY
+
+
+def _is_navigation(block: Block, rules: BlockRules) -> bool:
+    """Whether a block is mostly links, without being an article's title or a paragraph with a sentence."""
+    if block.link_density <= rules.high_link_density or (block.setting.article and block.setting.block == "h1"):
+        return False
+    return not (block.setting.block == "p" and _SENTENCE_END.search(block.text))
+
+
+def _trust_longest(blocks: Sequence[Block], labels: list[Label], rules: BlockRules) -> None:
+    """Give a page of brief paragraphs, or one in a language without stop words here, a good block to inherit from."""
+    plain = [
+        (label is Label.LIKELY, block.link_density <= rules.low_link_density, len(block.text), place)
+        for place, (block, label) in enumerate(zip(blocks, labels))
+        if label in (Label.LIKELY, Label.DOUBTFUL)
     ]
+    if plain:
+        labels[max(plain)[-1]] = Label.GOOD
 
 
-def _believed_articles(blocks: Sequence[Block], rules: BlockRules) -> set[int]:
-    """The marked articles that are the page's own, as against teasers for other pages."""
-    lengths, titled = _weigh([block for block in blocks if not block.setting.furniture], "article")
-    enough = rules.article_share * lengths.total()
-    return (titled | {article for article, length in lengths.items() if length > enough}) - {0}
+def _inherit(blocks: Sequence[Block], labels: Sequence[Label], undecided: Label) -> list[Label]:
+    """The second pass, for one kind of undecided block.
+
+    A likely block needs one good neighbour. A doubtful one needs two, or one that it stands beside. A heading belongs
+    to what follows it. The ends of the page count as bad neighbours.
+    """
+    afters = list(_good_neighbours(reversed(blocks), reversed(labels)))[::-1]
+    inherited = list(labels)
+    for place, (block, before, after) in enumerate(zip(blocks, _good_neighbours(blocks, labels), afters)):
+        if labels[place] is undecided:
+            supported = (undecided is Label.LIKELY or _beside(block.setting, good) for good in (before, after) if good)
+            enclosed = after and (before or block.setting.block in HEADINGS)
+            inherited[place] = Label.GOOD if enclosed or any(supported) else Label.BAD
+    return inherited
 
 
-def _weigh(blocks: Sequence[Block], mark: str) -> tuple[Counter[int], set[int]]:
-    """The unlinked text in each element with the given mark, and those of them that hold a title."""
-    lengths = Counter[int]()
-    for block in blocks:
-        lengths[getattr(block.setting, mark)] += len(block.text) * (1 - block.link_density)
-    return lengths, {getattr(block.setting, mark) for block in blocks if _is_title(block)}
+def _good_neighbours(blocks: Iterable[Block], labels: Iterable[Label]) -> Iterator[Setting | None]:
+    """For each block, where the last decided one before it stands, if that is good."""
+    neighbour = None
+    for block, label in zip(blocks, labels):
+        yield neighbour
+        if label in (Label.GOOD, Label.BAD):
+            neighbour = block.setting if label is Label.GOOD else None
 
 
-def _is_title(block: Block) -> bool:
-    return block.setting.block == "h1" and block.link_density < 1
+def _beside(own: Setting, other: Setting) -> bool:
+    """Whether a block is more text in another's container, or a like element next to it."""
+    return own.container in (other.container, other.parent) or (own.block, own.parent) == (other.block, other.parent)
+
 
+def _in_comments(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[int]:
+    """The places of unmarked comments after the first prose: under such a heading, or with a sign like "Reply"."""
+    start = next((place for place, label in enumerate(labels) if label in (Label.GOOD, Label.LIKELY)), len(blocks)) + 1
+    signed = {block.setting.container for block in blocks[start:] if _COMMENT_SIGN.fullmatch(block.text)}
+    signed -= {block.setting.container for block in blocks[:start]}
+    heading = None
+    for place, block in enumerate(blocks[start:], start):
+        tag = block.setting.block
+        if heading and (block.shared_depth < heading.depth - 1 or (tag in HEADINGS and tag <= heading.block)):
+            heading = None
+        if tag in HEADINGS and _COMMENTS_HEADING.fullmatch(block.text):
+            heading = block.setting
+        if heading or block.setting.container in signed:
+            yield place
 
-def _eligible(blocks: Sequence[Block], articles: set[int], rules: BlockRules) -> list[bool]:
+
+def _in_forms(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[int]:
+    """The places of blocks in forms, except in one that has more prose than lies outside them: it wraps the page."""
+    prose, rest = Counter[int](), Counter[int]()
+    for block, label in zip(blocks, labels):
+        prose[block.setting.form] += len(block.text) * (label in (Label.GOOD, Label.LIKELY))
+        rest[block.setting.form] += len(block.text) * (label is Label.DOUBTFUL)
+    wrapper = max(sorted(prose), key=lambda form: (prose[form], rest[form]), default=0)
+    return (place for place, block in enumerate(blocks) if block.setting.form not in (0, wrapper))
+
+
+def _eligible(blocks: Sequence[Block], rules: BlockRules) -> list[bool]:
     """Which blocks the markup leaves open: no furniture, and within the narrowest element that holds the content."""
-    if articles:
-        within = [block.setting.article in articles for block in blocks]
+    following = [*blocks[1:], None]
+    plain = [not (b.setting.furniture or _heads_navigation(b, after, rules)) for b, after in zip(blocks, following)]
+    if articles := _believed_articles(list(compress(blocks, plain)), rules):
+        within = [b.setting.article in articles or _heads(b, after, articles) for b, after in zip(blocks, following)]
     else:
-        has_main, section = any(block.setting.main for block in blocks), _section_of_title(blocks, rules)
-        within = [place in section and block.setting.main == has_main for place, block in enumerate(blocks)]
-    return [
-        # The title often stands just before the marked element.
-        (inside or setting.block == "h1")
-        and not setting.furniture
-        and (setting.block in HEADINGS or not setting.title_area)
-        for inside, setting in zip(within, (block.setting for block in blocks))
-    ]
+        has_main, section = any(block.setting.main for block in blocks), _section_of_title(blocks, plain, rules)
+        within = [n in section and (b.setting.main == has_main or _is_title(b)) for n, b in enumerate(blocks)]
+    return [*map(all, zip(plain, within))]
+
+
+def _heads_navigation(block: Block, following: Block | None, rules: BlockRules) -> bool:
+    """Whether a block is the heading of a list of links, or a site's name in the header above its menu."""
+    setting = block.setting
+    if setting.block == "h1" and (setting.article or setting.main or not setting.title_area):
+        return False
+    return setting.block in HEADINGS and following is not None and _is_navigation(following, rules)
+
+
+def _heads(block: Block, following: Block | None, articles: set[int]) -> bool:
+    """Whether a block is a title that stands just before one of the articles."""
+    return bool(_is_title(block) and following and following.setting.article in articles and not _is_title(following))
+
 
+def _is_title(block: Block) -> bool:
+    return block.setting.block == "h1" and block.link_density < 1
+
+
+def _believed_articles(blocks: Sequence[Block], rules: BlockRules) -> set[int]:
+    """The marked articles that are the page's own, as against teasers for other pages."""
+    lengths = Counter[int]()
+    for block in blocks:
+        lengths[block.setting.article] += len(block.text) * (1 - block.link_density)
+    enough, titled = rules.article_share * lengths.total(), {b.setting.article for b in blocks if _is_title(b)}
+    return (titled | {article for article, length in lengths.items() if length > enough}) - {0}
 
-def _section_of_title(blocks: Sequence[Block], rules: BlockRules) -> range:
+
+def _section_of_title(blocks: Sequence[Block], plain: Sequence[bool], rules: BlockRules) -> range:
     """The smallest element around a page's only title that has several paragraphs or much of the text; or all."""
-    titles = [place for place, block in enumerate(blocks) if _is_title(block) and not block.setting.furniture]
+    titles = [place for place, block in enumerate(blocks) if _is_title(block) and plain[place]]
     if len(titles) != 1:
         return range(len(blocks))
-    plain = [len(b.text) * (b.link_density <= rules.low_link_density and not b.setting.furniture) for b in blocks]
-    paragraphs = list(accumulate((length >= rules.short_length for length in plain), initial=0))
-    lengths = list(accumulate(plain, initial=0))
+    sizes = [len(b.text) * (counts and b.link_density <= rules.low_link_density) for b, counts in zip(blocks, plain)]
+    paragraphs = list(accumulate((size >= rules.short_length for size in sizes), initial=0))
+    lengths = list(accumulate(sizes, initial=0))
     first, end = titles[0], titles[0] + 1
     for depth in reversed(range(blocks[first].setting.depth)):
         while first > 0 and blocks[first].shared_depth >= depth:
@@ -162,77 +262,3 @@ def _section_of_title(blocks: Sequence[Block], rules: BlockRules) -> range:
         if count >= rules.section_paragraphs or length > rules.article_share * lengths[-1]:
             break
     return range(first, end)
-
-
-def _judge_alone(block: Block, rules: BlockRules, in_article: bool) -> Label:
-    """The first pass."""
-    if block.link_density > rules.high_link_density:
-        return Label.DOUBTFUL if in_article and block.setting.block == "h1" else Label.BAD
-    if not in_article and len(block.text) < rules.long_length and _NOTICE.search(block.text):
-        return Label.BAD
-    if len(block.text) < rules.short_length or block.link_density > rules.low_link_density:
-        return Label.DOUBTFUL
-    words = _WORD.findall(block.text.lower())
-    stop_density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
-        return Label.GOOD
-    return Label.LIKELY if stop_density >= rules.low_stop_density else Label.DOUBTFUL
-
-
-def _trust_longest(blocks: Sequence[Block], labels: list[Label], rules: BlockRules) -> None:
-    """Give a page of brief paragraphs, or one in a language without stop words here, a good block to inherit from."""
-    plain = [
-        (label is Label.LIKELY, len(block.text), place)
-        for place, (block, label) in enumerate(zip(blocks, labels))
-        if label in (Label.LIKELY, Label.DOUBTFUL) and block.link_density <= rules.low_link_density
-    ]
-    if plain:
-        labels[max(plain)[-1]] = Label.GOOD
-
-
-def _inherit(blocks: Sequence[Block], labels: Sequence[Label], undecided: Label, articles: set[int]) -> list[Label]:
-    """The second pass, for one kind of undecided block.
-
-    A likely block needs one good neighbour. A doubtful one needs two, or one whose container it shares. A heading
-    belongs to what follows it. The bounds of a believed article count as good neighbours of all that is inside.
-    """
-    depths = [block.shared_depth for block in blocks]
-    before = _nearest_decided(blocks, labels, depths)
-    after = list(_nearest_decided(blocks[::-1], labels[::-1], [0, *depths[:0:-1]]))[::-1]
-    inherited = list(labels)
-    for place, (block, *neighbours) in enumerate(zip(blocks, before, after)):
-        if labels[place] is not undecided:
-            continue
-        (good_before, beside_before), (good_after, beside_after) = neighbours
-        heading = block.setting.block in HEADINGS
-        if heading and block.setting.block != "h1" and labels[place + 1 : place + 2] == [Label.BAD]:
-            good = False
-        elif block.setting.article in articles:
-            good = True
-        elif articles:
-            good = any(_continues_title(following, articles) for following in blocks[place + 1 : place + 2])
-        elif undecided is Label.LIKELY:
-            good = good_before or good_after
-        else:
-            good = (good_after and (good_before or heading)) or beside_before or beside_after
-        inherited[place] = Label.GOOD if good else Label.BAD
-    return inherited
-
-
-def _continues_title(block: Block, articles: set[int]) -> bool:
-    return block.setting.article in articles and block.setting.block != "h1"
-
-
-def _nearest_decided(
-    blocks: Sequence[Block], labels: Sequence[Label], shared_depths: Sequence[int]
-) -> Iterator[tuple[bool, bool]]:
-    """For each block: whether the last decided one is good, and whether this is more text in that one's container."""
-    anchor, shared = None, 0
-    for block, label, depth in zip(blocks, labels, shared_depths):
-        shared, tag = min(shared, depth), block.setting.block
-        if anchor is None:
-            yield False, False
-        else:
-            yield True, shared >= anchor.depth - 1 and (tag in _TEXT_TAGS or tag == anchor.block)
-        if label in (Label.GOOD, Label.BAD):
-            anchor, shared = block.setting if label is Label.GOOD else None, block.setting.depth
