@@ -50,6 +50,11 @@ class ContextTree:
             counts_below[level] = self._counts[_find(self._grams, _last_bytes(self._grams[level], length))[0]]
         self._totals_below = np.add.reduceat(counts_below, starts)
 
+    def byte_entropy(self) -> float:
+        """The bits per byte that the learned texts take if each byte is coded by its frequency alone."""
+        counts = self._counts[: self._distinct[0]]
+        return float(np.average(np.log2(counts.sum() / counts), weights=counts))
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that coding the last byte of each gram takes, escapes included."""
         bits = np.zeros(len(grams))

@@ -1,13 +1,11 @@
 """Telling a text's language by which language's statistics compress it best.
 
-Spark counts byte grams over all labelled texts. The counts are frozen into one context tree per language, and every
-whole text is charged its exact code length under each tree.
+Spark counts byte grams over a seeded sample of the labelled texts. All the counts are frozen into one context tree per
+language, and every whole text is charged its exact code length under each tree.
 """
 
-from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -18,18 +16,20 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import map_batches, map_texts, text_blocks, utf8, with_fields
 from shelfspark.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
-from shelfspark.operators.tables import unused_name
+from shelfspark.operators.skew import top_per_group
+from shelfspark.operators.tables import summarise, unused_name
 from shelfspark.storage.scratch import materialise
+from shelfspark.storage.sizes import broadcast_if_small
 
 UNDETERMINED = "und"
 # The most grams of all languages together that are sent to executors, at up to 48 bytes each.
 MAX_MODEL_GRAMS = 10_000_000
-# Grams are ranked in bands by their counts, with so many bands for each doubling.
-BANDS_PER_DOUBLING = 4
+# A familiar text may cost so many bits beyond its limit, which spares a short one with an unusual word or two.
+SPARE_BITS = 128
 # The most counts that a task combines before it hands them to the shuffle.
 COUNTS_PER_TASK = 1_000_000
 
-_PREDICTION = "lang_pred string, score double, bits_per_byte double"
+_PREDICTION = "lang_pred string, score double, bits_per_byte double, familiar boolean"
 
 
 @dataclass(frozen=True)
@@ -55,26 +55,30 @@ class LanguageModel:
 def learn_languages(
     labelled: DataFrame,
     order: int = 3,
-    grams_per_language: int = 100_000,
+    texts_per_language: int = 5000,
     *,
+    seed: int = 0,
     text_column: str = "text",
     language_column: str = "lang",
 ) -> LanguageModel:
-    """Count what follows each context of up to ``order`` bytes, over every whole text that has a language.
+    """Count what follows each context of up to ``order`` bytes, over whole texts that have a language.
 
-    Each language's tree holds all its single bytes and at most ``grams_per_language`` longer grams, the most frequent
-    ones. That bounds the model whatever the size of the corpus; rarer grams are coded through escapes. Rows with a null
-    language or a null or empty text teach nothing, and a repeated row counts each time.
+    A language is learned from at most ``texts_per_language`` distinct texts, those with the smallest seeded hash, so
+    the sample does not depend on how rows are partitioned. Every gram of these texts is kept. Rows with a null language
+    or a null or empty text teach nothing, a repeated text counts once, and an empty table gives no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be between 0 and {MAX_ORDER}")
     texts = labelled.select(F.col(language_column).cast("string").alias("language"), utf8(text_column).alias("text"))
-    partial = map_batches(texts.dropna(), lambda rows: _count_grams(rows, order), "language string, gram long, n long")
+    sample = _drawn(texts.where("language IS NOT NULL AND length(text) > 0"), texts_per_language, seed)
+    partial = map_batches(sample, lambda rows: _count_grams(rows, order), "language string, gram long, n long")
     longest = partial.groupBy("language", "gram").agg(F.sum("n").alias("n"))
     leads = F.lit([1 << 8 * length for length in range(1, order + 2)]).cast("array<bigint>")
     endings = longest.withColumn("lead", F.explode(leads)).where("gram >= lead")
     counts = endings.groupBy("language", F.expr("gram % lead + lead AS gram")).agg(F.sum("n").alias("n"))
-    kept = _most_frequent(materialise(counts, "gram-counts"), grams_per_language)
+    kept = counts.limit(MAX_MODEL_GRAMS + 1).toArrow()
+    if len(kept) > MAX_MODEL_GRAMS:
+        raise ValueError(f"the model would hold over {MAX_MODEL_GRAMS} grams; lower the order or texts_per_language")
     trees = {}
     for language in sorted(kept["language"].unique().to_pylist()):
         own = kept.filter(pc.equal(kept["language"], language))
@@ -83,11 +87,15 @@ def learn_languages(
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
-    """Add ``lang_pred``, the language with the shortest code, with its ``score`` and its ``bits_per_byte``.
+    """Add ``lang_pred``, the language with the shortest code, its ``score`` and ``bits_per_byte``, and ``familiar``.
 
-    The score is that language's probability among those learned, if all are equally likely beforehand. Many bits per
-    byte show a text in none of them. Ties go to the first language by name. A text that is null or has no letter, and
-    any text if nothing was learned, gets ``und``, score 0 and null bits.
+    The score is that language's probability among those learned, if all are equally likely beforehand, so it can be
+    high for a text in none of them. Such a text is not familiar: the language's contexts are of no help with it, and it
+    costs more than the language's own texts would cost without any context.
+
+    Ties go to the first language by name. A text that is null or has no letter, and any text if nothing was learned,
+    gets ``und``, score 0 and null bits. Every row gives one row, and an empty table none. A very long text is scored
+    whole, at about thirty times its size in memory.
     """
     return with_fields(documents, _prediction(model, text_column))
 
@@ -100,34 +108,19 @@ def keep_identified(
     *,
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents, unchanged, that are in one of ``languages`` (any learned one by default) with ``min_score``."""
+    """The documents, unchanged, that are familiar in one of ``languages`` (by default, any) with ``min_score``."""
     name = unused_name(documents, "prediction")
     wanted = sorted(set(model.trees if languages is None else languages) - {UNDETERMINED})
-    accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score)
+    accepted = F.col(name)["lang_pred"].isin(wanted) & (F.col(name)["score"] >= min_score) & F.col(name)["familiar"]
     return documents.withColumn(name, _prediction(model, text_column)).where(accepted).drop(name)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """Each language's single bytes, and as many whole bands of its longer grams as fit into ``limit``.
-
-    A gram is never more frequent than its ending, so the ending of every kept gram is kept too.
-    """
-    banded = counts.selectExpr("*", f"floor({BANDS_PER_DOUBLING} * log2(n)) AS band", "gram < 512 AS single")
-    bands = _bounded(banded.groupBy("language", "band").agg(F.count_if(~F.col("single")).alias("grams")))
-    taken, lowest = Counter[str](), {}
-    for band in bands.sort_by([("band", "descending")]).to_pylist():
-        taken[band["language"]] += band["grams"]
-        if taken[band["language"]] <= limit:
-            lowest[band["language"]] = band["band"]
-    floors = F.create_map(*map(F.lit, chain(*lowest.items()))).cast("map<string, bigint>")
-    return _bounded(banded.where(F.col("single") | (F.col("band") >= floors[F.col("language")])))
-
-
-def _bounded(rows: DataFrame) -> pa.Table:
-    table = rows.limit(MAX_MODEL_GRAMS + 1).toArrow()
-    if len(table) > MAX_MODEL_GRAMS:
-        raise ValueError(f"the model would hold over {MAX_MODEL_GRAMS} grams; lower grams_per_language")
-    return table
+def _drawn(texts: DataFrame, count: int, seed: int) -> DataFrame:
+    """Each language's ``count`` distinct texts with the smallest hashes. Of the others, only hashes are shuffled."""
+    hashed = texts.selectExpr("*", f"xxhash64({seed:d}L, text) AS draw")
+    draws = top_per_group(summarise(hashed, "language", "draw"), "language", [F.col("draw")], count, unique_key="draw")
+    limits = materialise(summarise(draws, "language", last="max(draw)"), "language-sample")
+    return hashed.join(broadcast_if_small(limits), "language").where("draw <= last").select(texts.columns).distinct()
 
 
 def _prediction(model: LanguageModel, text_column: str) -> Column:
@@ -141,10 +134,13 @@ def _predict(model: LanguageModel, texts: Sequence[bytes]) -> dict[str, Any]:
     bits = model.code_lengths(texts) if model.trees else np.zeros((1, len(texts)))
     shortest = bits.min(axis=0)
     names = np.array([*model.trees, UNDETERMINED], object)
+    limits = np.array([*(tree.byte_entropy() for tree in model.trees.values()), 0])
+    best = np.where(unknown, -1, bits.argmin(axis=0))
     return {
-        "lang_pred": names[np.where(unknown, -1, bits.argmin(axis=0))],
+        "lang_pred": names[best],
         "score": np.where(unknown, 0.0, 1 / np.exp2(shortest - bits).sum(axis=0)),
         "bits_per_byte": pa.array(shortest / np.maximum(lengths, 1), mask=unknown),
+        "familiar": ~unknown & (shortest <= limits[best] * lengths + SPARE_BITS),
     }
 
 

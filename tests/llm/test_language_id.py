@@ -1,8 +1,11 @@
 """Language identification: exact code lengths, and accuracy on documents that were held out."""
 
+import base64
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -56,15 +59,26 @@ def test_code_lengths_equal_those_of_a_plain_coder(spark, monkeypatch, order):
     texts = [text.encode() for text in ("then the mat", "", "a", "die Maße", "\0\0 中", "the Katze sat auf", "")]
     assert list(learned.trees) == ["de", "en"]
     for language, found in zip(learned.trees, learned.code_lengths(texts)):
-        lessons = [text.encode() for _, text, label in LESSONS if label == language]
+        lessons = [text.encode() for _, text, label in set(LESSONS) if label == language]
         assert found == pytest.approx([plain_code_length(lessons, text, order) for text in texts])
 
 
-@pytest.mark.parametrize("grams", [1, 25, 100_000])
-def test_the_chances_of_all_next_bytes_add_up_to_one_however_small_the_tree(spark, grams):
-    learned = learn_languages(frame(spark, "documents", LESSONS), grams_per_language=grams)
+def test_a_language_learns_all_grams_of_a_sample_that_only_the_seed_decides(spark):
+    texts = [f"text number {number} of {number * number}".encode() for number in range(8)]
+    table = frame(spark, "documents", [(1, text.decode(), "en") for text in [*texts, *[texts[0]] * 20]])
+
+    def lessons_of(documents, seed: int) -> list[tuple]:
+        (found,) = learn_languages(documents, texts_per_language=3, seed=seed).code_lengths(texts)
+        costs = {some: [plain_code_length(some, text, 3) for text in texts] for some in combinations(texts, 3)}
+        return [some for some, expected in costs.items() if found == pytest.approx(expected)]
+
+    first = lessons_of(table.coalesce(1), 1)
+    assert len(first) == 1 and first == lessons_of(table.repartition(5), 1) != lessons_of(table, 2)
+
+
+def test_the_chances_of_all_next_bytes_add_up_to_one(model):
     for context in (b"", b"t", b"on the", b"die ", b"\xff\x00z"):
-        bits = learned.code_lengths([context + bytes([byte]) for byte in range(256)]) - learned.code_lengths([context])
+        bits = model.code_lengths([context + bytes([byte]) for byte in range(256)]) - model.code_lengths([context])
         assert np.exp2(-bits).sum(axis=1) == pytest.approx(1)
 
 
@@ -99,7 +113,7 @@ def test_without_labels_everything_is_undetermined(spark):
 
 def test_an_oversized_model_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_MODEL_GRAMS", 10)
-    with pytest.raises(ValueError, match="grams_per_language"):
+    with pytest.raises(ValueError, match="texts_per_language"):
         learn_languages(frame(spark, "documents", LESSONS))
 
 
@@ -111,3 +125,18 @@ def test_held_out_documents_are_identified_without_their_labels(spark, data_root
     predicted = dict(rows(report.where("held_out"), "doc_id", "lang_pred"))
     assert predicted.keys() == truth.keys() and set(values(report, "lang_pred")) == set(truth.values())
     assert sum(predicted[id] == truth[id] for id in truth) >= 0.99 * len(truth)
+
+
+def test_texts_in_no_learned_language_go_and_clean_held_out_ones_stay(spark, data_root):
+    documents = read_rows(data_root / "sf0.01", "documents")
+    learned = learn_languages(frame(spark, "documents", documents[::2]))
+    junk = {id for id, quality, _ in read_rows(data_root / "sf0.01", "labels") if not quality}
+    clean = [row[:2] for row in documents[1::2] if row[0] not in junk]
+    foreign = [
+        "Река поднялась ночью и к утру дошла до ступеней старой мельницы.",
+        "河水在夜里上涨，到了早晨已经漫到老磨坊的台阶。",
+        "Joki nousi yöllä, ja aamuun mennessä se oli yltänyt vanhan myllyn portaille.",
+        base64.b64encode(random.Random(1).randbytes(90)).decode(),
+    ]
+    kept = values(keep_identified(frame(spark, "documents", [*clean, *enumerate(foreign, -9)]), learned), "doc_id")
+    assert min(kept) >= 0 and len(kept) >= 0.99 * len(clean)
