@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns that they were given. A stage's result is written as Parquet to the shared folder and read again, so a lost
-executor never costs an earlier stage. An empty table passes through every stage as an empty table.
+executor never costs an earlier stage. An empty table passes through every stage as an empty table, and a very long
+text is handled whole.
 """
 
 from collections.abc import Callable
@@ -16,15 +17,17 @@ from shelfspark.llm.mixing import mix_sources
 from shelfspark.llm.near_dedup import Likeness, drop_near_duplicates
 from shelfspark.llm.queries import USUAL_MIX, read_table, usual_vocabulary
 from shelfspark.llm.substring_dedup import remove_repeated_passages
-from shelfspark.storage.scratch import materialise
+from shelfspark.storage.files import working_folder
+from shelfspark.storage.scratch import materialise, shared_folder
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from all labelled documents, and keep the documents that are clearly in one of them.
+    """Learn the languages from the labelled documents, and keep the documents that are clearly in one of them.
 
-    Null texts and texts without a letter go. A document needs no label to stay, but if none has one, none stays.
+    Null texts, texts without a letter and texts in other languages go; repeated rows stay or go together. A document
+    needs no label to stay, but if none has one, none stays.
     """
     return keep_identified(docs, learn_languages(docs), min_score=0.65)
 
@@ -76,11 +79,14 @@ STAGES: list[tuple[str, Stage]] = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training data made from the table ``documents`` in the folder ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
-    return docs
+    """The training data made from the table ``documents`` in the folder ``sf_dir``. Only it outlasts the run."""
+    docs, (*earlier_stages, (last_name, last_stage)) = read_table(spark, sf_dir, "documents"), STAGES
+    with working_folder(spark, shared_folder(spark)) as folder:
+        for name, stage in earlier_stages:
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{folder}/{name}")
+            docs = spark.read.schema(kept.schema).parquet(f"{folder}/{name}")
+        return materialise(last_stage(spark, docs, sf_dir), last_name)
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:

@@ -51,7 +51,8 @@ def encode_texts(
     """Add ``token_ids``, the tokens of each whole text; a null or empty text has none.
 
     The text of a special token becomes that token, and none is added. With ``round_trip``, the ids are also decoded
-    again in the same pass, into the column ``decoded``.
+    again in the same pass, into the column ``decoded``. Every row gives one row, and an empty table none. Of a very
+    long text, only the text itself and its ids are held whole.
     """
     encoder, decoder = Encoder(vocabulary), Decoder(vocabulary)
 

@@ -60,7 +60,8 @@ def measure_repetition(documents: DataFrame, lengths: Sequence[int], *, text_col
 def judge_quality(documents: DataFrame, rules: QualityRules | None = None, *, text_column: str = "text") -> DataFrame:
     """Add the counts of :func:`measure_repetition`, the names of the ``failed_rules``, and ``kept`` if there are none.
 
-    Each row is judged alone. A null or empty text fails ``too_short``.
+    Each row is judged alone, and an empty table gives no rows. A null or empty text fails ``too_short``. A very long
+    text is measured whole, at about twenty times its size in memory.
     """
     rules = rules or QualityRules()
 

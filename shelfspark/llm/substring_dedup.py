@@ -51,7 +51,8 @@ def remove_repeated_passages(
     ``kept_text``, in which the kept words have their original spacing. Windows are judged on the input.
 
     A null text stays null, and texts shorter than a window stay whole. Repeats within one text, or between rows that
-    share an id, are not removed. A row without an id neither loses words nor causes others to.
+    share an id, are not removed. A row without an id neither loses words nor causes others to. An empty table gives no
+    rows. A very long text is handled whole, at about twenty times its size in memory.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

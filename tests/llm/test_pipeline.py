@@ -1,12 +1,15 @@
 """The pipeline from documents to tokens, stage by stage on planted cases."""
 
 from collections import Counter
+from unittest.mock import Mock
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfspark.storage import files
 from shelfspark.storage.scratch import materialise
-from tests.llm.support import ODD_TEXTS, frame, read_rows, words_of, write_table
+from tests.llm.support import ODD_TEXTS, frame, fresh_words, read_rows, words_of, write_table
 from tests.support import rows, values
 
 
@@ -21,6 +24,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, da
         (101, clean[0][1] + " more", None, None),
         (102, " ".join(own + passage), None, None),
         (103, " ".join(passage), "en", None),
+        (104, "Река поднялась ночью и к утру дошла до ступеней старой мельницы."),
         clean[2],
         *((200 + number, text) for number, text in enumerate(ODD_TEXTS[:4])),
         (),
@@ -43,5 +47,31 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, da
     assert after["bpe"].where("NOT round_trips OR n_tokens <> size(token_ids) OR n_tokens < 100").isEmpty()
 
 
-def test_an_empty_table_gives_no_training_data(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [4, 5, 5, 6]),
+        ("near_dedup", [None, 1, 2, 3, 4, 5]),
+        ("substring_dedup", [None, 1, 2, 3, 4, 5, 5]),
+        ("mixing", None),
+        ("bpe", [None, 1, 2, 3, 4, 5, 5, 6]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_very_long_and_repeated_rows(spark, name, kept):
+    long, short = " ".join(fresh_words(100_000, 1)), " ".join(fresh_words(60, 2))
+    texts = {None: None, 1: None, 2: "", 3: " \n", 4: long, 5: short, 6: long}
+    documents = [(id, texts[id], "en", "web", None) for id in [*texts, 5]]
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, "documents", documents), "")
+    found = rows(result)
+    if name == "mixing":
+        assert sum(text == long for _, text, *_ in found) == 3
+    else:
+        assert [id for id, *_ in found] == kept
+    assert all(row[-1] for row in found) if name == "bpe" else set(found) <= set(documents)
+
+
+def test_an_empty_table_gives_no_training_data_and_leaves_no_stage_behind(spark, tmp_path, monkeypatch):
+    stages = [(name, Mock(wraps=stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     assert corpus_pipeline.run(spark, write_table(tmp_path, "documents", [])).isEmpty()
+    assert [files.exists(spark, stage.call_args.args[1].inputFiles()[0]) for _, stage in stages] == [True, *[False] * 4]

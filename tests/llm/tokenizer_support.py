@@ -14,8 +14,8 @@ TRICKY_PARTS = [
     *"a b e s t the ing Z 1 23 . , ! ' 's 'll 're - ; < | <| |> <|endoftext|> <|startoftext|> <s> <0x41> </w>".split(),
     *[" "] * 12,
     *["  ", "\n", "\n\n", "\r\n", "\t", "\x00", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "\ufeff"],
-    *["é", "\u0301", "\u0323", "\u0338", "\u0344", "İ", "Σ", "ß", "ﬁ", "\u212b", "\u0958", "\u1100", "\u1161", "\u11a8"],
-    *["中", "文", "。", "😀", "ж", "٣", "²", "\ufffd"],
+    *["é", "\u0301", "\u0323", "\u0338", "\u0344", "İ", "Σ", "ß", "ﬁ", "\u212b", "\u0958"],
+    *["\u1100", "\u1161", "\u11a8", "中", "文", "。", "😀", "ж", "٣", "²", "\ufffd"],
 ]
 
 
