@@ -1,37 +1,43 @@
 """Exact top-k inner products by the three-phase uniform threshold method (Cao and Wang, 2004).
 
 A vector is cut into slices, so each query has one list of partial scores per slice, and a row's score is their sum.
+Rows are kept in descending order of length, since a product is at most that of the lengths.
 
-1. Every task scores the heads of its local lists in full. The k-th best of all these is a safe *cutoff*.
-2. The cutoffs are broadcast. A row that reaches its cutoff has at least an equal share of it in some list, so tasks
-   collect only the entries above that uniform threshold, and discard rows whose upper bound falls short.
-3. The partial scores that the remaining rows lack are resolved exactly, and Spark ranks what reaches the cutoff.
+1. Every shard scores only its longest rows. The k-th best of all these local lists is a safe *cutoff*.
+2. The cutoffs go to all shards. A row that reaches its cutoff has at least an equal share of it in some list, so shards
+   collect the entries above that uniform threshold. Rows and slices that are too short for it are not scored at all.
+3. Rows whose upper bound falls short are discarded, and the partial scores that the others lack are resolved exactly.
 
-All slices of a row are stored together, so the last two phases share one pass and no vector is shuffled.
+Blocks of queries meet shards of rows in cells of bounded size, and no vector passes through Spark's driver.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from shelfspark.storage.scratch import materialise_measured, scratch_path
+from shelfspark.storage.scratch import materialise, materialise_measured
+from shelfspark.storage.sizes import broadcast_if_small
 
-# Queries are broadcast in blocks of about so many components, at eight bytes each.
+# A block of queries, and a shard of rows, has about so many components at most, at eight bytes each.
 COMPONENTS_PER_BLOCK = 4_000_000
 # A task scores so many queries against so many rows at a time.
 TILE_QUERIES = 256
 TILE_ROWS = 2048
+# The first phase scores this share of each shard.
+HEAD_SHARE = 1 / 16
 
 _LARGEST_SCORE = 2**63 - 1
 _EXACT_IN_DOUBLES = 2**53
+# Lengths are computed in doubles, so they are taken to be longer by far more than any rounding error.
+_LENGTH_MARGIN = 1 + 1e-6
 _COMPONENTS_RESOLVED_AT_ONCE = 1 << 20
-_RESULT = "query_id bigint, rank int, vec_id bigint, score bigint"
+_ENTRY = ("query", "query_id", "vec_id", "score")
 
 
 class _Tile(NamedTuple):
@@ -43,11 +49,21 @@ class _Tile(NamedTuple):
     cutoffs: np.ndarray
 
 
+class _Parts(NamedTuple):
+    """Stored vectors with a unique ``number`` each, and the ``count`` of blocks or shards that they are dealt into."""
+
+    vectors: DataFrame
+    count: int
+
+
 Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def quantise(vector: Column | str, scale: int = 1024) -> Column:
-    """Each component ``x`` as the integer ``floor(scale * x)``; null if any component is null or not finite."""
+    """Each component ``x`` as the integer ``floor(scale * x)``; null if any component is null or not finite.
+
+    A component beyond the range of 64 bits becomes the nearest end of that range.
+    """
     finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -58,23 +74,26 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, *
     Both tables have an integer ``vec_id`` and a ``vector`` of integers; other columns are ignored. Ties go to the
     smaller id, and candidates with the query's own id are left out. A row with a null id, vector or component takes no
     part, nor does a pair whose score exceeds 64 bits. A shorter vector is padded with zeros. A repeated candidate is
-    ranked each time, and a repeated query is answered once.
+    ranked each time, and a repeated query is answered once. If either table is empty, so is the result.
     """
     if k < 1 or slices < 1:
         raise ValueError("k and the number of slices must be positive")
-    spark, candidates = queries.sparkSession, _usable(candidates)
-    queries, size = materialise_measured(_usable(queries).distinct(), "queries", components="sum(size(vector) + 2)")
-    blocks = math.ceil((size["components"] or 1) / COMPONENTS_PER_BLOCK)
-    path = scratch_path(spark, "top-k")
-    for number in range(blocks):
-        block = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)) == number).toArrow()
-        cutoffs = np.full(len(block), -_LARGEST_SCORE)
-        heads = _ranked(candidates, block, cutoffs, lambda tile: _list_heads(tile, k), k, slices)
-        last = heads.where(F.col("rank") == k).select("query", "score").toArrow()
-        cutoffs[last["query"].to_numpy()] = last["score"].to_numpy()
-        best = _ranked(candidates, block, cutoffs, _above_threshold, k, slices)
-        best.select("query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
-    return spark.read.schema(_RESULT).parquet(path)
+    blocks = _in_parts(_usable(queries).distinct(), 1)
+    shards = _in_parts(_usable(candidates), queries.sparkSession.sparkContext.defaultParallelism // blocks.count or 1)
+
+    def local_heads(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _best_entries(block, shard[: max(math.ceil(HEAD_SHARE * len(shard)), k + 1)], _all_scores, k, slices)
+
+    def above_cutoffs(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _best_entries(block, shard, _above_threshold, k, slices)
+
+    unbounded = blocks.vectors.withColumn("cutoff", F.lit(-_LARGEST_SCORE))
+    heads = _ranked(blocks._replace(vectors=unbounded), shards, local_heads, k)
+    cutoffs = materialise(heads.where(F.col("rank") == k).selectExpr("query AS number", "score AS cutoff"), "cutoffs")
+    bounded = blocks.vectors.join(broadcast_if_small(cutoffs), "number", "left")
+    bounded = bounded.withColumn("cutoff", F.coalesce("cutoff", F.lit(-_LARGEST_SCORE)))
+    best = _ranked(blocks._replace(vectors=bounded), shards, above_cutoffs, k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -82,60 +101,91 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _ranked(
-    candidates: DataFrame, block: pa.Table, cutoffs: np.ndarray, phase: Callable[[_Tile], Entries], k: int, slices: int
-) -> DataFrame:
-    """The ``k`` best entries per query among those that ``phase`` finds in all tiles."""
-    shared = candidates.sparkSession.sparkContext.broadcast(block.append_column("cutoff", [cutoffs]).combine_chunks())
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = shared.value.to_batches(TILE_QUERIES) if len(shared.value) else []
-        best = [np.empty((3, 0), np.int64)] * len(groups)
-        for batch in batches:
-            for rows in pa.table(batch).to_batches(TILE_ROWS):
-                for number, group in enumerate(groups):
-                    query, row, score = phase(_tile(group, rows, slices))
-                    fits = np.abs(score) <= _LARGEST_SCORE
-                    found = [query[fits], rows["vec_id"].to_numpy()[row[fits]], score[fits].astype(np.int64)]
-                    best[number] = _first_per_query(np.hstack([best[number], found]), k)
-        for number, (group, (query, vec_id, score)) in enumerate(zip(groups, best)):
-            query_id = group["vec_id"].to_numpy()[query]
-            yield pa.record_batch([query + number * TILE_QUERIES, query_id, vec_id, score], names=names)
-
-    names = ["query", "query_id", "vec_id", "score"]
-    local = candidates.mapInArrow(scan, ", ".join(f"{name} bigint" for name in names))
+def _in_parts(vectors: DataFrame, fewest: int) -> _Parts:
+    numbered = vectors.withColumn("number", F.monotonically_increasing_id())
+    stored, size = materialise_measured(numbered, "vectors", components="coalesce(sum(size(vector) + 2), 0)")
+    return _Parts(stored, max(math.ceil(size["components"] / COMPONENTS_PER_BLOCK), fewest))
+
+
+def _ranked(blocks: _Parts, shards: _Parts, phase: Callable[[pa.Table, pa.Table], pa.Table], k: int) -> DataFrame:
+    """The ``k`` best entries per query among those that ``phase`` finds in all cells."""
+
+    def cells(own: _Parts, own_step: int, other: _Parts, other_step: int) -> GroupedData:
+        first = f"pmod(xxhash64(number), {own.count}) * {own_step}"
+        numbers = f"sequence({first}, {first} + {(other.count - 1) * other_step}, {other_step}L)"
+        return own.vectors.selectExpr("*", f"explode({numbers}) AS cell").repartition(tasks, "cell").groupBy("cell")
+
+    def in_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return phase(block.combine_chunks(), _longest_first(shard))
+
+    tasks = min(blocks.count * shards.count, int(blocks.vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    paired = cells(blocks, shards.count, shards, 1).cogroup(cells(shards, 1, blocks, shards.count))
+    local = paired.applyInArrow(in_cell, ", ".join(f"{name} bigint" for name in _ENTRY))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return local.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _list_heads(tile: _Tile, k: int) -> Entries:
-    """The rows among the first ``k`` of any of a query's lists, with their full scores."""
-    heads, depth = np.zeros_like(tile.allowed), min(k, tile.allowed.shape[1])
-    for queries, rows in zip(tile.queries, tile.rows):
-        partial = np.where(tile.allowed, _integers(queries @ rows.T), -_LARGEST_SCORE)
-        np.put_along_axis(heads, np.argpartition(partial, -depth, axis=1)[:, -depth:], True, axis=1)
-    query, row = np.nonzero(heads & tile.allowed)
-    return query, row, sum(_resolve(queries, rows, query, row) for queries, rows in zip(tile.queries, tile.rows))
+def _longest_first(rows: pa.Table) -> pa.Table:
+    components = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64)
+    squares = np.bincount(pc.list_parent_indices(rows["vector"]).to_numpy(), components**2, len(rows))
+    return rows.take(np.argsort(-squares))
+
+
+def _best_entries(block: pa.Table, shard: pa.Table, find: Callable[[_Tile], Entries], k: int, slices: int) -> pa.Table:
+    """The ``k`` best per query of the entries that ``find`` gives for a cell's tiles."""
+    found = [np.empty((len(_ENTRY), 0), np.int64)]
+    for queries in filter(len, block.to_batches(TILE_QUERIES)):
+        best, cutoffs = np.empty((3, 0), np.int64), queries["cutoff"].to_numpy().copy()
+        for rows in filter(len, shard.to_batches(TILE_ROWS)):
+            query, row, score = find(_tile(queries, rows, cutoffs, slices))
+            fits = np.abs(score) <= _LARGEST_SCORE
+            entries = [query[fits], rows["vec_id"].to_numpy()[row[fits]], score[fits].astype(np.int64)]
+            best, places = _first_per_query(np.hstack([best, entries]), k)
+            # A shard that has found k entries can raise the cutoff for the rest of its rows.
+            cutoffs[best[0, places == k]] = best[2, places == k]
+        found.append([queries["number"].to_numpy()[best[0]], queries["vec_id"].to_numpy()[best[0]], *best[1:]])
+    return pa.table(list(np.hstack(found)), _ENTRY)
+
+
+def _all_scores(tile: _Tile) -> Entries:
+    """The rows that reach their query's cutoff, found by scoring them all."""
+    scores = sum(map(_products, tile.queries, tile.rows))
+    query, row = np.nonzero(tile.allowed & (scores >= tile.cutoffs[:, None]))
+    return query, row, scores[query, row]
 
 
 def _above_threshold(tile: _Tile) -> Entries:
-    """The rows that reach their query's cutoff, with their full scores."""
+    """The rows that reach their query's cutoff, found by the second and the third phase."""
     threshold = -(-tile.cutoffs // len(tile.queries))
-    seen, known = [], 0
+    hopeful = _long_enough(np.hstack(tile.queries), np.hstack(tile.rows), tile.cutoffs)
+    lists, upper_bounds, collected = [], 0, False
     for queries, rows in zip(tile.queries, tile.rows):
-        partial = _integers(queries @ rows.T)
-        seen.append(tile.allowed & (partial >= threshold[:, None]))
-        known = known + np.where(seen[-1], partial, 0)
-    query, row = np.nonzero(np.logical_or.reduce(seen))
-    missing, score = np.array([~flags[query, row] for flags in seen]), known[query, row]
-    possible = score + missing.sum(axis=0) * (threshold[query] - 1) >= tile.cutoffs[query]
-    query, row, score = query[possible], row[possible], score[possible]
-    for queries, rows, lacking in zip(tile.queries, tile.rows, missing[:, possible]):
-        score[lacking] += _resolve(queries, rows, query[lacking], row[lacking])
+        listed = hopeful & _long_enough(queries, rows, threshold)
+        # An entry that is not on the list lies below the threshold.
+        scores = _products(queries, rows[listed])
+        partial = np.repeat(threshold[:, None] - 1, len(rows), axis=1).astype(scores.dtype)
+        partial[:, listed] = scores
+        upper_bounds, collected = upper_bounds + partial, collected | (partial >= threshold[:, None])
+        lists.append(listed)
+    query, row = np.nonzero(tile.allowed & collected & (upper_bounds >= tile.cutoffs[:, None]))
+    score = upper_bounds[query, row]
+    for queries, rows, listed in zip(tile.queries, tile.rows, lists):
+        lacking = ~listed[row]
+        score[lacking] += _resolve(queries, rows, query[lacking], row[lacking]) - (threshold[query[lacking]] - 1)
     reached = score >= tile.cutoffs[query]
     return query[reached], row[reached], score[reached]
 
 
+def _long_enough(queries: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Which rows could give some query the score that it wants, going by their lengths alone."""
+    query_lengths, row_lengths = (np.linalg.norm(side.astype(np.float64), axis=1) for side in (queries, rows))
+    return _LENGTH_MARGIN * row_lengths >= (wanted / np.maximum(query_lengths, 1)).min()
+
+
+def _products(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return _integers(queries @ rows.T)
+
+
 def _resolve(queries: np.ndarray, rows: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
     """One slice's partial scores of the listed pairs."""
     parts = len(query) * queries.shape[1] // _COMPONENTS_RESOLVED_AT_ONCE + 1
@@ -143,7 +193,7 @@ def _resolve(queries: np.ndarray, rows: np.ndarray, query: np.ndarray, row: np.n
     return _integers(np.concatenate([(queries[some] * rows[others]).sum(axis=1) for some, others in pairs]))
 
 
-def _tile(queries: pa.RecordBatch, rows: pa.RecordBatch, slices: int) -> _Tile:
+def _tile(queries: pa.RecordBatch, rows: pa.RecordBatch, cutoffs: np.ndarray, slices: int) -> _Tile:
     width = min(pc.max(side["vector"].value_lengths()).as_py() for side in (queries, rows))
     matrices = [_matrix(side["vector"], width) for side in (queries, rows)]
     largest = math.prod(max(int(matrix.max(initial=0)), -int(matrix.min(initial=0))) for matrix in matrices) * width
@@ -152,7 +202,7 @@ def _tile(queries: pa.RecordBatch, rows: pa.RecordBatch, slices: int) -> _Tile:
     return _Tile(
         *([part.astype(kind) for part in np.array_split(matrix, slices, axis=1)] for matrix in matrices),
         allowed=np.not_equal.outer(queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()),
-        cutoffs=queries["cutoff"].to_numpy(),
+        cutoffs=cutoffs,
     )
 
 
@@ -168,7 +218,9 @@ def _integers(scores: np.ndarray) -> np.ndarray:
     return scores if scores.dtype == object else scores.astype(np.int64)
 
 
-def _first_per_query(entries: np.ndarray, k: int) -> np.ndarray:
+def _first_per_query(entries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best ``k`` of each query's entries, and their places from 1."""
     query, vec_id, score = entries
     ordered = entries[:, np.lexsort((vec_id, -score, query))]
-    return ordered[:, np.arange(len(query)) - np.searchsorted(ordered[0], ordered[0]) < k]
+    places = np.arange(1, len(query) + 1) - np.searchsorted(ordered[0], ordered[0])
+    return ordered[:, places <= k], places[places <= k]

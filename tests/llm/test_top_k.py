@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 import pytest
 
 from shelfspark.llm import queries, top_k
@@ -50,6 +51,29 @@ def test_a_row_at_the_head_of_no_list_can_still_win(spark):
     assert rows(found) == [(0, 1, 3, 8)]
 
 
+def test_the_cutoff_spares_most_products_where_lengths_are_uneven(spark, monkeypatch):
+    chance, products, multiply = np.random.default_rng(1), spark.sparkContext.accumulator(0), top_k._products
+    vectors = chance.normal(size=(4000, 8)) * chance.lognormal(4, 1, (4000, 1))
+    candidates = list(enumerate(vectors.astype(int).tolist()))
+
+    def counted(queries, rows):
+        products.add(queries.size * len(rows))
+        return multiply(queries, rows)
+
+    monkeypatch.setattr(top_k, "_products", counted)
+    with monkeypatch.context() as nothing_collected:
+        for method in ("collect", "toArrow"):
+            nothing_collected.setattr(type(spark.range(1)), method, None)
+        found = top_inner_products(*(frame(spark, VECTORS, side) for side in (candidates[::100], candidates)), 5)
+    assert rows(found) == best_of_all_pairs(candidates[::100], candidates, 5)
+    assert 0 < products.value < 0.25 * 40 * vectors.size
+
+
+def test_a_component_beyond_64_bits_becomes_the_end_of_the_range(spark):
+    huge = frame(spark, "embeddings", [(1, [3e38, -3e38])]).select(top_k.quantise("embedding"))
+    assert rows(huge) == [([2**63 - 1, -(2**63)],)]
+
+
 def test_ties_among_a_third_of_all_rows_go_to_the_smallest_ids(spark):
     candidates = [(id, [9, 9] if id % 3 == 0 else [id % 7, -1]) for id in range(3000, 0, -1)]
     check(spark, [(3, [9, 9]), (2999, [0, 0])], candidates, 10)
