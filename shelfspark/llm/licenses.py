@@ -78,7 +78,7 @@ def scan_licenses(
     A license match that lies within a longer one is suppressed, as "general public license" is by "lesser general
     public license". Where matches still overlap, the earlier signature wins. ``phrases`` maps plain phrases to labels,
     and every place where one stands is reported, overlapping or not. A null or empty text has no words and empty lists.
-    Every row gives one row, and an empty table none. A very long text is scanned whole, at about ten times its size.
+    Every row gives one row, and an empty table none. A very long text is scanned whole, at some twenty times its size.
     """
     licenses = _Rules(read_signatures() if signatures is None else signatures)
     literals = _Rules([_literal(phrase, label) for phrase, label in (phrases or {}).items()])

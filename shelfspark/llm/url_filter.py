@@ -39,7 +39,7 @@ def judge_urls(
     ``rules`` has the columns ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the URL's
     path starts with the rule's. The longest rule wins, then the longer host, then ``block``. Where none fits, the rule
     is null and the verdict is ``default``. A rule without a path fits every path, one without a host or a verdict is
-    ignored, and repeated rules count once. Every input row gives one output row.
+    ignored, and repeated rules count once. Every row gives one row, and an empty table none.
     """
     url = F.coalesce(F.col(url_column).cast("string"), F.lit(""))
     host, path = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)

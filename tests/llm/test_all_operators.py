@@ -76,9 +76,24 @@ def test_extra_columns_change_nothing_and_pass_through(spark, name):
     assert found == [(*row, *["mine"] * len(WORKING_NAMES)) for row in rows(plain)]
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [near_dedup.near_duplicate_groups, lambda table: top_k.top_inner_products(table, table)],
+    ids=["groups", "search"],
+)
+def test_extra_columns_change_nothing_where_none_pass_through(spark, operator):
+    layout = "doc_id bigint, text string, vec_id bigint, vector array<bigint>"
+    table = frame(spark, layout, [(id, "a b " * (id // 2), id, [id, 2]) for id in range(6)])
+    extra = [*WORKING_NAMES, *"n_shingles component_id kept number query query_id cutoff cell rank score".split()]
+    crowded = table.withColumns({column: F.lit("mine") for column in extra})
+    found, expected = run_together(spark, lambda documents: rows(operator(documents)), [crowded, table])
+    assert found == expected != []
+
+
 def test_the_steps_inside_tasks_load_without_this_package():
     steps = [html_text.main_text, language_id._predict, near_dedup._confirm, repetition._measure]
     steps += [top_k._above_threshold, substring_dedup._cut_block, licenses._Rules(licenses.read_signatures())]
-    steps.append(bpe.Encoder(queries.usual_vocabulary()))
+    words = load_tokenizer(queries.tokenizer_file(queries.WORD_VOCABULARY_FILE))
+    steps += [bpe.Encoder(queries.usual_vocabulary()), token_counts.Splicer(words, token_counts.Chunking())]
     executor = "import pickle, sys; sys.modules['shelfspark'] = None; assert pickle.load(sys.stdin.buffer)[0]('a')"
     subprocess.run([sys.executable, "-c", executor], input=cloudpickle.dumps(steps), check=True)

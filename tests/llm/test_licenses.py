@@ -1,12 +1,15 @@
 """License scans: every signature can fire, and overlapping detections are resolved."""
 
+import random
+import re
+
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
 from shelfspark.llm import queries
-from shelfspark.llm.licenses import Detection, read_signatures, scan_licenses, suppress_overlaps
-from tests.llm.support import ODD_TEXTS, assert_matches_statement, numbered, write_table
+from shelfspark.llm.licenses import Detection, Signature, read_signatures, scan_licenses, suppress_overlaps
+from tests.llm.support import ODD_TEXTS, assert_matches_statement, numbered, read_rows, write_table
 from tests.support import rows, values
 
 NOTICES = {
@@ -29,6 +32,41 @@ NOTICES = {
 }
 
 
+def plain_scan(text: str | None, signatures: list[Signature]) -> tuple:
+    """A text's row of the report, from trying every rule without a gate and comparing the matches pair by pair."""
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda upper: upper[0].lower(), text or ""))
+    spaced = f" {' '.join(words)} "
+    base = [
+        (start, label)
+        for start in range(len(words))
+        for phrase, label in queries.LICENSE_PHRASES.items()
+        if words[start : start + len(phrase.split())] == phrase.split()
+    ]
+    matches = [
+        (priority, set(range(*match.span(1))))
+        for priority, rule in enumerate(signatures)
+        for match in re.finditer(f" (?=({rule.pattern}) )", spaced)
+    ]
+    kept = []
+    for priority, span in matches:
+        within = any(span < other or (span == other and rank < priority) for rank, other in matches)
+        if not within and all(span.isdisjoint(other) for _, other in kept):
+            kept.append((signatures[priority], span))
+    starts, labels = [start for start, _ in base], {label for _, label in base}
+    listed = [",".join(sorted(found)) for found in (labels, labels | {rule.label for rule, _ in kept})]
+    score = max((rule.confidence for rule, _ in kept), default=0.0)
+    return len(words), len(base), min(starts, default=None), max(starts, default=None), *listed, score
+
+
+def test_the_report_equals_a_plain_version(spark, data_root, tmp_path):
+    chance, signatures = random.Random(1), read_signatures()
+    scraps = [" ".join(notice.split()[cut]) for notice in NOTICES for cut in (slice(None), slice(2, None), slice(-1))]
+    texts = [*ODD_TEXTS, *(" ".join(chance.sample(scraps, 4)) for _ in range(150))]
+    texts += [text for _, text, *_ in read_rows(data_root / "sf0.001", "documents")]
+    report = queries.license_labels(spark, write_table(tmp_path, "documents", enumerate(texts)))
+    assert rows(report) == [(id, *plain_scan(text, signatures)) for id, text in enumerate(texts)]
+
+
 def test_notices_get_their_most_specific_label_and_ordinary_prose_none(spark):
     found = rows(scan_licenses(numbered(spark, NOTICES)), "doc_id", "licenses.label")
     assert dict(zip(NOTICES, (labels for _, labels in found))) == NOTICES

@@ -1,9 +1,12 @@
 """Repetition measures, against a version that compares the words themselves."""
 
 import random
+from collections import Counter
+
+import pytest
 
 from shelfspark.llm import queries
-from shelfspark.llm.repetition import judge_quality, measure_repetition
+from shelfspark.llm.repetition import QualityRules, judge_quality, measure_repetition
 from tests.llm.support import (
     ODD_TEXTS,
     assert_matches_statement,
@@ -25,6 +28,22 @@ def chars_in_earlier_ngrams(text: str | None, length: int) -> int:
     return sum(len(words[place]) for place in places)
 
 
+def plain_verdict(text: str | None) -> tuple:
+    """A text's row of the report, up to ``kept``."""
+    words, lines, rules = words_of(text), (text or "").split("\n"), QualityRules()
+    chars, symbols = sum(map(len, words)), sum(character in "#*$%&|<>" for character in text or "")
+    repeated_lines = [line for place, line in enumerate(lines) if words_of(line) and line in lines[:place]]
+    triples = list(zip(words, words[1:], words[2:]))
+    counts = Counter(triples)
+    repeats = len({start + step for start, triple in enumerate(triples) if counts[triple] > 1 for step in range(3)})
+    base_failed = len(words) < 50 or 100 * repeats > 50 * len(words)
+    limits = [(chars_in_earlier_ngrams(text, length), share) for length, share in rules.max_dup_ngram_shares.items()]
+    limits.append((len("".join(words_of(" ".join(repeated_lines)))), rules.max_dup_line_share))
+    varied = all(found <= max(share * chars, rules.tolerated_dup_chars) for found, share in limits)
+    kept = varied and not base_failed and symbols <= rules.max_symbols_per_word * len(words)
+    return len(words), chars, symbols, len(repeated_lines), repeats, base_failed, kept
+
+
 def tangled_texts() -> list[str | None]:
     chance = random.Random(5)
     texts = ["".join(chance.choices(["a ", "éé ", "#$ ", "a\n", "\n"], k=chance.randrange(150))) for _ in range(60)]
@@ -37,6 +56,12 @@ def test_coverage_is_measured_within_each_text(spark):
     assert found == [(id, [(n, chars_in_earlier_ngrams(text, n)) for n in lengths]) for id, text in enumerate(texts)]
 
 
+def test_the_report_equals_a_plain_version(spark, data_root, tmp_path):
+    texts = [*tangled_texts(), *(text for _, text, *_ in read_rows(data_root / "sf0.001", "documents"))]
+    report = queries.document_quality(spark, write_table(tmp_path, "documents", enumerate(texts)))
+    assert rows(report.drop("failed_rules")) == [(id, *plain_verdict(text)) for id, text in enumerate(texts)]
+
+
 def test_each_kind_of_repetition_fails_its_own_rule(spark):
     words = fresh_words(200_000, 1)
     texts = [
@@ -59,9 +84,10 @@ def test_each_kind_of_repetition_fails_its_own_rule(spark):
     ]
 
 
-def test_verdicts_agree_with_the_labels_of_documents_that_are_long_enough(spark, data_root):
-    labels = {id: bool(quality) for id, quality, _ in read_rows(data_root / "sf0.1", "labels")}
-    verdicts = rows(queries.document_quality(spark, str(data_root / "sf0.1")).where("n_words >= 50"), "doc_id", "kept")
+@pytest.mark.parametrize("size", ["sf0.1", "sf0.01"], ids=["used to set the limits", "held out"])
+def test_verdicts_agree_with_the_labels_of_documents_that_are_long_enough(spark, data_root, size):
+    labels = {id: bool(quality) for id, quality, _ in read_rows(data_root / size, "labels")}
+    verdicts = rows(queries.document_quality(spark, str(data_root / size)).where("n_words >= 50"), "doc_id", "kept")
     for good in (True, False):
         agreeing = [kept == good for id, kept in verdicts if labels.get(id) == good]
         assert sum(agreeing) >= 0.99 * len(agreeing)
