@@ -7,17 +7,19 @@ That rule is sequential, but all it needs is the point at which each term is *le
 
 1. One scan reduces each line to its own terms and its runs of digits. A join finds the terms that those mention.
 2. The lines are cut into stretches, which tasks read in order, side by side. A line is found related, is dropped, or
-   stays open because it hangs on an *origin*: a term that an earlier stretch may yet turn out to teach.
+   stays open because it hangs on *origins*: terms that an earlier stretch may yet turn out to teach.
 3. The origins sum up a stretch: given this term at its start, it teaches those. Pointer jumping composes the summaries,
-   so a chain through any number of stretches takes a logarithmic number of steps.
+   so a chain through any number of stretches is confirmed, or ruled out, in a logarithmic number of steps.
 4. The last two steps are repeated on the open lines until none can be related. A second scan fetches the text.
 
-A summary holds only the first way in which a term can be learned, which keeps it no larger than its stretch. A term
-that is learned in another way costs one more repetition. No list of terms is ever gathered in one place.
+Only the first open way to each term is composed, which keeps a summary no larger than its stretch. Where that way
+fails, the next repetition tries another; at worst, a repetition settles one stretch. No list of terms is ever gathered
+in one place.
 """
 
 import math
 from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -28,6 +30,7 @@ from shelfspark.operators.graph import find_roots
 from shelfspark.operators.sieve import join_listed
 from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import summarise, union_all
+from shelfspark.session import run_together
 from shelfspark.storage.scratch import materialise, materialise_measured
 from shelfspark.storage.sizes import broadcast_if_small, is_small, spread
 
@@ -45,8 +48,10 @@ _RESULT = ("seq", "log_path", "line")
 _RUNS = "array_join(array_distinct(regexp_extract_all(line, '[0-9a-f]{32,}|[0-9]+', 0)), ' ')"
 # A term's length, negated if it has letters. Terms of one shape are looked for with one pattern.
 _SHAPE = "length({0}) * if({0} RLIKE '[a-f]', -1, 1)"
-# What a term points to once it is certain to be learned. No term is empty.
-_LEARNED = "''"
+# Three origins are enough to tell whether a term has none, one or several besides itself.
+_KEPT_ORIGINS = 3
+# The root of a chain of terms that holds. No term is empty.
+_HOLDS = "''"
 
 
 def term_of_line(pattern: str) -> str:
@@ -131,42 +136,43 @@ def _stretch_count(lines: int) -> int:
 
 
 def _read_stretches(undecided: DataFrame, terms: DataFrame, count: int) -> DataFrame:
-    """One pass: the lines that are now found ``related``, and those that still might be, with their ``origin``.
+    """One pass: the lines that are now found ``related``, and those that still might be, with their ``origins``.
 
     ``terms`` says by when each term is ``learned`` for certain, and when an undecided line first has it ``offered``.
     """
     mentions = undecided.selectExpr("seq", "terms", "explode(mentions) AS term")
     possible = salted_join(mentions, broadcast_if_small(terms), "term", "inner", by="seq")
     stretches = possible.where("least(learned, offered) < seq").repartitionByRange(_stretch_count(count), "seq")
-    lines = summarise(
-        stretches, "seq", "terms", related="any(learned < seq) IS TRUE", sources="collect_list(struct(offered, term))"
-    )
+    sources = "collect_list(struct(term, least(offered, seq) AS offered))"
+    lines = summarise(stretches, "seq", "terms", related="any(learned < seq) IS TRUE", sources=sources)
     # Nothing comes before the first stretch, so none of its lines has to wait for another pass.
-    ordered = lines.sortWithinPartitions("seq").selectExpr(
-        *("seq", "terms", "sources.term AS mentions", "related", "array_min(sources).term AS origin"),
-        "if(spark_partition_id() = 0, seq, array_min(sources).offered) AS offered",
-    )
-    return ordered.mapInArrow(_read_stretch, ordered.withColumnRenamed("offered", "needed_by").schema)
+    offered = "if(spark_partition_id() = 0, array_repeat(seq, size(sources)), sources.offered) AS offered"
+    kept = "seq", "terms", "sources.term AS mentions", "related"
+    origins = f"cast(NULL AS array<struct<origin: string, needed_by: {dict(lines.dtypes)['seq']}>>) AS origins"
+    ordered = lines.sortWithinPartitions("seq").selectExpr(*kept, offered)
+    return ordered.mapInArrow(_read_stretch, lines.selectExpr(*kept, origins).schema)
 
 
 def _read_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Follow the chains within one stretch. An open line is related if its origin is learned before ``needed_by``."""
-    start, known, origins = None, set(), {}
+    """Follow the chains within one stretch. An open line is related if an origin is learned before ``needed_by``."""
+    start, known, origins_of = None, set(), {}
     for batch in batches:
-        outcomes = []
-        for seq, terms, mentions, related, oldest, offered in zip(*batch.to_pydict().values()):
-            start = seq if start is None else start
-            if related or not known.isdisjoint(mentions):
+        verdicts, kept_origins = [], []
+        for seq, terms, mentions, related, offered in zip(*batch.to_pydict().values()):
+            start, related, origins = seq if start is None else start, related or not known.isdisjoint(mentions), {}
+            if related:
                 known.update(terms)
-                outcomes.append((True, None, None))
-                continue
-            inherited = (origins[term] for term in mentions if term in origins)
-            outcomes.append((False, oldest, seq) if offered < start else next(inherited, (None, None, None)))
-            if outcomes[-1][0] is not None:
-                origins.update({term: outcomes[-1] for term in terms if term not in origins})
-        for place, (name, values) in enumerate(zip(("related", "origin", "needed_by"), zip(*outcomes)), 3):
-            batch = batch.set_column(place, name, pa.array(values, batch[place].type))
-        yield batch.filter(batch["related"].is_valid())
+            else:
+                for term, first_offer in zip(mentions, offered):
+                    origins |= origins_of.get(term, {}) | ({term: seq} if first_offer < start else {})
+            for term in terms if origins else ():
+                origins_of[term] = dict(islice((origins_of.get(term, {}) | origins).items(), _KEPT_ORIGINS))
+            verdicts.append(related if related or origins else None)
+            kept_origins.append(list(islice(origins.items(), _KEPT_ORIGINS)))
+        origin = pa.struct({"origin": pa.string(), "needed_by": batch["seq"].type})
+        found = [pa.array(verdicts, pa.bool_()), pa.array(kept_origins, pa.list_(origin))]
+        outcomes = pa.record_batch([*batch.columns[:3], *found], [*batch.schema.names[:4], "origins"])
+        yield outcomes.filter(outcomes["related"].is_valid())
 
 
 def _leads_further(outcomes: DataFrame) -> bool:
@@ -178,19 +184,39 @@ def _leads_further(outcomes: DataFrame) -> bool:
 
 
 def _composed(terms: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The terms after a pass, with all that follows from chaining the summaries of its stretches."""
-    offers = outcomes.selectExpr(
-        "explode(terms) AS term",
-        "if(related, seq, NULL) AS learned",
-        "if(related, NULL, struct(seq AS offered, origin, needed_by)) AS offer",
-    )
-    both = offers.unionByName(terms.where("learned IS NOT NULL").select("term", "learned"), allowMissingColumns=True)
-    firsts = summarise(both, "term", learned="min(learned)", offer="min(offer)").select("term", "learned", "offer.*")
-    firsts = materialise(firsts, "trace-summaries")
-    origins = broadcast_if_small(firsts.selectExpr("term AS origin", "learned", "offered"))
-    waiting = firsts.where("origin IS NOT NULL").select("term", "origin", "needed_by")
-    links = salted_join(waiting, origins, "origin", "inner", by="term").where("least(learned, offered) < needed_by")
-    links = links.selectExpr("term AS node", f"if(learned < needed_by, {_LEARNED}, origin) AS parent")
-    roots = find_roots(links).selectExpr("node AS term", "root")
-    learned = f"least(learned, if(root = {_LEARNED}, offered, NULL)) AS learned"
-    return materialise(firsts.join(roots, "term", "left").selectExpr("term", learned, "offered"), "trace-terms")
+    """The terms after a pass, with all that follows from chaining the summaries of its stretches.
+
+    A term is learned at its first offer if the chain of first offers behind it starts from a term learned in time. It
+    is never learned if it has but one origin, and so has each term behind it, back to one that nothing offers.
+    """
+    summaries = materialise(_summaries(terms, outcomes), "trace-summaries")
+    behind = broadcast_if_small(summaries.selectExpr("term AS origin", "struct(learned, offered, sole) AS behind"))
+    links = salted_join(summaries.where("origin IS NOT NULL"), behind, "origin", by="term")
+    forests = [
+        links.where(linked).selectExpr("term AS node", f"if({holds}, {_HOLDS}, origin) AS parent")
+        for linked, holds in [
+            ("least(behind.learned, behind.offered) < needed_by", "behind.learned < needed_by"),
+            ("sole", "NOT behind.sole"),
+        ]
+    ]
+    for name, roots in zip(("certain", "possible"), run_together(terms.sparkSession, find_roots, forests)):
+        summaries = summaries.join(roots.selectExpr("node AS term", f"root <=> {_HOLDS} AS {name}"), "term", "left")
+    times = "least(learned, if(certain, offered, NULL)) AS learned", "if(NOT possible, NULL, offered) AS offered"
+    return materialise(summaries.selectExpr("term", *times), "trace-terms")
+
+
+def _summaries(terms: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """When each term is ``learned`` and first ``offered``, that offer's ``origin``, and if that is its ``sole`` one.
+
+    A line that hangs on nothing but the term itself, like any later line of a long session, does not offer it.
+    """
+    uses = outcomes.selectExpr("seq", "related", "origins", "explode(terms) AS term")
+    others = "inline_outer(filter(origins, way -> way.origin <> term))"
+    offers = uses.selectExpr("term", "seq", "if(related, seq, NULL) AS learned", others)
+    return summarise(
+        offers.unionByName(terms.where("learned IS NOT NULL").select("term", "learned"), allowMissingColumns=True),
+        "term",
+        learned="min(learned)",
+        sole="min(learned) IS NULL AND min(origin) = max(origin)",
+        offer="min(struct(seq AS offered, needed_by, origin)) FILTER (WHERE origin IS NOT NULL)",
+    ).select("term", "learned", "sole", "offer.*")

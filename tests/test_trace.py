@@ -65,23 +65,47 @@ def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log
     assert in_order(traced, "seq", "line") == expected
 
 
-@pytest.mark.parametrize(("stretches", "passes", "tables"), [(1, 1, 2), (3, 2, 8), (15, 2, 10), (60, 2, 12)])
-def test_the_steps_for_a_long_chain_grow_with_the_logarithm_of_its_stretches(
-    spark, monkeypatch, stretches, passes, tables
-):
-    def chain(seed: int) -> list[str]:
-        tokens = [f"{number:032x}" for number in random.Random(seed).sample(range(16**15), 600)]
-        return [tokens[0], *(f"{new} replaces {old}" for old, new in zip(tokens, tokens[1:]))]
-
-    followed, unrelated = chain(4), chain(5)
-    followed[0] += " needle"
-    lines = table(spark, "log_lines", log("trace", [line for pair in zip(followed, unrelated) for line in pair]))
-    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 1200 // stretches)
+def test_hundreds_of_random_webs_of_tokens_across_the_same_stretches(spark, monkeypatch):
+    chance, records = random.Random(2), []
+    tokens = [f"{chance.getrandbits(128):032x}" for _ in range(25)]
+    for seq in range(15_000):
+        near = tokens[seq // 750 :][:6]
+        words = chance.sample(near, chance.choice([1, 1, 2, 2, 5])) + ["needle"] * (chance.random() < 0.02)
+        records += log("trace", [" ".join(words)], seq, f"{chance.randrange(400)}.log")
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 2500)
+    options = dict(follow_sessions=True, per_file=True)
+    traced = trace.trace_lines(table(spark, "log_lines", records), "needle", **options)
+    assert in_order(traced, "seq", "line") == one_pass(records, "needle", **options)
+
+
+def traced_chain(spark, monkeypatch, stretches: int, beside: str) -> tuple[int, int]:
+    """The passes, and the tables written, for a chain of 600 tokens with an unrelated line beside each link."""
+    followed, other = ([f"{n:032x}" for n in random.Random(seed).sample(range(16**15), 700)] for seed in (4, 5))
+    chain = [f"needle {followed[0]}", *(f"{followed[n]} replaces {followed[n - 1]}" for n in range(1, 600))]
+    tokens = (dict(old=other[n], new=other[n + 1], soon=followed[n + 50], future=followed[n + 100]) for n in range(600))
+    unrelated = map(beside.format_map, tokens)
+    lines = "\n".join(f"{link}\n{lines}" for link, lines in zip(chain, unrelated)).splitlines()
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", len(lines) // stretches)
     monkeypatch.setattr(trace, "_read_stretches", read := Mock(wraps=trace._read_stretches))
     with written_frames() as frames:
-        traced = trace.trace_lines(lines, "needle", follow_sessions=True)
-    assert in_order(traced, "line") == [(link,) for link in followed]
-    assert read.call_count <= passes and len(frames) <= tables
+        traced = trace.trace_lines(table(spark, "log_lines", log("trace", lines)), "needle", follow_sessions=True)
+    assert in_order(traced, "line") == [(link,) for link in chain]
+    return read.call_count, len(frames)
+
+
+@pytest.mark.parametrize(("stretches", "passes", "tables"), [(1, 1, 2), (15, 2, 11), (75, 2, 13)])
+def test_the_steps_for_a_chain_grow_with_the_logarithm_of_its_stretches(spark, monkeypatch, stretches, passes, tables):
+    taken = traced_chain(spark, monkeypatch, stretches, "{new} replaces {old}")
+    assert taken[0] <= passes and taken[1] <= tables
+
+
+@pytest.mark.parametrize(
+    ("beside", "passes"),
+    [("{future} starts\n{soon} goes on", 2), ("{new} replaces {old}\n{future} is reserved by {new}", 3)],
+    ids=["in use before", "offered by another chain"],
+)
+def test_earlier_uses_of_a_chain_s_tokens_do_not_cost_a_pass_per_stretch(spark, monkeypatch, beside, passes):
+    assert traced_chain(spark, monkeypatch, 30, beside)[0] <= passes
 
 
 def test_the_text_is_scanned_twice_and_neither_copied_nor_sent_to_python(spark, data_root):
