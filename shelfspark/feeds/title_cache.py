@@ -72,9 +72,9 @@ def refresh_title_cache(
     spark, home = catalog.spark, _cache_of(scope, folder)
     manifest, base, changes = _stored(spark, home)
     cached = _titles(base, changes)
-    suspects = change_set and _suspects(catalog, home, excluded_modifiers, change_set)
-    relevant = _tables_of(catalog, suspects) if suspects else catalog
-    checked = _among(cached, suspects, "left_semi") if suspects else cached
+    relevant, checked = catalog, cached
+    if change_set and (suspects := _suspects(catalog, home, excluded_modifiers, change_set)) is not None:
+        relevant, checked = _tables_of(catalog, suspects), _among(cached, suspects, "left_semi")
     # Once written, the ids have a known size: a day's changes are broadcast, and the large records are not shuffled.
     due, counts = materialise_measured(
         _due_titles(relevant, checked, circulating_titles(relevant, scope, excluded_modifiers)),

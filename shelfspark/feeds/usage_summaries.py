@@ -17,6 +17,7 @@ from shelfspark.operators.loans import ADDED_TOTALS, TOTALLED_COLUMNS, loan_tota
 from shelfspark.operators.tables import empty_table, row_digest, summarise, union_all
 from shelfspark.sinks.partitions import gathered
 from shelfspark.sources.catalog import Catalog
+from shelfspark.sources.layout import with_loan_dates
 from shelfspark.storage import files
 from shelfspark.storage.versions import latest_version, new_version
 
@@ -35,14 +36,14 @@ class _Month(NamedTuple):
     version: str
 
 
-def refresh_usage(catalog: Catalog, folder: str) -> DataFrame:
-    """Make the store in ``folder`` a summary of the catalog's loans, and return it with a row per copy and month.
+def refresh_usage(loans: DataFrame, folder: str) -> DataFrame:
+    """Make the store in ``folder`` a summary of the rows of ``circulations``, and return it by copy and month.
 
     Each row has the ``outcome`` of this run: ``added``, ``changed`` or ``kept``. Rows without loans left are gone. The
     result is a new version, so a run that stops leaves the previous one in use. A run without changes writes nothing.
     """
-    spark, before = catalog.spark, _manifest(catalog.spark, folder)
-    after = _refresh(catalog, folder, before)
+    spark, before = loans.sparkSession, _manifest(loans.sparkSession, folder)
+    after = _refresh(with_loan_dates(loans), folder, before)
     # A month that was not summed again stands on both sides, and is read once.
     same = {name: month for name, month in after.items() if before.get(name) == month}
     sides = [(same, True, True), (_without(after, same), True, False), (_without(before, same), False, True)]
@@ -72,33 +73,33 @@ def current_totals(catalog: Catalog, folder: str | None, run_date: date | None =
     """
     if folder is None:
         return loan_totals(catalog.circulations)
-    months = _refresh(catalog, folder, _manifest(catalog.spark, folder))
+    months = _refresh(catalog.dated_loans, folder, _manifest(catalog.spark, folder))
     cut = months.keys() & months_cut_by(run_date)
-    return _stored(catalog.spark, folder, _without(months, cut)).unionByName(loan_totals(_loans_of(catalog, cut)))
+    single_loans = loan_totals(_loans_of(catalog.dated_loans, cut))
+    return _stored(catalog.spark, folder, _without(months, cut)).unionByName(single_loans)
 
 
-def _refresh(catalog: Catalog, folder: str, before: Mapping[str, _Month]) -> Mapping[str, _Month]:
+def _refresh(loans: DataFrame, folder: str, before: Mapping[str, _Month]) -> Mapping[str, _Month]:
     """Write the months that differ from ``before``, if any do, and return the manifest that holds now."""
-    found = _fingerprints(catalog)
+    found = _fingerprints(loans)
     if found == {name: month.fingerprint for name, month in before.items()}:
         return before
     kept = {name: month for name, month in before.items() if found.get(name) == month.fingerprint}
-    with new_version(catalog.spark, folder) as version:
+    with new_version(loans.sparkSession, folder) as version:
         if due := found.keys() - kept.keys():
-            dated = loan_totals(_loans_of(catalog, due)).selectExpr("*", "trunc(date(last_start), 'month') AS month")
+            dated = loan_totals(_loans_of(loans, due)).selectExpr("*", "trunc(date(last_start), 'month') AS month")
             totals = summarise(dated, "month", "copy_id", "circ_lib", **ADDED_TOTALS)
             named = totals.withColumn("month", F.expr(_name_of("month")))
             gathered(named, "month").write.partitionBy("month").parquet(f"{version}/months")
         after = {name: kept.get(name, _Month(found[name], version.rpartition("/")[2])) for name in sorted(found)}
-        files.write_new_text(catalog.spark, f"{version}/manifest.json", json.dumps(after))
+        files.write_new_text(loans.sparkSession, f"{version}/manifest.json", json.dumps(after))
     return after
 
 
-def _fingerprints(catalog: Catalog) -> dict[str, str]:
+def _fingerprints(loans: DataFrame) -> dict[str, str]:
     """For each month with loans of a copy, a value that changes if one of them is added, altered or removed."""
-    loans = catalog.loans_with_month.where("target_copy IS NOT NULL")
-    digest = row_digest(loans.select(TOTALLED_COLUMNS).schema)
-    months = summarise(loans, "start_month", fingerprint=f"count(*) || ':' || hex(bit_xor({digest}))")
+    counted, digest = loans.where("target_copy IS NOT NULL"), row_digest(loans.select(TOTALLED_COLUMNS).schema)
+    months = summarise(counted, "start_month", fingerprint=f"count(*) || ':' || hex(bit_xor({digest}))")
     return dict(months.selectExpr(_name_of("start_month"), "fingerprint").collect())
 
 
@@ -106,10 +107,10 @@ def _name_of(month: str) -> str:
     return f"coalesce(date_format({month}, 'yyyy-MM'), '{_UNDATED}')"
 
 
-def _loans_of(catalog: Catalog, months: Collection[str]) -> DataFrame:
+def _loans_of(loans: DataFrame, months: Collection[str]) -> DataFrame:
     """The loans of the named months. A snapshot skips the files of all others."""
     wanted = F.col("start_month").isin([F.lit(month).cast("date") for month in sorted(months) if month != _UNDATED])
-    return catalog.loans_with_month.where(wanted | F.isnull("start_month") if _UNDATED in months else wanted)
+    return loans.where(wanted | F.isnull("start_month") if _UNDATED in months else wanted)
 
 
 def _manifest(spark: SparkSession, folder: str) -> dict[str, _Month]:

@@ -28,7 +28,7 @@ def catalog_changes(spark: SparkSession, source: str, settings: Settings = EXAMP
 
 def usage_summary_update(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:
     """Bring the stored use of each copy per month up to date, and return it with what happened to each row."""
-    return refresh_usage(read_catalog(spark, source), settings.folder(spark, "usage"))
+    return refresh_usage(read_catalog(spark, source).dated_loans, settings.folder(spark, "usage"))
 
 
 def daily_export_run(spark: SparkSession, source: str, settings: Settings = EXAMPLE) -> DataFrame:

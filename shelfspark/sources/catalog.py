@@ -67,10 +67,9 @@ class Catalog:
         return reduce(DataFrame.union, parts).drop(*LOAN_DATE_COLUMNS)
 
     @property
-    def loans_with_month(self) -> DataFrame:
-        """The loans with their ``start_month``, a date. A filter on it lets a snapshot skip the other months' files."""
-        loans = self._stored("circulations")
-        return loans if "start_month" in loans.columns else with_loan_dates(loans)
+    def dated_loans(self) -> DataFrame:
+        """The loans with their derived dates. A filter on ``start_month`` lets a snapshot skip the other months."""
+        return with_loan_dates(self._stored("circulations"))
 
     def with_tables(self, **tables: DataFrame) -> Catalog:
         """A catalog in which the given DataFrames take the place of the tables with their names."""

@@ -17,8 +17,9 @@ LOAN_DATE_COLUMNS = [column for column, _ in LOAN_DATES.values()]
 
 
 def with_loan_dates(loans: DataFrame) -> DataFrame:
-    """Add the derived columns."""
-    return loans.withColumns({name: F.date_trunc(unit, time).cast("date") for time, (name, unit) in LOAN_DATES.items()})
+    """Add the derived columns, unless the loans come from a snapshot and have them already."""
+    dates = {column: F.date_trunc(unit, time).cast("date") for time, (column, unit) in LOAN_DATES.items()}
+    return loans if dates.keys() <= set(loans.columns) else loans.withColumns(dates)
 
 
 def write_arranged(name: str, table: DataFrame, path: str) -> None:
