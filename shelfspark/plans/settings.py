@@ -91,7 +91,7 @@ class Settings:
     log_root: str | None = None
     # The days whose files the batch jobs read; by default, all.
     log_days: Period | None = None
-    # For how many days a day's files may still change. The streams list no older folders; by default, they list all.
+    # For how many days a day's files may still change. The streams list older folders only now and then.
     open_log_days: int | None = None
     search: str = ""
     include_errors: bool = False
@@ -136,6 +136,7 @@ class Settings:
             demand_cut_off=today,
             outcome_cut_off=today - timedelta(days=90),
             log_days=Period.between(yesterday, today),
+            open_log_days=7,
             job_days=Period.between(yesterday, today),
             first_expected_hour=now - timedelta(hours=24),
             last_expected_hour=now,

@@ -9,7 +9,7 @@ to a table that the log streams can follow.
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date, timedelta
 from typing import Any
 
 import numpy as np
@@ -52,8 +52,8 @@ class LogTail:
     A run's lines and positions appear together, by one rename, so a run that stops neither loses nor repeats a line.
     Like Spark's own stream positions, ``folder`` must therefore be on a store that renames atomically.
 
-    With ``open_days``, a run lists only the folders from so many days before the newest one that it has seen. What
-    reaches an older folder then waits for a run without this setting.
+    With ``open_days``, most runs list only the folders from so many days before the newest one seen. What still reaches
+    an older folder is taken by the first run of the journal's next epoch, which lists them all.
     """
 
     def __init__(
@@ -76,7 +76,9 @@ class LogTail:
         changed writes nothing, and so is not counted; a scheduler that does count it can give its own ``run_no``.
         """
         journal = self._journal()
-        changed = self._changed_files(journal.state())
+        sweep = self._open_days is None or first_of_epoch(journal.last_run + 1) > journal.last_run
+        saved = journal.state()
+        changed = self._changed_files(saved, None if sweep else self._first_open_day(saved))
         if changed.isEmpty():
             return self._no_lines()
         root = files.uri(self.spark, self._root)
@@ -131,16 +133,18 @@ class LogTail:
             return empty_table(self.spark, _STORED)
         return self.spark.read.schema(_STORED).parquet(f"{journal.paths_from(1)}/lines")
 
-    def _changed_files(self, saved: DataFrame) -> DataFrame:
+    def _first_open_day(self, saved: DataFrame) -> date | None:
+        """A file's day counts only up to when it was written, so one dated in the future closes no present folder."""
+        days = saved.selectExpr(f"{day_of('file')} AS day", "date(timestamp_micros(modified)) AS written").dropna()
+        newest = days.selectExpr("max(least(day, written))").first()[0]
+        return newest and newest - timedelta(self._open_days)
+
+    def _changed_files(self, saved: DataFrame, first_day: date | None) -> DataFrame:
         """The saved or initial position of each file whose listing has changed, with its new length and time."""
         folders = self._root
-        if self._open_days is not None:
-            # A folder that is dated in the future must not close the present ones.
-            reached = f"if({day_of('file')} IS NULL, NULL, least({day_of('file')}, date(timestamp_micros(modified))))"
-            if newest := saved.selectExpr(f"max({reached}) FILTER (WHERE modified IS NOT NULL)").first()[0]:
-                first_day = newest - timedelta(self._open_days)
-                folders = f"{self._root}/*/{files.from_onward(f'{first_day:%Y/%m/%d}')}"
-                saved = saved.where(F.expr(day_of("file")) >= first_day)
+        if first_day:
+            folders = f"{self._root}/*/{files.from_onward(f'{first_day:%Y/%m/%d}')}"
+            saved = saved.where(F.expr(day_of("file")) >= first_day)
         before = saved.withColumnsRenamed({"length": "old_length", "modified": "old_modified"})
         both = self._listing(folders).join(before, "file", "full").fillna(0, ["position", "lines", "replaced"])
         return both.where("NOT (length <=> old_length AND modified <=> old_modified)").select(saved.columns)

@@ -123,11 +123,12 @@ def test_a_run_writes_only_changed_positions_and_an_idle_one_nothing(follower, r
     assert values(follower.lines(), "line") == [*"0123", *["closed"] * 9]
 
 
-def test_closed_days_are_not_listed_until_a_run_asks_for_all(spark, root, tmp_path, follower):
+def test_closed_days_are_listed_only_once_in_an_epoch(spark, root, tmp_path, monkeypatch):
     def grow() -> None:
         for day in days:
             append(root, f"relay/{day}/stats.00.log", f"{day}\n")
 
+    monkeypatch.setattr(journal, "RUNS_PER_EPOCH", 2)
     days = ["2017/12/30", "2017/12/31", "2018/01/01"]
     recent = LogTail(spark, str(root), str(tmp_path / "job"), open_days=1)
     grow()
@@ -135,7 +136,7 @@ def test_closed_days_are_not_listed_until_a_run_asks_for_all(spark, root, tmp_pa
     days.append("2020/10/10")
     grow()
     assert values(recent.run(), "line") == days[1:]
-    assert values(follower.run(), "line") == days[:1]
+    assert values(recent.run(), "line") == days[:1]
 
 
 def test_a_stopped_run_neither_loses_nor_repeats_lines(follower, root, monkeypatch):

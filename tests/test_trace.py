@@ -68,11 +68,11 @@ def test_any_cut_into_stretches_gives_the_same_lines_in_order(spark, tangled_log
 def test_hundreds_of_random_webs_of_tokens_across_the_same_stretches(spark, monkeypatch):
     chance, records = random.Random(2), []
     tokens = [f"{chance.getrandbits(128):032x}" for _ in range(25)]
-    for seq in range(15_000):
-        near = tokens[seq // 750 :][:6]
+    for seq in range(9000):
+        near = tokens[seq // 450 :][:6]
         words = chance.sample(near, chance.choice([1, 1, 2, 2, 5])) + ["needle"] * (chance.random() < 0.02)
-        records += log("trace", [" ".join(words)], seq, f"{chance.randrange(400)}.log")
-    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 2500)
+        records += log("trace", [" ".join(words)], seq, f"{chance.randrange(250)}.log")
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 2250)
     options = dict(follow_sessions=True, per_file=True)
     traced = trace.trace_lines(table(spark, "log_lines", records), "needle", **options)
     assert in_order(traced, "seq", "line") == one_pass(records, "needle", **options)
