@@ -176,8 +176,14 @@ def _good_neighbours(blocks: Iterable[Block], labels: Iterable[Label]) -> Iterat
 
 
 def _beside(own: Setting, other: Setting) -> bool:
-    """Whether a block is more text in another's container, or a like element next to it."""
-    return own.container in (other.container, other.parent) or (own.block, own.parent) == (other.block, other.parent)
+    """Whether a block is more text in another's container, or a like element next to it.
+
+    Within one article, so is a paragraph at the same depth, and a table, list or listing in a wrapper of its own.
+    """
+    if own.container in (other.container, other.parent) or (own.block, own.parent) == (other.block, other.parent):
+        return True
+    fitting = own.block not in ("p", "div") or (own.block, own.depth) == (other.block, other.depth)
+    return own.article == other.article != 0 and fitting
 
 
 def _in_comments(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[int]:
@@ -221,9 +227,11 @@ def _eligible(blocks: Sequence[Block], rules: BlockRules) -> list[bool]:
 def _heads_navigation(block: Block, following: Block | None, rules: BlockRules) -> bool:
     """Whether a block is the heading of a list of links, or a site's name in the header above its menu."""
     setting = block.setting
-    if setting.block == "h1" and (setting.article or setting.main or not setting.title_area):
+    if setting.block not in HEADINGS or following is None or not _is_navigation(following, rules):
         return False
-    return setting.block in HEADINGS and following is not None and _is_navigation(following, rules)
+    if setting.block == "h1":
+        return setting.title_area and not (setting.article or setting.main)
+    return not following.setting.furniture
 
 
 def _heads(block: Block, following: Block | None, articles: set[int]) -> bool:
