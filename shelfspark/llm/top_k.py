@@ -36,6 +36,7 @@ _LARGEST_SCORE = 2**63 - 1
 _EXACT_IN_DOUBLES = 2**53
 # Lengths are computed in doubles, so they are taken to be longer by far more than any rounding error.
 _LENGTH_MARGIN = 1 + 1e-6
+_FEWEST_COMPONENTS = 1000
 _COMPONENTS_RESOLVED_AT_ONCE = 1 << 20
 _ENTRY = ("query", "query_id", "vec_id", "score")
 
@@ -79,7 +80,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = 10, *
     if k < 1 or slices < 1:
         raise ValueError("k and the number of slices must be positive")
     blocks = _in_parts(_usable(queries).distinct(), 1)
-    shards = _in_parts(_usable(candidates), queries.sparkSession.sparkContext.defaultParallelism // blocks.count or 1)
+    shards = _in_parts(_usable(candidates), _task_count(candidates) // blocks.count)
 
     def local_heads(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _best_entries(block, shard[: max(math.ceil(HEAD_SHARE * len(shard)), k + 1)], _all_scores, k, slices)
@@ -101,10 +102,16 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
 
 
-def _in_parts(vectors: DataFrame, fewest: int) -> _Parts:
+def _task_count(vectors: DataFrame) -> int:
+    return int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _in_parts(vectors: DataFrame, wanted: int) -> _Parts:
+    """The ``wanted`` number of parts, unless they would be too large or needlessly small."""
     numbered = vectors.withColumn("number", F.monotonically_increasing_id())
     stored, size = materialise_measured(numbered, "vectors", components="coalesce(sum(size(vector) + 2), 0)")
-    return _Parts(stored, max(math.ceil(size["components"] / COMPONENTS_PER_BLOCK), fewest))
+    fewest, most = (math.ceil(size["components"] / limit) for limit in (COMPONENTS_PER_BLOCK, _FEWEST_COMPONENTS))
+    return _Parts(stored, max(min(wanted, most), fewest, 1))
 
 
 def _ranked(blocks: _Parts, shards: _Parts, phase: Callable[[pa.Table, pa.Table], pa.Table], k: int) -> DataFrame:
@@ -118,7 +125,7 @@ def _ranked(blocks: _Parts, shards: _Parts, phase: Callable[[pa.Table, pa.Table]
     def in_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
         return phase(block.combine_chunks(), _longest_first(shard))
 
-    tasks = min(blocks.count * shards.count, int(blocks.vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(blocks.count * shards.count, _task_count(shards.vectors))
     paired = cells(blocks, shards.count, shards, 1).cogroup(cells(shards, 1, blocks, shards.count))
     local = paired.applyInArrow(in_cell, ", ".join(f"{name} bigint" for name in _ENTRY))
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
