@@ -144,7 +144,7 @@ def _read_stretches(undecided: DataFrame, terms: DataFrame, count: int) -> DataF
     possible = salted_join(mentions, broadcast_if_small(terms), "term", "inner", by="seq")
     stretches = possible.where("least(learned, offered) < seq").repartitionByRange(_stretch_count(count), "seq")
     sources = "collect_list(struct(term, least(offered, seq) AS offered))"
-    lines = summarise(stretches, "seq", "terms", related="any(learned < seq) IS TRUE", sources=sources)
+    lines = summarise(stretches, "seq", terms="first(terms)", related="any(learned < seq) IS TRUE", sources=sources)
     # Nothing comes before the first stretch, so none of its lines has to wait for another pass.
     offered = "if(spark_partition_id() = 0, array_repeat(seq, size(sources)), sources.offered) AS offered"
     kept = "seq", "terms", "sources.term AS mentions", "related"
