@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from shelfspark.llm.batches import map_batches
 from shelfspark.llm.minhash import SYMBOL, Layout, within_radius
-from shelfspark.operators.skew import JoinChain, lookup_join, salted_join
+from shelfspark.operators.skew import JoinChain, salted_join
 from shelfspark.operators.tables import summarise
 from shelfspark.storage.sizes import broadcast_if_small
 
@@ -97,7 +97,7 @@ def close_tiles(members: DataFrame, nodes: DataFrame, layout: Layout) -> DataFra
         f"ceil((total - most) / {SIGNATURES_PER_SIDE}) AS height",
         f"ceil(total / {SIGNATURES_PER_SIDE}) AS width",
     )
-    entries = lookup_join(members, broadcast_if_small(grids), "bucket", "inner").join(nodes, "node")
+    entries = salted_join(members, broadcast_if_small(grids), "bucket", "inner", by="node").join(nodes, "node")
     placed = entries.selectExpr("*", "pmod(xxhash64(node), height) AS row", "pmod(xxhash64(node), width) AS column")
     # Every node stands on the right down its column of the grid, and an unusual one also on the left along its row.
     down = "transform(sequence(0L, height - 1), n -> struct(bucket, n AS row, column))"

@@ -56,7 +56,7 @@ def align_tokenizers(
 
     A text has no tokens, and so zeros and no groups, if it is null or empty, or if the tokens of either side do not
     spell it byte for byte. Rows with equal or null ids are separate documents, other columns are ignored, and an empty
-    table gives empty ones. A task holds a very long text with all its tokens, at some fifty times its size.
+    table gives empty ones. A task holds a very long text together with all its tokens, at many times its size.
     """
     sides = _Side.of(a), _Side.of(b)
     tokens = materialise(_tokenised(documents.select(id_column, text_column).toDF("id", "text"), a, b), "tokens")
