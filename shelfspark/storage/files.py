@@ -72,7 +72,10 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     if not exists(spark, folder):
         return []
-    return sorted(entry.getPath().getName() for entry in _file_system(spark, folder).listStatus(_path(spark, folder)))
+    paths = _hadoop_class(spark, "FileUtil").stat2Paths(_file_system(spark, folder).listStatus(_path(spark, folder)))
+    # As one text, a listing of any length takes a fixed number of calls to the JVM.
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
 
 def partitions(spark: SparkSession, table: str) -> list[str]:
