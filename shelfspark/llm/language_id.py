@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.batches import map_batches, map_texts, text_blocks, utf8, with_fields
 from shelfspark.llm.context_tree import MAX_ORDER, ContextTree, longest_grams
-from shelfspark.operators.skew import top_per_group
 from shelfspark.operators.tables import summarise, unused_name
 from shelfspark.storage.scratch import materialise
 from shelfspark.storage.sizes import broadcast_if_small
@@ -24,6 +23,8 @@ from shelfspark.storage.sizes import broadcast_if_small
 UNDETERMINED = "und"
 # The most grams of all languages together that are sent to executors, at up to 48 bytes each.
 MAX_MODEL_GRAMS = 10_000_000
+# So fine are the bands of hashes that a sample is made of, which fills it to within about one percent.
+BANDS_PER_DOUBLING = 64
 # A familiar text may cost so many bits beyond its limit, which spares a short one with an unusual word or two.
 SPARE_BITS = 128
 # The most counts that a task combines before it hands them to the shuffle.
@@ -116,11 +117,16 @@ def keep_identified(
 
 
 def _drawn(texts: DataFrame, count: int, seed: int) -> DataFrame:
-    """Each language's ``count`` distinct texts with the smallest hashes. Of the others, only hashes are shuffled."""
-    hashed = texts.selectExpr("*", f"xxhash64({seed:d}L, text) AS draw")
-    draws = top_per_group(summarise(hashed, "language", "draw"), "language", [F.col("draw")], count, unique_key="draw")
-    limits = materialise(summarise(draws, "language", last="max(draw)"), "language-sample")
-    return hashed.join(broadcast_if_small(limits), "language").where("draw <= last").select(texts.columns).distinct()
+    """Up to ``count`` distinct texts of each language, those with the smallest hashes. No other text is shuffled.
+
+    Hashes are counted in narrow bands, of which there are a few thousand, so that no task has to sort a language.
+    """
+    band = f"floor({BANDS_PER_DOUBLING} * log2(shiftrightunsigned(draw, 2) + 1)) AS band"
+    hashed = texts.selectExpr("*", f"xxhash64({seed:d}L, text) AS draw").selectExpr("*", band)
+    bands = summarise(hashed, "language", "band", texts="count(DISTINCT draw)")
+    running = bands.selectExpr("*", "sum(texts) OVER (PARTITION BY language ORDER BY band) AS drawn")
+    limits = materialise(summarise(running.where(f"drawn <= {count:d}"), "language", last="max(band)"), "sample-limits")
+    return hashed.join(broadcast_if_small(limits), "language").where("band <= last").select(texts.columns).distinct()
 
 
 def _prediction(model: LanguageModel, text_column: str) -> Column:
