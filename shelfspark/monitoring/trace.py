@@ -84,8 +84,7 @@ def trace_lines(
 
     marks, seen = materialise_measured(
         spread(lines, "seq").select(
-            "seq",
-            F.expr("log_path || ' ' AS scope" if per_file else "'' AS scope"),
+            *(["seq", "log_path"] if per_file else ["seq"]),
             F.expr(f"array({', '.join(own_terms)}) AS terms"),
             F.expr(f"{_RUNS} AS runs"),
             hit.alias("hit"),
@@ -96,8 +95,9 @@ def trace_lines(
         hits="count_if(hit)",
         lines="count(*)",
     )
-    marks = marks.withColumn("terms", F.expr("transform(array_compact(terms), term -> scope || term)"))
-    related, count = _follow(marks, seen)
+    scoped = "transform({}, term -> log_path || ' ' || term)" if per_file else "{}"
+    terms, mentions = map(scoped.format, ("array_except(terms, array(NULL))", _pieces(seen["shapes"])))
+    related, count = _follow(marks.selectExpr("seq", "hit", f"{terms} AS terms", f"{mentions} AS mentions"), seen)
     wanted = union_all([marks.where("hit").select("seq"), *related])
     if not is_small(wanted):
         # Far fewer lines are wanted than the tables behind them hold. Once that is known, the log is not shuffled.
@@ -111,8 +111,7 @@ def _follow(marks: DataFrame, seen: dict[str, Any]) -> tuple[list[DataFrame], in
     """The ``seq`` of the related lines that are no hits, as found by each pass, and their number."""
     uses = marks.selectExpr("seq", "hit", "explode(terms) AS term")
     terms = summarise(uses, "term", learned="min(if(hit, seq, NULL))", offered="min(seq)")
-    undecided = marks.where("NOT hit").where(F.col("seq") > seen["start"])
-    undecided, count = undecided.withColumn("mentions", F.expr(_pieces(seen["shapes"]))), seen["lines"]
+    undecided, count = marks.where("NOT hit").where(F.col("seq") > seen["start"]), seen["lines"]
     related, total = [], 0
     while True:
         measures = dict(new="count_if(related)", open="count_if(NOT related)")
@@ -128,7 +127,7 @@ def _pieces(shapes: Sequence[int]) -> str:
     """SQL for all pieces of a line's ``runs`` that have the shape of a term, which makes the search an equi-join."""
     patterns = [f"[0-9]{{{shape}}}" if shape > 0 else f"[0-9a-f]{{{-shape}}}" for shape in sorted(set(shapes))]
     pieces = ", ".join(f"regexp_extract_all(runs, '(?=({pattern}))')" for pattern in patterns) or "terms"
-    return f"transform(array_distinct(concat({pieces})), piece -> scope || piece)"
+    return f"array_distinct(concat({pieces}))"
 
 
 def _stretch_count(lines: int) -> int:
@@ -140,7 +139,8 @@ def _read_stretches(undecided: DataFrame, terms: DataFrame, count: int) -> DataF
 
     ``terms`` says by when each term is ``learned`` for certain, and when an undecided line first has it ``offered``.
     """
-    mentions = undecided.selectExpr("seq", "terms", "explode(mentions) AS term")
+    # Before a plain explode, the planner would search the runs once more just to see whether the list is empty.
+    mentions = undecided.selectExpr("seq", "terms", "explode_outer(mentions) AS term")
     possible = salted_join(mentions, broadcast_if_small(terms), "term", "inner", by="seq")
     stretches = possible.where("least(learned, offered) < seq").repartitionByRange(_stretch_count(count), "seq")
     sources = "collect_list(struct(term, least(offered, seq) AS offered))"
@@ -162,7 +162,7 @@ def _read_stretch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             start, related, origins = seq if start is None else start, related or not known.isdisjoint(mentions), {}
             if related:
                 known.update(terms)
-            else:
+            elif origins_of or min(offered) < start:
                 for term, first_offer in zip(mentions, offered):
                     origins |= origins_of.get(term, {}) | ({term: seq} if first_offer < start else {})
             for term in terms if origins else ():
