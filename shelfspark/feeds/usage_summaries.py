@@ -1,8 +1,8 @@
 """Each copy's use per month, stored between runs so that the feeds need not sum the whole history of loans.
 
 The store has a table for each month in which loans started, with a row per copy and lending library. A version's
-manifest names the table of each month and the fingerprint of the loans behind it. Fingerprints take one scan of a few
-columns and no shuffle of loans, and only the months whose fingerprint has changed are summed and written again.
+manifest names the table of each month and the fingerprint of the loans behind it. Only the months whose fingerprint has
+changed are summed and written again. A snapshot brings its fingerprints along, so its other months are not even read.
 """
 
 import json
@@ -13,11 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators.loans import ADDED_TOTALS, TOTALLED_COLUMNS, loan_totals, months_cut_by
-from shelfspark.operators.tables import empty_table, row_digest, summarise, union_all
+from shelfspark.operators.loans import ADDED_TOTALS, loan_totals, months_cut_by
+from shelfspark.operators.tables import empty_table, summarise, union_all
 from shelfspark.sinks.partitions import gathered
 from shelfspark.sources.catalog import Catalog
-from shelfspark.sources.layout import with_loan_dates
+from shelfspark.sources.loan_months import loans_of, month_name, usage_fingerprints
 from shelfspark.storage import files
 from shelfspark.storage.versions import latest_version, new_version
 
@@ -25,8 +25,6 @@ _SCHEMA = """
     copy_id bigint, circ_lib bigint, loans bigint, checkouts bigint, renewals bigint, last_start timestamp_ntz,
     last_checkin timestamp_ntz, last_due timestamp_ntz, last_live struct<xact_start: timestamp_ntz, loan_id: bigint>"""
 _COUNTS, _TIMES = ("loans", "checkouts", "renewals"), ("last_start", "last_checkin", "last_due")
-# The name of the month that loans without a start are kept under.
-_UNDATED = "undated"
 
 
 class _Month(NamedTuple):
@@ -36,14 +34,15 @@ class _Month(NamedTuple):
     version: str
 
 
-def refresh_usage(loans: DataFrame, folder: str) -> DataFrame:
-    """Make the store in ``folder`` a summary of the rows of ``circulations``, and return it by copy and month.
+def refresh_usage(loans: DataFrame | Catalog, folder: str) -> DataFrame:
+    """Make the store in ``folder`` a summary of the loans, or of a catalog's, and return it by copy and month.
 
     Each row has the ``outcome`` of this run: ``added``, ``changed`` or ``kept``. Rows without loans left are gone. The
     result is a new version, so a run that stops leaves the previous one in use. A run without changes writes nothing.
     """
-    spark, before = loans.sparkSession, _manifest(loans.sparkSession, folder)
-    after = _refresh(with_loan_dates(loans), folder, before)
+    catalog = loans if isinstance(loans, Catalog) else Catalog(loans.sparkSession, {"circulations": loans}.get)
+    spark, before = catalog.spark, _manifest(catalog.spark, folder)
+    after = _refresh(catalog, folder, before)
     # A month that was not summed again stands on both sides, and is read once.
     same = {name: month for name, month in after.items() if before.get(name) == month}
     sides = [(same, True, True), (_without(after, same), True, False), (_without(before, same), False, True)]
@@ -73,46 +72,30 @@ def current_totals(catalog: Catalog, folder: str | None, run_date: date | None =
     """
     if folder is None:
         return loan_totals(catalog.circulations)
-    months = _refresh(catalog.dated_loans, folder, _manifest(catalog.spark, folder))
+    months = _refresh(catalog, folder, _manifest(catalog.spark, folder))
     cut = months.keys() & months_cut_by(run_date)
-    single_loans = loan_totals(_loans_of(catalog.dated_loans, cut))
+    single_loans = loan_totals(loans_of(catalog.dated_loans, cut))
     return _stored(catalog.spark, folder, _without(months, cut)).unionByName(single_loans)
 
 
-def _refresh(loans: DataFrame, folder: str, before: Mapping[str, _Month]) -> Mapping[str, _Month]:
+def _refresh(catalog: Catalog, folder: str, before: Mapping[str, _Month]) -> Mapping[str, _Month]:
     """Write the months that differ from ``before``, if any do, and return the manifest that holds now."""
-    found = _fingerprints(loans)
+    found = usage_fingerprints(catalog)
     if found == {name: month.fingerprint for name, month in before.items()}:
         return before
     kept = {name: month for name, month in before.items() if found.get(name) == month.fingerprint}
-    with new_version(loans.sparkSession, folder) as version:
+    with new_version(catalog.spark, folder) as version:
         if due := found.keys() - kept.keys():
-            dated = loan_totals(_loans_of(loans, due)).selectExpr("*", "trunc(date(last_start), 'month') AS month")
+            single_loans = loan_totals(loans_of(catalog.dated_loans, due))
+            dated = single_loans.selectExpr("*", "trunc(date(last_start), 'month') AS month")
             totals = summarise(dated, "month", "copy_id", "circ_lib", **ADDED_TOTALS)
-            named = totals.withColumn("month", F.expr(_name_of("month")))
+            named = totals.withColumn("month", F.expr(month_name("month")))
             gathered(named, "month").write.partitionBy("month").parquet(f"{version}/months")
         after = {name: kept.get(name, _Month(found[name], version.rpartition("/")[2])) for name in sorted(found)}
-        files.write_new_text(loans.sparkSession, f"{version}/manifest.json", json.dumps(after))
+        files.write_new_text(catalog.spark, f"{version}/manifest.json", json.dumps(after))
     return after
 
 
-def _fingerprints(loans: DataFrame) -> dict[str, str]:
-    """For each month with loans of a copy, a value that changes if one of them is added, altered or removed."""
-    counted, digest = loans.where("target_copy IS NOT NULL"), row_digest(loans.select(TOTALLED_COLUMNS).schema)
-    months = summarise(counted, "start_month", fingerprint=f"count(*) || ':' || hex(bit_xor({digest}))")
-    return dict(months.selectExpr(_name_of("start_month"), "fingerprint").collect())
-
-
-def _name_of(month: str) -> str:
-    return f"coalesce(date_format({month}, 'yyyy-MM'), '{_UNDATED}')"
-
-
-def _loans_of(loans: DataFrame, months: Collection[str]) -> DataFrame:
-    """The loans of the named months. A snapshot skips the files of all others."""
-    wanted = F.col("start_month").isin([F.lit(month).cast("date") for month in sorted(months) if month != _UNDATED])
-    return loans.where(wanted | F.isnull("start_month") if _UNDATED in months else wanted)
-
-
 def _manifest(spark: SparkSession, folder: str) -> dict[str, _Month]:
     version = latest_version(spark, folder)
     months = json.loads(files.read_text(spark, f"{version}/manifest.json")) if version else {}

@@ -1,11 +1,12 @@
 """What was inserted, updated and deleted between two snapshots, stored so that other results can follow it.
 
 Each row is first reduced to its key and a digest, and only those are shuffled. The few rows whose digests differ are
-then fetched from both snapshots and compared column by column. A change goes unseen with a chance of 2**-64.
+then fetched from both snapshots and compared column by column. Of the loans, only the months whose fingerprints differ
+are read at all. A change goes unseen with a chance of about 2**-64.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -17,11 +18,12 @@ from shelfspark.operators.tables import row_digest, union_all
 from shelfspark.session import run_together
 from shelfspark.sources.catalog import Catalog, read_catalog, table_path
 from shelfspark.sources.layout import LOAN_DATE_COLUMNS
+from shelfspark.sources.loan_months import differing_months, loans_of
 from shelfspark.sources.schemas import LIBRARY_TABLES, key_of
 from shelfspark.sources.snapshot import CatalogError
 from shelfspark.storage import files
 from shelfspark.storage.scratch import materialise, write_measured
-from shelfspark.storage.versions import is_complete, latest_version, new_version
+from shelfspark.storage.versions import is_complete, latest_version, new_version, version_before
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,15 @@ class ChangeSet:
 
         return old.with_tables(**{table: applied(table) for table, count in self.counts.items() if count})
 
+    def history(self, limit: int) -> Iterator["ChangeSet"]:
+        """This change set and, going back, those that lead up to it without a gap, out of the last ``limit`` stored."""
+        version, start = self.path, self.new
+        while version and limit > 0:
+            if (changes := _stored_changes(self.spark, version)).new == start:
+                yield changes
+                start = changes.old
+            version, limit = version_before(self.spark, version), limit - 1
+
 
 def store_changes(
     spark: SparkSession, old: str, new: str, folder: str, tables: Collection[str] = tuple(LIBRARY_TABLES)
@@ -84,7 +95,7 @@ def store_changes(
     with new_version(spark, folder) as version:
 
         def store(table: str) -> int:
-            before, after = (read_catalog(spark, snapshot).table(table) for snapshot in (old, new))
+            before, after = _rows_to_compare(read_catalog(spark, old), read_catalog(spark, new), table)
             return write_measured(_changes(before, after, table), table_path(version, table), rows="count(*)")["rows"]
 
         counts = dict(zip(tables, run_together(spark, store, tables)))
@@ -96,7 +107,18 @@ def store_changes(
 def latest_changes(spark: SparkSession, folder: str) -> ChangeSet | None:
     """The last comparison in ``folder`` that ran to its end, if there is one."""
     version = latest_version(spark, folder)
-    return version and ChangeSet(spark, version, **json.loads(files.read_text(spark, f"{version}/manifest.json")))
+    return version and _stored_changes(spark, version)
+
+
+def _stored_changes(spark: SparkSession, version: str) -> ChangeSet:
+    return ChangeSet(spark, version, **json.loads(files.read_text(spark, f"{version}/manifest.json")))
+
+
+def _rows_to_compare(old: Catalog, new: Catalog, table: str) -> list[DataFrame]:
+    """Each side's rows that may differ. A loan that moves to another month changes both, and so is seen as updated."""
+    if table == "circulations" and (months := differing_months(old, new)) is not None:
+        return [loans_of(side.dated_loans, months).drop(*LOAN_DATE_COLUMNS) for side in (old, new)]
+    return [old.table(table), new.table(table)]
 
 
 def _changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:

@@ -23,6 +23,7 @@ from shelfspark.session import run_together
 from shelfspark.sources.catalog import Catalog, read_catalog, table_path
 from shelfspark.sources.id_ranges import even_id_ranges
 from shelfspark.sources.layout import LAYOUT_MARK, write_arranged
+from shelfspark.sources.loan_months import store_fingerprints
 from shelfspark.sources.schemas import LIBRARY_TABLES
 from shelfspark.storage import files
 from shelfspark.storage.versions import latest_version, new_version
@@ -62,6 +63,8 @@ def store_snapshot(spark: SparkSession, tables: Mapping[str, DataFrame], target:
     with new_version(spark, target) as snapshot:
         run_together(spark, lambda name: write_arranged(name, tables[name], table_path(snapshot, name)), list(tables))
         files.write_new_text(spark, f"{snapshot}/{LAYOUT_MARK}", "")
+        if "circulations" in tables:
+            store_fingerprints(read_catalog(spark, snapshot))
     return snapshot
 
 
