@@ -4,12 +4,13 @@ A version of the cache is a *base* table, which many versions share, and the row
 written. A refresh writes only those changes, until they are so many that a new base is the cheaper thing to read.
 
 To find the titles that are due, all cached titles are compared with all wanted ones. But if the cache is current for
-the previous snapshot, the change set between the two names the only titles that can be due, and no others are shuffled.
+an earlier snapshot, the change sets since then name the only titles that can be due, together with the units and
+shelves that have begun to lend. No other title is shuffled then.
 """
 
 import hashlib
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -33,8 +34,11 @@ CACHE_SCHEMA = """
     publisher_supplier string, price string, last_update timestamp_ntz"""
 # A new base is written once the changes since the last one amount to more than this share of its titles.
 CHANGES_PER_BASE = 0.2
+# A cache that has missed more change sets than this is compared in full.
+FOLLOWED_CHANGE_SETS = 31
 
-_SOURCE_TABLES = {"org_units", "lookups", "bib_records", "call_numbers", "copies"}
+_SOURCE_TABLES = {"bib_records", "call_numbers", "copies"}
+_MARK_SCHEMA = "biblio_id bigint, named_by string, place bigint"
 
 
 class _Manifest(NamedTuple):
@@ -66,14 +70,14 @@ def refresh_title_cache(
     their record, even if they have lost their copies. The result is a new version, so a refresh that stops halfway
     leaves the previous one in use. A refresh that changes nothing writes no version.
 
-    The result is the same with and without ``change_set``, which is ignored unless it leads from a snapshot that the
-    cache is current for to the catalog's.
+    The result is the same with and without ``change_set``, which is ignored unless it, with those stored before it,
+    leads from a snapshot that the cache is current for to the catalog's.
     """
     spark, home = catalog.spark, _cache_of(scope, folder)
     manifest, base, changes = _stored(spark, home)
     cached = _titles(base, changes)
     relevant, checked = catalog, cached
-    if change_set and (suspects := _suspects(catalog, home, excluded_modifiers, change_set)) is not None:
+    if change_set and (suspects := _suspects(catalog, scope, home, excluded_modifiers, change_set)) is not None:
         relevant, checked = _tables_of(catalog, suspects), _among(cached, suspects, "left_semi")
     # Once written, the ids have a known size: a day's changes are broadcast, and the large records are not shuffled.
     due, counts = materialise_measured(
@@ -102,7 +106,7 @@ def refresh_title_cache(
             files.write_new_text(spark, f"{version}/manifest.json", json.dumps(manifest._asdict()))
         cached = read_title_cache(spark, scope, folder)
     if catalog.location and is_complete(spark, catalog.location):
-        _mark_current(catalog, _mark_of(spark, home, catalog.location, excluded_modifiers), due, now)
+        _mark_current(catalog, scope, _mark_of(spark, home, catalog.location, excluded_modifiers), due, now)
     outcomes = broadcast_if_small(due.select("biblio_id", "outcome"))
     return cached.join(outcomes, "biblio_id", "left").fillna({"outcome": "kept"})
 
@@ -125,35 +129,62 @@ def _mark_of(spark: SparkSession, home: str, snapshot: str, excluded_modifiers:
     return f"{home}/current/{hashlib.sha256(identity.encode()).hexdigest()}"
 
 
-def _mark_current(catalog: Catalog, mark: str, due: DataFrame, now: datetime) -> None:
-    """The mark lists the titles that stay due even if nothing changes: deleted ones, and those edited later."""
+def _mark_current(catalog: Catalog, scope: Scope, mark: str, due: DataFrame, now: datetime) -> None:
+    """The mark lists the lending places, and the titles that stay due anyway: deleted ones, and those edited later."""
     if files.exists(catalog.spark, mark):
         return
     unsettled = catalog.bib_records.where(f"deleted OR edit_date > {moment_sql(now)}").selectExpr("id AS biblio_id")
+    marked = _among(unsettled, due, "left_semi").unionByName(_lending_places(catalog, scope), allowMissingColumns=True)
     with files.working_folder(catalog.spark, mark.rpartition("/")[0]) as working:
-        _among(unsettled, due, "left_semi").write.parquet(f"{working}/titles")
+        marked.write.parquet(f"{working}/titles")
         files.publish(catalog.spark, f"{working}/titles", mark)
 
 
-def _suspects(catalog: Catalog, home: str, excluded_modifiers: Collection[str], changes: ChangeSet) -> DataFrame | None:
-    """The only titles that can be due after the changes, as a stored table; ``None`` if any title can.
+def _lending_places(catalog: Catalog, scope: Scope) -> DataFrame:
+    """The id of each unit and shelf whose copies can circulate, and the column of a copy that it is ``named_by``."""
+    units, shelves = scope.restrict(catalog.org_units, "id"), catalog.lookups.where("kind = 'location' AND circulate")
+    places = {"circ_lib": units, "location": shelves}
+    return union_all(rows.selectExpr(f"'{column}' AS named_by", "id AS place") for column, rows in places.items())
 
-    A changed unit or shelf can bring copies into circulation that have not changed themselves.
-    """
-    spark, mark = catalog.spark, _mark_of(catalog.spark, home, changes.old, excluded_modifiers)
-    leads_here = catalog.location and files.qualified(spark, catalog.location) == changes.new
-    if not (leads_here and files.exists(spark, mark) and _SOURCE_TABLES <= changes.counts.keys()):
-        return None
-    if changes.counts["org_units"] or not changes.rows("lookups").where("kind = 'location'").isEmpty():
+
+def _suspects(
+    catalog: Catalog, scope: Scope, home: str, excluded_modifiers: Collection[str], latest: ChangeSet
+) -> DataFrame | None:
+    """The only titles that can have come due since the cache was last current; ``None`` if any title can."""
+    spark, missed = catalog.spark, []
+    if not catalog.location or files.qualified(spark, catalog.location) != latest.new:
         return None
-    restocked = changes.rows("copies").selectExpr("call_number AS id")
+    for changes in latest.history(FOLLOWED_CHANGE_SETS):
+        if not _SOURCE_TABLES <= changes.counts.keys():
+            break
+        missed.append(changes)
+        if files.exists(spark, mark := _mark_of(spark, home, changes.old, excluded_modifiers)):
+            return _touched_titles(catalog, scope, spark.read.schema(_MARK_SCHEMA).parquet(mark), missed)
+    return None
+
+
+def _touched_titles(catalog: Catalog, scope: Scope, marked: DataFrame, missed: Sequence[ChangeSet]) -> DataFrame:
+    """A stored table of the titles that were left due, have a changed row, or have a copy at a new lending place.
+
+    A place that has stopped lending makes nothing due, since a title is kept when it loses its copies.
+    """
+
+    def changed(table: str, column: str) -> DataFrame:
+        return union_all(changes.rows(table).select(column) for changes in missed)
+
+    restocked = changed("copies", "call_number")
+    opened = _lending_places(catalog, scope).join(marked, ["named_by", "place"], "left_anti")
+    for (column,) in opened.select("named_by").distinct().collect():
+        places = opened.where(f"named_by = '{column}'").selectExpr(f"place AS {column}")
+        restocked = restocked.union(join_listed(catalog.copies, places, column, "left_semi").select("call_number"))
+    volumes = materialise(restocked.toDF("id").distinct(), "volumes-touched")
     touched = [
-        spark.read.schema("biblio_id bigint").parquet(mark),
-        changes.rows("bib_records").selectExpr("id AS biblio_id"),
-        changes.rows("call_numbers").selectExpr("record AS biblio_id"),
-        join_listed(catalog.call_numbers, restocked, "id", "left_semi").selectExpr("record AS biblio_id"),
+        marked.select("biblio_id"),
+        changed("bib_records", "id"),
+        changed("call_numbers", "record"),
+        join_listed(catalog.call_numbers, volumes, "id", "left_semi").select("record"),
     ]
-    return materialise(union_all(touched).distinct(), "titles-touched")
+    return materialise(union_all(ids.toDF("biblio_id") for ids in touched).dropna().distinct(), "titles-touched")
 
 
 def _tables_of(catalog: Catalog, titles: DataFrame) -> Catalog:
