@@ -12,7 +12,7 @@ from shelfspark.llm.queries import PIECE_MODEL_FILE, VOCABULARY_FILE, WORD_VOCAB
 from shelfspark.llm.token_counts import Chunking, Splicer, count_tokens
 from shelfspark.llm.tokenizer_files import Tokenizer, load_tokenizer
 from tests.llm.support import ODD_TEXTS, read_rows, write_table
-from tests.llm.tokenizer_support import library_encoder, tricky_text
+from tests.llm.tokenizer_support import library_encoder, text_of_any_characters, tricky_text
 from tests.support import assert_same_rows, in_order, physical_plan
 
 FILES = [WORD_VOCABULARY_FILE, VOCABULARY_FILE, PIECE_MODEL_FILE]
@@ -43,6 +43,13 @@ def test_any_chunking_gives_the_tokens_of_the_whole_text(name, chunking, monkeyp
     assert spliced(Splicer(tokenizer(name), chunking), texts) == [*map(library_encoder(name), texts)]
 
 
+@pytest.mark.parametrize(("name", "plain_specials"), [*((name, False) for name in FILES), (VOCABULARY_FILE, True)])
+def test_characters_of_every_category_keep_their_tokens_across_spans_and_chunks(name, plain_specials):
+    splicer = Splicer(load_tokenizer(tokenizer_file(name), plain_specials=plain_specials), Chunking(200, 60))
+    texts = [text_of_any_characters(400, seed) for seed in range(40)]
+    assert spliced(splicer, texts) == [*map(library_encoder(name, plain_specials), texts)]
+
+
 @pytest.mark.parametrize("text", ["The river's rising. " * 3000, "河水涨了，" * 9000, "a1" * 20_000], ids=range(3))
 @pytest.mark.parametrize("name", FILES)
 def test_ordinary_text_needs_no_widening_with_or_without_spaces(name, text):

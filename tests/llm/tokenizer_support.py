@@ -1,6 +1,8 @@
 """The tokenizers' own libraries, and texts that are hard to cut."""
 
 import random
+import unicodedata
+from collections import defaultdict
 from collections.abc import Callable
 from functools import cache
 
@@ -25,6 +27,22 @@ def tricky_text(parts: int, seed: int) -> str:
     return "".join(chance.choices(chance.sample(TRICKY_PARTS, chance.choice([2, 5, 20, len(TRICKY_PARTS)])), k=parts))
 
 
+def text_of_any_characters(runs: int, seed: int) -> str:
+    """A text of so many runs, from a few or many Unicode categories, the tricky parts and the mark for a space."""
+    chance = random.Random(seed)
+    pools = [[*TRICKY_PARTS, "\u2581"], *chance.sample(_characters_by_category(), chance.choice([1, 3, 25]))]
+    return "".join(chance.choice(chance.choice(pools)) * chance.choice([1, 1, 1, 2, 7]) for _ in range(runs))
+
+
+@cache
+def _characters_by_category() -> list[list[str]]:
+    categories = defaultdict(list)
+    for character in map(chr, range(0x20000)):
+        categories[unicodedata.category(character)].append(character)
+    # Surrogates cannot stand in UTF-8.
+    return [characters for category, characters in categories.items() if category != "Cs"]
+
+
 @cache
 def library_encoder(name: str, plain_specials: bool = False) -> Callable[[str], list[int]]:
     """Encodes a whole text in one call of the file's library."""
