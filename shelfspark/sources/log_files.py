@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.functions.dates import Period
 from shelfspark.operators.tables import empty_table
+from shelfspark.sources.text_lines import read_lines, read_numbered_lines
 from shelfspark.storage import files
 
 _BELOW_ROOT = r"((?:[^/]+/){4}[^/]+\.\d\d\.log(?:/[^/]+)?)$"
@@ -37,8 +38,8 @@ def read_log_files(
 ) -> DataFrame:
     """The lines of the families' files under ``root``; with ``days``, only those days' folders are listed and read.
 
-    ``seq`` is the text of :func:`line_identity`. Finding the lines' places takes a second pass and a shuffle, which
-    jobs that only count lines can save by switching ``numbered`` off. Without files there are no lines.
+    ``seq`` is the text of :func:`line_identity`. It costs a task for each file and a second pass over the very large
+    ones, which jobs that only count lines can save by switching ``numbered`` off. Without files there are no lines.
     """
     folders = "*/*/*" if days is None else _any_of(f"{day:%Y/%m/%d}" for day in days.days())
     pattern = f"{root}/*/{folders}/{_any_of(checked_families(families))}.[0-9][0-9].log"
@@ -47,12 +48,9 @@ def read_log_files(
             raise FileNotFoundError(f"there is no log folder {root}")
         nothing = empty_table(spark, "seq string, file string, line string")
         return as_log_lines(nothing if numbered else nothing.drop("seq"))
-    raw = spark.read.text(pattern, lineSep="\n").selectExpr(
-        f"regexp_extract(url_decode(replace(_metadata.file_path, '+', '%2B')), r'{_BELOW_ROOT}') AS file",
-        "_metadata.file_block_start AS block",
-        "value AS line",
-    )
-    return as_log_lines(_numbered(raw) if numbered else raw)
+    lines = read_numbered_lines(spark, pattern) if numbered else read_lines(spark, pattern)
+    named = lines.selectExpr("*", f"regexp_extract(url_decode(replace(uri, '+', '%2B')), r'{_BELOW_ROOT}') AS file")
+    return as_log_lines(named.selectExpr("*", f"{line_identity('line_no')} AS seq") if numbered else named)
 
 
 def in_files_of(lines: DataFrame, days: Period | None) -> DataFrame:
@@ -75,14 +73,3 @@ def checked_families(families: Sequence[str]) -> Sequence[str]:
 
 def _any_of(names: Iterable[str]) -> str:
     return "{" + ",".join(names) + "}"
-
-
-def _numbered(raw: DataFrame) -> DataFrame:
-    """Number lines within each block that a task reads, and offset them by the lines of the file's earlier blocks."""
-    earlier = "sum(count) OVER (PARTITION BY file ORDER BY block) - count AS earlier"
-    return (
-        raw.selectExpr("*", "monotonically_increasing_id() AS read_order")
-        .selectExpr("*", "row_number() OVER (PARTITION BY file, block ORDER BY read_order) AS place")
-        .join(raw.groupBy("file", "block").count().selectExpr("file", "block", earlier), ["file", "block"])
-        .selectExpr(f"{line_identity('earlier + place')} AS seq", "file", "line")
-    )
