@@ -35,12 +35,20 @@ class Journal:
         return f"{self._folder}/runs/{files.from_onward(f'{first_of_epoch(run):010d}')}/*"
 
     def state(self) -> DataFrame:
-        """The newest row for each key."""
+        """The newest row for each key. A filter on the keys takes effect before any row is shuffled."""
+        entries = self.entries()
+        columns = entries.drop("run").columns
+        values = ", ".join(name for name in columns if name not in self._keys)
+        newest = summarise(entries, *self._keys, newest=f"max_by(struct({values}), run)")
+        return newest.select(*self._keys, "newest.*").select(columns)
+
+    def entries(self) -> DataFrame:
+        """All rows that this epoch has stored, each with its ``run``, even if a later run has replaced it."""
+        schema = f"{self._schema}, run bigint"
         if not self.last_run:
-            return empty_table(self.spark, self._schema)
+            return empty_table(self.spark, schema)
         paths = [f"{self.path_of(run)}/state" for run in range(first_of_epoch(self.last_run), self.last_run + 1)]
-        stored = self.spark.read.schema(f"{self._schema}, run bigint").parquet(*paths)
-        return summarise(stored, *self._keys, newest="max_by(struct(*), run)").select("newest.*").drop("run")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     @contextmanager
     def new_run(self) -> Iterator[str]:

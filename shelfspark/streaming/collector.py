@@ -8,16 +8,19 @@ or written twice.
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfspark.monitoring.collector import MESSAGES, stats_lines, write_hours
 from shelfspark.monitoring.cpu import HAS_COUNTERS
 from shelfspark.operators.sieve import join_listed
+from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import Names, empty_table, summarise
 from shelfspark.sinks.partitions import gathered
 from shelfspark.sources.catalog import Catalog
 from shelfspark.storage import files
 from shelfspark.storage.journal import Journal
 from shelfspark.storage.scratch import materialise, materialise_measured
+from shelfspark.storage.sizes import broadcast_if_small
 
 # What is remembered of every sample: enough to know it again, and to start a CPU interval from it.
 _SAMPLE = "host string, ts timestamp_ntz, proc_stat string"
@@ -40,27 +43,29 @@ class LiveCollector:
         # The state is each host's last CPU sample of each day, from which a later day's first interval starts.
         journal = Journal(self.spark, self._records, f"{_SAMPLE}, day string", "host", "day")
         self._deliver(journal)
-        samples, days = self._new_samples(catalog.host_samples)
+        unseen, days = self._new_keys(catalog.host_samples)
         if not days:
             return empty_table(self.spark, stats_lines(catalog, kinds, services).schema)
-        earlier = self._seen(days).unionByName(journal.state().drop("day"))
+        key = "struct(host, ts) AS key"
+        samples = join_listed(catalog.host_samples.selectExpr("*", key), unseen.selectExpr(key), "key").drop("key")
+        earlier = _interval_starts(self._seen(days).unionByName(journal.entries().drop("day", "run")), unseen)
         lines = materialise(stats_lines(catalog.with_tables(host_samples=samples), kinds, services, earlier), "stats")
         remembered = samples.selectExpr("host", "ts", "proc_stat", f"{_DAY} AS day")
         with journal.new_run() as run:
             write_hours(lines, f"{run}/pieces")
             gathered(remembered, "day").write.partitionBy("day").parquet(f"{run}/samples")
-            journal.change_state(run, _later_closings(remembered, journal.state()))
+            journal.change_state(run, _later_closings(remembered, journal.state().where(F.col("day").isin(days))))
         self._deliver(journal)
         return lines
 
-    def _new_samples(self, samples: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The samples that have not been seen, and their days. Only keys are shuffled to tell which those are."""
+    def _new_keys(self, samples: DataFrame) -> tuple[DataFrame, list[str]]:
+        """The ``host`` and ``ts`` of unseen samples, and their days. Records from other times are not shuffled."""
         keys = samples.select("host", "ts")
-        covered = [day for (day,) in keys.selectExpr(_DAY).distinct().collect()]
-        unseen = keys.join(self._seen(covered), keys.columns, "left_anti").distinct()
+        covered, first, last = keys.selectExpr(f"collect_set({_DAY})", "string(min(ts))", "string(max(ts))").first()
+        same_times = F.col("ts").between(*(F.lit(time).cast("timestamp_ntz") for time in (first, last)))
+        unseen = keys.join(self._seen(covered).where(same_times), keys.columns, "left_anti").distinct()
         unseen, found = materialise_measured(unseen, "new-samples", days=f"collect_set({_DAY})")
-        key = "struct(host, ts) AS key"
-        return join_listed(samples.selectExpr("*", key), unseen.selectExpr(key), "key").drop("key"), found["days"]
+        return unseen, found["days"]
 
     def _seen(self, days: Collection[str]) -> DataFrame:
         stored = sorted(set(days).intersection(files.children(self.spark, f"{self._records}/seen")))
@@ -82,6 +87,17 @@ class LiveCollector:
                 files.publish(self.spark, f"{staged}/{piece}", f"{log}/{number}-{piece}")
 
 
+def _interval_starts(earlier: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The earlier samples at which the CPU interval of a new one can begin.
+
+    Those are a host's last before its first new sample, and any that lie among its new ones because these came late.
+    """
+    spans = broadcast_if_small(summarise(unseen, "host", first="min(ts)", last="max(ts)"))
+    near = salted_join(earlier.where(HAS_COUNTERS), spans, "host", "inner", by="ts").where("ts < last")
+    slots = near.selectExpr("*", "greatest(ts, first) AS slot")
+    return summarise(slots, "host", "slot", start="max(struct(ts, proc_stat))").select("host", "start.*")
+
+
 def _later_closings(samples: DataFrame, closings: DataFrame) -> DataFrame:
     """The last CPU sample of each host and day, where it is later than the one that has closed that day so far."""
     last = summarise(samples.where(HAS_COUNTERS), "host", "day", last="max(struct(ts, proc_stat))")

@@ -77,8 +77,7 @@ class LogTail:
         """
         journal = self._journal()
         sweep = self._open_days is None or first_of_epoch(journal.last_run + 1) > journal.last_run
-        saved = journal.state()
-        changed = self._changed_files(saved, None if sweep else self._first_open_day(saved))
+        changed = self._changed_files(journal.state(), None if sweep else self._first_open_day(journal.entries()))
         if changed.isEmpty():
             return self._no_lines()
         root = files.uri(self.spark, self._root)

@@ -1,5 +1,6 @@
 """The collector as a scheduled job on one log root. All readings are made up for these tests."""
 
+import random
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -11,6 +12,7 @@ from shelfspark.plans.settings import EXAMPLE
 from shelfspark.plans.streams import new_sample_alerts
 from shelfspark.sources.log_files import read_log_files
 from shelfspark.storage import files, journal
+from shelfspark.streaming import collector
 from shelfspark.streaming.collector import LiveCollector
 from tests.support import at, files_under, rows, values
 
@@ -58,6 +60,27 @@ def test_runs_add_to_the_open_hour_and_intervals_span_them(collect, tmp_path, mo
     assert len(logged(tmp_path)) == 5
 
 
+def test_a_run_takes_up_only_the_earlier_samples_that_can_start_its_intervals(collect, monkeypatch):
+    times = ["17 09:00", "18 09:00", "19 09:00", "19 09:10", "19 09:20"]
+    history = [sample(time, 10 * step, 90 * step, host) for step, time in enumerate(times) for host in ("app1", "b")]
+    collect(*history, sample("19 09:25", None))
+    monkeypatch.setattr(collector, "stats_lines", Mock(wraps=stats_lines))
+    assert collect(sample("19 09:30", 90, 410)) == [cpu_line("19 09:30", 50)]
+    earlier = collector.stats_lines.call_args.args[-1]
+    assert rows(earlier, "host", "ts") == [("app1", at("2018-02-19 09:20"))]
+
+
+def test_in_any_order_of_arrival_an_interval_starts_at_the_latest_sample_seen_before_it(collect):
+    times = [f"{day} {hour}:00" for day in (17, 18, 20) for hour in range(10, 15)]
+    # With these counters, the user share between two steps is the sum of their numbers.
+    steps, seen = random.Random(5).sample(range(len(times)), len(times)), set()
+    for arrived in (steps[:5], steps[4:11], steps[9:]):
+        new, seen = set(arrived) - seen, seen | set(arrived)
+        starts = {step: max(other for other in seen if other < step) for step in new - {min(seen)}}
+        found = collect(*(sample(times[step], step**2, 100 * step - step**2) for step in arrived))
+        assert found == sorted(cpu_line(times[step], start + step) for step, start in starts.items())
+
+
 @pytest.mark.parametrize("renames", [0, 1, 3])
 def test_a_run_that_stops_at_any_rename_neither_loses_nor_repeats_lines(collect, tmp_path, monkeypatch, renames):
     samples = [sample("19 10:00", 0), sample("19 10:10", 10, 90), sample("19 11:00", 30, 170)]

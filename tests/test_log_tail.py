@@ -16,7 +16,7 @@ from shelfspark.sources.log_files import read_log_files
 from shelfspark.storage import files, journal
 from shelfspark.streaming import tail
 from shelfspark.streaming.tail import LogTail
-from tests.support import files_under, in_order, rows, values
+from tests.support import files_under, in_order, physical_plan, rows, values
 
 STATS = "relay a+1/2018/02/19/stats.10.log"
 FINE = "2018-02-19 10:00:00 app1 stats: SERVICE (circ) : listener count: 1, drone count: 1/20"
@@ -139,6 +139,15 @@ def test_closed_days_are_listed_only_once_in_an_epoch(spark, root, tmp_path, mon
     assert values(recent.run(), "line") == days[:1]
 
 
+def test_a_filter_on_a_journal_s_keys_reaches_its_files(spark, tmp_path):
+    positions = journal.Journal(spark, str(tmp_path), "position bigint, file string", "file")
+    for changes in ("(1L, 'old'), (2L, 'open')", "(3L, 'open')"):
+        with positions.new_run() as run:
+            positions.change_state(run, spark.sql(f"SELECT * FROM VALUES {changes} AS changes(position, file)"))
+    assert rows(positions.state()) == [(1, "old"), (3, "open")]
+    assert "EqualTo(file,open)" in physical_plan(positions.state().where("file = 'open'"))
+
+
 def test_a_stopped_run_neither_loses_nor_repeats_lines(follower, root, monkeypatch):
     append(root, STATS, "one\n")
     follower.run()
