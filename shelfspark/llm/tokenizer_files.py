@@ -8,7 +8,7 @@ import os
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
-from itertools import chain, product
+from itertools import chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +20,8 @@ import tokenizers
 _POSSIBLE_SEPARATORS = " \n"
 # One text of each kind that splitting rules tell apart.
 _PROBES = ("a", "Zé", "1", "2345", ".", "'", "'s", "中")
+# Visible ASCII and the Latin, Greek and Cyrillic letters, none of which combines with a neighbour when normalised.
+_PLAIN_WORD = re.compile(r"[!-~\u00c0-\u024f\u0391-\u045f]+")
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The message "normalizer_spec { add_dummy_prefix: false }". Appended to a serialised model, it overrides that setting.
 _WITHOUT_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
@@ -46,13 +48,26 @@ class Tokenizer(ABC):
 
         A *word* is a stretch of text that the model encodes without regard to anything around it.
         """
-        ids, offsets, opens_word = self._with_offsets(texts)
+        runs, text_starts = self._joinable_runs(texts), np.cumsum([0, *map(len, texts)], dtype=np.int32)
+        ids, offsets, opens_word = self._with_offsets(["".join(texts[first:end]) for first, end in pairwise(runs)])
         starts, ends = _flat(chain.from_iterable(offsets)).reshape(-1, 2).T
         # Normalising can make several words of one character, between which the text itself cannot be cut.
         opens_word[1:] &= starts[1:] >= ends[:-1]
-        opens_word[ids.offsets.to_numpy()[:-1][ids.value_lengths().to_numpy() > 0]] = True
-        word_starts = pa.ListArray.from_arrays(ids.offsets, np.where(opens_word, starts, -1))
-        return pa.record_batch([ids, word_starts], ["ids", "starts"])
+        starts = starts + np.repeat(text_starts[runs[:-1]], ids.value_lengths())
+        # A token of white space can be placed at the very end of its run.
+        owners = np.minimum(np.searchsorted(text_starts, starts, "right"), np.repeat(runs[1:], ids.value_lengths())) - 1
+        opens_word |= np.diff(owners, prepend=-1) != 0
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+        columns = ids.values, np.where(opens_word, starts - text_starts[owners], -1)
+        return pa.record_batch([pa.ListArray.from_arrays(bounds, column) for column in columns], ["ids", "starts"])
+
+    def _joinable_runs(self, texts: list[str]) -> np.ndarray:
+        """The bounds of the runs of texts that keep their tokens when joined: each a separator and a plain word.
+
+        A library spends as long on setting up for a text as on encoding a word, so a run is encoded as one text.
+        """
+        plain = np.array([text[:1] in self.separators and bool(_PLAIN_WORD.fullmatch(text, 1)) for text in texts], bool)
+        return np.flatnonzero(~(np.append(plain, False) & np.append(False, plain)))
 
     @abstractmethod
     def _with_offsets(self, texts: list[str]) -> tuple[pa.ListArray, Iterable[list[tuple[int, int]]], np.ndarray]:

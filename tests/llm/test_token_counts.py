@@ -1,6 +1,7 @@
 """Spliced chunks give the very tokens that a tokenizer's library gives for the whole text."""
 
 import json
+import random
 from functools import cache
 from unittest.mock import Mock
 
@@ -12,7 +13,7 @@ from shelfspark.llm.queries import PIECE_MODEL_FILE, VOCABULARY_FILE, WORD_VOCAB
 from shelfspark.llm.token_counts import Chunking, Splicer, count_tokens
 from shelfspark.llm.tokenizer_files import Tokenizer, load_tokenizer
 from tests.llm.support import ODD_TEXTS, read_rows, write_table
-from tests.llm.tokenizer_support import library_encoder, text_of_any_characters, tricky_text
+from tests.llm.tokenizer_support import TRICKY_PARTS, library_encoder, text_of_any_characters, tricky_text
 from tests.support import assert_same_rows, in_order, physical_plan
 
 FILES = [WORD_VOCABULARY_FILE, VOCABULARY_FILE, PIECE_MODEL_FILE]
@@ -65,6 +66,17 @@ def test_an_overlap_without_a_boundary_is_widened_at_linear_cost(name, obstacle)
     assert len(obstacle) < max(sizes) < 3 * len(obstacle) and sum(sizes) < 3 * len(text)
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_spans_that_are_encoded_together_get_the_tokens_and_word_starts_that_each_has_alone(name):
+    chance, letters = random.Random(4), [*map(chr, range(0x21, 0x500))]
+    words = [*letters, *("".join(chance.choices(letters[:560], k=4)) for _ in range(1000)), *TRICKY_PARTS * 3]
+    texts = ["", *(chance.choice(["", "\n", *" " * 8]) + word for word in chance.sample(words, len(words))), " a", " "]
+    together = tokenizer(name).ids_and_word_starts(texts)
+    assert together["ids"] == tokenizer(name).ids(texts)
+    assert together.to_pylist() == [tokenizer(name).ids_and_word_starts([text]).to_pylist()[0] for text in texts]
+    assert tokenizer(name)._joinable_runs(["So", " it", "\ngoes,", " né", " ", " on"]).tolist() == [0, 1, 4, 5, 6]
+
+
 def test_texts_are_cut_into_spans_only_where_the_file_allows_it(tmp_path):
     assert all(tokenizer(name).separators == {" ", "\n"} for name in FILES)
     definition = json.loads(tokenizer_file(VOCABULARY_FILE).read_text())
