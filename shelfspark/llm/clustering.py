@@ -94,7 +94,7 @@ def nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.nd
     partial, bound = np.zeros(len(row), vectors.dtype), None
     for start in range(0, width, BAND):
         band, finer = slice(start, start + BAND), slice(start + BAND, width)
-        partial += _squares(vectors[row, band] - centroids[centroid, band])
+        partial += _squares(vectors[:, band].take(row, axis=0) - centroids[:, band].take(centroid, axis=0))
         # Finishing the centroid that leads so far gives a distance that the nearest one cannot exceed.
         leaders = _first_minima(partial, row)
         finished = partial[leaders] + _squares(vectors[:, finer] - centroids[centroid[leaders], finer])
@@ -112,7 +112,7 @@ def _wide_enough(*matrices: np.ndarray) -> list[np.ndarray]:
 
 
 def _squares(differences: np.ndarray) -> np.ndarray:
-    return (differences * differences).sum(axis=1)
+    return np.einsum("ij,ij->i", differences, differences)
 
 
 def _first_minima(values: np.ndarray, row: np.ndarray) -> np.ndarray:
