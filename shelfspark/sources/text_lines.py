@@ -1,7 +1,8 @@
-"""The lines of text files with their numbers, found without shuffling any text.
+"""The lines of text files with their numbers, which are given out where the lines are read.
 
 Each task reads one *block* of one file, and so can number that block's lines as they come. Only a file with several
-blocks is read once more beforehand, to count the lines before each of them.
+blocks is read once more beforehand, to count the lines before each of them. No text is shuffled as long as these counts
+are small enough for a broadcast.
 
 Left to itself, Spark packs small files together and chooses the blocks anew for every scan, by the cores that it has at
 that moment. Counts would then no longer fit once an executor had been lost. So the files are opened in a session of
