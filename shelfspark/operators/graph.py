@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfspark.operators.skew import JoinChain, salted_join
 from shelfspark.operators.tables import summarise, union_all
 from shelfspark.storage.scratch import materialise, materialise_measured
-from shelfspark.storage.sizes import broadcast_if_small, is_small
+from shelfspark.storage.sizes import as_lookup, broadcast_if_small, is_small
 
 # Joins between two written tables. Each pass multiplies the distance covered by this number plus one.
 JUMPS_PER_PASS = 4
@@ -38,15 +38,16 @@ def find_ancestors(links: DataFrame) -> DataFrame:
             return paths.selectExpr("node", "posexplode(path) AS (distance, ancestor)")
 
 
-def find_roots(links: DataFrame) -> DataFrame:
+def find_roots(links: DataFrame, *, broadcast: bool = True) -> DataFrame:
     """From one ``(node, parent)`` row per node that has a parent, give ``(node, root, depth)`` by pointer jumping.
 
-    A root is an id without a row of its own. Nodes in or below a cycle reach none, and get a null root.
+    A root is an id without a row of its own. Nodes in or below a cycle reach none, and get a null root. Turn
+    ``broadcast`` off for links that are much larger in memory than in their files.
     """
     if not is_small(links):
         links = materialise(links, "links")
     pending = links.selectExpr("node", "parent AS root", "1L AS depth", "false AS settled")
-    targets, finished = broadcast_if_small(pending), []
+    targets, finished = as_lookup(pending, broadcast), []
     while True:
         onward = targets.toDF("root", "next_root", "further", "next_settled")
         # With every jump, more nodes point at the few that many descend from.
@@ -60,7 +61,7 @@ def find_roots(links: DataFrame) -> DataFrame:
         # The pending node nearest to a root always arrives, so a pass in which none does leaves only cycles.
         if counts["arrived"] in (0, counts["total"]):
             return known.selectExpr("node", "if(settled, root, NULL) AS root", "depth")
-        targets = broadcast_if_small(known if is_small(known) else _pointed_at(known, pending))
+        targets = as_lookup(known if is_small(known) else _pointed_at(known, pending), broadcast)
 
 
 def _jumped(joined: DataFrame) -> DataFrame:

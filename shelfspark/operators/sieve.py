@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators.skew import salted_join
 from shelfspark.operators.tables import unused_name
-from shelfspark.storage.sizes import is_small
+from shelfspark.storage.sizes import as_lookup, is_small
 
 # The sieve has so many words of 64 bits, which bounds its broadcast whatever the length of the list.
 SIEVE_WORDS = 1 << 20
@@ -21,19 +21,22 @@ BITS_PER_KEY = 3
 MAX_KEYS_PER_WORD = 32
 
 
-def join_listed(rows: DataFrame, listed: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_listed(
+    rows: DataFrame, listed: DataFrame, key: str, how: str = "inner", *, broadcast: bool = True
+) -> DataFrame:
     """The ``inner``, ``left_semi`` or ``left_anti`` join on the column ``key``. A null key is never listed.
 
-    The anti join may read ``rows`` twice: once for those that pass the sieve, and once for the others.
+    The anti join may read ``rows`` twice: once for those that pass the sieve, and once for the others. Turn
+    ``broadcast`` off for a list that is known to be long, however small its files are.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be sieved")
 
     def exactly(candidates: DataFrame) -> DataFrame:
         # Rows with one key may all be equal, so they are dealt out by the task that reads them.
-        return salted_join(candidates, listed, key, how, by="spark_partition_id()")
+        return salted_join(candidates, as_lookup(listed, broadcast), key, how, by="spark_partition_id()")
 
-    if is_small(listed):
+    if broadcast and is_small(listed):
         return rows.join(F.broadcast(listed), key, how)
     if listed.count() > SIEVE_WORDS * MAX_KEYS_PER_WORD:
         return exactly(rows)

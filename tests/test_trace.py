@@ -11,6 +11,8 @@ import pytest
 from shelfspark.monitoring import trace
 from shelfspark.plans import monitoring
 from shelfspark.session import configured
+from shelfspark.storage import sizes
+from shelfspark.storage.scratch import materialise
 from tests.support import in_order, log, physical_plan, table, written_frames
 
 PATTERNS = dict(follow_processes=trace.PROCESS_ID, follow_sessions=trace.SESSION_TOKEN, follow_traces=trace.TRACE_ID)
@@ -78,6 +80,53 @@ def test_hundreds_of_random_webs_of_tokens_across_the_same_stretches(spark, monk
     assert in_order(traced, "seq", "line") == one_pass(records, "needle", **options)
 
 
+def test_the_same_webs_when_every_file_is_cut_into_stretches(spark, monkeypatch):
+    monkeypatch.setattr(trace, "_follow_files", lambda marks, kept, seen: trace._follow(marks.selectExpr(*kept), seen))
+    test_hundreds_of_random_webs_of_tokens_across_the_same_stretches(spark, monkeypatch)
+
+
+def traced_processes(spark, records) -> tuple[str, str]:
+    """The plans of the tables written and of the result, once that has been found equal to one pass over each file."""
+    options = dict(follow_processes=True, include_errors=True, per_file=True)
+    lines = materialise(table(spark, "log_lines", records), "log")
+    with written_frames() as frames:
+        traced = trace.trace_lines(lines, "needle", **options)
+    plans = "".join(map(physical_plan, frames)), physical_plan(traced)
+    assert in_order(traced, "seq", "line") == one_pass(records, "needle", **options)
+    return plans
+
+
+def test_terms_that_are_only_small_when_compressed_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 1000)
+    lines = [entry(50_000 + n, 7, f"called by {50_000 + n - 2}", "INFO" if n else "ERR") for n in range(3000)]
+    log_path = "relay/" * 500 + "a.log"
+    assert len(lines) * len(log_path) > sizes.BROADCAST_LIMIT_BYTES
+    steps, _ = traced_processes(spark, log("trace", lines, 1, log_path) + log("trace", lines[:9], 4000, "b.log"))
+    assert not re.search(r"BroadcastHashJoin \[(term|origin|root)#\d+, _route", steps)
+    assert all(f"SortMergeJoin [{key}#" in steps for key in ("term", "origin", "root"))
+
+
+def test_files_that_fit_a_stretch_are_traced_without_a_row_per_piece(spark, tangled_log, monkeypatch):
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", 250)
+    steps, _ = traced_processes(spark, tangled_log)
+    assert "Generate" not in steps and "Join" not in steps
+
+
+def test_a_long_list_of_related_lines_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 200_000)
+    _, result = traced_processes(spark, log("trace", [entry(123, 7, "failed", "ERR"), *[entry(123, 7, "done")] * 8000]))
+    assert "SortMergeJoin [seq#" in result and "BroadcastHashJoin [seq#" not in result
+
+
+@pytest.mark.parametrize("stretch", [4, 1000])
+def test_repeated_rows_are_kept_and_lines_without_a_file_teach_nothing(spark, monkeypatch, stretch):
+    monkeypatch.setattr(trace, "LINES_PER_STRETCH", stretch)
+    lines = [entry(123, 7, "needle"), None, "bill 91234"]
+    records = log("trace", lines) * 2 + log("trace", lines, 4, None) + log("trace", lines[1:], 7, "b.log")
+    traced = trace.trace_lines(table(spark, "log_lines", records), "needle", follow_processes=True, per_file=True)
+    assert in_order(traced, "seq") == [(1,), (1,), (3,), (3,), (4,)]
+
+
 def traced_chain(spark, monkeypatch, stretches: int, beside: str) -> tuple[int, int]:
     """The passes, and the tables written, for a chain of 600 tokens with an unrelated line beside each link."""
     followed, other = ([f"{n:032x}" for n in random.Random(seed).sample(range(16**15), 700)] for seed in (4, 5))
