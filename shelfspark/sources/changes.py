@@ -1,16 +1,19 @@
 """What was inserted, updated and deleted between two snapshots, stored so that other results can follow it.
 
-Each row is first reduced to its key and a digest, and only those are shuffled. The few rows whose digests differ are
-then fetched from both snapshots and compared column by column. Of the loans, only the months whose fingerprints differ
-are read at all. A change goes unseen with a chance of about 2**-64.
+Each row is first reduced to its key and a digest, and only those are shuffled. That settles the deleted rows. The
+inserted ones are then fetched from the new snapshot, and the updated ones from both, to be compared column by column.
+Of the loans, only the months whose fingerprints differ are read at all. A change goes unseen with a chance of about
+2**-64.
 """
 
 import json
 from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfspark.operators.sieve import join_listed
@@ -22,9 +25,12 @@ from shelfspark.sources.loan_months import differing_months, loans_of
 from shelfspark.sources.schemas import LIBRARY_TABLES, key_of
 from shelfspark.sources.snapshot import CatalogError
 from shelfspark.storage import files
-from shelfspark.storage.scratch import materialise, write_measured
+from shelfspark.storage.scratch import materialise, measured, write_measured
+from shelfspark.storage.sizes import is_small
 from shelfspark.storage.versions import is_complete, latest_version, new_version, version_before
 
+_CHANGE = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change"
+
 
 @dataclass(frozen=True)
 class ChangeSet:
@@ -116,25 +122,66 @@ def _stored_changes(spark: SparkSession, version: str) -> ChangeSet:
 
 def _rows_to_compare(old: Catalog, new: Catalog, table: str) -> list[DataFrame]:
     """Each side's rows that may differ. A loan that moves to another month changes both, and so is seen as updated."""
-    if table == "circulations" and (months := differing_months(old, new)) is not None:
-        return [loans_of(side.dated_loans, months).drop(*LOAN_DATE_COLUMNS) for side in (old, new)]
-    return [old.table(table), new.table(table)]
+    if table != "circulations":
+        return [old.table(table), new.table(table)]
+    months = differing_months(old, new)
+    return [side.dated_loans if months is None else loans_of(side.dated_loans, months) for side in (old, new)]
 
 
 def _changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
-    sides = {"old": _keyed(before, table), "new": _keyed(after, table)}
-    old, new = (rows.selectExpr("key", f"{row_digest(after.schema)} AS {side}") for side, rows in sides.items())
-    differing = materialise(old.join(new, "key", "full").where("NOT old <=> new").select("key"), "changed-keys")
-    old, new = (
-        join_listed(rows, differing, "key", "left_semi").selectExpr("key", f"struct(* EXCEPT (key)) AS {side}")
-        for side, rows in sides.items()
+    columns = after.drop(*LOAN_DATE_COLUMNS).columns
+    differing, seen = _differing_keys(before, after, table)
+    wanted, few = differing.where("change <> 'delete'").select("key"), is_small(differing)
+    if seen["deleted"] and not few:
+        # A long list is read several times over, so it is first rid of the deleted keys.
+        wanted = materialise(wanted, "wanted-keys")
+
+    def fetched(rows: DataFrame, side: str) -> DataFrame:
+        count, lowest, highest = seen[side]
+        place = F.col(_place_of(table))
+        rows = _keyed(rows.where(place.between(lowest, highest) | place.isNull()), table)
+        found = join_listed(rows, wanted, "key", "left_semi", broadcast=few) if count else rows.limit(0)
+        return found.select("key", F.struct(columns).alias(side))
+
+    old, new = fetched(before, "old"), fetched(after, "new")
+    altered = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(columns))
+    changes = new.join(old, "key", "left").selectExpr(
+        "new.*", _CHANGE, f"if(old IS NULL, NULL, array_compact(array({altered}))) AS changed_columns"
     )
-    altered = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in sorted(after.columns))
-    return old.join(new, "key", "full").selectExpr(
-        *(f"key.{name}" if name in key_of(table) else f"new.{name}" for name in after.columns),
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change",
-        f"if(old IS NULL OR new IS NULL, NULL, array_compact(array({altered}))) AS changed_columns",
+    deleted = differing.where("change = 'delete'").select("key.*", "change")
+    return changes.unionByName(deleted, allowMissingColumns=True) if seen["deleted"] else changes
+
+
+def _differing_keys(before: DataFrame, after: DataFrame, table: str) -> tuple[DataFrame, dict[str, Any]]:
+    """The stored ``key`` and ``change`` of the rows whose digests differ, and what was seen while storing them.
+
+    That is the number ``deleted``, and for the sides ``old`` and ``new`` the number of rows whose values are needed,
+    with their lowest and highest place. Both places of an update count, so that no row of a repeated key is missed.
+    """
+    digest, place = row_digest(after.drop(*LOAN_DATE_COLUMNS).schema), _place_of(table)
+    old = before.selectExpr("*", f"{digest} AS old").alias("earlier")
+    new = after.selectExpr("*", f"{digest} AS new").alias("later")
+    same_key = " AND ".join(f"earlier.{name} <=> later.{name}" for name in key_of(table))
+    key = ", ".join(f"coalesce(earlier.{name}, later.{name}) AS {name}" for name in key_of(table))
+    pairs = old.join(new, F.expr(same_key), "full").where("NOT old <=> new")
+    ends = f"least(earlier.{place}, later.{place}) AS low", f"greatest(earlier.{place}, later.{place}) AS high"
+
+    def span(needed: str) -> str:
+        lowest, highest = f"min(if({needed}, low, NULL))", f"max(if({needed}, high, NULL))"
+        return f"struct(count_if({needed}), string({lowest}), string({highest}))"
+
+    differing, seen = measured(
+        pairs.selectExpr(f"struct({key}) AS key", _CHANGE, *ends),
+        deleted="count_if(change = 'delete')",
+        old=span("change = 'update'"),
+        new=span("change <> 'delete'"),
     )
+    return materialise(differing.select("key", "change"), "changed-keys"), seen.get
+
+
+def _place_of(table: str) -> str:
+    """The column by which a scan of the table can skip files."""
+    return "start_month" if table == "circulations" else "id"
 
 
 def _keyed(rows: DataFrame, table: str) -> DataFrame:

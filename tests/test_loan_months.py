@@ -8,8 +8,10 @@ from shelfspark import Catalog, read_catalog
 from shelfspark.feeds.usage_summaries import refresh_usage
 from shelfspark.plans.feeds import catalog_changes, usage_summary_update
 from shelfspark.plans.settings import EXAMPLE
+from shelfspark.sources import changes
 from shelfspark.sources.loan_months import differing_months, usage_fingerprints
 from shelfspark.sources.snapshot import store_snapshot
+from shelfspark.storage import sizes
 from tests.support import at, files_under, loan, rows, table
 
 # These are not the earliest loans, since the columns of a snapshot are checked in the footer of its first file.
@@ -75,6 +77,46 @@ def test_a_change_set_reads_only_the_differing_months(snapshots, tmp_path):
     assert changes_between(new, new, tmp_path) == []
 
 
+def stored_pair(spark, folder: Path, old: list[dict], new: list[dict]) -> list[Catalog]:
+    tables = ({"circulations": table(spark, "circulations", loans)} for loans in (old, new))
+    return [read_catalog(spark, store_snapshot(spark, loans, str(folder / "snapshots"))) for loans in tables]
+
+
+@pytest.mark.parametrize("broadcast_limit", [sizes.BROADCAST_LIMIT_BYTES, -1])
+def test_a_month_that_only_lost_loans_is_not_read_a_second_time(spark, tmp_path, monkeypatch, broadcast_limit):
+    kept = loan(3, 1, "2016-05-02")
+    before = [loan(2, 1, "2016-05-01"), kept, loan(4, 1, "2018-01-01")]
+    after = [loan(1, 1, "2018-02-01"), kept, loan(4, 1, "2018-01-01", usr=1)]
+    old, new = stored_pair(spark, tmp_path, before, after)
+    materialise = changes.materialise
+
+    def store_then_corrupt(keys, purpose):
+        stored = materialise(keys, purpose)
+        shared = list(tmp_path.glob("snapshots/*/circulations.parquet/start_month=2016-05-01/*.parquet"))
+        assert len(shared) == 2
+        for file in shared:
+            # These files are corrupted on purpose for the test.
+            file.write_bytes(b"not to be read")
+        return stored
+
+    monkeypatch.setattr(changes, "materialise", store_then_corrupt)
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    found = changes_between(old, new, tmp_path)
+    assert [change[1:] for change in found] == [(1, "insert", None), (2, "delete", None), (4, "update", "usr")]
+
+
+def test_the_loans_of_a_repeated_id_are_compared_across_their_months(spark, tmp_path):
+    kept = loan(1, 1, "2018-01-01")
+    before = [kept, loan(1, 1, "2016-05-01"), loan(2, 1, "2018-01-02"), loan(None, 1, None)]
+    old, new = stored_pair(spark, tmp_path, before, [kept, loan(None, 2, None)])
+    assert [change[1:] for change in changes_between(old, new, tmp_path)] == [
+        (None, "update", "target_copy"),
+        (1, "update", ""),
+        (1, "update", "xact_start"),
+        (2, "delete", None),
+    ]
+
+
 def test_a_refresh_of_the_usage_reads_only_the_months_whose_totals_may_differ(spark, snapshots, tmp_path):
     settings, new = EXAMPLE.updated({"output": tmp_path}), snapshots[1].location
     refresh_usage(table(spark, "circulations", OLD), settings.folder(spark, "usage"))
