inventory_list: merge and sort its lines in one shuffle

Symptom: inventory_list wrote 102 MB of shuffle and read 137 MB for 0.04 GB of input.
Evidence: Lines with full title details were shuffled twice: 35 MB to merge equal ones, which removed 71 of 281,558, and 38 MB to sort them. The first shuffle was also read twice.
Fix: Equal lines are dropped where the sort brings them together, in inventory_brief too. If the joins' key sample shows one line repeated enough to overload a task, lines are still merged first. No new table is broadcast.
Effect: at 1 GB of input CPU 308 -> 265 s, shuffle 1.13 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 153 -> 109 MB; at 6 GB of input CPU 739 -> 637 s, shuffle 6.85 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 612 -> 302 MB; with hot keys, at 1 GB of input CPU 297 -> 283 s, shuffle 1.02 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.24 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 235 -> 118 MB.

@@ -93,6 +93,18 @@ class JoinChain:
         """The chain after a step that handles each row by itself."""
         return self._next(step(self.rows), step)
 
+    def with_stored_sample(self) -> "JoinChain":
+        """The same chain, whose sample is stored when first needed, so that asking it again does not read the rows."""
+        return self._next(self.rows, lambda sample: materialise(sample, "key-sample"))
+
+    def is_uneven(self, *keys: str) -> bool:
+        """Whether the sample shows a key whose repeats would fill more than a shuffle partition's even share."""
+        if not self._sample:
+            return False
+        partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = self._sample().groupBy(*keys).count()
+        return bool(counts.select(F.max("count") - 1 > F.sum("count") / partitions).first()[0])
+
     def _next(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> "JoinChain":
         """The sample takes a step only when a later join asks for it."""
         following = copy(self)

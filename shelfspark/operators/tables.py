@@ -3,7 +3,7 @@
 from collections.abc import Collection, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructType
 
@@ -65,12 +65,23 @@ def summarise_monthly(rows: DataFrame, time: str, /, *keys: str, **aggregates: s
     return totals.withColumn("month", F.date_format("month", "yyyy-MM"))
 
 
-def sorted_list(rows: DataFrame, *columns: str) -> DataFrame:
+def sorted_list(rows: DataFrame, *columns: str, few_repeats: bool = False) -> DataFrame:
     """The distinct values of the columns, sorted left to right with blanks last.
 
     Sorting by all of them lets the rows that share a frequent first value be split over several tasks.
+
+    Equal rows are merged in a shuffle of their own before the sort. With ``few_repeats`` they are dropped where the
+    sort brings them together, which saves that shuffle but sends all repeats of a row to one task.
     """
-    return rows.select(*columns).distinct().orderBy(*map(F.asc_nulls_last, columns))
+    rows = rows.select(*columns)
+    if not few_repeats:
+        return rows.distinct().orderBy(*map(F.asc_nulls_last, columns))
+    # A window sorts its keys with nulls first. A flag before each one puts them last, so the list needs no second sort.
+    blanks = {unused_name(rows, f"_no_{column}"): F.isnull(column) for column in columns}
+    order, place = [name for pair in zip(blanks, columns) for name in pair], unused_name(rows, "_place")
+    ranges = rows.withColumns(blanks).repartitionByRange(*order)
+    numbered = ranges.withColumn(place, F.row_number().over(Window.partitionBy(*order).orderBy(order[-1])))
+    return numbered.where(f"{place} = 1").orderBy(*order).select(*columns)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -20,14 +20,14 @@ def inventory_detailed(
 ) -> DataFrame:
     """The stock in a range of call numbers with full title details, in shelf order, for stocktaking."""
     columns = ("location", "label", "tcn_value", "title", "author", "isbn", "pubdate", "publisher", "barcode")
-    return sorted_list(_shelved(catalog, labels, libraries, locations), *columns)
+    return _shelved(catalog, labels, libraries, locations, *columns)
 
 
 def inventory_brief(
     catalog: Catalog, labels: tuple[str, str], libraries: Ids = None, locations: Ids = None
 ) -> DataFrame:
     """The stocktaking list cut down to what is needed at the shelf."""
-    return sorted_list(_shelved(catalog, labels, libraries, locations), "location", "label", "title", "barcode")
+    return _shelved(catalog, labels, libraries, locations, "location", "label", "title", "barcode")
 
 
 def precat_items(catalog: Catalog, libraries: Ids = None) -> DataFrame:
@@ -74,13 +74,13 @@ def titles_deleted(catalog: Catalog, period: Period) -> DataFrame:
 def items_by_status(catalog: Catalog, statuses: Ids, libraries: Ids = None) -> DataFrame:
     """The items in the given statuses, such as missing or damaged, by library."""
     copies = with_code_name(keep(all_copies(catalog), status_id=statuses), catalog, "status")
-    items = _described(catalog, copies, libraries)
+    items = _described(catalog, _owned_chain(catalog, copies, libraries))
     return items.select("library", "status", "label", "title", "barcode").distinct()
 
 
 def items_added(catalog: Catalog, period: Period, libraries: Ids = None) -> DataFrame:
     """The items added in the period and not deleted since, sorted by library and call number."""
-    items = _described(catalog, _added(catalog, period), libraries)
+    items = _described(catalog, _owned_chain(catalog, _added(catalog, period), libraries))
     return sorted_list(items, "library", "label", "title", "barcode")
 
 
@@ -161,19 +161,32 @@ def _owned(catalog: Catalog, copies: DataFrame, libraries: Ids) -> DataFrame:
     return lookup_join(copies, _volumes_of(catalog, libraries), "volume_id", "inner")
 
 
-def _described(catalog: Catalog, copies: DataFrame, libraries: Ids, by: str = "copy_id") -> DataFrame:
-    """The copies that the libraries own, with their volume and display record. ``by`` tells the rows apart."""
-    owned = JoinChain(copies, by).join(_volumes_of(catalog, libraries), "volume_id", "inner")
+def _owned_chain(catalog: Catalog, copies: DataFrame, libraries: Ids, by: str = "copy_id") -> JoinChain:
+    """The copies that the libraries own, with their volume. ``by`` tells the rows apart."""
+    return JoinChain(copies, by).join(_volumes_of(catalog, libraries), "volume_id", "inner")
+
+
+def _described(catalog: Catalog, owned: JoinChain) -> DataFrame:
     return owned.join(display_records(catalog), "bib_id").rows
 
 
-def _shelved(catalog: Catalog, labels: tuple[str, str], libraries: Ids, locations: Ids) -> DataFrame:
+def _shelved(catalog: Catalog, labels: tuple[str, str], libraries: Ids, locations: Ids, *columns: str) -> DataFrame:
+    """The stock in a range of labels, as a sorted list of the columns.
+
+    Barcodes keep nearly all of its lines apart, unless a great many copies under one label share one or have none.
+    """
+    line = ("location", "label", "barcode")
+
+    def in_range(items: DataFrame) -> DataFrame:
+        return items.where(F.col("label").between(*labels)).select("copy_id", "bib_id", *line)
+
     copies = with_code_name(keep(all_copies(catalog), location_id=locations), catalog, "location")
-    return _described(catalog, copies, libraries).where(F.col("label").between(*labels))
+    owned = _owned_chain(catalog, copies, libraries).transform(in_range).with_stored_sample()
+    return sorted_list(_described(catalog, owned), *columns, few_repeats=not owned.is_uneven(*line))
 
 
 def _classified(catalog: Catalog, libraries: Ids, modifiers: Names, item_types: Names) -> DataFrame:
     copies = keep(all_copies(catalog).where(_HAS_MODIFIER), circ_modifier=modifiers)
     kinds = copies.select("volume_id", "circ_modifier", "location_id").distinct()
-    items = _described(catalog, kinds, libraries, by="volume_id, circ_modifier, location_id")
+    items = _described(catalog, _owned_chain(catalog, kinds, libraries, by="volume_id, circ_modifier, location_id"))
     return keep(items, item_type=item_types).withColumnRenamed("circ_modifier", "modifier")

@@ -7,8 +7,23 @@ import pytest
 
 from shelfspark import Period, read_catalog
 from shelfspark.reports import acquisitions, circulation, collection, desks, holds, patrons, services
-from shelfspark.session import run_together
-from tests.support import CODES, at, copy, hold, in_order, loan, make_catalog, patron, rows, title, values, volume
+from shelfspark.session import configured, run_together
+from shelfspark.storage import sizes
+from tests.support import (
+    CODES,
+    at,
+    copy,
+    hold,
+    in_order,
+    loan,
+    make_catalog,
+    patron,
+    physical_plan,
+    rows,
+    title,
+    values,
+    volume,
+)
 
 YEAR = Period.parse("2018")
 ALL_LABELS = ("000", "ZZZ")
@@ -148,6 +163,44 @@ def test_lists_come_sorted_by_their_columns(spark, data_root):
     run_together(spark, check, reports)
 
 
+@pytest.mark.parametrize("broadcast_limit", [sizes.BROADCAST_LIMIT_BYTES, -1])
+@pytest.mark.parametrize("report", [collection.inventory_detailed, collection.inventory_brief])
+def test_an_inventory_s_lines_are_shuffled_and_sorted_once(spark, data_root, monkeypatch, report, broadcast_limit):
+    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    plan = physical_plan(report(read_catalog(spark, str(data_root / "sf0.001")), ALL_LABELS))
+    after_joins = plan.partition("Join")[0]
+    assert [after_joins.count(step) for step in ("Exchange ", "Sort ", "Aggregate")] == [1, 1, 0]
+
+
+def test_an_inventory_merges_only_equal_lines_and_puts_blanks_last(spark, library):
+    twin = dict(title="Title 1", author="Other")
+    catalog = library(
+        bib_records=[title(1), title(1), title(2, simple_record=dict(title="Title 1")), title(3, simple_record=twin)],
+        call_numbers=[
+            *(volume(id, record, label="A") for id, record in [(1, 1), (1, 1), (2, 2), (3, 3), (4, None), (5, 404)]),
+            volume(6, 1, label=None),
+        ],
+        lookups=[*CODES, dict(kind="location", id=3, name="Stacks"), dict(kind="location", id=4)],
+        copies=[
+            *(copy(1, barcode=barcode) for barcode in (None, "b", "b ", "B", "", None, "b")),
+            *(copy(2, barcode="b", call_number=id) for id in (2, 3, 4, 5, 6, 404, None)),
+            *(copy(None, barcode="b", location=id) for id in (3, 4, 404, None)),
+        ],
+    )
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        detailed = in_order(collection.inventory_detailed(catalog, ALL_LABELS))
+        brief = in_order(collection.inventory_brief(catalog, ALL_LABELS))
+    lines = [
+        ("Stacks", "Title 1", "Other", "b"),
+        *(("Stacks", "Title 1", None, barcode) for barcode in ("", "B", "b", "b ", None)),
+        ("Stacks", None, None, "b"),
+        (None, "Title 1", None, "b"),
+    ]
+    assert detailed == [(shelf, "A", None, name, author, None, None, None, code) for shelf, name, author, code in lines]
+    assert brief == [(shelf, "A", name, code) for shelf, name, _, code in lines[1:]]
+    assert in_order(collection.inventory_detailed(library(), ALL_LABELS)) == []
+
+
 @pytest.mark.parametrize(("locations", "newest"), [(None, [(1, 3), (2, 1)]), ([], [(1, 3), (2, 1)]), ([1], [(1, 2)])])
 def test_newest_titles_take_the_locations_together(library, locations, newest):
     catalog = library(

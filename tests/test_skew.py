@@ -6,9 +6,10 @@ from shelfspark.cli import JOBS
 from shelfspark.monitoring.sessions import log_sessions
 from shelfspark.operators import skew
 from shelfspark.operators.skew import JoinChain, lookup_join, salted_join
+from shelfspark.reports.collection import inventory_detailed
 from shelfspark.session import configured
 from shelfspark.storage import sizes
-from tests.support import assert_same_rows, in_order, physical_plan, rows, written_frames
+from tests.support import assert_same_rows, copy, in_order, physical_plan, rows, title, volume, written_frames
 
 FIXED_PLANS = {
     "spark.sql.adaptive.enabled": "false",
@@ -80,6 +81,20 @@ def test_a_token_on_a_third_of_the_lines_reaches_many_tasks(spark, monkeypatch):
     assert rows(sessions.where("line_count > 1"), "line_count", "request_count", "token_count") == [(3000, 3000, 1)]
 
 
+@pytest.mark.parametrize(("hot", "lines", "merged_first"), [({}, 3000, False), ({"barcode": None}, 2001, True)])
+def test_an_inventory_spreads_a_hot_title_and_merges_a_hot_line(spark, library, monkeypatch, hot, lines, merged_first):
+    salt_from(monkeypatch, 40)
+    catalog = library(
+        bib_records=[title(1)],
+        call_numbers=[volume(id, 1, label="A") for id in range(500)],
+        copies=[copy(id, call_number=id % 500, **({} if id % 3 else hot)) for id in range(3000)],
+    )
+    with configured(spark, FIXED_PLANS):
+        listed = inventory_detailed(catalog, ("A", "Z"))
+        assert ("Aggregate" in physical_plan(listed).partition("rangepartitioning")[2]) == merged_first
+        assert len(in_order(listed)) == lines and largest_task(listed) < 2 * lines / 32
+
+
 def test_empty_tables_have_no_hot_key(spark, monkeypatch):
     salt_from(monkeypatch, 1)
     assert salted_join(skewed(spark, 0), spark.range(0).toDF("key"), "key", by="id").count() == 0
