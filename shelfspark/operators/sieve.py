@@ -22,12 +22,13 @@ MAX_KEYS_PER_WORD = 32
 
 
 def join_listed(
-    rows: DataFrame, listed: DataFrame, key: str, how: str = "inner", *, broadcast: bool = True
+    rows: DataFrame, listed: DataFrame, key: str, how: str = "inner", *, broadcast: bool = True, size: int | None = None
 ) -> DataFrame:
     """The ``inner``, ``left_semi`` or ``left_anti`` join on the column ``key``. A null key is never listed.
 
     The anti join may read ``rows`` twice: once for those that pass the sieve, and once for the others. Turn
-    ``broadcast`` off for a list that is known to be long, however small its files are.
+    ``broadcast`` off for a list that is known to be long, however small its files are. Giving its number of rows as
+    ``size`` saves the scan that would count them.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be sieved")
@@ -38,7 +39,7 @@ def join_listed(
 
     if broadcast and is_small(listed):
         return rows.join(F.broadcast(listed), key, how)
-    if listed.count() > SIEVE_WORDS * MAX_KEYS_PER_WORD:
+    if (listed.count() if size is None else size) > SIEVE_WORDS * MAX_KEYS_PER_WORD:
         return exactly(rows)
     place, mask = _place_and_mask(key)
     word, bits = unused_name(rows, "word"), unused_name(rows, "bits")

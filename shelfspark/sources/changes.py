@@ -132,6 +132,8 @@ def _changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
     columns = after.drop(*LOAN_DATE_COLUMNS).columns
     differing, seen = _differing_keys(before, after, table)
     wanted, few = differing.where("change <> 'delete'").select("key"), is_small(differing)
+    # Every wanted key needs its new values, so the list's size is known without reading it.
+    size, _, _ = seen["new"]
     if seen["deleted"] and not few:
         # A long list is read several times over, so it is first rid of the deleted keys.
         wanted = materialise(wanted, "wanted-keys")
@@ -140,7 +142,7 @@ def _changes(before: DataFrame, after: DataFrame, table: str) -> DataFrame:
         count, lowest, highest = seen[side]
         place = F.col(_place_of(table))
         rows = _keyed(rows.where(place.between(lowest, highest) | place.isNull()), table)
-        found = join_listed(rows, wanted, "key", "left_semi", broadcast=few) if count else rows.limit(0)
+        found = join_listed(rows, wanted, "key", "left_semi", broadcast=few, size=size) if count else rows.limit(0)
         return found.select("key", F.struct(columns).alias(side))
 
     old, new = fetched(before, "old"), fetched(after, "new")
